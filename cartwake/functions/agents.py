@@ -1,0 +1,209 @@
+"""Browser, system and device of a user-agent string, for the common families.
+
+The rules are substring tests and short patterns that run inside generated code, so classifying
+every event is cheaper than shuffling events to a table of distinct agents. For a null or empty
+agent, names are null and flags are false. Rare agents are the job of `operators.agent_rules`.
+"""
+
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartwake.functions.text import empty_to_null
+
+
+class Browser(NamedTuple):
+    token: str
+    family: str
+    mobile_family: str | None = None
+    second_token: str | None = None
+
+
+class System(NamedTuple):
+    tokens: tuple[str, ...]
+    family: str
+    version_after: str | None = None
+
+
+# The first match wins: Edge also sends Chrome's token, and Android also sends Linux's.
+BROWSERS = (
+    Browser("Edg/", "Edge"),
+    Browser("OPR/", "Opera"),
+    Browser("SamsungBrowser/", "Samsung Internet"),
+    Browser("CriOS/", "Chrome Mobile iOS"),
+    Browser("Firefox/", "Firefox", "Firefox Mobile"),
+    Browser("Chrome/", "Chrome", "Chrome Mobile"),
+    Browser("Version/", "Safari", "Mobile Safari", second_token="Safari/"),
+)
+SYSTEMS = (
+    System(("Windows NT",), "Windows", version_after="Windows NT"),
+    System(("iPhone", "iPad"), "iOS", version_after=" OS"),
+    System(("Android",), "Android", version_after="Android"),
+    System(("CrOS",), "Chrome OS"),
+    System(("Mac OS X",), "Mac OS X", version_after="Mac OS X"),
+    System(("Linux",), "Linux"),
+)
+# Windows sends its kernel's version, not the release's name.
+WINDOWS_RELEASES = {"10.0": "10", "6.3": "8.1", "6.2": "8", "6.1": "7", "6.0": "Vista", "5.1": "XP"}
+APPLE_DEVICES = {"iPhone": "iPhone", "iPad": "iPad", "Macintosh": "Mac"}
+HANDHELD_SYSTEMS = ("iOS", "Android")
+DESKTOP_SYSTEMS = ("Windows", "Mac OS X", "Chrome OS", "Linux")
+UNKNOWN = "Other"
+
+_CRAWLER_SUFFIX = "(?i:bot|spider|crawler)"
+_CRAWLER_SLASH = f"/(?<={_CRAWLER_SUFFIX}/)"
+_CRAWLER_NAME = f"(?<![A-Za-z])([A-Za-z]*{_CRAWLER_SUFFIX})/"
+_BROWSER_VERSION = r"([0-9]+(?:\.[0-9]+){0,2})?"
+_SYSTEM_VERSION = "(?: ([0-9]+(?:[._][0-9]+){0,2}))?"
+_ANDROID_MODEL = r"(?s)Linux; Android.*?; (.*?)(?: Build/|[;)]|\z)"
+_SAMSUNG_PREFIX = "SM-"
+
+
+def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first pair whose condition holds, else null."""
+    head, *rest = cases
+    return reduce(lambda chain, case: chain.when(*case), rest, F.when(*head))
+
+
+def agent_id(agent: Column) -> Column:
+    """The key of an agent: the hex MD5 of its UTF-8 bytes."""
+    return F.md5(empty_to_null(agent))
+
+
+def is_bot(agent: Column) -> Column:
+    """Whether the agent names itself as a bot, spider or crawler."""
+    return agent.isNotNull() & agent.rlike(_CRAWLER_SLASH)
+
+
+def _by_browser(agent: Column, crawler: Column, known: Callable[[Browser], object], unknown: str) -> Column:
+    def matches(rule: Browser) -> Column:
+        found = agent.contains(rule.token)
+        return found & agent.contains(rule.second_token) if rule.second_token else found
+
+    cases = [(matches(rule), known(rule)) for rule in BROWSERS]
+    return first_case([(is_bot(agent), crawler), *cases, (agent != "", unknown)])
+
+
+def browser_family(agent: Column) -> Column:
+    """The browser's name, or the crawler's own."""
+    mobile = agent.contains("Mobile")
+
+    def family(rule: Browser) -> Column | str:
+        return F.when(mobile, rule.mobile_family).otherwise(rule.family) if rule.mobile_family else rule.family
+
+    return _by_browser(agent, F.regexp_extract(agent, _CRAWLER_NAME, 1), family, UNKNOWN)
+
+
+def browser_version(agent: Column) -> Column:
+    """Up to three parts of the browser's version; empty if it gives none."""
+
+    def after(token: str) -> Column:
+        return F.regexp_extract(agent, token + _BROWSER_VERSION, 1)
+
+    return _by_browser(agent, after(_CRAWLER_SLASH), lambda rule: after(rule.token), "")
+
+
+def _by_system(agent: Column, known: Callable[[System], object], unknown: str) -> Column:
+    cases = [(reduce(or_, map(agent.contains, rule.tokens)), known(rule)) for rule in SYSTEMS]
+    return first_case([*cases, (agent != "", unknown)])
+
+
+def os_family(agent: Column) -> Column:
+    """The operating system's name."""
+    return _by_system(agent, lambda rule: rule.family, UNKNOWN)
+
+
+def os_version(agent: Column) -> Column:
+    """Up to three parts of the system's version, or the Windows release; empty if it gives none."""
+    releases = F.create_map(*(F.lit(text) for pair in WINDOWS_RELEASES.items() for text in pair))
+
+    def version(rule: System) -> Column | str:
+        if rule.version_after is None:
+            return ""
+        number = F.translate(F.regexp_extract(agent, rule.version_after + _SYSTEM_VERSION, 1), "_", ".")
+        return F.coalesce(releases[number], number) if rule.family == "Windows" else number
+
+    return _by_system(agent, version, "")
+
+
+def _android_model(agent: Column) -> Column:
+    return empty_to_null(F.regexp_extract(agent, _ANDROID_MODEL, 1))
+
+
+def _apple_model(agent: Column) -> Column:
+    return first_case((agent.contains(token), model) for token, model in APPLE_DEVICES.items())
+
+
+def device_model(agent: Column) -> Column:
+    """The model of an Apple or Android device; null for others and for crawlers."""
+    return F.when(~is_bot(agent), F.coalesce(_apple_model(agent), _android_model(agent)))
+
+
+def device_brand(agent: Column) -> Column:
+    """Apple or Samsung; null for other makers and for crawlers."""
+    is_samsung = _android_model(agent).startswith(_SAMSUNG_PREFIX)
+    return F.when(is_bot(agent), None).when(_apple_model(agent).isNotNull(), "Apple").when(is_samsung, "Samsung")
+
+
+def device_family(agent: Column) -> Column:
+    """The device's display name; `Spider` for crawlers."""
+    named = F.regexp_replace(device_model(agent), f"^(?={_SAMSUNG_PREFIX})", "Samsung ")
+    return F.when(is_bot(agent), "Spider").when(agent != "", F.coalesce(named, F.lit(UNKNOWN)))
+
+
+def _runs_on(agent: Column, *families: str) -> Column:
+    return F.coalesce(os_family(agent), F.lit(UNKNOWN)).isin(*families)
+
+
+def is_tablet(agent: Column) -> Column:
+    """An iPad, or an Android device that doesn't call itself mobile."""
+    return (_runs_on(agent, "iOS") & agent.contains("iPad")) | (_runs_on(agent, "Android") & ~agent.contains("Mobile"))
+
+
+def is_mobile(agent: Column) -> Column:
+    """A handheld device other than a tablet. A crawler may pose as one."""
+    return _runs_on(agent, *HANDHELD_SYSTEMS) & ~is_tablet(agent)
+
+
+def is_touch_capable(agent: Column) -> Column:
+    """A handheld device, or one that announces a touch screen."""
+    return _runs_on(agent, *HANDHELD_SYSTEMS) | (agent.isNotNull() & agent.contains("Touch"))
+
+
+def is_pc(agent: Column) -> Column:
+    """A desktop system that isn't a crawler."""
+    return _runs_on(agent, *DESKTOP_SYSTEMS) & ~is_bot(agent)
+
+
+def device_class(agent: Column) -> Column:
+    """The first that holds of `bot`, `tablet`, `mobile` and `pc`, else `other`; never null."""
+    return (
+        F.when(is_bot(agent), "bot")
+        .when(is_tablet(agent), "tablet")
+        .when(_runs_on(agent, *HANDHELD_SYSTEMS), "mobile")
+        .when(_runs_on(agent, *DESKTOP_SYSTEMS), "pc")
+        .otherwise("other")
+    )
+
+
+BROWSER = (browser_family, browser_version)
+SYSTEM = (os_family, os_version)
+DEVICE = (device_family, device_brand, device_model)
+FLAGS = (is_mobile, is_tablet, is_touch_capable, is_pc, is_bot)
+
+
+def agent_columns(*attributes: Callable[[Column], Column]) -> list[Column]:
+    """The given attributes of the column `user_agent`, each named after its function."""
+    agent = F.col("user_agent")
+    return [attribute(agent).alias(attribute.__name__) for attribute in attributes]
+
+
+def agent_record() -> list[Column]:
+    """A row of the user-agent table: the id, the raw string and twelve attributes of `user_agent`."""
+    agent = F.col("user_agent")
+    attributes = agent_columns(*BROWSER, *SYSTEM, *DEVICE, *FLAGS)
+    return [agent_id(agent).alias("user_agent_id"), agent.alias("user_agent_raw"), *attributes]
