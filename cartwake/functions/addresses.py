@@ -2,49 +2,89 @@
 
 IPv4 and IPv6 share one number line, so `::10.1.2.3` equals `10.1.2.3`. A 128-bit number overflows
 every numeric type of Spark, so it is held as 32 lower-case hex digits, which sort like the number.
+
+The functions take a column's name. An address may be padded with white space, and an IPv6 address may
+have a zone. Ports, brackets, prefix lengths and leading zeros in IPv4 make it invalid, which gives null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwake.functions.sql_text import let, quote
+from cartwake.functions.text import WHITE_SPACE
+
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
+_GROUPS = "(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7})"
+_IPV4 = quote(rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z")
+_IPV6 = quote(rf"^{_GROUPS}?(?:::{_GROUPS}?)?\z")
+_BEFORE_ZONE = quote(r"^([0-9A-Fa-f.]*+:[0-9A-Fa-f:.]*+)(?:%[^%/]++)?\z")
 _DECIMAL_DIGITS = len(str(2**128))
 
 
-def ipv4_number(text: Column) -> Column:
-    """The number of a dotted address without leading zeros; null for any other text."""
-    octets = [F.substring_index(F.substring_index(text, ".", place), ".", -1).cast("bigint") for place in (1, 2, 3, 4)]
-    return F.when(text.rlike(_IPV4), ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3])
+def _hex(number: str, digits: int) -> str:
+    return f"lpad(lower(hex({number})), {digits}, '0')"
+
+
+def _ipv4_number(text: str) -> str:
+    octets = (f"bigint(substring_index(substring_index({text}, '.', {n}), '.', -1))" for n in (1, 2, 3, 4))
+    weighted = (f"{octet} * {256 ** (3 - place)}" for place, octet in enumerate(octets))
+    return f"if({text} RLIKE {_IPV4}, {' + '.join(weighted)}, NULL)"
+
+
+def _ipv6_hex(text: str) -> str:
+    """Turns a dotted tail into two groups, pads each group to four digits, and fills `::` with zeros."""
+    tail_groups = f"regexp_replace({_hex(_ipv4_number('tail'), 8)}, '^.{{4}}', '$0:')"
+    padded = "regexp_replace(regexp_replace(grouped, '[^:]+', '000$0'), '[^:]*([^:]{4})', '$1')"
+    return let(
+        """CASE WHEN size(halves) = 1 THEN if(length(halves[0]) = 32, halves[0], NULL)
+                WHEN length(halves[0]) + length(halves[1]) < 32
+                THEN rpad(halves[0], 32 - length(halves[1]), '0') || halves[1] END""",
+        bare=f"lower(regexp_extract({text}, {_BEFORE_ZONE}, 1))",
+        tail="substring_index(bare, ':', -1)",
+        grouped=f"coalesce(left(bare, length(bare) - length(tail)) || {tail_groups}, bare)",
+        halves=f"if(grouped RLIKE {_IPV6}, split(regexp_replace({padded}, '(?<!:):(?!:)', ''), '::'), NULL)",
+    )
+
+
+def _any_hex(text: str) -> str:
+    """Handles every form, but slowly. The callers try plain IPv4 first, which is nearly all traffic."""
+    either = f"coalesce({_hex(_ipv4_number('stripped'), 32)}, {_ipv6_hex('stripped')})"
+    return let(either, stripped=f"btrim({text}, {quote(WHITE_SPACE)})")
 
 
-def to_hex(number: Column | str, digits: int = 32) -> Column:
-    """A non-negative 64-bit integer as zero-padded lower-case hex."""
-    return F.lpad(F.lower(F.hex(number)), digits, "0")
+def address_hex(name: str) -> Column:
+    """An address's number as 32 hex digits."""
+    return F.expr(f"coalesce({_hex(_ipv4_number(name), 32)}, {_any_hex(name)})")
 
 
-def hex_to_long(digits: Column, below: int = 2**63) -> Column:
+def _hex_below(digits: str, limit: int) -> str:
+    return f"if({digits} < '{limit:032x}', bigint(conv(right({digits}, 16), 16, 10)), NULL)"
+
+
+def hex_to_long(name: str, below: int = 2**63) -> Column:
     """32 hex digits as a 64-bit integer; null unless the number is less than `below`."""
-    return F.when(digits < f"{below:032x}", F.conv(F.substring(digits, 17, 16), 16, 10).cast("bigint"))
+    return F.expr(_hex_below(name, below))
 
 
-def padded_decimal(text: Column) -> Column:
-    """ASCII digits padded to the 39 of 2^128, so that they sort as numbers; null if not below 2^128."""
-    padded = F.lpad(F.ltrim(text, F.lit("0")), _DECIMAL_DIGITS, "0")
-    return F.when(text.rlike(rf"^(?=[0-9])0*+[0-9]{{0,{_DECIMAL_DIGITS}}}\z") & (padded < str(2**128)), padded)
+def address_long(name: str) -> Column:
+    """An address's number as a 64-bit integer; null if it doesn't fit."""
+    return F.expr(f"coalesce({_ipv4_number(name)}, {let(_hex_below('digits', 2**63), digits=_any_hex(name))})")
 
 
-def decimal_to_hex(padded: Column | str) -> Column:
-    """A result of `padded_decimal` as 32 hex digits, exactly.
+def decimal_to_hex(name: str) -> Column:
+    """ASCII digits as 32 hex digits, exactly; null for any other text, and from 2^128 on.
 
     The number is `head * 10^16 + tail`, one digit too long for a decimal. As 10^16 is `5^16 * 2^16`,
     its low 16 bits come from the tail alone, and the remaining 112 bits fit a decimal.
     """
-    head = F.substring(padded, 1, 23).cast("decimal(23,0)")
-    tail = F.substring(padded, 24, 16).cast("bigint")
-    upper = head * F.lit(5**16).cast("decimal(12,0)") + F.shiftright(tail, 16)
-    return F.concat(
-        to_hex(F.call_function("div", upper, F.lit(2**56)), 14),
-        to_hex((upper % 2**56).cast("bigint"), 14),
-        to_hex(tail % 2**16, 4),
+    wide = let(
+        f"if(padded < '{2**128}', {_hex(f'high div {2**56}', 14)} || {_hex(f'bigint(high % {2**56})', 14)}"
+        f" || {_hex(f'tail % {2**16}', 4)}, NULL)",
+        padded=f"lpad(trim(LEADING '0' FROM {name}), {_DECIMAL_DIGITS}, '0')",
+        tail="bigint(right(padded, 16))",
+        high=f"CAST(left(padded, {_DECIMAL_DIGITS - 16}) AS DECIMAL(23, 0)) * {5**16}BD + shiftright(tail, 16)",
+    )
+    return F.expr(
+        rf"""CASE WHEN {name} RLIKE r'^[0-9]{{1,18}}\z' THEN {_hex(f"bigint({name})", 32)}
+                  WHEN {name} RLIKE r'^(?=[0-9])0*+[0-9]{{0,{_DECIMAL_DIGITS}}}\z' THEN {wide} END"""
     )

@@ -4,8 +4,7 @@ A value is empty if it is null, the empty string, or an array or struct that hol
 values. Zero, false and white space are values. Empty elements leave their array; a struct cannot
 lose a field, so an empty field becomes null.
 
-The expressions follow from the schema and are built as SQL text, because an event has over fifty
-leaves and one parsed expression is far cheaper to plan than hundreds of `Column` calls.
+The expressions follow from the schema, and are SQL text for the reason given in `sql_text`.
 """
 
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -24,14 +23,18 @@ def is_filled_sql(value: str, data_type: DataType) -> str:
             return f"{value} IS NOT NULL"
 
 
+def filled_elements_sql(array: str, data_type: ArrayType) -> str:
+    """SQL for the elements of `array` that aren't empty, as they are."""
+    return f"filter({array}, item -> {is_filled_sql('item', data_type.elementType)})"
+
+
 def cleaned_sql(value: str, data_type: DataType) -> str:
     """SQL for `value` without its empty parts. Elements keep their order and their repeats."""
     match data_type:
         case StringType():
             return f"if({is_filled_sql(value, data_type)}, {value}, NULL)"
         case ArrayType(elementType=element):
-            kept = f"filter({value}, item -> {is_filled_sql('item', element)})"
-            cleaned = f"transform({kept}, item -> {cleaned_sql('item', element)})"
+            cleaned = f"transform({filled_elements_sql(value, data_type)}, item -> {cleaned_sql('item', element)})"
             return f"if({is_filled_sql(value, data_type)}, {cleaned}, NULL)"
         case StructType(fields=fields):
             parts = (f"{cleaned_sql(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in fields)

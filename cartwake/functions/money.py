@@ -16,8 +16,8 @@ def parse_price(text: Column) -> Column:
     digits. A minus before the first digit makes the price negative. Text without a digit, or with
     a value of 10^16 or more, gives null.
     """
-    marked = F.rtrim(F.regexp_replace(text, "[^0-9.,]+", ""), F.lit(".,"))
-    plain = F.translate(F.regexp_replace(marked, r"[.,](?![0-9]{1,2}\z)", ""), ",", ".")
+    marked = F.regexp_replace(text, "[^0-9.,]+", "")
+    plain = F.replace(F.regexp_replace(marked, r"[.,](?![0-9]{1,2}[.,]*+\z)", ""), F.lit(","), F.lit("."))
     sign = F.when(text.rlike("^[^0-9-]*+-"), "-").otherwise("")
     return F.concat(sign, empty_to_null(plain)).try_cast(PRICE)
 

@@ -3,6 +3,7 @@
 Spark has no forgiving HTML reader, so this is the one scalar function that runs in Python.
 """
 
+import re
 import sys
 from contextlib import suppress
 from html.parser import HTMLParser
@@ -19,6 +20,18 @@ NAME = ("span", "base")
 # HTML elements that have no end tag and no children.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Markup that plainly holds no heading: text, well-formed tags of ordinary elements, and titles, styles
+# and scripts without a `<`. Most of a page up to its heading is such, and the parser is slow to walk it.
+_PLAIN_MARKUP = re.compile(
+    r"""(?: [^<]++
+          | </? (?!h1|script|style|title|textarea|xmp|iframe|no|plaintext) [a-z][a-z0-9]*+
+              (?: [ \n]++ [a-z-]++ (?: ="[^"]*+" )? )*+ [ ]?/?>
+          | <(title|style|script)> [^<]*+ </\1>
+          | <!doctype[ a-z]*+>
+        )*""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
+)
+
 
 class _NameRead(Exception):
     """The first name has ended, so the rest of the page cannot change the answer."""
@@ -31,6 +44,7 @@ class _NameReader(HTMLParser):
         self.open_attributes: list[list] = []
         self.name_depth = 0
         self.text: list[str] = []
+        self.met_stray_end = False
 
     def _is(self, depth: int, element: tuple[str, str]) -> bool:
         tag, css_class = element
@@ -49,6 +63,7 @@ class _NameReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in reversed(self.open_tags):
+            self.met_stray_end = self.met_stray_end or bool(self.open_tags)
             return
         while self.open_tags.pop() != tag:
             pass
@@ -61,13 +76,23 @@ class _NameReader(HTMLParser):
             self.text.append(data)
 
 
-def read_product_name(html: str | None) -> str:
-    """The stripped text of the first name element directly inside a heading; empty if there is none."""
+def _read(html: str) -> _NameReader:
     reader = _NameReader()
     # Some versions of the standard parser reject a malformed `<![` section with an AssertionError.
     with suppress(_NameRead, AssertionError):
-        reader.feed(html or "")
+        reader.feed(html)
         reader.close()
+    return reader
+
+
+def read_product_name(html: str | None) -> str:
+    """The stripped text of the first name element directly inside a heading; empty if there is none."""
+    if not html:
+        return ""
+    reader = _read(html[_PLAIN_MARKUP.match(html).end() :])
+    if reader.met_stray_end:
+        # That tag may end an element of the skipped markup, and with it the open ones.
+        reader = _read(html)
     return "".join(reader.text).strip()
 
 

@@ -20,10 +20,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def to_integer(text: Column | str) -> Column:
+def to_integer(name: str) -> Column:
     """ASCII digits with an optional sign and padding as a 64-bit integer; null for anything else."""
+    text = F.col(name)
     digits = F.regexp_extract(text, r"^\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+\z", 1)
-    return empty_to_null(digits).try_cast("bigint")
+    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text).otherwise(empty_to_null(digits)).try_cast("bigint")
 
 
 def search_term(text: Column | str) -> Column:

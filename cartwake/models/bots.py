@@ -9,9 +9,9 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.agents import is_bot
 from cartwake.functions.time import MINUTE, period_number
 from cartwake.models.logistic import fit_logistic
+from cartwake.operators.agents import is_bot
 from cartwake.operators.events import has_cart, is_view, once_per_event
 from cartwake.session import materialize
 
@@ -24,13 +24,13 @@ def device_behaviour(events: DataFrame) -> DataFrame:
         "view_share": is_view(),
         "unreferred_share": F.isnull("referrer_url"),
         "clockless_share": F.isnull("local_time"),
-        "interacting_share": has_cart() | F.isnotnull("option") | F.isnotnull("key_search"),
+        "interacting_share": has_cart() | F.isnotnull("key_search") | F.isnotnull("recommendation_product_id"),
     }
     once = once_per_event(
         events.where("device_id IS NOT NULL"),
         "device_id",
         period_number("time_stamp", MINUTE).alias("minute"),
-        is_bot(F.col("user_agent")).alias("declared_bot"),
+        is_bot().alias("declared_bot"),
         *(habit.cast("int").alias(name) for name, habit in habits.items()),
     )
     return once.groupBy("device_id").agg(

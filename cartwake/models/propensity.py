@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.agents import device_class
 from cartwake.functions.text import url_host
 from cartwake.functions.time import midnight
 from cartwake.models.logistic import fit_logistic
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.events import has_cart, is_order
 from cartwake.operators.sessions import Measure, visit_bounds, visits
 from cartwake.session import materialize
@@ -19,15 +19,11 @@ _PENALTY = 0.001
 
 
 def _traits() -> dict[str, Column]:
-    """The categories that describe a visit's `opening` event."""
-    opening = F.col("opening")
-    referrer = url_host(opening["referrer_url"])
+    """The categories that describe a visit, from the columns of its opening event."""
+    referrer = url_host("referrer_url")
     return {
-        "page": opening["collection"],
-        "source": F.when(referrer == url_host(opening["current_url"]), "shop").otherwise(referrer),
-        "device": device_class(opening["user_agent"]),
-        "known_by": opening["known_by"],
-        "progress": opening["progress"],
+        "source": F.when(referrer == url_host("current_url"), "shop").otherwise(referrer),
+        **{name: F.col(name) for name in ("collection", "device_class", "known_by", "progress")},
     }
 
 
@@ -46,17 +42,15 @@ def purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
     )
     traits = _traits()
     slots = {name: F.pmod(F.hash(F.lit(name), trait), F.lit(_HASHED_FEATURES)) for name, trait in traits.items()}
-    described = materialize(
-        visits(
-            events,
-            opening=Measure(F.min, opening),
-            has_order=Measure(F.max, is_order()),
-            # A visit that runs across the cutoff must not teach the model what happened after it.
-            label=Measure(F.max, is_order() & is_history),
-        )
-        .withColumns(slots)
-        .drop("opening")
-    )
+    opened = visits(
+        events,
+        opening=Measure(F.min, opening),
+        has_order=Measure(F.max, is_order()),
+        # A visit that runs across the cutoff must not teach the model what happened after it.
+        label=Measure(F.max, is_order() & is_history),
+    ).select("device_id", "first_second", "has_order", "label", "opening.*")
+    hashed = with_agent_attributes(opened).withColumns(slots)
+    described = materialize(hashed.select("device_id", "first_second", "has_order", "label", *slots))
     started_before = F.col("first_second") < midnight(cutoff)
     past, present = described.where(started_before), described.where(~started_before)
     session_start, _ = visit_bounds()

@@ -14,8 +14,8 @@ from cartwake.functions.time import midnight
 from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
-REACH = 3
-NEIGHBOURS = 20
+REACH = 4
+NEIGHBOURS = 10
 POPULARITY_WEIGHT = 0.3
 
 _TRAIL_LENGTH = 1000
@@ -83,24 +83,27 @@ def recommend_products(events: DataFrame, cutoff: date, count: int = 10) -> Data
     history = materialize(_browsing_history(events.where(F.col("time_stamp") < midnight(cutoff))))
     popularity = materialize(_popularity(history))
 
-    related = lookup_join(history, _neighbours(history), ["product_id"], "inner").selectExpr(
-        "device_id", "neighbour AS product_id", "affinity / history_size AS affinity", "false AS seen"
+    ranked = popularity.withColumnRenamed("product_id", "neighbour")
+    neighbours = lookup_join(_neighbours(history), ranked, ["neighbour"])
+    related = lookup_join(history, neighbours, ["product_id"], "inner").selectExpr(
+        "device_id", "neighbour AS product_id", "affinity / history_size AS affinity", "share", "place", "false AS seen"
     )
     # Among as many popular products as a device has seen plus `count`, at least `count` are new to it.
     devices = history.select("device_id", "history_size").distinct()
     places = devices.selectExpr("device_id", f"explode(sequence(1, history_size + {count})) AS place")
-    popular = lookup_join(places, popularity, ["place"], "inner").selectExpr("device_id", "product_id", "0D", "false")
-    unseen = (
-        related.union(popular)
-        .union(history.selectExpr("device_id", "product_id", "0D", "true"))
-        .groupBy("device_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"), F.max("seen").alias("seen"))
-        .where("NOT seen")
-    )
+    popular = lookup_join(places, popularity, ["place"], "inner")
+
     best_first = Window.partitionBy("device_id").orderBy(F.desc("score"), "place")
     return (
-        lookup_join(unseen, popularity, ["product_id"])
-        .withColumn("score", F.col("affinity") + POPULARITY_WEIGHT * F.col("share"))
+        related.union(popular.selectExpr("device_id", "product_id", "0D", "share", "place", "false"))
+        .union(history.selectExpr("device_id", "product_id", "NULL", "NULL", "NULL", "true"))
+        .groupBy("device_id", "product_id")
+        .agg(
+            F.expr(f"sum(affinity) + {POPULARITY_WEIGHT}D * max(share) AS score"),
+            F.min("place").alias("place"),
+            F.max("seen").alias("seen"),
+        )
+        .where("NOT seen")
         .select("device_id", F.row_number().over(best_first).alias("suggestion_rank"), "product_id", "score")
         .where(F.col("suggestion_rank") <= count)
     )

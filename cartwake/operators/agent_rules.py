@@ -1,6 +1,6 @@
 """Classifying the long tail of user agents with a replaceable rule set.
 
-Beyond the common families of `functions.agents`, the bundled `agent_rules.toml` knows in-app views,
+Beyond the common families of `agents`, the bundled `agent_rules.toml` knows in-app views,
 HTTP libraries, regional browsers, televisions and handset makers, and it ignores case. A hundred
 patterns are too costly to try on every event, so apply them to distinct agents.
 """
@@ -14,7 +14,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.agents import UNKNOWN
+from cartwake.functions.sql_text import first_case, let, quote
+from cartwake.operators.agents import UNKNOWN
 
 SECTIONS = {
     "browser": ("family", "version", "kind"),
@@ -26,10 +27,6 @@ _VERSION = r"(\d+(?:[._]\d+){0,2})"
 type Rule = Mapping[str, str]
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class RuleSet:
     """Ordered rules for each of the `SECTIONS`. The bundled file explains their form."""
@@ -56,17 +53,18 @@ class RuleSet:
         """The values of the section's first rule that matches `user_agent`, as a struct; else null."""
         cases = []
         for rule in self.sections[section]:
-            pattern = _literal("(?i)" + rule["pattern"].replace("{version}", _VERSION))
+            pattern = quote("(?i)" + rule["pattern"].replace("{version}", _VERSION))
             values = (f"{self._filled_in(rule.get(name), pattern)} AS {name}" for name in SECTIONS[section])
-            cases.append(f"WHEN user_agent RLIKE {pattern} THEN struct({', '.join(values)})")
-        return F.expr(f"CASE {' '.join(cases)} END")
+            cases.append((f"agent RLIKE {pattern}", f"struct({', '.join(values)})"))
+        # Inside `let` the rules are interpreted. Generated code would outgrow the JVM's limit on a method.
+        return F.expr(let(first_case(cases), agent="user_agent"))
 
     @staticmethod
     def _filled_in(template: str | None, pattern: str) -> str:
         if not template:
             return "string(NULL)"
         pieces = (
-            f"regexp_extract(user_agent, {pattern}, {group})" if group else _literal(text)
+            f"regexp_extract(agent, {pattern}, {group})" if group else quote(text)
             for group, text in re.findall(r"\$(\d)|([^$]+|\$)", template)
         )
         return f"concat({', '.join(pieces)})"
@@ -78,8 +76,7 @@ def classify_agents(agents: DataFrame, rules: RuleSet | None = None) -> DataFram
     What no rule recognises is `Other`, with an empty version and a null brand and model.
     """
     rules = rules or RuleSet.bundled()
-    matches = F.struct(*(rules.first_match(section).alias(section) for section in SECTIONS))
-    return agents.select("*", F.inline(F.array(matches))).selectExpr(
+    return agents.withColumns({section: rules.first_match(section) for section in SECTIONS}).selectExpr(
         *agents.columns,
         f"coalesce(browser.family, '{UNKNOWN}') AS browser_family",
         "coalesce(browser.version, '') AS browser_version",

@@ -82,7 +82,7 @@ def topic_health(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
 
 
 def _top_level_entries() -> Column:
-    """The payload's keys and raw values, with an `s` before every key and string. A key's last value wins."""
+    """The payload's keys and raw values, with an `s` before every key and string."""
     # Read as text, the string "1" and the number 1 look alike unless strings are marked first.
     marked = F.regexp_replace(payload_text(), _JSON_STRING, "$1$3s$2$4")
     return F.map_entries(F.from_json(marked, "map<string,string>"))
@@ -93,20 +93,20 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     filled = ", ".join(f"`{name}` IS NOT NULL" for name in EVENT_FIELDS)
     json_types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     json_type = F.when(F.isnull("value"), "null").otherwise(F.coalesce(json_types[F.col("value")], F.lit("number")))
-    last_of_each_key = """
-        if(size(array_distinct(entries.key)) = size(entries), entries,
-           filter(entries, (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)))
-    """
+    shape = "transform(entries, entry -> struct(entry.key AS key, left(entry.value, 1) AS value)) AS shape"
+    last_of_each_key = "filter(shape, (entry, i) -> NOT array_contains(slice(shape.key, i + 2, size(shape)), entry.key))"
     field_number = F.array_position(F.lit([f"s{name}" for name in EVENT_FIELDS]), F.col("key")).cast("int")
     is_lost = F.isnotnull("value") & ~F.coalesce(F.get("filled", field_number - 1), F.lit(False))
+    # Messages come in few shapes, so they are counted per shape before each is expanded into its keys.
     return (
         parse_events(messages)
         .where("parse_status <> 'malformed'")
         .select("api_version", F.expr(f"array({filled}) AS filled"), _top_level_entries().alias("entries"))
-        .selectExpr("api_version", "filled", f"inline({last_of_each_key})")
-        .withColumns({"value": F.substring("value", 1, 1), "is_lost": is_lost})
+        .groupBy("api_version", "filled", F.expr(shape))
+        .count()
+        .selectExpr("api_version", "filled", "count", f"inline({last_of_each_key})")
         .groupBy("api_version", F.expr("substring(key, 2) AS json_key"), json_type.alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.count_if("is_lost").alias("lost_values"))
+        .agg(F.sum("count").alias("messages"), F.sum(F.when(is_lost, F.col("count")).otherwise(0)).alias("lost_values"))
         .withColumn("is_declared", F.col("json_key").isin(*EVENT_FIELDS))
         .select("api_version", "json_key", "json_type", "is_declared", "messages", "lost_values")
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.money import total_money
+from cartwake.functions.money import parse_price, total_money
 from cartwake.functions.text import strip
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import ORDER_KEY, cart_lines, names_a_product
+from cartwake.operators.orders import ORDER_KEY
+from cartwake.session import materialize
 
 # Symbols that stand for one currency only. `kr`, `$` and `¥` don't, so they stay as written.
 CURRENCY_CODES = {"€": "EUR", "£": "GBP", "zł": "PLN", "Kč": "CZK", "AU $": "AUD", "CA $": "CAD", "US $": "USD"}
@@ -26,15 +27,17 @@ def implied_rates(events: DataFrame, reporting: str) -> DataFrame:
     The stores sell the same pieces. A `rate` is the median, over the `pieces` that were in carts in both
     currencies, of the ratio of their prices. A piece is a product with its chosen options.
     """
-    piece = F.xxhash64("product_id", F.array_sort("option.value_label"))
-    quotes = (
-        cart_lines(events.select("cart_products", "currency"))
-        .where(names_a_product() & (F.col("unit_price") > 0))
-        .select(piece.alias("piece"), currency_code("currency").alias("currency"), "unit_price")
+    piece = F.xxhash64("item.product_id", F.sort_array("item.option.value_label"))
+    items = events.select(F.explode_outer("cart_products").alias("item"), "currency")
+    quotes = items.where("item.product_id <> 0").select(
+        piece.alias("piece"), F.coalesce("item.currency", "currency").alias("currency"), "item.price"
+    )
+    prices = materialize(
+        quotes.distinct()
+        .groupBy("piece", currency_code("currency").alias("currency"))
+        .agg(F.avg(F.log(parse_price(F.col("price")))).alias("log_price"))
         .dropna()
-        .distinct()
     )
-    prices = quotes.groupBy("piece", "currency").agg(F.avg(F.log("unit_price")).alias("log_price"))
     at_home = prices.where(F.col("currency") == reporting).selectExpr("piece", "log_price AS log_home_price")
     median_ratio = F.exp(F.percentile_approx(F.expr("log_home_price - log_price"), 0.5))
     return (

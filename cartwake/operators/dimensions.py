@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions import agents
+from cartwake.operators.agents import agent_records, with_agent_attributes
 from cartwake.operators.events import once_per_event
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.joins import Dimension
@@ -15,15 +15,11 @@ def distinct_agents(events: DataFrame) -> DataFrame:
     return events.select("user_agent").distinct()
 
 
-def agent_rows(events: DataFrame, *keys: str) -> DataFrame:
-    """For every row that has an agent: its `keys`, and the agent's id, text and twelve attributes."""
-    return events.where("user_agent <> ''").select(*keys, *agents.agent_record())
-
-
 def user_agent_dim(events: DataFrame) -> DataFrame:
     """One row per agent, with its attributes and its number of distinct `events`."""
-    counts = once_per_event(events.where("user_agent <> ''"), "user_agent").groupBy("user_agent").count()
-    return counts.select(*agents.agent_record(), F.col("count").alias("events"))
+    counts = once_per_event(events, "user_agent").groupBy("user_agent").agg(F.count("*").alias("events"))
+    records = agent_records(counts, "events")
+    return records.select(*records.columns[1:], "events")
 
 
 def customer_dim(events: DataFrame) -> DataFrame:
@@ -46,7 +42,5 @@ def customer_dim(events: DataFrame) -> DataFrame:
 
 
 def enrich_events(events: DataFrame, names: Dimension, places: RangeIndex) -> DataFrame:
-    """Add the product's name, the agent's main attributes and the location. No row is lost or multiplied."""
-    attributes = agents.agent_columns(agents.browser_family, agents.os_family, agents.device_class)
-    classified = events.select("*", agents.agent_id(F.col("user_agent")).alias("user_agent_id"), *attributes)
-    return names.attach(places.locate(classified))
+    """Add the product's name, the agent's attributes and the location. No row is lost or multiplied."""
+    return with_agent_attributes(names.attach(places.locate(events)))

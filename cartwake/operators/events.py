@@ -8,7 +8,7 @@ copies don't change, and those that count call `once_per_event` on just the rows
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.cleaning import cleaned_sql
+from cartwake.functions.cleaning import cleaned_sql, filled_elements_sql
 from cartwake.functions.text import to_integer
 from cartwake.functions.time import is_usable_time, utc_day, wall_clock
 from cartwake.schemas import EVENT_FIELDS
@@ -18,15 +18,15 @@ CUSTOMER_FIELDS = ("user_id_db", "email_address", "device_id")
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """Remove empty values from the event fields present. Other columns pass through."""
-    return events.selectExpr(
-        *(
-            f"{cleaned_sql(f'`{field.name}`', field.dataType)} AS `{field.name}`"
-            if field.name in EVENT_FIELDS
-            else f"`{field.name}`"
-            for field in events.schema
-        )
-    )
+    """Remove empty values from the event fields present, and count the `cart_items` left. Other columns stay."""
+    columns = []
+    for field in events.schema:
+        name = f"`{field.name}`"
+        columns.append(f"{cleaned_sql(name, field.dataType)} AS {name}" if field.name in EVENT_FIELDS else name)
+        if field.name == "cart_products":
+            # Counted on the raw cart, so that asking whether there is one doesn't rebuild it.
+            columns.append(f"coalesce(array_size({filled_elements_sql(name, field.dataType)}), 0) AS cart_items")
+    return events.selectExpr(*columns)
 
 
 def has_time() -> Column:
@@ -36,12 +36,7 @@ def has_time() -> Column:
 
 def has_cart() -> Column:
     """Whether a cleaned event's cart has items."""
-    return F.isnotnull("cart_products")
-
-
-def cart_items() -> Column:
-    """The number of items in a cleaned event's cart."""
-    return F.coalesce(F.array_size("cart_products"), F.lit(0))
+    return F.expr("cart_items > 0")
 
 
 def is_order() -> Column:
@@ -57,8 +52,7 @@ def is_view() -> Column:
 def typed_events(cleaned: DataFrame) -> DataFrame:
     """Keep the cleaned events that have a time, and add the typed columns that their fields allow.
 
-    These are `event_time`, `event_day`, `local_clock`, `customer` and `cart_items`; the root
-    `product_id` becomes an integer.
+    These are `event_time`, `event_day`, `local_clock` and `customer`; the root `product_id` becomes an integer.
     """
     present = set(cleaned.columns)
     typed = {"event_time": F.timestamp_seconds("time_stamp"), "event_day": utc_day("time_stamp")}
@@ -68,8 +62,6 @@ def typed_events(cleaned: DataFrame) -> DataFrame:
         typed["customer"] = F.coalesce(*CUSTOMER_FIELDS)
     if "product_id" in present:
         typed["product_id"] = to_integer("product_id")
-    if "cart_products" in present:
-        typed["cart_items"] = cart_items()
     return cleaned.where(has_time()).withColumns(typed)
 
 

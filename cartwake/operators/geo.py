@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.addresses import decimal_to_hex, hex_to_long, ipv4_number, padded_decimal, to_hex
+from cartwake.functions.addresses import address_hex, address_long, decimal_to_hex, hex_to_long
+from cartwake.functions.sql_text import quote
 from cartwake.functions.text import empty_to_null, strip
 from cartwake.operators.events import once_per_event
 from cartwake.operators.joins import Dimension, Size, measure
@@ -30,48 +31,21 @@ _RANGES_PER_BUCKET = 32
 _MAX_BUCKETS = 2**16
 _ZONES = 256
 
-_HEX_GROUPS = "(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7})"
+_NOT_BLANK = r"line RLIKE r'\P{IsWhite_Space}'"
 _CSV_CELL = '("(?:[^"]++|"")*+"|[^,"]*+)'
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
-def _with_parsed_address(rows: DataFrame, address: Column) -> DataFrame:
-    """Add `_v4`, the number of an IPv4 address, and `_v6`, the hex digits of an IPv6 address."""
-    text, body, tail, groups = (F.col(name) for name in ("_text", "_body", "_tail", "_groups"))
-    before, after = F.get("_halves", 0), F.get("_halves", 1)
-
-    without_zone = F.regexp_extract(text, r"^([0-9A-Fa-f:.]++)(?:%[^%/]++)?\z", 1)
-    tail_as_groups = F.concat(F.regexp_extract(body, "^.*:", 0), F.regexp_replace(to_hex(tail, 8), "^.{4}", "$0:"))
-    four_digit_groups = F.regexp_replace(F.regexp_replace(groups, "[^:]+", "000$0"), "[^:]*([^:]{4})", "$1")
-    halves = F.split(F.regexp_replace(four_digit_groups, "(?<!:):(?!:)", ""), "::")
-    digits = (
-        F.when(after.isNull(), F.when(F.length(before) == 32, before))
-        .when(F.length(before) + F.length(after) < 32, F.concat(F.rpad(before, 32 - F.length(after), "0"), after))
-    )
-    return (
-        rows.withColumn("_text", address)
-        .withColumns({"_v4": ipv4_number(text), "_body": F.when(text.contains(":"), F.lower(without_zone))})
-        .withColumn("_tail", ipv4_number(F.substring_index(body, ":", -1)))
-        .withColumn("_groups", F.coalesce(tail_as_groups, body))
-        .withColumn("_halves", F.when(groups.rlike(rf"^{_HEX_GROUPS}?(::{_HEX_GROUPS}?)?\z"), halves))
-        .withColumn("_v6", digits)
-        .drop("_text", "_body", "_tail", "_groups", "_halves")
-    )
-
-
 def listed_addresses(lines: DataFrame) -> DataFrame:
     """Replace the column `line` by its stripped text `ip`. Blank lines go; repeats stay."""
-    return lines.withColumn("ip", strip("line")).where("ip <> ''").drop("line")
+    return lines.where(_NOT_BLANK).withColumn("ip", strip("line")).drop("line")
 
 
 def number_addresses(rows: DataFrame) -> DataFrame:
     """Add `ip_version`, `ip_hex` and, below 2^32, `ip_number`. An invalid `ip` gets three nulls."""
-    numbers = {
-        "ip_version": F.when(F.isnotnull("_v4"), 4).when(F.isnotnull("_v6"), 6),
-        "ip_hex": F.coalesce(to_hex("_v4"), "_v6"),
-        "ip_number": F.coalesce("_v4", hex_to_long(F.col("_v6"), below=2**32)),
-    }
-    return _with_parsed_address(rows, strip("ip")).withColumns(numbers).drop("_v4", "_v6")
+    version = F.expr("CASE WHEN ip_hex IS NULL THEN NULL WHEN contains(ip, ':') THEN 6 ELSE 4 END AS ip_version")
+    number = hex_to_long("ip_hex", below=2**32).alias("ip_number")
+    return rows.withColumn("ip_hex", address_hex("ip")).select(*rows.columns, version, "ip_hex", number)
 
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:
@@ -81,33 +55,22 @@ def parse_range_lines(lines: DataFrame) -> DataFrame:
     `from_hex` and `to_hex`. An invalid line keeps its text and has no values. Spark's CSV reader is
     no use here, as it repairs bad quoting silently and has no type for the bounds.
     """
-
-    def cell(position: int) -> Column:
-        text = F.get("_cells", position)
-        return empty_to_null(F.replace(F.regexp_replace(text, r'^"|"\z', ""), F.lit('""'), F.lit('"')))
+    columns = ("from_hex", "to_hex", *NAMES, *COORDINATES)
+    well_formed = quote(rf"^(?:{_CSV_CELL},){{{len(columns)}}}\z")
+    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    cells = f"transform(regexp_extract_all(line || ',', {quote(_CSV_CELL + ',')}), cell -> {unquoted})"
 
     def coordinate(name: str) -> Column:
-        number = F.when(F.col(name).rlike(_DECIMAL_NUMBER), F.col(name).try_cast("double"))
-        return F.when(F.abs(number) < float("inf"), number)
-
-    columns = ("_from", "_to", *NAMES, *COORDINATES)
-    terminated = F.concat("line", F.lit(","))
-    well_formed = terminated.rlike(rf"^(?:{_CSV_CELL},){{{len(columns)}}}\z")
-    values = {
-        "from_hex": decimal_to_hex("_from"),
-        "to_hex": decimal_to_hex("_to"),
-        **{name: F.col(name) for name in NAMES},
-        **{name: coordinate(name) for name in COORDINATES},
-    }
-    cells = F.when(well_formed, F.regexp_extract_all(terminated, F.lit(f"{_CSV_CELL},")))
+        number = f"try_cast({name} AS DOUBLE)"
+        return F.expr(f"if({name} RLIKE {quote(_DECIMAL_NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
+
     return (
-        lines.where(strip("line") != "")
-        # As a generator's output the cells are split once, even if a later filter refers to them.
-        .withColumn("_cells", F.explode(F.array(cells)))
-        .withColumns({name: cell(position) for position, name in enumerate(columns)})
-        .withColumns({name: padded_decimal(F.col(name)) for name in ("_from", "_to")})
-        .withColumn("is_valid", F.expr("coalesce(_from <= _to, false)"))
-        .select(*lines.columns, "is_valid", *(F.when(F.col("is_valid"), v).alias(name) for name, v in values.items()))
+        lines.where(_NOT_BLANK)
+        .selectExpr("*", f"if(line || ',' RLIKE {well_formed}, {cells}, NULL) AS cells")
+        .selectExpr(*lines.columns, *(f"nullif(cells[{place}], '') AS {name}" for place, name in enumerate(columns)))
+        .withColumns({n: decimal_to_hex(n) for n in columns[:2]} | {n: coordinate(n) for n in COORDINATES})
+        .selectExpr("*", "(from_hex <= to_hex) IS TRUE AS is_valid")
+        .selectExpr(*lines.columns, "is_valid", *(f"if(is_valid, {name}, NULL) AS {name}" for name in columns))
     )
 
 
@@ -192,7 +155,7 @@ class RangeIndex:
         return cls(
             _entries(disjoint, ("_start", "_end"), F.col("_end"), buckets, measure(ranges)),
             buckets,
-            number=F.coalesce("_v4", hex_to_long(F.col("_v6"))),
+            number=address_long("ip"),
             covers=F.expr("_number BETWEEN _start AND _end"),
         )
 
@@ -207,7 +170,7 @@ class RangeIndex:
         return cls(
             _entries(ordered, ("_start", "_end", "_next"), F.least("_end", "_next"), buckets, size),
             buckets,
-            number=F.coalesce(to_hex("_v4"), "_v6"),
+            number=address_hex("ip"),
             covers=F.expr("_number BETWEEN _start AND _end AND (_next IS NULL OR _number < _next)"),
         )
 
@@ -218,11 +181,7 @@ class RangeIndex:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `LOCATION` columns for `ip`. Invalid and unmatched addresses keep their row."""
-        numbered = (
-            _with_parsed_address(rows, strip("ip"))
-            .withColumn("_number", self.number)
-            .withColumn("_bucket", self.buckets.of(F.col("_number")))
-        )
+        numbered = rows.withColumn("_number", self.number).withColumn("_bucket", self.buckets.of(F.col("_number")))
         return self.entries.attach(numbered, self.covers).select(*rows.columns, *LOCATION)
 
 

@@ -55,7 +55,7 @@ def cart_lines(carts: DataFrame) -> DataFrame:
             }
         )
         .withColumn("revenue", line_value(F.col("amount"), F.col("unit_price")))
-        .drop("_item", "cart_products")
+        .drop("_item", "cart_products", "cart_items")
     )
 
 

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions import agents
 from cartwake.functions.money import total_money, total_units
 from cartwake.functions.time import MINUTE, period_number
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.events import has_cart, is_order, once_per_event
 from cartwake.operators.joins import lookup_join
 from cartwake.operators.orders import cart_lines
@@ -114,8 +114,8 @@ def visit_sessions(events: DataFrame) -> DataFrame:
 def conversion_by_platform(events: DataFrame) -> DataFrame:
     """Visits, bounces and ordering visits by the device class, system and browser that opened them."""
     return (
-        visits_with_opening(events, "user_agent")
-        .groupBy(*agents.agent_columns(agents.device_class, agents.os_family, agents.browser_family))
+        with_agent_attributes(visits_with_opening(events, "user_agent"))
+        .groupBy("device_class", "os_family", "browser_family")
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(F.col("events") == 1).alias("bounces"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake import schemas
-from cartwake.functions import agents
 from cartwake.functions.money import MONEY, total_money
 from cartwake.operators import sales
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.catalog import product_dim
 from cartwake.operators.events import timed_events
 from cartwake.operators.geo import PLACE, RangeIndex
@@ -34,8 +34,7 @@ _REPORTED_MISMATCHES = 10
 
 def sales_facts(events: DataFrame, places: RangeIndex) -> DataFrame:
     """Order lines with everything that some Gold table groups by."""
-    orders = places.locate(latest_orders(events))
-    lines = cart_lines(orders.select("*", *agents.agent_columns(agents.device_class, agents.browser_family)))
+    lines = cart_lines(places.locate(with_agent_attributes(latest_orders(events))))
     attributes = ("order_day", "customer", *PLACE, "device_class", "browser_family")
     return lines.select(*ORDER_KEY, *attributes, "product_id", "option", "amount", "currency", "revenue")
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.functions import agents
-from cartwake.operators import dimensions
+from cartwake.operators import agents, dimensions
 from cartwake.operators.agent_rules import classify_agents
 from cartwake.queries.shared_sql import AGENT_RECORD, classified
 from cartwake.sources.datasets import read_input
@@ -16,9 +15,13 @@ def _distinct_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.distinct_agents(read_input(spark, data_dir, "bronze_events"))
 
 
+def _described_agents(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return agents.with_agent_attributes(_distinct_agents(spark, data_dir)).select("user_agent", *attributes)
+
+
 def ua_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browser or crawler, and its version, for every agent string."""
-    return _distinct_agents(spark, data_dir).select("user_agent", *agents.agent_columns(*agents.BROWSER))
+    return _described_agents(spark, data_dir, *agents.BROWSER)
 
 
 UA_BROWSER_SQL = f"SELECT user_agent, browser_family, browser_version FROM ({_AGENTS})"
@@ -26,7 +29,7 @@ UA_BROWSER_SQL = f"SELECT user_agent, browser_family, browser_version FROM ({_AG
 
 def ua_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operating system, and its version, for every agent string."""
-    return _distinct_agents(spark, data_dir).select("user_agent", *agents.agent_columns(*agents.SYSTEM))
+    return _described_agents(spark, data_dir, *agents.SYSTEM)
 
 
 UA_OS_SQL = f"SELECT user_agent, os_family, os_version FROM ({_AGENTS})"
@@ -34,7 +37,7 @@ UA_OS_SQL = f"SELECT user_agent, os_family, os_version FROM ({_AGENTS})"
 
 def ua_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device's family, brand and model for every agent string."""
-    return _distinct_agents(spark, data_dir).select("user_agent", *agents.agent_columns(*agents.DEVICE))
+    return _described_agents(spark, data_dir, *agents.DEVICE)
 
 
 UA_DEVICE_SQL = f"SELECT user_agent, device_family, device_brand, device_model FROM ({_AGENTS})"
@@ -42,8 +45,7 @@ UA_DEVICE_SQL = f"SELECT user_agent, device_family, device_brand, device_model F
 
 def ua_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each agent is a phone, a tablet, a touch screen, a desktop or a crawler, and its one class."""
-    flags = agents.agent_columns(*agents.FLAGS, agents.device_class)
-    return _distinct_agents(spark, data_dir).select("user_agent", *flags)
+    return _described_agents(spark, data_dir, *agents.FLAGS, "device_class")
 
 
 UA_FLAGS_SQL = f"SELECT user_agent, is_mobile, is_tablet, is_touch_capable, is_pc, is_bot, device_class FROM ({_AGENTS})"

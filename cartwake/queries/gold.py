@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.functions import agents
 from cartwake.operators import sales
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.currency import implied_rates, revenue_in_one_currency
 from cartwake.operators.events import timed_events
@@ -145,8 +145,7 @@ FROM placed GROUP BY currency, ROLLUP (country, region, city)"""
 
 def sales_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per device class."""
-    orders = _orders(spark, data_dir).select("*", *agents.agent_columns(agents.device_class))
-    return revenue_by(cart_lines(orders), "device_class")
+    return revenue_by(cart_lines(with_agent_attributes(_orders(spark, data_dir))), "device_class")
 
 
 SALES_BY_DEVICE_SQL = f"""
@@ -155,8 +154,7 @@ WITH {LINES} SELECT device_class, currency, {ORDERS_AND_REVENUE} FROM ({classifi
 
 def sales_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per browser family."""
-    orders = _orders(spark, data_dir).select("*", *agents.agent_columns(agents.browser_family))
-    return revenue_by(cart_lines(orders), "browser_family")
+    return revenue_by(cart_lines(with_agent_attributes(_orders(spark, data_dir))), "browser_family")
 
 
 SALES_BY_BROWSER_SQL = f"""

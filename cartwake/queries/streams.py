@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators.events import cart_items
 from cartwake.operators.geo import PLACE
 from cartwake.queries.shared_sql import (
     AGENT_RECORD,
@@ -32,7 +31,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=["staging"]).awaitTermination()
     fields = ("parse_status", "collection", "store_id", "device_id", "time_stamp")
-    return lake["staging"].read().select(*MESSAGE_KEY, *fields, cart_items().alias("cart_items"))
+    return lake["staging"].read().select(*MESSAGE_KEY, *fields, "cart_items")
 
 
 STREAM_INGEST_EVENTS_SQL = f"""
@@ -145,7 +144,7 @@ def stream_view_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each order message with its device's views of the ordered products in the hour before."""
     lake = Lake.scratch(spark)
     view_to_order.start_view_matching(_topic(spark, data_dir), lake).awaitTermination()
-    return spark.read.parquet(lake.path(view_to_order.VIEWS_BEFORE_ORDERS))
+    return lake["views_before_orders"].read()
 
 
 STREAM_VIEW_TO_ORDER_SQL = f"""

@@ -23,6 +23,8 @@ LAYOUT = {
     "live_revenue_daily": {"key": ("order_day", "currency")},
     "live_sessions": {"key": ("device_id", "first_second")},
     "trending_products": {"key": ("window_second", "view_rank")},
+    "product_contacts": {},
+    "views_before_orders": {},
     "revenue_by_country": {},
     "visitor_sketches": {},
     "quarantined_events": {},

@@ -203,9 +203,9 @@ class Table:
         schema = StructType.fromJson(state.schema)
         if state.key:
             schema = schema.add(DELETED, "boolean").add(_PART, "string")
-        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         if not parts:
-            return reader.load([]).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         if state.key or state.partition_by:
             reader = reader.option("basePath", self.path)
         return reader.load([self._location(part) for part in parts]).select(*schema.fieldNames())

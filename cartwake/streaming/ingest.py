@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwake.operators.agents import agent_records
 from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions, tracked_catalog
-from cartwake.operators.dimensions import agent_rows
 from cartwake.operators.events import clean_events
 from cartwake.operators.messages import cleaned_messages, message_event_id, parse_events
 from cartwake.schemas import MESSAGE_KEY, TRACKED_CATALOG
@@ -48,7 +48,7 @@ def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
 
 def _record_agents(user_agents: Table, events: DataFrame, mark: Mark) -> int:
     user_agents.compact()
-    return user_agents.append(agent_rows(events, *MESSAGE_KEY), mark)
+    return user_agents.append(agent_records(events, *MESSAGE_KEY), mark)
 
 
 class _Output(NamedTuple):

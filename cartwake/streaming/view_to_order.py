@@ -1,4 +1,9 @@
-"""Matching orders, as they arrive, with the views that led to them."""
+"""Matching orders, as they arrive, with the views that led to them.
+
+Either message may come first, however late, so every view must be remembered for good. A stream-stream
+join would hold them all in the state store. Here they go to a Parquet log instead, and each batch is
+joined with itself and with the stretches of the log that lie close to it in event time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,52 +12,78 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwake.functions.time import HOUR, period_number
 from cartwake.operators.events import is_order, is_view
 from cartwake.operators.messages import timed_messages
+from cartwake.operators.pruning import near
 from cartwake.schemas import MESSAGE_KEY
+from cartwake.session import cached
+from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
-from cartwake.streaming.runner import start_appending
+from cartwake.sources.table import Mark
+from cartwake.streaming.runner import start_batches
 
-VIEWS_BEFORE_ORDERS = "views_before_orders"
+LOOKBACK = HOUR
 _SALTS = 4
 
 
-def views_before_orders(messages: DataFrame, within: int = HOUR) -> DataFrame:
-    """Each order message with the same device's views of its products, 0 to `within` seconds earlier.
+def product_contacts(messages: DataFrame) -> DataFrame:
+    """One row per view, and one per order message and distinct product in its cart."""
+    events = timed_messages(messages, ("device_id", "product_id", "order_id", "cart_products"))
+    ordered = F.array_distinct("cart_products.product_id").cast("array<bigint>")
+    products = F.when(is_order(), ordered).when(is_view(), F.array("product_id"))
+    columns = (*MESSAGE_KEY, "device_id", F.col("time_stamp").cast("bigint"), is_order().alias("is_order"))
+    return events.select(*columns, F.explode_outer(products).alias("product_id")).dropna()
+
+
+def views_before_orders(fresh: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The pairs of an order and a view among `product_contacts`, of which at least one is `fresh`.
 
     The join key includes a slice of time and a salt, so an order meets only the views of two slices,
     and a robot that stares at one product is spread over many keys. Orders are rare beside views, so
     it is they that are repeated for both slices and every salt.
     """
-    own_slice = period_number("time_stamp", within)
-    views = (
-        timed_messages(messages, ("device_id", "product_id", "cart_products"))
-        .where(is_view())
-        .withColumns({"slice": own_slice, "salt": F.pmod(F.hash(*MESSAGE_KEY), F.lit(_SALTS))})
+    contacts = fresh.withColumn("is_fresh", F.lit(True))
+    if known is not None:
+        contacts = contacts.unionByName(known.withColumn("is_fresh", F.lit(False)))
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        message = F.struct(*MESSAGE_KEY, "time_stamp", "is_fresh").alias(name)
+        return rows.select("device_id", "product_id", "slice", "salt", message)
+
+    own_slice = period_number("time_stamp", LOOKBACK)
+    views = contacts.where("NOT is_order").withColumns(
+        {"slice": own_slice, "salt": F.pmod(F.hash(*MESSAGE_KEY), F.lit(_SALTS))}
     )
     orders = (
-        timed_messages(messages, ("device_id", "order_id", "cart_products"))
-        .where(is_order())
-        .withColumn("product_id", F.explode(F.array_distinct("cart_products.product_id").cast("array<bigint>")))
+        contacts.where("is_order")
         .withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
-    key = ["device_id", "product_id", "slice", "salt"]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            *key, f"msg_partition AS {name}_partition", f"msg_offset AS {name}_offset", f"time_stamp AS {name}_second"
-        )
-
     return (
-        side(orders, "order")
-        .join(side(views, "view"), key)
-        .withColumn("seconds_before", F.expr("bigint(order_second) - view_second"))
-        .where(F.col("seconds_before").between(0, within))
-        .select(
-            "order_partition", "order_offset", "view_partition", "view_offset", "device_id", "product_id", "seconds_before"
+        side("sale", orders)
+        .join(side("look", views), ["device_id", "product_id", "slice", "salt"])
+        .where(f"(sale.is_fresh OR look.is_fresh) AND sale.time_stamp - look.time_stamp BETWEEN 0 AND {LOOKBACK}")
+        .selectExpr(
+            "sale.msg_partition AS order_partition",
+            "sale.msg_offset AS order_offset",
+            "look.msg_partition AS view_partition",
+            "look.msg_offset AS view_offset",
+            "device_id",
+            "product_id",
+            "sale.time_stamp - look.time_stamp AS seconds_before",
         )
     )
 
 
 def start_view_matching(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Append each pair once to `VIEWS_BEFORE_ORDERS`, whichever of its messages comes first."""
-    return start_appending(views_before_orders(messages), lake, VIEWS_BEFORE_ORDERS, interval)
+    """Append each pair of an order and a view of one of its products in the `LOOKBACK` before it, once."""
+    pairs, log = lake["views_before_orders"], lake["product_contacts"]
+
+    # The log is written last, so a batch whose pairs are still due never finds itself in it.
+    def on_batch(batch: DataFrame, mark: Mark) -> None:
+        with cached(product_contacts(spread(batch))) as fresh:
+            known = None if log.is_empty() else log.read(near(fresh, "time_stamp", block=HOUR, margin=LOOKBACK))
+            pairs.append(views_before_orders(fresh, known), mark)
+            log.append(fresh, mark)
+        pairs.compact()
+        log.compact()
+
+    return start_batches(messages, on_batch, lake, "view_matching", interval)
