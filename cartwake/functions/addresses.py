@@ -18,6 +18,7 @@ _GROUPS = "(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7})"
 _IPV4 = quote(rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z")
 _IPV6 = quote(rf"^{_GROUPS}?(?:::{_GROUPS}?)?\z")
 _BEFORE_ZONE = quote(r"^([0-9A-Fa-f.]*+:[0-9A-Fa-f:.]*+)(?:%[^%/]++)?\z")
+_HIGH_IPV6 = quote("^[1-9a-f][0-9a-f]*+:")
 _DECIMAL_DIGITS = len(str(2**128))
 
 
@@ -68,7 +69,8 @@ def hex_to_long(name: str, below: int = 2**63) -> Column:
 
 def address_long(name: str) -> Column:
     """An address's number as a 64-bit integer; null if it doesn't fit."""
-    return F.expr(f"coalesce({_ipv4_number(name)}, {let(_hex_below('digits', 2**63), digits=_any_hex(name))})")
+    any_form = let(_hex_below("digits", 2**63), digits=_any_hex(name))
+    return F.expr(f"coalesce({_ipv4_number(name)}, if({name} RLIKE {_HIGH_IPV6}, NULL, {any_form}))")
 
 
 def decimal_to_hex(name: str) -> Column:

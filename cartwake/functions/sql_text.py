@@ -1,19 +1,24 @@
-"""Helpers for expressions that are generated from tables of rules.
+"""Helpers for Spark SQL expressions that are generated from a schema or from a table of rules.
 
-Those are built as SQL text: one parsed expression is far cheaper to plan than hundreds of `Column` calls.
+Those are written as text, because one parsed expression is far cheaper to build than hundreds of `Column` calls.
 """
 
 from collections.abc import Iterable
 
 
-def quote(text: str) -> str:
+def quote(text: str | None) -> str:
     """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "string(NULL)" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def first_case(cases: Iterable[tuple[str, str]]) -> str:
-    """The value of the first pair whose condition holds, else null."""
-    return f"CASE {' '.join(f'WHEN {condition} THEN {value}' for condition, value in cases)} END"
+def record(**fields: str | None) -> str:
+    """A constant struct of strings."""
+    return f"struct({', '.join(f'{quote(text)} AS {name}' for name, text in fields.items())})"
+
+
+def first_case(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The value of the first pair whose condition holds."""
+    return f"CASE {' '.join(f'WHEN {condition} THEN {value}' for condition, value in cases)} ELSE {otherwise} END"
 
 
 def let(body: str, **values: str) -> str:

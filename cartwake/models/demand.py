@@ -10,7 +10,7 @@ from datetime import date
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.time import DAY, midnight
@@ -74,14 +74,18 @@ def backtest_forecast(events: DataFrame, start: date, days: int = 14) -> DataFra
     """For each product sold before `start`: its units in the `days` before, in the `days` after, and the forecast."""
     offset = F.date_diff("order_day", F.lit(start))
 
-    def units(first: int, last: int):
+    def units(first: int, last: int) -> Column:
         return F.coalesce(F.sum(F.when(offset.between(first, last), F.col("amount"))), F.lit(0))
 
     outcomes = (
         order_lines(events)
         .where(names_a_product())
         .groupBy("product_id")
-        .agg(units(-days, -1).alias("recent_units"), units(0, days - 1).alias("actual_units"), F.min(offset).alias("first"))
+        .agg(
+            units(-days, -1).alias("recent_units"),
+            units(0, days - 1).alias("actual_units"),
+            F.min(offset).alias("first"),
+        )
         .where("first < 0")
         .drop("first")
     )

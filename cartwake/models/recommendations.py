@@ -62,7 +62,8 @@ def _popularity(history: DataFrame) -> DataFrame:
     are few, pass through the running sum.
     """
     group = ["count", "shard"]
-    counts = history.groupBy("product_id").count().withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SHARDS)))
+    shard = F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SHARDS))
+    counts = history.groupBy("product_id").count().withColumn("shard", shard)
     commonest_first = Window.orderBy(F.desc("count"), "shard")
     everything = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     groups = (

@@ -47,4 +47,5 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 1) -> Da
     worth = [orders + units - recency for recency, orders, units in model.clusterCenters()]
     by_worth = F.lit(sorted(range(len(worth)), key=worth.__getitem__))
     segment = (F.array_position(by_worth, F.col("prediction")) - 1).cast("int")
-    return model.transform(customers.withColumn("features", features)).select(*customers.columns, segment.alias("segment"))
+    assigned = model.transform(customers.withColumn("features", features))
+    return assigned.select(*customers.columns, segment.alias("segment"))

@@ -76,6 +76,7 @@ def classify_agents(agents: DataFrame, rules: RuleSet | None = None) -> DataFram
     What no rule recognises is `Other`, with an empty version and a null brand and model.
     """
     rules = rules or RuleSet.bundled()
+    is_program = "browser.kind IN ('crawler', 'library')"
     return agents.withColumns({section: rules.first_match(section) for section in SECTIONS}).selectExpr(
         *agents.columns,
         f"coalesce(browser.family, '{UNKNOWN}') AS browser_family",
@@ -85,5 +86,5 @@ def classify_agents(agents: DataFrame, rules: RuleSet | None = None) -> DataFram
         "coalesce(translate(system.version, '_', '.'), '') AS os_version",
         "device.brand AS device_brand",
         "device.model AS device_model",
-        "if(browser.kind IN ('crawler', 'library'), 'bot', coalesce(device.kind, system.kind, 'other')) AS device_class",
+        f"if({is_program}, 'bot', coalesce(device.kind, system.kind, 'other')) AS device_class",
     )

@@ -1,20 +1,22 @@
 """Browser, system and device of a user-agent string, for the common families.
 
-The rules are substring tests and short patterns that run inside generated code, so classifying
-every event is cheaper than shuffling events to a table of distinct agents. For a null or empty
-agent, names are null and flags are false. Rare agents are the job of `agent_rules`.
+The rules are substring tests and short patterns that run inside generated code, so events can be
+classified where they are, without a shuffle or any state. For a null or empty agent, names are null
+and flags are false. Rare agents are the job of `agent_rules`.
 """
 
-from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.sql_text import first_case, quote
+from cartwake.functions.sql_text import first_case, quote, record
 
 
 class Browser(NamedTuple):
+    """A browser, known by the `token` that its version follows and, if given, a second token."""
+
     token: str
     family: str
     mobile_family: str | None = None
@@ -22,8 +24,11 @@ class Browser(NamedTuple):
 
 
 class System(NamedTuple):
+    """An operating system, known by any of its `tokens`. `runs_on` is `handheld` or `desktop`."""
+
     tokens: tuple[str, ...]
     family: str
+    runs_on: str
     version_after: str | None = None
 
 
@@ -38,18 +43,16 @@ BROWSERS = (
     Browser("Version/", "Safari", "Mobile Safari", second_token="Safari/"),
 )
 SYSTEMS = (
-    System(("Windows NT",), "Windows", version_after="Windows NT"),
-    System(("iPhone", "iPad"), "iOS", version_after=" OS"),
-    System(("Android",), "Android", version_after="Android"),
-    System(("CrOS",), "Chrome OS"),
-    System(("Mac OS X",), "Mac OS X", version_after="Mac OS X"),
-    System(("Linux",), "Linux"),
+    System(("Windows NT",), "Windows", "desktop", version_after="Windows NT"),
+    System(("iPhone", "iPad"), "iOS", "handheld", version_after=" OS"),
+    System(("Android",), "Android", "handheld", version_after="Android"),
+    System(("CrOS",), "Chrome OS", "desktop"),
+    System(("Mac OS X",), "Mac OS X", "desktop", version_after="Mac OS X"),
+    System(("Linux",), "Linux", "desktop"),
 )
 # Windows sends its kernel's version, not the release's name.
 WINDOWS_RELEASES = {"10.0": "10", "6.3": "8.1", "6.2": "8", "6.1": "7", "6.0": "Vista", "5.1": "XP"}
 APPLE_DEVICES = {"iPhone": "iPhone", "iPad": "iPad", "Macintosh": "Mac"}
-HANDHELD_SYSTEMS = ("iOS", "Android")
-DESKTOP_SYSTEMS = ("Windows", "Mac OS X", "Chrome OS", "Linux")
 CRAWLER_SUFFIXES = ("bot", "spider", "crawler")
 UNKNOWN = "Other"
 
@@ -57,11 +60,12 @@ BROWSER = ("browser_family", "browser_version")
 SYSTEM = ("os_family", "os_version")
 DEVICE = ("device_family", "device_brand", "device_model")
 FLAGS = ("is_mobile", "is_tablet", "is_touch_capable", "is_pc", "is_bot")
+ATTRIBUTES = (*BROWSER, *SYSTEM, *DEVICE, *FLAGS)
 
-_CRAWLER_SUFFIX = f"(?i:{'|'.join(CRAWLER_SUFFIXES)})"
-_BROWSER_VERSION = r"([0-9]+(?:\.[0-9]+){0,2})?"
-_SYSTEM_VERSION = "(?: ([0-9]+(?:[._][0-9]+){0,2}))?"
-_ANDROID_MODEL = r"(?s)Linux; Android.*?; (.*?)(?: Build/|[;)]|\z)"
+_CRAWLER_NAME = f"(?<![A-Za-z])([A-Za-z]*(?i:{'|'.join(CRAWLER_SUFFIXES)}))/"
+_BROWSER_VERSION = r"^([0-9]+(?:\.[0-9]+){0,2})"
+_SYSTEM_VERSION = "^ ([0-9]+(?:[._][0-9]+){0,2})"
+_ANDROID_MODEL = r"(?s); (.*?)(?: Build/|[;)]|\z)"
 _IS_PRESENT = "user_agent <> ''"
 
 
@@ -69,87 +73,94 @@ def _has(token: str) -> str:
     return f"contains(user_agent, {quote(token)})"
 
 
-def _extract(pattern: str) -> str:
-    return f"regexp_extract(user_agent, {quote(pattern)}, 1)"
+def _after(token: str, pattern: str) -> str:
+    """SQL for the pattern's group in what follows the first occurrence of `token`, which is SQL too."""
+    return f"regexp_extract(substr(user_agent, instr(user_agent, {token}) + length({token})), {quote(pattern)})"
+
+
+def _crawler_name() -> str:
+    """SQL for the first crawler token's letters, else null."""
+    # Few agents have even a suffix's last two letters before a slash, and that test is far cheaper than the pattern.
+    cases = (str.lower, str.upper)
+    endings = {f"{one(word[-2])}{other(word[-1])}/" for word, one, other in product(CRAWLER_SUFFIXES, cases, cases)}
+    name = f"nullif(regexp_extract(user_agent, {quote(_CRAWLER_NAME)}), '')"
+    return f"if({' OR '.join(map(_has, sorted(endings)))}, {name}, NULL)"
+
+
+def _matching_rules() -> dict[str, str]:
+    browsers = [
+        (
+            " AND ".join(_has(token) for token in (rule.token, rule.second_token) if token),
+            record(token=rule.token, family=rule.family, mobile_family=rule.mobile_family or rule.family),
+        )
+        for rule in BROWSERS
+    ]
+    systems = [
+        (
+            " OR ".join(_has(token) for token in rule.tokens),
+            record(family=rule.family, runs_on=rule.runs_on, version_after=rule.version_after),
+        )
+        for rule in SYSTEMS
+    ]
+    android_model = f"nullif({_after(quote('Linux; Android'), _ANDROID_MODEL)}, '')"
+    return {
+        "_crawler": _crawler_name(),
+        "_browser": first_case(browsers),
+        "_system": first_case(systems),
+        "_apple": first_case((_has(token), quote(model)) for token, model in APPLE_DEVICES.items()),
+        "_android": f"if({_has('Linux; Android')}, {android_model}, NULL)",
+    }
 
 
-def _runs_on(families: tuple[str, ...]) -> str:
-    return f"(os_family IN ({', '.join(map(quote, families))})) IS TRUE"
+def _attributes() -> dict[str, str]:
+    """SQL for each attribute, in terms of the `_matching_rules` and of the attributes before it."""
+    unknown, no_version = f"if({_IS_PRESENT}, '{UNKNOWN}', NULL)", f"if({_IS_PRESENT}, '', NULL)"
+    browser = f"if({_has('Mobile')}, _browser.mobile_family, _browser.family)"
+    browser_token = "coalesce(_crawler || '/', _browser.token)"
+    releases = ", ".join(quote(text) for pair in WINDOWS_RELEASES.items() for text in pair)
+    tablet = f"CASE os_family WHEN 'iOS' THEN {_has('iPad')} WHEN 'Android' THEN NOT {_has('Mobile')} END"
+    classes = ((f"is_{name}", quote(name)) for name in ("bot", "tablet", "mobile", "pc"))
+    return {
+        "user_agent_id": "md5(nullif(user_agent, ''))",
+        "is_bot": "_crawler IS NOT NULL",
+        "browser_family": f"coalesce(_crawler, {browser}, {unknown})",
+        "browser_version": f"coalesce({_after(browser_token, _BROWSER_VERSION)}, {no_version})",
+        "os_family": f"coalesce(_system.family, {unknown})",
+        "_number": f"replace({_after('_system.version_after', _SYSTEM_VERSION)}, '_', '.')",
+        "os_version": f"coalesce(if(os_family = 'Windows', map({releases})[_number], NULL), _number, {no_version})",
+        "device_model": "if(is_bot, NULL, coalesce(_apple, _android))",
+        "device_brand": first_case([("device_model = _apple", "'Apple'"), ("device_model LIKE 'SM-%'", "'Samsung'")]),
+        "device_family": first_case(
+            [("is_bot", "'Spider'"), ("device_brand = 'Samsung'", "'Samsung ' || device_model")],
+            otherwise=f"coalesce(device_model, {unknown})",
+        ),
+        "is_tablet": f"{tablet} IS TRUE",
+        "is_mobile": "_system.runs_on <=> 'handheld' AND NOT is_tablet",
+        "is_touch_capable": f"is_mobile OR is_tablet OR {_has('Touch')} IS TRUE",
+        "is_pc": "_system.runs_on <=> 'desktop' AND NOT is_bot",
+        "device_class": first_case(classes, otherwise="'other'"),
+    }
 
 
 def is_bot() -> Column:
     """Whether `user_agent` names itself as a bot, spider or crawler; never null."""
-    marks = (f"contains(lower(user_agent), '{suffix}/')" for suffix in CRAWLER_SUFFIXES)
-    return F.expr(f"({' OR '.join(marks)}) IS TRUE")
-
-
-def _by_browser(crawler: str, known: Callable[[Browser], str], unknown: str) -> str:
-    cases = ((" AND ".join(map(_has, filter(None, (rule.token, rule.second_token)))), known(rule)) for rule in BROWSERS)
-    return first_case([("is_bot", crawler), *cases, (_IS_PRESENT, quote(unknown))])
-
-
-def _browser_name(rule: Browser) -> str:
-    if rule.mobile_family is None:
-        return quote(rule.family)
-    return f"if({_has('Mobile')}, {quote(rule.mobile_family)}, {quote(rule.family)})"
-
-
-def _system_version(rule: System) -> str:
-    number = f"replace({_extract(rule.version_after + _SYSTEM_VERSION)}, '_', '.')"
-    releases = ", ".join(quote(text) for pair in WINDOWS_RELEASES.items() for text in pair)
-    return f"coalesce(map({releases})[{number}], {number})" if rule.family == "Windows" else number
+    return F.expr(_crawler_name()).isNotNull()
 
 
 def with_agent_attributes(rows: DataFrame) -> DataFrame:
-    """Add, for `user_agent`, its MD5 `user_agent_id`, the twelve attributes and a `device_class`.
+    """Add, for `user_agent`, its MD5 `user_agent_id`, the twelve `ATTRIBUTES` and a `device_class`.
 
     Versions have up to three parts and are empty if the agent gives none. A crawler's browser is its
     own name and its device is `Spider`; it may also pose as a phone. The class is the first that holds
     of `bot`, `tablet`, `mobile` and `pc`, else `other`. Only the columns that are used get computed.
     """
-    systems = ((" OR ".join(map(_has, rule.tokens)), quote(rule.family)) for rule in SYSTEMS)
-    versioned = ((f"os_family = {quote(rule.family)}", _system_version(rule)) for rule in SYSTEMS if rule.version_after)
-    handheld, desktop = _runs_on(HANDHELD_SYSTEMS), _runs_on(DESKTOP_SYSTEMS)
-    tablet = f"CASE os_family WHEN 'iOS' THEN {_has('iPad')} WHEN 'Android' THEN NOT {_has('Mobile')} ELSE false END"
-    apple = first_case((_has(token), quote(model)) for token, model in APPLE_DEVICES.items())
-    samsung = "startswith(device_model, 'SM-')"
-
-    basics = {
-        "os_family": first_case([*systems, (_IS_PRESENT, quote(UNKNOWN))]),
-        "device_model": f"if(is_bot, NULL, coalesce({apple}, nullif({_extract(_ANDROID_MODEL)}, '')))",
-    }
-    derived = {
-        "user_agent_id": "md5(nullif(user_agent, ''))",
-        "browser_family": _by_browser(_extract(f"(?<![A-Za-z])([A-Za-z]*{_CRAWLER_SUFFIX})/"), _browser_name, UNKNOWN),
-        "browser_version": _by_browser(
-            _extract(f"{_CRAWLER_SUFFIX}/{_BROWSER_VERSION}"), lambda rule: _extract(rule.token + _BROWSER_VERSION), ""
-        ),
-        "os_version": first_case([*versioned, (_IS_PRESENT, "''")]),
-        "device_family": first_case(
-            [
-                ("is_bot", "'Spider'"),
-                (samsung, "'Samsung ' || device_model"),
-                (_IS_PRESENT, f"coalesce(device_model, {quote(UNKNOWN)})"),
-            ]
-        ),
-        "device_brand": first_case([(samsung, "'Samsung'"), (f"NOT is_bot AND {apple} IS NOT NULL", "'Apple'")]),
-        "is_mobile": f"{handheld} AND NOT {tablet}",
-        "is_tablet": tablet,
-        "is_touch_capable": f"{handheld} OR {_has('Touch')} IS TRUE",
-        "is_pc": f"{desktop} AND NOT is_bot",
-        "device_class": first_case(
-            [("is_bot", "'bot'"), (tablet, "'tablet'"), (handheld, "'mobile'"), (desktop, "'pc'"), ("true", "'other'")]
-        ),
-    }
-    rows = rows.withColumn("is_bot", is_bot())
-    for step in (basics, derived):
-        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
-    return rows
+    described = rows
+    for step in (_matching_rules(), _attributes()):
+        described = described.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
+    return described.select(*rows.columns, "user_agent_id", *ATTRIBUTES, "device_class")
 
 
 def agent_records(rows: DataFrame, *others: str) -> DataFrame:
     """For every row that has an agent: the `others` columns, then the agent's id, text and twelve attributes."""
-    described = with_agent_attributes(rows.where(_IS_PRESENT))
-    return described.selectExpr(
-        *others, "user_agent_id", "user_agent AS user_agent_raw", *BROWSER, *SYSTEM, *DEVICE, *FLAGS
-    )
+    described = with_agent_attributes(rows.select(*others, "user_agent").where(_IS_PRESENT))
+    return described.selectExpr(*others, "user_agent_id", "user_agent AS user_agent_raw", *ATTRIBUTES)

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 
 from cartwake.functions.time import HOUR
 from cartwake.operators.catalog import product_mentions
-from cartwake.operators.events import clean_events, has_time, once_per_event
+from cartwake.operators.events import bits_of_word, clean_events, count_events, has_time
 from cartwake.operators.messages import parse_events, payload_text
 from cartwake.schemas import EVENT, EVENT_FIELDS
 
@@ -59,7 +59,7 @@ def topic_health(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
         present.unionByName(carried, allowMissingColumns=True)
         .groupBy("msg_partition", "word")
         .agg(
-            F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits"),
+            bits_of_word("msg_offset").alias("bits"),
             F.expr("coalesce(max(carry), 0) AS carry"),
             F.count("msg_offset").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
@@ -94,7 +94,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     json_types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     json_type = F.when(F.isnull("value"), "null").otherwise(F.coalesce(json_types[F.col("value")], F.lit("number")))
     shape = "transform(entries, entry -> struct(entry.key AS key, left(entry.value, 1) AS value)) AS shape"
-    last_of_each_key = "filter(shape, (entry, i) -> NOT array_contains(slice(shape.key, i + 2, size(shape)), entry.key))"
+    later_keys = "slice(shape.key, place + 2, size(shape))"
+    last_of_each_key = f"filter(shape, (entry, place) -> NOT array_contains({later_keys}, entry.key))"
     field_number = F.array_position(F.lit([f"s{name}" for name in EVENT_FIELDS]), F.col("key")).cast("int")
     is_lost = F.isnotnull("value") & ~F.coalesce(F.get("filled", field_number - 1), F.lit(False))
     # Messages come in few shapes, so they are counted per shape before each is expanded into its keys.
@@ -134,15 +135,13 @@ def field_profile(bronze: DataFrame) -> DataFrame:
     nulls = mask([f"`{name}` IS NULL" for name in EVENT_FIELDS])
     blanks = mask([_is_blank_sql(field) for field in EVENT])
     return (
-        once_per_event(bronze, "collection", nulls.alias("nulls"), blanks.alias("blanks"))
-        .groupBy("collection", "nulls", "blanks")
-        .count()
+        count_events(bronze.withColumns({"nulls": nulls, "blanks": blanks}), "collection", "nulls", "blanks")
         .select("*", F.posexplode(F.lit(list(EVENT_FIELDS))).alias("bit", "field_name"))
         .groupBy("collection", "field_name")
         .agg(
-            F.sum("count").alias("events"),
-            F.expr("sum(count * bit_get(nulls, bit)) AS null_values"),
-            F.expr("sum(count * bit_get(blanks, bit)) AS empty_values"),
+            F.sum("events").alias("events"),
+            F.expr("sum(events * bit_get(nulls, bit)) AS null_values"),
+            F.expr("sum(events * bit_get(blanks, bit)) AS empty_values"),
         )
         .withColumn("filled_values", F.expr("events - null_values - empty_values"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import ORDER_KEY
+from cartwake.schemas import ORDER_KEY
 from cartwake.session import materialize
 
 # A join key pairs at most this many products with the rest of their basket.
@@ -48,7 +48,10 @@ def bought_together(orders: DataFrame) -> DataFrame:
         pairs = lookup_join(pairs, products.toDF(*(f"{name}_{side}" for name in products.columns)), [f"product_{side}"])
 
     # Only the smaller of the two products' largest baskets can hold both, if the other product is in it.
-    hidden = {"basket": F.least("largest_a", "largest_b"), "product": F.expr("if(largest_a < largest_b, product_b, product_a)")}
+    hidden = {
+        "basket": F.least("largest_a", "largest_b"),
+        "product": F.expr("if(largest_a < largest_b, product_b, product_a)"),
+    }
     return (
         lookup_join(pairs.withColumns(hidden), items.withColumn("uncounted", F.lit(1)), ["basket", "product"])
         .selectExpr("product_a", "product_b", "counted + coalesce(uncounted, 0) AS orders_both", "orders_a", "orders_b")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.money import parse_price, total_money
 from cartwake.functions.text import strip
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import ORDER_KEY
+from cartwake.schemas import ORDER_KEY
 from cartwake.session import materialize
 
 # Symbols that stand for one currency only. `kr`, `$` and `¥` don't, so they stay as written.

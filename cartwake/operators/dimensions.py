@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.agents import agent_records, with_agent_attributes
-from cartwake.operators.events import once_per_event
+from cartwake.operators.events import count_events, once_per_event
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.joins import Dimension
 from cartwake.operators.orders import latest_orders
@@ -17,8 +17,7 @@ def distinct_agents(events: DataFrame) -> DataFrame:
 
 def user_agent_dim(events: DataFrame) -> DataFrame:
     """One row per agent, with its attributes and its number of distinct `events`."""
-    counts = once_per_event(events, "user_agent").groupBy("user_agent").agg(F.count("*").alias("events"))
-    records = agent_records(counts, "events")
+    records = agent_records(count_events(events, "user_agent"), "events")
     return records.select(*records.columns[1:], "events")
 
 

@@ -2,7 +2,7 @@
 
 A replayed batch repeats whole rows, so Bronze can hold copies of an `event_id`. Removing them takes
 a shuffle. `timed_events` therefore leaves them in: most operators take a minimum or maximum, which
-copies don't change, and those that count call `once_per_event` on just the rows and columns they use.
+copies don't change. The others call `count_events` or `once_per_event` on just the rows and columns they use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,10 +75,21 @@ def once_per_event(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def count_events(events: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the exact number of distinct `events`.
+
+    Ids are dense, so each run of 64 is shuffled as the bits of one word rather than as 64 rows.
+    """
+    words = events.groupBy(*keys, F.shiftright("event_id", 6)).agg(bits_of_word("event_id").alias("bits"))
+    return words.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("events"))
+
+
+def bits_of_word(name: str) -> Column:
+    """Aggregate: which of 64 consecutive integers occur in a column, as the bits of a word."""
+    return F.expr(f"bit_or(shiftleft(1L, int({name} & 63)))")
+
+
 def count_events_and_devices(events: DataFrame, *keys: str) -> DataFrame:
     """Per group, the number of distinct `events` and of distinct non-null `devices`."""
-    return (
-        once_per_event(events, "device_id", *keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("events"), F.count_distinct("device_id").alias("devices"))
-    )
+    per_device = count_events(events, *keys, "device_id")
+    return per_device.groupBy(*keys).agg(F.sum("events").alias("events"), F.count("device_id").alias("devices"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.addresses import address_hex, address_long, decimal_to_hex, hex_to_long
 from cartwake.functions.sql_text import quote
 from cartwake.functions.text import empty_to_null, strip
-from cartwake.operators.events import once_per_event
+from cartwake.operators.events import count_events
 from cartwake.operators.joins import Dimension, Size, measure
 from cartwake.session import materialize
 
@@ -85,7 +85,11 @@ class _Buckets:
 def _equal_ipv4_buckets() -> _Buckets:
     """Equal parts of the IPv4 space. Numbers outside it share the outermost buckets."""
     count = 2 ** (32 - _IPV4_BUCKET_BITS)
-    return _Buckets(count, lambda n: F.least(F.shiftright(F.greatest(n, F.lit(0)), _IPV4_BUCKET_BITS), F.lit(count - 1)))
+
+    def bucket_of(number: Column) -> Column:
+        return F.least(F.shiftright(F.greatest(number, F.lit(0)), _IPV4_BUCKET_BITS), F.lit(count - 1))
+
+    return _Buckets(count, bucket_of)
 
 
 def _balanced_buckets(ranges: DataFrame, size: Size) -> _Buckets:
@@ -194,7 +198,7 @@ def _entries(ranges: DataFrame, bounds: Sequence[str], reach: Column, buckets: _
 
 def address_counts(events: DataFrame) -> DataFrame:
     """Each non-empty `ip`, as written, with its number of distinct `events`."""
-    return once_per_event(events.where("ip <> ''"), "ip").groupBy("ip").agg(F.count("*").alias("events"))
+    return count_events(events.where("ip <> ''"), "ip")
 
 
 def edition_changes(addresses: DataFrame, old: RangeIndex, new: RangeIndex) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import empty_to_null, strip
+from cartwake.operators.events import CUSTOMER_FIELDS
 from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
@@ -48,8 +49,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
             own = np.unique(node)
             leaders = by_lot[root[own]]
-            names = ends.dictionary
-            yield pa.record_batch({"node": names.take(by_lot[own]), "leader": names.take(leaders), "lot": lots[leaders]})
+            name = ends.dictionary.take
+            yield pa.record_batch({"node": name(by_lot[own]), "leader": name(leaders), "lot": lots[leaders]})
 
     kind = edges.schema["a"].dataType.simpleString()
     return (
@@ -91,8 +92,8 @@ def visitor_clusters(events: DataFrame) -> DataFrame:
         F.concat(F.lit("user:"), "user_id_db"),
         F.concat(F.lit("email:"), empty_to_null(F.lower(strip("email_address")))),
     )
-    seen = events.select("device_id", "user_id_db", "email_address").distinct()
-    links = materialize(seen.select(F.array_compact(identifiers).alias("ids")).selectExpr("get(ids, 0) AS a", "explode(ids) AS b"))
+    together = events.select(*CUSTOMER_FIELDS).distinct().select(F.array_compact(identifiers).alias("ids"))
+    links = materialize(together.selectExpr("get(ids, 0) AS a", "explode(ids) AS b"))
 
     nodes = links.select(F.col("b").alias("node")).distinct()
     members = materialize(

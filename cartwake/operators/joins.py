@@ -122,8 +122,9 @@ def asof_join(
         .orderBy(F.asc_nulls_first("_turn"), F.isnull("_mark"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_close = F.abs(time - F.col("mark.time_stamp")) <= tolerance
     return (
         timeline.withColumn("mark", F.last("_mark", ignorenulls=True).over(so_far))
         .where(F.isnull("_mark"))
-        .select(*probes.columns, F.when(F.abs(time - F.col("mark.time_stamp")) <= tolerance, F.col("mark")).alias("mark"))
+        .select(*probes.columns, F.when(is_close, F.col("mark")).alias("mark"))
     )

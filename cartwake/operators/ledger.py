@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.money import MONEY, total_money
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import ORDER_KEY, cart_lines, latest_orders, order_totals
-
-DAILY_KEY = ("order_day", "currency")
+from cartwake.operators.orders import cart_lines, latest_orders, order_totals
+from cartwake.schemas import DAILY_KEY, ORDER_KEY
 
 
 def ledger_entries(events: DataFrame, ties: Sequence[str]) -> DataFrame:
@@ -62,7 +61,8 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the daily table side by side, with the `change` between them."""
 
     def side(daily: DataFrame, name: str) -> DataFrame:
-        return daily.selectExpr(f"struct({', '.join(DAILY_KEY)}) AS key", f"orders AS orders_{name}", f"revenue AS revenue_{name}")
+        figures = (F.col(figure).alias(f"{figure}_{name}") for figure in ("orders", "revenue"))
+        return daily.select(F.struct(*DAILY_KEY).alias("key"), *figures)
 
     change = (
         F.when(F.isnull("orders_before"), "inserted")

@@ -11,6 +11,7 @@ from cartwake.schemas import EVENT, EVENT_FIELDS, MESSAGE_KEY, PAGE_OPTION_FIELD
 
 _REFUSED = "_refused_text"
 _OFFSET_BITS = 48
+_ESCAPED_ASCII = "\\u00"
 
 
 def payload_text() -> Column:
@@ -23,6 +24,11 @@ def is_malformed() -> Column:
     return F.json_object_keys(payload_text()).isNull()
 
 
+def may_have(field: str) -> Column:
+    """False only for messages that cannot have the field. A search of the text is much cheaper than parsing it."""
+    return payload_text().contains(field) | payload_text().contains(_ESCAPED_ASCII)
+
+
 def message_event_id() -> Column:
     """The message's place in the topic as one integer, for up to 2^15 partitions of 2^48 messages."""
     return F.shiftleft("msg_partition", _OFFSET_BITS).bitwiseOR(F.col("msg_offset"))
@@ -58,6 +64,12 @@ def cleaned_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     return clean_events(parse_fields(messages, fields).select(*MESSAGE_KEY, *fields))
 
 
+def staged_events(messages: DataFrame) -> DataFrame:
+    """Every message as a cleaned event with an `event_id`. The payload stays only where parsing lost some of it."""
+    extra = {"event_id": message_event_id(), "payload": F.expr("if(parse_status = 'ok', NULL, payload)")}
+    return clean_events(parse_events(messages)).withColumns(extra)
+
+
 def timed_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The messages with a usable time, as typed events with `time_stamp` and the named fields."""
     return typed_events(cleaned_messages(messages, ("time_stamp", *fields)))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.money import line_value, parse_price, total_money
 from cartwake.operators.events import is_order
-
-ORDER_KEY = ("store_id", "order_id")
+from cartwake.schemas import ORDER_KEY
 
 # What must be parsed from a message, besides its time, to form orders.
 ORDER_FIELDS = (*ORDER_KEY, "cart_products", "currency")

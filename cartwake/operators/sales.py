@@ -14,7 +14,8 @@ from cartwake.functions.text import strip
 from cartwake.functions.time import monday_of
 from cartwake.operators.geo import PLACE
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import ORDER_KEY, names_a_product, order_totals, orders_and_revenue
+from cartwake.operators.orders import names_a_product, order_totals, orders_and_revenue
+from cartwake.schemas import ORDER_KEY
 
 # The labels under which the shop's cart lists a piece's metal and its stones.
 MATERIAL_LABELS = ("alloy",)

@@ -73,17 +73,6 @@ def visit_bounds() -> tuple[Column, Column]:
     )
 
 
-def visits_with_opening(events: DataFrame, *columns: str) -> DataFrame:
-    """`visits` with their `events`, `has_order`, and the given columns of their first event."""
-    once = once_per_event(events, "device_id", "time_stamp", is_order().alias("has_order"), *columns)
-    return visits(
-        once,
-        events=Measure(F.sum, F.lit(1)),
-        has_order=Measure(F.max, "has_order"),
-        opening=Measure(F.min, F.struct("time_stamp", "event_id", *columns)),
-    ).select("device_id", "first_second", "last_second", "events", "has_order", *(f"opening.{c}" for c in columns))
-
-
 def visit_sessions(events: DataFrame) -> DataFrame:
     """Every visit with its landing page, its number of distinct products, and whether it had an order."""
     # Distinct products cannot be added up from pieces, so here each event looks up its cell's visit.
@@ -113,12 +102,20 @@ def visit_sessions(events: DataFrame) -> DataFrame:
 
 def conversion_by_platform(events: DataFrame) -> DataFrame:
     """Visits, bounces and ordering visits by the device class, system and browser that opened them."""
+    # A visit has a single event if its least and greatest id are equal, which copies of events don't affect.
+    opened = visits(
+        events,
+        opening=Measure(F.min, F.struct("time_stamp", "event_id", "user_agent")),
+        least_id=Measure(F.min, "event_id"),
+        greatest_id=Measure(F.max, "event_id"),
+        has_order=Measure(F.max, is_order()),
+    )
     return (
-        with_agent_attributes(visits_with_opening(events, "user_agent"))
+        with_agent_attributes(opened.withColumn("user_agent", F.col("opening.user_agent")))
         .groupBy("device_class", "os_family", "browser_family")
         .agg(
             F.count("*").alias("sessions"),
-            F.count_if(F.col("events") == 1).alias("bounces"),
+            F.count_if(F.expr("least_id = greatest_id")).alias("bounces"),
             F.count_if("has_order").alias("ordering_sessions"),
         )
         .withColumn("conversion_rate", F.expr("ordering_sessions / sessions"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.money import MONEY
-from cartwake.operators.events import once_per_event
+from cartwake.operators.events import count_events, once_per_event
+from cartwake.operators.joins import lookup_join
 from cartwake.operators.orders import order_totals
 
 # 2^14 registers give a standard error below 1% in 8 kB.
@@ -17,11 +18,9 @@ _TRACKED_ADDRESSES = 10_000
 
 def daily_visitor_sketches(events: DataFrame) -> DataFrame:
     """Per store and day, the number of events with a device and a HyperLogLog `sketch` of the devices."""
-    return (
-        once_per_event(events.where("device_id IS NOT NULL"), "store_id", "event_day", F.xxhash64("device_id").alias("device"))
-        .groupBy("store_id", "event_day")
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg("device", _REGISTER_BITS).alias("sketch"))
-    )
+    tracked, day = events.where("device_id IS NOT NULL"), ("store_id", "event_day")
+    sketches = tracked.groupBy(*day).agg(F.hll_sketch_agg(F.xxhash64("device_id"), _REGISTER_BITS).alias("sketch"))
+    return lookup_join(count_events(tracked, *day), sketches, day)
 
 
 def unique_visitors(sketches: DataFrame, periods: Sequence[str] = ("day", "week")) -> DataFrame:
@@ -43,6 +42,7 @@ def unique_visitors(sketches: DataFrame, periods: Sequence[str] = ("day", "week"
 def order_value_quantiles(lines: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of order value per currency, off by at most one part in 10,000 in rank."""
     values = F.percentile_approx("revenue", [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     # The sketch holds doubles, whose rounding could carry a huge value just past the true extremes.
     within_extremes = F.least(F.greatest("estimate", "least"), "greatest").cast(MONEY)
     return (
@@ -55,7 +55,7 @@ def order_value_quantiles(lines: DataFrame, percentiles: Sequence[int] = (50, 90
             F.max("revenue").alias("greatest"),
             values.alias("estimates"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", "estimate"))
+        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select("currency", "percentile", "orders", within_extremes.alias("order_value"))
     )
 

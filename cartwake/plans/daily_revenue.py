@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake import schemas
+from cartwake.operators.events import timed_events
 from cartwake.operators.ledger import daily_movements, ledger_entries, moved_days, superseding_entries
 from cartwake.operators.pruning import near
 from cartwake.session import cached
 from cartwake.sources.table import DELETED, Mark, Table
 
-_LEDGER = "ledger"
 _ORDER_ID_BLOCK = 2**16
 
 
@@ -23,7 +24,7 @@ class DailyRevenue:
     daily: Table
     ties: Sequence[str] = ("event_id",)
 
-    def apply(self, events: DataFrame) -> int:
+    def apply(self, events: DataFrame, mark: Mark | None = None) -> int:
         """Take in new, late and restated orders, and return the number of daily rows that changed.
 
         Events that the ledger knows change nothing. The daily table records how much of the ledger it
@@ -32,26 +33,29 @@ class DailyRevenue:
         entries = ledger_entries(events, self.ties)
         if not self.daily.exists():
             self.daily.create(daily_movements(entries).schema)
-        self._record(entries)
-        changed = self._settle()
-        self.ledger.compact()
-        self.daily.compact()
-        return changed
+        self._record(entries, mark)
+        return self._settle()
+
+    def apply_new_exports(self, bronze: Table) -> int:
+        """`apply` just those events that `bronze` has gained since the last call."""
+        gained, version = bronze.read_since(self.ledger.position("bronze"))
+        if gained is None:
+            return self._settle()
+        return self.apply(timed_events(gained.to(schemas.BRONZE)), Mark("bronze", version))
 
-    def _record(self, entries: DataFrame) -> None:
+    def _record(self, entries: DataFrame, mark: Mark | None) -> None:
         if self.ledger.is_empty():
-            self.ledger.append(entries)
+            self.ledger.append(entries, mark)
             return
         with cached(entries):
             nearby = near(entries, "order_id", block=_ORDER_ID_BLOCK)
-            self.ledger.merge(lambda known: superseding_entries(known, entries), nearby)
+            self.ledger.merge(lambda known: superseding_entries(known, entries), nearby, mark)
 
     def _settle(self) -> int:
-        unsettled, version = self.ledger.read_since(self.daily.position(_LEDGER))
-        if unsettled is None:
-            return 0
+        def changed_days(unsettled: DataFrame) -> DataFrame:
+            return moved_days(self.daily.read(), daily_movements(unsettled)).withColumn(DELETED, F.col("orders") == 0)
 
-        def changes_to(daily: DataFrame) -> DataFrame:
-            return moved_days(daily, daily_movements(unsettled)).withColumn(DELETED, F.col("orders") == 0)
-
-        return self.daily.merge(changes_to, mark=Mark(_LEDGER, version))
+        changed = self.daily.follow(self.ledger, "ledger", changed_days)
+        self.ledger.compact()
+        self.daily.compact()
+        return changed

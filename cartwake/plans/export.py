@@ -2,30 +2,34 @@
 
 import logging
 import time
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from cartwake.sources.lake import Lake
-from cartwake.sources.table import Mark
 
 log = logging.getLogger(__name__)
 
 _STAGING = "staging"
 
 
-def export_staging(lake: Lake) -> str | None:
-    """Move the finished staging batches into one new Bronze export. Returns its id, or None if there were none.
+class Export(NamedTuple):
+    export_id: str
+    events: int
+
+
+def export_staging(lake: Lake) -> Export | None:
+    """Move the finished staging batches into one new Bronze export. Returns None if there were none.
 
     Bronze commits the export together with the staging version that it covers, and staging then retires
     just that much. So a batch that arrives meanwhile waits for the next export, and a failure at any
     point loses and repeats nothing. Any process may ask for an export, at any time.
     """
-    staging, bronze = lake["staging"], lake["bronze"]
-    finished, version = staging.read_since(bronze.position(_STAGING))
-    export_id, exported = f"export-{time.time_ns() // 1_000_000}-{version}", 0
-    if finished is not None:
-        exported = bronze.append(finished.withColumn("export_id", F.lit(export_id)), Mark(_STAGING, version))
+    staging, bronze = lake["staged_events"], lake["bronze_events"]
+    export_id = f"export-{time.time_ns() // 1_000_000}-{uuid.uuid4().hex[:8]}"
+    exported = bronze.follow(staging, _STAGING, lambda finished: finished.withColumn("export_id", F.lit(export_id)))
     staging.retire(bronze.position(_STAGING))
     staging.discard_superseded()
     log.info("exported %d events to Bronze", exported)
-    return export_id if exported else None
+    return Export(export_id, exported) if exported else None

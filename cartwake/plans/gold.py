@@ -13,7 +13,7 @@ from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.catalog import product_dim
 from cartwake.operators.events import timed_events
 from cartwake.operators.geo import PLACE, RangeIndex
-from cartwake.operators.orders import ORDER_KEY, cart_lines, latest_orders, revenue_by
+from cartwake.operators.orders import cart_lines, latest_orders, revenue_by
 from cartwake.plans.checks import ReconciliationError
 from cartwake.session import materialize
 from cartwake.sources.datasets import read_location
@@ -36,7 +36,7 @@ def sales_facts(events: DataFrame, places: RangeIndex) -> DataFrame:
     """Order lines with everything that some Gold table groups by."""
     lines = cart_lines(places.locate(with_agent_attributes(latest_orders(events))))
     attributes = ("order_day", "customer", *PLACE, "device_class", "browser_family")
-    return lines.select(*ORDER_KEY, *attributes, "product_id", "option", "amount", "currency", "revenue")
+    return lines.select(*schemas.ORDER_KEY, *attributes, "product_id", "option", "amount", "currency", "revenue")
 
 
 def gold_tables(facts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -65,8 +65,8 @@ def reconcile(tables: Mapping[str, DataFrame]) -> None:
         label = f"concat('{name}/', geo_level)" if has_levels else f"'{name}'"
         amounts.append(tables[name].selectExpr(f"{label} AS breakdown", "currency", "revenue"))
     amounts.append(tables["sales_kpis"].select(F.explode(F.lit(labels)), "currency", -F.col("revenue")))
-    differences = reduce(DataFrame.union, amounts).groupBy("breakdown", "currency").agg(F.sum("revenue").alias("excess"))
-    if mismatches := differences.where("excess <> 0").take(_REPORTED_MISMATCHES):
+    balances = reduce(DataFrame.union, amounts).groupBy("breakdown", "currency").agg(F.sum("revenue").alias("excess"))
+    if mismatches := balances.where("excess <> 0").take(_REPORTED_MISMATCHES):
         raise ReconciliationError("; ".join(f"{name} is off by {excess} {unit}" for name, unit, excess in mismatches))
 
 
@@ -88,7 +88,9 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def publish_gold(spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, gold_path: str) -> DataFrame:
+def publish_gold(
+    spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, gold_path: str
+) -> DataFrame:
     """Build all Gold tables from one pass over Bronze, and return the `summarize`d result.
 
     The new build replaces the old one only once it is complete and reconciles.
@@ -96,6 +98,5 @@ def publish_gold(spark: SparkSession, bronze_path: str, catalog_path: str, range
     events = timed_events(read_location(spark, bronze_path, schemas.BRONZE))
     places = RangeIndex.of_ranges(read_location(spark, ranges_path, schemas.IP_RANGES))
     products = product_dim(read_location(spark, catalog_path, schemas.CATALOG))
-    release = Release(spark, gold_path)
-    release.publish(gold_tables(materialize(sales_facts(events, places)), products), reconcile)
-    return summarize(release.read())
+    tables = gold_tables(materialize(sales_facts(events, places)), products)
+    return summarize(Release(spark, gold_path).publish(tables, reconcile))

@@ -30,14 +30,20 @@ def export_locations(
     return output
 
 
+def load_ranges(range_file: str, lake: Lake) -> int:
+    """Replace the lake's ranges by those of a file with 64-bit bounds, and return their number."""
+    return lake["ip_ranges"].replace(read_range_csv(lake.spark, range_file))
+
+
 def load_range_lines(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Store the valid lines of a range file as a typed table, quarantine the others, and return all."""
+    """Store the valid lines of a dual-stack range file as a typed table, quarantine the others, and return all."""
     parsed = materialize(parse_range_lines(lines))
-    valid, invalid = parsed.where("is_valid").drop("line", "is_valid"), parsed.where("NOT is_valid").select(*lines.columns)
+    valid = parsed.where("is_valid").drop("line", "is_valid")
+    invalid = parsed.where("NOT is_valid").select(*lines.columns)
     written = run_together(
         lake.spark,
         {
-            "valid": lambda: lake["ip_ranges"].replace(valid),
+            "valid": lambda: lake["dual_stack_ranges"].replace(valid),
             "invalid": lambda: lake["quarantined_range_lines"].replace(invalid),
         },
     )

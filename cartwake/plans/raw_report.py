@@ -22,7 +22,9 @@ def report_revenue_by_country(messages: DataFrame, ranges: DataFrame, lake: Lake
         .where(~has_time() | F.isnotnull("order_id"))
         .withColumn("payload", F.when(~has_time(), F.col("payload")))
     )
-    ready = run_together(lake.spark, {"rows": lambda: materialize(relevant), "places": lambda: RangeIndex.of_ranges(ranges)})
+    ready = run_together(
+        lake.spark, {"rows": lambda: materialize(relevant), "places": lambda: RangeIndex.of_ranges(ranges)}
+    )
     orders = ready["places"].locate(latest_orders(timed_events(ready["rows"]), MESSAGE_KEY))
     untimed = ready["rows"].where(~has_time())
     report = lake["revenue_by_country"]

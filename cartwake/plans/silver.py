@@ -2,103 +2,111 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake import schemas
 from cartwake.operators.catalog import product_names
 from cartwake.operators.dimensions import enrich_events
-from cartwake.operators.events import has_time, timed_events
+from cartwake.operators.events import count_events, has_time, timed_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.pruning import near
 from cartwake.plans.checks import ReconciliationError
 from cartwake.session import run_together
 from cartwake.sources.datasets import read_location
 from cartwake.sources.lake import Lake
-from cartwake.sources.table import Table
+from cartwake.sources.table import Draft, Table
 
 log = logging.getLogger(__name__)
 
+SILVER, QUARANTINE = "silver_events", "quarantined_events"
 _EVENT_ID_BLOCK = 2**24
 
+# A step from rows to rows. As Silver's shape it adds and picks columns, keeping `event_id` and `event_day`.
 type Shape = Callable[[DataFrame], DataFrame]
 
 
 def silver_rows(events: DataFrame, shape: Shape | None = None) -> DataFrame:
-    """Each event with a usable time once, cleaned and typed.
-
-    `shape` adds and picks columns, keeping `event_id`. It runs first, so that only what it keeps is shuffled.
-    """
+    """Each event with a usable time once, cleaned and typed. Only what `shape` keeps is shuffled."""
     timed = timed_events(events)
     return (shape(timed) if shape else timed).distinct()
 
 
+def untimed_rows(events: DataFrame) -> DataFrame:
+    """Each event without a usable time once, as it was stored."""
+    return events.where(~has_time()).distinct()
+
+
 def enrichment(catalog: DataFrame, ranges: DataFrame) -> Shape:
     """The shape that adds product names, agent attributes and locations."""
-    spark = catalog.sparkSession
-    built = run_together(spark, {"names": lambda: product_names(catalog), "places": lambda: RangeIndex.of_ranges(ranges)})
-    return lambda events: enrich_events(events, **built)
+    lookups = {"names": lambda: product_names(catalog), "places": lambda: RangeIndex.of_ranges(ranges)}
+    return partial(enrich_events, **run_together(catalog.sparkSession, lookups))
 
 
 def without_known_ids(events: DataFrame, known: DataFrame) -> DataFrame:
     """The `events` whose id isn't in `known`. Ids rise with time, so most of `known` is never read."""
     nearby = known.select("event_id").where(near(events, "event_id", block=_EVENT_ID_BLOCK))
-    return events.join(nearby, "event_id", "left_anti")
-
+    return events.join(nearby.distinct(), "event_id", "left_anti")
 
-def _insert_new(table: Table, events: DataFrame) -> int:
-    return table.append(events if table.is_empty() else without_known_ids(events, table.read()))
 
+def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
+    """Replace Silver, partitioned by day, and the quarantine. Returns the number of events kept.
 
-def _untimed(events: DataFrame) -> DataFrame:
-    return events.where(~has_time()).distinct()
-
-
-def quarantine_untimed(events: DataFrame, lake: Lake) -> int:
-    """Replace the quarantine by the events without a usable time, as they were stored. Returns their number."""
-    return lake["quarantined_events"].replace(_untimed(events))
-
-
-def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None) -> None:
-    """Replace Silver, partitioned by day, unless kept and quarantined events fail to add up to Bronze's."""
+    Silver stays as it was unless kept and quarantined events add up to Bronze's distinct ones.
+    """
     counts = run_together(
         lake.spark,
-        {"distinct": bronze.select("event_id").distinct().count, "set_aside": lambda: quarantine_untimed(bronze, lake)},
+        {
+            "distinct": lambda: count_events(bronze).first()["events"],
+            "set_aside": lambda: lake[QUARANTINE].replace(untimed_rows(bronze)),
+        },
     )
 
-    def check(kept: int) -> None:
-        if kept + counts["set_aside"] != counts["distinct"]:
+    def check(silver: Draft) -> None:
+        if silver.rows + counts["set_aside"] != counts["distinct"]:
             raise ReconciliationError(
-                f"{kept} kept and {counts['set_aside']} quarantined events, but Bronze has {counts['distinct']}"
+                f"{silver.rows} kept and {counts['set_aside']} quarantined events, but Bronze has {counts['distinct']}"
             )
 
-    kept = lake["silver"].replace(silver_rows(bronze, shape), check)
+    kept = lake[SILVER].replace(silver_rows(bronze, shape), check)
     log.info("Silver rebuilt: %d events kept, %d quarantined", kept, counts["set_aside"])
+    return kept
+
+
+def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape], int]) -> int:
+    """Call `add` for Silver and for the quarantine, with the step from events to the rows that the table lacks."""
+
+    def add_to(table: Table, rows_of: Shape) -> int:
+        def unknown(events: DataFrame) -> DataFrame:
+            rows = rows_of(events.to(schemas.BRONZE))
+            return rows if table.is_empty() else without_known_ids(rows, table.read())
+
+        added = add(table, unknown)
+        table.compact()
+        return added
+
+    steps = {SILVER: partial(silver_rows, shape=shape), QUARANTINE: untimed_rows}
+    added = run_together(lake.spark, {name: partial(add_to, lake[name], step) for name, step in steps.items()})
+    log.info("Silver merged: %d events added, %d quarantined", added[SILVER], added[QUARANTINE])
+    return added[SILVER]
 
 
 def merge_into_silver(events: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
     """Add the events that Silver lacks, each under its own day, and return their number.
 
-    No stored file is rewritten. Running the merge again, also after a stop, repeats nothing.
+    Days without new events are not touched. Running the merge again, also after a stop, repeats nothing.
     """
-    events = events.select(*schemas.BRONZE.fieldNames())
-    added = run_together(
-        lake.spark,
-        {
-            "set_aside": lambda: _insert_new(lake["quarantined_events"], _untimed(events)),
-            "kept": lambda: _insert_new(lake["silver"], silver_rows(events, shape)),
-        },
-    )
-    log.info("Silver merged: %d events added, %d quarantined", added["kept"], added["set_aside"])
-    return added["kept"]
+    return _add_unknown(lake, shape, lambda table, unknown: table.append(unknown(events)))
 
 
-def run_silver(
-    spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, lake_path: str, *, merge: bool = False
-) -> None:
-    """Build the enriched Silver table with all event fields from stored inputs, or `merge` into it."""
-    shape = enrichment(
-        read_location(spark, catalog_path, schemas.CATALOG), read_location(spark, ranges_path, schemas.IP_RANGES)
-    )
-    job = merge_into_silver if merge else build_silver
-    job(read_location(spark, bronze_path, schemas.BRONZE), Lake(spark, lake_path), shape)
+def merge_new_exports(lake: Lake, shape: Shape | None = None) -> int:
+    """`merge_into_silver` for just those exports in the lake's Bronze that it hasn't seen."""
+    return _add_unknown(lake, shape, lambda table, unknown: table.follow(lake["bronze_events"], "bronze", unknown))
+
+
+def publish_silver(spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, lake_path: str) -> int:
+    """Rebuild the enriched Silver table, with all event fields, from stored inputs."""
+    catalog = read_location(spark, catalog_path, schemas.CATALOG)
+    shape = enrichment(catalog, read_location(spark, ranges_path, schemas.IP_RANGES))
+    return build_silver(read_location(spark, bronze_path, schemas.BRONZE), Lake(spark, lake_path), shape)

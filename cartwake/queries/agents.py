@@ -48,7 +48,8 @@ def ua_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described_agents(spark, data_dir, *agents.FLAGS, "device_class")
 
 
-UA_FLAGS_SQL = f"SELECT user_agent, is_mobile, is_tablet, is_touch_capable, is_pc, is_bot, device_class FROM ({_AGENTS})"
+UA_FLAGS_SQL = f"""
+SELECT user_agent, is_mobile, is_tablet, is_touch_capable, is_pc, is_bot, device_class FROM ({_AGENTS})"""
 
 
 def user_agent_dim(spark: SparkSession, data_dir: str) -> DataFrame:

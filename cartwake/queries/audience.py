@@ -43,7 +43,8 @@ def conversion_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 CONVERSION_BY_PLATFORM_SQL = f"""
 WITH {_VISITS},
 summaries AS (
-    SELECT first(user_agent ORDER BY time_stamp, event_id) AS user_agent, count(*) AS events, bool_or(is_order) AS has_order
+    SELECT first(user_agent ORDER BY time_stamp, event_id) AS user_agent, count(*) AS events,
+           bool_or(is_order) AS has_order
     FROM visits GROUP BY device_id, visit)
 SELECT device_class, os_family, browser_family, count(*) AS sessions, count(*) FILTER (events = 1) AS bounces,
        count(*) FILTER (has_order) AS ordering_sessions, ordering_sessions / sessions AS conversion_rate
@@ -96,7 +97,8 @@ PRODUCT_CONVERSION_SQL = f"""
 WITH {LINES}, {PRODUCTS},
 seen AS (
     SELECT product_id, device_id, EXISTS (
-        SELECT 1 FROM lines l WHERE l.product_id = v.product_id AND l.device_id = v.device_id AND l.time_stamp >= v.time_stamp)
+        SELECT 1 FROM lines l
+        WHERE l.product_id = v.product_id AND l.device_id = v.device_id AND l.time_stamp >= v.time_stamp)
         AS bought
     FROM silver v WHERE device_id IS NOT NULL AND product_id IS NOT NULL AND cart_products IS NULL)
 SELECT product_id, product_name, count(*) AS views, count(DISTINCT device_id) AS viewers,
@@ -160,7 +162,8 @@ REFERRER_ATTRIBUTION_SQL = f"""
 WITH {LINES},
 touches AS (SELECT *, {_HOST.format("referrer_url")} AS site FROM silver WHERE site <> {_HOST.format("current_url")}),
 credited AS (
-    SELECT *, (SELECT site FROM touches t WHERE t.device_id = l.device_id AND l.time_stamp - t.time_stamp BETWEEN 0 AND 604800
+    SELECT *, (SELECT site FROM touches t
+               WHERE t.device_id = l.device_id AND l.time_stamp - t.time_stamp BETWEEN 0 AND 604800
                ORDER BY t.time_stamp DESC, t.event_id DESC LIMIT 1) AS referrer_host
     FROM lines l)
 SELECT referrer_host, currency, {ORDERS_AND_REVENUE} FROM credited GROUP BY ALL"""
@@ -173,7 +176,8 @@ def burst_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BURST_TRAFFIC_SQL = f"""
 WITH {SILVER}
-SELECT device_id, count(*) AS events, max(rate) AS peak_rate, first(event_time ORDER BY rate DESC, time_stamp) AS peak_time,
+SELECT device_id, count(*) AS events, max(rate) AS peak_rate,
+       first(event_time ORDER BY rate DESC, time_stamp) AS peak_time,
        bool_or(is_bot) AS declared_bot
 FROM (SELECT *, count(*) OVER (PARTITION BY device_id ORDER BY time_stamp RANGE 59 PRECEDING) AS rate
       FROM ({classified("silver")}) WHERE device_id IS NOT NULL)

@@ -28,12 +28,14 @@ checked AS (
     FROM cells),
 scanned AS (
     SELECT line_no, is_valid,
-           lpad(lower(hex(cell[1]::UHUGEINT)), 32, '0') AS from_hex, lpad(lower(hex(cell[2]::UHUGEINT)), 32, '0') AS to_hex,
+           lpad(lower(hex(cell[1]::UHUGEINT)), 32, '0') AS from_hex,
+           lpad(lower(hex(cell[2]::UHUGEINT)), 32, '0') AS to_hex,
            cell[3] AS country_code, cell[4] AS country_name, cell[5] AS region_name, cell[6] AS city_name,
            {_COORDINATE.format("cell[7]")} AS latitude, {_COORDINATE.format("cell[8]")} AS longitude
     FROM checked),
 wide_ranges AS (
-    SELECT * FROM scanned WHERE is_valid QUALIFY row_number() OVER (PARTITION BY from_hex ORDER BY to_hex, line_no) = 1)"""
+    SELECT * FROM scanned WHERE is_valid
+    QUALIFY row_number() OVER (PARTITION BY from_hex ORDER BY to_hex, line_no) = 1)"""
 
 
 def _range_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ IP_LIST_SCAN_SQL = f"WITH {_LISTED} SELECT * FROM listed"
 
 def ip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed address validated and turned into its number."""
-    return geo.number_addresses(ip_list_scan(spark, data_dir))
+    return geo.number_addresses(geo.listed_addresses(spread(read_input(spark, data_dir, "ip_list"))))
 
 
 IP_TO_NUMBER_SQL = f"""
@@ -93,8 +95,7 @@ WITH {RANGES}, {_SEEN} SELECT ip, country, region, city, latitude, longitude, ev
 
 def ip_geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed IPv4 or IPv6 address located in the range edition with 128-bit bounds."""
-    addresses = geo.number_addresses(geo.listed_addresses(spread(read_input(spark, data_dir, "ip_list"))))
-    return _wide_places(spark, data_dir).locate(addresses.select("line_no", "ip", "ip_version"))
+    return _wide_places(spark, data_dir).locate(ip_to_number(spark, data_dir).select("line_no", "ip", "ip_version"))
 
 
 IP_GEOLOCATE_DUAL_STACK_SQL = f"""

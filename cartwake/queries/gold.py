@@ -28,7 +28,7 @@ from cartwake.queries.shared_sql import (
     silver,
     stripped,
 )
-from cartwake.sources.datasets import input_path, read_input
+from cartwake.sources.datasets import input_location, read_input
 from cartwake.sources.lake import Lake
 
 REPORTING_CURRENCY = "EUR"
@@ -68,7 +68,8 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by(inputs.located_lines(spark, data_dir), "country")
 
 
-REVENUE_BY_COUNTRY_SQL = f"WITH {_LOCATED_LINES} SELECT country, currency, {ORDERS_AND_REVENUE} FROM placed GROUP BY ALL"
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {_LOCATED_LINES} SELECT country, currency, {ORDERS_AND_REVENUE} FROM placed GROUP BY ALL"""
 
 
 def revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +139,9 @@ def revenue_by_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_BY_REGION_CITY_SQL = f"""
 WITH {_LOCATED_LINES}
 SELECT currency,
-       CASE grouping(country, region, city) WHEN 0 THEN 'city' WHEN 1 THEN 'region' WHEN 3 THEN 'country' ELSE 'total' END
-       AS geo_level, country, region, city, {ORDERS_AND_REVENUE}
+       CASE grouping(country, region, city) WHEN 0 THEN 'city' WHEN 1 THEN 'region' WHEN 3 THEN 'country'
+            ELSE 'total' END AS geo_level,
+       country, region, city, {ORDERS_AND_REVENUE}
 FROM placed GROUP BY currency, ROLLUP (country, region, city)"""
 
 
@@ -163,7 +165,7 @@ WITH {LINES} SELECT browser_family, currency, {ORDERS_AND_REVENUE} FROM ({classi
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, reconcile and store all dashboard tables in one run, and give each one's size and checksum."""
-    sources = (input_path(data_dir, name) for name in ("bronze_events", "product_catalog", "ip_ranges"))
+    sources = (input_location(spark, data_dir, name) for name in ("bronze_events", "product_catalog", "ip_ranges"))
     return publish_gold(spark, *sources, Lake.scratch(spark).path("gold"))
 
 
@@ -229,7 +231,8 @@ def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKET_GROWTH_SQL = f"""
 WITH {_LOCATED_LINES},
 weeks AS (
-    SELECT currency, country, region, date_trunc('week', order_day)::DATE AS week_start, {money("sum(revenue)")} AS revenue
+    SELECT currency, country, region, date_trunc('week', order_day)::DATE AS week_start,
+           {money("sum(revenue)")} AS revenue
     FROM placed GROUP BY ALL)
 SELECT w.*, {money("p.revenue")} AS previous_revenue,
        CASE WHEN p.revenue > 0 THEN (w.revenue - p.revenue)::DOUBLE / p.revenue::DOUBLE END AS growth

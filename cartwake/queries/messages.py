@@ -1,18 +1,32 @@
 """Queries over raw topic messages and staged batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwake.operators import audits, catalog
 from cartwake.operators.events import clean_events
-from cartwake.operators.messages import cart_item_rows, cleaned_messages, page_option_rows, parse_events, sparse_records
+from cartwake.operators.messages import (
+    cart_item_rows,
+    cleaned_messages,
+    may_have,
+    page_option_rows,
+    parse_events,
+    sparse_records,
+)
+from cartwake.plans.export import export_staging
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import MESSAGES, PARSED, cleaned, mentions
-from cartwake.schemas import EVENT_FIELDS, MESSAGE_KEY, PAGE_OPTION_FIELDS
+from cartwake.schemas import EVENT_FIELDS, MESSAGE_KEY, PAGE_OPTION_FIELDS, STAGED
 from cartwake.sources.datasets import read_input
+from cartwake.sources.lake import Lake
 
 _FIELDS = ", ".join(f'"{name}"' for name in EVENT_FIELDS)
 
 
+def _cleaned_field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    return cleaned_messages(inputs.messages(spark, data_dir).where(may_have(field)), [field])
+
+
 def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its 31 typed fields, and whether it parsed wholly, partly or not at all."""
     return parse_events(inputs.messages(spark, data_dir)).select(*MESSAGE_KEY, "parse_status", *EVENT_FIELDS)
@@ -38,7 +52,7 @@ FROM dense"""
 
 def option_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty page options of every message, as flat rows."""
-    return page_option_rows(cleaned_messages(inputs.messages(spark, data_dir), ["option"]))
+    return page_option_rows(_cleaned_field(spark, data_dir, "option"))
 
 
 OPTION_PRUNE_SQL = f"""
@@ -50,7 +64,7 @@ FROM (SELECT *, unnest("option") AS o, unnest(range(len("option")))::INTEGER AS
 
 def cart_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty cart items of every message, each with its cleaned options."""
-    return cart_item_rows(cleaned_messages(inputs.messages(spark, data_dir), ["cart_products"]))
+    return cart_item_rows(_cleaned_field(spark, data_dir, "cart_products"))
 
 
 CART_PRUNE_SQL = f"""
@@ -94,6 +108,21 @@ SELECT batch_id, count(*) AS staged_rows, count(DISTINCT event_id) AS events, st
 FROM staged s GROUP BY batch_id"""
 
 
+def bronze_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all staged batches to Bronze, which empties staging, and count what arrived of each batch."""
+    lake = Lake.scratch(spark)
+    lake["staged_events"].append(read_input(spark, data_dir, "staged_events"))
+    lake["bronze_events"].create(STAGED)
+    export_staging(lake)
+    ids = (F.min("event_id").alias("first_event_id"), F.max("event_id").alias("last_event_id"))
+    return lake["bronze_events"].read().groupBy("batch_id").agg(F.count("*").alias("exported_rows"), *ids)
+
+
+BRONZE_EXPORT_SQL = """
+SELECT batch_id, count(*) AS exported_rows, min(event_id) AS first_event_id, max(event_id) AS last_event_id
+FROM staged_events GROUP BY batch_id"""
+
+
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets, unreadable messages and late arrivals per topic partition."""
     return audits.topic_health(inputs.messages(spark, data_dir))

@@ -8,19 +8,21 @@ from cartwake.operators.crawl import fetch_outcomes, page_names
 from cartwake.plans import crawl
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import PRODUCTS
-from cartwake.sources.datasets import input_path, read_input, spread
+from cartwake.sources.datasets import read_input, spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.site import RecordedSite
+from cartwake.sources.table import Table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "page_responses"))
 
 
-def _lake_with_catalog(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    lake["catalog"].create_from(input_path(data_dir, "product_catalog"), schemas.CATALOG)
-    return lake
+def _working_catalog(lake: Lake, data_dir: str) -> Table:
+    """The catalog, row for row, as a table that jobs may update. Queries never write to their data folder."""
+    table = Table(lake.spark, lake.path("product_catalog"))
+    table.replace(read_input(lake.spark, data_dir, "product_catalog"))
+    return table
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def crawl_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after earlier crawl results have been merged into it."""
-    stored = _lake_with_catalog(spark, data_dir)["catalog"]
+    stored = _working_catalog(Lake.scratch(spark), data_dir)
     crawl.merge_results(stored, read_input(spark, data_dir, "crawl_results"))
     return stored.read()
 
@@ -91,13 +93,13 @@ LEFT JOIN (SELECT product_id, max(product_name) AS product_name FROM crawl_resul
 
 def catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after all pending products have been crawled and their names merged."""
-    lake = _lake_with_catalog(spark, data_dir)
-    site = RecordedSite(_responses(spark, data_dir))
-    crawl.backfill_catalog(spark, lake.path("catalog"), lake.path("crawl_results"), site)
-    return lake["catalog"].read()
+    lake = Lake.scratch(spark)
+    stored = _working_catalog(lake, data_dir)
+    crawl.backfill_catalog(spark, stored.path, lake.path("crawl_results"), RecordedSite(_responses(spark, data_dir)))
+    return stored.read()
 
 
 def catalog_retry_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl again the products that were left without a name, and report which were recovered."""
-    stored = _lake_with_catalog(spark, data_dir)["catalog"]
+    stored = _working_catalog(Lake.scratch(spark), data_dir)
     return crawl.retry_nameless(stored, RecordedSite(_responses(spark, data_dir)))

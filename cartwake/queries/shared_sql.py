@@ -34,7 +34,8 @@ def _from_json(value: str, data_type: DataType, item: str = "i") -> str:
         case BooleanType():
             return f"CASE WHEN json_type({value}) = 'BOOLEAN' THEN try_cast({value} AS BOOLEAN) END"
         case ArrayType(elementType=element):
-            items = f"list_transform(json_extract({value}, '$[*]'), lambda {item}: {_from_json(item, element, item + 'i')})"
+            typed = _from_json(item, element, item + "i")
+            items = f"list_transform(json_extract({value}, '$[*]'), lambda {item}: {typed})"
             return f"CASE WHEN json_type({value}) = 'ARRAY' THEN {items} END"
         case StructType():
             fields = (f"'{name}': {_from_json(part, kind, item)}" for name, part, kind in _json_parts(value, data_type))
@@ -46,7 +47,8 @@ def _from_json(value: str, data_type: DataType, item: str = "i") -> str:
 def _has_wrong_type(value: str, data_type: DataType, item: str = "i") -> str:
     match data_type:
         case ArrayType(elementType=element):
-            wrong = f"list_filter(json_extract({value}, '$[*]'), lambda {item}: {_has_wrong_type(item, element, item + 'i')})"
+            is_wrong = _has_wrong_type(item, element, item + "i")
+            wrong = f"list_filter(json_extract({value}, '$[*]'), lambda {item}: {is_wrong})"
             return f"json_type({value}) NOT IN ('ARRAY', 'NULL') OR len({wrong}) > 0"
         case StructType():
             fields = (_has_wrong_type(part, kind, item) for _, part, kind in _json_parts(value, data_type))
@@ -87,7 +89,8 @@ def cleaned(source: str) -> str:
 # DuckDB reads only strict JSON in valid UTF-8, so impossible bytes and single quotes are mended first.
 PARSED = rf"""
 decoded AS (
-    SELECT *, decode(regexp_replace(payload::VARCHAR, '\\x(C[01]|F[5-9A-F])', '\\xEF\\xBF\\xBD', 'g')::BLOB, 'replace') AS raw
+    SELECT *, decode(regexp_replace(payload::VARCHAR, '\\x(C[01]|F[5-9A-F])', '\\xEF\\xBF\\xBD', 'g')::BLOB,
+                     'replace') AS raw
     FROM topic_messages),
 requoted AS (SELECT *, if(starts_with(raw, '{{'''), replace(raw, '''', '"'), raw) AS text FROM decoded),
 objects AS MATERIALIZED (
@@ -134,7 +137,8 @@ def lines(source: str, latest_first: str = "time_stamp DESC, event_id DESC") ->
         SELECT * REPLACE (item.product_id::BIGINT AS product_id, coalesce(item.currency, currency) AS currency,
                           item."option" AS "option"),
                event_time::DATE AS order_day, {{'store': store_id, 'id': order_id}} AS order_key, item.amount AS amount,
-               {price("item.price")} AS unit_price, (unit_price::DECIMAL(38, 2) * item.amount)::DECIMAL(38, 2) AS revenue
+               {price("item.price")} AS unit_price,
+               (unit_price::DECIMAL(38, 2) * item.amount)::DECIMAL(38, 2) AS revenue
         FROM (
             SELECT *, unnest(cart_products) AS item, unnest(range(len(cart_products)))::INTEGER AS line_no
             FROM (SELECT * FROM {source} WHERE order_id IS NOT NULL AND cart_products IS NOT NULL
@@ -175,7 +179,8 @@ def numbered(source: str) -> str:
         bodies AS (SELECT *, if(contains(bare, ':'), regexp_replace(bare, '%[^%/]+$', ''), bare) AS body FROM texts),
         tails AS (
             SELECT *, CASE WHEN regexp_matches(body, '(^|:){_OCTET}(\.{_OCTET}){{3}}$') THEN
-                list_transform(string_split(string_split(body, ':')[-1], '.'), lambda o: printf('%02x', try_cast(o AS INTEGER)))
+                list_transform(string_split(string_split(body, ':')[-1], '.'),
+                               lambda o: printf('%02x', try_cast(o AS INTEGER)))
                 END AS octets
             FROM bodies),
         sides AS (
@@ -201,7 +206,8 @@ RANGES = """
 best_ranges AS (
     SELECT * FROM ip_ranges WHERE ip_from <= ip_to
     QUALIFY row_number() OVER (
-        PARTITION BY ip_from ORDER BY ip_to, country_code, country_name, region_name, city_name, latitude, longitude) = 1),
+        PARTITION BY ip_from
+        ORDER BY ip_to, country_code, country_name, region_name, city_name, latitude, longitude) = 1),
 ranges AS (SELECT printf('%032x', ip_from) AS from_hex, printf('%032x', ip_to) AS to_hex, * FROM best_ranges)"""
 
 
@@ -223,14 +229,18 @@ def classified(source: str) -> str:
     return rf"""
         WITH tokens AS (
             SELECT *, nullif(user_agent, '') AS ua,
-                list_filter(regexp_extract_all(ua, '[A-Za-z]+/'), lambda t: regexp_matches(lower(t), '(bot|spider|crawler)/'))[1]
-                    AS crawler,
-                coalesce(crawler, list_filter(['Edg/', 'OPR/', 'SamsungBrowser/', 'CriOS/', 'Firefox/', 'Chrome/', 'Version/'],
-                    lambda t: contains(user_agent, t) AND (t <> 'Version/' OR contains(user_agent, 'Safari/')))[1]) AS token,
+                list_filter(regexp_extract_all(ua, '[A-Za-z]+/'),
+                    lambda t: regexp_matches(lower(t), '(bot|spider|crawler)/'))[1] AS crawler,
+                coalesce(crawler, list_filter(
+                    ['Edg/', 'OPR/', 'SamsungBrowser/', 'CriOS/', 'Firefox/', 'Chrome/', 'Version/'],
+                    lambda t: contains(user_agent, t) AND (t <> 'Version/' OR contains(user_agent, 'Safari/')))[1])
+                    AS token,
                 list_filter(['Windows NT', 'iPhone', 'iPad', 'Android', 'CrOS', 'Mac OS X', 'Linux'],
                     lambda t: contains(user_agent, t))[1] AS os_token,
-                replace(list_filter(['iPhone', 'iPad', 'Macintosh'], lambda t: contains(user_agent, t))[1], 'intosh', '') AS apple,
-                nullif(split_part(regexp_extract({after("'Linux; Android'")}, '; ([^;)]*)', 1), ' Build/', 1), '') AS android
+                replace(list_filter(['iPhone', 'iPad', 'Macintosh'],
+                    lambda t: contains(user_agent, t))[1], 'intosh', '') AS apple,
+                nullif(split_part(regexp_extract({after("'Linux; Android'")}, '; ([^;)]*)', 1), ' Build/', 1), '')
+                    AS android
             FROM {source}),
         named AS (
             SELECT *,
@@ -243,13 +253,15 @@ def classified(source: str) -> str:
                     ELSE 'Other' END END AS browser_family,
                 if(ua IS NULL, NULL, regexp_extract({after("token")}, '^[0-9]+(\.[0-9]+){{0,2}}')) AS browser_version,
                 CASE WHEN ua IS NOT NULL THEN CASE os_token WHEN 'Windows NT' THEN 'Windows' WHEN 'iPhone' THEN 'iOS'
-                    WHEN 'iPad' THEN 'iOS' WHEN 'CrOS' THEN 'Chrome OS' ELSE coalesce(os_token, 'Other') END END AS os_family,
+                    WHEN 'iPad' THEN 'iOS' WHEN 'CrOS' THEN 'Chrome OS'
+                    ELSE coalesce(os_token, 'Other') END END AS os_family,
                 replace(regexp_extract({after("if(os_token LIKE 'iP%', ' OS', os_token)")},
                     '^ ([0-9]+([._][0-9]+){{0,2}})', 1), '_', '.') AS os_number
             FROM tokens)
         SELECT * EXCLUDE (ua, crawler, token, os_token, apple, android, os_number), md5(ua) AS user_agent_id,
             CASE WHEN os_family IN ('Chrome OS', 'Linux', 'Other') THEN ''
-                 WHEN os_family = 'Windows' THEN CASE os_number WHEN '10.0' THEN '10' WHEN '6.3' THEN '8.1' WHEN '6.2' THEN '8'
+                 WHEN os_family = 'Windows' THEN CASE os_number
+                    WHEN '10.0' THEN '10' WHEN '6.3' THEN '8.1' WHEN '6.2' THEN '8'
                     WHEN '6.1' THEN '7' WHEN '6.0' THEN 'Vista' WHEN '5.1' THEN 'XP' ELSE os_number END
                  WHEN ua IS NOT NULL THEN os_number END AS os_version,
             crawler IS NOT NULL AS is_bot,
@@ -258,8 +270,8 @@ def classified(source: str) -> str:
                 AS device_brand,
             CASE WHEN is_bot THEN 'Spider' WHEN device_brand = 'Samsung' THEN 'Samsung ' || android
                  WHEN ua IS NOT NULL THEN coalesce(device_model, 'Other') END AS device_family,
-            coalesce(CASE os_family WHEN 'iOS' THEN contains(ua, 'iPad') WHEN 'Android' THEN NOT contains(ua, 'Mobile') END,
-                false) AS is_tablet,
+            coalesce(CASE os_family WHEN 'iOS' THEN contains(ua, 'iPad')
+                WHEN 'Android' THEN NOT contains(ua, 'Mobile') END, false) AS is_tablet,
             coalesce(os_family IN ('iOS', 'Android') AND NOT is_tablet, false) AS is_mobile,
             coalesce(os_family IN ('iOS', 'Android') OR contains(ua, 'Touch'), false) AS is_touch_capable,
             coalesce(os_family IN ('Windows', 'Mac OS X', 'Chrome OS', 'Linux') AND NOT is_bot, false) AS is_pc,
@@ -277,6 +289,6 @@ def in_visits(source: str) -> str:
     return f"""
         SELECT *, sum(opens::INTEGER) OVER (PARTITION BY device_id ORDER BY time_stamp) AS visit,
                order_id IS NOT NULL AND cart_products IS NOT NULL AS is_order
-        FROM (SELECT *, coalesce(time_stamp - lag(time_stamp) OVER (PARTITION BY device_id ORDER BY time_stamp) > 1800, true)
-                        AS opens
+        FROM (SELECT *, coalesce(time_stamp - lag(time_stamp) OVER (PARTITION BY device_id ORDER BY time_stamp) > 1800,
+                                 true) AS opens
               FROM {source} WHERE device_id IS NOT NULL)"""

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from cartwake.functions.money import parse_price
 from cartwake.operators import audits, dimensions
 from cartwake.operators.geo import LOCATION
-from cartwake.plans.silver import build_silver, enrichment, merge_into_silver, quarantine_untimed, silver_rows
+from cartwake.plans.silver import build_silver, enrichment, merge_into_silver, silver_rows, untimed_rows
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import LINES, PRODUCTS, RANGES, SILVER, classified, located, price, silver
 from cartwake.schemas import EVENT
@@ -24,7 +24,7 @@ def _core_columns(events: DataFrame) -> DataFrame:
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's events cleaned, deduplicated and typed. Those without a usable time are quarantined."""
     bronze = read_input(spark, data_dir, "bronze_events")
-    quarantine_untimed(bronze, Lake.scratch(spark))
+    Lake.scratch(spark)["quarantined_events"].replace(untimed_rows(bronze))
     return silver_rows(bronze, _core_columns)
 
 
@@ -33,7 +33,8 @@ WITH {SILVER}
 SELECT event_id, event_time, event_time::DATE AS event_day,
        CASE WHEN strftime(try_cast(local_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = local_time
             THEN try_cast(local_time AS TIMESTAMP) END AS local_clock,
-       collection, store_id, device_id, customer, product_id, order_id, coalesce(len(cart_products), 0)::INTEGER AS cart_items
+       collection, store_id, device_id, customer, product_id, order_id,
+       coalesce(len(cart_products), 0)::INTEGER AS cart_items
 FROM silver"""
 
 
@@ -45,7 +46,7 @@ def silver_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze = read_input(spark, data_dir, "bronze_events")
     build_silver(bronze, lake, lambda events: enrich(events).select(*event, *agent, *LOCATION))
-    return lake["silver"].read()
+    return lake["silver_events"].read()
 
 
 SILVER_ENRICHED_SQL = f"""
@@ -59,10 +60,10 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver from Bronze, merge the staged events into it, and report what each day gained."""
     lake = Lake.scratch(spark)
     build_silver(read_input(spark, data_dir, "bronze_events"), lake, _core_columns)
-    before = lake["silver"].read().groupBy("event_day").agg(F.count("*").alias("events_before"))
+    before = lake["silver_events"].read().groupBy("event_day").agg(F.count("*").alias("events_before"))
     merge_into_silver(read_input(spark, data_dir, "staged_events"), lake, _core_columns)
     figures = (F.count("*").alias("events_after"), F.count_distinct("device_id").alias("devices_after"))
-    after = lake["silver"].read().groupBy("event_day").agg(*figures)
+    after = lake["silver_events"].read().groupBy("event_day").agg(*figures)
     added = "events_after - events_before AS events_added"
     both = after.join(before, "event_day", "left").fillna({"events_before": 0})
     return both.selectExpr("event_day", "events_before", added, "events_after", "devices_after")
@@ -70,8 +71,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_INCREMENTAL_MERGE_SQL = f"""
 WITH {SILVER}, staged AS ({silver("staged_events")})
-SELECT event_time::DATE AS event_day, count(*) FILTER (NOT added) AS events_before, count(*) FILTER (added) AS events_added,
-       count(*) AS events_after, count(DISTINCT device_id) AS devices_after
+SELECT event_time::DATE AS event_day, count(*) FILTER (NOT added) AS events_before,
+       count(*) FILTER (added) AS events_added, count(*) AS events_after, count(DISTINCT device_id) AS devices_after
 FROM (SELECT event_time, device_id, false AS added FROM silver
       UNION ALL SELECT event_time, device_id, true FROM staged ANTI JOIN silver USING (event_id))
 GROUP BY ALL"""

@@ -29,9 +29,9 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every message of the topic as a parsed and cleaned event."""
     lake = Lake.scratch(spark)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=["staging"]).awaitTermination()
+    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.STAGING]).awaitTermination()
     fields = ("parse_status", "collection", "store_id", "device_id", "time_stamp")
-    return lake["staging"].read().select(*MESSAGE_KEY, *fields, "cart_items")
+    return lake[ingest.STAGING].read().select(*MESSAGE_KEY, *fields, "cart_items")
 
 
 STREAM_INGEST_EVENTS_SQL = f"""
@@ -41,11 +41,27 @@ SELECT msg_partition, msg_offset, parse_status, collection, store_id, device_id,
 FROM messages"""
 
 
+def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed staging, the catalog and the user-agent table from one pass, and count what each holds per partition."""
+    lake = Lake.scratch(spark)
+    ingest.start_ingestion(_topic(spark, data_dir), lake).awaitTermination()
+    return ingest.ingestion_summary(lake)
+
+
+STREAM_FANOUT_SQL = f"""
+WITH {MESSAGES},
+latest AS (SELECT max(msg_partition) AS home FROM ({mentions("messages", "msg_partition")}) GROUP BY product_id)
+SELECT msg_partition, count(*) AS staged_rows, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(*) FILTER (parse_status = 'malformed') AS malformed_rows, count(user_agent) AS agent_rows,
+       (SELECT count(*) FROM latest WHERE home = msg_partition) AS products
+FROM messages GROUP BY msg_partition"""
+
+
 def stream_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the user-agent table with an id and twelve attributes for every message that has an agent."""
     lake = Lake.scratch(spark)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=["user_agents"]).awaitTermination()
-    return lake["user_agents"].read()
+    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.USER_AGENTS]).awaitTermination()
+    return lake[ingest.USER_AGENTS].read()
 
 
 STREAM_USER_AGENTS_SQL = f"""
@@ -57,8 +73,8 @@ def stream_product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover products in the topic, and upsert them into the catalog as waiting to be crawled."""
     lake = Lake.scratch(spark)
     ingest.seed_catalog(read_input(spark, data_dir, "product_catalog"), lake)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=["catalog"]).awaitTermination()
-    return lake["catalog"].read().drop("last_mention")
+    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.CATALOG]).awaitTermination()
+    return lake[ingest.CATALOG].read().drop("last_mention")
 
 
 STREAM_PRODUCT_DISCOVERY_SQL = f"""
@@ -90,12 +106,13 @@ def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
         fields=enrich.ENRICHED_FIELDS,
     ).awaitTermination()
     added = ("product_name", "browser_family", "device_class", *PLACE)
-    return lake["live_silver"].read().select(*MESSAGE_KEY, "event_time", "product_id", *added)
+    return lake["live_silver_events"].read().select(*MESSAGE_KEY, "event_time", "product_id", *added)
 
 
 STREAM_ENRICHED_EVENTS_SQL = f"""
 WITH {MESSAGES}, {PRODUCTS}, {RANGES}, placed AS ({located("timed")})
-SELECT msg_partition, msg_offset, event_time, product_id, product_name, browser_family, device_class, country, region, city
+SELECT msg_partition, msg_offset, event_time, product_id, product_name, browser_family, device_class,
+       country, region, city
 FROM ({classified("placed")}) LEFT JOIN products USING (product_id)"""
 
 
@@ -106,7 +123,8 @@ def stream_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake["live_revenue_daily"].read()
 
 
-STREAM_REVENUE_DAILY_SQL = f"WITH {MESSAGE_LINES} SELECT order_day, currency, {ORDERS_AND_REVENUE} FROM lines GROUP BY ALL"
+STREAM_REVENUE_DAILY_SQL = f"""
+WITH {MESSAGE_LINES} SELECT order_day, currency, {ORDERS_AND_REVENUE} FROM lines GROUP BY ALL"""
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +153,8 @@ WITH {MESSAGES},
 counts AS (
     SELECT make_timestamp((time_stamp // 900 - back) * 900000000) AS window_start, product_id, count(*) AS views
     FROM timed, range(4) quarters(back) WHERE product_id IS NOT NULL AND cart_products IS NULL GROUP BY ALL)
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY views DESC, product_id))::INTEGER AS view_rank,
+SELECT window_start,
+       (row_number() OVER (PARTITION BY window_start ORDER BY views DESC, product_id))::INTEGER AS view_rank,
        product_id, views
 FROM counts QUALIFY view_rank <= 10"""
 

@@ -87,7 +87,11 @@ EVENT = _struct(_event(INT))
 STORED_EVENT = _struct(_event(LONG))
 EVENT_FIELDS = tuple(EVENT.fieldNames())
 
+# What identifies a message, an order, and a row of daily revenue.
 MESSAGE_KEY = ("msg_partition", "msg_offset")
+ORDER_KEY = ("store_id", "order_id")
+DAILY_KEY = ("order_day", "currency")
+
 MESSAGES = _struct({"msg_partition": LONG, "msg_offset": LONG, "msg_time": TimestampType(), "payload": BinaryType()})
 
 BRONZE = _struct({"event_id": LONG, **_event(LONG)})

@@ -71,6 +71,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side, wait for all, and return their results by name."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -1,4 +1,8 @@
-"""Reading input tables with their declared schemas."""
+"""Reading input tables with their declared schemas.
+
+A *data folder* holds each input either as Parquet named `<table>.parquet` or as a `Table` named `<table>`.
+The root of a lake is therefore a data folder too, and every query runs on what ingestion has stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,7 +10,6 @@ from pyspark.sql.types import StructType
 from cartwake import schemas
 from cartwake.sources.table import Table
 
-# The tables of a data folder. Each is a Parquet file or folder named `<table>.parquet`.
 INPUTS = {
     "topic_messages": schemas.MESSAGES,
     "bronze_events": schemas.BRONZE,
@@ -19,24 +22,39 @@ INPUTS = {
     "ip_range_lines": schemas.NUMBERED_LINES,
 }
 
+# A location that starts like this names a table of Spark's catalog, such as one in a warehouse.
+CATALOG_PREFIX = "table:"
+
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input as plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def input_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input, in whichever of its two forms."""
+    table = Table(spark, f"{data_dir}/{name}")
+    return table.path if table.exists() else input_path(data_dir, name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `INPUTS` of a data folder."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    return _table_or_parquet(Table(spark, f"{data_dir}/{name}"), input_path(data_dir, name), INPUTS[name])
+
+
+def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The declared columns of a `Table`, of plain Parquet from another tool, or of a table in Spark's catalog."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX)).to(schema)
+    return _table_or_parquet(Table(spark, location), location, schema)
 
 
-def read_location(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of whatever lies at `path`: a `Table`, or plain Parquet from another tool."""
-    table = Table(spark, path)
-    return table.read().to(schema) if table.exists() else spark.read.schema(schema).parquet(path)
+def _table_or_parquet(table: Table, parquet_path: str, schema: StructType) -> DataFrame:
+    return table.read().to(schema) if table.exists() else table.spark.read.schema(schema).parquet(parquet_path)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan over all cores if it has fewer splits than that. For use before costly parsing.
+    """Deal a scan over all cores if it would leave half of them idle. For use before costly parsing.
 
     Text compresses so well that one split can hold minutes of work. A large scan passes unchanged.
     """

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A local disk lets a rename replace its target, so threads of one process take turns.
 _publishing = threading.Lock()
 
 
@@ -16,6 +17,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._named_here: set[str] = set()
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -23,6 +25,22 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or ())
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before. Only entries with such a name can be removed."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._named_here.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that was written under a `new_name` of this object."""
+        if name not in self._named_here:
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._file_system.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -32,7 +50,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole, by renaming a draft. Returns false if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = self.new_name(f"{name}.draft-")
         stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
@@ -46,13 +64,9 @@ class Folder:
             raise OSError(f"cannot create {self.path}/{name}")
         return False
 
-    def remove_own(self, name: str) -> None:
-        """Remove an entry whose unique name the caller made up, and wrote, in this run."""
-        self._file_system.delete(self._child(name), True)
-
 
-class CommitLog:
-    """Numbered JSON records under `_commits`. The last one says which of a folder's files are current."""
+class Manifests:
+    """Numbered JSON files under `_manifests`. The last one says which of a folder's subfolders are current."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
@@ -60,12 +74,12 @@ class CommitLog:
 
     @staticmethod
     def _name(version: int) -> str:
-        return f"_commits/{version:010d}.json"
+        return f"_manifests/{version:010d}.json"
 
     def latest(self) -> tuple[int, dict]:
-        """The last version and its record; `(0, {})` if there is none."""
+        """The last version and its content; `(0, {})` if there is none."""
         # Versions have no holes, so a few probes find the last without listing a long history.
-        known, record = self._latest
+        known, content = self._latest
         version, stride = known, 1
         while stride:
             if self._folder.has(self._name(version + stride)):
@@ -73,10 +87,10 @@ class CommitLog:
             else:
                 stride //= 2
         if version != known:
-            record = json.loads(self._folder.read_text(self._name(version)))
-            self._latest = (version, record)
-        return version, record
+            content = json.loads(self._folder.read_text(self._name(version)))
+            self._latest = (version, content)
+        return version, content
 
-    def try_commit(self, version: int, record: dict) -> bool:
-        """Add the record for `version`. Returns false if another writer took that version first."""
-        return self._folder.publish_text(self._name(version), json.dumps(record))
+    def try_add(self, version: int, content: dict) -> bool:
+        """Add the manifest for `version`. Returns false if another writer took that version first."""
+        return self._folder.publish_text(self._name(version), json.dumps(content))

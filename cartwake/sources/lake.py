@@ -2,40 +2,44 @@
 
 from pyspark.sql import SparkSession
 
-from cartwake.operators.orders import ORDER_KEY
+from cartwake.schemas import DAILY_KEY, ORDER_KEY
 from cartwake.session import new_work_folder
 from cartwake.sources.table import Table
 
 LAYOUT = {
-    "staging": {},
-    "bronze": {},
-    "catalog": {"key": ("product_id",)},
-    "crawl_results": {},
+    # Written by ingestion and export.
+    "staged_events": {},
+    "bronze_events": {},
+    "product_catalog": {"key": ("product_id",)},
     "user_agents": {},
+    # Written by batch jobs.
+    "crawl_results": {},
     "product_dim": {},
     "user_agent_dim": {},
     "ip_ranges": {},
-    "silver": {"partition_by": ("event_day",)},
-    "live_silver": {"partition_by": ("event_day",)},
+    "dual_stack_ranges": {},
+    "silver_events": {"partition_by": ("event_day",)},
     "order_ledger": {"key": ORDER_KEY},
-    "revenue_daily": {"key": ("order_day", "currency")},
-    "live_order_ledger": {"key": ORDER_KEY},
-    "live_revenue_daily": {"key": ("order_day", "currency")},
-    "live_sessions": {"key": ("device_id", "first_second")},
-    "trending_products": {"key": ("window_second", "view_rank")},
-    "product_contacts": {},
-    "views_before_orders": {},
+    "revenue_daily": {"key": DAILY_KEY},
     "revenue_by_country": {},
     "visitor_sketches": {},
     "quarantined_events": {},
     "quarantined_messages": {},
-    "live_quarantined_messages": {},
     "quarantined_range_lines": {},
+    # Written by the other streams.
+    "live_silver_events": {"partition_by": ("event_day",)},
+    "live_order_ledger": {"key": ORDER_KEY},
+    "live_revenue_daily": {"key": DAILY_KEY},
+    "live_sessions": {"key": ("device_id", "first_second")},
+    "live_quarantined_messages": {},
+    "trending_products": {"key": ("window_second", "view_rank")},
+    "product_contacts": {},
+    "views_before_orders": {},
 }
 
 
 class Lake:
-    """The tables under one root folder."""
+    """The tables under one root folder, by their names in `LAYOUT`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,5 +59,5 @@ class Lake:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.path(name), **LAYOUT[name])
+            self._tables.setdefault(name, Table(self.spark, self.path(name), **LAYOUT[name]))
         return self._tables[name]

@@ -1,6 +1,5 @@
 """A set of tables that is replaced as one, so that dashboards never mix two builds."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,39 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartwake.session import run_together
-from cartwake.sources.files import CommitLog, Folder
+from cartwake.sources.files import Folder, Manifests
 
 
 class Release:
-    """Each build is a new folder of plain Parquet tables; the last commit record names the current one."""
+    """Each build is a new folder of plain Parquet tables; the last manifest names the current one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._log = CommitLog(self._folder)
+        self._manifests = Manifests(self._folder)
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the current build, by name."""
-        version, record = self._log.latest()
+        version, manifest = self._manifests.latest()
         if not version:
             raise FileNotFoundError(f"nothing has been published at {self._folder.path}")
-        return self._tables(record)
+        return self._tables(manifest)
 
-    def publish(self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None]) -> None:
-        """Write a new build, and make it current unless `check` raises on the written tables."""
-        build = f"build-{uuid.uuid4().hex}"
+    def publish(
+        self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None]
+    ) -> dict[str, DataFrame]:
+        """Write a new build and make it current, unless `check` raises on it. Returns its stored tables."""
+        build = self._folder.new_name("build-")
         writes = {name: partial(rows.write.parquet, self._path(build, name)) for name, rows in tables.items()}
         run_together(self._spark, writes)
-        record = {"build": build, "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}}
-        check(self._tables(record))
-        while not self._log.try_commit(self._log.latest()[0] + 1, record):
+        manifest = {"build": build, "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}}
+        stored = self._tables(manifest)
+        check(stored)
+        while not self._manifests.try_add(self._manifests.latest()[0] + 1, manifest):
             pass
+        return stored
 
     def _path(self, build: str, name: str) -> str:
         return f"{self._folder.path}/{build}/{name}"
 
-    def _tables(self, record: dict) -> dict[str, DataFrame]:
+    def _tables(self, manifest: dict) -> dict[str, DataFrame]:
         return {
-            name: self._spark.read.schema(StructType.fromJson(schema)).parquet(self._path(record["build"], name))
-            for name, schema in record["schemas"].items()
+            name: self._spark.read.schema(StructType.fromJson(schema)).parquet(self._path(manifest["build"], name))
+            for name, schema in manifest["schemas"].items()
         }

@@ -46,7 +46,9 @@ class _CheckedRedirects(urllib.request.HTTPRedirectHandler):
         self._allows = allows
 
     def redirect_request(self, request, body, status, reason, headers, target):
-        return super().redirect_request(request, body, status, reason, headers, target) if self._allows(target) else None
+        if not self._allows(target):
+            return None
+        return super().redirect_request(request, body, status, reason, headers, target)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,10 @@
 """Stored tables whose writes take effect wholly or not at all.
 
 Spark's `overwrite` destroys the old rows before the new ones exist, and its `append` repeats rows
-when a job is run again. So every write goes to a new subfolder with Spark's own writer, and a small
-commit record then lists the subfolders that make up the table. Readers never see a stopped write.
+when a job is run again. So every write goes to a new subfolder, with Spark's own writer, and a small
+manifest then lists the subfolders that make up the table. Readers never see a stopped write.
 """
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwake.sources.files import CommitLog, Folder
+from cartwake.sources.files import Folder, Manifests
 
 # Set to true in a row given to `Table.merge`, this column removes the row's key.
 DELETED = "_deleted"
@@ -31,16 +30,23 @@ class Mark(NamedTuple):
 
 
 class Part(NamedTuple):
-    """The subfolder of one write."""
+    """The subfolder of one write, and the version of the table that it joined."""
 
     folder: str
     rows: int
     version: int = 0
 
 
+class Draft(NamedTuple):
+    """Rows that have been written, but that readers of the table don't see yet."""
+
+    rows: int
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class State:
-    """The content of a commit record."""
+    """The content of a manifest."""
 
     version: int = 0
     schema: dict | None = None
@@ -49,6 +55,12 @@ class State:
     parts: Sequence[Part] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
 
+    def has_consumed(self, mark: Mark | None) -> bool:
+        return mark is not None and self.marks.get(mark.source, -1) >= mark.position
+
+
+type BeforeCommit = Callable[[Draft], None]
+
 
 class Table:
     """A table in a folder. `key` and `partition_by` apply when it is created and are stored with it."""
@@ -66,32 +78,36 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._log = CommitLog(self._folder)
-        self._unborn = State(key=key, partition_by=partition_by)
+        self._manifests = Manifests(self._folder)
+        self._before_creation = State(key=key, partition_by=partition_by)
         self._format = file_format
         self._options = dict(options or {})
         self._committed_here: set[str] = set()
 
     def state(self) -> State:
-        version, record = self._log.latest()
-        return State(**record | {"parts": [Part(*part) for part in record["parts"]]}) if version else self._unborn
+        version, content = self._manifests.latest()
+        if not version:
+            return self._before_creation
+        return State(**content | {"parts": [Part(*part) for part in content["parts"]]})
 
     def exists(self) -> bool:
         return self.state().version > 0
 
     def is_empty(self) -> bool:
-        return not self.state().parts
+        return not any(part.rows for part in self.state().parts)
 
     def position(self, source: str) -> int:
         """The position of the last `Mark` committed for a source, or -1."""
         return self.state().marks.get(source, -1)
 
-    def has_consumed(self, mark: Mark | None) -> bool:
-        return mark is not None and self.position(mark.source) >= mark.position
-
     def folders(self) -> list[str]:
         """Where the current files are, for tools other than Spark."""
-        return [self._location(part) for part in self.state().parts]
+        return [f"{self.path}/{part.folder}" for part in self.state().parts]
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders that the table no longer lists, or doesn't list yet. Removing them is left to their owner."""
+        stored = {f"{self.path}/{name}" for name in self._folder.names(f"{_PART}=*")}
+        return sorted(stored.difference(self.folders()))
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame.
@@ -109,34 +125,39 @@ class Table:
 
     def create(self, template: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        self._log.try_commit(1, asdict(replace(self._unborn, version=1, schema=template.jsonValue())))
-
-    def create_from(self, path: str, schema: StructType) -> None:
-        """Create a plain table whose first version is the files at an absolute `path`, left where they are."""
-        state = State(version=1, schema=schema.jsonValue(), parts=[Part(path, rows=0, version=1)])
-        if not self._log.try_commit(1, asdict(state)):
-            raise FileExistsError(f"there is a table at {self.path} already")
-
-    def replace(self, rows: DataFrame, check: Callable[[int], None] | None = None) -> int:
-        """Make `rows` the whole table and return their number. If `check` raises on it, nothing changes."""
-        part = self._write(self.state(), rows)
-        if check is not None:
-            check(part.rows)
-        while not self._commit(self.state(), [part], rows.schema):
+        if not self.exists():
+            self._commit(replace(self._before_creation, schema=template.jsonValue()), [])
+
+    def replace(self, rows: DataFrame, before_commit: BeforeCommit | None = None) -> int:
+        """Make `rows` the whole table and return their number. If `before_commit` raises, nothing changes."""
+        part = self._write(self.state(), rows, before_commit)
+        while not self._commit(_shaped_like(self.state(), rows), [part]):
             pass
         return part.rows
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def append(self, rows: DataFrame, mark: Mark | None = None, before_commit: BeforeCommit | None = None) -> int:
         """Add `rows` and return their number. Does nothing if `mark` has been consumed."""
-        if self.has_consumed(mark):
-            return 0
-        state = self.state()
-        part = self._write(state, rows)
-        while not self._commit_addition(state, part, rows.schema, mark):
+        part = None
+        while not (state := self.state()).has_consumed(mark):
+            part = part or self._write(state, rows, before_commit)
+            if self._commit_addition(_shaped_like(state, rows), part, mark):
+                return part.rows
+        return 0
+
+    def follow(self, source: "Table", name: str, derive: Callable[[DataFrame], DataFrame]) -> int:
+        """Add `derive(rows)` for the rows that `source` has gained since it was last followed under this `name`.
+
+        Returns the number of rows added. Each row of the source takes effect once, whoever else follows it.
+        """
+        while True:
             state = self.state()
-            if self.has_consumed(mark):
+            gained, version = source.read_since(state.marks.get(name, -1))
+            if gained is None:
                 return 0
-        return part.rows
+            rows = derive(gained)
+            part = self._write(state, rows)
+            if self._commit_addition(_shaped_like(state, rows), part, Mark(name, version)):
+                return part.rows
 
     def merge(
         self, changes_to: Callable[[DataFrame], DataFrame], where: Column | None = None, mark: Mark | None = None
@@ -145,11 +166,12 @@ class Table:
 
         Only those rows are written. If another writer commits first, they are computed anew.
         """
-        while not self.has_consumed(mark):
-            state = self.state()
+        while not (state := self.state()).has_consumed(mark):
+            if not state.key:
+                raise ValueError(f"the table at {self.path} has no key to merge by")
             changes = changes_to(self._current(state, where))
             part = self._write(state, changes)
-            if self._commit_addition(state, part, changes.schema, mark):
+            if self._commit_addition(state, part, mark):
                 return part.rows
         return 0
 
@@ -157,9 +179,8 @@ class Table:
         """Replace the rows by `change(rows)`, computed anew if another writer commits first."""
         while True:
             state = self.state()
-            rows = change(self._current(state))
-            part = self._write(state, rows)
-            if self._commit(state, [part], rows.schema):
+            part = self._write(state, change(self._current(state)))
+            if self._commit(state, [part]):
                 return part.rows
 
     def retire(self, version: int) -> None:
@@ -184,7 +205,7 @@ class Table:
         first = next((i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
         kept, folded = state.parts[:first], state.parts[first:]
         rows = self._latest_versions(state, folded) if kept else self._current(state)
-        part = self._write(state, rows, rebalance=True)._replace(version=folded[-1].version)
+        part = self._write(state, rows.hint("rebalance"))._replace(version=folded[-1].version)
         self._commit(state, [*kept, part])
 
     def discard_superseded(self) -> None:
@@ -194,9 +215,6 @@ class Table:
             self._folder.remove_own(folder)
             self._committed_here.discard(folder)
 
-    def _location(self, part: Part) -> str:
-        return part.folder if "/" in part.folder else f"{self.path}/{part.folder}"
-
     def _scan(self, state: State, parts: Sequence[Part]) -> DataFrame:
         if state.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -208,7 +226,7 @@ class Table:
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         if state.key or state.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.load([self._location(part) for part in parts]).select(*schema.fieldNames())
+        return reader.load([f"{self.path}/{part.folder}" for part in parts]).select(*schema.fieldNames())
 
     def _latest_versions(self, state: State, parts: Sequence[Part], where: Column | None = None) -> DataFrame:
         rows = self._scan(state, parts)
@@ -224,33 +242,38 @@ class Table:
         rows = self._latest_versions(state, state.parts, where)
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if state.key else rows
 
-    def _write(self, state: State, rows: DataFrame, rebalance: bool = False) -> Part:
-        if state.partition_by or rebalance:
-            rows = rows.hint("rebalance", *state.partition_by)
-        folder = f"{_PART}=v{state.version + 1}-{uuid.uuid4().hex}"
+    def _write(self, state: State, rows: DataFrame, before_commit: BeforeCommit | None = None) -> Part:
+        # Rebalancing gives each partition a few large files, and splits a partition that is too big for one task.
+        arranged = rows.hint("rebalance", *state.partition_by) if state.partition_by else rows
+        folder = self._folder.new_name(f"{_PART}=v{state.version + 1}-")
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = arranged.observe(written, F.count("*").alias("rows")).write
         writer.save(f"{self.path}/{folder}", self._format, partitionBy=list(state.partition_by), **self._options)
-        return Part(folder, written.get["rows"])
+        part = Part(folder, written.get["rows"])
+        if before_commit is not None:
+            before_commit(Draft(part.rows, lambda: self._scan(_shaped_like(state, rows), [part])))
+        return part
 
-    def _commit_addition(self, state: State, part: Part, schema: StructType, mark: Mark | None) -> bool:
+    def _commit_addition(self, state: State, part: Part, mark: Mark | None) -> bool:
         if part.rows:
-            return self._commit(state, [*state.parts, part], schema, mark)
+            return self._commit(state, [*state.parts, part], mark)
         self._folder.remove_own(part.folder)
-        return (state.version > 0 and mark is None) or self._commit(state, state.parts, schema, mark)
+        return (state.version > 0 and mark is None) or self._commit(state, state.parts, mark)
 
-    def _commit(
-        self, state: State, parts: Sequence[Part], schema: StructType | None = None, mark: Mark | None = None
-    ) -> bool:
+    def _commit(self, state: State, parts: Sequence[Part], mark: Mark | None = None) -> bool:
         version = state.version + 1
         successor = replace(
             state,
             version=version,
-            schema=StructType([f for f in schema if f.name != DELETED]).jsonValue() if schema else state.schema,
             parts=[part._replace(version=part.version or version) for part in parts],
             marks={**state.marks, mark.source: mark.position} if mark else state.marks,
         )
-        committed = self._log.try_commit(version, asdict(successor))
+        committed = self._manifests.try_add(version, asdict(successor))
         if committed:
             self._committed_here.update({part.folder for part in parts} - {part.folder for part in state.parts})
         return committed
+
+
+def _shaped_like(state: State, rows: DataFrame) -> State:
+    columns = [column for column in rows.schema if column.name != DELETED]
+    return replace(state, schema=StructType(columns).jsonValue())

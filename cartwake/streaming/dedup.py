@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwake.operators.messages import staged_events
 from cartwake.sources.lake import Lake
-from cartwake.streaming.ingest import staged_events
 from cartwake.streaming.runner import start_appending
 
 UNIQUE_MESSAGES = "unique_messages"

@@ -39,7 +39,7 @@ def start_enrichment(
     indexed once. Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
     """
     places = RangeIndex.of_ranges(ranges).materialized()
-    silver, quarantine = lake["live_silver"], lake["live_quarantined_messages"]
+    silver, quarantine = lake["live_silver_events"], lake["live_quarantined_messages"]
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
 
     def on_batch(batch: DataFrame, mark: Mark) -> None:

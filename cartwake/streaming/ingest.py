@@ -5,10 +5,8 @@ replayed batch therefore reaches only those that lack it.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.operators.agents import agent_records
 from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions, tracked_catalog
-from cartwake.operators.events import clean_events
-from cartwake.operators.messages import cleaned_messages, message_event_id, parse_events
+from cartwake.operators.messages import cleaned_messages, staged_events
 from cartwake.schemas import MESSAGE_KEY, TRACKED_CATALOG
-from cartwake.session import cached, run_together
+from cartwake.session import run_together
 from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark, Table
@@ -27,21 +24,11 @@ from cartwake.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
-
-def staged_events(messages: DataFrame) -> DataFrame:
-    """Every message as a cleaned event. The payload stays only where parsing lost some of it."""
-    extra = {"event_id": message_event_id(), "payload": F.expr("if(parse_status = 'ok', NULL, payload)")}
-    return clean_events(parse_events(messages)).withColumns(extra)
-
-
-def _stage(staging: Table, events: DataFrame, mark: Mark) -> int:
-    staging.discard_superseded()
-    return staging.append(events.withColumn("batch_id", F.lit(mark.position).cast("bigint")), mark)
+STAGING, CATALOG, USER_AGENTS = OUTPUTS = ("staged_events", "product_catalog", "user_agents")
 
 
 def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
-    if not catalog.exists():
-        catalog.create(TRACKED_CATALOG)
+    catalog.create(TRACKED_CATALOG)
     catalog.compact()
     return catalog.merge(lambda tracked: discovery_changes(tracked, last_mentions(events)), mark=mark)
 
@@ -51,50 +38,54 @@ def _record_agents(user_agents: Table, events: DataFrame, mark: Mark) -> int:
     return user_agents.append(agent_records(events, *MESSAGE_KEY), mark)
 
 
-class _Output(NamedTuple):
-    write: Callable[[Table, DataFrame, Mark], int]
-    fields: Sequence[str] = ()
+# The outputs that are derived from cleaned events: how each is written, and the event fields that it reads.
+_WRITERS = {CATALOG: _discover_products, USER_AGENTS: _record_agents}
+_FIELDS = {CATALOG: MENTION_FIELDS, USER_AGENTS: ("user_agent",)}
+
 
+def seed_catalog(catalog: DataFrame, lake: Lake) -> int:
+    """Start the lake's catalog from the products of an existing one, and return their number."""
+    if lake[CATALOG].exists():
+        raise FileExistsError(f"the lake at {lake.root} has a catalog already")
+    return lake[CATALOG].replace(tracked_catalog(catalog))
 
-# By the name of the lake's table, with the event fields that the output reads. Staging takes them all.
-OUTPUTS = {
-    "staging": _Output(_stage),
-    "catalog": _Output(_discover_products, MENTION_FIELDS),
-    "user_agents": _Output(_record_agents, ("user_agent",)),
-}
 
+def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[str] = OUTPUTS) -> dict[str, int]:
+    """Write one batch of messages to the `outputs`, and return the number of rows that each took.
 
-def seed_catalog(catalog: DataFrame, lake: Lake) -> None:
-    """Start the lake's catalog from the products of an existing one, unless it has been started."""
-    if not lake["catalog"].exists():
-        lake["catalog"].replace(tracked_catalog(catalog))
+    The batch is parsed once, into staging's files. The other outputs read their few columns from those
+    files, and staging commits last, so a batch that staging has is complete in all outputs.
+    """
+    written = dict.fromkeys(outputs, 0)
+    derived = [name for name in outputs if name != STAGING]
 
+    def write_derived(events: DataFrame) -> None:
+        writes = {name: partial(_WRITERS[name], lake[name], events, mark) for name in derived}
+        written.update(run_together(lake.spark, writes))
 
-def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[str] = tuple(OUTPUTS)) -> dict[str, int]:
-    """Parse a batch once and write it to the `outputs`. Returns the rows that each of them took."""
-    messages = spread(messages)
-    if "staging" in outputs:
-        events = staged_events(messages)
+    if STAGING in outputs:
+        staged = staged_events(spread(messages)).withColumn("batch_id", F.lit(mark.position).cast("bigint"))
+        written[STAGING] = lake[STAGING].append(staged, mark, lambda draft: write_derived(draft.read()))
+        lake[STAGING].discard_superseded()
     else:
-        events = cleaned_messages(messages, [name for output in outputs for name in OUTPUTS[output].fields])
-    with cached(events) if len(outputs) > 1 else nullcontext():
-        writes = {name: partial(OUTPUTS[name].write, lake[name], events, mark) for name in outputs}
-        written = run_together(lake.spark, writes)
+        write_derived(cleaned_messages(spread(messages), [field for name in derived for field in _FIELDS[name]]))
     log.info("batch %d wrote %s", mark.position, ", ".join(f"{rows} rows to {name}" for name, rows in written.items()))
     return written
 
 
 def start_ingestion(
-    messages: DataFrame, lake: Lake, interval: str | None = None, outputs: Sequence[str] = tuple(OUTPUTS)
+    messages: DataFrame, lake: Lake, interval: str | None = None, outputs: Sequence[str] = OUTPUTS
 ) -> StreamingQuery:
     """Feed the lake's `outputs` from the topic. Every message takes effect exactly once in each."""
+    if not outputs or not set(outputs) <= set(OUTPUTS):
+        raise ValueError(f"the outputs must be among {', '.join(OUTPUTS)}")
     return start_batches(messages, partial(ingest_batch, lake=lake, outputs=outputs), lake, "ingestion", interval)
 
 
 def ingestion_summary(lake: Lake) -> DataFrame:
     """Per topic partition, what the three outputs hold. A product counts where it was last mentioned."""
     staged = (
-        lake["staging"]
+        lake[STAGING]
         .read()
         .groupBy("msg_partition")
         .agg(
@@ -104,6 +95,6 @@ def ingestion_summary(lake: Lake) -> DataFrame:
             F.count_if(F.col("parse_status") == "malformed").alias("malformed_rows"),
         )
     )
-    agents = lake["user_agents"].read().groupBy("msg_partition").agg(F.count("*").alias("agent_rows"))
-    products = lake["catalog"].read().groupBy("last_mention.msg_partition").agg(F.count("*").alias("products"))
+    agents = lake[USER_AGENTS].read().groupBy("msg_partition").agg(F.count("*").alias("agent_rows"))
+    products = lake[CATALOG].read().groupBy("last_mention.msg_partition").agg(F.count("*").alias("products"))
     return staged.join(agents, "msg_partition", "left").join(products, "msg_partition", "left").fillna(0)

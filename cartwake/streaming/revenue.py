@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.messages import timed_messages
+from cartwake.operators.messages import may_have, timed_messages
 from cartwake.operators.orders import ORDER_FIELDS
 from cartwake.plans.daily_revenue import DailyRevenue
 from cartwake.schemas import MESSAGE_KEY
-from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark
 from cartwake.streaming.runner import start_batches
@@ -19,6 +18,6 @@ def start_daily_revenue(messages: DataFrame, lake: Lake, interval: str | None =
 
     # A replayed batch needs no mark here: it holds nothing newer than the ledger.
     def on_batch(batch: DataFrame, _: Mark) -> None:
-        revenue.apply(timed_messages(spread(batch), ORDER_FIELDS))
+        revenue.apply(timed_messages(batch.where(may_have("order_id")), ORDER_FIELDS))
 
     return start_batches(messages, on_batch, lake, "daily_revenue", interval)
