@@ -1,22 +1,40 @@
-"""Comparing a DataFrame with a DuckDB statement over the same data folder."""
+"""Comparing results with each other, and with DuckDB statements over the same data folder."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartwake.sources.datasets import INPUTS, input_path
+from tests.building import frame
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUTS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{input_path(data_dir, name)}'")
-    return connection
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(input_path(data_dir, name)).to_pylist()
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement in an in-memory DuckDB that has a view for each input table."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in INPUTS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{input_path(data_dir, name)}'")
+        return connection.sql(statement).to_arrow_table()
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over the column `text`, for each of the `texts`."""
+    return [row[0] for row in frame(spark, zip(texts), "text string").select(expression).collect()]
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Flat rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
 def _plain(value):
@@ -26,8 +44,10 @@ def _plain(value):
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = [tuple(map(_plain, row.values())) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    def exact_values_first(row: tuple) -> tuple[str, str]:
+        return repr([value for value in row if not isinstance(value, float)]), repr(row)
+
+    return sorted((tuple(map(_plain, row.values())) for row in table.to_pylist()), key=exact_values_first)
 
 
 def _same(left, right) -> bool:
@@ -36,12 +56,12 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The same columns and the same rows, in any order."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
-    actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
+    result = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
+    assert result.column_names == expected.column_names
+    actual_rows, expected_rows = _sorted_rows(result), _sorted_rows(expected)
     for actual, wanted in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
