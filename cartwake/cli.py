@@ -19,7 +19,7 @@ from cartwake.plans.gold import publish_gold
 from cartwake.queries.registry import QUERIES
 from cartwake.session import build_session
 from cartwake.sources.datasets import read_input, read_location
-from cartwake.sources.lake import LAYOUT, Lake
+from cartwake.sources.lake import LAYOUTS, Lake
 from cartwake.sources.site import LiveSite, RecordedSite
 from cartwake.sources.topic import KafkaTopic, stream_archive
 from cartwake.streaming import dedup, enrich, ingest, revenue, sessions, trending, view_to_order
@@ -143,14 +143,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """List the lake's tables, and the folders that none of them uses any more."""
+    """List the folders of the lake's tables: those that are current, and those that can be removed."""
     lake = Lake(spark, args.lake)
-    for name in LAYOUT:
-        if (state := lake[name].state()).version:
-            stored = sum(part.rows for part in state.parts)
-            print(f"{name}: version {state.version}, {stored} rows stored in {len(state.parts)} folders")
-            for folder in lake[name].unused_folders():
-                print(f"  unused: {folder}")
+    for name in LAYOUTS:
+        for state, folders in (("current", lake[name].folders()), ("superseded", lake[name].superseded_folders())):
+            for folder in folders:
+                print(name, state, folder, sep="\t")
 
 
 def _setting(text: str) -> tuple[str, str]:

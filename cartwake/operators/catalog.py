@@ -83,17 +83,17 @@ def tracked_catalog(catalog: DataFrame) -> DataFrame:
 def discovery_changes(tracked: DataFrame, mentions: DataFrame) -> DataFrame:
     """The rows of a `tracked_catalog` that `last_mentions` add or change.
 
-    A crawled product keeps its URL and name. A mention that is no later than the stored one changes
-    nothing, so the outcome is the same however the stream is cut into batches or replayed.
+    A crawled product stays as it is. A mention that is no later than the stored one changes nothing,
+    so the outcome is the same however the stream is cut into batches or replayed.
     """
     stored = tracked.select("product_id", F.struct("*").alias("stored"))
     return (
         mentions.join(stored, "product_id", "left")
-        .where("stored.last_mention IS NULL OR last_mention > stored.last_mention")
+        .where("stored.is_crawl IS NOT TRUE AND (stored.last_mention IS NULL OR last_mention > stored.last_mention)")
         .selectExpr(
             "product_id",
-            "if(stored.is_crawl, stored.current_url, current_url) AS current_url",
-            "stored.is_crawl IS TRUE AS is_crawl",
+            "current_url",
+            "false AS is_crawl",
             "stored.product_name",
             "stored.is_new IS NOT FALSE AS is_new",
             "last_mention",

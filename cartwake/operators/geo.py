@@ -134,12 +134,17 @@ def _with_next_start(ranges: DataFrame, buckets: _Buckets, ties: Sequence[str])
     )
 
 
-def disjoint_ranges(ranges: DataFrame) -> DataFrame:
-    """One range per start, cut off below the next start. Null and reversed bounds are ignored."""
+def disjoint_ranges(ranges: DataFrame, *, include_start: bool = True) -> DataFrame:
+    """One range per start, cut off below the next start. Null and reversed bounds are ignored.
+
+    Without `include_start`, each range begins one address later, and the range before may reach that far.
+    """
+    skipped = int(not include_start)
     usable = ranges.where("ip_from <= ip_to").withColumnRenamed("ip_from", "_start")
-    return _with_next_start(usable, _equal_ipv4_buckets(), ("ip_to", *NAMES, *COORDINATES)).selectExpr(
-        "_start AS ip_from", "least(ip_to, _next - 1) AS ip_to", *NAMES, *COORDINATES
+    clipped = _with_next_start(usable, _equal_ipv4_buckets(), ("ip_to", *NAMES, *COORDINATES)).selectExpr(
+        f"_start + {skipped} AS ip_from", f"least(ip_to, _next - {1 - skipped}) AS ip_to", *NAMES, *COORDINATES
     )
+    return clipped.where("ip_from <= ip_to")
 
 
 @dataclass(frozen=True)
@@ -152,10 +157,10 @@ class RangeIndex:
     covers: Column
 
     @classmethod
-    def of_ranges(cls, ranges: DataFrame) -> "RangeIndex":
-        """Index a table with the 64-bit bounds `ip_from` and `ip_to`."""
+    def of_ranges(cls, ranges: DataFrame, *, include_start: bool = True) -> "RangeIndex":
+        """Index the `disjoint_ranges` of a table with the 64-bit bounds `ip_from` and `ip_to`."""
         buckets = _equal_ipv4_buckets()
-        disjoint = disjoint_ranges(ranges).withColumnsRenamed({"ip_from": "_start", "ip_to": "_end"})
+        disjoint = disjoint_ranges(ranges, include_start=include_start).toDF("_start", "_end", *NAMES, *COORDINATES)
         return cls(
             _entries(disjoint, ("_start", "_end"), F.col("_end"), buckets, measure(ranges)),
             buckets,

@@ -37,11 +37,11 @@ def merge_results(catalog: Table, results: DataFrame) -> None:
     """Update the stored catalog with crawl results. Nothing is inserted or deleted."""
     if results.isEmpty():
         return
-    if catalog.state().key:
-        catalog.merge(lambda rows: merge_names(rows, results, only_changed=True))
+    if catalog.has_key():
+        catalog.upsert(merge_names(catalog.read(), results, only_changed=True))
         catalog.compact()
     else:
-        catalog.rewrite(lambda rows: merge_names(rows, results))
+        catalog.replace(merge_names(catalog.read(), results))
 
 
 def backfill_catalog(

@@ -38,18 +38,18 @@ class DailyRevenue:
 
     def apply_new_exports(self, bronze: Table) -> int:
         """`apply` just those events that `bronze` has gained since the last call."""
-        gained, version = bronze.read_since(self.ledger.position("bronze"))
+        gained, reached = bronze.read_since(self.ledger.position("bronze"))
         if gained is None:
             return self._settle()
-        return self.apply(timed_events(gained.to(schemas.BRONZE)), Mark("bronze", version))
+        return self.apply(timed_events(gained.to(schemas.BRONZE)), Mark("bronze", reached))
 
     def _record(self, entries: DataFrame, mark: Mark | None) -> None:
-        if self.ledger.is_empty():
-            self.ledger.append(entries, mark)
+        if not self.ledger.exists():
+            self.ledger.upsert(entries, mark)
             return
         with cached(entries):
-            nearby = near(entries, "order_id", block=_ORDER_ID_BLOCK)
-            self.ledger.merge(lambda known: superseding_entries(known, entries), nearby, mark)
+            known = self.ledger.read(near(entries, "order_id", block=_ORDER_ID_BLOCK))
+            self.ledger.upsert(superseding_entries(known, entries), mark)
 
     def _settle(self) -> int:
         def changed_days(unsettled: DataFrame) -> DataFrame:

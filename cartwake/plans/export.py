@@ -22,7 +22,7 @@ class Export(NamedTuple):
 def export_staging(lake: Lake) -> Export | None:
     """Move the finished staging batches into one new Bronze export. Returns None if there were none.
 
-    Bronze commits the export together with the staging version that it covers, and staging then retires
+    Bronze publishes the export together with the last batch that it covers, and staging then retires
     just that much. So a batch that arrives meanwhile waits for the next export, and a failure at any
     point loses and repeats nothing. Any process may ask for an export, at any time.
     """
@@ -30,6 +30,5 @@ def export_staging(lake: Lake) -> Export | None:
     export_id = f"export-{time.time_ns() // 1_000_000}-{uuid.uuid4().hex[:8]}"
     exported = bronze.follow(staging, _STAGING, lambda finished: finished.withColumn("export_id", F.lit(export_id)))
     staging.retire(bronze.position(_STAGING))
-    staging.discard_superseded()
     log.info("exported %d events to Bronze", exported)
     return Export(export_id, exported) if exported else None

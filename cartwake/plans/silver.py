@@ -80,7 +80,7 @@ def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape],
     def add_to(table: Table, rows_of: Shape) -> int:
         def unknown(events: DataFrame) -> DataFrame:
             rows = rows_of(events.to(schemas.BRONZE))
-            return rows if table.is_empty() else without_known_ids(rows, table.read())
+            return without_known_ids(rows, table.read()) if table.exists() else rows
 
         added = add(table, unknown)
         table.compact()

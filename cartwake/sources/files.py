@@ -1,13 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
-import threading
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# A local disk lets a rename replace its target, so threads of one process take turns.
-_publishing = threading.Lock()
+# Output folders are named like the values of this partition column, so Spark can read many at once.
+WRITE = "write"
+_WRITE_NAME = re.compile(rf"{WRITE}=([0-9]+)-([0-9]+)-[0-9a-f]+")
+_MARKER = "_published.json"
 
 
 class Folder:
@@ -15,9 +18,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._named_here: set[str] = set()
+        self._made_here: set[str] = set()
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -27,70 +31,98 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or ())
+        return [entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or ()]
 
-    def new_name(self, prefix: str) -> str:
-        """A name that nothing has had before. Only entries with such a name can be removed."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._named_here.add(name)
-        return name
-
-    def remove_own(self, name: str) -> None:
-        """Remove an entry that was written under a `new_name` of this object."""
-        if name not in self._named_here:
-            raise PermissionError(f"{self.path}/{name} was not made by this run")
-        self._file_system.delete(self._child(name), True)
-
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict:
         stream = self._file_system.open(self._child(name))
         try:
-            return stream.readAllBytes().decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole, by renaming a draft. Returns false if the name is taken."""
-        draft = self.new_name(f"{name}.draft-")
-        stream = self._file_system.create(self._child(draft), False)
+    def write_json(self, name: str, content: dict) -> None:
+        """Make a new file appear whole, by renaming a draft."""
+        draft = self._child(f"{name}.draft")
+        stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        with _publishing:
-            if not self.has(name) and self._file_system.rename(self._child(draft), self._child(name)):
-                return True
-        self.remove_own(draft)
-        if not self.has(name):
+        if not self._file_system.rename(draft, self._child(name)):
             raise OSError(f"cannot create {self.path}/{name}")
-        return False
-
-
-class Manifests:
-    """Numbered JSON files under `_manifests`. The last one says which of a folder's subfolders are current."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._latest: tuple[int, dict] = (0, {})
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"_manifests/{version:010d}.json"
-
-    def latest(self) -> tuple[int, dict]:
-        """The last version and its content; `(0, {})` if there is none."""
-        # Versions have no holes, so a few probes find the last without listing a long history.
-        known, content = self._latest
-        version, stride = known, 1
-        while stride:
-            if self._folder.has(self._name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != known:
-            content = json.loads(self._folder.read_text(self._name(version)))
-            self._latest = (version, content)
-        return version, content
-
-    def try_add(self, version: int, content: dict) -> bool:
-        """Add the manifest for `version`. Returns false if another writer took that version first."""
-        return self._folder.publish_text(self._name(version), json.dumps(content))
+
+    def make_subfolder(self, prefix: str) -> str:
+        """Create an empty subfolder under a name that nothing has had before, and return that name."""
+        name = f"{prefix}{uuid.uuid4().hex[:12]}"
+        if not self._file_system.mkdirs(self._child(name)):
+            raise OSError(f"cannot create {self.path}/{name}")
+        self._made_here.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a subfolder if this very object made it. Anything else is left alone."""
+        if name in self._made_here:
+            self._made_here.discard(name)
+            self._file_system.delete(self._child(name), True)
+
+
+class Write(NamedTuple):
+    """An output folder. It holds write number `last`, and takes the place of the earlier ones from `first` on."""
+
+    first: int
+    last: int
+    name: str
+
+
+class Writes:
+    """The numbered output folders under one path. A folder counts once a marker file has been put into it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+        self._known_published: set[Write] = set()
+
+    def path(self, write: Write) -> str:
+        return f"{self.folder.path}/{write.name}"
+
+    def stored(self) -> list[Write]:
+        """All folders, finished or not, oldest first."""
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names(f"{WRITE}=*")))
+        writes = (Write(int(match[1]), int(match[2]), match[0]) for match in matches)
+        return sorted(writes, key=lambda write: (write.last, -write.first, write.name))
+
+    def is_published(self, write: Write) -> bool:
+        if write not in self._known_published and self.folder.has(f"{write.name}/{_MARKER}"):
+            self._known_published.add(write)
+        return write in self._known_published
+
+    def current(self) -> list[Write]:
+        """The published folders whose place no other has taken, oldest first."""
+        current: list[Write] = []
+        for write in reversed(self.stored()):
+            if (not current or write.last < current[-1].first) and self.is_published(write):
+                current.append(write)
+        return current[::-1]
+
+    def superseded(self) -> list[Write]:
+        """The published folders that no new reader will need."""
+        published = list(filter(self.is_published, self.stored()))
+        return sorted(set(published).difference(self.current()))
+
+    def draft(self, first: int, last: int) -> Write:
+        """A new, empty folder for the given numbers."""
+        return Write(first, last, self.folder.make_subfolder(f"{WRITE}={first:09d}-{last:09d}-"))
+
+    def draft_next(self, *, replacing: bool = False) -> Write:
+        """A new, empty folder with a number of its own, even if another job asks at the same moment."""
+        while True:
+            number = max((write.last for write in self.stored()), default=0) + 1
+            draft = self.draft(0 if replacing else number, number)
+            if [write for write in self.stored() if write.last == number] == [draft]:
+                return draft
+
+    def publish(self, write: Write, details: dict) -> None:
+        """Let readers see a folder, and store with it the `details` that they need."""
+        self.folder.write_json(f"{write.name}/{_MARKER}", details)
+
+    def details(self, write: Write) -> dict:
+        return self.folder.read_json(f"{write.name}/{_MARKER}")

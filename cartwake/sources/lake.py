@@ -4,42 +4,45 @@ from pyspark.sql import SparkSession
 
 from cartwake.schemas import DAILY_KEY, ORDER_KEY
 from cartwake.session import new_work_folder
-from cartwake.sources.table import Table
+from cartwake.sources.table import Layout, Table
 
-LAYOUT = {
+PLAIN, BY_DAY = Layout(), Layout(partition_by=("event_day",))
+
+LAYOUTS = {
     # Written by ingestion and export.
-    "staged_events": {},
-    "bronze_events": {},
-    "product_catalog": {"key": ("product_id",)},
-    "user_agents": {},
+    "staged_events": PLAIN,
+    "bronze_events": PLAIN,
+    "user_agents": PLAIN,
+    # The crawler writes here too. A batch that still saw a product as pending must not undo its crawl.
+    "product_catalog": Layout(key=("product_id",), preferred="is_crawl"),
     # Written by batch jobs.
-    "crawl_results": {},
-    "product_dim": {},
-    "user_agent_dim": {},
-    "ip_ranges": {},
-    "dual_stack_ranges": {},
-    "silver_events": {"partition_by": ("event_day",)},
-    "order_ledger": {"key": ORDER_KEY},
-    "revenue_daily": {"key": DAILY_KEY},
-    "revenue_by_country": {},
-    "visitor_sketches": {},
-    "quarantined_events": {},
-    "quarantined_messages": {},
-    "quarantined_range_lines": {},
+    "crawl_results": PLAIN,
+    "product_dim": PLAIN,
+    "user_agent_dim": PLAIN,
+    "ip_ranges": PLAIN,
+    "dual_stack_ranges": PLAIN,
+    "silver_events": BY_DAY,
+    "order_ledger": Layout(key=ORDER_KEY),
+    "revenue_daily": Layout(key=DAILY_KEY),
+    "revenue_by_country": PLAIN,
+    "visitor_sketches": PLAIN,
+    "quarantined_events": PLAIN,
+    "quarantined_messages": PLAIN,
+    "quarantined_range_lines": PLAIN,
     # Written by the other streams.
-    "live_silver_events": {"partition_by": ("event_day",)},
-    "live_order_ledger": {"key": ORDER_KEY},
-    "live_revenue_daily": {"key": DAILY_KEY},
-    "live_sessions": {"key": ("device_id", "first_second")},
-    "live_quarantined_messages": {},
-    "trending_products": {"key": ("window_second", "view_rank")},
-    "product_contacts": {},
-    "views_before_orders": {},
+    "live_silver_events": BY_DAY,
+    "live_order_ledger": Layout(key=ORDER_KEY),
+    "live_revenue_daily": Layout(key=DAILY_KEY),
+    "live_sessions": Layout(key=("device_id", "first_second")),
+    "live_quarantined_messages": PLAIN,
+    "trending_products": Layout(key=("window_second", "view_rank")),
+    "product_contacts": PLAIN,
+    "views_before_orders": PLAIN,
 }
 
 
 class Lake:
-    """The tables under one root folder, by their names in `LAYOUT`."""
+    """The tables under one root folder, by their names in `LAYOUTS`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,5 +62,5 @@ class Lake:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, self.path(name), **LAYOUT[name]))
+            self._tables.setdefault(name, Table(self.spark, self.path(name), LAYOUTS[name]))
         return self._tables[name]

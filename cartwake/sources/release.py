@@ -7,43 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartwake.session import run_together
-from cartwake.sources.files import Folder, Manifests
+from cartwake.sources.files import Write, Writes
 
 
 class Release:
-    """Each build is a new folder of plain Parquet tables; the last manifest names the current one."""
+    """Each build is a new subfolder of plain Parquet tables. Readers get the latest one that was published."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self._manifests = Manifests(self._folder)
+        self._builds = Writes(spark, path)
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the current build, by name."""
-        version, manifest = self._manifests.latest()
-        if not version:
-            raise FileNotFoundError(f"nothing has been published at {self._folder.path}")
-        return self._tables(manifest)
+        current = self._builds.current()
+        if not current:
+            raise FileNotFoundError(f"nothing has been published at {self._builds.folder.path}")
+        return self._tables(current[-1], self._builds.details(current[-1]))
 
     def publish(
         self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None]
     ) -> dict[str, DataFrame]:
         """Write a new build and make it current, unless `check` raises on it. Returns its stored tables."""
-        build = self._folder.new_name("build-")
-        writes = {name: partial(rows.write.parquet, self._path(build, name)) for name, rows in tables.items()}
-        run_together(self._spark, writes)
-        manifest = {"build": build, "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}}
-        stored = self._tables(manifest)
+        build = self._builds.draft_next(replacing=True)
+        folder = self._builds.path(build)
+        run_together(self._spark, {name: partial(tables[name].write.parquet, f"{folder}/{name}") for name in tables})
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        stored = self._tables(build, schemas)
         check(stored)
-        while not self._manifests.try_add(self._manifests.latest()[0] + 1, manifest):
-            pass
+        self._builds.publish(build, schemas)
         return stored
 
-    def _path(self, build: str, name: str) -> str:
-        return f"{self._folder.path}/{build}/{name}"
-
-    def _tables(self, manifest: dict) -> dict[str, DataFrame]:
+    def _tables(self, build: Write, schemas: Mapping[str, dict]) -> dict[str, DataFrame]:
         return {
-            name: self._spark.read.schema(StructType.fromJson(schema)).parquet(self._path(manifest["build"], name))
-            for name, schema in manifest["schemas"].items()
+            name: self._spark.read.schema(StructType.fromJson(schema)).parquet(f"{self._builds.path(build)}/{name}")
+            for name, schema in schemas.items()
         }

@@ -1,8 +1,8 @@
-"""Stored tables whose writes take effect wholly or not at all.
+"""Tables as folders of plain Parquet, with a subfolder for each write.
 
-Spark's `overwrite` destroys the old rows before the new ones exist, and its `append` repeats rows
-when a job is run again. So every write goes to a new subfolder, with Spark's own writer, and a small
-manifest then lists the subfolders that make up the table. Readers never see a stopped write.
+Spark's `overwrite` destroys the old rows before the new ones exist, and its `append` repeats rows when a
+job runs again. So every write goes to a numbered subfolder of its own, which readers see only once it is
+complete. A stopped job therefore leaves a table as it was.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,28 +13,30 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwake.sources.files import Folder, Manifests
+from cartwake.sources.files import WRITE, Write, Writes
 
-# Set to true in a row given to `Table.merge`, this column removes the row's key.
+# Set to true in a row given to `Table.upsert`, this column removes the row's key.
 DELETED = "_deleted"
 
-MAX_PARTS = 32
-_PART = "part"
+WRITES_PER_COMPACTION = 24
 
 
-class Mark(NamedTuple):
-    """How far a table has consumed a source. It is committed with the rows, so a replay can be told."""
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored. With a `key`, each key's latest row counts, or its latest with the `preferred` flag."""
 
-    source: str
-    position: int
+    key: Sequence[str] = ()
+    preferred: str | None = None
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
-class Part(NamedTuple):
-    """The subfolder of one write, and the version of the table that it joined."""
+class Mark(NamedTuple):
+    """How far a table has consumed a source. It is published with the rows, so a replay can be told."""
 
-    folder: str
-    rows: int
-    version: int = 0
+    source: str
+    position: int
 
 
 class Draft(NamedTuple):
@@ -44,236 +46,163 @@ class Draft(NamedTuple):
     read: Callable[[], DataFrame]
 
 
+type Hook = Callable[[Draft], None]
+
+
 @dataclass(frozen=True)
-class State:
-    """The content of a manifest."""
+class _Details:
+    """What is published with each write. Those of the latest write describe the table."""
 
-    version: int = 0
+    layout: Layout
     schema: dict | None = None
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    parts: Sequence[Part] = ()
-    marks: Mapping[str, int] = field(default_factory=dict)
-
-    def has_consumed(self, mark: Mark | None) -> bool:
-        return mark is not None and self.marks.get(mark.source, -1) >= mark.position
+    positions: Mapping[str, int] = field(default_factory=dict)
 
+    def position(self, source: str) -> int:
+        return self.positions.get(source, -1)
 
-type BeforeCommit = Callable[[Draft], None]
+    def after(self, schema: StructType, mark: Mark | None = None) -> "_Details":
+        columns = StructType([column for column in schema if column.name != DELETED])
+        positions = {**self.positions, mark.source: mark.position} if mark else self.positions
+        return replace(self, schema=columns.jsonValue(), positions=positions)
 
 
 class Table:
-    """A table in a folder. `key` and `partition_by` apply when it is created and are stored with it."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    """A table in a folder. The `layout` applies when the table is created, and is stored with it."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._manifests = Manifests(self._folder)
-        self._before_creation = State(key=key, partition_by=partition_by)
-        self._format = file_format
-        self._options = dict(options or {})
-        self._committed_here: set[str] = set()
-
-    def state(self) -> State:
-        version, content = self._manifests.latest()
-        if not version:
-            return self._before_creation
-        return State(**content | {"parts": [Part(*part) for part in content["parts"]]})
+        self._writes = Writes(spark, path)
+        self.path = self._writes.folder.path
+        self._layout = layout or Layout()
 
     def exists(self) -> bool:
-        return self.state().version > 0
-
-    def is_empty(self) -> bool:
-        return not any(part.rows for part in self.state().parts)
+        return bool(self._writes.current())
 
     def position(self, source: str) -> int:
-        """The position of the last `Mark` committed for a source, or -1."""
-        return self.state().marks.get(source, -1)
+        """The position of the last `Mark` published for a source, or -1."""
+        return self._details(self._writes.current()).position(source)
 
     def folders(self) -> list[str]:
         """Where the current files are, for tools other than Spark."""
-        return [f"{self.path}/{part.folder}" for part in self.state().parts]
+        return [self._writes.path(write) for write in self._writes.current()]
 
-    def unused_folders(self) -> list[str]:
-        """Subfolders that the table no longer lists, or doesn't list yet. Removing them is left to their owner."""
-        stored = {f"{self.path}/{name}" for name in self._folder.names(f"{_PART}=*")}
-        return sorted(stored.difference(self.folders()))
+    def superseded_folders(self) -> list[str]:
+        """Subfolders that the table no longer needs. Removing them is left to the table's owner."""
+        return [self._writes.path(write) for write in self._writes.superseded()]
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame.
 
-        `where` is applied before the versions of a key are compared, so that it can skip files. If it
-        holds for one version of a row, it must hold for the later ones.
+        `where` is applied before the rows of a key are compared, so that it can skip files. If it holds
+        for one row of a key, it must hold for the later ones.
         """
-        return self._current(self.state(), where)
-
-    def read_since(self, version: int) -> tuple[DataFrame | None, int]:
-        """Every row written after `version`, or None if there is none, and the version read up to."""
-        state = self.state()
-        parts = [part for part in state.parts if part.version > version]
-        return (self._scan(state, parts).drop(_PART, DELETED) if parts else None), state.version
+        current = self._writes.current()
+        if not current:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        details = self._details(current)
+        rows = self._scan(details, current)
+        rows = rows if where is None else rows.where(where)
+        if not details.layout.key:
+            return rows
+        latest = _latest_per_key(rows, details.layout) if len(current) > 1 else rows.drop(WRITE)
+        return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+    def read_since(self, position: int) -> tuple[DataFrame | None, int]:
+        """The rows of the writes after number `position`, or None if there is none, and the number read up to."""
+        later = [write for write in self._writes.current() if write.last > position]
+        if not later:
+            return None, position
+        return self._scan(self._details(later), later).drop(WRITE, DELETED), later[-1].last
 
     def create(self, template: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(replace(self._before_creation, schema=template.jsonValue()), [])
-
-    def replace(self, rows: DataFrame, before_commit: BeforeCommit | None = None) -> int:
-        """Make `rows` the whole table and return their number. If `before_commit` raises, nothing changes."""
-        part = self._write(self.state(), rows, before_commit)
-        while not self._commit(_shaped_like(self.state(), rows), [part]):
-            pass
-        return part.rows
-
-    def append(self, rows: DataFrame, mark: Mark | None = None, before_commit: BeforeCommit | None = None) -> int:
-        """Add `rows` and return their number. Does nothing if `mark` has been consumed."""
-        part = None
-        while not (state := self.state()).has_consumed(mark):
-            part = part or self._write(state, rows, before_commit)
-            if self._commit_addition(_shaped_like(state, rows), part, mark):
-                return part.rows
-        return 0
+            self._writes.publish(self._writes.draft(0, 0), asdict(_Details(self._layout).after(template)))
+
+    def replace(self, rows: DataFrame, before_publishing: Hook | None = None) -> int:
+        """Make `rows` the whole table and return their number. If the hook raises, nothing changes."""
+        details = self._details(self._writes.current()).after(rows.schema)
+        return self._store(rows, self._writes.draft_next(replacing=True), details, before_publishing)
+
+    def append(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
+        """Add `rows` and return their number. Does nothing if the table has reached `mark` already."""
+        details = self._details(self._writes.current())
+        if mark is not None and details.position(mark.source) >= mark.position:
+            return 0
+        return self._store(rows, self._writes.draft_next(), details.after(rows.schema, mark), before_publishing)
+
+    def has_key(self) -> bool:
+        return bool(self._details(self._writes.current()).layout.key)
+
+    def upsert(self, changes: DataFrame, mark: Mark | None = None) -> int:
+        """Insert, update or delete one row for each key in `changes`. Only these rows are written."""
+        if not self.has_key():
+            raise ValueError(f"the table at {self.path} has no key")
+        return self.append(changes, mark)
 
     def follow(self, source: "Table", name: str, derive: Callable[[DataFrame], DataFrame]) -> int:
-        """Add `derive(rows)` for the rows that `source` has gained since it was last followed under this `name`.
+        """Append `derive(rows)` for the rows that `source` has gained since it was last followed under this `name`.
 
-        Returns the number of rows added. Each row of the source takes effect once, whoever else follows it.
-        """
-        while True:
-            state = self.state()
-            gained, version = source.read_since(state.marks.get(name, -1))
-            if gained is None:
-                return 0
-            rows = derive(gained)
-            part = self._write(state, rows)
-            if self._commit_addition(_shaped_like(state, rows), part, Mark(name, version)):
-                return part.rows
-
-    def merge(
-        self, changes_to: Callable[[DataFrame], DataFrame], where: Column | None = None, mark: Mark | None = None
-    ) -> int:
-        """Upsert by key the rows that `changes_to(self.read(where))` returns, and return their number.
-
-        Only those rows are written. If another writer commits first, they are computed anew.
+        The new folder takes as many numbers as the source's writes did. So if two jobs follow at the
+        same time, the folder of the one that got further takes the place of the other's.
         """
-        while not (state := self.state()).has_consumed(mark):
-            if not state.key:
-                raise ValueError(f"the table at {self.path} has no key to merge by")
-            changes = changes_to(self._current(state, where))
-            part = self._write(state, changes)
-            if self._commit_addition(state, part, mark):
-                return part.rows
-        return 0
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the rows by `change(rows)`, computed anew if another writer commits first."""
-        while True:
-            state = self.state()
-            part = self._write(state, change(self._current(state)))
-            if self._commit(state, [part]):
-                return part.rows
-
-    def retire(self, version: int) -> None:
-        """Take out the rows that were written up to `version`."""
-        while True:
-            state = self.state()
-            later = [part for part in state.parts if part.version > version]
-            if len(later) == len(state.parts) or self._commit(state, later):
-                return
-
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """If there are more than `max_parts` parts, rewrite the small recent ones as one.
-
-        A part stays while it is larger than all later ones together, so no row is rewritten often.
-        Parts superseded by the compaction before are freed now, when their readers have had time to end.
-        """
-        state = self.state()
-        if len(state.parts) <= max(max_parts, 1):
-            return
-        self.discard_superseded()
-        sizes = [part.rows for part in state.parts]
-        first = next((i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        kept, folded = state.parts[:first], state.parts[first:]
-        rows = self._latest_versions(state, folded) if kept else self._current(state)
-        part = self._write(state, rows.hint("rebalance"))._replace(version=folded[-1].version)
-        self._commit(state, [*kept, part])
-
-    def discard_superseded(self) -> None:
-        """Free the parts that this object wrote and that have left the table. No other file is ever removed."""
-        written = set(self._committed_here)
-        for folder in written - {part.folder for part in self.state().parts}:
-            self._folder.remove_own(folder)
-            self._committed_here.discard(folder)
-
-    def _scan(self, state: State, parts: Sequence[Part]) -> DataFrame:
-        if state.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(state.schema)
-        if state.key:
-            schema = schema.add(DELETED, "boolean").add(_PART, "string")
-        if not parts:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        if state.key or state.partition_by:
+        current = self._writes.current()
+        details = self._details(current)
+        gained, reached = source.read_since(details.position(name))
+        if gained is None:
+            return 0
+        rows, latest = derive(gained), current[-1].last if current else 0
+        draft = self._writes.draft(latest + 1, latest + reached - details.position(name))
+        return self._store(rows, draft, details.after(rows.schema, Mark(name, reached)))
+
+    def retire(self, position: int) -> None:
+        """Take out the writes up to number `position`. Those that this object wrote itself are removed for good."""
+        retired = [write for write in self._writes.current() if write.last <= position]
+        if any(write.first > 0 for write in retired):
+            self._writes.publish(self._writes.draft(0, retired[-1].last), self._writes.details(retired[-1]))
+        for write in self._writes.superseded():
+            self._writes.folder.remove_if_own(write.name)
+
+    def compact(self, writes: int = WRITES_PER_COMPACTION) -> None:
+        """Once that many single `writes` have piled up, copy their small files into one folder of large ones."""
+        recent = self._writes.current()[-writes:]
+        if len(recent) == writes and recent[-1].last - recent[0].first == writes - 1:
+            details = self._details(recent)
+            rows = self._scan(details, recent)
+            rows = _latest_per_key(rows, details.layout) if details.layout.key else rows
+            self._store(rows.hint("rebalance"), self._writes.draft(recent[0].first, recent[-1].last), details)
+
+    def _details(self, writes: Sequence[Write]) -> _Details:
+        if not writes:
+            return _Details(self._layout)
+        stored = self._writes.details(writes[-1])
+        return _Details(Layout(**stored["layout"]), stored["schema"], stored["positions"])
+
+    def _scan(self, details: _Details, writes: Sequence[Write]) -> DataFrame:
+        layout, schema = details.layout, StructType.fromJson(details.schema)
+        if layout.key:
+            schema = schema.add(DELETED, "boolean").add(WRITE, "string")
+        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(schema)
+        if layout.key or layout.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.load([f"{self.path}/{part.folder}" for part in parts]).select(*schema.fieldNames())
+        return reader.load([self._writes.path(write) for write in writes]).select(*schema.fieldNames())
 
-    def _latest_versions(self, state: State, parts: Sequence[Part], where: Column | None = None) -> DataFrame:
-        rows = self._scan(state, parts)
-        rows = rows if where is None else rows.where(where)
-        if not state.key or len(parts) < 2:
-            return rows.drop(_PART)
-        age = F.array_position(F.lit([part.folder.removeprefix(f"{_PART}=") for part in parts]), F.col(_PART))
-        columns = [name for name in rows.columns if name != _PART]
-        values = [F.max_by(name, age).alias(name) for name in columns if name not in state.key]
-        return rows.groupBy(*state.key).agg(*values).select(*columns)
-
-    def _current(self, state: State, where: Column | None = None) -> DataFrame:
-        rows = self._latest_versions(state, state.parts, where)
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if state.key else rows
-
-    def _write(self, state: State, rows: DataFrame, before_commit: BeforeCommit | None = None) -> Part:
+    def _store(self, rows: DataFrame, draft: Write, details: _Details, before_publishing: Hook | None = None) -> int:
+        layout, written = details.layout, Observation()
         # Rebalancing gives each partition a few large files, and splits a partition that is too big for one task.
-        arranged = rows.hint("rebalance", *state.partition_by) if state.partition_by else rows
-        folder = self._folder.new_name(f"{_PART}=v{state.version + 1}-")
-        written = Observation()
-        writer = arranged.observe(written, F.count("*").alias("rows")).write
-        writer.save(f"{self.path}/{folder}", self._format, partitionBy=list(state.partition_by), **self._options)
-        part = Part(folder, written.get["rows"])
-        if before_commit is not None:
-            before_commit(Draft(part.rows, lambda: self._scan(_shaped_like(state, rows), [part])))
-        return part
-
-    def _commit_addition(self, state: State, part: Part, mark: Mark | None) -> bool:
-        if part.rows:
-            return self._commit(state, [*state.parts, part], mark)
-        self._folder.remove_own(part.folder)
-        return (state.version > 0 and mark is None) or self._commit(state, state.parts, mark)
-
-    def _commit(self, state: State, parts: Sequence[Part], mark: Mark | None = None) -> bool:
-        version = state.version + 1
-        successor = replace(
-            state,
-            version=version,
-            parts=[part._replace(version=part.version or version) for part in parts],
-            marks={**state.marks, mark.source: mark.position} if mark else state.marks,
-        )
-        committed = self._manifests.try_add(version, asdict(successor))
-        if committed:
-            self._committed_here.update({part.folder for part in parts} - {part.folder for part in state.parts})
-        return committed
-
-
-def _shaped_like(state: State, rows: DataFrame) -> State:
-    columns = [column for column in rows.schema if column.name != DELETED]
-    return replace(state, schema=StructType(columns).jsonValue())
+        arranged = rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
+        writer = arranged.observe(written, F.count("*").alias("rows")).write.options(**layout.options)
+        writer.save(self._writes.path(draft), layout.file_format, "append", list(layout.partition_by))
+        count = written.get["rows"]
+        if before_publishing is not None:
+            before_publishing(Draft(count, lambda: self._scan(details, [draft])))
+        self._writes.publish(draft, asdict(details))
+        return count
+
+
+def _latest_per_key(rows: DataFrame, layout: Layout) -> DataFrame:
+    age = F.substring_index(WRITE, "-", 1).cast("bigint")
+    rank = F.struct(layout.preferred, age) if layout.preferred else age
+    columns = [name for name in rows.columns if name != WRITE]
+    values = [F.max_by(name, rank).alias(name) for name in columns if name not in layout.key]
+    return rows.groupBy(*layout.key).agg(*values).select(*columns)

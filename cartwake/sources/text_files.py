@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.schemas import IP_RANGES
-from cartwake.sources.table import Table
+from cartwake.sources.table import Layout, Table
 
 # Standard CSV: a quote is doubled, quoted cells may span lines, and padding belongs to the cell.
 CSV_DIALECT = {
@@ -29,4 +29,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_table(spark: SparkSession, path: str) -> Table:
     """A table of CSV files, each with a header."""
-    return Table(spark, path, file_format="csv", options=CSV_DIALECT | {"header": "true"})
+    return Table(spark, path, Layout(file_format="csv", options=CSV_DIALECT | {"header": "true"}))

@@ -1,6 +1,6 @@
 """Ingestion: one pass over the topic feeds staging, the product catalog and the user-agent table.
 
-Each output commits a batch together with the batch's mark. After a stop between two outputs, the
+Each output publishes a batch together with the batch's mark. After a stop between two outputs, the
 replayed batch therefore reaches only those that lack it.
 """
 
@@ -30,7 +30,7 @@ STAGING, CATALOG, USER_AGENTS = OUTPUTS = ("staged_events", "product_catalog", "
 def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
     catalog.create(TRACKED_CATALOG)
     catalog.compact()
-    return catalog.merge(lambda tracked: discovery_changes(tracked, last_mentions(events)), mark=mark)
+    return catalog.upsert(discovery_changes(catalog.read(), last_mentions(events)), mark)
 
 
 def _record_agents(user_agents: Table, events: DataFrame, mark: Mark) -> int:
@@ -54,7 +54,7 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
     """Write one batch of messages to the `outputs`, and return the number of rows that each took.
 
     The batch is parsed once, into staging's files. The other outputs read their few columns from those
-    files, and staging commits last, so a batch that staging has is complete in all outputs.
+    files, and staging is published last, so a batch that staging has is complete in all outputs.
     """
     written = dict.fromkeys(outputs, 0)
     derived = [name for name in outputs if name != STAGING]
@@ -66,7 +66,6 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
     if STAGING in outputs:
         staged = staged_events(spread(messages)).withColumn("batch_id", F.lit(mark.position).cast("bigint"))
         written[STAGING] = lake[STAGING].append(staged, mark, lambda draft: write_derived(draft.read()))
-        lake[STAGING].discard_superseded()
     else:
         write_derived(cleaned_messages(spread(messages), [field for name in derived for field in _FIELDS[name]]))
     log.info("batch %d wrote %s", mark.position, ", ".join(f"{rows} rows to {name}" for name, rows in written.items()))

@@ -5,7 +5,6 @@ an interval, such as `"30 seconds"`, the query runs until it is stopped. Without
 the messages that are there and ends. Either way the next start resumes from the lake's checkpoint.
 """
 
-import json
 from collections.abc import Callable
 from functools import cache
 
@@ -46,7 +45,7 @@ def start_batches(
     # Batch numbers start again with a new checkpoint, so they count only together with its id.
     @cache
     def stream_id() -> str:
-        return json.loads(Folder(lake.spark, lake.checkpoint(name)).read_text("metadata"))["id"]
+        return Folder(lake.spark, lake.checkpoint(name)).read_json("metadata")["id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Mark(stream_id(), batch_id))

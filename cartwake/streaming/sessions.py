@@ -39,13 +39,13 @@ def start_sessions(messages: DataFrame, lake: Lake, interval: str | None = None)
 
     def on_batch(batch: DataFrame, mark: Mark) -> None:
         fresh = visits(timed_messages(spread(batch), ("device_id", "order_id", "cart_products")), **_measures())
-        if table.is_empty():
-            table.append(fresh, mark)
+        if not table.exists():
+            table.upsert(fresh, mark)
             return
         with cached(fresh):
             # A stored visit only ever grows, so its later versions are near whenever an earlier one is.
             nearby = near(fresh, "first_second", "last_second", block=HOUR, margin=GAP)
-            table.merge(lambda stored: _changes(stored, fresh), nearby, mark)
+            table.upsert(_changes(table.read(nearby), fresh), mark)
         table.compact()
 
     return start_batches(messages, on_batch, lake, "sessions", interval)

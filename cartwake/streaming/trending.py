@@ -47,11 +47,11 @@ def start_trending(messages: DataFrame, lake: Lake, interval: str | None = None)
 
     # A replayed batch must be computed again to commit Spark's state, and then yields the same leaders.
     def on_batch(changed: DataFrame, _: Mark) -> None:
-        if table.is_empty():
-            table.append(_leaders(changed))
+        if not table.exists():
+            table.upsert(_leaders(changed))
             return
         with cached(_leaders(changed)) as risers:
-            table.merge(lambda stored: _new_leaders(stored, risers), near(risers, "window_second", block=HOUR))
+            table.upsert(_new_leaders(table.read(near(risers, "window_second", block=HOUR)), risers))
         table.compact()
 
     return start_batches(view_counts(messages), on_batch, lake, "trending", interval)

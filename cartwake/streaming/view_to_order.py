@@ -80,7 +80,7 @@ def start_view_matching(messages: DataFrame, lake: Lake, interval: str | None =
     # The log is written last, so a batch whose pairs are still due never finds itself in it.
     def on_batch(batch: DataFrame, mark: Mark) -> None:
         with cached(product_contacts(spread(batch))) as fresh:
-            known = None if log.is_empty() else log.read(near(fresh, "time_stamp", block=HOUR, margin=LOOKBACK))
+            known = log.read(near(fresh, "time_stamp", block=HOUR, margin=LOOKBACK)) if log.exists() else None
             pairs.append(views_before_orders(fresh, known), mark)
             log.append(fresh, mark)
         pairs.compact()
