@@ -1,12 +1,15 @@
 """Small inputs for tests, from plain dicts. A field that a dict leaves out is null."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -72,3 +75,10 @@ def message(offset: int, content: dict | str | bytes | None, partition: int = 0,
 
 def topic(spark: SparkSession, contents: Iterable[dict | str | bytes | None], first_offset: int = 0) -> DataFrame:
     return frame(spark, (message(*pair) for pair in enumerate(contents, first_offset)), schemas.MESSAGES)
+
+
+@contextmanager
+def stopped_at(owner: object, step: str) -> Iterator[None]:
+    """Expect the block to reach a method or function of `owner`, and stop it there."""
+    with mock.patch.object(owner, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield

@@ -3,7 +3,9 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -37,6 +39,14 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Compute `rows`, and describe the physical plan that Spark ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as description:
+        rows.explain("formatted")
+    return description.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC).replace(tzinfo=None)

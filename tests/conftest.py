@@ -38,6 +38,11 @@ def sample_dir(samples: str) -> str:
     return f"{samples}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(samples: str) -> str:
+    return f"{samples}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
@@ -48,6 +53,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
