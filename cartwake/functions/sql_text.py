@@ -3,17 +3,17 @@
 Those are written as text, because one parsed expression is far cheaper to build than hundreds of `Column` calls.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
-def quote(text: str | None) -> str:
+def quote(text: str) -> str:
     """A string literal."""
-    return "string(NULL)" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def record(**fields: str | None) -> str:
-    """A constant struct of strings."""
-    return f"struct({', '.join(f'{quote(text)} AS {name}' for name, text in fields.items())})"
+def constant_map(entries: Mapping[str, str]) -> str:
+    """A map literal."""
+    return f"map({', '.join(quote(text) for pair in entries.items() for text in pair)})"
 
 
 def first_case(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:

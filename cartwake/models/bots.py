@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.time import MINUTE, period_number
 from cartwake.models.logistic import fit_logistic
-from cartwake.operators.agents import is_bot
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.events import has_cart, is_view, once_per_event
 from cartwake.session import materialize
 
@@ -27,15 +27,15 @@ def device_behaviour(events: DataFrame) -> DataFrame:
         "interacting_share": has_cart() | F.isnotnull("key_search") | F.isnotnull("recommendation_product_id"),
     }
     once = once_per_event(
-        events.where("device_id IS NOT NULL"),
+        with_agent_attributes(events.where("device_id IS NOT NULL")),
         "device_id",
         period_number("time_stamp", MINUTE).alias("minute"),
-        is_bot().alias("declared_bot"),
+        "is_bot",
         *(habit.cast("int").alias(name) for name, habit in habits.items()),
     )
     return once.groupBy("device_id").agg(
         F.count("*").alias("events"),
-        F.max("declared_bot").alias("declared_bot"),
+        F.max("is_bot").alias("declared_bot"),
         (F.count("*") / F.count_distinct("minute")).alias("events_per_active_minute"),
         *(F.avg(name).alias(name) for name in habits),
     )

@@ -20,6 +20,7 @@ POPULARITY_WEIGHT = 0.3
 
 _TRAIL_LENGTH = 1000
 _TIE_SHARDS = 64
+_PLACES_PER_ROW = 10_000
 
 
 def _browsing_history(events: DataFrame) -> DataFrame:
@@ -79,6 +80,15 @@ def _popularity(history: DataFrame) -> DataFrame:
     return lookup_join(counts, groups, group).select("product_id", "share", place.alias("place"))
 
 
+def _places_up_to_last(devices: DataFrame) -> DataFrame:
+    """A row for each `place` from 1 to a device's `last_place`. A long run is written out by many tasks."""
+    return (
+        devices.selectExpr("*", f"explode(sequence(1, last_place, {_PLACES_PER_ROW})) AS start")
+        .repartition("device_id", "start")
+        .selectExpr("device_id", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place))) AS place")
+    )
+
+
 def recommend_products(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The `count` best unseen products for each device, learned from the events before `cutoff`."""
     history = materialize(_browsing_history(events.where(F.col("time_stamp") < midnight(cutoff))))
@@ -90,9 +100,8 @@ def recommend_products(events: DataFrame, cutoff: date, count: int = 10) -> Data
         "device_id", "neighbour AS product_id", "affinity / history_size AS affinity", "share", "place", "false AS seen"
     )
     # Among as many popular products as a device has seen plus `count`, at least `count` are new to it.
-    devices = history.select("device_id", "history_size").distinct()
-    places = devices.selectExpr("device_id", f"explode(sequence(1, history_size + {count})) AS place")
-    popular = lookup_join(places, popularity, ["place"], "inner")
+    devices = history.selectExpr("device_id", f"history_size + {count} AS last_place").distinct()
+    popular = lookup_join(_places_up_to_last(devices), popularity, ["place"], "inner")
 
     best_first = Window.partitionBy("device_id").orderBy(F.desc("score"), "place")
     return (

@@ -5,13 +5,11 @@ classified where they are, without a shuffle or any state. For a null or empty a
 and flags are false. Rare agents are the job of `agent_rules`.
 """
 
-from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartwake.functions.sql_text import first_case, quote, record
+from cartwake.functions.sql_text import constant_map, first_case, quote
 
 
 class Browser(NamedTuple):
@@ -53,7 +51,7 @@ SYSTEMS = (
 # Windows sends its kernel's version, not the release's name.
 WINDOWS_RELEASES = {"10.0": "10", "6.3": "8.1", "6.2": "8", "6.1": "7", "6.0": "Vista", "5.1": "XP"}
 APPLE_DEVICES = {"iPhone": "iPhone", "iPad": "iPad", "Macintosh": "Mac"}
-CRAWLER_SUFFIXES = ("bot", "spider", "crawler")
+CRAWLER_ENDINGS = ("bot/", "spider/", "crawler/")
 UNKNOWN = "Other"
 
 BROWSER = ("browser_family", "browser_version")
@@ -62,91 +60,93 @@ DEVICE = ("device_family", "device_brand", "device_model")
 FLAGS = ("is_mobile", "is_tablet", "is_touch_capable", "is_pc", "is_bot")
 ATTRIBUTES = (*BROWSER, *SYSTEM, *DEVICE, *FLAGS)
 
-_CRAWLER_NAME = f"(?<![A-Za-z])([A-Za-z]*(?i:{'|'.join(CRAWLER_SUFFIXES)}))/"
+_CRAWLER_TOKEN = f"(?<![A-Za-z])([A-Za-z]++/)(?<=(?i:{'|'.join(CRAWLER_ENDINGS)}))"
 _BROWSER_VERSION = r"^([0-9]+(?:\.[0-9]+){0,2})"
 _SYSTEM_VERSION = "^ ([0-9]+(?:[._][0-9]+){0,2})"
-_ANDROID_MODEL = r"(?s); (.*?)(?: Build/|[;)]|\z)"
+_ANDROID_MODEL = r"Linux; Android(?s:.*?; (.*?))(?: Build/|[;)]|\z)"
 _IS_PRESENT = "user_agent <> ''"
 
 
-def _has(token: str) -> str:
-    return f"contains(user_agent, {quote(token)})"
+def _has(token: str, column: str = "_bytes") -> str:
+    # Spark searches bytes several times faster than text.
+    return f"contains({column}, binary({quote(token)}))"
 
 
-def _after(token: str, pattern: str) -> str:
-    """SQL for the pattern's group in what follows the first occurrence of `token`, which is SQL too."""
-    return f"regexp_extract(substr(user_agent, instr(user_agent, {token}) + length({token})), {quote(pattern)})"
+def _extract(pattern: str, text: str = "user_agent") -> str:
+    return f"regexp_extract({text}, {quote(pattern)})"
 
 
-def _crawler_name() -> str:
-    """SQL for the first crawler token's letters, else null."""
-    # Few agents have even a suffix's last two letters before a slash, and that test is far cheaper than the pattern.
-    cases = (str.lower, str.upper)
-    endings = {f"{one(word[-2])}{other(word[-1])}/" for word, one, other in product(CRAWLER_SUFFIXES, cases, cases)}
-    name = f"nullif(regexp_extract(user_agent, {quote(_CRAWLER_NAME)}), '')"
-    return f"if({' OR '.join(map(_has, sorted(endings)))}, {name}, NULL)"
+def _version_after(token: str, pattern: str) -> str:
+    """SQL for the version that follows the first occurrence of the column `token`; empty if none does."""
+    token_end = f"octet_length(substring_index(user_agent, {token}, 1)) + octet_length({token})"
+    return f"if({_IS_PRESENT}, coalesce({_extract(pattern, f'string(substr(_bytes, {token_end} + 1))')}, ''), NULL)"
 
 
-def _matching_rules() -> dict[str, str]:
-    browsers = [
-        (
-            " AND ".join(_has(token) for token in (rule.token, rule.second_token) if token),
-            record(token=rule.token, family=rule.family, mobile_family=rule.mobile_family or rule.family),
-        )
+def _basics() -> dict[str, str]:
+    return {
+        "user_agent_id": "md5(nullif(user_agent, ''))",
+        "is_bot": f"({' OR '.join(_has(ending, '_lower_bytes') for ending in CRAWLER_ENDINGS)}) IS TRUE",
+        "_says_mobile": _has("Mobile"),
+    }
+
+
+def _browser() -> dict[str, str]:
+    tokens = [
+        (" AND ".join(_has(token) for token in (rule.token, rule.second_token) if token), quote(rule.token))
         for rule in BROWSERS
     ]
-    systems = [
-        (
-            " OR ".join(_has(token) for token in rule.tokens),
-            record(family=rule.family, runs_on=rule.runs_on, version_after=rule.version_after),
-        )
-        for rule in SYSTEMS
+    families = constant_map({rule.token: rule.family for rule in BROWSERS})
+    mobile_families = constant_map({rule.token: rule.mobile_family or rule.family for rule in BROWSERS})
+    family = f"coalesce(if(_says_mobile, {mobile_families}, {families})[_token], {quote(UNKNOWN)})"
+    return {
+        "_token": first_case([("is_bot", _extract(_CRAWLER_TOKEN)), *tokens]),
+        "browser_family": first_case([("is_bot", "replace(_token, '/')"), (_IS_PRESENT, family)]),
+        "browser_version": _version_after("_token", _BROWSER_VERSION),
+    }
+
+
+def _system() -> dict[str, str]:
+    families = [(" OR ".join(map(_has, rule.tokens)), quote(rule.family)) for rule in SYSTEMS]
+    version_tokens = constant_map({rule.family: rule.version_after for rule in SYSTEMS if rule.version_after})
+    release = f"if(os_family = 'Windows', {constant_map(WINDOWS_RELEASES)}[_os_number], NULL)"
+    return {
+        "os_family": first_case([*families, (_IS_PRESENT, quote(UNKNOWN))]),
+        "_os_token": f"{version_tokens}[os_family]",
+        "_os_number": f"replace({_version_after('_os_token', _SYSTEM_VERSION)}, '_', '.')",
+        "os_version": f"coalesce({release}, _os_number)",
+    }
+
+
+def _device() -> dict[str, str]:
+    families = [
+        ("is_bot", "'Spider'"),
+        ("device_brand = 'Samsung'", "'Samsung ' || device_model"),
+        (_IS_PRESENT, f"coalesce(device_model, {quote(UNKNOWN)})"),
     ]
-    android_model = f"nullif({_after(quote('Linux; Android'), _ANDROID_MODEL)}, '')"
     return {
-        "_crawler": _crawler_name(),
-        "_browser": first_case(browsers),
-        "_system": first_case(systems),
         "_apple": first_case((_has(token), quote(model)) for token, model in APPLE_DEVICES.items()),
-        "_android": f"if({_has('Linux; Android')}, {android_model}, NULL)",
+        "_model": f"if(is_bot, '', coalesce(_apple, {_extract(_ANDROID_MODEL)}))",
+        "device_model": "nullif(_model, '')",
+        "device_brand": first_case([("_model = _apple", "'Apple'"), ("_model LIKE 'SM-%'", "'Samsung'")]),
+        "device_family": first_case(families),
     }
 
 
-def _attributes() -> dict[str, str]:
-    """SQL for each attribute, in terms of the `_matching_rules` and of the attributes before it."""
-    unknown, no_version = f"if({_IS_PRESENT}, '{UNKNOWN}', NULL)", f"if({_IS_PRESENT}, '', NULL)"
-    browser = f"if({_has('Mobile')}, _browser.mobile_family, _browser.family)"
-    browser_token = "coalesce(_crawler || '/', _browser.token)"
-    releases = ", ".join(quote(text) for pair in WINDOWS_RELEASES.items() for text in pair)
-    tablet = f"CASE os_family WHEN 'iOS' THEN {_has('iPad')} WHEN 'Android' THEN NOT {_has('Mobile')} END"
+def _flags() -> dict[str, str]:
+    def runs_on(kind: str) -> str:
+        return f"(os_family IN ({', '.join(quote(rule.family) for rule in SYSTEMS if rule.runs_on == kind)})) IS TRUE"
+
+    tablet = f"CASE os_family WHEN 'iOS' THEN {_has('iPad')} WHEN 'Android' THEN NOT _says_mobile END"
     classes = ((f"is_{name}", quote(name)) for name in ("bot", "tablet", "mobile", "pc"))
     return {
-        "user_agent_id": "md5(nullif(user_agent, ''))",
-        "is_bot": "_crawler IS NOT NULL",
-        "browser_family": f"coalesce(_crawler, {browser}, {unknown})",
-        "browser_version": f"coalesce({_after(browser_token, _BROWSER_VERSION)}, {no_version})",
-        "os_family": f"coalesce(_system.family, {unknown})",
-        "_number": f"replace({_after('_system.version_after', _SYSTEM_VERSION)}, '_', '.')",
-        "os_version": f"coalesce(if(os_family = 'Windows', map({releases})[_number], NULL), _number, {no_version})",
-        "device_model": "if(is_bot, NULL, coalesce(_apple, _android))",
-        "device_brand": first_case([("device_model = _apple", "'Apple'"), ("device_model LIKE 'SM-%'", "'Samsung'")]),
-        "device_family": first_case(
-            [("is_bot", "'Spider'"), ("device_brand = 'Samsung'", "'Samsung ' || device_model")],
-            otherwise=f"coalesce(device_model, {unknown})",
-        ),
         "is_tablet": f"{tablet} IS TRUE",
-        "is_mobile": "_system.runs_on <=> 'handheld' AND NOT is_tablet",
+        "is_mobile": f"{runs_on('handheld')} AND NOT is_tablet",
         "is_touch_capable": f"is_mobile OR is_tablet OR {_has('Touch')} IS TRUE",
-        "is_pc": "_system.runs_on <=> 'desktop' AND NOT is_bot",
+        "is_pc": f"{runs_on('desktop')} AND NOT is_bot",
         "device_class": first_case(classes, otherwise="'other'"),
     }
 
 
-def is_bot() -> Column:
-    """Whether `user_agent` names itself as a bot, spider or crawler; never null."""
-    return F.expr(_crawler_name()).isNotNull()
-
-
 def with_agent_attributes(rows: DataFrame) -> DataFrame:
     """Add, for `user_agent`, its MD5 `user_agent_id`, the twelve `ATTRIBUTES` and a `device_class`.
 
@@ -154,8 +154,9 @@ def with_agent_attributes(rows: DataFrame) -> DataFrame:
     own name and its device is `Spider`; it may also pose as a phone. The class is the first that holds
     of `bot`, `tablet`, `mobile` and `pc`, else `other`. Only the columns that are used get computed.
     """
-    described = rows
-    for step in (_matching_rules(), _attributes()):
+    described = rows.selectExpr("*", "binary(user_agent) AS _bytes", "binary(lower(user_agent)) AS _lower_bytes")
+    # Each step is SQL for some columns, in terms of the columns before them.
+    for step in (_basics() | _system(), _browser() | _device() | _flags()):
         described = described.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
     return described.select(*rows.columns, "user_agent_id", *ATTRIBUTES, "device_class")
 

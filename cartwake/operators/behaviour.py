@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.money import total_money
 from cartwake.functions.text import search_term, to_integer, url_host
 from cartwake.functions.time import DAY, HOUR, MINUTE, WEEK, period_number
-from cartwake.operators.agents import is_bot
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.events import count_events_and_devices, has_cart, is_order, is_view, once_per_event
 from cartwake.operators.joins import asof_join, lookup_join
 from cartwake.operators.orders import order_lines, revenue_by
@@ -137,9 +137,9 @@ def burst_traffic(events: DataFrame, min_rate: int = 20) -> DataFrame:
     own_hour = period_number(time, HOUR)
     last_minute = Window.partitionBy("device_id", "hour").orderBy(time).rangeBetween(1 - MINUTE, 0)
     return (
-        once_per_event(events.where("device_id IS NOT NULL"), "device_id", time, is_bot().alias("bot"))
+        once_per_event(with_agent_attributes(events.where("device_id IS NOT NULL")), "device_id", time, "is_bot")
         .groupBy("device_id", time)
-        .agg(F.count("*").alias("events"), F.max("bot").alias("bot"))
+        .agg(F.count("*").alias("events"), F.max("is_bot").alias("bot"))
         .withColumn("hour", F.explode(F.sequence(own_hour, period_number(time + (MINUTE - 1), HOUR))))
         .withColumn("rate", F.sum("events").over(last_minute))
         .where(F.col("hour") == own_hour)

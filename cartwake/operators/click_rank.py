@@ -22,15 +22,21 @@ from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
 _STEPS_PER_CYCLE = 8
+_HUB_LINKS = 250_000
 
 
-def _advance(state: DataFrame, links: DataFrame) -> DataFrame:
+def _advance(state: DataFrame, links: DataFrame, *, has_hub: bool) -> DataFrame:
     """Add the residuals `r1`, `r2`, ... of the next steps. A node's `own` link carries its earlier columns."""
     kept = ["x", "r0"]
     for step in range(_STEPS_PER_CYCLE):
         carried = (F.expr(f"sum(own * {name}) AS {name}") for name in kept)
-        flows = lookup_join(links, state, ["node"], "inner").groupBy(F.col("target").alias("node"))
-        state = flows.agg(*carried, F.expr(f"sum(share * r{step}) AS r{step + 1}"))
+        if has_hub:
+            flows = lookup_join(links, state, ["node"], "inner")
+        else:
+            # This join reuses the last step's shuffle, but it could not split a hub's links over tasks.
+            flows = links.join(state.hint("shuffle_hash"), "node")
+        arriving = F.expr(f"sum(share * r{step}) AS r{step + 1}")
+        state = flows.groupBy(F.col("target").alias("node")).agg(*carried, arriving)
         kept.append(f"r{step + 1}")
     return state
 
@@ -63,13 +69,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         )
     )
 
+    has_hub = not links.groupBy("node").count().where(F.col("count") > _HUB_LINKS).isEmpty()
+
     steps = range(_STEPS_PER_CYCLE + 1)
     last, last_only = steps[-1], np.eye(len(steps))[-1]
     products = ", ".join(f"sum(r{i} * r{j})" for i, j in combinations_with_replacement(steps, 2))
     state = links.where("own = 1").selectExpr("node", "0D AS x", "1D AS r0")
     extrapolate, previous_mass = True, float("inf")
     while True:
-        cycle = materialize(_advance(state, links))
+        cycle = materialize(_advance(state, links, has_hub=has_hub))
         worst, mass, total, upper_triangle = cycle.selectExpr(
             f"max(abs(r{last}))",
             f"sum(abs(r{last}))",

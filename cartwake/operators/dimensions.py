@@ -42,4 +42,4 @@ def customer_dim(events: DataFrame) -> DataFrame:
 
 def enrich_events(events: DataFrame, names: Dimension, places: RangeIndex) -> DataFrame:
     """Add the product's name, the agent's attributes and the location. No row is lost or multiplied."""
-    return with_agent_attributes(names.attach(places.locate(events)))
+    return names.attach(places.locate(with_agent_attributes(events)))

@@ -6,17 +6,17 @@ So an outer range doesn't resume after an inner one, and among equal starts the
 A bare `between` would make Spark compare every address with every range. Instead the ranges are
 made disjoint and listed under each bucket of the number line that they touch, which turns the lookup
 into an equi-join. Disjoint ranges give at most one extra row per bucket, however wide they are.
+Buckets are narrow where ranges crowd, so an address meets only a few.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.addresses import address_hex, address_long, decimal_to_hex, hex_to_long
-from cartwake.functions.sql_text import quote
-from cartwake.functions.text import empty_to_null, strip
+from cartwake.functions.addresses import address_hex, address_long
+from cartwake.functions.text import empty_to_null
 from cartwake.operators.events import count_events
 from cartwake.operators.joins import Dimension, Size, measure
 from cartwake.session import materialize
@@ -26,99 +26,22 @@ COORDINATES = ("latitude", "longitude")
 PLACE = ("country", "region", "city")
 LOCATION = (*PLACE, *COORDINATES)
 
-_IPV4_BUCKET_BITS = 14
-_RANGES_PER_BUCKET = 32
-_MAX_BUCKETS = 2**16
 _ZONES = 256
+_RANGES_PER_BUCKET = 8
 
-_NOT_BLANK = r"line RLIKE r'\P{IsWhite_Space}'"
-_CSV_CELL = '("(?:[^"]++|"")*+"|[^,"]*+)'
-_DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+# The IPv4 space is cut into this many blocks of equal size, and crowded blocks into buckets.
+_BLOCKS = 2**16
+_BLOCK_SIZE = 2**32 // _BLOCKS
 
+_MAX_BORDERS = 2**16
 
-def listed_addresses(lines: DataFrame) -> DataFrame:
-    """Replace the column `line` by its stripped text `ip`. Blank lines go; repeats stay."""
-    return lines.where(_NOT_BLANK).withColumn("ip", strip("line")).drop("line")
 
-
-def number_addresses(rows: DataFrame) -> DataFrame:
-    """Add `ip_version`, `ip_hex` and, below 2^32, `ip_number`. An invalid `ip` gets three nulls."""
-    version = F.expr("CASE WHEN ip_hex IS NULL THEN NULL WHEN contains(ip, ':') THEN 6 ELSE 4 END AS ip_version")
-    number = hex_to_long("ip_hex", below=2**32).alias("ip_number")
-    return rows.withColumn("ip_hex", address_hex("ip")).select(*rows.columns, version, "ip_hex", number)
-
-
-def parse_range_lines(lines: DataFrame) -> DataFrame:
-    """Read the lines of a range CSV whose bounds may have 128 bits. Blank lines go.
-
-    A line `is_valid` if it has eight cells, the first two being bounds in order. These become
-    `from_hex` and `to_hex`. An invalid line keeps its text and has no values. Spark's CSV reader is
-    no use here, as it repairs bad quoting silently and has no type for the bounds.
-    """
-    columns = ("from_hex", "to_hex", *NAMES, *COORDINATES)
-    well_formed = quote(rf"^(?:{_CSV_CELL},){{{len(columns)}}}\z")
-    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    cells = f"transform(regexp_extract_all(line || ',', {quote(_CSV_CELL + ',')}), cell -> {unquoted})"
-
-    def coordinate(name: str) -> Column:
-        number = f"try_cast({name} AS DOUBLE)"
-        return F.expr(f"if({name} RLIKE {quote(_DECIMAL_NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
-
-    return (
-        lines.where(_NOT_BLANK)
-        .selectExpr("*", f"if(line || ',' RLIKE {well_formed}, {cells}, NULL) AS cells")
-        .selectExpr(*lines.columns, *(f"nullif(cells[{place}], '') AS {name}" for place, name in enumerate(columns)))
-        .withColumns({n: decimal_to_hex(n) for n in columns[:2]} | {n: coordinate(n) for n in COORDINATES})
-        .selectExpr("*", "(from_hex <= to_hex) IS TRUE AS is_valid")
-        .selectExpr(*lines.columns, "is_valid", *(f"if(is_valid, {name}, NULL) AS {name}" for name in columns))
-    )
-
-
-@dataclass(frozen=True)
-class _Buckets:
-    """A cut of the number line into `count` buckets; `of` never falls as the number rises."""
-
-    count: int
-    of: Callable[[Column], Column]
-
-
-def _equal_ipv4_buckets() -> _Buckets:
-    """Equal parts of the IPv4 space. Numbers outside it share the outermost buckets."""
-    count = 2 ** (32 - _IPV4_BUCKET_BITS)
-
-    def bucket_of(number: Column) -> Column:
-        return F.least(F.shiftright(F.greatest(number, F.lit(0)), _IPV4_BUCKET_BITS), F.lit(count - 1))
-
-    return _Buckets(count, bucket_of)
-
-
-def _balanced_buckets(ranges: DataFrame, size: Size) -> _Buckets:
-    """Buckets with about equally many ranges, since IPv6 ranges crowd into slivers of their space.
-
-    The borders are a bounded pseudo-random choice of the starts; they affect speed, never results.
-    """
-    wanted = min(size.rows // _RANGES_PER_BUCKET + 1, _MAX_BUCKETS)
-    chosen = ranges.select("_start").orderBy(F.xxhash64("_start")).limit(wanted)
-    borders = sorted({row[0] for row in chosen.collect()}) or ["0" * 32]
-    table = F.split(F.lit(",".join(borders)), ",")
-    strides = F.lit([2**power for power in reversed(range(len(borders).bit_length()))])
-
-    def borders_up_to(number: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(table, passed + stride) <= number, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return _Buckets(len(borders) + 1, borders_up_to)
-
-
-def _with_next_start(ranges: DataFrame, buckets: _Buckets, ties: Sequence[str]) -> DataFrame:
+def _with_next_start(ranges: DataFrame, zone: Column, ties: Sequence[str]) -> DataFrame:
     """Keep the least range by `ties` of each `_start`, and add the next greater start as `_next`.
 
-    Zones of the number line are sorted apart. Each zone's first start is lent to the zones before it,
-    so the last range of a zone finds its successor without a global sort.
+    Each `zone` of the number line, counted from 0, is sorted apart. Its first start is lent to the zones
+    before it, so the last range of a zone finds its successor without a global sort.
     """
-    zone = F.floor(buckets.of(F.col("_start")) * _ZONES / buckets.count)
     zoned = ranges.withColumns({"_zone": zone, "_own": F.lit(True)})
     lent = (
         zoned.groupBy("_zone")
@@ -134,71 +57,125 @@ def _with_next_start(ranges: DataFrame, buckets: _Buckets, ties: Sequence[str])
     )
 
 
+def _round_down(number: Column | str, step: Column | int) -> Column:
+    """The multiple of `step` at or below a number. Numbers outside the IPv4 space count as its nearer end."""
+    within = F.least(F.greatest(number, F.lit(0)), F.lit(2**32 - 1))
+    return within - within % step
+
+
 def disjoint_ranges(ranges: DataFrame, *, include_start: bool = True) -> DataFrame:
     """One range per start, cut off below the next start. Null and reversed bounds are ignored.
 
     Without `include_start`, each range begins one address later, and the range before may reach that far.
     """
-    skipped = int(not include_start)
+    skipped, zone_size = int(not include_start), 2**32 // _ZONES
     usable = ranges.where("ip_from <= ip_to").withColumnRenamed("ip_from", "_start")
-    clipped = _with_next_start(usable, _equal_ipv4_buckets(), ("ip_to", *NAMES, *COORDINATES)).selectExpr(
+    zone = F.floor(_round_down("_start", zone_size) / zone_size)
+    clipped = _with_next_start(usable, zone, ("ip_to", *NAMES, *COORDINATES)).selectExpr(
         f"_start + {skipped} AS ip_from", f"least(ip_to, _next - {1 - skipped}) AS ip_to", *NAMES, *COORDINATES
     )
     return clipped.where("ip_from <= ip_to")
 
 
+def _bucket_widths(ranges: DataFrame) -> DataFrame:
+    """The `_width` of the buckets of each crowded `_block`: the power of two that leaves few ranges to each."""
+    halvings = f"int(ceil(log2(count / {_RANGES_PER_BUCKET})))"
+    return (
+        ranges.groupBy(_round_down("ip_from", _BLOCK_SIZE).alias("_block"))
+        .count()
+        .where(F.col("count") > _RANGES_PER_BUCKET)
+        .selectExpr("_block", f"greatest(shiftright({_BLOCK_SIZE}L, {halvings}), 1) AS _width")
+    )
+
+
+def _rank_among(borders: Sequence[str], number: str) -> Column:
+    """How many of the sorted `borders` are not above the column `number`, by binary search."""
+    table = F.split(F.lit(",".join(borders)), ",")
+    strides = F.lit([2**power for power in reversed(range(len(borders).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(table, passed + stride) <= F.col(number), passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _entries(bucketed: DataFrame, bounds: Sequence[str], ranges: Size, buckets: int) -> Dimension:
+    place = [empty_to_null(f"{name}_name").alias(name) for name in PLACE]
+    rows = bucketed.select("_bucket", *bounds, *place, *COORDINATES)
+    return Dimension(rows, "_bucket", ranges.total_bytes + buckets * ranges.widest_row_bytes)
+
+
 @dataclass(frozen=True)
 class RangeIndex:
-    """Ranges prepared for lookups. Build one with `of_ranges` or `of_hex_ranges`."""
+    """Ranges prepared for lookups. Build one with `of_ranges` or `of_hex_ranges`.
+
+    `in_buckets` adds the `_number` and `_bucket` of each row's `ip`, and `covers` picks its range among the `entries`.
+    """
 
     entries: Dimension
-    buckets: _Buckets
-    number: Column
+    in_buckets: Callable[[DataFrame], DataFrame]
     covers: Column
 
     @classmethod
     def of_ranges(cls, ranges: DataFrame, *, include_start: bool = True) -> "RangeIndex":
         """Index the `disjoint_ranges` of a table with the 64-bit bounds `ip_from` and `ip_to`."""
-        buckets = _equal_ipv4_buckets()
-        disjoint = disjoint_ranges(ranges, include_start=include_start).toDF("_start", "_end", *NAMES, *COORDINATES)
-        return cls(
-            _entries(disjoint, ("_start", "_end"), F.col("_end"), buckets, measure(ranges)),
-            buckets,
-            number=address_long("ip"),
-            covers=F.expr("_number BETWEEN _start AND _end"),
+        # There are never more than `_BLOCKS` widths.
+        widths = F.broadcast(_bucket_widths(ranges))
+        width = F.coalesce("_width", F.lit(_BLOCK_SIZE))
+
+        def multiples(low: Column | str, high: Column | str, step: Column) -> Column:
+            return F.explode(F.sequence(_round_down(low, step), _round_down(high, step), step))
+
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            numbered = rows.withColumn("_number", address_long("ip"))
+            in_blocks = numbered.withColumn("_block", _round_down("_number", _BLOCK_SIZE))
+            return in_blocks.join(widths, "_block", "left").withColumn("_bucket", _round_down("_number", width))
+
+        within_block = F.greatest("_start", "_block"), F.least("_end", F.col("_block") + (_BLOCK_SIZE - 1))
+        bucketed = (
+            disjoint_ranges(ranges, include_start=include_start)
+            .withColumnsRenamed({"ip_from": "_start", "ip_to": "_end"})
+            .withColumn("_block", multiples("_start", "_end", F.lit(_BLOCK_SIZE)))
+            .join(widths, "_block", "left")
+            .withColumn("_bucket", multiples(*within_block, width))
         )
+        size = measure(ranges)
+        entries = _entries(bucketed, ("_start", "_end"), size, buckets=_BLOCKS + 2 * size.rows // _RANGES_PER_BUCKET)
+        return cls(entries, in_buckets, covers=F.expr("_number BETWEEN _start AND _end"))
 
     @classmethod
     def of_hex_ranges(cls, ranges: DataFrame) -> "RangeIndex":
-        """Index the valid rows of `parse_range_lines`. The lowest `line_no` wins among equal ranges."""
+        """Index the valid rows of `parse_range_lines`. The lowest `line_no` wins among equal ranges.
+
+        IPv6 ranges crowd into slivers of their space, so here the buckets' borders are a bounded,
+        pseudo-random choice of the starts. They affect speed, never results.
+        """
         bounds = ranges.selectExpr("from_hex AS _start", "to_hex AS _end", "line_no", *NAMES, *COORDINATES)
         usable = materialize(bounds).where("_start IS NOT NULL")
         size = measure(usable)
-        buckets = _balanced_buckets(usable, size)
-        ordered = _with_next_start(usable, buckets, ("_end", "line_no"))
-        return cls(
-            _entries(ordered, ("_start", "_end", "_next"), F.least("_end", "_next"), buckets, size),
-            buckets,
-            number=address_hex("ip"),
-            covers=F.expr("_number BETWEEN _start AND _end AND (_next IS NULL OR _number < _next)"),
+        wanted = min(size.rows // _RANGES_PER_BUCKET + 1, _MAX_BORDERS)
+        chosen = usable.select("_start").orderBy(F.xxhash64("_start")).take(wanted)
+        borders = sorted({"0" * 32, *(row[0] for row in chosen)})
+
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_number", address_hex("ip")).withColumn("_bucket", _rank_among(borders, "_number"))
+
+        ranked = usable.withColumn("_first", _rank_among(borders, "_start"))
+        bucketed = (
+            _with_next_start(ranked, F.floor(F.col("_first") * _ZONES / len(borders)), ("_end", "line_no"))
+            .withColumn("_reach", F.least("_end", "_next"))
+            .withColumn("_bucket", F.explode(F.sequence("_first", _rank_among(borders, "_reach"))))
         )
+        covers = F.expr("_number BETWEEN _start AND _end AND (_next IS NULL OR _number < _next)")
+        return cls(_entries(bucketed, ("_start", "_end", "_next"), size, len(borders)), in_buckets, covers)
 
     def materialized(self) -> "RangeIndex":
-        """The same index, computed once, for jobs that look up in it many times."""
-        entries = Dimension(materialize(self.entries.rows), self.entries.key, self.entries.size_bytes)
-        return RangeIndex(entries, self.buckets, self.number, self.covers)
+        """The same index with its entries computed once, for jobs that look up in it many times."""
+        return replace(self, entries=replace(self.entries, rows=materialize(self.entries.rows)))
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `LOCATION` columns for `ip`. Invalid and unmatched addresses keep their row."""
-        numbered = rows.withColumn("_number", self.number).withColumn("_bucket", self.buckets.of(F.col("_number")))
-        return self.entries.attach(numbered, self.covers).select(*rows.columns, *LOCATION)
-
-
-def _entries(ranges: DataFrame, bounds: Sequence[str], reach: Column, buckets: _Buckets, source: Size) -> Dimension:
-    touched = F.explode(F.sequence(buckets.of(F.col("_start")), buckets.of(reach)))
-    place = [empty_to_null(f"{name}_name").alias(name) for name in PLACE]
-    rows = ranges.select(touched.alias("_bucket"), *bounds, *place, *COORDINATES)
-    return Dimension(rows, "_bucket", source.total_bytes + buckets.count * source.widest_row_bytes)
+        return self.entries.attach(self.in_buckets(rows), self.covers).select(*rows.columns, *LOCATION)
 
 
 def address_counts(events: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators.geo import RangeIndex, listed_addresses, parse_range_lines
+from cartwake.operators.address_files import listed_addresses, parse_range_lines
+from cartwake.operators.geo import RangeIndex
 from cartwake.session import materialize, run_together
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Table

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake import schemas
 from cartwake.operators.catalog import product_names
+from cartwake.operators.daily_files import by_day, once_by_day, take_census
 from cartwake.operators.dimensions import enrich_events
-from cartwake.operators.events import count_events, has_time, timed_events
+from cartwake.operators.events import has_time, timed_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.pruning import near
 from cartwake.plans.checks import ReconciliationError
@@ -27,10 +28,14 @@ _EVENT_ID_BLOCK = 2**24
 type Shape = Callable[[DataFrame], DataFrame]
 
 
+def _shaped(events: DataFrame, shape: Shape | None) -> DataFrame:
+    timed = timed_events(events)
+    return shape(timed) if shape else timed
+
+
 def silver_rows(events: DataFrame, shape: Shape | None = None) -> DataFrame:
     """Each event with a usable time once, cleaned and typed. Only what `shape` keeps is shuffled."""
-    timed = timed_events(events)
-    return (shape(timed) if shape else timed).distinct()
+    return _shaped(events, shape).distinct()
 
 
 def untimed_rows(events: DataFrame) -> DataFrame:
@@ -55,22 +60,15 @@ def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None) -> i
 
     Silver stays as it was unless kept and quarantined events add up to Bronze's distinct ones.
     """
-    counts = run_together(
-        lake.spark,
-        {
-            "distinct": lambda: count_events(bronze).first()["events"],
-            "set_aside": lambda: lake[QUARANTINE].replace(untimed_rows(bronze)),
-        },
-    )
+    first = {"census": lambda: take_census(bronze), "set_aside": lambda: lake[QUARANTINE].replace(untimed_rows(bronze))}
+    census, set_aside = run_together(lake.spark, first).values()
 
     def check(silver: Draft) -> None:
-        if silver.rows + counts["set_aside"] != counts["distinct"]:
-            raise ReconciliationError(
-                f"{silver.rows} kept and {counts['set_aside']} quarantined events, but Bronze has {counts['distinct']}"
-            )
+        if silver.rows + set_aside != census.events:
+            raise ReconciliationError(f"{silver.rows} kept and {set_aside} set aside, but Bronze has {census.events}")
 
-    kept = lake[SILVER].replace(silver_rows(bronze, shape), check)
-    log.info("Silver rebuilt: %d events kept, %d quarantined", kept, counts["set_aside"])
+    kept = lake[SILVER].replace(once_by_day(_shaped(bronze, shape), census), check)
+    log.info("Silver rebuilt: %d events kept, %d quarantined", kept, set_aside)
     return kept
 
 
@@ -80,7 +78,8 @@ def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape],
     def add_to(table: Table, rows_of: Shape) -> int:
         def unknown(events: DataFrame) -> DataFrame:
             rows = rows_of(events.to(schemas.BRONZE))
-            return without_known_ids(rows, table.read()) if table.exists() else rows
+            rows = without_known_ids(rows, table.read()) if table.exists() else rows
+            return by_day(rows) if "event_day" in rows.columns else rows
 
         added = add(table, unknown)
         table.compact()

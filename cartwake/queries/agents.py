@@ -64,4 +64,6 @@ USER_AGENT_DIM_SQL = f"SELECT {AGENT_RECORD}, events FROM ({_AGENTS}) WHERE user
 
 def ua_long_tail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty agent classified by the full rule set: rare browsers, in-app views, systems and handsets."""
-    return classify_agents(_distinct_agents(spark, data_dir).where("user_agent <> ''"))
+    present = _distinct_agents(spark, data_dir).where("user_agent <> ''")
+    # Agents are few bytes but much work, so Spark would give them too few tasks.
+    return classify_agents(present.repartition(spark.sparkContext.defaultParallelism))

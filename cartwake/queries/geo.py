@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import geo
+from cartwake.operators.address_files import listed_addresses, number_addresses, parse_range_lines
 from cartwake.plans.locate import load_range_lines
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import RANGES, located, numbered, stripped
@@ -43,12 +44,12 @@ def _range_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wide_places(spark: SparkSession, data_dir: str) -> geo.RangeIndex:
-    return geo.RangeIndex.of_hex_ranges(geo.parse_range_lines(_range_lines(spark, data_dir)))
+    return geo.RangeIndex.of_hex_ranges(parse_range_lines(_range_lines(spark, data_dir)))
 
 
 def ip_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of an address list: its non-blank lines, stripped."""
-    return geo.listed_addresses(read_input(spark, data_dir, "ip_list"))
+    return listed_addresses(read_input(spark, data_dir, "ip_list"))
 
 
 IP_LIST_SCAN_SQL = f"WITH {_LISTED} SELECT * FROM listed"
@@ -56,7 +57,7 @@ IP_LIST_SCAN_SQL = f"WITH {_LISTED} SELECT * FROM listed"
 
 def ip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed address validated and turned into its number."""
-    return geo.number_addresses(geo.listed_addresses(spread(read_input(spark, data_dir, "ip_list"))))
+    return number_addresses(listed_addresses(spread(read_input(spark, data_dir, "ip_list"))))
 
 
 IP_TO_NUMBER_SQL = f"""

@@ -84,7 +84,6 @@ def _event(integer: DataType) -> dict[str, DataType]:
 
 # Integers have 32 bits on the wire, so a time in milliseconds is refused; stored tables have 64.
 EVENT = _struct(_event(INT))
-STORED_EVENT = _struct(_event(LONG))
 EVENT_FIELDS = tuple(EVENT.fieldNames())
 
 # What identifies a message, an order, and a row of daily revenue.

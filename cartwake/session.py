@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The JVM never optimises a longer method. Beyond this size Spark generates several small ones instead.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The jobs also run on any other session."""
@@ -18,6 +21,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column expression triples planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **SMALL_METHODS,
             **(settings or {}),
         }
     )

@@ -170,7 +170,8 @@ class Table:
             details = self._details(recent)
             rows = self._scan(details, recent)
             rows = _latest_per_key(rows, details.layout) if details.layout.key else rows
-            self._store(rows.hint("rebalance"), self._writes.draft(recent[0].first, recent[-1].last), details)
+            draft = self._writes.draft(recent[0].first, recent[-1].last)
+            self._store(rows.hint("rebalance", *details.layout.partition_by), draft, details)
 
     def _details(self, writes: Sequence[Write]) -> _Details:
         if not writes:
@@ -189,9 +190,7 @@ class Table:
 
     def _store(self, rows: DataFrame, draft: Write, details: _Details, before_publishing: Hook | None = None) -> int:
         layout, written = details.layout, Observation()
-        # Rebalancing gives each partition a few large files, and splits a partition that is too big for one task.
-        arranged = rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
-        writer = arranged.observe(written, F.count("*").alias("rows")).write.options(**layout.options)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**layout.options)
         writer.save(self._writes.path(draft), layout.file_format, "append", list(layout.partition_by))
         count = written.get["rows"]
         if before_publishing is not None:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.operators.catalog import product_names
+from cartwake.operators.daily_files import by_day
 from cartwake.operators.dimensions import enrich_events
 from cartwake.operators.events import has_time, timed_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.messages import parse_fields, quarantine_records
 from cartwake.schemas import EVENT_FIELDS
-from cartwake.session import cached, run_together
+from cartwake.session import cached, materialize, run_together
 from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark
@@ -38,7 +39,7 @@ def start_enrichment(
     `catalog` is read anew for each batch, so names appear as soon as they are crawled. The ranges are
     indexed once. Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
     """
-    places = RangeIndex.of_ranges(ranges).materialized()
+    places = RangeIndex.of_ranges(materialize(ranges)).materialized()
     silver, quarantine = lake["live_silver_events"], lake["live_quarantined_messages"]
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
 
@@ -47,7 +48,7 @@ def start_enrichment(
 
         def keep() -> int:
             events = timed_events(parsed.drop("payload"))
-            return silver.append(enrich_events(events, product_names(catalog()), places), mark)
+            return silver.append(by_day(enrich_events(events, product_names(catalog()), places)), mark)
 
         def set_aside() -> int:
             return quarantine.append(quarantine_records(parsed.where(~has_time())), mark)

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwake.session import configured
+from cartwake.session import SMALL_METHODS, configured
 from cartwake.sources.files import Folder
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark
@@ -28,7 +28,7 @@ _STATE_ON_DISK = {
 
 def _start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with configured(lake.spark, _STATE_ON_DISK):
+    with configured(lake.spark, _STATE_ON_DISK | SMALL_METHODS):
         return writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint(name))
 
 

@@ -12,6 +12,7 @@ from tests.building import frame
 WINDOWS = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) Chrome/120.0.1.9 Safari/537.36"
 IPHONE = "Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) AppleWebKit/605.1.15"
 ANDROID = "Mozilla/5.0 (Linux; Android 13; {}) Chrome/119.0.3 {}Safari/537.36"
+WEB_VIEW = ANDROID.format("Redmi 9; wv", "Mobile ")
 NO_DEVICE = ("Other", None, None)
 PHONE, TABLET = {"is_mobile", "is_touch_capable"}, {"is_tablet", "is_touch_capable"}
 
@@ -47,7 +48,7 @@ RARE = {
     f"{IPHONE} Mobile/15E148 Instagram 312.1.0.34": ("Instagram", "312.1.0", "in_app", "iOS", "Apple", "mobile"),
     f"{WINDOWS} Vivaldi/6.5": ("Vivaldi", "6.5", "browser", "Windows", None, "pc"),
     "Mozilla/5.0 (Windows NT 6.1; Trident/7.0; rv:11.0) like Gecko": ("IE", "11.0", "browser", "Windows", None, "pc"),
-    ANDROID.format("Redmi 9; wv", "Mobile "): ("Chrome Mobile WebView", "119.0.3", "in_app", "Android", "Xiaomi", "mobile"),
+    WEB_VIEW: ("Chrome Mobile WebView", "119.0.3", "in_app", "Android", "Xiaomi", "mobile"),
     "Mozilla/5.0 (SMART-TV; Linux; Tizen 6.0)": ("Other", "", "other", "Tizen", None, "tv"),
     "CURL/8.4.0": ("CURL", "8.4.0", "library", "Other", None, "bot"),
     "?" * 5000: ("Other", "", "other", "Other", None, "other"),

@@ -106,7 +106,8 @@ def test_parsing_tells_whole_from_partial_and_malformed_messages(spark):
 
 def test_cleaning_works_from_the_inside_out(spark):
     cases = [
-        ({"ip": "", "order_id": 0, "is_paypal": False, "price": " "}, {"is_paypal": False, "order_id": 0, "price": " "}),
+        ({"order_id": 0, "is_paypal": False}, {"is_paypal": False, "order_id": 0}),
+        ({"ip": "", "price": " "}, {"price": " "}),
         ({"option": [None, {}, {"alloy": ""}, {"category id": "9"}]}, {"option": [{"category id": "9"}]}),
         ({"cart_products": [None, {"price": "", "option": [{}]}]}, {}),
         ({"cart_products": [{"amount": 0, "option": []}] * 2}, {"cart_products": [{"amount": 0}] * 2}),

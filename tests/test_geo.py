@@ -8,7 +8,8 @@ from random import Random
 import pytest
 
 from cartwake import schemas
-from cartwake.operators.geo import RangeIndex, parse_range_lines
+from cartwake.operators.address_files import parse_range_lines
+from cartwake.operators.geo import RangeIndex
 from cartwake.plans.locate import export_locations, load_range_lines
 from cartwake.session import configured
 from tests.building import frame
@@ -26,10 +27,10 @@ def random_ranges(bits: int) -> tuple[list[tuple], list[int]]:
     """Ranges of all widths, often nested or with equal starts, and the numbers at and beside their bounds."""
     random = Random(bits)
     starts = [random.getrandbits(random.randint(1, bits)) for _ in range(150)]
-    ranges = [
-        (start, min(start + random.getrandbits(random.randrange(bits)), 2**bits - 1), "C", "c", "r", f"{n:03}", 1.0, 2.0)
-        for n, start in enumerate(random.choices(starts, k=300))
-    ]
+    ranges = []
+    for number, start in enumerate(random.choices(starts, k=300)):
+        end = min(start + random.getrandbits(random.randrange(bits)), 2**bits - 1)
+        ranges.append((start, end, "code", "country", "region", f"city {number:03}", 1.0, 2.0))
     numbers = {bound + step for row in ranges for bound in row[:2] for step in (-1, 0, 1)}
     return ranges, [number for number in numbers if 0 <= number < 2**bits]
 

@@ -24,8 +24,6 @@ from cartwake.streaming.ingest import STAGING, ingest_batch
 from tests.building import NEW_YEAR, bronze, frame, item, order, stopped_at, timed, topic
 from tests.comparing import assert_matches_sql, bag
 
-JANUARY_1, JANUARY_2, JANUARY_3 = (date(2024, 1, day) for day in (1, 2, 3))
-
 
 def ids(table: Table) -> list[int]:
     return sorted(row.event_id for row in table.read().select("event_id").collect())
@@ -81,8 +79,8 @@ def test_restated_order_leaves_its_old_day_even_across_a_stop(spark, lake):
         revenue.apply(timed(spark, [restated, outdated]))
 
     assert [revenue.apply(timed(spark, [restated, outdated])) for _ in range(2)] == [3, 0]
-    expected = [(JANUARY_2, "EUR", 1, Decimal(5)), (JANUARY_3, "EUR", 1, Decimal(30)), (JANUARY_3, "USD", 1, Decimal(10))]
-    assert bag(revenue.daily.read()) == bag(expected)
+    expected = [(2, "EUR", 1, Decimal(5)), (3, "EUR", 1, Decimal(30)), (3, "USD", 1, Decimal(10))]
+    assert bag(revenue.daily.read()) == bag((date(2024, 1, day), *figures) for day, *figures in expected)
 
 
 def test_raw_report_quarantines_what_it_cannot_use(spark, lake):

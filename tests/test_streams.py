@@ -122,8 +122,8 @@ def test_replayed_batch_reaches_only_the_outputs_that_lack_it(spark, lake, caplo
 def test_batch_that_overlaps_a_crawl_does_not_undo_it(spark, lake):
     catalog = lake[ingest.CATALOG]
     ingest.seed_catalog(frame(spark, [(7, "crawled", False, None)], schemas.CATALOG), lake)
-    mentions = last_mentions(cleaned_messages(topic(spark, [{"product_id": "7", "current_url": "new"}]), MENTION_FIELDS))
-    changes = discovery_changes(catalog.read(), mentions)
+    batch = cleaned_messages(topic(spark, [{"product_id": "7", "current_url": "new"}]), MENTION_FIELDS)
+    changes = discovery_changes(catalog.read(), last_mentions(batch))
     merge_results(catalog, frame(spark, [(7, "Ring", True)], schemas.CRAWL_RESULTS))
     assert catalog.upsert(changes) == 1
     assert bag(catalog.read().to(schemas.CATALOG)) == bag([(7, "crawled", True, "Ring")])
@@ -150,6 +150,7 @@ def test_kafka_logs_in_only_under_sasl():
 
 
 def test_kafka_records_become_messages(spark):
-    records = frame(spark, [(b"k", b"{}", 3, 9)], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = frame(spark, [(b"k", b"{}", 3, 9)], schema)
     assert as_messages(records).schema == schemas.MESSAGES
     assert bag(as_messages(records)) == bag([(3, 9, None, b"{}")])
