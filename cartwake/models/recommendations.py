@@ -1,13 +1,14 @@
 """Suggesting unseen products to each device, from what other devices viewed next to its own products.
 
-The model is an item-to-item nearest-neighbour model blended with overall popularity. It is sparse, so
-a device is scored against the neighbours of its own products and the most popular others. Every other
-product provably scores no higher, and devices are never crossed with the catalog.
+A product's score for a device is its popularity plus its greatest affinity to any product that the device has
+seen. The best scores are found exactly, without crossing devices with the catalog, by a threshold (Fagin,
+Lotem and Naor, PODS 2001). A first ranking, from the most popular products and each seen product's closest
+neighbours, sets a bar for each device. Of the other neighbours, only those that clear the bar are fetched.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.time import midnight
@@ -15,7 +16,6 @@ from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
 REACH = 4
-NEIGHBOURS = 10
 POPULARITY_WEIGHT = 0.3
 
 _TRAIL_LENGTH = 1000
@@ -23,7 +23,7 @@ _TIE_SHARDS = 64
 _PLACES_PER_ROW = 10_000
 
 
-def _browsing_history(events: DataFrame) -> DataFrame:
+def browsing_history(events: DataFrame) -> DataFrame:
     """Each device's distinct products, with the time `first_seen` and the device's number of products."""
     seen = (
         events.dropna(subset=["device_id", "product_id"])
@@ -33,27 +33,26 @@ def _browsing_history(events: DataFrame) -> DataFrame:
     return lookup_join(seen, seen.groupBy("device_id").agg(F.count("first_seen").alias("history_size")), ["device_id"])
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each product's `NEIGHBOURS` closest products, with the `affinity` to each.
+def product_affinities(history: DataFrame) -> DataFrame:
+    """The `affinity` of each product to each `neighbour`. Those of one product sum to less than 1.
 
-    Products are close if devices discovered them within `REACH` steps of each other. A long history
+    Products are neighbours if devices discovered them within `REACH` steps of each other. A long history
     says little about taste, so it weighs less, and is split into trails so that no task sorts all of it.
     """
     trail = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("history_size") / _TRAIL_LENGTH))
     along_trail = Window.partitionBy("device_id", trail).orderBy("first_seen", "product_id")
     following = F.array(*(F.lead("product_id", steps).over(along_trail) for steps in range(1, REACH + 1)))
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour")
-    return (
+    pairs = (
         history.select("product_id", following.alias("following"), F.expr("1 / sqrt(history_size) AS weight"))
-        .selectExpr("product_id", "explode(array_compact(following)) AS next", "weight")
+        .selectExpr("product_id", "explode(following) AS next", "CAST(weight AS DECIMAL(8, 7)) AS weight")
+        .where("next IS NOT NULL")
         .selectExpr("stack(2, product_id, next, next, product_id) AS (product_id, neighbour)", "weight")
         .groupBy("product_id", "neighbour")
-        .agg(F.sum(F.col("weight").cast("decimal(8,7)")).cast("double").alias("weight"))
-        .withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .withColumn("affinity", F.col("weight") / (F.sum("weight").over(Window.partitionBy("product_id")) + 1))
-        .select("product_id", "neighbour", "affinity")
+        .agg(F.sum("weight").alias("weight"))
     )
+    totals = pairs.groupBy("product_id").agg(F.sum("weight").alias("total"))
+    affinity = "double(weight) / (double(total) + 1) AS affinity"
+    return lookup_join(pairs, totals, ["product_id"]).selectExpr("product_id", "neighbour", affinity)
 
 
 def _popularity(history: DataFrame) -> DataFrame:
@@ -89,31 +88,57 @@ def _places_up_to_last(devices: DataFrame) -> DataFrame:
     )
 
 
+def _best_unseen(candidates: DataFrame, history: DataFrame, count: int) -> DataFrame:
+    """Rank `(device_id, product_id, score)` by each product's greatest score, leaving out what the device has seen."""
+    # Spark applies the rank limit in every task before it shuffles, so a device never gathers all its candidates.
+    best_first = Window.partitionBy("device_id").orderBy(F.desc("score"), "product_id")
+    return (
+        history.selectExpr("device_id", "product_id", "double('inf') AS score")
+        .union(candidates)
+        .groupBy("device_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .where("score < double('inf')")
+        .select("device_id", F.row_number().over(best_first).alias("suggestion_rank"), "product_id", "score")
+        .where(F.col("suggestion_rank") <= count)
+    )
+
+
+def _tier(score: str) -> Column:
+    """Scores within a factor of two share a tier. As they sum to little, a product has few neighbours in high ones."""
+    return F.floor(F.log2(score))
+
+
+def _above_the_bar(history: DataFrame, ranking: DataFrame, neighbours: DataFrame, unread: DataFrame) -> DataFrame:
+    """The neighbours that beat the last of a device's `ranking`. `unread` has each product's `best_unread` score."""
+    bars = ranking.groupBy("device_id").agg(F.min("score").alias("bar"))
+    promising = lookup_join(lookup_join(history, unread, ["product_id"]), bars, ["device_id"])
+    return (
+        promising.where("best_unread > bar")
+        .withColumn("tier", F.explode(F.sequence(_tier("bar"), _tier("best_unread"))))
+        .join(neighbours.withColumn("tier", _tier("score")), ["product_id", "tier"])
+        .where("score > bar AND score <= best_unread")
+        .select("device_id", "neighbour", "score")
+    )
+
+
 def recommend_products(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The `count` best unseen products for each device, learned from the events before `cutoff`."""
-    history = materialize(_browsing_history(events.where(F.col("time_stamp") < midnight(cutoff))))
-    popularity = materialize(_popularity(history))
-
-    ranked = popularity.withColumnRenamed("product_id", "neighbour")
-    neighbours = lookup_join(_neighbours(history), ranked, ["neighbour"])
-    related = lookup_join(history, neighbours, ["product_id"], "inner").selectExpr(
-        "device_id", "neighbour AS product_id", "affinity / history_size AS affinity", "share", "place", "false AS seen"
+    history = materialize(browsing_history(events.where(F.col("time_stamp") < midnight(cutoff))))
+    popularity = materialize(_popularity(history).withColumn("score", F.col("share") * POPULARITY_WEIGHT))
+    neighbours = materialize(
+        lookup_join(product_affinities(history), popularity.withColumnRenamed("product_id", "neighbour"), ["neighbour"])
+        .withColumn("score", F.col("score") + F.col("affinity"))
+        .select("product_id", "neighbour", "score")
     )
+    closeness = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "neighbour"))
+    closest = materialize(neighbours.withColumn("closeness", closeness).where(F.col("closeness") <= count + 1))
+
     # Among as many popular products as a device has seen plus `count`, at least `count` are new to it.
     devices = history.selectExpr("device_id", f"history_size + {count} AS last_place").distinct()
     popular = lookup_join(_places_up_to_last(devices), popularity, ["place"], "inner")
+    related = lookup_join(history, closest.where(F.col("closeness") <= count), ["product_id"], "inner")
+    likely = popular.select("device_id", "product_id", "score").union(related.select("device_id", "neighbour", "score"))
+    first_ranking = materialize(_best_unseen(likely, history, count).drop("suggestion_rank"))
 
-    best_first = Window.partitionBy("device_id").orderBy(F.desc("score"), "place")
-    return (
-        related.union(popular.selectExpr("device_id", "product_id", "0D", "share", "place", "false"))
-        .union(history.selectExpr("device_id", "product_id", "NULL", "NULL", "NULL", "true"))
-        .groupBy("device_id", "product_id")
-        .agg(
-            F.expr(f"sum(affinity) + {POPULARITY_WEIGHT}D * max(share) AS score"),
-            F.min("place").alias("place"),
-            F.max("seen").alias("seen"),
-        )
-        .where("NOT seen")
-        .select("device_id", F.row_number().over(best_first).alias("suggestion_rank"), "product_id", "score")
-        .where(F.col("suggestion_rank") <= count)
-    )
+    unread = closest.where(F.col("closeness") > count).selectExpr("product_id", "score AS best_unread")
+    return _best_unseen(first_ranking.union(_above_the_bar(history, first_ranking, neighbours, unread)), history, count)

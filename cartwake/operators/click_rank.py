@@ -21,8 +21,9 @@ from cartwake.operators.events import once_per_event
 from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
+# A node with more links than this is a hub, whose links are too many for one task.
+HUB_LINKS = 250_000
 _STEPS_PER_CYCLE = 8
-_HUB_LINKS = 250_000
 
 
 def _advance(state: DataFrame, links: DataFrame, *, has_hub: bool) -> DataFrame:
@@ -69,7 +70,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         )
     )
 
-    has_hub = not links.groupBy("node").count().where(F.col("count") > _HUB_LINKS).isEmpty()
+    has_hub = not links.groupBy("node").count().where(F.col("count") > HUB_LINKS).isEmpty()
 
     steps = range(_STEPS_PER_CYCLE + 1)
     last, last_only = steps[-1], np.eye(len(steps))[-1]

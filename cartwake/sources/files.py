@@ -31,7 +31,13 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or ()]
+        matches = self._file_system.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # Fetching an entry from the JVM takes several calls, so all come as one text: `{parent/a,parent/b}`.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]]
 
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open(self._child(name))

@@ -39,14 +39,18 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Compute `rows`, and describe the physical plan that Spark ended up with."""
-    rows.collect()
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as description:
-        rows.explain("formatted")
+        rows.explain(mode)
     return description.getvalue()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Compute `rows`, and give the tree of the physical plan that Spark ended up with."""
+    rows.collect()
+    return plan(rows).partition("== Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -12,6 +12,7 @@ from cartwake.functions.time import midnight
 from cartwake.models.bots import disguised_bots
 from cartwake.models.demand import forecast_units
 from cartwake.models.propensity import purchase_propensity
+from cartwake.models.recommendations import POPULARITY_WEIGHT, browsing_history, product_affinities, recommend_products
 from cartwake.queries import audience, estimates, geo, inputs
 from cartwake.queries.shared_sql import LINES, SILVER
 from tests.building import NEW_YEAR, item, timed
@@ -110,6 +111,22 @@ def test_suggestions_run_out_when_a_device_has_seen_nearly_everything(spark, awk
     assert 0 < max(map(len, checked_suggestions(spark, awkward_dir).values())) < 10
 
 
+def test_suggestions_equal_those_from_scoring_every_product(spark, data_dir):
+    events = inputs.events(spark, data_dir).where(F.col("time_stamp") < midnight(estimates.HOLDOUT_START))
+    history = browsing(data_dir, "<")
+    viewers = Counter(product for seen in history.values() for product in seen)
+    affinities = product_affinities(browsing_history(events)).toPandas()
+    table = affinities.pivot(index="product_id", columns="neighbour", values="affinity")
+    popularity = pd.Series(viewers) / viewers.total() * POPULARITY_WEIGHT
+    scores = table.reindex(index=popularity.index, columns=popularity.index).fillna(0) + popularity
+
+    suggestions = recommend_products(events, estimates.HOLDOUT_START, count=3).toPandas()
+    for device, suggested in suggestions.sort_values("suggestion_rank").groupby("device_id"):
+        unseen = scores.loc[list(history[device])].max().drop(history[device])
+        assert list(suggested.score) == pytest.approx(list(unseen.nlargest(3)))
+        assert list(suggested.score) == pytest.approx(list(unseen[suggested.product_id]))
+
+
 def test_suggestions_beat_the_most_popular_products(spark, large_dir):
     suggestions = checked_suggestions(spark, large_dir)
     history, later = browsing(large_dir, "<"), browsing(large_dir, ">=")

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from cartwake.operators import click_rank
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.identity import connected_components
 from cartwake.operators.orders import latest_orders
@@ -17,7 +18,10 @@ from tests.building import frame, item, order, timed
 from tests.comparing import bag, run_sql
 
 
-def test_click_rank_solves_the_walkers_equations(spark, data_dir):
+@pytest.mark.parametrize(("folder", "hub_links"), [("sample_dir", click_rank.HUB_LINKS), ("awkward_dir", 1)])
+def test_click_rank_solves_the_walkers_equations(spark, request, monkeypatch, folder, hub_links):
+    monkeypatch.setattr(click_rank, "HUB_LINKS", hub_links)
+    data_dir = request.getfixturevalue(folder)
     statement = f"""
         WITH {SILVER} SELECT {integer("viewing_product_id")} AS a, {integer("recommendation_product_id")} AS b
         FROM silver WHERE a IS NOT NULL AND b IS NOT NULL"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.functions.time import DAY
 from cartwake.operators import sales
+from cartwake.operators.daily_files import once_by_day, take_census
+from cartwake.operators.events import timed_events
 from cartwake.plans import silver
 from cartwake.plans.checks import ReconciliationError
 from cartwake.plans.daily_revenue import DailyRevenue
@@ -22,7 +24,7 @@ from cartwake.sources.release import Release
 from cartwake.sources.table import Mark, Table
 from cartwake.streaming.ingest import STAGING, ingest_batch
 from tests.building import NEW_YEAR, bronze, frame, item, order, stopped_at, timed, topic
-from tests.comparing import assert_matches_sql, bag
+from tests.comparing import assert_matches_sql, bag, final_plan
 
 
 def ids(table: Table) -> list[int]:
@@ -40,6 +42,17 @@ def test_silver_is_stored_by_day_and_a_rerun_replaces_it(spark, lake):
     assert list(map(days_in, lake["silver_events"].folders())) == [["2024-01-01", "2024-01-02"]]
 
 
+def test_flood_of_copies_is_collapsed_before_it_reaches_one_task(spark):
+    def shuffles(events: list[dict]) -> int:
+        stored = bronze(spark, events)
+        arranged = once_by_day(timed_events(stored).select("event_id", "event_day"), take_census(stored))
+        assert arranged.count() == 200
+        return final_plan(arranged).count("Exchange")
+
+    assert shuffles([{}] * 200 + [{"event_id": 1}]) == 1
+    assert shuffles([{}] * 200 + [{"event_id": 1}] * 300) == 2
+
+
 def test_silver_that_lost_an_event_is_not_published(spark, lake):
     with pytest.raises(ReconciliationError, match="Bronze has 2"):
         silver.build_silver(bronze(spark, [{}, {}]), lake, lambda events: events.where("event_id = 1"))

@@ -11,7 +11,7 @@ from cartwake.operators.joins import Dimension, asof_join, lookup_join, salted_j
 from cartwake.operators.pruning import merge_spans, near
 from cartwake.session import configured
 from tests.building import frame
-from tests.comparing import bag, executed_plan
+from tests.comparing import bag, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FACTS = 30_000
@@ -36,7 +36,7 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with configured(spark, NO_BROADCASTS | eager_splitting):
-        assert "skew=true" in executed_plan(lookup_join(skewed, skewed.groupBy("key").count(), ["key"]))
+        assert "skew=true" in final_plan(lookup_join(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
 def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, skewed):
@@ -51,9 +51,9 @@ def test_dimension_is_broadcast_only_up_to_the_limit(spark, skewed):
     dimension = Dimension.measured(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS name"), "key")
     assert 100_000 < dimension.size_bytes < 110_000
     with configured(spark, NO_BROADCASTS):
-        assert "SortMergeJoin" not in executed_plan(dimension.attach(skewed))
+        assert "SortMergeJoin" not in final_plan(dimension.attach(skewed))
         with configured(spark, {"spark.cartwake.broadcastLimitBytes": "100000"}):
-            assert "SortMergeJoin" in executed_plan(dimension.attach(skewed))
+            assert "SortMergeJoin" in final_plan(dimension.attach(skewed))
 
 
 @pytest.mark.parametrize("forward", [False, True])
