@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake import schemas
-from cartwake.plans import crawl, locate, silver
+from cartwake.plans import crawl, locate, silver, summaries
 from cartwake.plans.daily_revenue import DailyRevenue
 from cartwake.plans.export import export_staging
 from cartwake.plans.gold import publish_gold
+from cartwake.plans.raw_report import report_revenue_by_country
 from cartwake.queries.registry import QUERIES
 from cartwake.session import build_session
 from cartwake.sources.datasets import read_input, read_location
 from cartwake.sources.lake import LAYOUTS, Lake
+from cartwake.sources.release import Release
 from cartwake.sources.site import LiveSite, RecordedSite
+from cartwake.sources.text_files import read_lines
 from cartwake.sources.topic import KafkaTopic, stream_archive
 from cartwake.streaming import dedup, enrich, ingest, revenue, sessions, trending, view_to_order
 
@@ -82,7 +85,11 @@ def _load_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def _load_ranges(spark: SparkSession, args: Namespace) -> None:
     """Replace the lake's address ranges by those of a headerless CSV file."""
-    print(f"{locate.load_ranges(args.source, Lake(spark, args.lake))} ranges")
+    lake = Lake(spark, args.lake)
+    if args.dual_stack:
+        locate.load_range_lines(read_lines(spark, args.source), lake).groupBy("is_valid").count().show()
+    else:
+        print(f"{locate.load_ranges(args.source, lake)} ranges")
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
@@ -130,9 +137,21 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(f"{events} events added to Silver, {days} rows of daily revenue changed")
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on a data folder or a lake. Show its first rows, or save all through any Spark data source."""
-    rows = QUERIES[args.name](spark, args.data)
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the product and user-agent dimensions and the daily visitor sketches."""
+    lake, read = Lake(spark, args.lake), partial(read_input, spark, args.lake)
+    summaries.store_product_dim(read("product_catalog"), lake)
+    summaries.store_user_agent_dim(read("bronze_events"), lake)
+    summaries.store_visitor_sketches(read("bronze_events"), lake)
+
+
+def _raw_report(spark: SparkSession, args: Namespace) -> None:
+    """Store revenue per country straight from archived messages, without ingesting them."""
+    messages, ranges = read_location(spark, args.archive, schemas.MESSAGES), read_input(spark, args.lake, "ip_ranges")
+    report_revenue_by_country(messages, ranges, Lake(spark, args.lake)).show()
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     writer = rows.write.format(args.format or "parquet").options(**dict(args.option))
     if args.table:
         writer.saveAsTable(args.table)
@@ -142,6 +161,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a query on a data folder or a lake. Show its first rows, or save all through any Spark data source."""
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def _unload(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a stored table, or copy all to a warehouse or any other Spark data source."""
+    lake = Lake(spark, args.lake)
+    release, _, name = args.name.rpartition("/")
+    _deliver(Release(spark, lake.path(release)).read()[name] if release else lake[name].read(), args)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """List the folders of the lake's tables: those that are current, and those that can be removed."""
     lake = Lake(spark, args.lake)
@@ -170,6 +201,14 @@ def _add_topic_arguments(stream: ArgumentParser) -> None:
     kafka.add_argument("--password-file", type=Path, help="a local file, so that no process list shows the password")
 
 
+def _add_target_arguments(command: ArgumentParser) -> None:
+    target = command.add_mutually_exclusive_group()
+    target.add_argument("--output", help="a new folder")
+    target.add_argument("--table", help="a new table in Spark's catalog")
+    command.add_argument("--format", help="a data source, such as csv, jdbc or a warehouse connector")
+    command.add_argument("--option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartwake", description="Clickstream ingestion and analytics for online shops.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -190,7 +229,9 @@ def build_parser() -> ArgumentParser:
 
     command("export", _export)
     command("load-catalog", _load_catalog).add_argument("source", help="a Parquet path, or table:NAME")
-    command("load-ranges", _load_ranges).add_argument("source", help="the CSV file")
+    range_loader = command("load-ranges", _load_ranges)
+    range_loader.add_argument("source", help="the CSV file")
+    range_loader.add_argument("--dual-stack", action="store_true", help="load an edition with IPv6 into its own table")
 
     crawler = command("crawl", _crawl)
     site = crawler.add_mutually_exclusive_group(required=True)
@@ -209,15 +250,17 @@ def build_parser() -> ArgumentParser:
         for name in ("--bronze", "--catalog", "--ranges"):
             rebuild.add_argument(name, metavar="LOCATION", help="read this instead of the lake's own table")
     command("refresh", _refresh)
+    command("summarize", _summarize)
+    command("raw-report", _raw_report).add_argument("archive", help="a Parquet file or folder of archived messages")
 
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="a data folder, or a lake's root")
-    target = query.add_mutually_exclusive_group()
-    target.add_argument("--output", help="a new folder")
-    target.add_argument("--table", help="a new table in Spark's catalog")
-    query.add_argument("--format", help="a data source, such as csv, jdbc or a warehouse connector")
-    query.add_argument("--option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    _add_target_arguments(query)
+
+    unloader = command("unload", _unload)
+    unloader.add_argument("name", help="a table of the lake, such as user_agents or gold/sales_kpis")
+    _add_target_arguments(unloader)
 
     command("status", _status)
     return parser

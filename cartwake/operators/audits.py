@@ -1,14 +1,16 @@
-"""Audits of what ingestion tolerates in silence: lost offsets, replays, drifting JSON and unfilled fields."""
+"""Audits of what the jobs tolerate in silence: lost offsets, repeats, drifting JSON, and values that stay unknown."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from cartwake.functions.bits import LAST_BIT, bit_of, bits_of_word, word_of
 from cartwake.functions.time import HOUR
+from cartwake.operators.agents import UNKNOWN
 from cartwake.operators.catalog import product_mentions
-from cartwake.operators.events import bits_of_word, clean_events, count_events, has_time
+from cartwake.operators.events import clean_events, count_events, has_time, is_order
 from cartwake.operators.messages import parse_events, payload_text
-from cartwake.schemas import EVENT, EVENT_FIELDS
+from cartwake.schemas import EVENT, EVENT_FIELDS, ORDER_KEY
 
 # A JSON value's type, by its first character once strings are marked with an `s`.
 _JSON_TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -50,10 +52,10 @@ def topic_health(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
     """
     lag = F.when(has_time(), F.unix_seconds("msg_time") - F.col("time_stamp"))
     present = parse_events(messages).select(
-        "msg_partition", F.shiftright("msg_offset", 6).alias("word"), "msg_offset", "parse_status", lag.alias("lag")
+        "msg_partition", word_of("msg_offset").alias("word"), "msg_offset", "parse_status", lag.alias("lag")
     )
-    carried = messages.where("msg_offset & 63 = 63").selectExpr(
-        "msg_partition", "shiftright(msg_offset, 6) + 1 AS word", "1L AS carry"
+    carried = messages.where(bit_of("msg_offset") == LAST_BIT).select(
+        "msg_partition", (word_of("msg_offset") + 1).alias("word"), F.lit(1).alias("carry")
     )
     words = (
         present.unionByName(carried, allowMissingColumns=True)
@@ -145,3 +147,38 @@ def field_profile(bronze: DataFrame) -> DataFrame:
         )
         .withColumn("filled_values", F.expr("events - null_values - empty_values"))
     )
+
+
+def enrichment_coverage(enriched: DataFrame) -> DataFrame:
+    """Per day and `lookup`: the `events` that have a product, an agent or an address, and how many found a match."""
+    lookups = {
+        "product": ("product_id", "product_name IS NOT NULL"),
+        "agent": ("user_agent", f"browser_family <> '{UNKNOWN}'"),
+        "address": ("ip", "country IS NOT NULL"),
+    }
+    outcomes = {name: F.when(F.isnotnull(key), F.expr(matched)) for name, (key, matched) in lookups.items()}
+    return (
+        count_events(enriched.withColumns(outcomes), "event_day", *lookups)
+        .unpivot(["event_day", "events"], list(lookups), "lookup", "is_matched")
+        .where("is_matched IS NOT NULL")
+        .groupBy("event_day", "lookup")
+        .agg(F.sum("events").alias("events"), F.expr("sum(if(is_matched, events, 0)) AS matched"))
+        .withColumn("coverage", F.expr("matched / events"))
+    )
+
+
+def order_restatements(events: DataFrame) -> DataFrame:
+    """Per store: its orders, those sent more than once, and those that ended with another cart or on another day."""
+    moment = F.struct("time_stamp", "event_id")
+    findings = {
+        "resent": F.min("event_id") != F.max("event_id"),
+        "changed_cart": F.min_by("cart_products", moment) != F.max_by("cart_products", moment),
+        "changed_day": F.min("event_day") != F.max("event_day"),
+    }
+    return (
+        events.where(is_order())
+        .groupBy(*ORDER_KEY)
+        .agg(*(finding.alias(name) for name, finding in findings.items()))
+        .groupBy("store_id")
+        .agg(F.count("*").alias("orders"), *(F.count_if(name).alias(name) for name in findings))
+    )

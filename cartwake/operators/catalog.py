@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import empty_to_null, to_integer
-from cartwake.operators.events import has_cart
+from cartwake.operators.events import count_events, has_cart, is_view
 from cartwake.operators.joins import Dimension, lookup_join
 from cartwake.schemas import MESSAGE_KEY
 
@@ -129,6 +129,23 @@ def nameless_pages(catalog: DataFrame) -> DataFrame:
     return lookup_join(pages, nameless, ["product_id"], "left_semi")
 
 
+def missing_names(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The viewed products that `product_dim` has no name for, with their `views` and their most viewed page.
+
+    The catalog knows a product by the last page that mentioned it, which is often the cart and shows no name.
+    Pages are compared without their query and fragment, and the greatest URL wins a tie.
+    """
+    page = F.substring_index(F.substring_index("current_url", "#", 1), "?", 1)
+    named = products.where("product_name IS NOT NULL").select("product_id")
+    commonest = F.max_by("page_url", F.when(F.isnotnull("page_url"), F.struct("events", "page_url")))
+    return (
+        count_events(events.where(is_view()).withColumn("page_url", page), "product_id", "page_url")
+        .groupBy("product_id")
+        .agg(F.sum("events").alias("views"), commonest.alias("page_url"))
+        .join(named, "product_id", "left_anti")
+    )
+
+
 def merge_names(catalog: DataFrame, results: DataFrame, *, only_changed: bool = False) -> DataFrame:
     """Mark every catalog row that has a result as crawled, and give it the greatest name found.
 

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.bits import bits_of_word, word_of
 from cartwake.functions.time import utc_day
-from cartwake.operators.events import bits_of_word, has_time
+from cartwake.operators.events import has_time
 
 MAX_FILE_ROWS = 2**20
 
@@ -23,7 +24,7 @@ def take_census(events: DataFrame) -> Census:
     """Count stored events, timed or not, from their ids and times alone."""
     day = F.when(has_time(), utc_day("time_stamp")).alias("day")
     totals = (
-        events.groupBy(day, F.shiftright("event_id", 6))
+        events.groupBy(day, word_of("event_id"))
         .agg(F.bit_count(bits_of_word("event_id")).alias("events"), F.count("*").alias("rows"))
         .groupBy("day")
         .agg(F.sum("events").alias("events"), F.max(F.expr("rows - events")).alias("copies"))

@@ -8,14 +8,19 @@ copies don't change. The others call `count_events` or `once_per_event` on just
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.bits import bit_of, bits_of_word, word_of
 from cartwake.functions.cleaning import cleaned_sql, filled_elements_sql
 from cartwake.functions.text import to_integer
 from cartwake.functions.time import is_usable_time, utc_day, wall_clock
+from cartwake.operators.joins import lookup_join
+from cartwake.operators.pruning import near
 from cartwake.schemas import EVENT_FIELDS
 
 # Who a customer is, from the most to the least lasting identifier.
 CUSTOMER_FIELDS = ("user_id_db", "email_address", "device_id")
 
+_EVENT_ID_BLOCK = 2**24
+
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Remove empty values from the event fields present, and count the `cart_items` left. Other columns stay."""
@@ -76,20 +81,24 @@ def once_per_event(events: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def count_events(events: DataFrame, *keys: str) -> DataFrame:
-    """Per group, the exact number of distinct `events`.
-
-    Ids are dense, so each run of 64 is shuffled as the bits of one word rather than as 64 rows.
-    """
-    words = events.groupBy(*keys, F.shiftright("event_id", 6)).agg(bits_of_word("event_id").alias("bits"))
+    """Per group, the exact number of distinct `events`."""
+    words = events.groupBy(*keys, word_of("event_id")).agg(bits_of_word("event_id").alias("bits"))
     return words.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("events"))
 
 
-def bits_of_word(name: str) -> Column:
-    """Aggregate: which of 64 consecutive integers occur in a column, as the bits of a word."""
-    return F.expr(f"bit_or(shiftleft(1L, int({name} & 63)))")
-
-
 def count_events_and_devices(events: DataFrame, *keys: str) -> DataFrame:
     """Per group, the number of distinct `events` and of distinct non-null `devices`."""
     per_device = count_events(events, *keys, "device_id")
     return per_device.groupBy(*keys).agg(F.sum("events").alias("events"), F.count("device_id").alias("devices"))
+
+
+def without_known_ids(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The `events` whose id isn't in `known`. Ids rise with time, so most of `known` is never read."""
+    word = word_of("event_id").alias("_word")
+    nearby = known.where(near(events, "event_id", block=_EVENT_ID_BLOCK))
+    taken = nearby.groupBy(word).agg(bits_of_word("event_id").alias("_taken"))
+    return (
+        lookup_join(events.select("*", word), taken, ["_word"])
+        .where(F.isnull("_taken") | (F.bit_get("_taken", bit_of("event_id")) == 0))
+        .drop("_word", "_taken")
+    )

@@ -10,9 +10,8 @@ from cartwake import schemas
 from cartwake.operators.catalog import product_names
 from cartwake.operators.daily_files import by_day, once_by_day, take_census
 from cartwake.operators.dimensions import enrich_events
-from cartwake.operators.events import has_time, timed_events
+from cartwake.operators.events import has_time, timed_events, without_known_ids
 from cartwake.operators.geo import RangeIndex
-from cartwake.operators.pruning import near
 from cartwake.plans.checks import ReconciliationError
 from cartwake.session import run_together
 from cartwake.sources.datasets import read_location
@@ -22,7 +21,6 @@ from cartwake.sources.table import Draft, Table
 log = logging.getLogger(__name__)
 
 SILVER, QUARANTINE = "silver_events", "quarantined_events"
-_EVENT_ID_BLOCK = 2**24
 
 # A step from rows to rows. As Silver's shape it adds and picks columns, keeping `event_id` and `event_day`.
 type Shape = Callable[[DataFrame], DataFrame]
@@ -49,12 +47,6 @@ def enrichment(catalog: DataFrame, ranges: DataFrame) -> Shape:
     return partial(enrich_events, **run_together(catalog.sparkSession, lookups))
 
 
-def without_known_ids(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The `events` whose id isn't in `known`. Ids rise with time, so most of `known` is never read."""
-    nearby = known.select("event_id").where(near(events, "event_id", block=_EVENT_ID_BLOCK))
-    return events.join(nearby.distinct(), "event_id", "left_anti")
-
-
 def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
     """Replace Silver, partitioned by day, and the quarantine. Returns the number of events kept.
 
@@ -77,15 +69,14 @@ def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape],
 
     def add_to(table: Table, rows_of: Shape) -> int:
         def unknown(events: DataFrame) -> DataFrame:
-            rows = rows_of(events.to(schemas.BRONZE))
-            rows = without_known_ids(rows, table.read()) if table.exists() else rows
-            return by_day(rows) if "event_day" in rows.columns else rows
+            typed = events.to(schemas.BRONZE)
+            return rows_of(without_known_ids(typed, table.read()) if table.exists() else typed)
 
         added = add(table, unknown)
         table.compact()
         return added
 
-    steps = {SILVER: partial(silver_rows, shape=shape), QUARANTINE: untimed_rows}
+    steps = {SILVER: lambda events: by_day(silver_rows(events, shape)), QUARANTINE: untimed_rows}
     added = run_together(lake.spark, {name: partial(add_to, lake[name], step) for name, step in steps.items()})
     log.info("Silver merged: %d events added, %d quarantined", added[SILVER], added[QUARANTINE])
     return added[SILVER]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import agents, dimensions
 from cartwake.operators.agent_rules import classify_agents
+from cartwake.plans.summaries import store_user_agent_dim
 from cartwake.queries.shared_sql import AGENT_RECORD, classified
 from cartwake.sources.datasets import read_input
 from cartwake.sources.lake import Lake
@@ -54,9 +55,7 @@ SELECT user_agent, is_mobile, is_tablet, is_touch_capable, is_pc, is_bot, device
 
 def user_agent_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user-agent dimension, which has one row per agent and so is safe to join to events."""
-    table = Lake.scratch(spark)["user_agent_dim"]
-    table.replace(dimensions.user_agent_dim(read_input(spark, data_dir, "bronze_events")))
-    return table.read()
+    return store_user_agent_dim(read_input(spark, data_dir, "bronze_events"), Lake.scratch(spark))
 
 
 USER_AGENT_DIM_SQL = f"SELECT {AGENT_RECORD}, events FROM ({_AGENTS}) WHERE user_agent <> ''"

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake.models import bots, demand, propensity, recommendations, segments
 from cartwake.operators import sketches
 from cartwake.operators.orders import latest_orders
+from cartwake.plans.summaries import store_visitor_sketches
 from cartwake.queries import inputs
+from cartwake.sources.datasets import read_input
 from cartwake.sources.lake import Lake
 
 # Unless told otherwise, models learn from the events before this day and are judged on the later ones.
@@ -16,9 +18,8 @@ HOLDOUT_START = date(2024, 3, 11)
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per store by day and by week, from stored daily sketches that can be combined."""
-    table = Lake.scratch(spark)["visitor_sketches"]
-    table.replace(sketches.daily_visitor_sketches(inputs.events(spark, data_dir)))
-    return sketches.unique_visitors(table.read())
+    daily = store_visitor_sketches(read_input(spark, data_dir, "bronze_events"), Lake.scratch(spark))
+    return sketches.unique_visitors(daily)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

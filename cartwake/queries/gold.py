@@ -6,13 +6,12 @@ from cartwake.operators import sales
 from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.currency import implied_rates, revenue_in_one_currency
-from cartwake.operators.events import timed_events
+from cartwake.operators.events import timed_events, without_known_ids
 from cartwake.operators.ledger import compare_days
 from cartwake.operators.orders import cart_lines, latest_orders, revenue_by
 from cartwake.plans.daily_revenue import DailyRevenue
 from cartwake.plans.gold import publish_gold
 from cartwake.plans.raw_report import report_revenue_by_country
-from cartwake.plans.silver import without_known_ids
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import (
     LINES,

@@ -6,8 +6,9 @@ from cartwake import schemas
 from cartwake.operators import catalog
 from cartwake.operators.crawl import fetch_outcomes, page_names
 from cartwake.plans import crawl
+from cartwake.plans.summaries import store_product_dim
 from cartwake.queries import inputs
-from cartwake.queries.shared_sql import PRODUCTS
+from cartwake.queries.shared_sql import PRODUCTS, SILVER
 from cartwake.sources.datasets import read_input, spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.site import RecordedSite
@@ -27,9 +28,7 @@ def _working_catalog(lake: Lake, data_dir: str) -> Table:
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog compacted to one row per product, which is safe to join to events."""
-    table = Lake.scratch(spark)["product_dim"]
-    table.replace(inputs.products(spark, data_dir))
-    return table.read()
+    return store_product_dim(read_input(spark, data_dir, "product_catalog"), Lake.scratch(spark))
 
 
 PRODUCT_DIM_SQL = f"WITH {PRODUCTS} SELECT * FROM products"
@@ -57,6 +56,20 @@ def pending_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 PENDING_BATCH_SQL = f"SELECT * FROM ({_PENDING}) QUALIFY dense_rank() OVER (ORDER BY product_id) <= 500"
 
 
+def missing_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that visitors view but that have no name yet, each with the page most worth crawling for it."""
+    return catalog.missing_names(inputs.events(spark, data_dir), inputs.products(spark, data_dir))
+
+
+MISSING_PRODUCT_NAMES_SQL = f"""
+WITH {SILVER}, {PRODUCTS}
+SELECT product_id, sum(events)::BIGINT AS views, last(page ORDER BY events, page) FILTER (page IS NOT NULL) AS page_url
+FROM (SELECT product_id, regexp_extract(current_url, '^[^?#]*') AS page, count(*) AS events
+      FROM silver LEFT JOIN (SELECT product_id, product_name FROM products) USING (product_id)
+      WHERE product_id IS NOT NULL AND cart_products IS NULL AND product_name IS NULL GROUP BY ALL)
+GROUP BY product_id"""
+
+
 def product_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product name on every stored page."""
     return page_names(_responses(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from cartwake.functions.money import parse_price
 from cartwake.operators import audits, dimensions
 from cartwake.operators.geo import LOCATION
-from cartwake.plans.silver import build_silver, enrichment, merge_into_silver, silver_rows, untimed_rows
+from cartwake.plans.silver import Shape, build_silver, enrichment, merge_into_silver, silver_rows, untimed_rows
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import LINES, PRODUCTS, RANGES, SILVER, classified, located, price, silver
 from cartwake.schemas import EVENT
@@ -21,6 +21,10 @@ def _core_columns(events: DataFrame) -> DataFrame:
     return events.select("event_id", *when, "collection", *who, "product_id", "order_id", "cart_items")
 
 
+def _enrichment(spark: SparkSession, data_dir: str) -> Shape:
+    return enrichment(read_input(spark, data_dir, "product_catalog"), read_input(spark, data_dir, "ip_ranges"))
+
+
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's events cleaned, deduplicated and typed. Those without a usable time are quarantined."""
     bronze = read_input(spark, data_dir, "bronze_events")
@@ -40,7 +44,7 @@ FROM silver"""
 
 def silver_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver table by day: events with their product's name, their agent's attributes and their place."""
-    enrich = enrichment(read_input(spark, data_dir, "product_catalog"), read_input(spark, data_dir, "ip_ranges"))
+    enrich = _enrichment(spark, data_dir)
     event = ("event_id", "event_time", "event_day", "store_id", "customer", "product_id", "product_name")
     agent = ("user_agent_id", "browser_family", "os_family", "device_class")
     lake = Lake.scratch(spark)
@@ -56,6 +60,21 @@ SELECT event_id, event_time, event_time::DATE AS event_day, store_id, customer,
 FROM ({classified("placed")}) LEFT JOIN products USING (product_id)"""
 
 
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events find a product name, a browser and a country each day. A drop shows a lookup going stale."""
+    return audits.enrichment_coverage(_enrichment(spark, data_dir)(inputs.events(spark, data_dir)))
+
+
+ENRICHMENT_COVERAGE_SQL = f"""
+WITH {SILVER}, {PRODUCTS}, {RANGES}, placed AS ({located("silver")})
+SELECT event_day, lookup, count(*) AS events, count(answer) AS matched, count(answer) / count(*) AS coverage
+FROM (SELECT event_time::DATE AS event_day, unnest(['product', 'agent', 'address']) AS lookup,
+             unnest([product_id::VARCHAR, user_agent, ip]) AS question,
+             unnest([product_name, nullif(browser_family, 'Other'), country]) AS answer
+      FROM ({classified("placed")}) LEFT JOIN products USING (product_id))
+WHERE question IS NOT NULL GROUP BY event_day, lookup"""
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver from Bronze, merge the staged events into it, and report what each day gained."""
     lake = Lake.scratch(spark)
@@ -104,6 +123,21 @@ SELECT store_id, order_id, line_no, event_id, order_day, customer, product_id, a
 FROM lines"""
 
 
+def order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each store's orders are sent again and change, which is why published revenue gets revised."""
+    return audits.order_restatements(inputs.events(spark, data_dir))
+
+
+ORDER_RESTATEMENTS_SQL = f"""
+WITH {SILVER}
+SELECT store_id, count(*) AS orders, count(*) FILTER (len(carts) > 1) AS resent,
+       count(*) FILTER (carts[1] IS DISTINCT FROM carts[-1]) AS changed_cart, count(*) FILTER (days > 1) AS changed_day
+FROM (SELECT store_id, list(cart_products ORDER BY time_stamp, event_id) AS carts,
+             count(DISTINCT event_time::DATE) AS days
+      FROM silver WHERE order_id IS NOT NULL AND cart_products IS NOT NULL GROUP BY store_id, order_id)
+GROUP BY store_id"""
+
+
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with their activity and their latest contact details."""
     return dimensions.customer_dim(inputs.events(spark, data_dir))

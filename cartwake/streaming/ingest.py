@@ -27,8 +27,11 @@ log = logging.getLogger(__name__)
 STAGING, CATALOG, USER_AGENTS = OUTPUTS = ("staged_events", "product_catalog", "user_agents")
 
 
+def _staged_rows(messages: DataFrame, batch_id: int | None) -> DataFrame:
+    return staged_events(messages).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
-    catalog.create(TRACKED_CATALOG)
     catalog.compact()
     return catalog.upsert(discovery_changes(catalog.read(), last_mentions(events)), mark)
 
@@ -50,6 +53,18 @@ def seed_catalog(catalog: DataFrame, lake: Lake) -> int:
     return lake[CATALOG].replace(tracked_catalog(catalog))
 
 
+def create_outputs(messages: DataFrame, lake: Lake, outputs: Sequence[str] = OUTPUTS) -> None:
+    """Create the missing `outputs` without rows, so that other jobs can read them before the first batch."""
+    templates = {
+        STAGING: lambda: _staged_rows(messages, None).schema,
+        CATALOG: lambda: TRACKED_CATALOG,
+        USER_AGENTS: lambda: agent_records(cleaned_messages(messages, _FIELDS[USER_AGENTS]), *MESSAGE_KEY).schema,
+    }
+    for name in outputs:
+        if not lake[name].exists():
+            lake[name].create(templates[name]())
+
+
 def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[str] = OUTPUTS) -> dict[str, int]:
     """Write one batch of messages to the `outputs`, and return the number of rows that each took.
 
@@ -64,7 +79,7 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
         written.update(run_together(lake.spark, writes))
 
     if STAGING in outputs:
-        staged = staged_events(spread(messages)).withColumn("batch_id", F.lit(mark.position).cast("bigint"))
+        staged = _staged_rows(spread(messages), mark.position)
         written[STAGING] = lake[STAGING].append(staged, mark, lambda draft: write_derived(draft.read()))
     else:
         write_derived(cleaned_messages(spread(messages), [field for name in derived for field in _FIELDS[name]]))
@@ -78,6 +93,7 @@ def start_ingestion(
     """Feed the lake's `outputs` from the topic. Every message takes effect exactly once in each."""
     if not outputs or not set(outputs) <= set(OUTPUTS):
         raise ValueError(f"the outputs must be among {', '.join(OUTPUTS)}")
+    create_outputs(messages, lake, outputs)
     return start_batches(messages, partial(ingest_batch, lake=lake, outputs=outputs), lake, "ingestion", interval)
 
 

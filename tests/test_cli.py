@@ -8,7 +8,7 @@ from cartwake.cli import build_parser
 from cartwake.queries import gold, streams
 from cartwake.sources.datasets import input_path
 from cartwake.sources.release import Release
-from tests.comparing import assert_matches_sql, input_rows
+from tests.comparing import assert_matches_sql, bag, input_rows
 
 
 @pytest.fixture
@@ -47,6 +47,13 @@ def test_commands_lead_from_the_topic_to_the_dashboards(spark, run, lake, awkwar
 
     run("query", "revenue_daily", "--data", lake.root, "--table", "daily_from_the_command_line")
     assert_matches_sql(spark.table("daily_from_the_command_line"), streams.STREAM_REVENUE_DAILY_SQL, awkward_dir)
+
+    run("unload", *on_lake, "gold/revenue_daily", "--output", tmp_path / "daily", "--format", "orc")
+    assert_matches_sql(spark.read.orc(str(tmp_path / "daily")), streams.STREAM_REVENUE_DAILY_SQL, awkward_dir)
+    run("raw-report", *on_lake, input_path(awkward_dir, "topic_messages"))
+    assert bag(lake["revenue_by_country"].read()) == bag(by_country)
+    run("summarize", *on_lake)
+    assert sum(row.events for row in lake["user_agent_dim"].read().collect()) == lake["user_agents"].read().count()
     assert "staged_events\tsuperseded" in run("status", *on_lake)
 
 

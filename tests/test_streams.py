@@ -110,6 +110,8 @@ def test_late_message_joins_two_visits(spark, lake, deliver):
 
 def test_replayed_batch_reaches_only_the_outputs_that_lack_it(spark, lake, caplog):
     batch = topic(spark, [{"product_id": id_, "current_url": "u", "user_agent": "a"} for id_ in ("7", "seven")])
+    ingest.create_outputs(batch, lake)
+    assert ingest.ingestion_summary(lake).isEmpty()
     with stopped_at(lake[ingest.USER_AGENTS], "append"):
         ingest.ingest_batch(batch, Mark("stream", 0), lake)
     with caplog.at_level("INFO", "cartwake"):
