@@ -34,16 +34,17 @@ def _ipv4_number(text: str) -> str:
 
 def _ipv6_hex(text: str) -> str:
     """Turns a dotted tail into two groups, pads each group to four digits, and fills `::` with zeros."""
-    tail_groups = f"regexp_replace({_hex(_ipv4_number('tail'), 8)}, '^.{{4}}', '$0:')"
-    padded = "regexp_replace(regexp_replace(grouped, '[^:]+', '000$0'), '[^:]*([^:]{4})', '$1')"
+    before_tail = "left(bare, length(bare) - length(tail))"
+    padded = "if(half = '', '', array_join(transform(split(half, ':'), digits -> lpad(digits, 4, '0')), ''))"
     return let(
         """CASE WHEN size(halves) = 1 THEN if(length(halves[0]) = 32, halves[0], NULL)
                 WHEN length(halves[0]) + length(halves[1]) < 32
                 THEN rpad(halves[0], 32 - length(halves[1]), '0') || halves[1] END""",
         bare=f"lower(regexp_extract({text}, {_BEFORE_ZONE}, 1))",
         tail="substring_index(bare, ':', -1)",
-        grouped=f"coalesce(left(bare, length(bare) - length(tail)) || {tail_groups}, bare)",
-        halves=f"if(grouped RLIKE {_IPV6}, split(regexp_replace({padded}, '(?<!:):(?!:)', ''), '::'), NULL)",
+        tail_hex=_hex(_ipv4_number("tail"), 8),
+        grouped=f"coalesce({before_tail} || left(tail_hex, 4) || ':' || right(tail_hex, 4), bare)",
+        halves=f"if(grouped RLIKE {_IPV6}, transform(split(grouped, '::'), half -> {padded}), NULL)",
     )
 
 

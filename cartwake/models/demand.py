@@ -1,9 +1,9 @@
 """Each product's demand in the coming days, for stock planning.
 
 Most products sell a few pieces a fortnight, so their recent sales are mostly noise. The forecast takes
-the shop's recent volume and shares it out by a blend of three signals: a product's share of recent
-units, of all units so far, and of all views so far. The blend is the one that would have predicted
-the last period best from the periods before it.
+the shop's recent volume, lets it grow as the traffic did, and shares it out by a blend of three signals:
+a product's share of recent units, of all units so far, and of all views so far. The blend is the one
+that would have predicted the last period best from the periods before it.
 """
 
 from datetime import date
@@ -21,6 +21,9 @@ from cartwake.session import materialize, run_together
 SIGNALS = ("recent", "sold", "viewed")
 _BLEND_STEPS = 20
 
+# A greater change of traffic between two periods is taken for a campaign or an outage, not for a trend.
+MAX_GROWTH = 0.2
+
 
 def _signals(history: DataFrame, end: int, period: int) -> DataFrame:
     """Per product, the `SIGNALS` as they stand at `end` and, prefixed `earlier_`, one period before."""
@@ -34,9 +37,18 @@ def _signals(history: DataFrame, end: int, period: int) -> DataFrame:
             f"sum(if(time_stamp < {until}, units, 0D)) AS {prefix}sold",
             f"sum(if(time_stamp < {until}, views, 0D)) AS {prefix}viewed",
         ]
+    sums.append(f"sum(if(time_stamp < {end - 2 * period}, views, 0D)) AS earliest_viewed")
     return activity.groupBy("product_id").agg(*map(F.expr, sums))
 
 
+def _growth(signals: DataFrame) -> float:
+    """How much the last period's views exceed those of the one before, as a share; 0 without two whole periods."""
+    now, earlier, earliest = signals.agg(*map(F.sum, ("viewed", "earlier_viewed", "earliest_viewed"))).first()
+    if not earliest or earlier == earliest:
+        return 0.0
+    return float(np.clip((now - earlier) / (earlier - earliest) - 1, -MAX_GROWTH, MAX_GROWTH))
+
+
 def _units_per_signal(signals: DataFrame) -> np.ndarray:
     """The factor for each of the `SIGNALS`, from the blend with the least squared error on the last period."""
     earlier = [f"earlier_{name}" for name in SIGNALS]
@@ -66,7 +78,8 @@ def forecast_units(events: DataFrame, start: date, days: int = 14) -> DataFrame:
     """`forecast_units` for the `days` from `start`, for each product sold or viewed before. Nothing later is read."""
     history = events.where(F.col("time_stamp") < midnight(start))
     signals = materialize(_signals(history, midnight(start), days * DAY))
-    terms = (F.col(name) * float(factor) for name, factor in zip(SIGNALS, _units_per_signal(signals), strict=True))
+    factors = _units_per_signal(signals) * (1 + _growth(signals))
+    terms = (F.col(name) * float(factor) for name, factor in zip(SIGNALS, factors, strict=True))
     return signals.select("product_id", sum(terms).alias("forecast_units"))
 
 
@@ -89,8 +102,7 @@ def backtest_forecast(events: DataFrame, start: date, days: int = 14) -> DataFra
         .where("first < 0")
         .drop("first")
     )
-    ready = run_together(
-        events.sparkSession,
-        {"outcomes": lambda: materialize(outcomes), "forecast": lambda: forecast_units(events, start, days)},
+    stored_outcomes, forecast = run_together(
+        events.sparkSession, lambda: materialize(outcomes), lambda: forecast_units(events, start, days)
     )
-    return ready["outcomes"].join(ready["forecast"], "product_id")
+    return stored_outcomes.join(forecast, "product_id")

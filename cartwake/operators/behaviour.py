@@ -21,7 +21,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     A device completes the funnel if one of its carts lies between its first view and its last order,
     so two bounds per device do the work of sorting its events.
     """
-    visitor = ["store_id", "device_id"]
+    visitor = ["device_id", "store_id"]
     moment = F.struct("time_stamp", "event_id")
     tracked = events.where("device_id IS NOT NULL")
     bounds = tracked.groupBy(*visitor).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.money import line_value, parse_price, total_money
-from cartwake.operators.events import is_order
+from cartwake.operators.events import has_cart
 from cartwake.schemas import ORDER_KEY
 
 # What must be parsed from a message, besides its time, to form orders.
@@ -22,16 +22,15 @@ def latest_orders(events: DataFrame, ties: Sequence[str] = ("event_id",)) -> Dat
 
     Each column is aggregated by itself, so those that no later step reads are never scanned.
     """
-    recency = ", ".join(("time_stamp", *ties))
-    carried = [name for name in events.columns if name not in (*ORDER_KEY, "time_stamp", "event_day")]
+    carried = [name for name in events.columns if name not in ORDER_KEY]
+    # Events without a cart lose by having no recency. As a filter, that test would keep the scan out of generated code.
     return (
-        events.where(is_order())
-        .groupBy(*ORDER_KEY)
-        .agg(
-            F.max("time_stamp").alias("time_stamp"),
-            F.max("event_day").alias("order_day"),
-            *(F.expr(f"max_by(`{name}`, struct({recency})) AS `{name}`") for name in carried),
-        )
+        events.where("order_id IS NOT NULL")
+        .withColumn("_recency", F.when(has_cart(), F.struct("time_stamp", *ties)))
+        .groupBy("order_id", "store_id")
+        .agg(*(F.expr(f"max_by(`{name}`, _recency) AS `{name}`") for name in carried))
+        .where("time_stamp IS NOT NULL")
+        .withColumnRenamed("event_day", "order_day")
     )
 
 

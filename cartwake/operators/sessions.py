@@ -33,9 +33,10 @@ def _in_cells(events: DataFrame) -> DataFrame:
 
 
 def _pieces(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    # Spark sorts to aggregate a struct, and it sorts fastest if the first key is a number.
     return (
         _in_cells(events)
-        .groupBy("device_id", "_cell")
+        .groupBy("_cell", "device_id")
         .agg(
             F.min("time_stamp").alias("first_second"),
             F.max("time_stamp").alias("last_second"),
@@ -80,7 +81,7 @@ def visit_sessions(events: DataFrame) -> DataFrame:
     once = once_per_event(events, "device_id", "time_stamp", "current_url", "product_id", is_order().alias("has_order"))
     return (
         lookup_join(_in_cells(once), visit_of_cell, ["device_id", "_cell"])
-        .groupBy("device_id", F.col("visit").alias("first_second"))
+        .groupBy(F.col("visit").alias("first_second"), "device_id")
         .agg(
             F.max("time_stamp").alias("last_second"),
             F.min(F.struct("time_stamp", "event_id", "current_url")).alias("opening"),

@@ -41,12 +41,10 @@ def load_range_lines(lines: DataFrame, lake: Lake) -> DataFrame:
     parsed = materialize(parse_range_lines(lines))
     valid = parsed.where("is_valid").drop("line", "is_valid")
     invalid = parsed.where("NOT is_valid").select(*lines.columns)
-    written = run_together(
+    loaded, quarantined = run_together(
         lake.spark,
-        {
-            "valid": lambda: lake["dual_stack_ranges"].replace(valid),
-            "invalid": lambda: lake["quarantined_range_lines"].replace(invalid),
-        },
+        lambda: lake["dual_stack_ranges"].replace(valid),
+        lambda: lake["quarantined_range_lines"].replace(invalid),
     )
-    log.info("loaded %d ranges, quarantined %d lines", written["valid"], written["invalid"])
+    log.info("loaded %d ranges, quarantined %d lines", loaded, quarantined)
     return parsed.drop("line")

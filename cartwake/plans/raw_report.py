@@ -22,17 +22,12 @@ def report_revenue_by_country(messages: DataFrame, ranges: DataFrame, lake: Lake
         .where(~has_time() | F.isnotnull("order_id"))
         .withColumn("payload", F.when(~has_time(), F.col("payload")))
     )
-    ready = run_together(
-        lake.spark, {"rows": lambda: materialize(relevant), "places": lambda: RangeIndex.of_ranges(ranges)}
-    )
-    orders = ready["places"].locate(latest_orders(timed_events(ready["rows"]), MESSAGE_KEY))
-    untimed = ready["rows"].where(~has_time())
+    parsed, places = run_together(lake.spark, lambda: materialize(relevant), lambda: RangeIndex.of_ranges(ranges))
+    orders = places.locate(latest_orders(timed_events(parsed), MESSAGE_KEY))
     report = lake["revenue_by_country"]
     run_together(
         lake.spark,
-        {
-            "quarantine": lambda: lake["quarantined_messages"].replace(quarantine_records(untimed)),
-            "report": lambda: report.replace(revenue_by(cart_lines(orders), "country")),
-        },
+        lambda: lake["quarantined_messages"].replace(quarantine_records(parsed.where(~has_time()))),
+        lambda: report.replace(revenue_by(cart_lines(orders), "country")),
     )
     return report.read()

@@ -16,11 +16,11 @@ from cartwake.plans.checks import ReconciliationError
 from cartwake.session import run_together
 from cartwake.sources.datasets import read_location
 from cartwake.sources.lake import Lake
-from cartwake.sources.table import Draft, Table
+from cartwake.sources.table import Draft, Mark, Table
 
 log = logging.getLogger(__name__)
 
-SILVER, QUARANTINE = "silver_events", "quarantined_events"
+BRONZE, SILVER, QUARANTINE = "bronze_events", "silver_events", "quarantined_events"
 
 # A step from rows to rows. As Silver's shape it adds and picks columns, keeping `event_id` and `event_day`.
 type Shape = Callable[[DataFrame], DataFrame]
@@ -43,23 +43,25 @@ def untimed_rows(events: DataFrame) -> DataFrame:
 
 def enrichment(catalog: DataFrame, ranges: DataFrame) -> Shape:
     """The shape that adds product names, agent attributes and locations."""
-    lookups = {"names": lambda: product_names(catalog), "places": lambda: RangeIndex.of_ranges(ranges)}
-    return partial(enrich_events, **run_together(catalog.sparkSession, lookups))
+    spark = catalog.sparkSession
+    names, places = run_together(spark, lambda: product_names(catalog), lambda: RangeIndex.of_ranges(ranges))
+    return partial(enrich_events, names=names, places=places)
 
 
-def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
+def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None, mark: Mark | None = None) -> int:
     """Replace Silver, partitioned by day, and the quarantine. Returns the number of events kept.
 
     Silver stays as it was unless kept and quarantined events add up to Bronze's distinct ones.
     """
-    first = {"census": lambda: take_census(bronze), "set_aside": lambda: lake[QUARANTINE].replace(untimed_rows(bronze))}
-    census, set_aside = run_together(lake.spark, first).values()
+    census, set_aside = run_together(
+        lake.spark, lambda: take_census(bronze), lambda: lake[QUARANTINE].replace(untimed_rows(bronze), mark)
+    )
 
     def check(silver: Draft) -> None:
         if silver.rows + set_aside != census.events:
             raise ReconciliationError(f"{silver.rows} kept and {set_aside} set aside, but Bronze has {census.events}")
 
-    kept = lake[SILVER].replace(once_by_day(_shaped(bronze, shape), census), check)
+    kept = lake[SILVER].replace(once_by_day(_shaped(bronze, shape), census), mark, check)
     log.info("Silver rebuilt: %d events kept, %d quarantined", kept, set_aside)
     return kept
 
@@ -76,10 +78,13 @@ def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape],
         table.compact()
         return added
 
-    steps = {SILVER: lambda events: by_day(silver_rows(events, shape)), QUARANTINE: untimed_rows}
-    added = run_together(lake.spark, {name: partial(add_to, lake[name], step) for name, step in steps.items()})
-    log.info("Silver merged: %d events added, %d quarantined", added[SILVER], added[QUARANTINE])
-    return added[SILVER]
+    added, set_aside = run_together(
+        lake.spark,
+        lambda: add_to(lake[SILVER], lambda events: by_day(silver_rows(events, shape))),
+        lambda: add_to(lake[QUARANTINE], untimed_rows),
+    )
+    log.info("Silver merged: %d events added, %d quarantined", added, set_aside)
+    return added
 
 
 def merge_into_silver(events: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
@@ -92,11 +97,15 @@ def merge_into_silver(events: DataFrame, lake: Lake, shape: Shape | None = None)
 
 def merge_new_exports(lake: Lake, shape: Shape | None = None) -> int:
     """`merge_into_silver` for just those exports in the lake's Bronze that it hasn't seen."""
-    return _add_unknown(lake, shape, lambda table, unknown: table.follow(lake["bronze_events"], "bronze", unknown))
+    return _add_unknown(lake, shape, lambda table, unknown: table.follow(lake[BRONZE], BRONZE, unknown))
 
 
 def publish_silver(spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, lake_path: str) -> int:
-    """Rebuild the enriched Silver table, with all event fields, from stored inputs."""
-    catalog = read_location(spark, catalog_path, schemas.CATALOG)
+    """Rebuild the enriched Silver table, with all event fields, from stored inputs.
+
+    If Bronze is the lake's own, `merge_new_exports` goes on from the exports that this build has covered.
+    """
+    lake, catalog = Lake(spark, lake_path), read_location(spark, catalog_path, schemas.CATALOG)
     shape = enrichment(catalog, read_location(spark, ranges_path, schemas.IP_RANGES))
-    return build_silver(read_location(spark, bronze_path, schemas.BRONZE), Lake(spark, lake_path), shape)
+    mark = Mark(BRONZE, lake[BRONZE].last_write()) if bronze_path == lake[BRONZE].path else None
+    return build_silver(read_location(spark, bronze_path, schemas.BRONZE), lake, shape, mark)

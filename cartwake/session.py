@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
-def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark actions side by side, wait for all, and return their results by name."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit independent Spark actions side by side, wait for all, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

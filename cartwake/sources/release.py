@@ -30,7 +30,7 @@ class Release:
         """Write a new build and make it current, unless `check` raises on it. Returns its stored tables."""
         build = self._builds.draft_next(replacing=True)
         folder = self._builds.path(build)
-        run_together(self._spark, {name: partial(tables[name].write.parquet, f"{folder}/{name}") for name in tables})
+        run_together(self._spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         stored = self._tables(build, schemas)
         check(stored)

@@ -78,6 +78,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes.current())
 
+    def last_write(self) -> int:
+        """The number of the latest write, or -1."""
+        return max((write.last for write in self._writes.current()), default=-1)
+
     def position(self, source: str) -> int:
         """The position of the last `Mark` published for a source, or -1."""
         return self._details(self._writes.current()).position(source)
@@ -119,9 +123,9 @@ class Table:
         if not self.exists():
             self._writes.publish(self._writes.draft(0, 0), asdict(_Details(self._layout).after(template)))
 
-    def replace(self, rows: DataFrame, before_publishing: Hook | None = None) -> int:
+    def replace(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
         """Make `rows` the whole table and return their number. If the hook raises, nothing changes."""
-        details = self._details(self._writes.current()).after(rows.schema)
+        details = self._details(self._writes.current()).after(rows.schema, mark)
         return self._store(rows, self._writes.draft_next(replacing=True), details, before_publishing)
 
     def append(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
@@ -151,12 +155,15 @@ class Table:
         gained, reached = source.read_since(details.position(name))
         if gained is None:
             return 0
+        if self._writes.current() != current:
+            # Another job followed meanwhile, and the source may have retired what that one took.
+            return self.follow(source, name, derive)
         rows, latest = derive(gained), current[-1].last if current else 0
         draft = self._writes.draft(latest + 1, latest + reached - details.position(name))
         return self._store(rows, draft, details.after(rows.schema, Mark(name, reached)))
 
     def retire(self, position: int) -> None:
-        """Take out the writes up to number `position`. Those that this object wrote itself are removed for good."""
+        """Take out the appends up to number `position`. Those that this object wrote itself are removed for good."""
         retired = [write for write in self._writes.current() if write.last <= position]
         if any(write.first > 0 for write in retired):
             self._writes.publish(self._writes.draft(0, retired[-1].last), self._writes.details(retired[-1]))

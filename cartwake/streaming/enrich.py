@@ -54,8 +54,8 @@ def start_enrichment(
             return quarantine.append(quarantine_records(parsed.where(~has_time())), mark)
 
         with cached(parsed):
-            written = run_together(lake.spark, {"kept": keep, "set_aside": set_aside})
-        log.info("batch %d enriched %d events, quarantined %d", mark.position, written["kept"], written["set_aside"])
+            kept, quarantined = run_together(lake.spark, keep, set_aside)
+        log.info("batch %d enriched %d events, quarantined %d", mark.position, kept, quarantined)
         silver.compact()
         quarantine.compact()
 

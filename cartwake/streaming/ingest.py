@@ -75,8 +75,8 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
     derived = [name for name in outputs if name != STAGING]
 
     def write_derived(events: DataFrame) -> None:
-        writes = {name: partial(_WRITERS[name], lake[name], events, mark) for name in derived}
-        written.update(run_together(lake.spark, writes))
+        counts = run_together(lake.spark, *(partial(_WRITERS[name], lake[name], events, mark) for name in derived))
+        written.update(zip(derived, counts, strict=True))
 
     if STAGING in outputs:
         staged = _staged_rows(spread(messages), mark.position)

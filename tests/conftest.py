@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Days are UTC days in any session, so the tests run in a zone that would show otherwise.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    with build_session("local[*]", settings) as session:
+    # As on a cluster, a task that fails is tried again.
+    with build_session("local[*, 2]", settings) as session:
         yield session
 
 

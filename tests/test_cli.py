@@ -40,6 +40,9 @@ def test_commands_lead_from_the_topic_to_the_dashboards(spark, run, lake, awkwar
     assert run("refresh", *on_lake) == "0 events added to Silver, 0 rows of daily revenue changed\n"
     assert_matches_sql(lake["revenue_daily"].read(), streams.STREAM_REVENUE_DAILY_SQL, awkward_dir)
     assert f"{lake['silver_events'].read().count()} events\n" == run("silver", *on_lake)
+    rebuilt = lake["silver_events"].folders()
+    run("refresh", *on_lake)
+    assert lake["silver_events"].folders() == rebuilt
 
     assert "sales_kpis" in run("gold", *on_lake)
     by_country = Release(spark, lake.path("gold")).read()["revenue_by_country"]

@@ -8,14 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartwake.functions.time import midnight
+from cartwake.functions.time import DAY, midnight
 from cartwake.models.bots import disguised_bots
 from cartwake.models.demand import forecast_units
 from cartwake.models.propensity import purchase_propensity
 from cartwake.models.recommendations import POPULARITY_WEIGHT, browsing_history, product_affinities, recommend_products
 from cartwake.queries import audience, estimates, geo, inputs
 from cartwake.queries.shared_sql import LINES, SILVER
-from tests.building import NEW_YEAR, item, timed
+from tests.building import NEW_YEAR, item, order, timed
 from tests.comparing import assert_matches_sql, bag, run_sql
 
 CUTOFF = f"DATE '{estimates.HOLDOUT_START}'"
@@ -63,12 +63,15 @@ def test_heavy_addresses_are_all_found_and_light_ones_are_not(spark, data_dir):
         assert (country, events, total_events) == (countries[ip], pytest.approx(exact[ip], abs=total / 1000), total)
 
 
-def test_propensity_ranks_and_is_calibrated_on_later_visits(spark, large_dir):
-    scored = estimates.purchase_propensity(spark, large_dir).toArrow()
+def test_propensity_scores_every_later_visit(spark, data_dir):
+    scored = estimates.purchase_propensity(spark, data_dir).toArrow()
     later = f"SELECT device_id, session_start, has_order FROM ({audience.VISIT_SESSIONS_SQL})"
-    assert_matches_sql(scored.drop_columns("score"), f"{later} WHERE session_start >= {CUTOFF}", large_dir)
-    visits = scored.to_pandas()
-    assert visits.score.between(0, 1).all()
+    assert_matches_sql(scored.drop_columns("score"), f"{later} WHERE session_start >= {CUTOFF}", data_dir)
+    assert scored.to_pandas().score.between(0, 1).all()
+
+
+def test_propensity_ranks_and_is_calibrated_on_later_visits(spark, large_dir):
+    visits = estimates.purchase_propensity(spark, large_dir).toPandas()
     assert area_under_curve(visits.score, visits.has_order) >= 0.6
     assert visits.score.mean() == pytest.approx(visits.has_order.mean(), abs=0.05)
 
@@ -138,17 +141,28 @@ def test_suggestions_beat_the_most_popular_products(spark, large_dir):
     assert hits >= 1.1 * popular_hits > 0
 
 
-def test_forecast_beats_repeating_the_last_two_weeks(spark, large_dir):
-    result = estimates.demand_forecast(spark, large_dir).toArrow()
+def test_forecast_covers_every_product_sold_before(spark, data_dir):
+    result = estimates.demand_forecast(spark, data_dir).toArrow()
     statement = f"""
         WITH {LINES}
         SELECT product_id,
                coalesce(sum(amount) FILTER (order_day - {CUTOFF} BETWEEN -14 AND -1), 0)::BIGINT AS recent_units,
                coalesce(sum(amount) FILTER (order_day - {CUTOFF} BETWEEN 0 AND 13), 0)::BIGINT AS actual_units
         FROM lines WHERE product_id <> 0 GROUP BY product_id HAVING min(order_day) < {CUTOFF}"""
-    assert_matches_sql(result.drop_columns("forecast_units"), statement, large_dir)
+    assert_matches_sql(result.drop_columns("forecast_units"), statement, data_dir)
+    assert all(0 <= units < np.inf for units in result["forecast_units"].to_pylist())
+
+
+def test_forecast_follows_the_growth_of_traffic(spark):
+    fortnight = 14 * DAY
+    views = [{"product_id": "1", "time_stamp": NEW_YEAR + period * fortnight} for period in [0] + [1] * 10 + [2] * 11]
+    events = timed(spark, [*views, order(1, item(amount=100), time_stamp=NEW_YEAR + 2 * fortnight)])
+    assert dict(forecast_units(events, date(2024, 2, 12)).collect()) == pytest.approx({1: 110})
+
+
+def test_forecast_beats_repeating_the_last_two_weeks(spark, large_dir):
+    result = estimates.demand_forecast(spark, large_dir).toArrow()
     recent, actual, forecast = (result[f"{name}_units"].to_numpy() for name in ("recent", "actual", "forecast"))
-    assert np.isfinite(forecast).all() and forecast.min() >= 0
     assert np.linalg.norm(forecast - actual) <= 0.95 * np.linalg.norm(recent - actual)
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartwake.sources.files import Folder
@@ -56,11 +57,21 @@ def test_stopped_writes_change_nothing(table, rows):
     with pytest.raises(Exception, match="disk full"):
         table().append(rows((2, "b")).withColumn("name", F.raise_error("disk full").cast("string")))
     with pytest.raises(ArithmeticError):
-        table().replace(rows((3, "c")), refuse)
+        table().replace(rows((3, "c")), before_publishing=refuse)
     table().append(rows((4, "d")))
     assert bag(table().read()) == bag([(1, "a"), (4, "d")])
 
 
+def test_tasks_that_are_lost_midway_neither_repeat_nor_miscount_rows(spark, table):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    assert table().append(spark.range(0, 50_000, numPartitions=2).mapInArrow(lost_at_first, "id bigint")) == 50_000
+    assert bag(table().read()) == bag(zip(range(50_000)))
+
+
 def test_replayed_batch_is_skipped_but_another_stream_is_not(table, rows):
     marks = [Mark("first", 0), Mark("first", 1), Mark("first", 1), Mark("second", 0), Mark("first", 0)]
     assert [table().append(rows((place, None)), mark) for place, mark in enumerate(marks)] == [1, 1, 0, 1, 0]
@@ -115,6 +126,22 @@ def test_simultaneous_followers_take_each_row_once(table, rows, arrivals):
     assert bag(table("copy").read()) == bag((number, "a") for number in range(arrivals + 1))
 
 
+def test_follower_loses_nothing_if_another_retires_rows_under_it(table, rows, monkeypatch):
+    source = table("source")
+    source.append(rows((1, "a")))
+
+    def read_late(position: int):
+        monkeypatch.undo()
+        table("copy").follow(source, "source", lambda same: same)
+        source.retire(table("copy").position("source"))
+        source.append(rows((2, "b")))
+        return source.read_since(position)
+
+    monkeypatch.setattr(source, "read_since", read_late)
+    table("copy").follow(source, "source", lambda same: same)
+    assert bag(table("copy").read()) == bag([(1, "a"), (2, "b")])
+
+
 def test_retiring_removes_only_what_the_same_object_wrote(table, rows):
     mine = table()
     table().append(rows((1, "another run's")), Mark("stream", 0))
