@@ -19,7 +19,7 @@ def payload_text() -> Column:
     return F.col("payload").cast("string")
 
 
-def is_malformed() -> Column:
+def _is_malformed() -> Column:
     """Whether the payload is anything other than a JSON object."""
     return F.json_object_keys(payload_text()).isNull()
 
@@ -34,34 +34,31 @@ def message_event_id() -> Column:
     return F.shiftleft("msg_partition", _OFFSET_BITS).bitwiseOR(F.col("msg_offset"))
 
 
-def _fields_of(parsed: Column) -> Column:
-    # A generator, unlike a projection, is never inlined into later filters, so each payload is parsed once.
-    return F.inline(F.array(parsed))
-
-
-def parse_fields(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Add the named event fields. One that is absent, unreadable or of the wrong type is null."""
-    schema = StructType([EVENT[name] for name in fields])
-    return messages.select("*", _fields_of(F.from_json(payload_text(), schema)))
-
-
-def parse_events(messages: DataFrame) -> DataFrame:
-    """Add all event fields and a `parse_status`. No message is dropped.
+def parse_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the named event fields and a `parse_status`. No message is dropped, and unknown keys are ignored.
 
-    The status is `malformed` if the payload isn't a JSON object, `partial` if some value had the
-    wrong type and became null, and otherwise `ok`. Unknown keys are ignored.
+    The status is `malformed` if the payload isn't a JSON object; all fields are then null. It is `partial`
+    if a value of the named fields had the wrong type and became null, and otherwise `ok`.
     """
-    schema = StructType(list(EVENT.fields)).add(_REFUSED, TEXT)
+    schema = StructType([EVENT[name] for name in fields]).add(_REFUSED, TEXT)
     parsed = F.from_json(payload_text(), schema, {"columnNameOfCorruptRecord": _REFUSED})
-    # A blank payload is not reported as refused, hence the test for an opening brace.
-    accepted = F.isnull(_REFUSED) & payload_text().contains("{")
-    status = F.when(accepted, "ok").when(is_malformed(), "malformed").otherwise("partial")
-    return messages.select("*", _fields_of(parsed)).withColumn("parse_status", status).drop(_REFUSED)
+
+    # Spark salvages fields from some broken payloads as if a type were wrong, so refused ones get a second look.
+    def is_readable(event: Column) -> Column:
+        return event.isNotNull() & (event[_REFUSED].isNull() | ~_is_malformed())
+
+    status = F.when(F.isnull("_event"), "malformed").when(F.isnull(f"_event.{_REFUSED}"), "ok").otherwise("partial")
+    # A generator, unlike a projection, is never inlined into later filters, so each payload is parsed once.
+    return (
+        messages.withColumn("_event", F.explode_outer(F.filter(F.array(parsed), is_readable)))
+        .select(*messages.columns, "_event.*", status.alias("parse_status"))
+        .drop(_REFUSED)
+    )
 
 
 def cleaned_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Each message's key with the named fields, parsed and cleaned."""
-    return clean_events(parse_fields(messages, fields).select(*MESSAGE_KEY, *fields))
+    return clean_events(parse_events(messages, fields).select(*MESSAGE_KEY, *fields))
 
 
 def staged_events(messages: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def timed_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def quarantine_records(untimed: DataFrame) -> DataFrame:
-    """What is kept of messages that have no usable time: the payload, and why it was set aside."""
-    reason = F.when(is_malformed(), "malformed").otherwise("no_usable_time")
+    """What is kept of parsed messages that have no usable time: the payload, and why it was set aside."""
+    reason = F.when(F.col("parse_status") == "malformed", "malformed").otherwise("no_usable_time")
     return untimed.select(*MESSAGE_KEY, "payload", reason.alias("reason"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.events import has_time, timed_events
 from cartwake.operators.geo import RangeIndex
-from cartwake.operators.messages import parse_fields, quarantine_records
+from cartwake.operators.messages import parse_events, quarantine_records
 from cartwake.operators.orders import ORDER_FIELDS, cart_lines, latest_orders, revenue_by
 from cartwake.schemas import MESSAGE_KEY
 from cartwake.session import materialize, run_together
@@ -18,7 +18,7 @@ def report_revenue_by_country(messages: DataFrame, ranges: DataFrame, lake: Lake
     The messages are parsed once, and only the few that either output needs are kept.
     """
     relevant = (
-        parse_fields(messages, ("time_stamp", "ip", *ORDER_FIELDS))
+        parse_events(messages, ("time_stamp", "ip", *ORDER_FIELDS))
         .where(~has_time() | F.isnotnull("order_id"))
         .withColumn("payload", F.when(~has_time(), F.col("payload")))
     )

@@ -12,7 +12,7 @@ from cartwake.operators.daily_files import by_day
 from cartwake.operators.dimensions import enrich_events
 from cartwake.operators.events import has_time, timed_events
 from cartwake.operators.geo import RangeIndex
-from cartwake.operators.messages import parse_fields, quarantine_records
+from cartwake.operators.messages import parse_events, quarantine_records
 from cartwake.schemas import EVENT_FIELDS
 from cartwake.session import cached, materialize, run_together
 from cartwake.sources.datasets import spread
@@ -44,7 +44,7 @@ def start_enrichment(
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
 
     def on_batch(batch: DataFrame, mark: Mark) -> None:
-        parsed = parse_fields(spread(batch), kept_fields).withColumn("payload", F.when(~has_time(), F.col("payload")))
+        parsed = parse_events(spread(batch), kept_fields).withColumn("payload", F.when(~has_time(), F.col("payload")))
 
         def keep() -> int:
             events = timed_events(parsed.drop("payload"))

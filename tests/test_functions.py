@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 from ipaddress import ip_address
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cartwake.functions.text import search_term, to_integer, url_host
 from cartwake.functions.time import wall_clock
 from cartwake.operators.events import clean_events
 from cartwake.operators.messages import cleaned_messages, parse_events, sparse_records
+from cartwake.schemas import EVENT_FIELDS
 from cartwake.sources.datasets import read_input
 from tests.awkward import ADDRESSES
 from tests.building import topic
@@ -104,6 +106,23 @@ def test_parsing_tells_whole_from_partial_and_malformed_messages(spark):
     assert [row.parse_status for row in parsed.collect()] == [status for status, _ in cases]
 
 
+@pytest.mark.parametrize("fields", [EVENT_FIELDS, ("cart_products", "option")], ids=["all", "some"])
+def test_nothing_is_salvaged_from_broken_payloads(spark, fields):
+    # A made-up payload, cut off at every place, and with each of its characters left out in turn.
+    whole = '{"ip":"a","cart_products":[{"amount":1,"option":[{"value_id":3},{}]}],"option":{"alloy":"r"},"order_id":2}'
+    payloads = [whole[:place] + rest for place in range(len(whole)) for rest in ("", whole[place + 1 :])]
+
+    def begins_with_an_object(text: str) -> bool:
+        try:
+            return isinstance(json.JSONDecoder().raw_decode(text)[0], dict)
+        except ValueError:
+            return False
+
+    for row in parse_events(topic(spark, payloads), fields).collect():
+        assert (row.parse_status != "malformed") == begins_with_an_object(payloads[row.msg_offset])
+        assert row.parse_status != "malformed" or [row[name] for name in fields] == [None] * len(fields)
+
+
 def test_cleaning_works_from_the_inside_out(spark):
     cases = [
         ({"order_id": 0, "is_paypal": False}, {"is_paypal": False, "order_id": 0}),
