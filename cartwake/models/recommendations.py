@@ -83,7 +83,7 @@ def _places_up_to_last(devices: DataFrame) -> DataFrame:
     """A row for each `place` from 1 to a device's `last_place`. A long run is written out by many tasks."""
     return (
         devices.selectExpr("*", f"explode(sequence(1, last_place, {_PLACES_PER_ROW})) AS start")
-        .repartition("device_id", "start")
+        .repartition(devices.sparkSession.sparkContext.defaultParallelism, "device_id", "start")
         .selectExpr("device_id", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place))) AS place")
     )
 

@@ -129,11 +129,13 @@ class Table:
         return self._store(rows, self._writes.draft_next(replacing=True), details, before_publishing)
 
     def append(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
-        """Add `rows` and return their number. Does nothing if the table has reached `mark` already."""
-        details = self._details(self._writes.current())
+        """Add `rows`, if there are any, and return their number. Does nothing if the table has reached `mark`."""
+        current = self._writes.current()
+        details = self._details(current)
         if mark is not None and details.position(mark.source) >= mark.position:
             return 0
-        return self._store(rows, self._writes.draft_next(), details.after(rows.schema, mark), before_publishing)
+        draft = self._writes.draft_next()
+        return self._store(rows, draft, details.after(rows.schema, mark), before_publishing, skip_empty=bool(current))
 
     def has_key(self) -> bool:
         return bool(self._details(self._writes.current()).layout.key)
@@ -195,11 +197,22 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.load([self._writes.path(write) for write in writes]).select(*schema.fieldNames())
 
-    def _store(self, rows: DataFrame, draft: Write, details: _Details, before_publishing: Hook | None = None) -> int:
+    def _store(
+        self,
+        rows: DataFrame,
+        draft: Write,
+        details: _Details,
+        before_publishing: Hook | None = None,
+        *,
+        skip_empty: bool = False,
+    ) -> int:
         layout, written = details.layout, Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.options(**layout.options)
         writer.save(self._writes.path(draft), layout.file_format, "append", list(layout.partition_by))
         count = written.get["rows"]
+        if skip_empty and not count:
+            self._writes.folder.remove_if_own(draft.name)
+            return 0
         if before_publishing is not None:
             before_publishing(Draft(count, lambda: self._scan(details, [draft])))
         self._writes.publish(draft, asdict(details))

@@ -43,6 +43,12 @@ def test_created_table_has_the_template_and_no_rows(table, rows, layout):
     assert bag(table().read()) == bag([(1, "a")])
 
 
+def test_appending_nothing_creates_a_table_but_adds_no_folder_to_one(table, rows):
+    assert [table().append(rows()) for _ in range(2)] == [0, 0]
+    assert table().read().isEmpty()
+    assert len(list(Path(table().path).iterdir())) == 1
+
+
 def test_replacing_leaves_earlier_readers_their_rows(table, rows):
     table().append(rows((1, "a")))
     earlier = table().read()
