@@ -1,5 +1,7 @@
 """Reading and tidying text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map to translate text with. A key that it lacks gives null."""
+    return F.create_map(*(F.lit(text) for pair in entries.items() for text in pair))
+
+
 def to_integer(name: str) -> Column:
     """ASCII digits with an optional sign and padding as a 64-bit integer; null for anything else."""
     text = F.col(name)

@@ -5,11 +5,15 @@ classified where they are, without a shuffle or any state. For a null or empty a
 and flags are false. Rare agents are the job of `agent_rules`.
 """
 
+from collections.abc import Iterable
+from functools import cache, reduce
+from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cartwake.functions.sql_text import constant_map, first_case, quote
+from cartwake.functions.text import empty_to_null, text_map
 
 
 class Browser(NamedTuple):
@@ -64,89 +68,105 @@ _CRAWLER_TOKEN = f"(?<![A-Za-z])([A-Za-z]++/)(?<=(?i:{'|'.join(CRAWLER_ENDINGS)}
 _BROWSER_VERSION = r"^([0-9]+(?:\.[0-9]+){0,2})"
 _SYSTEM_VERSION = "^ ([0-9]+(?:[._][0-9]+){0,2})"
 _ANDROID_MODEL = r"Linux; Android(?s:.*?; (.*?))(?: Build/|[;)]|\z)"
-_IS_PRESENT = "user_agent <> ''"
 
 
-def _has(token: str, column: str = "_bytes") -> str:
+def _has(token: str, column: str = "_bytes") -> Column:
     # Spark searches bytes several times faster than text.
-    return f"contains({column}, binary({quote(token)}))"
+    return F.contains(column, F.lit(token.encode()))
 
 
-def _extract(pattern: str, text: str = "user_agent") -> str:
-    return f"regexp_extract({text}, {quote(pattern)})"
+def _first(cases: Iterable[tuple[Column, Column | str]]) -> Column:
+    """The value of the first pair whose condition holds; null if none does."""
+    head, *rest = cases
+    return reduce(lambda chain, case: chain.when(*case), rest, F.when(*head))
 
 
-def _version_after(token: str, pattern: str) -> str:
-    """SQL for the version that follows the first occurrence of the column `token`; empty if none does."""
-    token_end = f"octet_length(substring_index(user_agent, {token}, 1)) + octet_length({token})"
-    return f"if({_IS_PRESENT}, coalesce({_extract(pattern, f'string(substr(_bytes, {token_end} + 1))')}, ''), NULL)"
+def _is_present() -> Column:
+    return F.col("user_agent") != ""
 
 
-def _basics() -> dict[str, str]:
+def _is_true(condition: Column) -> Column:
+    return condition.eqNullSafe(True)
+
+
+def _version_after(token: str, pattern: str) -> Column:
+    """The version that follows the first occurrence of the column `token`; empty if none does."""
+    before = F.call_function("substring_index", "user_agent", token, F.lit(1))
+    rest = F.substr("_bytes", F.octet_length(before) + F.octet_length(token) + 1).cast("string")
+    return F.when(_is_present(), F.coalesce(F.regexp_extract(rest, pattern, 1), F.lit("")))
+
+
+def _basics() -> dict[str, Column]:
     return {
-        "user_agent_id": "md5(nullif(user_agent, ''))",
-        "is_bot": f"({' OR '.join(_has(ending, '_lower_bytes') for ending in CRAWLER_ENDINGS)}) IS TRUE",
+        "user_agent_id": F.md5(empty_to_null("user_agent")),
+        "is_bot": _is_true(reduce(or_, (_has(ending, "_lower_bytes") for ending in CRAWLER_ENDINGS))),
         "_says_mobile": _has("Mobile"),
     }
 
 
-def _browser() -> dict[str, str]:
-    tokens = [
-        (" AND ".join(_has(token) for token in (rule.token, rule.second_token) if token), quote(rule.token))
-        for rule in BROWSERS
-    ]
-    families = constant_map({rule.token: rule.family for rule in BROWSERS})
-    mobile_families = constant_map({rule.token: rule.mobile_family or rule.family for rule in BROWSERS})
-    family = f"coalesce(if(_says_mobile, {mobile_families}, {families})[_token], {quote(UNKNOWN)})"
+def _system() -> dict[str, Column]:
+    families = [(reduce(or_, map(_has, rule.tokens)), rule.family) for rule in SYSTEMS]
+    version_tokens = text_map({rule.family: rule.version_after for rule in SYSTEMS if rule.version_after})
+    release = F.when(F.col("os_family") == "Windows", text_map(WINDOWS_RELEASES)[F.col("_os_number")])
     return {
-        "_token": first_case([("is_bot", _extract(_CRAWLER_TOKEN)), *tokens]),
-        "browser_family": first_case([("is_bot", "replace(_token, '/')"), (_IS_PRESENT, family)]),
-        "browser_version": _version_after("_token", _BROWSER_VERSION),
+        "os_family": _first([*families, (_is_present(), UNKNOWN)]),
+        "_os_token": version_tokens[F.col("os_family")],
+        "_os_number": F.replace(_version_after("_os_token", _SYSTEM_VERSION), F.lit("_"), F.lit(".")),
+        "os_version": F.coalesce(release, "_os_number"),
     }
 
 
-def _system() -> dict[str, str]:
-    families = [(" OR ".join(map(_has, rule.tokens)), quote(rule.family)) for rule in SYSTEMS]
-    version_tokens = constant_map({rule.family: rule.version_after for rule in SYSTEMS if rule.version_after})
-    release = f"if(os_family = 'Windows', {constant_map(WINDOWS_RELEASES)}[_os_number], NULL)"
+def _browser() -> dict[str, Column]:
+    tokens = [(reduce(and_, map(_has, filter(None, (rule.token, rule.second_token)))), rule.token) for rule in BROWSERS]
+    names = text_map({rule.token: rule.family for rule in BROWSERS})
+    mobile_names = text_map({rule.token: rule.mobile_family or rule.family for rule in BROWSERS})
+    family = F.coalesce(F.when(F.col("_says_mobile"), mobile_names).otherwise(names)[F.col("_token")], F.lit(UNKNOWN))
     return {
-        "os_family": first_case([*families, (_IS_PRESENT, quote(UNKNOWN))]),
-        "_os_token": f"{version_tokens}[os_family]",
-        "_os_number": f"replace({_version_after('_os_token', _SYSTEM_VERSION)}, '_', '.')",
-        "os_version": f"coalesce({release}, _os_number)",
+        "_token": _first([(F.col("is_bot"), F.regexp_extract("user_agent", _CRAWLER_TOKEN, 1)), *tokens]),
+        "browser_family": F.when(F.col("is_bot"), F.replace("_token", F.lit("/"))).when(_is_present(), family),
+        "browser_version": _version_after("_token", _BROWSER_VERSION),
     }
 
 
-def _device() -> dict[str, str]:
-    families = [
-        ("is_bot", "'Spider'"),
-        ("device_brand = 'Samsung'", "'Samsung ' || device_model"),
-        (_IS_PRESENT, f"coalesce(device_model, {quote(UNKNOWN)})"),
-    ]
+def _device() -> dict[str, Column]:
+    model, android_model = F.col("_model"), F.regexp_extract("user_agent", _ANDROID_MODEL, 1)
     return {
-        "_apple": first_case((_has(token), quote(model)) for token, model in APPLE_DEVICES.items()),
-        "_model": f"if(is_bot, '', coalesce(_apple, {_extract(_ANDROID_MODEL)}))",
-        "device_model": "nullif(_model, '')",
-        "device_brand": first_case([("_model = _apple", "'Apple'"), ("_model LIKE 'SM-%'", "'Samsung'")]),
-        "device_family": first_case(families),
+        "_apple": _first((_has(token), name) for token, name in APPLE_DEVICES.items()),
+        "_model": F.when(~F.col("is_bot"), F.coalesce("_apple", android_model)),
+        "device_model": empty_to_null(model),
+        "device_brand": F.when(model == F.col("_apple"), "Apple").when(model.startswith("SM-"), "Samsung"),
+        "device_family": (
+            F.when(F.col("is_bot"), "Spider")
+            .when(F.col("device_brand") == "Samsung", F.concat(F.lit("Samsung "), model))
+            .when(_is_present(), F.coalesce("device_model", F.lit(UNKNOWN)))
+        ),
     }
 
 
-def _flags() -> dict[str, str]:
-    def runs_on(kind: str) -> str:
-        return f"(os_family IN ({', '.join(quote(rule.family) for rule in SYSTEMS if rule.runs_on == kind)})) IS TRUE"
+def _flags() -> dict[str, Column]:
+    system = F.col("os_family")
+
+    def runs_on(kind: str) -> Column:
+        return _is_true(system.isin([rule.family for rule in SYSTEMS if rule.runs_on == kind]))
 
-    tablet = f"CASE os_family WHEN 'iOS' THEN {_has('iPad')} WHEN 'Android' THEN NOT _says_mobile END"
-    classes = ((f"is_{name}", quote(name)) for name in ("bot", "tablet", "mobile", "pc"))
+    classes = _first((F.col(f"is_{name}"), name) for name in ("bot", "tablet", "mobile", "pc"))
     return {
-        "is_tablet": f"{tablet} IS TRUE",
-        "is_mobile": f"{runs_on('handheld')} AND NOT is_tablet",
-        "is_touch_capable": f"is_mobile OR is_tablet OR {_has('Touch')} IS TRUE",
-        "is_pc": f"{runs_on('desktop')} AND NOT is_bot",
-        "device_class": first_case(classes, otherwise="'other'"),
+        "is_tablet": _is_true(F.when(system == "iOS", _has("iPad")).when(system == "Android", ~F.col("_says_mobile"))),
+        "is_mobile": runs_on("handheld") & ~F.col("is_tablet"),
+        "is_touch_capable": F.col("is_mobile") | F.col("is_tablet") | _is_true(_has("Touch")),
+        "is_pc": runs_on("desktop") & ~F.col("is_bot"),
+        "device_class": classes.otherwise("other"),
     }
 
 
+@cache
+def _steps() -> list[list[Column]]:
+    """Named columns, each in terms of those before it. They are built once, not for every batch of a stream."""
+    as_bytes = {"_bytes": F.col("user_agent").cast("binary"), "_lower_bytes": F.lower("user_agent").cast("binary")}
+    steps = (as_bytes, _basics() | _system(), _browser() | _device() | _flags())
+    return [[value.alias(name) for name, value in step.items()] for step in steps]
+
+
 def with_agent_attributes(rows: DataFrame) -> DataFrame:
     """Add, for `user_agent`, its MD5 `user_agent_id`, the twelve `ATTRIBUTES` and a `device_class`.
 
@@ -154,14 +174,13 @@ def with_agent_attributes(rows: DataFrame) -> DataFrame:
     own name and its device is `Spider`; it may also pose as a phone. The class is the first that holds
     of `bot`, `tablet`, `mobile` and `pc`, else `other`. Only the columns that are used get computed.
     """
-    described = rows.selectExpr("*", "binary(user_agent) AS _bytes", "binary(lower(user_agent)) AS _lower_bytes")
-    # Each step is SQL for some columns, in terms of the columns before them.
-    for step in (_basics() | _system(), _browser() | _device() | _flags()):
-        described = described.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
+    described = rows
+    for step in _steps():
+        described = described.select("*", *step)
     return described.select(*rows.columns, "user_agent_id", *ATTRIBUTES, "device_class")
 
 
 def agent_records(rows: DataFrame, *others: str) -> DataFrame:
     """For every row that has an agent: the `others` columns, then the agent's id, text and twelve attributes."""
-    described = with_agent_attributes(rows.select(*others, "user_agent").where(_IS_PRESENT))
+    described = with_agent_attributes(rows.select(*others, "user_agent").where(_is_present()))
     return described.selectExpr(*others, "user_agent_id", "user_agent AS user_agent_raw", *ATTRIBUTES)

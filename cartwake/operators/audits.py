@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from cartwake.functions.bits import LAST_BIT, bit_of, bits_of_word, word_of
+from cartwake.functions.text import text_map
 from cartwake.functions.time import HOUR
 from cartwake.operators.agents import UNKNOWN
 from cartwake.operators.catalog import product_mentions
@@ -93,7 +94,7 @@ def _top_level_entries() -> Column:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per API version, top-level key and JSON type: the messages that have it, and the values lost."""
     filled = ", ".join(f"`{name}` IS NOT NULL" for name in EVENT_FIELDS)
-    json_types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    json_types = text_map(_JSON_TYPES)
     json_type = F.when(F.isnull("value"), "null").otherwise(F.coalesce(json_types[F.col("value")], F.lit("number")))
     shape = "transform(entries, entry -> struct(entry.key AS key, left(entry.value, 1) AS value)) AS shape"
     later_keys = "slice(shape.key, place + 2, size(shape))"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.money import parse_price, total_money
-from cartwake.functions.text import strip
+from cartwake.functions.text import strip, text_map
 from cartwake.operators.joins import lookup_join
 from cartwake.schemas import ORDER_KEY
 from cartwake.session import materialize
@@ -17,8 +17,7 @@ RATE = "decimal(18,8)"
 
 def currency_code(written: Column | str) -> Column:
     """The ISO code for a symbol in `CURRENCY_CODES`; any other currency without its padding."""
-    codes = F.create_map(*(F.lit(text) for pair in CURRENCY_CODES.items() for text in pair))
-    return F.coalesce(codes[strip(written)], strip(written))
+    return F.coalesce(text_map(CURRENCY_CODES)[strip(written)], strip(written))
 
 
 def implied_rates(events: DataFrame, reporting: str) -> DataFrame:
