@@ -1,5 +1,7 @@
 """Audits of what the jobs tolerate in silence: lost offsets, repeats, drifting JSON, and values that stay unknown."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
@@ -91,21 +93,27 @@ def _top_level_entries() -> Column:
     return F.map_entries(F.from_json(marked, "map<string,string>"))
 
 
+def _mask(conditions: Iterable[str]) -> Column:
+    """Which of up to 63 SQL conditions hold, as the bits of one integer."""
+    return F.expr(" | ".join(f"if({holds}, {1 << bit}L, 0L)" for bit, holds in enumerate(conditions)))
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per API version, top-level key and JSON type: the messages that have it, and the values lost."""
-    filled = ", ".join(f"`{name}` IS NOT NULL" for name in EVENT_FIELDS)
+    filled = _mask(f"`{name}` IS NOT NULL" for name in EVENT_FIELDS)
     json_types = text_map(_JSON_TYPES)
     json_type = F.when(F.isnull("value"), "null").otherwise(F.coalesce(json_types[F.col("value")], F.lit("number")))
     shape = "transform(entries, entry -> struct(entry.key AS key, left(entry.value, 1) AS value)) AS shape"
     later_keys = "slice(shape.key, place + 2, size(shape))"
     last_of_each_key = f"filter(shape, (entry, place) -> NOT array_contains({later_keys}, entry.key))"
     field_number = F.array_position(F.lit([f"s{name}" for name in EVENT_FIELDS]), F.col("key")).cast("int")
-    is_lost = F.isnotnull("value") & ~F.coalesce(F.get("filled", field_number - 1), F.lit(False))
+    is_parsed = F.when(field_number > 0, F.bit_get("filled", field_number - 1) == 1).otherwise(False)
+    is_lost = F.isnotnull("value") & ~is_parsed
     # Messages come in few shapes, so they are counted per shape before each is expanded into its keys.
     return (
         parse_events(messages)
         .where("parse_status <> 'malformed'")
-        .select("api_version", F.expr(f"array({filled}) AS filled"), _top_level_entries().alias("entries"))
+        .select("api_version", filled.alias("filled"), _top_level_entries().alias("entries"))
         .groupBy("api_version", "filled", F.expr(shape))
         .count()
         .selectExpr("api_version", "filled", "count", f"inline({last_of_each_key})")
@@ -131,12 +139,8 @@ def field_profile(bronze: DataFrame) -> DataFrame:
 
     An event is reduced to two bit masks, so only distinct masks are expanded into a row per field.
     """
-
-    def mask(conditions: list[str]) -> Column:
-        return F.expr(" | ".join(f"if({holds}, {1 << bit}L, 0L)" for bit, holds in enumerate(conditions)))
-
-    nulls = mask([f"`{name}` IS NULL" for name in EVENT_FIELDS])
-    blanks = mask([_is_blank_sql(field) for field in EVENT])
+    nulls = _mask(f"`{name}` IS NULL" for name in EVENT_FIELDS)
+    blanks = _mask(map(_is_blank_sql, EVENT))
     return (
         count_events(bronze.withColumns({"nulls": nulls, "blanks": blanks}), "collection", "nulls", "blanks")
         .select("*", F.posexplode(F.lit(list(EVENT_FIELDS))).alias("bit", "field_name"))

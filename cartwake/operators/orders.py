@@ -81,6 +81,11 @@ def orders_and_revenue() -> list[Column]:
     return [F.count("*").alias("orders"), total_money("revenue").alias("revenue")]
 
 
+def sum_orders(totals: DataFrame, *attributes: str) -> DataFrame:
+    """Orders and revenue per currency and the given attributes of `order_totals`."""
+    return totals.groupBy(*attributes, "currency").agg(*orders_and_revenue())
+
+
 def revenue_by(lines: DataFrame, *attributes: str) -> DataFrame:
     """Orders and revenue per currency and the given attributes of an order."""
-    return order_totals(lines, *attributes).groupBy(*attributes, "currency").agg(*orders_and_revenue())
+    return sum_orders(order_totals(lines, *attributes), *attributes)

@@ -14,7 +14,7 @@ from cartwake.functions.text import strip
 from cartwake.functions.time import monday_of
 from cartwake.operators.geo import PLACE
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.orders import names_a_product, order_totals, orders_and_revenue
+from cartwake.operators.orders import names_a_product, orders_and_revenue
 from cartwake.schemas import ORDER_KEY
 
 # The labels under which the shop's cart lists a piece's metal and its stones.
@@ -105,13 +105,12 @@ def gemstone_preference(lines: DataFrame) -> DataFrame:
     return option_preference(lines, "gemstone", GEMSTONE_LABELS)
 
 
-def revenue_by_region_city(located_lines: DataFrame) -> DataFrame:
-    """Revenue per city with subtotals. `geo_level` tells a subtotal from an unknown place."""
+def revenue_by_region_city(located_totals: DataFrame) -> DataFrame:
+    """Revenue per city with subtotals, from `order_totals`. `geo_level` tells a subtotal from an unknown place."""
     levels = [["currency", *PLACE[:depth]] for depth in range(len(PLACE) + 1)]
     level = F.get(F.lit([*reversed(PLACE), "total"]), F.bit_count(F.grouping_id()))
     return (
-        order_totals(located_lines, *PLACE)
-        .groupingSets(levels, "currency", *PLACE)
+        located_totals.groupingSets(levels, "currency", *PLACE)
         .agg(level.alias("geo_level"), *orders_and_revenue())
         .select("currency", "geo_level", *PLACE, "orders", "revenue")
     )

@@ -13,7 +13,7 @@ from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.catalog import product_dim
 from cartwake.operators.events import timed_events
 from cartwake.operators.geo import PLACE, RangeIndex
-from cartwake.operators.orders import cart_lines, latest_orders, revenue_by
+from cartwake.operators.orders import cart_lines, latest_orders, order_totals, sum_orders
 from cartwake.plans.checks import ReconciliationError
 from cartwake.session import materialize
 from cartwake.sources.datasets import read_location
@@ -29,30 +29,33 @@ COMPLETE_BREAKDOWNS = (
     "sales_by_device",
     "sales_by_browser",
 )
+_ORDER_ATTRIBUTES = ("order_day", "customer", *PLACE, "device_class", "browser_family")
 _REPORTED_MISMATCHES = 10
 
 
 def sales_facts(events: DataFrame, places: RangeIndex) -> DataFrame:
     """Order lines with everything that some Gold table groups by."""
     lines = cart_lines(places.locate(with_agent_attributes(latest_orders(events))))
-    attributes = ("order_day", "customer", *PLACE, "device_class", "browser_family")
-    return lines.select(*schemas.ORDER_KEY, *attributes, "product_id", "option", "amount", "currency", "revenue")
+    item = ("product_id", "option", "amount", "currency", "revenue")
+    return lines.select(*schemas.ORDER_KEY, *_ORDER_ATTRIBUTES, *item)
 
 
 def gold_tables(facts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The tables of the sales, product and audience dashboards, by name."""
+    # Lines are gathered by order once, so each breakdown of orders shuffles only its few groups.
+    totals = materialize(order_totals(facts, *_ORDER_ATTRIBUTES))
     return {
         "sales_kpis": sales.sales_kpis(facts),
-        "customer_acquisition": sales.customer_acquisition(facts),
-        "revenue_by_country": revenue_by(facts, "country"),
-        "revenue_daily": revenue_by(facts, "order_day"),
+        "customer_acquisition": sales.customer_acquisition(totals),
+        "revenue_by_country": sum_orders(totals, "country"),
+        "revenue_daily": sum_orders(totals, "order_day"),
         "top_products": sales.top_products(facts, products),
         "sales_velocity": sales.sales_velocity(facts),
         "material_preference": sales.material_preference(facts),
         "gemstone_preference": sales.gemstone_preference(facts),
-        "revenue_by_region_city": sales.revenue_by_region_city(facts),
-        "sales_by_device": revenue_by(facts, "device_class"),
-        "sales_by_browser": revenue_by(facts, "browser_family"),
+        "revenue_by_region_city": sales.revenue_by_region_city(totals),
+        "sales_by_device": sum_orders(totals, "device_class"),
+        "sales_by_browser": sum_orders(totals, "browser_family"),
     }
 
 

@@ -204,3 +204,9 @@ SELECT a AS identifier, min(b) AS visitor, count(*) AS cluster_size FROM reachab
 def product_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by where chains of clicks on suggestions lead."""
     return click_rank.product_click_rank(inputs.events(spark, data_dir))
+
+
+EXACT_SUGGESTION_CLICKS = f"""
+WITH {SILVER}
+SELECT {integer("viewing_product_id")} AS beside, {integer("recommendation_product_id")} AS clicked
+FROM silver WHERE beside IS NOT NULL AND clicked IS NOT NULL"""

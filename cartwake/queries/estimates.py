@@ -1,4 +1,7 @@
-"""Queries whose answers are estimates: sketches and fitted models."""
+"""Queries whose answers are estimates: sketches and fitted models.
+
+SQL cannot state these answers. The statement beside each query gives the exact figures that it is judged by.
+"""
 
 from datetime import date
 
@@ -9,11 +12,14 @@ from cartwake.operators import sketches
 from cartwake.operators.orders import latest_orders
 from cartwake.plans.summaries import store_visitor_sketches
 from cartwake.queries import inputs
+from cartwake.queries.audience import VISIT_SESSIONS_SQL
+from cartwake.queries.shared_sql import LINES, SILVER
 from cartwake.sources.datasets import read_input
 from cartwake.sources.lake import Lake
 
 # Unless told otherwise, models learn from the events before this day and are judged on the later ones.
 HOLDOUT_START = date(2024, 3, 11)
+_CUTOFF = f"DATE '{HOLDOUT_START}'"
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,37 +28,76 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.unique_visitors(daily)
 
 
+EXACT_VISITORS = f"""
+WITH {SILVER}
+SELECT store_id, period, date_trunc(period, event_time)::DATE AS period_start, count(*) AS events,
+       count(DISTINCT device_id) AS devices
+FROM silver, unnest(['day', 'week']) periods(period) WHERE device_id IS NOT NULL GROUP BY ALL"""
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the upper percentiles of order value per currency."""
     return sketches.order_value_quantiles(inputs.lines(spark, data_dir))
 
 
+EXACT_ORDER_VALUES = f"""
+WITH {LINES}, totals AS (SELECT currency, sum(revenue) AS total FROM lines GROUP BY order_key, currency)
+SELECT currency, list(total) AS order_values FROM totals WHERE total IS NOT NULL GROUP BY currency"""
+
+
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send half a percent of all traffic or more, with their country."""
     heavy = sketches.heavy_addresses(inputs.events(spark, data_dir))
     return inputs.places(spark, data_dir).locate(heavy).select("ip", "country", "events", "total_events")
 
 
+EXACT_ADDRESS_EVENTS = f"WITH {SILVER} SELECT ip, count(*) AS events FROM silver WHERE ip IS NOT NULL GROUP BY ip"
+
+
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """For each visit from `cutoff` on, the probability of an order as learned from the earlier ones."""
     return propensity.purchase_propensity(inputs.events(spark, data_dir), cutoff)
 
 
+EXACT_VISIT_OUTCOMES = f"""
+SELECT device_id, session_start, has_order FROM ({VISIT_SESSIONS_SQL}) WHERE session_start >= {_CUTOFF}"""
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Ten unseen products to suggest to each device, learned from browsing before `cutoff`."""
     return recommendations.recommend_products(inputs.events(spark, data_dir), cutoff)
 
 
+EXACT_PRODUCTS_SEEN = f"""
+WITH {SILVER}
+SELECT device_id, event_time >= {_CUTOFF} AS is_held_out, list(product_id) AS products
+FROM silver WHERE device_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each product's forecast units for the two weeks from `cutoff`, beside what it sold before and after."""
     return demand.backtest_forecast(inputs.events(spark, data_dir), cutoff)
 
 
+EXACT_DEMAND = f"""
+WITH {LINES}
+SELECT product_id, coalesce(sum(amount) FILTER (order_day - {_CUTOFF} BETWEEN -14 AND -1), 0)::BIGINT AS recent_units,
+       coalesce(sum(amount) FILTER (order_day - {_CUTOFF} BETWEEN 0 AND 13), 0)::BIGINT AS actual_units
+FROM lines WHERE product_id <> 0 GROUP BY product_id HAVING min(order_day) < {_CUTOFF}"""
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers in five segments by how recently, how often and how much they order."""
     return segments.customer_segments(latest_orders(inputs.events(spark, data_dir)))
 
 
+EXACT_CUSTOMER_FIGURES = f"""
+WITH {LINES}
+SELECT customer, ((SELECT max(order_day) FROM lines) - max(order_day))::INTEGER AS recency_days,
+       count(DISTINCT order_key) AS orders, coalesce(sum(amount) FILTER (amount > 0), 0)::BIGINT AS units
+FROM lines WHERE customer IS NOT NULL GROUP BY customer"""
+
+
 def disguised_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device scored by how much it behaves like a declared crawler, with the impostors flagged."""
     return bots.disguised_bots(inputs.events(spark, data_dir))

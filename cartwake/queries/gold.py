@@ -7,8 +7,9 @@ from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.currency import implied_rates, revenue_in_one_currency
 from cartwake.operators.events import timed_events, without_known_ids
+from cartwake.operators.geo import PLACE
 from cartwake.operators.ledger import compare_days
-from cartwake.operators.orders import cart_lines, latest_orders, revenue_by
+from cartwake.operators.orders import cart_lines, latest_orders, order_totals, revenue_by
 from cartwake.plans.daily_revenue import DailyRevenue
 from cartwake.plans.gold import publish_gold
 from cartwake.plans.raw_report import report_revenue_by_country
@@ -132,7 +133,7 @@ GEMSTONE_PREFERENCE_SQL = _preference_sql("gemstone", "'diamond', 'stone'")
 
 def revenue_by_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per city, with subtotals for region, country and currency."""
-    return sales.revenue_by_region_city(inputs.located_lines(spark, data_dir))
+    return sales.revenue_by_region_city(order_totals(inputs.located_lines(spark, data_dir), *PLACE))
 
 
 REVENUE_BY_REGION_CITY_SQL = f"""
@@ -280,3 +281,6 @@ def revenue_single_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide revenue per day and country in euros, at the rates that the shop's own prices imply."""
     rates = implied_exchange_rates(spark, data_dir)
     return revenue_in_one_currency(inputs.located_lines(spark, data_dir), rates, REPORTING_CURRENCY)
+
+
+EXACT_UNCONVERTED_REVENUE = f"WITH {_LOCATED_LINES} SELECT order_day, country, currency, revenue FROM placed"

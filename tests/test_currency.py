@@ -9,7 +9,6 @@ from cartwake.functions.time import DAY
 from cartwake.operators.currency import CURRENCY_CODES, implied_rates, revenue_in_one_currency
 from cartwake.operators.orders import order_lines
 from cartwake.queries import gold
-from cartwake.queries.shared_sql import LINES, RANGES, located
 from tests.building import NEW_YEAR, frame, item, order, timed
 from tests.comparing import bag, run_sql
 
@@ -37,9 +36,9 @@ def test_daily_rates_apply_to_their_own_day_and_missing_ones_are_reported(spark)
 
 def test_converted_revenue_equals_converting_line_by_line(spark, data_dir):
     rates = {row.currency: row.rate for row in gold.implied_exchange_rates(spark, data_dir).collect()} | {"EUR": 1}
-    statement = f"WITH {LINES}, {RANGES} SELECT order_day, country, currency, revenue FROM ({located('lines')})"
+    lines = run_sql(gold.EXACT_UNCONVERTED_REVENUE, data_dir).to_pylist()
     expected = {}
-    for day, country, currency, revenue in (row.values() for row in run_sql(statement, data_dir).to_pylist()):
+    for day, country, currency, revenue in (line.values() for line in lines):
         written = (currency or "").strip()
         value = (revenue or 0) * rates.get(CURRENCY_CODES.get(written, written), 0)
         expected[day, country] = expected.get((day, country), Decimal(0)) + value

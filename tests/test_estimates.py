@@ -13,13 +13,10 @@ from cartwake.models.bots import disguised_bots
 from cartwake.models.demand import forecast_units
 from cartwake.models.propensity import purchase_propensity
 from cartwake.models.recommendations import POPULARITY_WEIGHT, browsing_history, product_affinities, recommend_products
-from cartwake.queries import audience, estimates, geo, inputs
-from cartwake.queries.shared_sql import LINES, SILVER
+from cartwake.queries import estimates, geo, inputs
 from tests.building import NEW_YEAR, item, order, timed
 from tests.comparing import assert_matches_sql, bag, run_sql
 
-CUTOFF = f"DATE '{estimates.HOLDOUT_START}'"
-
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
@@ -31,20 +28,13 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_unique_visitors_are_within_five_percent(spark, data_dir):
-    statement = f"""
-        WITH {SILVER}
-        SELECT store_id, period, date_trunc(period, event_time)::DATE, count(*), count(DISTINCT device_id)
-        FROM silver, unnest(['day', 'week']) periods(period) WHERE device_id IS NOT NULL GROUP BY ALL"""
-    exact = {row[:4]: row[4] for row in sql_rows(statement, data_dir)}
+    exact = {row[:4]: row[4] for row in sql_rows(estimates.EXACT_VISITORS, data_dir)}
     estimated = {row[:4]: row[4] for row in estimates.approx_unique_visitors(spark, data_dir).collect()}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_order_value_quantiles_are_close_in_rank(spark, data_dir):
-    statement = f"""
-        WITH {LINES}, totals AS (SELECT currency, sum(revenue) AS total FROM lines GROUP BY order_key, currency)
-        SELECT currency, list(total) FROM totals WHERE total IS NOT NULL GROUP BY currency"""
-    values = dict(sql_rows(statement, data_dir))
+    values = dict(sql_rows(estimates.EXACT_ORDER_VALUES, data_dir))
     rows = estimates.approx_order_value_quantiles(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag((name, p, len(values[name])) for name in values for p in (50, 90, 99))
     for currency, percentile, orders, estimate in rows:
@@ -53,7 +43,7 @@ def test_order_value_quantiles_are_close_in_rank(spark, data_dir):
 
 
 def test_heavy_addresses_are_all_found_and_light_ones_are_not(spark, data_dir):
-    exact = dict(sql_rows(f"WITH {SILVER} SELECT ip, count(*) FROM silver WHERE ip IS NOT NULL GROUP BY ip", data_dir))
+    exact = dict(sql_rows(estimates.EXACT_ADDRESS_EVENTS, data_dir))
     countries = {row[0]: row[1] for row in sql_rows(geo.IP_GEOLOCATE_SQL, data_dir)}
     total = sum(exact.values())
     rows = estimates.approx_heavy_addresses(spark, data_dir).collect()
@@ -65,8 +55,7 @@ def test_heavy_addresses_are_all_found_and_light_ones_are_not(spark, data_dir):
 
 def test_propensity_scores_every_later_visit(spark, data_dir):
     scored = estimates.purchase_propensity(spark, data_dir).toArrow()
-    later = f"SELECT device_id, session_start, has_order FROM ({audience.VISIT_SESSIONS_SQL})"
-    assert_matches_sql(scored.drop_columns("score"), f"{later} WHERE session_start >= {CUTOFF}", data_dir)
+    assert_matches_sql(scored.drop_columns("score"), estimates.EXACT_VISIT_OUTCOMES, data_dir)
     assert scored.to_pandas().score.between(0, 1).all()
 
 
@@ -88,16 +77,14 @@ def test_propensity_ignores_what_follows_a_visits_first_event(spark):
     assert buys.score == leaves.score == pytest.approx(0.6, abs=0.1)
 
 
-def browsing(data_dir: str, comparison: str) -> dict[str, set[int]]:
-    statement = f"""
-        WITH {SILVER} SELECT device_id, list(product_id) FROM silver
-        WHERE device_id IS NOT NULL AND product_id IS NOT NULL AND event_time {comparison} {CUTOFF} GROUP BY ALL"""
-    return {device: set(products) for device, products in sql_rows(statement, data_dir)}
+def browsing(data_dir: str, *, held_out: bool) -> dict[str, set[int]]:
+    rows = sql_rows(estimates.EXACT_PRODUCTS_SEEN, data_dir)
+    return {device: set(products) for device, is_held_out, products in rows if is_held_out == held_out}
 
 
 def checked_suggestions(spark, data_dir: str) -> dict[str, set[int]]:
     """Each device's suggestions, once they are known to be ten ranked products that it has not seen."""
-    history, suggestions = browsing(data_dir, "<"), {}
+    history, suggestions = browsing(data_dir, held_out=False), {}
     for row in sorted(estimates.product_recommendations(spark, data_dir).collect()):
         suggestions.setdefault(row.device_id, []).append(row)
     products = set().union(*history.values())
@@ -116,7 +103,7 @@ def test_suggestions_run_out_when_a_device_has_seen_nearly_everything(spark, awk
 
 def test_suggestions_equal_those_from_scoring_every_product(spark, data_dir):
     events = inputs.events(spark, data_dir).where(F.col("time_stamp") < midnight(estimates.HOLDOUT_START))
-    history = browsing(data_dir, "<")
+    history = browsing(data_dir, held_out=False)
     viewers = Counter(product for seen in history.values() for product in seen)
     affinities = product_affinities(browsing_history(events)).toPandas()
     table = affinities.pivot(index="product_id", columns="neighbour", values="affinity")
@@ -132,7 +119,7 @@ def test_suggestions_equal_those_from_scoring_every_product(spark, data_dir):
 
 def test_suggestions_beat_the_most_popular_products(spark, large_dir):
     suggestions = checked_suggestions(spark, large_dir)
-    history, later = browsing(large_dir, "<"), browsing(large_dir, ">=")
+    history, later = browsing(large_dir, held_out=False), browsing(large_dir, held_out=True)
     viewers = Counter(product for seen in history.values() for product in seen)
     popular = sorted(viewers, key=lambda product: (-viewers[product], product))
     returning = history.keys() & later.keys()
@@ -143,13 +130,7 @@ def test_suggestions_beat_the_most_popular_products(spark, large_dir):
 
 def test_forecast_covers_every_product_sold_before(spark, data_dir):
     result = estimates.demand_forecast(spark, data_dir).toArrow()
-    statement = f"""
-        WITH {LINES}
-        SELECT product_id,
-               coalesce(sum(amount) FILTER (order_day - {CUTOFF} BETWEEN -14 AND -1), 0)::BIGINT AS recent_units,
-               coalesce(sum(amount) FILTER (order_day - {CUTOFF} BETWEEN 0 AND 13), 0)::BIGINT AS actual_units
-        FROM lines WHERE product_id <> 0 GROUP BY product_id HAVING min(order_day) < {CUTOFF}"""
-    assert_matches_sql(result.drop_columns("forecast_units"), statement, data_dir)
+    assert_matches_sql(result.drop_columns("forecast_units"), estimates.EXACT_DEMAND, data_dir)
     assert all(0 <= units < np.inf for units in result["forecast_units"].to_pylist())
 
 
@@ -174,12 +155,7 @@ def test_forecast_uses_nothing_from_after_its_start(spark, awkward_dir):
 
 def test_segments_are_tight_clusters_of_the_right_figures(spark, data_dir):
     result = estimates.customer_segments(spark, data_dir).toArrow()
-    statement = f"""
-        WITH {LINES}
-        SELECT customer, ((SELECT max(order_day) FROM lines) - max(order_day))::INTEGER AS recency_days,
-               count(DISTINCT order_key) AS orders, coalesce(sum(amount) FILTER (amount > 0), 0)::BIGINT AS units
-        FROM lines WHERE customer IS NOT NULL GROUP BY customer"""
-    assert_matches_sql(result.drop_columns("segment"), statement, data_dir)
+    assert_matches_sql(result.drop_columns("segment"), estimates.EXACT_CUSTOMER_FIGURES, data_dir)
 
     customers = result.to_pandas()
     logs = np.log1p(customers[["recency_days", "orders", "units"]])

@@ -11,8 +11,7 @@ from cartwake.operators import click_rank
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.identity import connected_components
 from cartwake.operators.orders import latest_orders
-from cartwake.queries.audience import product_click_rank
-from cartwake.queries.shared_sql import SILVER, integer
+from cartwake.queries.audience import EXACT_SUGGESTION_CLICKS, product_click_rank
 from cartwake.session import configured
 from tests.building import frame, item, order, timed
 from tests.comparing import bag, run_sql
@@ -22,10 +21,7 @@ from tests.comparing import bag, run_sql
 def test_click_rank_solves_the_walkers_equations(spark, request, monkeypatch, folder, hub_links):
     monkeypatch.setattr(click_rank, "HUB_LINKS", hub_links)
     data_dir = request.getfixturevalue(folder)
-    statement = f"""
-        WITH {SILVER} SELECT {integer("viewing_product_id")} AS a, {integer("recommendation_product_id")} AS b
-        FROM silver WHERE a IS NOT NULL AND b IS NOT NULL"""
-    ends = run_sql(statement, data_dir).to_pandas().to_numpy()
+    ends = run_sql(EXACT_SUGGESTION_CLICKS, data_dir).to_pandas().to_numpy()
     products, places = np.unique(ends, return_inverse=True)
     count = len(products)
     clicks = np.zeros((count, count))
