@@ -2,7 +2,7 @@
 
 import logging
 import signal
-import sys
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -20,12 +20,14 @@ from cartwake.plans.raw_report import report_revenue_by_country
 from cartwake.queries.registry import QUERIES
 from cartwake.session import build_session
 from cartwake.sources.datasets import read_input, read_location
-from cartwake.sources.lake import LAYOUTS, Lake
+from cartwake.sources.files import Writes
+from cartwake.sources.lake import GOLD, LAYOUTS, Lake
 from cartwake.sources.release import Release
 from cartwake.sources.site import LiveSite, RecordedSite
 from cartwake.sources.text_files import read_lines
 from cartwake.sources.topic import KafkaTopic, stream_archive
 from cartwake.streaming import dedup, enrich, ingest, revenue, sessions, trending, view_to_order
+from cartwake.streaming.runner import run_until
 
 
 def _start_enrichment(messages: DataFrame, lake: Lake, interval: str | None) -> StreamingQuery:
@@ -63,12 +65,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is told to stop."""
-    query = STREAMS[args.job](_messages(spark, args), Lake(spark, args.lake), args.every)
-    try:
-        while not query.awaitTermination(1):
-            pass
-    finally:
-        query.stop()
+    stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
+    run_until(STREAMS[args.job](_messages(spark, args), Lake(spark, args.lake), args.every), stop)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +125,7 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild, reconcile and publish the dashboard tables."""
     lake = Lake(spark, args.lake)
-    publish_gold(spark, *_sources(lake, args), lake.path("gold")).orderBy("table_name").show(truncate=False)
+    publish_gold(spark, *_sources(lake, args), lake.path(GOLD)).orderBy("table_name").show(truncate=False)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -174,12 +174,14 @@ def _unload(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of the lake's tables: those that are current, and those that can be removed."""
+    """List the folders of the lake's tables, each as current, superseded or unfinished."""
     lake = Lake(spark, args.lake)
-    for name in LAYOUTS:
-        for state, folders in (("current", lake[name].folders()), ("superseded", lake[name].superseded_folders())):
+    for name in (*LAYOUTS, GOLD):
+        writes = Writes(spark, lake.path(name))
+        states = {"current": writes.current(), "superseded": writes.superseded(), "unfinished": writes.unfinished()}
+        for state, folders in states.items():
             for folder in folders:
-                print(name, state, folder, sep="\t")
+                print(name, state, writes.path(folder), sep="\t")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -271,7 +273,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("cartwake").setLevel(logging.INFO)
     with build_session(args.master, dict(args.conf)) as spark:
-        # Leaving by an exception lets a running stream stop before the session does.
-        for request in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(request, lambda number, _: sys.exit(128 + number))
         args.run(spark, args)

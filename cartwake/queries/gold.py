@@ -29,7 +29,7 @@ from cartwake.queries.shared_sql import (
     stripped,
 )
 from cartwake.sources.datasets import input_location, read_input
-from cartwake.sources.lake import Lake
+from cartwake.sources.lake import GOLD, Lake
 
 REPORTING_CURRENCY = "EUR"
 
@@ -166,7 +166,7 @@ WITH {LINES} SELECT browser_family, currency, {ORDERS_AND_REVENUE} FROM ({classi
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, reconcile and store all dashboard tables in one run, and give each one's size and checksum."""
     sources = (input_location(spark, data_dir, name) for name in ("bronze_events", "product_catalog", "ip_ranges"))
-    return publish_gold(spark, *sources, Lake.scratch(spark).path("gold"))
+    return publish_gold(spark, *sources, Lake.scratch(spark).path(GOLD))
 
 
 GOLD_PUBLISH_SQL = " UNION ALL ".join(

@@ -114,6 +114,10 @@ class Writes:
         published = list(filter(self.is_published, self.stored()))
         return sorted(set(published).difference(self.current()))
 
+    def unfinished(self) -> list[Write]:
+        """The folders of writes that are under way, or were stopped."""
+        return [write for write in self.stored() if not self.is_published(write)]
+
     def draft(self, first: int, last: int) -> Write:
         """A new, empty folder for the given numbers."""
         return Write(first, last, self.folder.make_subfolder(f"{WRITE}={first:09d}-{last:09d}-"))

@@ -8,6 +8,9 @@ from cartwake.sources.table import Layout, Table
 
 PLAIN, BY_DAY = Layout(), Layout(partition_by=("event_day",))
 
+# The folder of the dashboard tables, which are published together as a `Release`.
+GOLD = "gold"
+
 LAYOUTS = {
     # Written by ingestion and export.
     "staged_events": PLAIN,

@@ -90,10 +90,6 @@ class Table:
         """Where the current files are, for tools other than Spark."""
         return [self._writes.path(write) for write in self._writes.current()]
 
-    def superseded_folders(self) -> list[str]:
-        """Subfolders that the table no longer needs. Removing them is left to the table's owner."""
-        return [self._writes.path(write) for write in self._writes.superseded()]
-
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame.
 

@@ -7,6 +7,7 @@ the messages that are there and ends. Either way the next start resumes from the
 
 from collections.abc import Callable
 from functools import cache
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,3 +52,18 @@ def start_batches(
         handle(batch, Mark(stream_id(), batch_id))
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(on_batch), lake, name, interval)
+
+
+def run_until(query: StreamingQuery, stop: Event, poll_seconds: float = 0.5) -> None:
+    """Wait for a query to end. Once `stop` is set, let the batch under way finish and then stop the query."""
+
+    def last_batch() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    while not stop.is_set():
+        if query.awaitTermination(poll_seconds):
+            return
+    finished = last_batch()
+    while not query.awaitTermination(poll_seconds):
+        if not query.status["isTriggerActive"] or last_batch() != finished:
+            query.stop()

@@ -12,7 +12,9 @@ from tests.comparing import assert_matches_sql, bag, input_rows
 
 
 @pytest.fixture
-def run(spark, capsys):
+def run(spark, capsys, monkeypatch):
+    monkeypatch.setattr("signal.signal", lambda *_: None)
+
     def run_command(*arguments) -> str:
         args = build_parser().parse_args(list(map(str, arguments)))
         args.run(spark, args)

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark, Table
 from cartwake.sources.topic import KafkaTopic, as_messages, stream_archive
 from cartwake.streaming import ingest, sessions
+from cartwake.streaming.runner import run_until
 from tests.awkward import awkward_tables
 from tests.building import NEW_YEAR, arrow_table, frame, message, stopped_at, topic
 from tests.comparing import assert_matches_sql, bag
@@ -108,6 +110,20 @@ def test_late_message_joins_two_visits(spark, lake, deliver):
     assert visits_after(1800) == [3, 1]
 
 
+def test_request_to_stop_lets_the_running_batch_finish(spark, lake, deliver, monkeypatch):
+    stop, ingest_batch = Event(), ingest.ingest_batch
+
+    def ask_then_ingest(*arguments, **options):
+        stop.set()
+        ingest_batch(*arguments, **options)
+
+    monkeypatch.setattr(ingest, "ingest_batch", ask_then_ingest)
+    query = ingest.start_ingestion(stream_archive(spark, deliver([message(0, {})])), lake, "1 second")
+    run_until(query, stop, poll_seconds=0.05)
+    assert not query.isActive
+    assert lake[ingest.STAGING].read().count() == 1
+
+
 def test_replayed_batch_reaches_only_the_outputs_that_lack_it(spark, lake, caplog):
     batch = topic(spark, [{"product_id": id_, "current_url": "u", "user_agent": "a"} for id_ in ("7", "seven")])
     ingest.create_outputs(batch, lake)

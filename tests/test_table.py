@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cartwake.sources.files import Folder
+from cartwake.sources.files import Folder, Writes
 from cartwake.sources.release import Release
 from cartwake.sources.table import DELETED, Layout, Mark, Table
 from tests.building import frame
@@ -55,10 +55,10 @@ def test_replacing_leaves_earlier_readers_their_rows(table, rows):
     assert table().replace(rows((2, "b"), (2, "b"))) == 2
     assert bag(table().read()) == bag([(2, "b"), (2, "b")])
     assert bag(earlier) == bag([(1, "a")])
-    assert len(table().folders()) == len(table().superseded_folders()) == 1
+    assert len(table().folders()) == 1
 
 
-def test_stopped_writes_change_nothing(table, rows):
+def test_stopped_writes_change_nothing(spark, table, rows):
     table().replace(rows((1, "a")))
     with pytest.raises(Exception, match="disk full"):
         table().append(rows((2, "b")).withColumn("name", F.raise_error("disk full").cast("string")))
@@ -66,6 +66,7 @@ def test_stopped_writes_change_nothing(table, rows):
         table().replace(rows((3, "c")), before_publishing=refuse)
     table().append(rows((4, "d")))
     assert bag(table().read()) == bag([(1, "a"), (4, "d")])
+    assert [write.last for write in Writes(spark, table().path).unfinished()] == [2, 3]
 
 
 def test_tasks_that_are_lost_midway_neither_repeat_nor_miscount_rows(spark, table):
