@@ -13,9 +13,10 @@ MAX_FILE_ROWS = 2**20
 
 
 class Census(NamedTuple):
-    """The number of distinct `events`, those of the `busiest_day`, and a bound on the `copies` of any one."""
+    """How many distinct events are `timed`, `untimed` and on the `busiest_day`, and a bound on one's `copies`."""
 
-    events: int
+    timed: int
+    untimed: int
     busiest_day: int
     copies: int
 
@@ -28,7 +29,7 @@ def take_census(events: DataFrame) -> Census:
         .agg(F.bit_count(bits_of_word("event_id")).alias("events"), F.count("*").alias("rows"))
         .groupBy("day")
         .agg(F.sum("events").alias("events"), F.max(F.expr("rows - events")).alias("copies"))
-        .agg(F.sum("events"), F.max("events"), F.max("copies"))
+        .selectExpr("sum(if(day IS NULL, 0, events))", "sum(if(day IS NULL, events, 0))", "max(events)", "max(copies)")
     )
     return Census(*(total or 0 for total in totals.first()))
 
@@ -44,7 +45,7 @@ def once_by_day(events: DataFrame, census: Census) -> DataFrame:
     All copies of an event go to the same file, so one shuffle serves both ends. Only a flood of copies
     that would outweigh its file is collapsed by a shuffle of its own first.
     """
-    file_rows = min(census.events // events.sparkSession.sparkContext.defaultParallelism + 1, MAX_FILE_ROWS)
+    file_rows = min(census.timed // events.sparkSession.sparkContext.defaultParallelism + 1, MAX_FILE_ROWS)
     thinned = events.distinct() if census.copies > file_rows else events
     file_number = F.pmod(F.xxhash64("event_id"), F.lit(census.busiest_day // file_rows + 1))
     return thinned.withColumn("_file", file_number).repartition("event_day", "_file").distinct().drop("_file")

@@ -47,13 +47,11 @@ def parse_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> D
     def is_readable(event: Column) -> Column:
         return event.isNotNull() & (event[_REFUSED].isNull() | ~_is_malformed())
 
-    status = F.when(F.isnull("_event"), "malformed").when(F.isnull(f"_event.{_REFUSED}"), "ok").otherwise("partial")
+    has_no_fields = F.expr(" AND ".join(f"`{name}` IS NULL" for name in fields))
+    status = F.when(F.isnotnull(_REFUSED), "partial").when(has_no_fields & _is_malformed(), "malformed").otherwise("ok")
     # A generator, unlike a projection, is never inlined into later filters, so each payload is parsed once.
-    return (
-        messages.withColumn("_event", F.explode_outer(F.filter(F.array(parsed), is_readable)))
-        .select(*messages.columns, "_event.*", status.alias("parse_status"))
-        .drop(_REFUSED)
-    )
+    events = messages.select("*", F.inline_outer(F.filter(F.array(parsed), is_readable)))
+    return events.withColumn("parse_status", status).drop(_REFUSED)
 
 
 def cleaned_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:

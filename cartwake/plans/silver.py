@@ -51,17 +51,23 @@ def enrichment(catalog: DataFrame, ranges: DataFrame) -> Shape:
 def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None, mark: Mark | None = None) -> int:
     """Replace Silver, partitioned by day, and the quarantine. Returns the number of events kept.
 
-    Silver stays as it was unless kept and quarantined events add up to Bronze's distinct ones.
+    Kept and quarantined events must add up to Bronze's distinct ones, which are counted beforehand.
+    A table that doesn't get exactly its share stays as it was.
     """
-    census, set_aside = run_together(
-        lake.spark, lambda: take_census(bronze), lambda: lake[QUARANTINE].replace(untimed_rows(bronze), mark)
-    )
+    census = take_census(bronze)
+
+    def store(name: str, rows: DataFrame, expected: int) -> int:
+        def check(draft: Draft) -> None:
+            if draft.rows != expected:
+                raise ReconciliationError(f"{name} got {draft.rows} events, but Bronze has {expected} for it")
 
-    def check(silver: Draft) -> None:
-        if silver.rows + set_aside != census.events:
-            raise ReconciliationError(f"{silver.rows} kept and {set_aside} set aside, but Bronze has {census.events}")
+        return lake[name].replace(rows, mark, check)
 
-    kept = lake[SILVER].replace(once_by_day(_shaped(bronze, shape), census), mark, check)
+    kept, set_aside = run_together(
+        lake.spark,
+        lambda: store(SILVER, once_by_day(_shaped(bronze, shape), census), census.timed),
+        lambda: store(QUARANTINE, untimed_rows(bronze), census.untimed),
+    )
     log.info("Silver rebuilt: %d events kept, %d quarantined", kept, set_aside)
     return kept
 
