@@ -34,6 +34,7 @@ USES_PER_TEXT = 4
 # A larger difference per word adds little evidence, so that one odd text cannot flatten the calibration.
 _CONCLUSIVE_NATS = 0.25
 _FOLDS = 4
+_ONE_STEM_IN = 16
 _CHUNK_BYTES = 2**21
 _PLAIN_WORD = START + 1
 _LETTERS_AND_DIGITS = alphabet("".join(chr(code) for code in range(128) if not chr(code).isalnum()), lower=True)
@@ -78,17 +79,22 @@ class _ClassModels:
     def __init__(self, spellings: list[Ragged], uses: list[Ragged], toxic: np.ndarray, ordinary: np.ndarray):
         self._cues = [_cues(words, toxic, ordinary) for words in uses]
         self._base = _PLAIN_WORD + 1 + sum(map(len, self._cues))
-        grams = self._ngrams(spellings)
+        grams = self._ngrams(spellings, is_training=True)
         by_class = [grams.values[np.repeat(rows, grams.lengths)] for rows in (toxic, ordinary)]
         shared = continuation_shares(np.concatenate(by_class), self._base)
         self._toxic, self._ordinary = (KneserNey(seen, ORDER, shared) for seen in by_class)
 
-    def _ngrams(self, spellings: list[Ragged]) -> Ragged:
-        """A word's token is that of its longest spelling that is a cue."""
+    def _ngrams(self, spellings: list[Ragged], *, is_training: bool = False) -> Ragged:
+        """A word's token is that of its longest spelling that is a cue.
+
+        In training a few words keep a shorter cue instead, so that a stem has counts for endings never seen.
+        """
         tokens, first = np.full(len(spellings[0].values), _PLAIN_WORD), _PLAIN_WORD + 1
-        for words, cues in zip(spellings, self._cues, strict=True):
+        for length, (words, cues) in enumerate(zip(spellings, self._cues, strict=True)):
             found = positions(words.values, cues)
             hits = np.flatnonzero(found >= 0)
+            if is_training:
+                hits = hits[(tokens[hits] == _PLAIN_WORD) | (hits % _ONE_STEM_IN >= length)]
             tokens[hits] = first + found[hits]
             first += len(cues)
         return ngrams(Ragged(tokens, spellings[0].offsets), ORDER, self._base)
