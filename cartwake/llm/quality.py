@@ -1,6 +1,7 @@
 """Telling prose from junk with supervised subword embeddings."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +20,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, class_bytes: int = 2**2
 
 
 def _score(model: TextClassifier) -> Column:
-    return map_texts("text", lambda texts: pa.array(model.probabilities(texts)[:, 1]), "double", CHUNK_BYTES)
+    def scores(texts: pa.Array) -> pa.Array:
+        return pc.if_else(pc.match_substring_regex(texts, r"\S"), model.probabilities(texts)[:, 1], 0.0)
+
+    return map_texts("text", scores, "double", CHUNK_BYTES)
 
 
 def score_quality(documents: DataFrame, model: TextClassifier, threshold: float = 0.5) -> DataFrame:
     """Every row with the `score` of its whole `text`, from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
-    A null text is empty, and gets the score that the model has learned for having no evidence. Repeated rows
-    stay, and columns of these two names are replaced.
+    A null, empty or blank text scores 0. Repeated rows stay, and columns of these two names are replaced.
     """
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -18,9 +18,15 @@ from cartwake.llm.words import AS_WRITTEN, Words
 
 CHUNK_BYTES = 2**19
 
-# Every text has this many features besides its own, all in the table's last row. A very short text
-# therefore leans on what is usual, not on its few chance features.
-_PRIOR_FEATURES = 64
+# In the mean, a word or a pair of words counts as much as the n-grams of one size that cover a typical word.
+_WORD_WEIGHT = 6
+
+# Every mean also takes in a zero vector of this weight. A very short text therefore leans on the bias, not on
+# its few chance features.
+_PRIOR_WEIGHT = 64
+
+# The output layer moves with every text, and so at only this share of the vectors' rate.
+_OUTPUT_RATE = 0.01
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -32,12 +38,13 @@ class Features:
     word_pairs: bool = True
     bits: int = 18
 
-    def of(self, texts: pa.Array) -> list[Ragged]:
-        """For each kind of feature, the table rows of each text."""
+    def of(self, texts: pa.Array) -> list[tuple[Ragged, int]]:
+        """For each kind of feature, the table rows of each text, and the weight of one such feature."""
         words = Words(texts, AS_WRITTEN).hashes()
-        kinds = [words, _word_pairs(words)] if self.word_pairs else [words]
-        rows = [Ragged((kind.values >> np.uint64(64 - self.bits)).view(np.int64), kind.offsets) for kind in kinds]
-        return rows + self._character_ngrams(texts) if self.ngram_sizes else rows
+        hashed = [words, _word_pairs(words)] if self.word_pairs else [words]
+        rows = [Ragged((kind.values >> np.uint64(64 - self.bits)).view(np.int64), kind.offsets) for kind in hashed]
+        ngrams = self._character_ngrams(texts) if self.ngram_sizes else []
+        return [(kind, _WORD_WEIGHT) for kind in rows] + [(kind, 1) for kind in ngrams]
 
     def _character_ngrams(self, texts: pa.Array) -> list[Ragged]:
         """One n-gram of each size ends at every character; at the start of a text it is shorter."""
@@ -63,11 +70,13 @@ def _word_pairs(words: Ragged) -> Ragged:
 
 def _bags(texts: pa.Array, features: Features) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, the distinct table rows of its features and their weights in its mean."""
-    prior, bags = np.full(_PRIOR_FEATURES, 2**features.bits), []
+    bags = []
     for chunk in chunks(texts, CHUNK_BYTES):
-        for kinds in zip(*features.of(texts[chunk]), strict=True):
-            rows, counts = np.unique(np.concatenate([*kinds, prior], dtype=np.int32), return_counts=True)
-            bags.append((rows, (counts / counts.sum()).astype(np.float32)))
+        kinds, kind_weights = zip(*features.of(texts[chunk]), strict=True)
+        for own in zip(*kinds, strict=True):
+            rows, row = np.unique(np.concatenate(own, dtype=np.int32), return_inverse=True)
+            weights = np.bincount(row, np.repeat(kind_weights, list(map(len, own))))
+            bags.append((rows, (weights / (weights.sum() + _PRIOR_WEIGHT)).astype(np.float32)))
     return bags
 
 
@@ -78,13 +87,14 @@ class TextClassifier:
     classes: list
     features: Features
     logits: np.ndarray
+    bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each class."""
         kinds = self.features.of(texts)
-        totals = sum(rows.sums(self.logits.take(rows.values, axis=0)) for rows in kinds)
-        counts = sum(rows.lengths for rows in kinds) + _PRIOR_FEATURES
-        return softmax((totals + _PRIOR_FEATURES * self.logits[-1]) / counts[:, None])
+        totals = sum(weight * rows.sums(self.logits.take(rows.values, axis=0)) for rows, weight in kinds)
+        weights = sum(weight * rows.lengths for rows, weight in kinds) + _PRIOR_WEIGHT
+        return softmax(totals / weights[:, None] + self.bias)
 
 
 def train_classifier(
@@ -95,15 +105,16 @@ def train_classifier(
     Without texts all classes stay equally likely.
     """
     random, bags = np.random.default_rng(0), _bags(sample.texts, features)
-    vectors = np.zeros((2**features.bits + 1, dimensions), np.float32)
+    vectors, bias = np.zeros((2**features.bits, dimensions), np.float32), np.zeros(len(sample.classes), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, len(sample.classes))).astype(np.float32)
     for step, text in enumerate(random.permutation(steps) % len(bags) if bags else ()):
         (rows, weights), rate = bags[text], learning_rate * (1 - step / steps)
         own = vectors.take(rows, axis=0)
         mean = weights @ own
-        error = softmax(mean @ output)
+        error = softmax(mean @ output + bias)
         error[sample.labels[text]] -= 1
         # A mean of many features moves little when they do, so their step is scaled to make up for that.
-        vectors[rows] = own - np.outer(weights, output @ error * (rate / (weights @ weights) ** 0.5))
-        output -= np.outer(mean, error * (rate / 100))
-    return TextClassifier(sample.classes, features, vectors @ output)
+        vectors[rows] = own - np.outer(weights, output @ error * (rate / (np.linalg.norm(weights) or 1)))
+        output -= np.outer(mean, error * rate * _OUTPUT_RATE)
+        bias -= error * rate * _OUTPUT_RATE
+    return TextClassifier(sample.classes, features, vectors @ output, bias)
