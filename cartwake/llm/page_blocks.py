@@ -56,11 +56,13 @@ _TAG_FEATURES = {
 FEATURES = (
     *dict.fromkeys(_TAG_FEATURES.values()),
     *("furniture", "header", "content", "header_in_content", "nested_article"),
-    *("any_block", "bare_div", "in_core", "beside_core", "outside_marked_content", "title_before_core"),
-    *("some_links", "mostly_links", "short", "long", "sentence_end", "notice_words"),
+    *("in_core", "beside_core", "unmarked_after_core", "title_before_core", "outside_marked_content"),
+    *("any_block", "some_links", "mostly_links", "short", "long", "sentence_end", "notice_words"),
+    *("bare_div", "bare_links", "bare_notice"),
 )
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
-_TEXT_ELEMENTS = BIT["title"] | BIT["subheading"] | BIT["paragraph"] | BIT["list"] | BIT["inset"]
+_PROSE_ELEMENTS = BIT["title"] | BIT["subheading"] | BIT["paragraph"] | BIT["inset"]
+_TEXT_ELEMENTS = _PROSE_ELEMENTS | BIT["list"]
 _SHORT_CHARACTERS, _LONG_CHARACTERS = 30, 160
 
 
@@ -112,15 +114,22 @@ def _element_features(tag: str, names: set[str], inherited: int) -> int:
     return features | BIT["content"] if names & _CONTENT_NAMES else features
 
 
-def _text_features(text: str, linked_share: float) -> int:
+def _block_features(ancestors: int, text: str, linked_share: float) -> int:
+    """Links and notice words are *bare* outside the elements that hold prose, and more telling there."""
+    is_linked, is_bare = linked_share > 0.6, not ancestors & _PROSE_ELEMENTS
+    is_notice = len(text) <= _LONG_CHARACTERS and bool(_NOTICE_WORDS.search(text.lower()))
     return (
-        BIT["any_block"]
+        ancestors
+        | BIT["any_block"]
         | BIT["some_links"] * (linked_share > 0)
-        | BIT["mostly_links"] * (linked_share > 0.6)
+        | BIT["mostly_links"] * is_linked
         | BIT["short"] * (len(text) < _SHORT_CHARACTERS)
         | BIT["long"] * (len(text) > _LONG_CHARACTERS)
         | BIT["sentence_end"] * (text[-1] in ".!?")
-        | BIT["notice_words"] * bool(len(text) <= _LONG_CHARACTERS and _NOTICE_WORDS.search(text.lower()))
+        | BIT["notice_words"] * is_notice
+        | BIT["bare_div"] * (not ancestors & (_TEXT_ELEMENTS | BIT["cell"]))
+        | BIT["bare_links"] * (is_bare and is_linked)
+        | BIT["bare_notice"] * (is_bare and is_notice)
     )
 
 
@@ -172,8 +181,7 @@ class _Cutter:
 
     def finish_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            features = self._open.features | _text_features(text, self._linked_characters / len(text))
-            features |= BIT["bare_div"] * (not features & (_TEXT_ELEMENTS | BIT["cell"]))
+            features = _block_features(self._open.features, text, self._linked_characters / len(text))
             self.blocks.append(Block(text, features, self._open, len(text) - self._linked_characters))
         self._parts, self._linked_characters = [], 0
 
@@ -190,22 +198,25 @@ def _add_page_features(blocks: list[Block]) -> None:
 
     characters = Counter()
     for block in candidates:
-        holder = block.element
-        if holder.parent and (holder.tag in _TAG_FEATURES and holder.features & _TEXT_ELEMENTS or _is_plain(holder)):
-            holder = holder.parent
-        characters[holder] += block.unlinked_characters + _LONG_CHARACTERS * bool(block.features & BIT["title"])
+        title_bonus = _LONG_CHARACTERS * bool(block.features & BIT["title"])
+        characters[_container(block.element)] += block.unlinked_characters + title_bonus
     for core, _ in characters.most_common(1):
         for element, feature in ((core.parent or core, "beside_core"), (core, "in_core")):
             for block in blocks[element.first_block : element.end_block]:
                 block.features |= BIT[feature]
+        for block in blocks[core.end_block or len(blocks) :]:
+            block.features |= BIT["unmarked_after_core"] * (not block.features & BIT["content"])
         titles = [block for block in blocks[: core.end_block] if block.features & BIT["title"]]
         if titles and not titles[-1].features & BIT["in_core"]:
             titles[-1].features |= BIT["title_before_core"]
 
 
-def _is_plain(element: _Element) -> bool:
-    """Whether an element is one unmarked run of text, and so stands for a paragraph."""
-    return element.features == element.parent.features and element.end_block == element.first_block + 1
+def _container(element: _Element) -> _Element:
+    """The element that a block counts for: the parent of a paragraph, or of one unmarked run of text."""
+    if element.parent is None:
+        return element
+    is_one_run = element.features == element.parent.features and element.end_block == element.first_block + 1
+    return element.parent if is_one_run or BIT.get(_TAG_FEATURES.get(element.tag), 0) & _TEXT_ELEMENTS else element
 
 
 def leaf_blocks(page: str) -> list[Block]:

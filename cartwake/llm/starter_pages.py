@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # Markup of the parts of a page. `{links}` stands for a row of links, `{list}` for a list of them, `{words}` for
-# a few words, `{text}` for some sentences and `{0}` for the content of a wrapper.
+# a few words and `{text}` for some sentences.
 _BEFORE = (
     ("<header><h1>{words}</h1><p>{text}</p></header>", '<div id="header">{words}</div>', "<div>{links}</div>", ""),
     ("<nav>{list}</nav>", '<div class="menu">{links}</div>', "<div>{list}</div>", "{list}", ""),
@@ -48,15 +48,20 @@ _BODY = (
     "<div>{text}</div>",
 )
 _MARKED = (
-    "<article>{0}{1}{2}</article>",
-    "<main><article>{0}{1}{2}</article></main>",
-    "<article><header>{0}</header><div>{1}</div></article>",
-    "<article>{0}<section>{1}</section><section>{3}</section></article>",
-    "<main>{0}{1}</main>",
-    '<div id="content">{0}{1}</div>',
-    '<div class="post">{0}<div>{1}</div><div>{3}</div></div>',
+    "<article>{title}{body}{replies}</article>",
+    "<main><article>{title}{body}{replies}</article></main>",
+    "<article><header>{title}</header><div>{body}</div></article>",
+    "<article>{title}<section>{body}</section><section>{more}</section></article>",
+    "<main>{title}{body}</main>",
+    '<div id="content">{title}{body}</div>',
+    '<div class="post">{title}<div>{body}</div><div>{more}</div></div>',
+)
+_UNMARKED = (
+    "<div>{title}{body}</div>",
+    "<div>{title}<div>{body}</div></div>",
+    "<table><tr><td>{links}</td><td>{title}{body}</td><td>{links}</td></tr></table>",
+    "{title}{body}",
 )
-_UNMARKED = ("<div>{0}{1}</div>", "<div>{0}<div>{1}</div></div>", "<table><tr><td>{0}{1}</td></tr></table>", "{0}{1}")
 _PAGES = ("<body>{0}</body>", "<body><div>{0}</div></body>", '<body><div class="site-content">{0}</div></body>')
 
 
@@ -96,10 +101,11 @@ def starter_pages(count: int = 400, seed: int = 0) -> Iterator[LabelledPage]:
             yield LabelledPage(filler.one_each(*_BEFORE, _ANYWHERE, _AFTER[0], _AFTER[-1]), "")
             continue
         layout = chance.choice(_MARKED + _UNMARKED)
-        title, more = filler.one_each(_TITLES), filler.one_each(_BODY, _BODY)
+        title, more = filler.one_each(_TITLES), filler.one_each(_BODY, _BODY) if "{more}" in layout else ""
         parts = [filler.one_each(_BODY) for _ in range(chance.randint(1 if layout in _MARKED else 4, 8))]
         body = "".join(part + filler.one_each(_ANYWHERE) * (chance.random() < 0.2) for part in parts)
-        article = layout.format(title, body, filler.one_each(_REPLIES), more)
+        replies = filler.one_each(_REPLIES)
+        article = layout.format(title=title, body=body, more=more, replies=replies, links=filler["links"])
         if layout in _MARKED:
             article = filler.one_each(_BESIDE_MARKED) + article + filler.one_each(_BESIDE_MARKED)
         page = chance.choice(_PAGES if "<article" in layout else _PAGES[:2])
