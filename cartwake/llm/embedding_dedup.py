@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, slabs
-from cartwake.llm.frames import stored
 from cartwake.llm.links import TALLY_SCHEMA, LinkTally, in_tiles, link_summary
 from cartwake.llm.vectors import matrix, pair_products, read_vectors
 from cartwake.operators.joins import lookup_join
+from cartwake.session import stored
 
 _CODE_LIMIT = 127
 _ROWS_AT_ONCE = 128

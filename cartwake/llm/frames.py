@@ -1,26 +1,20 @@
 """DataFrame steps that several operators share."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import chunks
-from cartwake.session import new_work_folder
 
 BROADCAST_IDS = 2_000_000
 _LEAST_BUCKETS = 64
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet in the shared folder, where they outlive executors."""
-    path = new_work_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def plain_text(text: Column | str) -> Column:
     """The text as tasks expect it: null is empty, and bytes that are not UTF-8 are replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -42,6 +36,14 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
     return (batch[chunk] for batch in batches for chunk in chunks(batch["text"], chunk_bytes))
 
 
+def commonest(counted: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` rows, those with the highest `count`. A histogram finds the bar, so nothing is sorted."""
+    tier = F.floor(4 * F.log2("count"))
+    sizes = sorted(counted.groupBy(tier.alias("tier")).agg(F.count("*")).collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(rows for _, rows in sizes)), limit)
+    return counted.where(tier.isin([row.tier for row in sizes[:fitting]])).toArrow()
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """A stored table of ids, marked for broadcasting if it has at most `BROADCAST_IDS` rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, grouped, mix, positions, ranks, run_starts
-from cartwake.llm.frames import broadcast_if_few, bucket_count, plain_text, stored, text_chunks
+from cartwake.llm.frames import broadcast_if_few, bucket_count, commonest, plain_text, text_chunks
 from cartwake.llm.links import TALLY_SCHEMA, LinkTally, in_tiles, link_summary
 from cartwake.llm.prefix_tree import PrefixTree
 from cartwake.llm.words import SHINGLE_BITS, shingle_sets
 from cartwake.operators.joins import lookup_join
+from cartwake.session import stored
 
 # These bound memory and change no result.
 COMMON_SHINGLES = 2**19
@@ -93,9 +94,9 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _global_order(survey: DataFrame, width: int) -> _GlobalOrder:
-    counted = survey.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("n"), F.min("doc_id"))
-    commonest = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
-    shingles, holders, groups = map(np.asarray, commonest.columns)
+    noted = survey.select(F.inline("common"))
+    counted = noted.groupBy("shingle").agg(F.sum("holders").alias("count"), F.min("doc_id"))
+    shingles, holders, groups = map(np.asarray, commonest(counted, COMMON_SHINGLES).sort_by("shingle").columns)
     top_level = 2 ** (63 - SHINGLE_BITS) - 1
     return _GlobalOrder(width, shingles, np.clip(np.log(holders), 1, top_level).astype(np.int64), groups)
 

@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.frames import stored
 from cartwake.operators.identity import connected_components
 from cartwake.operators.joins import lookup_join
+from cartwake.session import stored
 
 TALLY_SCHEMA = "node bigint, root bigint, links bigint"
 

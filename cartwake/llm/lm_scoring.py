@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, positions
 from cartwake.llm.attention import Network, Shape, Windows
-from cartwake.llm.frames import plain_text, stored, text_chunks
+from cartwake.llm.frames import commonest, plain_text, text_chunks
 from cartwake.llm.samples import sample_by_class
 from cartwake.llm.subwords import Encoder, Vocabulary
 from cartwake.llm.words import Words
 from cartwake.operators.joins import lookup_join
+from cartwake.session import stored
 
 # The counts of the commonest short words go to every task, and all others are found by a join.
 COMMON_WORDS = 2**19
@@ -54,7 +55,7 @@ class Alphabet:
         share_before = (np.cumsum(counts[shared]) - counts[shared]) / counts[shared].sum()
         self.classes = np.zeros(len(counts), np.min_scalar_type(shape.outputs))
         self.classes[own] = np.arange(len(own))
-        self.classes[shared] = len(own) + _without_gaps(share_before * (shape.outputs - len(own)))
+        self.classes[shared] = len(own) + _cut_into(shape.outputs - len(own), share_before)
         self.log_shares = np.log(counts / np.bincount(self.classes, counts)[self.classes])
 
     def ended(self, ids: Ragged) -> Ragged:
@@ -72,10 +73,11 @@ class Alphabet:
         return (of_classes + ended.sums(self.log_shares.take(ended.values))) / math.log(10)
 
 
-def _without_gaps(ascending: np.ndarray) -> np.ndarray:
-    """Round down, but never rise by more than 1, so that no class stays empty."""
-    steps = np.arange(len(ascending))
-    return np.minimum.accumulate(ascending.astype(np.int64) - steps) + steps
+def _cut_into(classes: int, share_before: np.ndarray) -> np.ndarray:
+    """Number ascending shares with `classes` of about equal width. No number is skipped, so no class is empty."""
+    steps = np.arange(len(share_before))
+    rising_by_one = np.minimum.accumulate((share_before * classes).astype(np.int64) - steps) + steps
+    return np.clip(rising_by_one, steps + classes - len(steps), classes - 1)
 
 
 @dataclass(frozen=True)
@@ -175,8 +177,7 @@ def fit_corpus_model(
 
 def _score_in_place(documents: DataFrame, model: CorpusModel) -> DataFrame:
     """All that needs no shuffle: the network's score, and the baseline but for each text's `rare_words`."""
-    short_words = model.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = short_words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+    common = commonest(model.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS)
     common_words, common_log_counts = common["word"].combine_chunks(), np.log10(np.append(common["count"], 0) + 1)
     vocabulary, alphabet, network = model.vocabulary, model.alphabet, model.network
 

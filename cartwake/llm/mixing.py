@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, positions
-from cartwake.llm.frames import map_texts, stored
+from cartwake.llm.frames import map_texts
 from cartwake.llm.samples import sample_by_class
 from cartwake.llm.text_classifier import CHUNK_BYTES, Features, TextClassifier, train_classifier
 from cartwake.llm.vectors import matrix
 from cartwake.llm.words import Words
+from cartwake.session import stored
 
 log = logging.getLogger(__name__)
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, grouped, ranks, slabs
-from cartwake.llm.frames import stored
 from cartwake.llm.kmeans_tree import KMeansTree
 from cartwake.llm.samples import draw
 from cartwake.llm.vectors import Vectors, matrix, pair_products, read_vectors
+from cartwake.session import stored
 
 PART_VECTORS = 2**14
 LANE_QUERIES = 2**13

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, grouped, ranks
-from cartwake.llm.frames import plain_text, stored, text_chunks
+from cartwake.llm.frames import plain_text, text_chunks
 from cartwake.llm.grouping_ga import Island
 from cartwake.llm.subwords import Encoder, Vocabulary
+from cartwake.session import stored
 
 _CHUNK_BYTES = 2**23
 _POPULATION_SCHEMA = "shard bigint, island int, sizes array<int>, packing array<int>"

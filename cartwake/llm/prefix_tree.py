@@ -65,10 +65,11 @@ class PrefixTree:
         return roots
 
     def similar(self, probes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a probe and a member whose Jaccard similarity is at least `threshold`."""
+        """All pairs of a probe and another set, a member, whose Jaccard similarity is at least `threshold`."""
         turns = slabs(len(probes), max(1, _TABLE_BYTES // (self._tokens + 1)))
         found = [pairs for turn in turns for pairs in self._walk(probes[turn], threshold)]
-        return tuple(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1))
+        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return tuple(pairs[:, pairs[0] != pairs[1]])
 
     def _walk(self, probes: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
         """The overlap with a node's path is counted once for all sets below it."""

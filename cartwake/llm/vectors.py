@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import slabs
-from cartwake.llm.frames import stored
+from cartwake.session import stored
 
 # Spark orders NaN above infinity, so one comparison rules out both.
 _IS_USABLE = "forall(embedding, x -> (abs(x) < double('inf')) IS TRUE) AND exists(embedding, x -> x <> 0)"
@@ -54,5 +54,7 @@ def matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 def pair_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """The inner product of each pair. Unlike a matrix product, it gives equal vectors exactly equal results."""
-    parts = [np.einsum("ij,ij->i", left[rows[some]], right[partners[some]]) for some in slabs(len(rows), _PAIRS_AT_ONCE)]
-    return np.concatenate([np.zeros(0), *parts])
+    products = np.zeros(len(rows))
+    for some in slabs(len(rows), _PAIRS_AT_ONCE):
+        products[some] = np.einsum("ij,ij->i", left[rows[some]], right[partners[some]])
+    return products

@@ -7,12 +7,12 @@ the columns unchanged, whatever those are called, and a table without rows stays
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.llm.frames import stored
 from cartwake.llm.jaccard_join import drop_near_duplicates
 from cartwake.llm.mixing import Targets, fit_domains, fit_mixture, resample
 from cartwake.llm.quality import drop_low_quality, fit_quality
 from cartwake.llm.queries import packed_digests, read_table
 from cartwake.llm.toxicity import drop_toxic, fit_toxicity
+from cartwake.session import stored
 from cartwake.sources.datasets import spread
 
 # The stage before has just removed all copies, so the mixture makes none and thins the large groups instead.
@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely junk than prose go. A null text is judged as an empty one."""
+    """Documents that are more likely junk than prose go, and so do null, empty and blank texts."""
     return drop_low_quality(spread(docs), fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
