@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql import SparkSession
 WRITE = "write"
 _WRITE_NAME = re.compile(rf"{WRITE}=([0-9]+)-([0-9]+)-[0-9a-f]+")
 _MARKER = "_published.json"
+_LOG, _RECORD = "_log", "record.json"
+
+# A write is given up for stopped once so many later ones have begun.
+GIVEN_UP_AFTER = 256
 
 
 class Folder:
@@ -47,15 +53,17 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: dict) -> None:
-        """Make a new file appear whole, by renaming a draft."""
-        draft = self._child(f"{name}.draft")
-        stream = self._file_system.create(draft, False)
+        """Write a new file. An existing one is an error."""
+        stream = self._file_system.create(self._child(name), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._child(name)):
-            raise OSError(f"cannot create {self.path}/{name}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry. A folder that meets one of its new name ends up inside that one, or stays."""
+        if not self._file_system.rename(self._child(name), self._child(new_name)) and not self.has(new_name):
+            raise OSError(f"cannot create {self.path}/{new_name}")
 
     def make_subfolder(self, prefix: str) -> str:
         """Create an empty subfolder under a name that nothing has had before, and return that name."""
@@ -66,8 +74,8 @@ class Folder:
         return name
 
     def remove_if_own(self, name: str) -> None:
-        """Remove a subfolder if this very object made it. Anything else is left alone."""
-        if name in self._made_here:
+        """Remove a subfolder that this very object made, or something in one. Anything else is left alone."""
+        if name.partition("/")[0] in self._made_here:
             self._made_here.discard(name)
             self._file_system.delete(self._child(name), True)
 
@@ -78,45 +86,64 @@ class Write(NamedTuple):
     first: int
     last: int
     name: str
+    is_claimed: bool = False
+
+
+class _Record(NamedTuple):
+    """The state of a table's folders: the `current` ones, the `highest` number used, and the numbers `under_way`."""
+
+    current: list[Write]
+    highest: int
+    under_way: list[int]
+
+
+def _unreplaced(published: Iterable[Write]) -> list[Write]:
+    """The folders whose place no other has taken, oldest first."""
+    kept: list[Write] = []
+    for write in sorted(published, key=lambda write: (-write.last, write.first)):
+        if not kept or write.last < kept[-1].first:
+            kept.append(write)
+    return kept[::-1]
 
 
 class Writes:
-    """The numbered output folders under one path. A folder counts once a marker file has been put into it."""
+    """The numbered output folders under one path.
+
+    Every change adds a record of the current folders to a log. Records are numbered without gaps, so the newest
+    is found by probing, and neither reading nor writing ever lists the folders that have piled up.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        self._known_published: set[Write] = set()
+        self._newest_seen: tuple[int, _Record | None] = (0, None)
 
     def path(self, write: Write) -> str:
         return f"{self.folder.path}/{write.name}"
 
+    def current(self) -> list[Write]:
+        """The published folders whose place no other has taken, oldest first."""
+        return self._newest()[1].current
+
+    def settled(self) -> list[Write]:
+        """The latest of the current folders, as far back as no write between them is still under way."""
+        current, _, under_way = self._newest()[1]
+        last_gap = max((number for number in under_way if current and number < current[-1].last), default=-1)
+        return [write for write in current if write.first > last_gap]
+
     def stored(self) -> list[Write]:
-        """All folders, finished or not, oldest first."""
+        """All folders, finished or not, oldest first. This lists them, and is meant for housekeeping."""
         matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names(f"{WRITE}=*")))
         writes = (Write(int(match[1]), int(match[2]), match[0]) for match in matches)
         return sorted(writes, key=lambda write: (write.last, -write.first, write.name))
 
-    def is_published(self, write: Write) -> bool:
-        if write not in self._known_published and self.folder.has(f"{write.name}/{_MARKER}"):
-            self._known_published.add(write)
-        return write in self._known_published
-
-    def current(self) -> list[Write]:
-        """The published folders whose place no other has taken, oldest first."""
-        current: list[Write] = []
-        for write in reversed(self.stored()):
-            if (not current or write.last < current[-1].first) and self.is_published(write):
-                current.append(write)
-        return current[::-1]
-
     def superseded(self) -> list[Write]:
-        """The published folders that no new reader will need."""
-        published = list(filter(self.is_published, self.stored()))
-        return sorted(set(published).difference(self.current()))
+        """The finished folders that no new reader will need."""
+        finished, (current, _, under_way) = list(filter(self._is_finished, self.stored())), self._newest()[1]
+        return [write for write in finished if write not in current and write.last not in under_way]
 
     def unfinished(self) -> list[Write]:
         """The folders of writes that are under way, or were stopped."""
-        return [write for write in self.stored() if not self.is_published(write)]
+        return sorted(set(self.stored()).difference(self.current(), self.superseded()), key=lambda write: write.last)
 
     def draft(self, first: int, last: int) -> Write:
         """A new, empty folder for the given numbers."""
@@ -124,15 +151,67 @@ class Writes:
 
     def draft_next(self, *, replacing: bool = False) -> Write:
         """A new, empty folder with a number of its own, even if another job asks at the same moment."""
-        while True:
-            number = max((write.last for write in self.stored()), default=0) + 1
-            draft = self.draft(0 if replacing else number, number)
-            if [write for write in self.stored() if write.last == number] == [draft]:
-                return draft
+
+        def claim(record: _Record) -> _Record:
+            waited_for = [number for number in record.under_way if number > record.highest - GIVEN_UP_AFTER]
+            return _Record(record.current, record.highest + 1, [*waited_for, record.highest + 1])
+
+        number = self._change(claim).highest
+        return self.draft(0 if replacing else number, number)._replace(is_claimed=True)
 
     def publish(self, write: Write, details: dict) -> None:
         """Let readers see a folder, and store with it the `details` that they need."""
+
+        def add(record: _Record) -> _Record:
+            if write.is_claimed and write.last not in record.under_way:
+                raise TimeoutError(f"{self.path(write)} took so long that it was given up")
+            current = _unreplaced([*record.current, write._replace(is_claimed=False)])
+            return _without_claim(_Record(current, max(record.highest, write.last), record.under_way), write)
+
         self.folder.write_json(f"{write.name}/{_MARKER}", details)
+        self._change(add)
+
+    def abandon(self, write: Write) -> None:
+        """Say that a draft will not be published, so that nothing waits for it."""
+        self._change(lambda record: _without_claim(record, write))
 
     def details(self, write: Write) -> dict:
         return self.folder.read_json(f"{write.name}/{_MARKER}")
+
+    def _is_finished(self, write: Write) -> bool:
+        return self.folder.has(f"{write.name}/{_MARKER}")
+
+    def _newest(self) -> tuple[int, _Record]:
+        """The newest record and its number, by a search that gallops on from the last one seen."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.has(f"{_LOG}/{number}/{_RECORD}")
+
+        (number, record), leap = self._newest_seen, 1
+        while not is_missing(number + leap):
+            leap *= 2
+        if leap > 1:
+            number = bisect_left(range(number + leap), True, lo=number + leap // 2 + 1, key=is_missing) - 1
+            current, highest, under_way = self.folder.read_json(f"{_LOG}/{number}/{_RECORD}")["record"]
+            record = _Record([Write(*write) for write in current], highest, under_way)
+            self._newest_seen = number, record
+        if record is None:
+            # A table that has no log yet is known by its markers alone.
+            stored = self.stored()
+            record = _Record(_unreplaced(filter(self._is_finished, stored)), stored[-1].last if stored else 0, [])
+        return number, record
+
+    def _change(self, change: Callable[[_Record], _Record]) -> _Record:
+        """Add the next record. It gets its number by renaming its folder, in which only one of two jobs succeeds."""
+        while True:
+            number, record = self._newest()
+            changed, draft, target = change(record), f"{_LOG}/draft-{uuid.uuid4().hex}", f"{_LOG}/{number + 1}"
+            self.folder.write_json(f"{draft}/{_RECORD}", {"draft": draft, "record": changed})
+            self.folder.rename(draft, target)
+            if self.folder.read_json(f"{target}/{_RECORD}")["draft"] == draft:
+                self._newest_seen = number + 1, changed
+                return changed
+
+
+def _without_claim(record: _Record, write: Write) -> _Record:
+    return record._replace(under_way=[n for n in record.under_way if n != write.last or not write.is_claimed])

@@ -6,7 +6,8 @@ complete. A stopped job therefore leaves a table as it was.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,7 +19,8 @@ from cartwake.sources.files import WRITE, Write, Writes
 # Set to true in a row given to `Table.upsert`, this column removes the row's key.
 DELETED = "_deleted"
 
-WRITES_PER_COMPACTION = 24
+WRITES_PER_COMPACTION = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,6 @@ class Layout:
     key: Sequence[str] = ()
     preferred: str | None = None
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Mark(NamedTuple):
@@ -40,10 +40,15 @@ class Mark(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """Rows that have been written, but that readers of the table don't see yet."""
+    """Rows that have been written, but that readers of the table don't see yet.
+
+    `read` also gives the columns whose names start with `_`, which the table itself hides. `drop_unpartitioned`
+    takes out the rows whose first partition column is null, so one pass can carry rows meant for elsewhere.
+    """
 
     rows: int
     read: Callable[[], DataFrame]
+    drop_unpartitioned: Callable[[], None]
 
 
 type Hook = Callable[[Draft], None]
@@ -61,7 +66,7 @@ class _Details:
         return self.positions.get(source, -1)
 
     def after(self, schema: StructType, mark: Mark | None = None) -> "_Details":
-        columns = StructType([column for column in schema if column.name != DELETED])
+        columns = StructType([column for column in schema if not column.name.startswith("_")])
         positions = {**self.positions, mark.source: mark.position} if mark else self.positions
         return replace(self, schema=columns.jsonValue(), positions=positions)
 
@@ -122,7 +127,8 @@ class Table:
     def replace(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
         """Make `rows` the whole table and return their number. If the hook raises, nothing changes."""
         details = self._details(self._writes.current()).after(rows.schema, mark)
-        return self._store(rows, self._writes.draft_next(replacing=True), details, before_publishing)
+        draft = self._writes.draft_next(replacing=True)
+        return self._store(_clustered(rows, details.layout), draft, details, before_publishing)
 
     def append(self, rows: DataFrame, mark: Mark | None = None, before_publishing: Hook | None = None) -> int:
         """Add `rows`, if there are any, and return their number. Does nothing if the table has reached `mark`."""
@@ -165,33 +171,35 @@ class Table:
         retired = [write for write in self._writes.current() if write.last <= position]
         if any(write.first > 0 for write in retired):
             self._writes.publish(self._writes.draft(0, retired[-1].last), self._writes.details(retired[-1]))
-        for write in self._writes.superseded():
-            self._writes.folder.remove_if_own(write.name)
+            for write in retired:
+                self._writes.folder.remove_if_own(write.name)
 
     def compact(self, writes: int = WRITES_PER_COMPACTION) -> None:
-        """Once that many single `writes` have piled up, copy their small files into one folder of large ones."""
-        recent = self._writes.current()[-writes:]
-        if len(recent) == writes and recent[-1].last - recent[0].first == writes - 1:
+        """Whenever that many folders of like size have piled up, copy their files into one folder of larger ones.
+
+        Compacted folders are compacted in turn, so the folders grow with the logarithm of the writes.
+        """
+        while recent := due_for_compaction(self._writes.settled(), writes):
             details = self._details(recent)
-            rows = self._scan(details, recent)
-            rows = _latest_per_key(rows, details.layout) if details.layout.key else rows
-            draft = self._writes.draft(recent[0].first, recent[-1].last)
-            self._store(rows.hint("rebalance", *details.layout.partition_by), draft, details)
+            layout, rows = details.layout, self._scan(details, recent)
+            rows = (_latest_per_key(rows, layout) if layout.key else rows).hint("rebalance", *layout.partition_by)
+            self._store(_clustered(rows, layout), self._writes.draft(recent[0].first, recent[-1].last), details)
 
     def _details(self, writes: Sequence[Write]) -> _Details:
         if not writes:
             return _Details(self._layout)
         stored = self._writes.details(writes[-1])
-        return _Details(Layout(**stored["layout"]), stored["schema"], stored["positions"])
+        layout = Layout(*(stored["layout"][part.name] for part in fields(Layout)))
+        return _Details(layout, stored["schema"], stored["positions"])
 
     def _scan(self, details: _Details, writes: Sequence[Write]) -> DataFrame:
         layout, schema = details.layout, StructType.fromJson(details.schema)
         if layout.key:
             schema = schema.add(DELETED, "boolean").add(WRITE, "string")
-        reader = self.spark.read.format(layout.file_format).options(**layout.options).schema(schema)
+        reader = self.spark.read.schema(schema)
         if layout.key or layout.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.load([self._writes.path(write) for write in writes]).select(*schema.fieldNames())
+        return reader.parquet(*map(self._writes.path, writes)).select(*schema.fieldNames())
 
     def _store(
         self,
@@ -202,19 +210,54 @@ class Table:
         *,
         skip_empty: bool = False,
     ) -> int:
-        layout, written = details.layout, Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**layout.options)
-        writer.save(self._writes.path(draft), layout.file_format, "append", list(layout.partition_by))
-        count = written.get["rows"]
-        if skip_empty and not count:
-            self._writes.folder.remove_if_own(draft.name)
-            return 0
-        if before_publishing is not None:
-            before_publishing(Draft(count, lambda: self._scan(details, [draft])))
-        self._writes.publish(draft, asdict(details))
+        layout, written, folder = details.layout, Observation(), self._writes.folder
+
+        def read_draft() -> DataFrame:
+            return self._scan(replace(details, schema=rows.drop(DELETED).schema.jsonValue()), [draft])
+
+        def drop_unpartitioned() -> None:
+            folder.remove_if_own(f"{draft.name}/{layout.partition_by[0]}={_NULL_PARTITION}")
+
+        try:
+            writer = rows.observe(written, F.count("*").alias("rows")).write
+            writer.parquet(self._writes.path(draft), "append", list(layout.partition_by))
+            count = written.get["rows"]
+            is_wanted = count > 0 or not skip_empty
+            if is_wanted and before_publishing is not None:
+                before_publishing(Draft(count, read_draft, drop_unpartitioned))
+        except Exception:
+            self._writes.abandon(draft)
+            raise
+        if is_wanted:
+            self._writes.publish(draft, asdict(details))
+        else:
+            self._writes.abandon(draft)
+            folder.remove_if_own(draft.name)
         return count
 
 
+def due_for_compaction(current: Sequence[Write], writes: int) -> Sequence[Write]:
+    """The latest folders, if `writes` of them are peers: their numbers of writes lie between the same two powers.
+
+    A folder that replaced the whole table is left alone, as its numbers say nothing about its size.
+    """
+    appended, limit = [write for write in current if write.first > 0], writes
+    while len(appended) >= writes:
+        run = list(takewhile(lambda write, limit=limit: write.last - write.first + 1 < limit, reversed(appended)))
+        peers = [write for write in run if (write.last - write.first + 1) * writes >= limit]
+        if len(peers) >= writes:
+            return run[::-1]
+        if len(run) == len(appended):
+            break
+        limit *= writes
+    return ()
+
+
+def _clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows in order of their key within each file, so that a search for a few keys skips most pages."""
+    return rows.sortWithinPartitions(*layout.key) if layout.key else rows
+
+
 def _latest_per_key(rows: DataFrame, layout: Layout) -> DataFrame:
     age = F.substring_index(WRITE, "-", 1).cast("bigint")
     rank = F.struct(layout.preferred, age) if layout.preferred else age

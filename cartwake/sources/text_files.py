@@ -1,23 +1,14 @@
 """The text formats of geolocation: range files and address lists in, located addresses out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cartwake.schemas import IP_RANGES
-from cartwake.sources.table import Layout, Table
+from cartwake.sources.files import Folder
 
-# Standard CSV: a quote is doubled, quoted cells may span lines, and padding belongs to the cell.
-CSV_DIALECT = {
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Standard CSV: a quote is doubled, and padding belongs to the cell.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-
-def read_range_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless range file whose bounds fit 64 bits. `NA`, `None` and `-` are text like any other."""
-    # With a null marker that never occurs, a missing cell is null while a quoted empty one stays text.
-    return spark.read.schema(IP_RANGES).options(**CSV_DIALECT, nullValue="\0").csv(path)
+_EXPORTED = "export-"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +18,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def csv_table(spark: SparkSession, path: str) -> Table:
-    """A table of CSV files, each with a header."""
-    return Table(spark, path, Layout(file_format="csv", options=CSV_DIALECT | {"header": "true"}))
+def export_csv(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Make `rows` the CSV files of a folder, each with a header. Returns them as read back, and their number.
+
+    Nothing changes until all rows are written. The files of an earlier export are then kept in a subfolder
+    `_replaced-...`, which readers of the folder skip.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = Folder(spark, path)
+    draft = folder.make_subfolder("_draft-")
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**CSV_DIALECT)
+    writer.csv(f"{folder.path}/{draft}", "append", header=True)
+
+    if earlier := folder.names(f"{_EXPORTED}part-*.csv"):
+        archive = folder.make_subfolder("_replaced-")
+        for name in earlier:
+            folder.rename(name, f"{archive}/{name}")
+    for name in folder.names(f"{draft}/part-*.csv"):
+        folder.rename(f"{draft}/{name}", f"{_EXPORTED}{name}")
+    folder.remove_if_own(draft)
+
+    # A cell may hold a carriage return, and every file is one task's output, so none needs splitting.
+    reader = spark.read.schema(rows.schema).options(**CSV_DIALECT, multiLine=True, header=True)
+    return reader.option("pathGlobFilter", f"{_EXPORTED}*").csv(path), written.get["rows"]

@@ -1,14 +1,18 @@
 """Stored tables: what readers see after finished, stopped, repeated and simultaneous writes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from shutil import copytree, ignore_patterns
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cartwake.sources.files import Folder, Writes
+from cartwake.sources import files
+from cartwake.sources.files import Folder, Write, Writes
 from cartwake.sources.release import Release
-from cartwake.sources.table import DELETED, Layout, Mark, Table
+from cartwake.sources.table import DELETED, Layout, Mark, Table, due_for_compaction
 from tests.building import frame
 from tests.comparing import bag
 
@@ -46,7 +50,7 @@ def test_created_table_has_the_template_and_no_rows(table, rows, layout):
 def test_appending_nothing_creates_a_table_but_adds_no_folder_to_one(table, rows):
     assert [table().append(rows()) for _ in range(2)] == [0, 0]
     assert table().read().isEmpty()
-    assert len(list(Path(table().path).iterdir())) == 1
+    assert len(list(Path(table().path).glob("write=*"))) == 1
 
 
 def test_replacing_leaves_earlier_readers_their_rows(table, rows):
@@ -116,6 +120,78 @@ def test_compaction_waits_for_a_write_that_is_under_way(table, rows):
     assert table().position("stream") == 1
 
 
+def test_compacted_folders_are_compacted_again_also_across_empty_and_failed_writes(table, rows):
+    for number in range(4):
+        table().append(rows((number, "a")))
+        table().compact(writes=2)
+    assert len(table().folders()) == 1
+    for number in range(4, 6):
+        table().append(rows())
+        with pytest.raises(ArithmeticError):
+            table().append(rows((-1, "refused")), before_publishing=refuse)
+        table().append(rows((number, "a")))
+        table().compact(writes=2)
+    assert len(table().folders()) <= 2
+    assert bag(table().read()) == bag((number, "a") for number in range(6))
+
+
+@pytest.mark.parametrize("step", [1, 3])
+def test_folders_stay_few_over_a_week_of_batches(step):
+    current, most = [], 0
+    for number in range(1, 20_000, step):
+        current.append(Write(number, number, ""))
+        while due := due_for_compaction(current, 8):
+            current[-len(due) :] = [Write(due[0].first, due[-1].last, "")]
+        most = max(most, len(current))
+    assert most <= 35
+
+
+def test_append_lists_nothing_and_probes_little_however_old_the_table_is(spark, table, rows):
+    table().append(rows((1, "a")))
+    writes = Writes(spark, table().path)
+    for _ in range(100):
+        writes.abandon(writes.draft_next())
+    for number in range(3000):
+        Path(table().path, f"write=000000000-000000000-{number:x}").mkdir()
+    with (
+        mock.patch.object(Folder, "names") as listing,
+        mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probe,
+    ):
+        table().append(rows((2, "b")))
+    assert (listing.call_count, probe.call_count < 25) == (0, True)
+    assert bag(table().read()) == bag([(1, "a"), (2, "b")])
+
+
+def test_simultaneous_jobs_get_numbers_of_their_own_and_all_are_published(spark, tmp_path):
+    def write(_) -> None:
+        writes = Writes(spark, str(tmp_path))
+        writes.publish(writes.draft_next(), {})
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(write, range(24)))
+    assert [write.last for write in Writes(spark, str(tmp_path)).current()] == list(range(1, 25))
+
+
+def test_write_that_was_given_up_holds_nothing_back_and_cannot_be_published(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(files, "GIVEN_UP_AFTER", 1)
+    table().append(rows((1, "a")))
+    writes = Writes(spark, table().path)
+    stalled = writes.draft_next()
+    for number in (2, 3):
+        table().append(rows((number, "a")))
+    assert writes.settled() == writes.current()
+    with pytest.raises(TimeoutError):
+        writes.publish(stalled, {})
+
+
+def test_table_without_a_log_is_known_by_its_markers(table, rows):
+    table("old").append(rows((1, "replaced")))
+    table("old").replace(rows((2, "b")))
+    copytree(table("old").path, table().path, ignore=ignore_patterns("_log"))
+    table().append(rows((3, "c")))
+    assert bag(table().read()) == bag([(2, "b"), (3, "c")])
+
+
 @pytest.mark.parametrize("arrivals", [0, 1, 2])
 def test_simultaneous_followers_take_each_row_once(table, rows, arrivals):
     source = table("source")
