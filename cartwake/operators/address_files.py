@@ -1,12 +1,15 @@
 """Reading the lines of address lists and of range files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.addresses import address_hex, decimal_to_hex, hex_to_long
 from cartwake.functions.sql_text import quote
-from cartwake.functions.text import strip
+from cartwake.functions.text import empty_to_null, strip
 from cartwake.operators.geo import COORDINATES, NAMES
+from cartwake.schemas import IP_RANGES
 
 _NOT_BLANK = r"line RLIKE r'\P{IsWhite_Space}'"
 _CSV_CELL = '("(?:[^"]++|"")*+"|[^,"]*+)'
@@ -25,27 +28,51 @@ def number_addresses(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ip_hex", address_hex("ip")).select(*rows.columns, version, "ip_hex", number)
 
 
+def _with_cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the CSV cells of each line that isn't blank. All are null unless it has just these, properly quoted.
+
+    A missing cell is null, while a quoted empty one is text. Spark's CSV reader is no use here: it repairs bad
+    quoting silently, or lets an open quote swallow the lines after it.
+    """
+    well_formed = quote(rf"^(?:{_CSV_CELL},){{{len(columns)}}}\z")
+    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), nullif(cell, ''))"""
+    cells = f"transform(regexp_extract_all(line || ',', {quote(_CSV_CELL + ',')}), cell -> {unquoted})"
+    return (
+        lines.where(_NOT_BLANK)
+        .selectExpr("*", f"if(line || ',' RLIKE {well_formed}, {cells}, NULL) AS cells")
+        .selectExpr(*lines.columns, *(f"cells[{place}] AS {name}" for place, name in enumerate(columns)))
+    )
+
+
+def _judged(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put `is_valid` before the `columns`, the first two of which are the bounds. An invalid line loses its values."""
+    others = [name for name in ranges.columns if name not in columns]
+    judged = ranges.selectExpr("*", f"({columns[0]} <= {columns[1]}) IS TRUE AS is_valid")
+    return judged.selectExpr(*others, "is_valid", *(f"if(is_valid, {name}, NULL) AS {name}" for name in columns))
+
+
+def parse_narrow_range_lines(lines: DataFrame) -> DataFrame:
+    """Read the lines of a range CSV whose bounds fit 64 bits into the columns of `IP_RANGES`. Blank lines go.
+
+    A line `is_valid` if it has eight cells, the first two being bounds in order. An invalid line keeps its text
+    and has no values. `NA`, `None` and `-` are text like any other.
+    """
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in IP_RANGES}
+    return _judged(_with_cells(lines, IP_RANGES.names).withColumns(typed), IP_RANGES.names)
+
+
 def parse_range_lines(lines: DataFrame) -> DataFrame:
     """Read the lines of a range CSV whose bounds may have 128 bits. Blank lines go.
 
     A line `is_valid` if it has eight cells, the first two being bounds in order. These become
-    `from_hex` and `to_hex`. An invalid line keeps its text and has no values. Spark's CSV reader is
-    no use here, as it repairs bad quoting silently and has no type for the bounds.
+    `from_hex` and `to_hex`. Empty names are null. An invalid line keeps its text and has no values.
     """
     columns = ("from_hex", "to_hex", *NAMES, *COORDINATES)
-    well_formed = quote(rf"^(?:{_CSV_CELL},){{{len(columns)}}}\z")
-    unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    cells = f"transform(regexp_extract_all(line || ',', {quote(_CSV_CELL + ',')}), cell -> {unquoted})"
 
     def coordinate(name: str) -> Column:
         number = f"try_cast({name} AS DOUBLE)"
         return F.expr(f"if({name} RLIKE {quote(_DECIMAL_NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)")
 
-    return (
-        lines.where(_NOT_BLANK)
-        .selectExpr("*", f"if(line || ',' RLIKE {well_formed}, {cells}, NULL) AS cells")
-        .selectExpr(*lines.columns, *(f"nullif(cells[{place}], '') AS {name}" for place, name in enumerate(columns)))
-        .withColumns({n: decimal_to_hex(n) for n in columns[:2]} | {n: coordinate(n) for n in COORDINATES})
-        .selectExpr("*", "(from_hex <= to_hex) IS TRUE AS is_valid")
-        .selectExpr(*lines.columns, "is_valid", *(f"if(is_valid, {name}, NULL) AS {name}" for name in columns))
-    )
+    readers = [decimal_to_hex] * 2 + [empty_to_null] * len(NAMES) + [coordinate] * len(COORDINATES)
+    typed = {name: read(name) for name, read in zip(columns, readers, strict=True)}
+    return _judged(_with_cells(lines, columns).withColumns(typed), columns)

@@ -1,50 +1,76 @@
-"""Geolocation jobs over text files."""
+"""Geolocation jobs over text files, and the lake's edition of the address ranges."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators.address_files import listed_addresses, parse_range_lines
+from cartwake import schemas
+from cartwake.operators.address_files import listed_addresses, parse_narrow_range_lines, parse_range_lines
 from cartwake.operators.geo import RangeIndex
 from cartwake.session import materialize, run_together
+from cartwake.sources.datasets import CATALOG_PREFIX, input_location, read_location, spread
 from cartwake.sources.lake import Lake
-from cartwake.sources.table import Table
-from cartwake.sources.text_files import csv_table, read_lines, read_range_csv
+from cartwake.sources.table import Mark, Table
+from cartwake.sources.text_files import export_csv, read_lines
 
 log = logging.getLogger(__name__)
 
+NARROW, DUAL_STACK = "ip_ranges", "dual_stack_ranges"
+
+
+def _parsed(lines: DataFrame, dual_stack: bool) -> DataFrame:
+    return materialize((parse_range_lines if dual_stack else parse_narrow_range_lines)(spread(lines)))
+
+
+def _index(ranges: DataFrame) -> RangeIndex:
+    if "from_hex" in ranges.columns:
+        return RangeIndex.of_hex_ranges(ranges)
+    return RangeIndex.of_ranges(ranges.to(schemas.IP_RANGES))
+
 
 def export_locations(
     spark: SparkSession, range_file: str, address_file: str, output_folder: str, *, dual_stack: bool = False
-) -> Table:
-    """Locate every address of a text file and write the results as CSV, replacing earlier ones.
+) -> DataFrame:
+    """Locate every address of a text file, write the results as CSV in place of earlier ones, and return them.
 
-    Set `dual_stack` for a range file with IPv6 ranges, whose bounds exceed 64 bits.
+    Set `dual_stack` for a range file with IPv6 ranges, whose bounds exceed 64 bits. Lines of the range file that
+    hold no usable range are counted in a warning.
     """
-    if dual_stack:
-        places = RangeIndex.of_hex_ranges(parse_range_lines(read_lines(spark, range_file)))
-    else:
-        places = RangeIndex.of_ranges(materialize(read_range_csv(spark, range_file)))
-    output = csv_table(spark, output_folder)
-    located = output.replace(places.locate(listed_addresses(read_lines(spark, address_file).select("line"))))
-    log.info("wrote %d addresses to %s", located, output.folders()[0])
-    return output
-
-
-def load_ranges(range_file: str, lake: Lake) -> int:
-    """Replace the lake's ranges by those of a file with 64-bit bounds, and return their number."""
-    return lake["ip_ranges"].replace(read_range_csv(lake.spark, range_file))
+    ranges = _parsed(read_lines(spark, range_file), dual_stack)
+    places, ignored = run_together(spark, lambda: _index(ranges), ranges.where("NOT is_valid").count)
+    if ignored:
+        log.warning("ignored %d lines of %s that hold no usable range", ignored, range_file)
+    addresses = listed_addresses(read_lines(spark, address_file).select("line"))
+    exported, located = export_csv(places.locate(addresses), output_folder)
+    log.info("wrote %d addresses to %s", located, output_folder)
+    return exported
 
 
-def load_range_lines(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Store the valid lines of a dual-stack range file as a typed table, quarantine the others, and return all."""
-    parsed = materialize(parse_range_lines(lines))
+def load_range_lines(lines: DataFrame, lake: Lake, *, dual_stack: bool = True) -> DataFrame:
+    """Make the valid lines of a range file the lake's edition, quarantine the others, and return all of them."""
+    parsed = _parsed(lines, dual_stack)
     valid = parsed.where("is_valid").drop("line", "is_valid")
     invalid = parsed.where("NOT is_valid").select(*lines.columns)
-    loaded, quarantined = run_together(
-        lake.spark,
-        lambda: lake["dual_stack_ranges"].replace(valid),
-        lambda: lake["quarantined_range_lines"].replace(invalid),
-    )
+
+    def store() -> int:
+        if dual_stack:
+            return lake[DUAL_STACK].replace(valid, Mark(NARROW, lake[NARROW].last_write()))
+        return lake[NARROW].replace(valid.to(schemas.IP_RANGES))
+
+    loaded, quarantined = run_together(lake.spark, store, lambda: lake["quarantined_range_lines"].replace(invalid))
     log.info("loaded %d ranges, quarantined %d lines", loaded, quarantined)
     return parsed.drop("line")
+
+
+def edition_in_force(lake: Lake) -> str:
+    """The location of the ranges that were loaded last. A dual-stack edition notes which narrow one it followed."""
+    if lake[DUAL_STACK].exists() and lake[DUAL_STACK].position(NARROW) == lake[NARROW].last_write():
+        return lake.path(DUAL_STACK)
+    return input_location(lake.spark, lake.root, NARROW)
+
+
+def read_places(spark: SparkSession, location: str) -> RangeIndex:
+    """The index of stored ranges, be they narrow or dual-stack."""
+    if not location.startswith(CATALOG_PREFIX) and (table := Table(spark, location)).exists():
+        return _index(table.read())
+    return _index(read_location(spark, location, schemas.IP_RANGES))

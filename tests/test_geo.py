@@ -2,7 +2,6 @@
 
 import csv
 from ipaddress import ip_address
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,8 +9,9 @@ import pytest
 from cartwake import schemas
 from cartwake.operators.address_files import parse_range_lines
 from cartwake.operators.geo import RangeIndex
-from cartwake.plans.locate import export_locations, load_range_lines
+from cartwake.plans.locate import edition_in_force, export_locations, load_range_lines
 from cartwake.session import configured
+from cartwake.sources.text_files import read_lines
 from tests.building import frame
 from tests.comparing import bag
 
@@ -70,16 +70,36 @@ def test_bad_range_lines_are_quarantined_with_their_text(spark, lake):
     assert bag(lake["quarantined_range_lines"].read()) == bag([(2, lines[2]), (3, lines[3])])
 
 
+@pytest.mark.parametrize("broken", ['20,29,AA,"Open,b,c,1,2', '"20","29","AA","Cut'])
+def test_broken_quote_costs_only_its_own_line(spark, lake, tmp_path, broken):
+    # The broken lines are made up for the test.
+    lines = [f'"{10 * n}","{10 * n + 9}","AA","Aland","",,"1.5","2"' if n != 2 else broken for n in range(1000)]
+    (tmp_path / "ranges.csv").write_text("\n".join(lines))
+    load_range_lines(read_lines(spark, str(tmp_path / "ranges.csv")), lake, dual_stack=False)
+    expected = ((10 * n, 10 * n + 9, "AA", "Aland", "", None, 1.5, 2) for n in range(1000) if n != 2)
+    assert bag(lake["ip_ranges"].read()) == bag(expected)
+    assert bag(lake["quarantined_range_lines"].read()) == bag([(2, broken)])
+
+
+def test_edition_loaded_last_is_in_force(spark, lake):
+    lines = frame(spark, [(0, "1,2,a,b,c,d,1,2")], schemas.NUMBERED_LINES)
+    for dual_stack in (True, False, True):
+        load_range_lines(lines, lake, dual_stack=dual_stack)
+        assert edition_in_force(lake) == lake.path("dual_stack_ranges" if dual_stack else "ip_ranges")
+
+
 @pytest.mark.parametrize("dual_stack", [False, True])
 def test_export_writes_standard_csv_and_a_rerun_replaces_it(spark, tmp_path, dual_stack):
-    ranges, addresses = tmp_path / "ranges.csv", tmp_path / "addresses.txt"
+    ranges, addresses, folder = tmp_path / "ranges.csv", tmp_path / "addresses.txt", tmp_path / "out"
     ranges.write_bytes('"1","9","NA","Côte, ""d""","-","None","1.5","-2.25"\r\n'.encode())
     addresses.write_bytes("0.0.0.1\r\n\n\xa0\n\t0.0.0.1\xa0\n0.0.0.10\nnot, an address".encode())
     for _ in range(2):
-        output = export_locations(spark, str(ranges), str(addresses), str(tmp_path / "out"), dual_stack=dual_stack)
+        export_locations(spark, str(ranges), str(addresses), str(folder), dual_stack=dual_stack)
 
-    (folder,) = output.folders()
-    files = [list(csv.reader(file.read_text("utf-8").splitlines())) for file in Path(folder).glob("*.csv")]
+    plain_read = spark.read.csv(str(folder), header=True)
+    assert (len(plain_read.columns), plain_read.count()) == (6, 4)
+    assert len(list(folder.glob("_replaced-*/*.csv"))) == len(list(folder.glob("*.csv")))
+    files = [list(csv.reader(file.read_text("utf-8").splitlines())) for file in folder.glob("*.csv")]
     assert {tuple(lines[0]) for lines in files} == {("ip", "country", "region", "city", "latitude", "longitude")}
     found, nowhere = ("0.0.0.1", 'Côte, "d"', "-", "None", "1.5", "-2.25"), [""] * 5
     expected = [found, found, ("0.0.0.10", *nowhere), ("not, an address", *nowhere)]
