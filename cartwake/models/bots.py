@@ -17,6 +17,9 @@ from cartwake.session import materialize
 
 _PENALTY = 0.01
 
+# A device is scored as if it had also sent so many events that are above suspicion.
+_BENEFIT_OF_DOUBT = 2
+
 
 def device_behaviour(events: DataFrame) -> DataFrame:
     """Per device: its `events`, whether it is a `declared_bot`, its pace, and the shares of its habits."""
@@ -44,8 +47,8 @@ def device_behaviour(events: DataFrame) -> DataFrame:
 def disguised_bots(events: DataFrame, min_events: int = 10, threshold: float = 0.5) -> DataFrame:
     """`device_behaviour` with a `bot_score`, and `is_disguised` for undeclared devices that reach `threshold`.
 
-    A device with fewer than `min_events` shows too little to learn from or to accuse. Without both
-    declared and undeclared devices to learn from, the score is null.
+    The model learns from the devices with at least `min_events`, and scores all. The fewer events a device has,
+    the lower its score. Without both declared and undeclared devices to learn from, the score is null.
     """
     devices = materialize(device_behaviour(events))
     telling = F.col("events") >= min_events
@@ -57,6 +60,7 @@ def disguised_bots(events: DataFrame, min_events: int = 10, threshold: float = 0
         # Crawlers are rare, so both classes get equal weight in all.
         weight = F.when(F.col("declared_bot"), total / declared).otherwise(total / (total - declared))
         model = fit_logistic(devices.where(telling), F.array(*features), F.col("declared_bot"), weight, _PENALTY)
-        score = model.probability(map(mul, features, model.coefficients))
+        evidence = F.col("events") / (F.col("events") + _BENEFIT_OF_DOUBT)
+        score = evidence * model.probability(map(mul, features, model.coefficients))
     suspicious = F.coalesce(score >= threshold, F.lit(False))
-    return devices.withColumns({"bot_score": score, "is_disguised": telling & suspicious & ~F.col("declared_bot")})
+    return devices.withColumns({"bot_score": score, "is_disguised": suspicious & ~F.col("declared_bot")})

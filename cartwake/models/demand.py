@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.time import DAY, midnight
+from cartwake.models.history import warn_if_empty
 from cartwake.operators.events import is_view, once_per_event
 from cartwake.operators.orders import names_a_product, order_lines
 from cartwake.session import materialize, run_together
@@ -41,12 +42,12 @@ def _signals(history: DataFrame, end: int, period: int) -> DataFrame:
     return activity.groupBy("product_id").agg(*map(F.expr, sums))
 
 
-def _growth(signals: DataFrame) -> float:
+def _growth(signals: DataFrame, limit: float) -> float:
     """How much the last period's views exceed those of the one before, as a share; 0 without two whole periods."""
     now, earlier, earliest = signals.agg(*map(F.sum, ("viewed", "earlier_viewed", "earliest_viewed"))).first()
     if not earliest or earlier == earliest:
         return 0.0
-    return float(np.clip((now - earlier) / (earlier - earliest) - 1, -MAX_GROWTH, MAX_GROWTH))
+    return float(np.clip((now - earlier) / (earlier - earliest) - 1, -limit, limit))
 
 
 def _units_per_signal(signals: DataFrame) -> np.ndarray:
@@ -74,16 +75,17 @@ def _units_per_signal(signals: DataFrame) -> np.ndarray:
     return blends[best] * scale(totals)
 
 
-def forecast_units(events: DataFrame, start: date, days: int = 14) -> DataFrame:
+def forecast_units(events: DataFrame, start: date, days: int = 14, max_growth: float = MAX_GROWTH) -> DataFrame:
     """`forecast_units` for the `days` from `start`, for each product sold or viewed before. Nothing later is read."""
     history = events.where(F.col("time_stamp") < midnight(start))
     signals = materialize(_signals(history, midnight(start), days * DAY))
-    factors = _units_per_signal(signals) * (1 + _growth(signals))
+    warn_if_empty(signals, start)
+    factors = _units_per_signal(signals) * (1 + _growth(signals, max_growth))
     terms = (F.col(name) * float(factor) for name, factor in zip(SIGNALS, factors, strict=True))
     return signals.select("product_id", sum(terms).alias("forecast_units"))
 
 
-def backtest_forecast(events: DataFrame, start: date, days: int = 14) -> DataFrame:
+def backtest_forecast(events: DataFrame, start: date, days: int = 14, max_growth: float = MAX_GROWTH) -> DataFrame:
     """For each product sold before `start`: its units in the `days` before, in the `days` after, and the forecast."""
     offset = F.date_diff("order_day", F.lit(start))
 
@@ -103,6 +105,6 @@ def backtest_forecast(events: DataFrame, start: date, days: int = 14) -> DataFra
         .drop("first")
     )
     stored_outcomes, forecast = run_together(
-        events.sparkSession, lambda: materialize(outcomes), lambda: forecast_units(events, start, days)
+        events.sparkSession, lambda: materialize(outcomes), lambda: forecast_units(events, start, days, max_growth)
     )
     return stored_outcomes.join(forecast, "product_id")

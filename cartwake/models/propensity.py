@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.text import url_host
 from cartwake.functions.time import midnight
+from cartwake.models.history import warn_if_empty
 from cartwake.models.logistic import fit_logistic
 from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.events import has_cart, is_order
@@ -54,7 +55,7 @@ def purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
     started_before = F.col("first_second") < midnight(cutoff)
     past, present = described.where(started_before), described.where(~started_before)
     session_start, _ = visit_bounds()
-    score = F.lit(0.5) if past.isEmpty() else _fitted_score(past, list(traits))
+    score = F.lit(0.5) if warn_if_empty(past, cutoff) else _fitted_score(past, list(traits))
     return present.select("device_id", session_start, "has_order", score.alias("score"))
 
 

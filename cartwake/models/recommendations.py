@@ -8,17 +8,17 @@ neighbours, sets a bar for each device. Of the other neighbours, only those that
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwake.functions.time import midnight
+from cartwake.models.history import warn_if_empty
 from cartwake.operators.joins import lookup_join
 from cartwake.session import materialize
 
 REACH = 4
 POPULARITY_WEIGHT = 0.3
 
-_TRAIL_LENGTH = 1000
 _TIE_SHARDS = 64
 _PLACES_PER_ROW = 10_000
 
@@ -33,19 +33,41 @@ def browsing_history(events: DataFrame) -> DataFrame:
     return lookup_join(seen, seen.groupBy("device_id").agg(F.count("first_seen").alias("history_size")), ["device_id"])
 
 
-def product_affinities(history: DataFrame) -> DataFrame:
+def _close_discoveries(history: DataFrame, reach: int) -> DataFrame:
+    """Each product with every `next` one that the same device discovered within `reach` steps after it.
+
+    Histories are cut into blocks of consecutive rows, so no task sorts all of a long one. Pairs across a border
+    are found among just the first and last `reach` rows of a device's blocks.
+    """
+    in_time = ("first_seen", "product_id")
+    blocks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = history.repartitionByRange(blocks, "device_id", *in_time).withColumn("block", F.spark_partition_id())
+    # The borders come from a sample, so they are stored before their two uses.
+    ranged = materialize(ranged)
+
+    def pairs(rows: DataFrame, along: WindowSpec) -> DataFrame:
+        following = F.array(*(F.lead(F.struct("product_id", "block"), n).over(along) for n in range(1, reach + 1)))
+        followed = rows.select("product_id", "block", "history_size", following.alias("next"))
+        return followed.withColumn("next", F.explode("next"))
+
+    in_block = Window.partitionBy("device_id", "block").orderBy(*in_time)
+    place = F.row_number().over(in_block)
+    size = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    at_border = (size < F.col("history_size")) & ((place <= reach) | (place > size - reach))
+    borders = ranged.withColumn("at_border", at_border).where("at_border")
+    across = pairs(borders, Window.partitionBy("device_id").orderBy(*in_time)).where("next.block <> block")
+    return pairs(ranged, in_block).where("next IS NOT NULL").union(across).withColumn("next", F.col("next.product_id"))
+
+
+def product_affinities(history: DataFrame, reach: int = REACH) -> DataFrame:
     """The `affinity` of each product to each `neighbour`. Those of one product sum to less than 1.
 
-    Products are neighbours if devices discovered them within `REACH` steps of each other. A long history
-    says little about taste, so it weighs less, and is split into trails so that no task sorts all of it.
+    Products are neighbours if devices discovered them within `reach` steps of each other. A long history
+    says little about taste, so it weighs less.
     """
-    trail = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("history_size") / _TRAIL_LENGTH))
-    along_trail = Window.partitionBy("device_id", trail).orderBy("first_seen", "product_id")
-    following = F.array(*(F.lead("product_id", steps).over(along_trail) for steps in range(1, REACH + 1)))
     pairs = (
-        history.select("product_id", following.alias("following"), F.expr("1 / sqrt(history_size) AS weight"))
-        .selectExpr("product_id", "explode(following) AS next", "CAST(weight AS DECIMAL(8, 7)) AS weight")
-        .where("next IS NOT NULL")
+        _close_discoveries(history, reach)
+        .withColumn("weight", F.expr("CAST(1 / sqrt(history_size) AS DECIMAL(8, 7))"))
         .selectExpr("stack(2, product_id, next, next, product_id) AS (product_id, neighbour)", "weight")
         .groupBy("product_id", "neighbour")
         .agg(F.sum("weight").alias("weight"))
@@ -121,12 +143,14 @@ def _above_the_bar(history: DataFrame, ranking: DataFrame, neighbours: DataFrame
     )
 
 
-def recommend_products(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_products(events: DataFrame, cutoff: date, count: int = 10, reach: int = REACH) -> DataFrame:
     """The `count` best unseen products for each device, learned from the events before `cutoff`."""
     history = materialize(browsing_history(events.where(F.col("time_stamp") < midnight(cutoff))))
+    warn_if_empty(history, cutoff)
+    affinities = product_affinities(history, reach)
     popularity = materialize(_popularity(history).withColumn("score", F.col("share") * POPULARITY_WEIGHT))
     neighbours = materialize(
-        lookup_join(product_affinities(history), popularity.withColumnRenamed("product_id", "neighbour"), ["neighbour"])
+        lookup_join(affinities, popularity.withColumnRenamed("product_id", "neighbour"), ["neighbour"])
         .withColumn("score", F.col("score") + F.col("affinity"))
         .select("product_id", "neighbour", "score")
     )

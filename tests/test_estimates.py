@@ -14,7 +14,7 @@ from cartwake.models.demand import forecast_units
 from cartwake.models.propensity import purchase_propensity
 from cartwake.models.recommendations import POPULARITY_WEIGHT, browsing_history, product_affinities, recommend_products
 from cartwake.queries import estimates, geo, inputs
-from tests.building import NEW_YEAR, item, order, timed
+from tests.building import NEW_YEAR, frame, item, order, timed
 from tests.comparing import assert_matches_sql, bag, run_sql
 
 
@@ -101,6 +101,23 @@ def test_suggestions_run_out_when_a_device_has_seen_nearly_everything(spark, awk
     assert 0 < max(map(len, checked_suggestions(spark, awkward_dir).values())) < 10
 
 
+@pytest.mark.parametrize("sizes", [(1000, 1001, 5000), (13,), (1, 2, 3)])
+def test_affinities_equal_those_from_walking_along_each_history(spark, sizes):
+    random, views, weights, totals = np.random.default_rng(0), [], Counter(), Counter()
+    for size in sizes:
+        # Many products are first seen in the same second.
+        history = sorted(zip(random.integers(20, size=size).tolist(), random.permutation(size).tolist(), strict=True))
+        views += [(f"d{size}", *view) for view in history]
+        for place, (_, product) in enumerate(history):
+            for _, later in history[place + 1 : place + 5]:
+                weights.update({(product, later): size**-0.5, (later, product): size**-0.5})
+                totals.update({product: size**-0.5, later: size**-0.5})
+    events = frame(spark, views, "device_id string, time_stamp bigint, product_id bigint")
+    found = {row[:2]: row.affinity for row in product_affinities(browsing_history(events), reach=4).collect()}
+    assert found.keys() == weights.keys()
+    assert np.allclose([found[pair] * (totals[pair[0]] + 1) for pair in weights], list(weights.values()), rtol=1e-4)
+
+
 def test_suggestions_equal_those_from_scoring_every_product(spark, data_dir):
     events = inputs.events(spark, data_dir).where(F.col("time_stamp") < midnight(estimates.HOLDOUT_START))
     history = browsing(data_dir, held_out=False)
@@ -176,6 +193,7 @@ def test_crawlers_are_recognised_after_their_agent_is_hidden(spark, large_dir):
     is_hidden = devices.device_id.isin(hidden)
     assert devices.is_disguised[is_hidden].mean() >= 0.9
     assert devices.is_disguised[~is_hidden].mean() <= 0.02
+    assert (devices.is_disguised == (devices.bot_score >= 0.5)).all()
 
 
 def test_nobody_is_accused_without_a_crawler_to_learn_from(spark):
