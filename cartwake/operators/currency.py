@@ -20,28 +20,35 @@ def currency_code(written: Column | str) -> Column:
     return F.coalesce(text_map(CURRENCY_CODES)[strip(written)], strip(written))
 
 
+def _rate_store(code: Column) -> Column:
+    """The store whose rate applies. An ISO code means the same everywhere and has none; `$` or `kr` don't."""
+    return F.when(~code.rlike(r"^[A-Z]{3}\z"), F.col("store_id"))
+
+
 def implied_rates(events: DataFrame, reporting: str) -> DataFrame:
     """The shop's own exchange rates: what one unit of each `currency` is worth in the `reporting` one.
 
     The stores sell the same pieces. A `rate` is the median, over the `pieces` that were in carts in both
-    currencies, of the ratio of their prices. A piece is a product with its chosen options.
+    currencies, of the ratio of their prices. A piece is a product with its chosen options. A symbol that names
+    no single currency gets a rate for each `store_id` that uses it; for an ISO code that column is null.
     """
     piece = F.xxhash64("item.product_id", F.sort_array("item.option.value_label"))
-    items = events.select(F.explode_outer("cart_products").alias("item"), "currency")
+    items = events.select(F.explode_outer("cart_products").alias("item"), "currency", "store_id")
     quotes = items.where("item.product_id <> 0").select(
-        piece.alias("piece"), F.coalesce("item.currency", "currency").alias("currency"), "item.price"
+        piece.alias("piece"), F.coalesce("item.currency", "currency").alias("currency"), "store_id", "item.price"
     )
+    code = currency_code("currency")
     prices = materialize(
         quotes.distinct()
-        .groupBy("piece", currency_code("currency").alias("currency"))
+        .groupBy("piece", code.alias("currency"), _rate_store(code).alias("store_id"))
         .agg(F.avg(F.log(parse_price(F.col("price")))).alias("log_price"))
-        .dropna()
+        .dropna(subset=["currency", "log_price"])
     )
     at_home = prices.where(F.col("currency") == reporting).selectExpr("piece", "log_price AS log_home_price")
     median_ratio = F.exp(F.percentile_approx(F.expr("log_home_price - log_price"), 0.5))
     return (
         lookup_join(prices, at_home, ["piece"], "inner")
-        .groupBy("currency")
+        .groupBy("currency", "store_id")
         .agg(median_ratio.try_cast(RATE).alias("rate"), F.count("*").alias("pieces"))
     )
 
@@ -49,11 +56,14 @@ def implied_rates(events: DataFrame, reporting: str) -> DataFrame:
 def revenue_in_one_currency(located_lines: DataFrame, rates: DataFrame, reporting: str) -> DataFrame:
     """Orders and revenue per day and country in the `reporting` currency.
 
-    `rates` has one `rate` per `currency`, or per `currency` and `order_day`. A line that has revenue but
-    no rate is not guessed at: it adds nothing, and is counted in `unconverted_lines`.
+    `rates` has one `rate` per `currency`, and per `order_day` or `store_id` if it has those columns. As in
+    `implied_rates`, the store of an ISO code is null. A line that has revenue but no rate is not guessed at:
+    it adds nothing, and is counted in `unconverted_lines`.
     """
-    rate_key = [name for name in ("currency", "order_day") if name in rates.columns]
-    coded = located_lines.withColumn("currency", currency_code("currency"))
+    rates = rates.withColumnRenamed("store_id", "rate_store")
+    rate_key = [name for name in ("currency", "rate_store", "order_day") if name in rates.columns]
+    code = currency_code("currency")
+    coded = located_lines.withColumns({"currency": code, "rate_store": _rate_store(code)})
     rate = F.when(F.col("currency") == reporting, F.lit(1)).otherwise(F.col("rate")).cast(RATE)
     return (
         lookup_join(coded, rates.select(*rate_key, "rate"), rate_key)

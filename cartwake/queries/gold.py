@@ -283,4 +283,4 @@ def revenue_single_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_in_one_currency(inputs.located_lines(spark, data_dir), rates, REPORTING_CURRENCY)
 
 
-EXACT_UNCONVERTED_REVENUE = f"WITH {_LOCATED_LINES} SELECT order_day, country, currency, revenue FROM placed"
+EXACT_UNCONVERTED_REVENUE = f"WITH {_LOCATED_LINES} SELECT order_day, country, store_id, currency, revenue FROM placed"

@@ -1,5 +1,6 @@
 """Revenue in one currency, at given rates and at those that the shop's prices imply."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -24,6 +25,17 @@ def test_rates_are_recovered_from_prices_despite_a_mispriced_piece(spark):
     assert rates == {"EUR": (1, 7), "USD": (0.8, 7), "GBP": (1.25, 7)}
 
 
+def test_stores_that_share_a_symbol_each_get_their_own_rate(spark):
+    offers = [("home", "€", 1, "9"), ("north", "$", 1, "10"), ("south", "$", 1, "180"), ("new", "$", 2, "7")]
+    orders = [order(1, item(id_, price), store_id=store, currency=sign) for store, sign, id_, price in offers]
+    events = timed(spark, orders)
+    rates = implied_rates(events, "EUR")
+    expected = [("EUR", None, 1), ("$", "north", Decimal("0.9")), ("$", "south", Decimal("0.05"))]
+    assert bag(rates.drop("pieces")) == bag(expected)
+    converted = revenue_in_one_currency(order_lines(events).selectExpr("*", "'Aland' AS country"), rates, "EUR")
+    assert bag(converted.select("orders", "revenue", "unconverted_lines")) == bag([(4, 27, 1)])
+
+
 def test_daily_rates_apply_to_their_own_day_and_missing_ones_are_reported(spark):
     basket = (item(currency="USD"), item(currency="€"), item(currency="kr"), item(price=None, currency="kr"))
     lines = order_lines(timed(spark, [order(1, *basket), order(2, *basket, time_stamp=NEW_YEAR + DAY)]))
@@ -35,12 +47,14 @@ def test_daily_rates_apply_to_their_own_day_and_missing_ones_are_reported(spark)
 
 
 def test_converted_revenue_equals_converting_line_by_line(spark, data_dir):
-    rates = {row.currency: row.rate for row in gold.implied_exchange_rates(spark, data_dir).collect()} | {"EUR": 1}
+    implied = gold.implied_exchange_rates(spark, data_dir).collect()
+    rates = {(row.currency, row.store_id): row.rate for row in implied} | {("EUR", None): 1}
     lines = run_sql(gold.EXACT_UNCONVERTED_REVENUE, data_dir).to_pylist()
     expected = {}
-    for day, country, currency, revenue in (line.values() for line in lines):
+    for day, country, store, currency, revenue in (line.values() for line in lines):
         written = (currency or "").strip()
-        value = (revenue or 0) * rates.get(CURRENCY_CODES.get(written, written), 0)
+        code = CURRENCY_CODES.get(written, written)
+        value = (revenue or 0) * rates.get((code, None if re.fullmatch("[A-Z]{3}", code) else store), 0)
         expected[day, country] = expected.get((day, country), Decimal(0)) + value
     rows = gold.revenue_single_currency(spark, data_dir).collect()
     assert {(row.order_day, row.country): row.revenue for row in rows} == pytest.approx(expected, abs=Decimal("0.01"))
