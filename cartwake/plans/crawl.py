@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake.operators.catalog import is_pending, merge_names, nameless_pages, pending_pages
 from cartwake.operators.crawl import crawl_names
 from cartwake.session import materialize
-from cartwake.sources.site import Site
+from cartwake.sources.site import LiveSite, Site
 from cartwake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,11 @@ def backfill_catalog(
 ) -> int:
     """Crawl and merge until nothing is pending, and return the number of products crawled.
 
-    With `products_per_merge`, a long live crawl saves its progress after that many products.
+    Progress is saved after every `products_per_merge`. By default that is `PRODUCTS_PER_CRAWL` for a live site,
+    while a recording is worked through at once.
     """
+    if products_per_merge is None and isinstance(site, LiveSite):
+        products_per_merge = PRODUCTS_PER_CRAWL
     catalog, results = Table(spark, catalog_path), Table(spark, results_path)
     total = 0
     while crawled := crawl_pending(catalog.read(), site, results, products_per_merge):

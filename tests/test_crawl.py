@@ -199,6 +199,19 @@ def test_stopped_backfill_is_finished_by_a_rerun_and_then_writes_nothing(spark,
     assert catalog.folders() + lake["crawl_results"].folders() == folders
 
 
+def test_stopped_live_crawl_keeps_the_products_that_it_had_finished(spark, lake, catalog, site, monkeypatch):
+    def answer_once(_, urls):
+        if site.asked:
+            raise InterruptedError
+        return site.responses(urls)
+
+    monkeypatch.setattr(crawl, "PRODUCTS_PER_CRAWL", 2)
+    monkeypatch.setattr(LiveSite, "responses", answer_once)
+    with pytest.raises(InterruptedError):
+        crawl.backfill_catalog(spark, catalog.path, lake.path("crawl_results"), LiveSite(domains=[]))
+    assert names_of(catalog) == {1: "A", 2: "A", 3: "Good", 4: None, 5: None}
+
+
 def test_retry_merges_only_recovered_names(catalog, site):
     crawl.retry_nameless(catalog, site)
     assert site.asked == ["c"]
