@@ -2,10 +2,11 @@
 
 The rules are substring tests and short patterns that run inside generated code, so events can be
 classified where they are, without a shuffle or any state. For a null or empty agent, names are null
-and flags are false. Rare agents are the job of `agent_rules`.
+and flags are false. A caller's `Override`s correct what they get wrong about rare agents.
 """
 
-from collections.abc import Iterable
+import tomllib
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -34,6 +35,16 @@ class System(NamedTuple):
     version_after: str | None = None
 
 
+class Override(NamedTuple):
+    """The `values` of some `ATTRIBUTES` for the agents that contain a `token`, in the same case."""
+
+    token: str
+    values: Mapping[str, str | bool]
+
+
+# As an override's value, this stands for the version that follows its token.
+VERSION_AFTER_TOKEN = "{version}"
+
 # The first match wins: Edge also sends Chrome's token, and Android also sends Linux's.
 BROWSERS = (
     Browser("Edg/", "Edge"),
@@ -89,7 +100,7 @@ def _is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
-def _version_after(token: str, pattern: str) -> Column:
+def _version_after(token: Column | str, pattern: str) -> Column:
     """The version that follows the first occurrence of the column `token`; empty if none does."""
     before = F.call_function("substring_index", "user_agent", token, F.lit(1))
     rest = F.substr("_bytes", F.octet_length(before) + F.octet_length(token) + 1).cast("string")
@@ -149,16 +160,46 @@ def _flags() -> dict[str, Column]:
     def runs_on(kind: str) -> Column:
         return _is_true(system.isin([rule.family for rule in SYSTEMS if rule.runs_on == kind]))
 
-    classes = _first((F.col(f"is_{name}"), name) for name in ("bot", "tablet", "mobile", "pc"))
     return {
         "is_tablet": _is_true(F.when(system == "iOS", _has("iPad")).when(system == "Android", ~F.col("_says_mobile"))),
         "is_mobile": runs_on("handheld") & ~F.col("is_tablet"),
         "is_touch_capable": F.col("is_mobile") | F.col("is_tablet") | _is_true(_has("Touch")),
         "is_pc": runs_on("desktop") & ~F.col("is_bot"),
-        "device_class": classes.otherwise("other"),
+        "device_class": device_class(),
     }
 
 
+def device_class() -> Column:
+    """The first of `bot`, `tablet`, `mobile` and `pc` whose flag is set, else `other`."""
+    return _first((F.col(f"is_{name}"), name) for name in ("bot", "tablet", "mobile", "pc")).otherwise("other")
+
+
+def parse_overrides(text: str) -> list[Override]:
+    """Read a TOML file of `[[rule]]` tables, each with a `token` and values for any of the `ATTRIBUTES`."""
+    document, overrides = tomllib.loads(text), []
+    if document.keys() - {"rule"}:
+        raise ValueError("a rule file holds nothing but [[rule]] tables")
+    for rule in document.get("rule", []):
+        token, values = rule.get("token"), {name: value for name, value in rule.items() if name != "token"}
+        if not token or not isinstance(token, str):
+            raise ValueError(f"a rule needs a token: {rule}")
+        for name, value in values.items():
+            if name not in ATTRIBUTES or not isinstance(value, bool if name in FLAGS else str):
+                raise ValueError(f"the rule for {token!r} cannot set {name} to {value!r}")
+        overrides.append(Override(token, values))
+    return overrides
+
+
+def _overridden(name: str, overrides: Sequence[Override]) -> Column:
+    """An attribute as the first matching override that sets it has it, or else as it is."""
+
+    def value(token: str, given: str | bool) -> Column:
+        return _version_after(F.lit(token), _BROWSER_VERSION) if given == VERSION_AFTER_TOKEN else F.lit(given)
+
+    cases = [(_has(token), value(token, values[name])) for token, values in overrides if name in values]
+    return _first(cases).otherwise(F.col(name)) if cases else F.col(name)
+
+
 @cache
 def _steps() -> list[list[Column]]:
     """Named columns, each in terms of those before it. They are built once, not for every batch of a stream."""
@@ -167,20 +208,24 @@ def _steps() -> list[list[Column]]:
     return [[value.alias(name) for name, value in step.items()] for step in steps]
 
 
-def with_agent_attributes(rows: DataFrame) -> DataFrame:
+def with_agent_attributes(rows: DataFrame, overrides: Sequence[Override] = ()) -> DataFrame:
     """Add, for `user_agent`, its MD5 `user_agent_id`, the twelve `ATTRIBUTES` and a `device_class`.
 
     Versions have up to three parts and are empty if the agent gives none. A crawler's browser is its
     own name and its device is `Spider`; it may also pose as a phone. The class is the first that holds
     of `bot`, `tablet`, `mobile` and `pc`, else `other`. Only the columns that are used get computed.
+    `overrides` change just the attributes that they name, and the class follows the final flags.
     """
     described = rows
     for step in _steps():
         described = described.select("*", *step)
+    if overrides:
+        described = described.withColumns({name: _overridden(name, overrides) for name in ATTRIBUTES})
+        described = described.withColumn("device_class", device_class())
     return described.select(*rows.columns, "user_agent_id", *ATTRIBUTES, "device_class")
 
 
-def agent_records(rows: DataFrame, *others: str) -> DataFrame:
+def agent_records(rows: DataFrame, *others: str, overrides: Sequence[Override] = ()) -> DataFrame:
     """For every row that has an agent: the `others` columns, then the agent's id, text and twelve attributes."""
-    described = with_agent_attributes(rows.select(*others, "user_agent").where(_is_present()))
+    described = with_agent_attributes(rows.select(*others, "user_agent").where(_is_present()), overrides)
     return described.selectExpr(*others, "user_agent_id", "user_agent AS user_agent_raw", *ATTRIBUTES)

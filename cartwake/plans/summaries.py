@@ -6,6 +6,7 @@ from cartwake.operators.catalog import product_dim
 from cartwake.operators.dimensions import user_agent_dim
 from cartwake.operators.events import timed_events
 from cartwake.operators.sketches import daily_visitor_sketches
+from cartwake.plans.agent_rules import rules_in_force
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Table
 
@@ -22,7 +23,7 @@ def store_product_dim(catalog: DataFrame, lake: Lake) -> DataFrame:
 
 def store_user_agent_dim(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Store and return one row per agent."""
-    return _stored(lake["user_agent_dim"], user_agent_dim(bronze))
+    return _stored(lake["user_agent_dim"], user_agent_dim(bronze, rules_in_force(lake)))
 
 
 def store_visitor_sketches(bronze: DataFrame, lake: Lake) -> DataFrame:

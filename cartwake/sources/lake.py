@@ -24,7 +24,11 @@ LAYOUTS = {
     "user_agent_dim": PLAIN,
     "ip_ranges": PLAIN,
     "dual_stack_ranges": PLAIN,
+    "agent_rules": PLAIN,
     "silver_events": BY_DAY,
+    "customers": Layout(key=("customer",)),
+    "order_lines": PLAIN,
+    "repaired_events": PLAIN,
     "order_ledger": Layout(key=ORDER_KEY),
     "revenue_daily": Layout(key=DAILY_KEY),
     "revenue_by_country": PLAIN,
@@ -32,6 +36,7 @@ LAYOUTS = {
     "quarantined_events": PLAIN,
     "quarantined_messages": PLAIN,
     "quarantined_range_lines": PLAIN,
+    "unrepaired_messages": PLAIN,
     # Written by the other streams.
     "live_silver_events": BY_DAY,
     "live_order_ledger": Layout(key=ORDER_KEY),
