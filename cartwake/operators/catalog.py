@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.text import empty_to_null, to_integer
 from cartwake.operators.events import count_events, has_cart, is_view
-from cartwake.operators.joins import Dimension, lookup_join
+from cartwake.operators.joins import Dimension, lookup_join, with_keys_of
+from cartwake.operators.pruning import near
 from cartwake.schemas import MESSAGE_KEY
 
 # What must be parsed from a message to find the products that it mentions.
 MENTION_FIELDS = ("cart_products", "product_id", "current_url")
 
+_PRODUCT_ID_BLOCK = 2**16
+
 
 def product_mentions(cleaned: DataFrame, *keys: str) -> DataFrame:
     """One row per product that a cleaned event mentions on a page, with the event's `keys`.
@@ -52,6 +55,12 @@ def last_mentions(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def products_among(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+    """The catalog's rows for the products of a batch. Spark applies this in the scan, before it compares versions."""
+    ids = batch.select("product_id").dropna()
+    return with_keys_of(catalog.where(near(ids, "product_id", block=_PRODUCT_ID_BLOCK)), ids, ["product_id"])
+
+
 def product_dim(catalog: DataFrame) -> DataFrame:
     """One row per product, however often and however differently the catalog lists it."""
     return (
@@ -68,8 +77,8 @@ def product_dim(catalog: DataFrame) -> DataFrame:
 
 def product_names(catalog: DataFrame) -> Dimension:
     """The known names, ready to attach to events by `product_id`."""
-    names = product_dim(catalog.where("product_name <> ''")).select("product_id", "product_name")
-    return Dimension.measured(names, "product_id")
+    names = catalog.where("product_name <> '' AND product_id IS NOT NULL").groupBy("product_id")
+    return Dimension.measured(names.agg(F.max("product_name").alias("product_name")), "product_id")
 
 
 def tracked_catalog(catalog: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cartwake.functions.time import period_number
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 HOT_KEYS = 10_000
 _FIELD_BYTES = 16
+_LIMIT_SETTING = "spark.cartwake.broadcastLimitBytes"
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,14 +26,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, condition: Column | None = None, keyed: DataFrame | None = None
+) -> DataFrame:
     """Left join that deals the facts of the commonest keys over all tasks.
 
     Only the lookup rows of those keys are copied, and any other key holds less than one part in
     `HOT_KEYS` of the facts. The salt is a fact's input partition, which a retried task reproduces.
+    The keys are counted in `keyed`, if that is a cheaper way to get them than the facts are.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    commonest = (facts if keyed is None else keyed).groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot = F.broadcast(commonest.select(key, F.lit(salts).alias("_salts")))
     copies = F.coalesce("_salts", F.lit(1))
     left = lookup_join(facts, hot, [key]).withColumn("_salt", F.spark_partition_id() % copies)
@@ -64,6 +68,17 @@ def measure(rows: DataFrame) -> Size:
     return Size(*rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)", f"coalesce(max({width}), 0)").first())
 
 
+def _may_broadcast(rows: DataFrame, size_bytes: int) -> bool:
+    return size_bytes <= int(rows.sparkSession.conf.get(_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+
+
+def with_keys_of(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose keys occur in `fresh`. If those measure little, the stored rows are not shuffled."""
+    wanted = fresh.select(*keys)
+    wanted = F.broadcast(wanted) if _may_broadcast(wanted, measure(wanted).total_bytes) else wanted.distinct()
+    return stored.join(wanted, list(keys), "left_semi")
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A table to enrich facts with, and an upper bound on its size.
@@ -79,12 +94,11 @@ class Dimension:
     def measured(cls, rows: DataFrame, key: str) -> "Dimension":
         return cls(rows, key, measure(rows).total_bytes)
 
-    def attach(self, facts: DataFrame, condition: Column | None = None) -> DataFrame:
-        """Left join on the key: by broadcast if the size allows it, else by a salted shuffle."""
-        limit = int(facts.sparkSession.conf.get("spark.cartwake.broadcastLimitBytes", str(BROADCAST_LIMIT_BYTES)))
-        if self.size_bytes <= limit:
+    def attach(self, facts: DataFrame, condition: Column | None = None, keyed: DataFrame | None = None) -> DataFrame:
+        """Left join on the key: by broadcast if the size allows it, else by a `salted_join`."""
+        if _may_broadcast(self.rows, self.size_bytes):
             return _left_join(facts, F.broadcast(self.rows), self.key, condition)
-        return salted_join(facts, self.rows, self.key, condition)
+        return salted_join(facts, self.rows, self.key, condition, keyed)
 
 
 def asof_join(

@@ -1,40 +1,28 @@
 """Dropping messages that the tracker sent more than once."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from cartwake.operators.messages import staged_events
-from cartwake.sources.lake import Lake
-from cartwake.streaming.runner import start_appending
-
-UNIQUE_MESSAGES = "unique_messages"
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One message for each distinct non-null payload, with its `payload_sha256`.
 
-    The state store remembers the digests, however far apart two copies arrive. It has no partial
-    aggregation, so each task first drops its own copies; a flood of one payload never reaches the shuffle.
+    The state store remembers the digests, however far apart two copies arrive. It has no partial aggregation, so
+    copies are first dropped within each Arrow batch, which thins a flood of one payload some thousand times
+    before the shuffle. Only the digests leave the JVM for that.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+    def is_first_copy(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
 
-    digested = messages.where("payload IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
     return (
-        digested.mapInArrow(first_copies, digested.schema)
+        messages.where("payload IS NOT NULL")
+        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        .where(F.arrow_udf(is_first_copy, "boolean").asNondeterministic()("digest"))
         .dropDuplicates(["digest"])
         .withColumn("payload_sha256", F.lower(F.hex("digest")))
         .drop("digest")
     )
-
-
-def start_deduplication(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Append the first copy of every payload, parsed and cleaned as for staging, to `UNIQUE_MESSAGES`."""
-    return start_appending(staged_events(unique_messages(messages)), lake, UNIQUE_MESSAGES, interval)

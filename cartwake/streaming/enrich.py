@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.catalog import product_names
+from cartwake.operators.agents import with_agent_attributes
+from cartwake.operators.catalog import product_names, products_among
 from cartwake.operators.daily_files import by_day
-from cartwake.operators.dimensions import enrich_events
 from cartwake.operators.events import has_time, timed_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.messages import parse_events, quarantine_records
+from cartwake.plans.agent_rules import rules_in_force
 from cartwake.schemas import EVENT_FIELDS
-from cartwake.session import cached, materialize, run_together
+from cartwake.session import cached, run_together
 from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark
@@ -31,15 +32,15 @@ def start_enrichment(
     interval: str | None = None,
     *,
     catalog: Callable[[], DataFrame],
-    ranges: DataFrame,
+    places: RangeIndex,
     fields: tuple[str, ...] = EVENT_FIELDS,
 ) -> StreamingQuery:
     """Append every timed message to the live Silver table, and quarantine the others.
 
-    `catalog` is read anew for each batch, so names appear as soon as they are crawled. The ranges are
-    indexed once. Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
+    Each batch looks up its own products in the `catalog`, so names appear as soon as they are crawled. Places
+    and agent rules are those of the start. Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
     """
-    places = RangeIndex.of_ranges(materialize(ranges)).materialized()
+    places, overrides = places.materialized(), rules_in_force(lake)
     silver, quarantine = lake["live_silver_events"], lake["live_quarantined_messages"]
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
 
@@ -48,7 +49,9 @@ def start_enrichment(
 
         def keep() -> int:
             events = timed_events(parsed.drop("payload"))
-            return silver.append(by_day(enrich_events(events, product_names(catalog()), places)), mark)
+            with cached(products_among(catalog().select("product_id", "product_name"), events)) as products:
+                described = with_agent_attributes(places.locate(events), overrides)
+                return silver.append(by_day(product_names(products).attach(described, keyed=events)), mark)
 
         def set_aside() -> int:
             return quarantine.append(quarantine_records(parsed.where(~has_time())), mark)

@@ -12,38 +12,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.agents import agent_records
-from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions, tracked_catalog
+from cartwake.operators.agents import Override, agent_records
+from cartwake.operators.catalog import (
+    MENTION_FIELDS,
+    discovery_changes,
+    last_mentions,
+    products_among,
+    tracked_catalog,
+)
+from cartwake.operators.events import without_known_ids
 from cartwake.operators.messages import cleaned_messages, staged_events
-from cartwake.schemas import MESSAGE_KEY, TRACKED_CATALOG
-from cartwake.session import run_together
+from cartwake.plans.agent_rules import rules_in_force
+from cartwake.schemas import BRONZE, MESSAGE_KEY, TRACKED_CATALOG
+from cartwake.session import cached, run_together
 from cartwake.sources.datasets import spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark, Table
+from cartwake.streaming.dedup import unique_messages
 from cartwake.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
 STAGING, CATALOG, USER_AGENTS = OUTPUTS = ("staged_events", "product_catalog", "user_agents")
 
+# Staging notes under this name the greatest id among the events that the lake was started from.
+_SEEDED_IDS = "seeded_ids"
+
+# The event fields that each derived output reads.
+_FIELDS = {CATALOG: MENTION_FIELDS, USER_AGENTS: ("user_agent",)}
 
-def _staged_rows(messages: DataFrame, batch_id: int | None) -> DataFrame:
-    return staged_events(messages).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+def _staged_rows(messages: DataFrame, batch_id: int | None, staging: Table) -> DataFrame:
+    """In a lake that was started from stored events, messages get those events' types, and ids above theirs."""
+    staged = staged_events(messages).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if first_free_id := staging.position(_SEEDED_IDS) + 1:
+        widened = {field.name: F.col(field.name).cast(field.dataType) for field in BRONZE}
+        return staged.withColumns(widened | {"event_id": F.col("event_id") + first_free_id})
+    return staged
 
 
 def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
     catalog.compact()
-    return catalog.upsert(discovery_changes(catalog.read(), last_mentions(events)), mark)
+    with cached(last_mentions(events)) as mentions:
+        return catalog.upsert(discovery_changes(products_among(catalog.read(), mentions), mentions), mark)
 
 
-def _record_agents(user_agents: Table, events: DataFrame, mark: Mark) -> int:
+def _record_agents(user_agents: Table, events: DataFrame, mark: Mark, overrides: Sequence[Override]) -> int:
     user_agents.compact()
-    return user_agents.append(agent_records(events, *MESSAGE_KEY), mark)
+    return user_agents.append(agent_records(events, *MESSAGE_KEY, overrides=overrides), mark)
 
 
-# The outputs that are derived from cleaned events: how each is written, and the event fields that it reads.
-_WRITERS = {CATALOG: _discover_products, USER_AGENTS: _record_agents}
-_FIELDS = {CATALOG: MENTION_FIELDS, USER_AGENTS: ("user_agent",)}
+def seed_events(bronze: DataFrame, staged: DataFrame, lake: Lake) -> None:
+    """Start the lake's Bronze and staging from existing events. Of an id in both, Bronze's row counts."""
+    if lake[STAGING].exists():
+        raise FileExistsError(f"the lake at {lake.root} has events already")
+    lake["bronze_events"].replace(bronze)
+    ids = bronze.select("event_id").union(staged.select("event_id"))
+    (greatest,) = ids.selectExpr("greatest(max(event_id), 0)").first()
+    lake[STAGING].append(without_known_ids(staged, bronze), Mark(_SEEDED_IDS, greatest))
 
 
 def seed_catalog(catalog: DataFrame, lake: Lake) -> int:
@@ -56,7 +82,7 @@ def seed_catalog(catalog: DataFrame, lake: Lake) -> int:
 def create_outputs(messages: DataFrame, lake: Lake, outputs: Sequence[str] = OUTPUTS) -> None:
     """Create the missing `outputs` without rows, so that other jobs can read them before the first batch."""
     templates = {
-        STAGING: lambda: _staged_rows(messages, None).schema,
+        STAGING: lambda: _staged_rows(messages, None, lake[STAGING]).schema,
         CATALOG: lambda: TRACKED_CATALOG,
         USER_AGENTS: lambda: agent_records(cleaned_messages(messages, _FIELDS[USER_AGENTS]), *MESSAGE_KEY).schema,
     }
@@ -65,7 +91,9 @@ def create_outputs(messages: DataFrame, lake: Lake, outputs: Sequence[str] = OUT
             lake[name].create(templates[name]())
 
 
-def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[str] = OUTPUTS) -> dict[str, int]:
+def ingest_batch(
+    messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[str] = OUTPUTS, overrides: Sequence[Override] = ()
+) -> dict[str, int]:
     """Write one batch of messages to the `outputs`, and return the number of rows that each took.
 
     The batch is parsed once, into staging's files. The other outputs read their few columns from those
@@ -73,13 +101,14 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
     """
     written = dict.fromkeys(outputs, 0)
     derived = [name for name in outputs if name != STAGING]
+    writers = {CATALOG: _discover_products, USER_AGENTS: partial(_record_agents, overrides=overrides)}
 
     def write_derived(events: DataFrame) -> None:
-        counts = run_together(lake.spark, *(partial(_WRITERS[name], lake[name], events, mark) for name in derived))
+        counts = run_together(lake.spark, *(partial(writers[name], lake[name], events, mark) for name in derived))
         written.update(zip(derived, counts, strict=True))
 
     if STAGING in outputs:
-        staged = _staged_rows(spread(messages), mark.position)
+        staged = _staged_rows(spread(messages), mark.position, lake[STAGING])
         written[STAGING] = lake[STAGING].append(staged, mark, lambda draft: write_derived(draft.read()))
     else:
         write_derived(cleaned_messages(spread(messages), [field for name in derived for field in _FIELDS[name]]))
@@ -88,13 +117,31 @@ def ingest_batch(messages: DataFrame, mark: Mark, lake: Lake, outputs: Sequence[
 
 
 def start_ingestion(
-    messages: DataFrame, lake: Lake, interval: str | None = None, outputs: Sequence[str] = OUTPUTS
+    messages: DataFrame,
+    lake: Lake,
+    interval: str | None = None,
+    outputs: Sequence[str] = OUTPUTS,
+    *,
+    deduplicate: bool = False,
 ) -> StreamingQuery:
-    """Feed the lake's `outputs` from the topic. Every message takes effect exactly once in each."""
+    """Feed the lake's `outputs` from the topic. Every message takes effect exactly once in each.
+
+    Agents are classified by the rules in force at the start. With `deduplicate`, only the first copy of each
+    payload is ingested, and staged with its `payload_sha256`. A lake's checkpoint fixes that choice.
+    """
     if not outputs or not set(outputs) <= set(OUTPUTS):
         raise ValueError(f"the outputs must be among {', '.join(OUTPUTS)}")
+    messages = unique_messages(messages) if deduplicate else messages
     create_outputs(messages, lake, outputs)
-    return start_batches(messages, partial(ingest_batch, lake=lake, outputs=outputs), lake, "ingestion", interval)
+    ingest = partial(ingest_batch, lake=lake, outputs=outputs, overrides=rules_in_force(lake))
+
+    # Spark commits its state only when a batch is computed, which a replay that writes nothing would not do.
+    def ingest_unique(batch: DataFrame, mark: Mark) -> None:
+        with cached(batch):
+            log.info("batch %d has %d new payloads", mark.position, batch.count())
+            ingest(batch, mark)
+
+    return start_batches(messages, ingest_unique if deduplicate else ingest, lake, "ingestion", interval)
 
 
 def ingestion_summary(lake: Lake) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cache
 from threading import Event
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.session import SMALL_METHODS, configured
 from cartwake.sources.files import Folder
@@ -27,17 +27,6 @@ _STATE_ON_DISK = {
 }
 
 
-def _start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with configured(lake.spark, _STATE_ON_DISK | SMALL_METHODS):
-        return writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint(name))
-
-
-def start_appending(rows: DataFrame, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
-    """Append a stream's rows, exactly once, to the Parquet folder `name` of the lake."""
-    return _start(rows.writeStream.format("parquet").option("path", lake.path(name)), lake, name, interval)
-
-
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, Mark], None], lake: Lake, name: str, interval: str | None
 ) -> StreamingQuery:
@@ -51,7 +40,10 @@ def start_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Mark(stream_id(), batch_id))
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(on_batch), lake, name, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with configured(lake.spark, _STATE_ON_DISK | SMALL_METHODS):
+        return writer.start(checkpointLocation=lake.checkpoint(name))
 
 
 def run_until(query: StreamingQuery, stop: Event, poll_seconds: float = 0.5) -> None:

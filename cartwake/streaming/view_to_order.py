@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.time import HOUR, period_number
 from cartwake.operators.events import is_order, is_view
+from cartwake.operators.joins import lookup_join, with_keys_of
 from cartwake.operators.messages import timed_messages
 from cartwake.operators.pruning import near
 from cartwake.schemas import MESSAGE_KEY
@@ -21,7 +22,8 @@ from cartwake.sources.table import Mark
 from cartwake.streaming.runner import start_batches
 
 LOOKBACK = HOUR
-_SALTS = 4
+VIEWS_PER_SALT = 4096
+_KEY = ["device_id", "product_id", "slice"]
 
 
 def product_contacts(messages: DataFrame) -> DataFrame:
@@ -33,34 +35,26 @@ def product_contacts(messages: DataFrame) -> DataFrame:
     return events.select(*columns, F.explode_outer(products).alias("product_id")).dropna()
 
 
-def views_before_orders(fresh: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The pairs of an order and a view among `product_contacts`, of which at least one is `fresh`.
+def _pairs(order_contacts: DataFrame, view_contacts: DataFrame) -> DataFrame:
+    """The orders among some `product_contacts`, each with the views among others that led to it.
 
-    The join key includes a slice of time and a salt, so an order meets only the views of two slices,
-    and a robot that stares at one product is spread over many keys. Orders are rare beside views, so
-    it is they that are repeated for both slices and every salt.
+    The join key includes a slice of time, so an order meets only the views of two slices. A robot that stares at
+    one product has its views salted, over as many tasks as there are, and only its own orders are repeated.
     """
-    contacts = fresh.withColumn("is_fresh", F.lit(True))
-    if known is not None:
-        contacts = contacts.unionByName(known.withColumn("is_fresh", F.lit(False)))
-
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        message = F.struct(*MESSAGE_KEY, "time_stamp", "is_fresh").alias(name)
-        return rows.select("device_id", "product_id", "slice", "salt", message)
+    own_slice, message = period_number("time_stamp", LOOKBACK), F.struct(*MESSAGE_KEY, "time_stamp")
+    views = view_contacts.where("NOT is_order").withColumn("slice", own_slice).select(*_KEY, message.alias("look"))
+    orders = order_contacts.where("is_order").withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
 
-    own_slice = period_number("time_stamp", LOOKBACK)
-    views = contacts.where("NOT is_order").withColumns(
-        {"slice": own_slice, "salt": F.pmod(F.hash(*MESSAGE_KEY), F.lit(_SALTS))}
-    )
-    orders = (
-        contacts.where("is_order")
-        .withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    )
+    tasks = views.sparkSession.sparkContext.defaultParallelism
+    needed = F.least(F.ceil(F.count("*") / VIEWS_PER_SALT), F.lit(tasks)).cast("int")
+    crowded, salts = views.groupBy(_KEY).agg(needed.alias("salts")).where("salts > 1"), F.coalesce("salts", F.lit(1))
+    views = lookup_join(views, crowded, _KEY).select(*_KEY, "look", F.pmod(F.hash("look"), salts).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     return (
-        side("sale", orders)
-        .join(side("look", views), ["device_id", "product_id", "slice", "salt"])
-        .where(f"(sale.is_fresh OR look.is_fresh) AND sale.time_stamp - look.time_stamp BETWEEN 0 AND {LOOKBACK}")
+        lookup_join(orders, crowded, _KEY)
+        .select(*_KEY, message.alias("sale"), every_salt)
+        .join(views, [*_KEY, "salt"])
+        .where(f"sale.time_stamp - look.time_stamp BETWEEN 0 AND {LOOKBACK}")
         .selectExpr(
             "sale.msg_partition AS order_partition",
             "sale.msg_offset AS order_offset",
@@ -73,6 +67,17 @@ def views_before_orders(fresh: DataFrame, known: DataFrame | None = None) -> Dat
     )
 
 
+def views_before_orders(fresh: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The pairs of an order and a view among `product_contacts`, of which at least one is `fresh`.
+
+    Two known contacts never meet, and only those of the fresh ones' devices and products are read on.
+    """
+    if known is None:
+        return _pairs(fresh, fresh)
+    relevant = with_keys_of(known, fresh, ["device_id", "product_id"])
+    return _pairs(fresh, fresh.unionByName(relevant)).union(_pairs(relevant, fresh))
+
+
 def start_view_matching(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append each pair of an order and a view of one of its products in the `LOOKBACK` before it, once."""
     pairs, log = lake["views_before_orders"], lake["product_contacts"]

@@ -1,8 +1,9 @@
 """Comparing results with each other, and with DuckDB statements over the same data folder."""
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -51,6 +52,22 @@ def final_plan(rows: DataFrame) -> str:
     return plan(rows).partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable, *arguments) -> int:
+    """Run an action, and count the rows that all its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action(*arguments)
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert stages
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC).replace(tzinfo=None)

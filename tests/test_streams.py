@@ -5,27 +5,29 @@ from collections.abc import Callable
 from pathlib import Path
 from random import Random
 from threading import Event
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cartwake import schemas
-from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions
+from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions, product_names, products_among
 from cartwake.operators.messages import cleaned_messages
 from cartwake.plans.crawl import merge_results
 from cartwake.queries import streams
+from cartwake.session import configured
 from cartwake.sources.datasets import input_path
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark, Table
-from cartwake.sources.topic import KafkaTopic, as_messages, stream_archive
-from cartwake.streaming import ingest, sessions
+from cartwake.sources.topic import KafkaTopic, stream_archive
+from cartwake.streaming import ingest, sessions, view_to_order
 from cartwake.streaming.runner import run_until
 from tests.awkward import awkward_tables
 from tests.building import NEW_YEAR, arrow_table, frame, message, stopped_at, topic
-from tests.comparing import assert_matches_sql, bag
+from tests.comparing import assert_matches_sql, bag, shuffled_rows
 
 STREAMS_WITH_SQL = [name.removesuffix("_SQL").lower() for name in vars(streams) if name.endswith("_SQL")]
 
@@ -100,6 +102,39 @@ def test_each_payload_is_kept_once_across_restarts(deliver, resume):
         )
 
 
+def test_deduplicating_ingestion_survives_a_replayed_batch(deliver, resume, monkeypatch):
+    deliver([message(offset, {"device_id": "d"}) for offset in range(3)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
+        die_after_each_batch(patch)
+        resume("stream_dedup_messages")
+    deliver([message(3, {"device_id": "d"}), message(4, {"device_id": "e"})])
+    assert bag(resume("stream_dedup_messages").select("device_id")) == bag(zip("de"))
+
+
+def test_small_batch_neither_shuffles_nor_aggregates_a_large_catalog(spark, lake):
+    products = spark.range(50_000).selectExpr("id AS product_id", "'u' AS current_url", "'Ring' AS product_name")
+    ingest.seed_catalog(products.to(schemas.CATALOG), lake)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number in range(2):
+            mentions = [{"product_id": str(4999 * n), "current_url": "new"} for n in range(10)]
+            batch = topic(spark, mentions, first_offset=10 * number)
+            mark = Mark("stream", number)
+            assert shuffled_rows(spark, ingest.ingest_batch, batch, mark, lake, [ingest.CATALOG]) < 200
+        names = product_names(products_among(lake[ingest.CATALOG].read(), products.where("product_id % 4999 = 0")))
+        assert shuffled_rows(spark, names.rows.collect) < 200
+
+
+def test_known_orders_never_meet_known_views_and_a_crowded_key_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(view_to_order, "VIEWS_PER_SALT", 100)
+    robot = spark.range(200_002).selectExpr(
+        *("0L AS msg_partition", "id AS msg_offset", "'robot' AS device_id"),
+        *(f"{NEW_YEAR}L AS time_stamp", "id % 2 = 0 AS is_order", "7L AS product_id"),
+    )
+    # Among themselves the known contacts would make ten billion pairs.
+    pairs = view_to_order.views_before_orders(robot.where("msg_offset < 2"), robot.where("msg_offset >= 2"))
+    assert pairs.distinct().count() == pairs.count() == 200_001
+
+
 def test_late_message_joins_two_visits(spark, lake, deliver):
     def visits_after(*seconds: int) -> list[int]:
         archive = deliver([message(second, {"device_id": "d", "time_stamp": NEW_YEAR + second}) for second in seconds])
@@ -167,8 +202,13 @@ def test_kafka_logs_in_only_under_sasl():
         KafkaTopic("broker.example:9092", "events", security_protocol="SASL_PLAINTEXT").options()
 
 
-def test_kafka_records_become_messages(spark):
+def test_kafka_subscription_gives_its_records_as_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = frame(spark, [(b"k", b"{}", 3, 9)], schema)
-    assert as_messages(records).schema == schemas.MESSAGES
-    assert bag(as_messages(records)) == bag([(3, 9, None, b"{}")])
+    reader, subscription = mock.create_autospec(DataStreamReader), KafkaTopic("broker.example:9092", "events")
+    reader.format.return_value = reader.options.return_value = reader
+    reader.load.return_value = frame(spark, [(b"k", b"{}", 3, 9)], schema)
+    messages = subscription.stream(mock.Mock(readStream=reader, sparkContext=spark.sparkContext))
+    reader.format.assert_called_once_with("kafka")
+    assert reader.options.call_args.kwargs == subscription.options() | {"minPartitions": mock.ANY}
+    assert messages.schema == schemas.MESSAGES
+    assert bag(messages) == bag([(3, 9, None, b"{}")])
