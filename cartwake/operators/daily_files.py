@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.bits import bits_of_word, word_of
-from cartwake.functions.time import utc_day
+from cartwake.functions.time import DAY, period_number, utc_day
 from cartwake.operators.events import has_time
 
 MAX_FILE_ROWS = 2**20
@@ -34,6 +34,13 @@ def take_census(events: DataFrame) -> Census:
     return Census(*(total or 0 for total in totals.first()))
 
 
+def on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The `stored` rows of the days on which `events` fall. No other day's files are opened."""
+    days = events.where(has_time()).select(period_number("time_stamp", DAY)).distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return stored.where(f"event_day IN ({listed or 'NULL'})")
+
+
 def by_day(events: DataFrame) -> DataFrame:
     """Gather each day's events in one task, or in several if they are too many."""
     return events.hint("rebalance", "event_day")

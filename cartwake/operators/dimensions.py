@@ -1,13 +1,15 @@
 """Dimensions derived from events, and the enrichment of events with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.agents import agent_records, with_agent_attributes
-from cartwake.operators.events import count_events, once_per_event
+from cartwake.operators.agents import FLAGS, Override, agent_records, with_agent_attributes
+from cartwake.operators.events import count_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.joins import Dimension
-from cartwake.operators.orders import latest_orders
+from cartwake.session import materialize
 
 
 def distinct_agents(events: DataFrame) -> DataFrame:
@@ -15,31 +17,29 @@ def distinct_agents(events: DataFrame) -> DataFrame:
     return events.select("user_agent").distinct()
 
 
-def user_agent_dim(events: DataFrame) -> DataFrame:
+def user_agent_dim(events: DataFrame, overrides: Sequence[Override] = ()) -> DataFrame:
     """One row per agent, with its attributes and its number of distinct `events`."""
-    records = agent_records(count_events(events, "user_agent"), "events")
+    records = agent_records(count_events(events, "user_agent"), "events", overrides=overrides)
     return records.select(*records.columns[1:], "events")
 
 
-def customer_dim(events: DataFrame) -> DataFrame:
-    """One row per customer: their activity, their latest e-mail address and store, and their orders."""
-    details = ("email_address", "store_id")
-    moment = F.struct("time_stamp", "event_id")
-    activity = (
-        once_per_event(events.where("customer IS NOT NULL"), "customer", "time_stamp", "device_id", *details)
-        .groupBy("customer")
-        .agg(
-            F.timestamp_seconds(F.min("time_stamp")).alias("first_seen"),
-            F.timestamp_seconds(F.max("time_stamp")).alias("last_seen"),
-            F.count("*").alias("events"),
-            F.count_distinct("device_id").alias("devices"),
-            *(F.max_by(name, F.when(F.isnotnull(name), moment)).alias(name) for name in details),
-        )
-    )
-    orders = latest_orders(events).groupBy("customer").agg(F.count("*").alias("orders"))
-    return activity.join(orders, "customer", "left").fillna({"orders": 0})
-
-
-def enrich_events(events: DataFrame, names: Dimension, places: RangeIndex) -> DataFrame:
-    """Add the product's name, the agent's attributes and the location. No row is lost or multiplied."""
-    return names.attach(places.locate(with_agent_attributes(events)))
+def agent_lookup(events: DataFrame, overrides: Sequence[Override] = ()) -> Dimension:
+    """The attributes of the agents in `events`, each classified once, ready to attach by `user_agent`."""
+    agents = distinct_agents(events).dropna()
+    return Dimension.measured(materialize(with_agent_attributes(agents, overrides)), "user_agent")
+
+
+def attach_agents(events: DataFrame, agents: Dimension, keyed: DataFrame | None = None) -> DataFrame:
+    """Add the attributes from an `agent_lookup`. Without an agent the flags are false and the class is `other`."""
+    return agents.attach(events, keyed=keyed).fillna({**dict.fromkeys(FLAGS, False), "device_class": "other"})
+
+
+def enrich_events(
+    events: DataFrame, names: Dimension, places: RangeIndex, overrides: Sequence[Override] = ()
+) -> DataFrame:
+    """Add the location, the agent's attributes and the product's name. No row is lost or multiplied.
+
+    Distinct agents, and the hot keys of a lookup too large to broadcast, come from scans of one column each.
+    """
+    described = attach_agents(places.locate(events), agent_lookup(events, overrides), keyed=events)
+    return names.attach(described, keyed=events)

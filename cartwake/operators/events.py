@@ -54,20 +54,26 @@ def is_view() -> Column:
     return F.isnotnull("product_id") & ~has_cart()
 
 
-def typed_events(cleaned: DataFrame) -> DataFrame:
-    """Keep the cleaned events that have a time, and add the typed columns that their fields allow.
+def with_typed_columns(cleaned: DataFrame) -> DataFrame:
+    """Add the typed columns that the fields of cleaned events allow.
 
-    These are `event_time`, `event_day`, `local_clock` and `customer`; the root `product_id` becomes an integer.
+    These are `event_time` and `event_day`, which are null without a usable time, `local_clock` and `customer`.
+    The root `product_id` becomes an integer, and stays as it was sent in `product_id_text`.
     """
-    present = set(cleaned.columns)
-    typed = {"event_time": F.timestamp_seconds("time_stamp"), "event_day": utc_day("time_stamp")}
+    present, second = set(cleaned.columns), F.when(has_time(), F.col("time_stamp"))
+    typed = {"event_time": F.timestamp_seconds(second), "event_day": utc_day(second)}
     if "local_time" in present:
         typed["local_clock"] = wall_clock(F.col("local_time"))
     if present.issuperset(CUSTOMER_FIELDS):
         typed["customer"] = F.coalesce(*CUSTOMER_FIELDS)
     if "product_id" in present:
-        typed["product_id"] = to_integer("product_id")
-    return cleaned.where(has_time()).withColumns(typed)
+        typed |= {"product_id": to_integer("product_id"), "product_id_text": F.col("product_id")}
+    return cleaned.withColumns(typed)
+
+
+def typed_events(cleaned: DataFrame) -> DataFrame:
+    """The cleaned events that have a usable time, `with_typed_columns`."""
+    return with_typed_columns(cleaned.where(has_time()))
 
 
 def timed_events(bronze: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def count_events_and_devices(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def without_known_ids(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The `events` whose id isn't in `known`. Ids rise with time, so most of `known` is never read."""
+    """The `events` whose id isn't in `known`. Of `known`, only the stretches of ids near theirs are shuffled."""
     word = word_of("event_id").alias("_word")
     nearby = known.where(near(events, "event_id", block=_EVENT_ID_BLOCK))
     taken = nearby.groupBy(word).agg(bits_of_word("event_id").alias("_taken"))

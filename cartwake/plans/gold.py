@@ -1,6 +1,6 @@
 """Building, reconciling and publishing the Gold tables behind the dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.functions.money import MONEY, total_money
 from cartwake.operators import sales
-from cartwake.operators.agents import with_agent_attributes
-from cartwake.operators.catalog import product_dim
+from cartwake.operators.agents import Override, with_agent_attributes
+from cartwake.operators.catalog import product_dim, product_names
 from cartwake.operators.events import timed_events
 from cartwake.operators.geo import PLACE, RangeIndex
 from cartwake.operators.orders import cart_lines, latest_orders, order_totals, sum_orders
 from cartwake.plans.checks import ReconciliationError
-from cartwake.session import materialize
+from cartwake.plans.locate import read_places
+from cartwake.session import materialize, stored
 from cartwake.sources.datasets import read_location
+from cartwake.sources.lake import GOLD, Lake
 from cartwake.sources.release import Release
 
 # The tables in which every order line counts exactly once, or once per `geo_level`.
@@ -30,14 +32,13 @@ COMPLETE_BREAKDOWNS = (
     "sales_by_browser",
 )
 _ORDER_ATTRIBUTES = ("order_day", "customer", *PLACE, "device_class", "browser_family")
+_FACTS = (*schemas.ORDER_KEY, "line_no", *_ORDER_ATTRIBUTES, "product_id", "option", "amount", "currency", "revenue")
 _REPORTED_MISMATCHES = 10
 
 
-def sales_facts(events: DataFrame, places: RangeIndex) -> DataFrame:
+def sales_facts(events: DataFrame, places: RangeIndex, overrides: Sequence[Override] = ()) -> DataFrame:
     """Order lines with everything that some Gold table groups by."""
-    lines = cart_lines(places.locate(with_agent_attributes(latest_orders(events))))
-    item = ("product_id", "option", "amount", "currency", "revenue")
-    return lines.select(*schemas.ORDER_KEY, *_ORDER_ATTRIBUTES, *item)
+    return cart_lines(places.locate(with_agent_attributes(latest_orders(events), overrides))).select(*_FACTS)
 
 
 def gold_tables(facts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -92,14 +93,27 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def publish_gold(
-    spark: SparkSession, bronze_path: str, catalog_path: str, ranges_path: str, gold_path: str
+    spark: SparkSession,
+    bronze_path: str,
+    catalog_path: str,
+    ranges_path: str,
+    gold_path: str,
+    overrides: Sequence[Override] = (),
 ) -> DataFrame:
     """Build all Gold tables from one pass over Bronze, and return the `summarize`d result.
 
     The new build replaces the old one only once it is complete and reconciles.
     """
     events = timed_events(read_location(spark, bronze_path, schemas.BRONZE))
-    places = RangeIndex.of_ranges(read_location(spark, ranges_path, schemas.IP_RANGES))
     products = product_dim(read_location(spark, catalog_path, schemas.CATALOG))
-    tables = gold_tables(materialize(sales_facts(events, places)), products)
+    tables = gold_tables(stored(sales_facts(events, read_places(spark, ranges_path), overrides)), products)
     return summarize(Release(spark, gold_path).publish(tables, reconcile))
+
+
+def publish_gold_from_silver(lake: Lake) -> dict[str, DataFrame]:
+    """Store the lake's `order_lines` and publish its Gold tables, with the places and agents that Silver has."""
+    catalog = lake["product_catalog"].read()
+    lines = cart_lines(latest_orders(lake["silver_events"].read())).select(*_FACTS)
+    lake["order_lines"].replace(product_names(catalog).attach(lines))
+    tables = gold_tables(lake["order_lines"].read().select(*_FACTS), product_dim(catalog))
+    return Release(lake.spark, lake.path(GOLD)).publish(tables, reconcile)

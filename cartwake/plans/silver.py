@@ -1,18 +1,21 @@
 """Building the Silver table from Bronze, and merging new events into it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwake import schemas
+from cartwake.operators.agents import Override
 from cartwake.operators.catalog import product_names
-from cartwake.operators.daily_files import by_day, once_by_day, take_census
+from cartwake.operators.daily_files import by_day, on_days_of, once_by_day, take_census
 from cartwake.operators.dimensions import enrich_events
-from cartwake.operators.events import has_time, timed_events, without_known_ids
-from cartwake.operators.geo import RangeIndex
+from cartwake.operators.events import clean_events, has_time, timed_events, with_typed_columns, without_known_ids
+from cartwake.plans.agent_rules import rules_in_force
 from cartwake.plans.checks import ReconciliationError
+from cartwake.plans.locate import read_places
 from cartwake.session import run_together
 from cartwake.sources.datasets import read_location
 from cartwake.sources.lake import Lake
@@ -22,18 +25,22 @@ log = logging.getLogger(__name__)
 
 BRONZE, SILVER, QUARANTINE = "bronze_events", "silver_events", "quarantined_events"
 
-# A step from rows to rows. As Silver's shape it adds and picks columns, keeping `event_id` and `event_day`.
+# A step from rows to rows. As Silver's shape it adds columns, and picks some only by way of `picked`.
 type Shape = Callable[[DataFrame], DataFrame]
 
+# During a rebuild, an event without a usable time travels with the others, whole, in this column.
+_UNTIMED = "_untimed"
 
-def _shaped(events: DataFrame, shape: Shape | None) -> DataFrame:
-    timed = timed_events(events)
-    return shape(timed) if shape else timed
+
+def picked(events: DataFrame, *columns: str) -> DataFrame:
+    """Just the given columns of a shape's events. They must include `event_id` and `event_day`."""
+    return events.select(*columns, *{_UNTIMED}.intersection(events.columns))
 
 
 def silver_rows(events: DataFrame, shape: Shape | None = None) -> DataFrame:
     """Each event with a usable time once, cleaned and typed. Only what `shape` keeps is shuffled."""
-    return _shaped(events, shape).distinct()
+    timed = timed_events(events)
+    return (shape(timed) if shape else timed).distinct()
 
 
 def untimed_rows(events: DataFrame) -> DataFrame:
@@ -41,64 +48,71 @@ def untimed_rows(events: DataFrame) -> DataFrame:
     return events.where(~has_time()).distinct()
 
 
-def enrichment(catalog: DataFrame, ranges: DataFrame) -> Shape:
-    """The shape that adds product names, agent attributes and locations."""
+def enrichment(catalog: DataFrame, ranges_path: str, overrides: Sequence[Override] = ()) -> Shape:
+    """The shape that adds product names, agent attributes, and locations by the ranges stored at `ranges_path`."""
     spark = catalog.sparkSession
-    names, places = run_together(spark, lambda: product_names(catalog), lambda: RangeIndex.of_ranges(ranges))
-    return partial(enrich_events, names=names, places=places)
+    names, places = run_together(spark, lambda: product_names(catalog), lambda: read_places(spark, ranges_path))
+    return partial(enrich_events, names=names, places=places, overrides=overrides)
+
+
+def _expect(name: str, rows: int, expected: int) -> None:
+    if rows != expected:
+        raise ReconciliationError(f"{name} got {rows} events, but Bronze has {expected} for it")
 
 
 def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None, mark: Mark | None = None) -> int:
     """Replace Silver, partitioned by day, and the quarantine. Returns the number of events kept.
 
-    Kept and quarantined events must add up to Bronze's distinct ones, which are counted beforehand.
-    A table that doesn't get exactly its share stays as it was.
+    Bronze's wide columns are read once: untimed events are written as a day of their own, which then moves to the
+    quarantine. Unless kept and quarantined events add up to Bronze's distinct ones, both tables stay as they were.
     """
-    census = take_census(bronze)
-
-    def store(name: str, rows: DataFrame, expected: int) -> int:
-        def check(draft: Draft) -> None:
-            if draft.rows != expected:
-                raise ReconciliationError(f"{name} got {draft.rows} events, but Bronze has {expected} for it")
+    whole = bronze.withColumn(_UNTIMED, F.when(~has_time(), F.struct("*")))
+    events = with_typed_columns(clean_events(whole))
+    census, rows = run_together(lake.spark, lambda: take_census(bronze), lambda: shape(events) if shape else events)
 
-        return lake[name].replace(rows, mark, check)
+    def set_untimed_aside(draft: Draft) -> None:
+        _expect(SILVER, draft.rows - census.untimed, census.timed)
+        untimed = draft.read().where("event_day IS NULL").select(f"{_UNTIMED}.*")
+        lake[QUARANTINE].replace(untimed, mark, lambda written: _expect(QUARANTINE, written.rows, census.untimed))
+        draft.drop_unpartitioned()
 
-    kept, set_aside = run_together(
-        lake.spark,
-        lambda: store(SILVER, once_by_day(_shaped(bronze, shape), census), census.timed),
-        lambda: store(QUARANTINE, untimed_rows(bronze), census.untimed),
-    )
-    log.info("Silver rebuilt: %d events kept, %d quarantined", kept, set_aside)
-    return kept
+    lake[SILVER].replace(once_by_day(rows, census), mark, set_untimed_aside)
+    log.info("Silver rebuilt: %d events kept, %d quarantined", census.timed, census.untimed)
+    return census.timed
 
 
-def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape], int]) -> int:
+def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape], int], *, any_day: bool = False) -> int:
     """Call `add` for Silver and for the quarantine, with the step from events to the rows that the table lacks."""
 
-    def add_to(table: Table, rows_of: Shape) -> int:
+    def add_to(name: str, rows_of: Shape) -> int:
         def unknown(events: DataFrame) -> DataFrame:
             typed = events.to(schemas.BRONZE)
-            return rows_of(without_known_ids(typed, table.read()) if table.exists() else typed)
+            if not lake[name].exists():
+                return rows_of(typed)
+            known = lake[name].read()
+            return rows_of(without_known_ids(typed, known if any_day or name != SILVER else on_days_of(known, typed)))
 
-        added = add(table, unknown)
-        table.compact()
+        added = add(lake[name], unknown)
+        lake[name].compact()
         return added
 
     added, set_aside = run_together(
         lake.spark,
-        lambda: add_to(lake[SILVER], lambda events: by_day(silver_rows(events, shape))),
-        lambda: add_to(lake[QUARANTINE], untimed_rows),
+        lambda: add_to(SILVER, lambda events: by_day(silver_rows(events, shape))),
+        lambda: add_to(QUARANTINE, untimed_rows),
     )
     log.info("Silver merged: %d events added, %d quarantined", added, set_aside)
     return added
 
 
-def merge_into_silver(events: DataFrame, lake: Lake, shape: Shape | None = None) -> int:
+def merge_into_silver(events: DataFrame, lake: Lake, shape: Shape | None = None, *, any_day: bool = False) -> int:
     """Add the events that Silver lacks, each under its own day, and return their number.
 
     Days without new events are not touched. Running the merge again, also after a stop, repeats nothing.
+    Copies of an event share its day, so only the days of `events` are searched for their ids. Set `any_day` for
+    events from elsewhere, where a known id may come back with another time.
     """
-    return _add_unknown(lake, shape, lambda table, unknown: table.append(unknown(events)))
+    return _add_unknown(lake, shape, lambda table, unknown: table.append(unknown(events)), any_day=any_day)
 
 
 def merge_new_exports(lake: Lake, shape: Shape | None = None) -> int:
@@ -112,6 +126,6 @@ def publish_silver(spark: SparkSession, bronze_path: str, catalog_path: str, ran
     If Bronze is the lake's own, `merge_new_exports` goes on from the exports that this build has covered.
     """
     lake, catalog = Lake(spark, lake_path), read_location(spark, catalog_path, schemas.CATALOG)
-    shape = enrichment(catalog, read_location(spark, ranges_path, schemas.IP_RANGES))
+    shape = enrichment(catalog, ranges_path, rules_in_force(lake))
     mark = Mark(BRONZE, lake[BRONZE].last_write()) if bronze_path == lake[BRONZE].path else None
     return build_silver(read_location(spark, bronze_path, schemas.BRONZE), lake, shape, mark)

@@ -3,27 +3,31 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartwake import schemas
 from cartwake.functions.time import DAY
-from cartwake.operators import sales
+from cartwake.operators import dimensions, sales
+from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.daily_files import once_by_day, take_census
 from cartwake.operators.events import timed_events
+from cartwake.operators.messages import staged_events
 from cartwake.plans import silver
 from cartwake.plans.checks import ReconciliationError
 from cartwake.plans.daily_revenue import DailyRevenue
 from cartwake.plans.export import export_staging
 from cartwake.plans.gold import publish_gold
 from cartwake.plans.raw_report import report_revenue_by_country
-from cartwake.queries import gold
-from cartwake.sources.datasets import input_path
+from cartwake.queries import gold, inputs
+from cartwake.sources.datasets import input_path, read_input
 from cartwake.sources.release import Release
 from cartwake.sources.table import Mark, Table
 from cartwake.streaming.ingest import STAGING, ingest_batch
-from tests.building import NEW_YEAR, bronze, frame, item, order, stopped_at, timed, topic
+from tests.building import NEW_YEAR, bronze, frame, item, message, order, stopped_at, timed, topic
 from tests.comparing import assert_matches_sql, bag, final_plan
 
 
@@ -56,7 +60,35 @@ def test_flood_of_copies_is_collapsed_before_it_reaches_one_task(spark):
 def test_silver_that_lost_an_event_is_not_published(spark, lake):
     with pytest.raises(ReconciliationError, match="Bronze has 2"):
         silver.build_silver(bronze(spark, [{}, {}]), lake, lambda events: events.where("event_id = 1"))
-    assert not lake["silver_events"].exists()
+    assert not lake["silver_events"].exists() and not lake["quarantined_events"].exists()
+
+
+def test_rebuild_reads_wide_columns_once_and_quarantines_events_as_they_were_stored(spark, lake, awkward_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(urls: pa.Array) -> pa.Array:
+        rows_read.add(len(urls))
+        return urls
+
+    events = read_input(spark, awkward_dir, "bronze_events")
+    watched = events.withColumn("current_url", F.arrow_udf(counted, "string")("current_url"))
+    with mock.patch.object(dimensions, "with_agent_attributes", wraps=with_agent_attributes) as classify:
+        silver.build_silver(watched, lake, inputs.enrichment(spark, awkward_dir))
+    assert rows_read.value == events.count()
+    assert max(bag(classify.call_args.args[0]).values()) == classify.call_count == 1
+    assert sorted(lake["quarantined_events"].read().collect()) == sorted(silver.untimed_rows(events).collect())
+    assert "_untimed" not in lake["silver_events"].read().columns
+
+
+def test_merge_of_ingested_events_opens_only_the_files_of_their_days(spark, lake):
+    def events(*days: int):
+        sent = [message(day, {"time_stamp": NEW_YEAR + day * DAY}, part) for day in days for part in range(3)]
+        return staged_events(frame(spark, sent, schemas.MESSAGES)).to(schemas.BRONZE)
+
+    silver.build_silver(events(0, 1, 2), lake)
+    for file in Path(lake["silver_events"].path).rglob("event_day=2024-01-0[13]/*.parquet"):
+        file.write_text("This damage is made up for the test: reading the file would fail.")
+    assert silver.merge_into_silver(events(1, 3), lake) == 3
 
 
 def test_silver_merge_touches_only_days_with_new_events_and_repeats_nothing(spark, lake):
