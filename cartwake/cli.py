@@ -1,10 +1,12 @@
 """The command line: one subcommand for each job. `python -m cartwake --help` lists them."""
 
+import inspect
 import logging
 import signal
 import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -12,33 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake import schemas
-from cartwake.plans import crawl, locate, silver, summaries
-from cartwake.plans.daily_revenue import DailyRevenue
+from cartwake.operators.customers import with_customer_metadata
+from cartwake.plans import crawl, customers, locate, refresh, rollouts, silver, summaries
+from cartwake.plans.agent_rules import rules_in_force
+from cartwake.plans.delivery import Target, deliver
 from cartwake.plans.export import export_staging
 from cartwake.plans.gold import publish_gold
 from cartwake.plans.raw_report import report_revenue_by_country
+from cartwake.plans.repair import repair_messages
 from cartwake.queries.registry import QUERIES
 from cartwake.session import build_session
 from cartwake.sources.datasets import read_input, read_location
 from cartwake.sources.files import Writes
 from cartwake.sources.lake import GOLD, LAYOUTS, Lake
 from cartwake.sources.release import Release
-from cartwake.sources.site import LiveSite, RecordedSite
+from cartwake.sources.site import LiveSite, RecordedSite, Site
 from cartwake.sources.text_files import read_lines
 from cartwake.sources.topic import KafkaTopic, stream_archive
-from cartwake.streaming import dedup, enrich, ingest, revenue, sessions, trending, view_to_order
+from cartwake.streaming import enrich, ingest, revenue, sessions, trending, view_to_order
 from cartwake.streaming.runner import run_until
 
 
 def _start_enrichment(messages: DataFrame, lake: Lake, interval: str | None) -> StreamingQuery:
-    read = partial(read_input, lake.spark, lake.root)
-    catalog = partial(read, "product_catalog")
-    return enrich.start_enrichment(messages, lake, interval, catalog=catalog, ranges=read("ip_ranges"))
+    catalog = partial(read_input, lake.spark, lake.root, "product_catalog")
+    places = locate.read_places(lake.spark, locate.edition_in_force(lake))
+    return enrich.start_enrichment(messages, lake, interval, catalog=catalog, places=places)
 
 
 STREAMS = {
     "ingest": ingest.start_ingestion,
-    "dedup": dedup.start_deduplication,
     "enrich": _start_enrichment,
     "revenue": revenue.start_daily_revenue,
     "sessions": sessions.start_sessions,
@@ -65,10 +69,13 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is told to stop."""
+    if args.deduplicate and args.job != "ingest":
+        raise SystemExit("--deduplicate applies only to the ingest job")
+    start = partial(ingest.start_ingestion, deduplicate=True) if args.deduplicate else STREAMS[args.job]
     stop = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    run_until(STREAMS[args.job](_messages(spark, args), Lake(spark, args.lake), args.every), stop)
+    run_until(start(_messages(spark, args), Lake(spark, args.lake), args.every), stop)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -83,22 +90,35 @@ def _load_catalog(spark: SparkSession, args: Namespace) -> None:
     print(f"{products} products")
 
 
+def _load_events(spark: SparkSession, args: Namespace) -> None:
+    """Start the lake's Bronze, and its staging, from existing events."""
+    bronze = read_location(spark, args.source, schemas.BRONZE)
+    staged = read_location(spark, args.staged, schemas.STAGED) if args.staged else bronze.limit(0)
+    ingest.seed_events(bronze, staged, Lake(spark, args.lake))
+
+
 def _load_ranges(spark: SparkSession, args: Namespace) -> None:
-    """Replace the lake's address ranges by those of a headerless CSV file."""
+    """Put the address ranges of a headerless CSV file into force, and restate the places in Silver and Gold."""
     lake = Lake(spark, args.lake)
-    if args.dual_stack:
-        locate.load_range_lines(read_lines(spark, args.source), lake).groupBy("is_valid").count().show()
-    else:
-        print(f"{locate.load_ranges(args.source, lake)} ranges")
+    lines = rollouts.roll_out_edition(read_lines(spark, args.ranges), lake, dual_stack=args.dual_stack)
+    valid, invalid = lines.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
+    print(f"{valid} ranges, {invalid} lines quarantined")
+
+
+def _load_agent_rules(spark: SparkSession, args: Namespace) -> None:
+    """Put a TOML file of rules for rare user agents into force, and restate the agents stored so far."""
+    print(f"{rollouts.roll_out_agent_rules(args.rules.read_text('utf-8'), Lake(spark, args.lake))} rules")
+
+
+def _site(spark: SparkSession, args: Namespace) -> Site:
+    if args.recording:
+        return RecordedSite(read_location(spark, args.recording, schemas.PAGE_RESPONSES))
+    return LiveSite(args.domain, args.concurrency)
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
     """Fill in the catalog's product names from the shop's pages."""
-    lake = Lake(spark, args.lake)
-    if args.recording:
-        site = RecordedSite(read_location(spark, args.recording, schemas.PAGE_RESPONSES))
-    else:
-        site = LiveSite(args.domain, args.concurrency)
+    lake, site = Lake(spark, args.lake), _site(spark, args)
     if args.retry_nameless:
         print(f"{crawl.retry_nameless(lake['product_catalog'], site).where('recovered').count()} names recovered")
     else:
@@ -107,14 +127,13 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def _locate(spark: SparkSession, args: Namespace) -> None:
-    """Locate every address of a text file, and print the folder that holds the resulting CSV."""
-    output = locate.export_locations(spark, args.ranges, args.addresses, args.output, dual_stack=args.dual_stack)
-    print(*output.folders())
+    """Locate every address of a text file, and write the results as CSV in place of earlier ones."""
+    locate.export_locations(spark, args.ranges, args.addresses, args.output, dual_stack=args.dual_stack)
 
 
-def _sources(lake: Lake, args: Namespace) -> list[str]:
-    given = {"bronze_events": args.bronze, "product_catalog": args.catalog, "ip_ranges": args.ranges}
-    return [location or lake.path(name) for name, location in given.items()]
+def _sources(lake: Lake, args: Namespace) -> tuple[str, str, str]:
+    bronze, catalog = args.bronze or lake.path("bronze_events"), args.catalog or lake.path("product_catalog")
+    return bronze, catalog, args.ranges or locate.edition_in_force(lake)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -125,16 +144,31 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild, reconcile and publish the dashboard tables."""
     lake = Lake(spark, args.lake)
-    publish_gold(spark, *_sources(lake, args), lake.path(GOLD)).orderBy("table_name").show(truncate=False)
+    summary = publish_gold(spark, *_sources(lake, args), lake.path(GOLD), rules_in_force(lake))
+    summary.orderBy("table_name").show(truncate=False)
+
+
+def _report(changes: refresh.Changes) -> None:
+    print(f"{changes.events} events added to Silver, {changes.revenue} rows of daily revenue changed")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring Silver and daily revenue up to date with the exports that are new in Bronze."""
+    """Bring Silver, the customer table and daily revenue up to date with the exports that are new in Bronze."""
+    _report(refresh.take_in_exports(Lake(spark, args.lake)))
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Ingest the topic, export it, crawl the pending products, and update Silver and Gold, all in one run."""
+    if args.ranges:
+        _load_ranges(spark, args)
+    _report(refresh.refresh_lake(_messages(spark, args), Lake(spark, args.lake), _site(spark, args)))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover the wrongly typed values of the partly parsed messages in Bronze, or in an archive."""
     lake = Lake(spark, args.lake)
-    read = partial(read_input, spark, lake.root)
-    events = silver.merge_new_exports(lake, silver.enrichment(read("product_catalog"), read("ip_ranges")))
-    days = DailyRevenue(lake["order_ledger"], lake["revenue_daily"]).apply_new_exports(lake["bronze_events"])
-    print(f"{events} events added to Silver, {days} rows of daily revenue changed")
+    messages = read_location(spark, args.archive, schemas.MESSAGES) if args.archive else lake["bronze_events"].read()
+    print(f"{repair_messages(messages.where('payload IS NOT NULL'), lake).count()} messages repaired")
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
@@ -151,26 +185,36 @@ def _raw_report(spark: SparkSession, args: Namespace) -> None:
     report_revenue_by_country(messages, ranges, Lake(spark, args.lake)).show()
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
-    writer = rows.write.format(args.format or "parquet").options(**dict(args.option))
-    if args.table:
-        writer.saveAsTable(args.table)
-    elif args.output or args.format:
-        writer.save(args.output)
-    else:
-        rows.show(truncate=60)
+def _target(args: Namespace) -> Target | None:
+    if args.output or args.table or args.format:
+        return Target(args.output, args.table, args.format or Target.file_format, dict(args.option))
+    return None
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder or a lake. Show its first rows, or save all through any Spark data source."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    query = QUERIES[args.name]
+    if args.cutoff:
+        if "cutoff" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} takes no cutoff")
+        query = partial(query, cutoff=args.cutoff)
+    if target := _target(args):
+        target.write(query(spark, args.data), "errorifexists")
+    else:
+        query(spark, args.data).show(truncate=60)
 
 
 def _unload(spark: SparkSession, args: Namespace) -> None:
-    """Show the first rows of a stored table, or copy all to a warehouse or any other Spark data source."""
+    """Show the first rows of a stored table, or add to a warehouse or any other Spark data source what it lacks."""
     lake = Lake(spark, args.lake)
     release, _, name = args.name.rpartition("/")
-    _deliver(Release(spark, lake.path(release)).read()[name] if release else lake[name].read(), args)
+    rows = Release(spark, lake.path(release)).read()[name] if release else lake[name].read()
+    if args.with_customers:
+        rows = with_customer_metadata(rows, lake[customers.CUSTOMERS].read())
+    if target := _target(args):
+        print(f"{deliver(rows, target)} rows delivered")
+    else:
+        rows.show(truncate=60)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -203,10 +247,17 @@ def _add_topic_arguments(stream: ArgumentParser) -> None:
     kafka.add_argument("--password-file", type=Path, help="a local file, so that no process list shows the password")
 
 
+def _add_site_arguments(command: ArgumentParser) -> None:
+    site = command.add_mutually_exclusive_group(required=True)
+    site.add_argument("--domain", action="append", help="a domain whose pages may be fetched; can be repeated")
+    site.add_argument("--recording", help="recorded responses to use instead of the network")
+    command.add_argument("--concurrency", type=int, default=LiveSite.concurrency)
+
+
 def _add_target_arguments(command: ArgumentParser) -> None:
     target = command.add_mutually_exclusive_group()
-    target.add_argument("--output", help="a new folder")
-    target.add_argument("--table", help="a new table in Spark's catalog")
+    target.add_argument("--output", help="a folder")
+    target.add_argument("--table", help="a table in Spark's catalog")
     command.add_argument("--format", help="a data source, such as csv, jdbc or a warehouse connector")
     command.add_argument("--option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
@@ -227,41 +278,51 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='the time between batches, such as "30 seconds"')
+    stream.add_argument("--deduplicate", action="store_true", help="ingest only the first copy of each payload")
     _add_topic_arguments(stream)
 
     command("export", _export)
     command("load-catalog", _load_catalog).add_argument("source", help="a Parquet path, or table:NAME")
+    event_loader = command("load-events", _load_events)
+    event_loader.add_argument("source", help="Bronze events: a Parquet path, or table:NAME")
+    event_loader.add_argument("--staged", metavar="LOCATION", help="events that still wait for their export")
     range_loader = command("load-ranges", _load_ranges)
-    range_loader.add_argument("source", help="the CSV file")
-    range_loader.add_argument("--dual-stack", action="store_true", help="load an edition with IPv6 into its own table")
+    range_loader.add_argument("ranges", help="the CSV file")
+    command("load-agent-rules", _load_agent_rules).add_argument("rules", type=Path, help="a local TOML file")
 
     crawler = command("crawl", _crawl)
-    site = crawler.add_mutually_exclusive_group(required=True)
-    site.add_argument("--domain", action="append", help="a domain whose pages may be fetched; can be repeated")
-    site.add_argument("--recording", help="recorded responses to use instead of the network")
-    crawler.add_argument("--concurrency", type=int, default=LiveSite.concurrency)
-    crawler.add_argument("--products-per-merge", type=int, help="save progress after this many products")
+    _add_site_arguments(crawler)
+    crawler.add_argument("--products-per-merge", type=int, help="save progress this often; live, 500 by default")
     crawler.add_argument("--retry-nameless", action="store_true", help="retry failed products, not pending ones")
 
     locator = command("locate", _locate, on_lake=False)
     for name in ("ranges", "addresses", "output"):
         locator.add_argument(name)
-    locator.add_argument("--dual-stack", action="store_true", help="the range file has IPv6 ranges")
+
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--ranges", help="a range file to put into force first")
+    _add_topic_arguments(catch_up)
+    _add_site_arguments(catch_up)
+    for reader in (range_loader, locator, catch_up):
+        reader.add_argument("--dual-stack", action="store_true", help="the range file has IPv6 ranges")
 
     for rebuild in (command("silver", _silver), command("gold", _gold)):
         for name in ("--bronze", "--catalog", "--ranges"):
             rebuild.add_argument(name, metavar="LOCATION", help="read this instead of the lake's own table")
     command("refresh", _refresh)
+    command("repair", _repair).add_argument("--archive", help="a Parquet file or folder of archived messages")
     command("summarize", _summarize)
     command("raw-report", _raw_report).add_argument("archive", help="a Parquet file or folder of archived messages")
 
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="a data folder, or a lake's root")
+    query.add_argument("--cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD", help="models learn from before it")
     _add_target_arguments(query)
 
     unloader = command("unload", _unload)
     unloader.add_argument("name", help="a table of the lake, such as user_agents or gold/sales_kpis")
+    unloader.add_argument("--with-customers", action="store_true", help="add the metadata of each row's customer")
     _add_target_arguments(unloader)
 
     command("status", _status)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwake.functions.repair import repair_payload
 from cartwake.operators.events import clean_events, typed_events
 from cartwake.schemas import EVENT, EVENT_FIELDS, MESSAGE_KEY, PAGE_OPTION_FIELDS, TEXT
 
@@ -76,11 +77,27 @@ def quarantine_records(untimed: DataFrame) -> DataFrame:
     return untimed.select(*MESSAGE_KEY, "payload", reason.alias("reason"))
 
 
+def repaired_messages(messages: DataFrame) -> DataFrame:
+    """The messages that parse only partly, as cleaned events with their `recovered_values` and `lost_values`."""
+    partial = parse_events(messages.select(*MESSAGE_KEY, "payload")).where("parse_status = 'partial'")
+    repair = repair_payload(payload_text()).alias("repair")
+    mended = partial.select(*MESSAGE_KEY, F.struct("payload", *EVENT_FIELDS).alias("sent"), repair)
+    # Writing JSON anew may respell a number, so text is taken from the message as it was sent.
+    fields = (F.col("sent")[field.name].alias(field.name) if field.dataType == TEXT else field.name for field in EVENT)
+    events = parse_events(mended.withColumn("payload", F.col("repair.text")))
+    counts = ("repair.recovered_values", "repair.lost_values")
+    return clean_events(events.select(*MESSAGE_KEY, "sent.payload", *counts, *fields))
+
+
+def sparse_json() -> Column:
+    """A cleaned event as `record_json`, without its null fields."""
+    return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "true"}).alias("record_json")
+
+
 def sparse_records(cleaned: DataFrame) -> DataFrame:
     """Each cleaned message as JSON without its null fields, and the number of fields left."""
     filled = " + ".join(f"int(`{name}` IS NOT NULL)" for name in EVENT_FIELDS)
-    record = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "true"})
-    return cleaned.select(*MESSAGE_KEY, record.alias("record_json"), F.expr(filled).alias("field_count"))
+    return cleaned.select(*MESSAGE_KEY, sparse_json(), F.expr(filled).alias("field_count"))
 
 
 def page_option_rows(cleaned: DataFrame) -> DataFrame:

@@ -28,14 +28,15 @@ class Measure(NamedTuple):
     value: Column | str
 
 
-def _in_cells(events: DataFrame) -> DataFrame:
+def in_cells(events: DataFrame) -> DataFrame:
+    """The events that have a device, each with the number of its half-hour `_cell`."""
     return events.where("device_id IS NOT NULL").withColumn("_cell", period_number("time_stamp", GAP))
 
 
 def _pieces(events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     # Spark sorts to aggregate a struct, and it sorts fastest if the first key is a number.
     return (
-        _in_cells(events)
+        in_cells(events)
         .groupBy("_cell", "device_id")
         .agg(
             F.min("time_stamp").alias("first_second"),
@@ -80,7 +81,7 @@ def visit_sessions(events: DataFrame) -> DataFrame:
     visit_of_cell = label_pieces(_pieces(events, {})).select("device_id", "_cell", "visit")
     once = once_per_event(events, "device_id", "time_stamp", "current_url", "product_id", is_order().alias("has_order"))
     return (
-        lookup_join(_in_cells(once), visit_of_cell, ["device_id", "_cell"])
+        lookup_join(in_cells(once), visit_of_cell, ["device_id", "_cell"])
         .groupBy(F.col("visit").alias("first_second"), "device_id")
         .agg(
             F.max("time_stamp").alias("last_second"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators import behaviour, click_rank, identity, sessions
+from cartwake.operators import behaviour, click_rank, identity, navigation, sessions
 from cartwake.queries import inputs
 from cartwake.queries.shared_sql import (
     LINES,
@@ -35,6 +35,25 @@ SELECT device_id, min(event_time) AS session_start, max(event_time) AS session_e
 FROM visits GROUP BY device_id, visit"""
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits begin, how they move between kinds of pages, how long each move takes, and where they end."""
+    return navigation.page_flow(inputs.events(spark, data_dir))
+
+
+PAGE_FLOW_SQL = f"""
+WITH {_VISITS},
+ordered AS (
+    SELECT *, lag(collection) OVER w AS came_from, time_stamp - lag(time_stamp) OVER w AS seconds,
+           lead(event_id) OVER w IS NULL AS is_last
+    FROM visits WINDOW w AS (PARTITION BY device_id, visit ORDER BY time_stamp, event_id))
+SELECT step_kind, from_collection, to_collection, count(*) AS steps, count(DISTINCT (device_id, visit)) AS sessions,
+       sum(seconds)::BIGINT AS total_seconds
+FROM (SELECT if(seconds IS NULL, 'entry', 'move') AS step_kind, came_from AS from_collection,
+             collection AS to_collection, seconds, device_id, visit FROM ordered
+      UNION ALL SELECT 'exit', collection, NULL, NULL, device_id, visit FROM ordered WHERE is_last)
+GROUP BY ALL"""
+
+
 def conversion_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visits end in an order, by device class, system and browser."""
     return sessions.conversion_by_platform(inputs.events(spark, data_dir))

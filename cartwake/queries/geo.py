@@ -6,45 +6,16 @@ from cartwake.operators import geo
 from cartwake.operators.address_files import listed_addresses, number_addresses, parse_range_lines
 from cartwake.plans.locate import load_range_lines
 from cartwake.queries import inputs
-from cartwake.queries.shared_sql import RANGES, located, numbered, stripped
+from cartwake.queries.shared_sql import RANGES, WIDE_RANGES, located, numbered, stripped
 from cartwake.sources.datasets import read_input, spread
 from cartwake.sources.lake import Lake
 
 _LISTED = f"listed AS (SELECT line_no, {stripped('line')} AS ip FROM ip_list WHERE ip <> '')"
 _SEEN = "seen AS (SELECT ip, count(DISTINCT event_id) AS events FROM bronze_events WHERE ip <> '' GROUP BY ip)"
 
-_CELL = '("(?:[^"]|"")*"|[^,"]*)'
-_COORDINATE = r"""CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-    AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"""
-_WIDE_RANGES = f"""
-cells AS (
-    SELECT line_no, CASE WHEN regexp_full_match(line, '{",".join([_CELL] * 8)}') THEN list_transform(
-        regexp_extract_all(line || ',', '{_CELL},', 1),
-        lambda c: nullif(if(c LIKE '"%', replace(c[2:-2], '""', '"'), c), '')) END AS any_cell
-    FROM ip_range_lines WHERE {stripped("line")} <> ''),
-checked AS (
-    SELECT line_no, coalesce(regexp_full_match(any_cell[1] || any_cell[2], '[0-9]+')
-                    AND try_cast(any_cell[1] AS UHUGEINT) <= try_cast(any_cell[2] AS UHUGEINT), false) AS is_valid,
-           if(is_valid, any_cell, NULL) AS cell
-    FROM cells),
-scanned AS (
-    SELECT line_no, is_valid,
-           lpad(lower(hex(cell[1]::UHUGEINT)), 32, '0') AS from_hex,
-           lpad(lower(hex(cell[2]::UHUGEINT)), 32, '0') AS to_hex,
-           cell[3] AS country_code, cell[4] AS country_name, cell[5] AS region_name, cell[6] AS city_name,
-           {_COORDINATE.format("cell[7]")} AS latitude, {_COORDINATE.format("cell[8]")} AS longitude
-    FROM checked),
-wide_ranges AS (
-    SELECT * FROM scanned WHERE is_valid
-    QUALIFY row_number() OVER (PARTITION BY from_hex ORDER BY to_hex, line_no) = 1)"""
-
-
-def _range_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "ip_range_lines"))
-
 
 def _wide_places(spark: SparkSession, data_dir: str) -> geo.RangeIndex:
-    return geo.RangeIndex.of_hex_ranges(parse_range_lines(_range_lines(spark, data_dir)))
+    return geo.RangeIndex.of_hex_ranges(parse_range_lines(spread(read_input(spark, data_dir, "ip_range_lines"))))
 
 
 def ip_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +40,10 @@ FROM ({numbered("listed")})"""
 
 def ip_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a range file with IPv6 bounds as a typed table, setting its bad lines aside."""
-    return load_range_lines(_range_lines(spark, data_dir), Lake.scratch(spark))
+    return load_range_lines(read_input(spark, data_dir, "ip_range_lines"), Lake.scratch(spark))
 
 
-IP_RANGE_SCAN_SQL = f"WITH {_WIDE_RANGES} SELECT * FROM scanned"
+IP_RANGE_SCAN_SQL = f"WITH {WIDE_RANGES} SELECT * FROM scanned"
 
 
 def ip_range_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +71,7 @@ def ip_geolocate_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IP_GEOLOCATE_DUAL_STACK_SQL = f"""
-WITH {_WIDE_RANGES}, {_LISTED}
+WITH {WIDE_RANGES}, {_LISTED}
 SELECT line_no, ip, ip_version, country, region, city, latitude, longitude FROM ({located("listed", "wide_ranges")})"""
 
 
@@ -111,7 +82,7 @@ def geo_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GEO_EDITION_CHANGES_SQL = f"""
-WITH {RANGES}, {_WIDE_RANGES}, {_SEEN}
+WITH {RANGES}, {WIDE_RANGES}, {_SEEN}
 SELECT o.country AS old_country, n.country AS new_country, count(*) AS addresses, sum(o.events)::BIGINT AS events,
        count(*) FILTER (o.country IS DISTINCT FROM n.country OR o.region IS DISTINCT FROM n.region
                         OR o.city IS DISTINCT FROM n.city) AS moved_addresses

@@ -6,13 +6,22 @@ from cartwake.operators.catalog import product_dim
 from cartwake.operators.events import timed_events
 from cartwake.operators.geo import RangeIndex
 from cartwake.operators.orders import cart_lines, latest_orders, order_lines
-from cartwake.sources.datasets import read_input, spread
+from cartwake.plans import silver
+from cartwake.plans.agent_rules import rules_in_force
+from cartwake.plans.locate import edition_in_force, read_places
+from cartwake.sources.datasets import input_path, read_input, spread
+from cartwake.sources.lake import Lake
+from cartwake.sources.topic import stream_archive
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "topic_messages"))
 
 
+def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_archive(spark, input_path(data_dir, "topic_messages"))
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_events(read_input(spark, data_dir, "bronze_events"))
 
@@ -26,7 +35,12 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def places(spark: SparkSession, data_dir: str) -> RangeIndex:
-    return RangeIndex.of_ranges(read_input(spark, data_dir, "ip_ranges"))
+    return read_places(spark, edition_in_force(Lake(spark, data_dir)))
+
+
+def enrichment(spark: SparkSession, data_dir: str) -> silver.Shape:
+    lake, catalog = Lake(spark, data_dir), read_input(spark, data_dir, "product_catalog")
+    return silver.enrichment(catalog, edition_in_force(lake), rules_in_force(lake))
 
 
 def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:

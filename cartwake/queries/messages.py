@@ -15,13 +15,11 @@ from cartwake.operators.messages import (
 )
 from cartwake.plans.export import export_staging
 from cartwake.queries import inputs
-from cartwake.queries.shared_sql import MESSAGES, PARSED, cleaned, mentions
+from cartwake.queries.shared_sql import EVENT_COLUMNS, MESSAGES, PARSED, RECORD_JSON, cleaned, mentions
 from cartwake.schemas import EVENT_FIELDS, MESSAGE_KEY, PAGE_OPTION_FIELDS, STAGED
 from cartwake.sources.datasets import read_input
 from cartwake.sources.lake import Lake
 
-_FIELDS = ", ".join(f'"{name}"' for name in EVENT_FIELDS)
-
 
 def _cleaned_field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     return cleaned_messages(inputs.messages(spark, data_dir).where(may_have(field)), [field])
@@ -32,7 +30,7 @@ def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_events(inputs.messages(spark, data_dir)).select(*MESSAGE_KEY, "parse_status", *EVENT_FIELDS)
 
 
-EVENT_PARSE_SQL = f"WITH {PARSED} SELECT msg_partition, msg_offset, parse_status, {_FIELDS} FROM parsed"
+EVENT_PARSE_SQL = f"WITH {PARSED} SELECT msg_partition, msg_offset, parse_status, {EVENT_COLUMNS} FROM parsed"
 
 
 def event_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +38,9 @@ def event_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_records(cleaned_messages(inputs.messages(spark, data_dir)))
 
 
-# In JSON text a quote inside a string is always escaped, so these patterns can only match real null members.
-EVENT_CLEAN_SQL = rf"""
-WITH {MESSAGES},
-dense AS (SELECT msg_partition, msg_offset, to_json(struct_pack({_FIELDS}))::VARCHAR AS text FROM messages)
-SELECT msg_partition, msg_offset,
-       regexp_replace(regexp_replace(text, ',"[\w ]+":null', '', 'g'), '[{{]"[\w ]+":null,?', '{{', 'g') AS record_json,
-       len(json_keys(record_json))::INTEGER AS field_count
-FROM dense"""
+EVENT_CLEAN_SQL = f"""
+WITH {MESSAGES}
+SELECT msg_partition, msg_offset, {RECORD_JSON}, len(json_keys(record_json))::INTEGER AS field_count FROM messages"""
 
 
 def option_prune(spark: SparkSession, data_dir: str) -> DataFrame:

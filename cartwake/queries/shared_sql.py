@@ -114,13 +114,20 @@ def silver(source: str) -> str:
     """A query for the distinct timed events of `source`, cleaned and typed."""
     return f"""
         SELECT DISTINCT ON (event_id) * REPLACE ({integer("product_id")} AS product_id),
-               make_timestamp(time_stamp * 1000000) AS event_time,
+               product_id AS product_id_text, make_timestamp(time_stamp * 1000000) AS event_time,
                coalesce(user_id_db, email_address, device_id) AS customer
         FROM ({cleaned(source)}) WHERE time_stamp BETWEEN 1 AND 2147483647"""
 
 
 SILVER = f"silver AS ({silver('bronze_events')})"
 
+EVENT_COLUMNS = ", ".join(f'"{field.name}"' for field in EVENT)
+
+# In JSON text a quote inside a string is always escaped, so these patterns can only match real null members.
+RECORD_JSON = rf"""regexp_replace(
+    regexp_replace(to_json(struct_pack({EVENT_COLUMNS}))::VARCHAR, ',"[\w ]+":null', '', 'g'),
+    '[{{]"[\w ]+":null,?', '{{', 'g') AS record_json"""
+
 
 def price(text: str) -> str:
     """An expression for a price text as a decimal."""
@@ -157,6 +164,17 @@ products AS (
     FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id)"""
 
 
+def customers(source: str) -> str:
+    """A query for the customers of the typed events in `source`, whose order lines are `lines`."""
+    return f"""
+        SELECT customer, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS events,
+               count(DISTINCT device_id) AS devices,
+               last(email_address ORDER BY time_stamp, event_id) FILTER (email_address IS NOT NULL) AS email_address,
+               last(store_id ORDER BY time_stamp, event_id) FILTER (store_id IS NOT NULL) AS store_id,
+               (SELECT count(DISTINCT order_key) FROM lines WHERE lines.customer = {source}.customer) AS orders
+        FROM {source} WHERE customer IS NOT NULL GROUP BY customer"""
+
+
 def mentions(source: str, keys: str) -> str:
     """A query for the products that the cleaned events of `source` mention."""
     return f"""
@@ -210,6 +228,31 @@ best_ranges AS (
         ORDER BY ip_to, country_code, country_name, region_name, city_name, latitude, longitude) = 1),
 ranges AS (SELECT printf('%032x', ip_from) AS from_hex, printf('%032x', ip_to) AS to_hex, * FROM best_ranges)"""
 
+_CELL = '("(?:[^"]|"")*"|[^,"]*)'
+_COORDINATE = r"""CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"""
+WIDE_RANGES = f"""
+cells AS (
+    SELECT line_no, CASE WHEN regexp_full_match(line, '{",".join([_CELL] * 8)}') THEN list_transform(
+        regexp_extract_all(line || ',', '{_CELL},', 1),
+        lambda c: nullif(if(c LIKE '"%', replace(c[2:-2], '""', '"'), c), '')) END AS any_cell
+    FROM ip_range_lines WHERE {stripped("line")} <> ''),
+checked AS (
+    SELECT line_no, coalesce(regexp_full_match(any_cell[1] || any_cell[2], '[0-9]+')
+                    AND try_cast(any_cell[1] AS UHUGEINT) <= try_cast(any_cell[2] AS UHUGEINT), false) AS is_valid,
+           if(is_valid, any_cell, NULL) AS cell
+    FROM cells),
+scanned AS (
+    SELECT line_no, is_valid,
+           lpad(lower(hex(cell[1]::UHUGEINT)), 32, '0') AS from_hex,
+           lpad(lower(hex(cell[2]::UHUGEINT)), 32, '0') AS to_hex,
+           cell[3] AS country_code, cell[4] AS country_name, cell[5] AS region_name, cell[6] AS city_name,
+           {_COORDINATE.format("cell[7]")} AS latitude, {_COORDINATE.format("cell[8]")} AS longitude
+    FROM checked),
+wide_ranges AS (
+    SELECT * FROM scanned WHERE is_valid
+    QUALIFY row_number() OVER (PARTITION BY from_hex ORDER BY to_hex, line_no) = 1)"""
+
 
 def located(source: str, ranges: str = "ranges") -> str:
     """A query for the rows of `source` with the place of their `ip`."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cartwake.functions.money import parse_price
-from cartwake.operators import audits, dimensions
+from cartwake.operators import audits, customers
 from cartwake.operators.geo import LOCATION
-from cartwake.plans.silver import Shape, build_silver, enrichment, merge_into_silver, silver_rows, untimed_rows
-from cartwake.queries import inputs
+from cartwake.plans.silver import build_silver, merge_into_silver, picked, silver_rows, untimed_rows
+from cartwake.queries import inputs, shared_sql
 from cartwake.queries.shared_sql import LINES, PRODUCTS, RANGES, SILVER, classified, located, price, silver
 from cartwake.schemas import EVENT
 from cartwake.sources.datasets import read_input
@@ -18,11 +18,7 @@ from cartwake.sources.lake import Lake
 def _core_columns(events: DataFrame) -> DataFrame:
     when = ("event_time", "event_day", "local_clock")
     who = ("store_id", "device_id", "customer")
-    return events.select("event_id", *when, "collection", *who, "product_id", "order_id", "cart_items")
-
-
-def _enrichment(spark: SparkSession, data_dir: str) -> Shape:
-    return enrichment(read_input(spark, data_dir, "product_catalog"), read_input(spark, data_dir, "ip_ranges"))
+    return picked(events, "event_id", *when, "collection", *who, "product_id", "order_id", "cart_items")
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +40,12 @@ FROM silver"""
 
 def silver_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver table by day: events with their product's name, their agent's attributes and their place."""
-    enrich = _enrichment(spark, data_dir)
+    enrich = inputs.enrichment(spark, data_dir)
     event = ("event_id", "event_time", "event_day", "store_id", "customer", "product_id", "product_name")
     agent = ("user_agent_id", "browser_family", "os_family", "device_class")
     lake = Lake.scratch(spark)
     bronze = read_input(spark, data_dir, "bronze_events")
-    build_silver(bronze, lake, lambda events: enrich(events).select(*event, *agent, *LOCATION))
+    build_silver(bronze, lake, lambda events: picked(enrich(events), *event, *agent, *LOCATION))
     return lake["silver_events"].read()
 
 
@@ -62,7 +58,7 @@ FROM ({classified("placed")}) LEFT JOIN products USING (product_id)"""
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events find a product name, a browser and a country each day. A drop shows a lookup going stale."""
-    return audits.enrichment_coverage(_enrichment(spark, data_dir)(inputs.events(spark, data_dir)))
+    return audits.enrichment_coverage(inputs.enrichment(spark, data_dir)(inputs.events(spark, data_dir)))
 
 
 ENRICHMENT_COVERAGE_SQL = f"""
@@ -80,7 +76,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     build_silver(read_input(spark, data_dir, "bronze_events"), lake, _core_columns)
     before = lake["silver_events"].read().groupBy("event_day").agg(F.count("*").alias("events_before"))
-    merge_into_silver(read_input(spark, data_dir, "staged_events"), lake, _core_columns)
+    merge_into_silver(read_input(spark, data_dir, "staged_events"), lake, _core_columns, any_day=True)
     figures = (F.count("*").alias("events_after"), F.count_distinct("device_id").alias("devices_after"))
     after = lake["silver_events"].read().groupBy("event_day").agg(*figures)
     added = "events_after - events_before AS events_added"
@@ -140,17 +136,10 @@ GROUP BY store_id"""
 
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with their activity and their latest contact details."""
-    return dimensions.customer_dim(inputs.events(spark, data_dir))
+    return customers.customer_dim(inputs.events(spark, data_dir))
 
 
-CUSTOMER_DIM_SQL = f"""
-WITH {LINES}
-SELECT customer, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS events,
-       count(DISTINCT device_id) AS devices,
-       last(email_address ORDER BY time_stamp, event_id) FILTER (email_address IS NOT NULL) AS email_address,
-       last(store_id ORDER BY time_stamp, event_id) FILTER (store_id IS NOT NULL) AS store_id,
-       (SELECT count(DISTINCT order_key) FROM lines WHERE lines.customer = silver.customer) AS orders
-FROM silver WHERE customer IS NOT NULL GROUP BY customer"""
+CUSTOMER_DIM_SQL = f"WITH {LINES} {shared_sql.customers('silver')}"
 
 
 def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators.geo import PLACE
+from cartwake.queries import inputs
 from cartwake.queries.shared_sql import (
     AGENT_RECORD,
     MESSAGE_LINES,
@@ -16,20 +17,15 @@ from cartwake.queries.shared_sql import (
     mentions,
 )
 from cartwake.schemas import MESSAGE_KEY
-from cartwake.sources.datasets import input_path, read_input
+from cartwake.sources.datasets import read_input
 from cartwake.sources.lake import Lake
-from cartwake.sources.topic import stream_archive
-from cartwake.streaming import dedup, enrich, ingest, revenue, sessions, trending, view_to_order
-
-
-def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_archive(spark, input_path(data_dir, "topic_messages"))
+from cartwake.streaming import enrich, ingest, revenue, sessions, trending, view_to_order
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every message of the topic as a parsed and cleaned event."""
     lake = Lake.scratch(spark)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.STAGING]).awaitTermination()
+    ingest.start_ingestion(inputs.topic(spark, data_dir), lake, outputs=[ingest.STAGING]).awaitTermination()
     fields = ("parse_status", "collection", "store_id", "device_id", "time_stamp")
     return lake[ingest.STAGING].read().select(*MESSAGE_KEY, *fields, "cart_items")
 
@@ -44,7 +40,7 @@ FROM messages"""
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed staging, the catalog and the user-agent table from one pass, and count what each holds per partition."""
     lake = Lake.scratch(spark)
-    ingest.start_ingestion(_topic(spark, data_dir), lake).awaitTermination()
+    ingest.start_ingestion(inputs.topic(spark, data_dir), lake).awaitTermination()
     return ingest.ingestion_summary(lake)
 
 
@@ -60,7 +56,7 @@ FROM messages GROUP BY msg_partition"""
 def stream_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the user-agent table with an id and twelve attributes for every message that has an agent."""
     lake = Lake.scratch(spark)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.USER_AGENTS]).awaitTermination()
+    ingest.start_ingestion(inputs.topic(spark, data_dir), lake, outputs=[ingest.USER_AGENTS]).awaitTermination()
     return lake[ingest.USER_AGENTS].read()
 
 
@@ -73,7 +69,7 @@ def stream_product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover products in the topic, and upsert them into the catalog as waiting to be crawled."""
     lake = Lake.scratch(spark)
     ingest.seed_catalog(read_input(spark, data_dir, "product_catalog"), lake)
-    ingest.start_ingestion(_topic(spark, data_dir), lake, outputs=[ingest.CATALOG]).awaitTermination()
+    ingest.start_ingestion(inputs.topic(spark, data_dir), lake, outputs=[ingest.CATALOG]).awaitTermination()
     return lake[ingest.CATALOG].read().drop("last_mention")
 
 
@@ -90,19 +86,19 @@ FROM products FULL JOIN latest USING (product_id)"""
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each payload that the tracker sent, however far apart the copies arrive."""
     lake = Lake.scratch(spark)
-    dedup.start_deduplication(_topic(spark, data_dir), lake).awaitTermination()
-    kept = spark.read.parquet(lake.path(dedup.UNIQUE_MESSAGES))
-    return kept.select("payload_sha256", *MESSAGE_KEY, "collection", "device_id", "time_stamp")
+    messages = inputs.topic(spark, data_dir)
+    ingest.start_ingestion(messages, lake, outputs=[ingest.STAGING], deduplicate=True).awaitTermination()
+    return lake[ingest.STAGING].read().select("payload_sha256", *MESSAGE_KEY, "collection", "device_id", "time_stamp")
 
 
 def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich events on arrival with product name, agent attributes and place, for a live Silver table."""
     lake = Lake.scratch(spark)
     enrich.start_enrichment(
-        _topic(spark, data_dir),
+        inputs.topic(spark, data_dir),
         lake,
         catalog=lambda: read_input(spark, data_dir, "product_catalog"),
-        ranges=read_input(spark, data_dir, "ip_ranges"),
+        places=inputs.places(spark, data_dir),
         fields=enrich.ENRICHED_FIELDS,
     ).awaitTermination()
     added = ("product_name", "browser_family", "device_class", *PLACE)
@@ -119,7 +115,7 @@ FROM ({classified("placed")}) LEFT JOIN products USING (product_id)"""
 def stream_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current from the topic, retracting orders that are restated later."""
     lake = Lake.scratch(spark)
-    revenue.start_daily_revenue(_topic(spark, data_dir), lake).awaitTermination()
+    revenue.start_daily_revenue(inputs.topic(spark, data_dir), lake).awaitTermination()
     return lake["live_revenue_daily"].read()
 
 
@@ -130,7 +126,7 @@ WITH {MESSAGE_LINES} SELECT order_day, currency, {ORDERS_AND_REVENUE} FROM lines
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build visits per device from the topic, extending and joining them as late events arrive."""
     lake = Lake.scratch(spark)
-    sessions.start_sessions(_topic(spark, data_dir), lake).awaitTermination()
+    sessions.start_sessions(inputs.topic(spark, data_dir), lake).awaitTermination()
     return sessions.read_sessions(lake)
 
 
@@ -144,7 +140,7 @@ FROM ({in_visits("timed")}) GROUP BY device_id, visit"""
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most viewed products of every sliding hour up to date."""
     lake = Lake.scratch(spark)
-    trending.start_trending(_topic(spark, data_dir), lake).awaitTermination()
+    trending.start_trending(inputs.topic(spark, data_dir), lake).awaitTermination()
     return trending.read_trending(lake)
 
 
@@ -162,7 +158,7 @@ FROM counts QUALIFY view_rank <= 10"""
 def stream_view_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each order message with its device's views of the ordered products in the hour before."""
     lake = Lake.scratch(spark)
-    view_to_order.start_view_matching(_topic(spark, data_dir), lake).awaitTermination()
+    view_to_order.start_view_matching(inputs.topic(spark, data_dir), lake).awaitTermination()
     return lake["views_before_orders"].read()
 
 

@@ -1,13 +1,20 @@
 """The command line, from an archived topic to the dashboard tables of one lake."""
 
 import csv
+import json
+from ipaddress import ip_address
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
+from cartwake import schemas
 from cartwake.cli import build_parser
+from cartwake.operators.agents import ATTRIBUTES, FLAGS
 from cartwake.queries import gold, streams
 from cartwake.sources.datasets import input_path
 from cartwake.sources.release import Release
+from tests.building import NEW_YEAR, arrow_table, item, message, order
 from tests.comparing import assert_matches_sql, bag, input_rows
 
 
@@ -65,3 +72,76 @@ def test_commands_lead_from_the_topic_to_the_dashboards(spark, run, lake, awkwar
 def test_crawling_the_live_site_needs_its_domains(run, lake):
     with pytest.raises(SystemExit):
         run("crawl", "--lake", lake.root)
+
+
+@pytest.fixture
+def send(tmp_path):
+    """Adds messages to an archive, and returns the arguments that name it."""
+    archive, offsets = tmp_path / "archive", count()
+    archive.mkdir()
+
+    def add(*events: dict) -> tuple:
+        sent = [message(next(offsets), {"time_stamp": NEW_YEAR, **event}) for event in events]
+        pq.write_table(arrow_table(sent, schemas.MESSAGES), archive / f"{next(offsets)}.parquet")
+        return "--archive", archive
+
+    return add
+
+
+@pytest.fixture
+def file(tmp_path):
+    def write(name: str, text: str):
+        (tmp_path / name).write_text(text)
+        return tmp_path / name
+
+    return write
+
+
+def test_new_ranges_and_agent_rules_reach_old_and_new_events(spark, run, lake, send, file, empty_dir):
+    on_lake, site = ("--lake", lake.root), ("--recording", input_path(empty_dir, "page_responses"))
+    visitor = {"ip": "2001:db8::7", "user_agent": "Gizmo/4.2 Chrome/1", "device_id": "d"}
+
+    def in_gold(table: str, column: str):
+        return bag(Release(spark, lake.path("gold")).read()[table].select(column, "orders"))
+
+    narrow = file("narrow.csv", "1,9,AA,Aland,-,-,1,2")
+    run("catch-up", *on_lake, *site, *send(order(1, item(), **visitor)), "--ranges", narrow)
+    assert in_gold("revenue_by_country", "country") == bag([(None, 1)])
+
+    first = int(ip_address("2001:db8::"))
+    wide = file("wide.csv", f"{first},{first + 9},SX,Sixland,-,-,1,2\nnonsense")
+    assert run("load-ranges", *on_lake, wide, "--dual-stack") == "1 ranges, 1 lines quarantined\n"
+    assert in_gold("revenue_by_country", "country") == bag([("Sixland", 1)])
+
+    values = {name: name in FLAGS or f"own {name}" for name in ATTRIBUTES} | {"browser_version": "{version}"}
+    rule = "\n".join(f"{name} = {json.dumps(value)}" for name, value in values.items())
+    run("load-agent-rules", *on_lake, file("rules.toml", f'[[rule]]\ntoken = "Gizmo/"\n{rule}'))
+    archive = send(order(2, item(), **visitor))
+    run("catch-up", *on_lake, *site, *archive)
+    run("stream", "enrich", *on_lake, *archive)
+    run("gold", *on_lake)
+
+    attributes = tuple((values | {"browser_version": "4.2"}).values())
+    for name in ("user_agents", "silver_events", "live_silver_events"):
+        assert bag(lake[name].read().select(*ATTRIBUTES)) == bag([attributes] * 2)
+    assert bag(lake["live_silver_events"].read().select("country")) == bag([("Sixland",)] * 2)
+    assert in_gold("revenue_by_country", "country") == bag([("Sixland", 2)])
+    assert in_gold("sales_by_device", "device_class") == bag([("bot", 2)])
+    assert bag(lake["customers"].read().select("customer", "events", "orders")) == bag([("d", 2, 2)])
+
+
+def test_repeated_payload_reaches_bronze_and_the_warehouse_once(spark, run, lake, send, tmp_path):
+    on_lake, target = ("--lake", lake.root), tmp_path / "warehouse"
+    for devices, new in (("aab", 2), ("bc", 1), ("a", 0)):
+        run("stream", "ingest", *on_lake, "--deduplicate", *send(*({"device_id": device} for device in devices)))
+        run("export", *on_lake)
+        assert run("unload", *on_lake, "bronze_events", "--output", target) == f"{new} rows delivered\n"
+    delivered = spark.read.parquet(str(target)).select("device_id", "delivery_no")
+    assert bag(delivered) == bag([("a", 1), ("b", 1), ("c", 2)])
+
+
+def test_models_take_a_cutoff_and_warn_if_nothing_lies_before_it(run, awkward_dir, caplog):
+    run("query", "purchase_propensity", "--data", awkward_dir, "--cutoff", "1970-01-01")
+    assert "no history before 1970-01-01" in caplog.text
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        run("query", "sales_kpis", "--data", awkward_dir, "--cutoff", "2024-01-01")
