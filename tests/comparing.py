@@ -21,11 +21,11 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(input_path(data_dir, name)).to_pylist()
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = INPUTS) -> pa.Table:
     """Run a statement in an in-memory DuckDB that has a view for each input table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{input_path(data_dir, name)}'")
         return connection.sql(statement).to_arrow_table()
 
@@ -87,10 +87,12 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, statement: str, data_dir: str, tables: Iterable[str] = INPUTS
+) -> None:
     """The same columns and the same rows, in any order."""
     result = result.toArrow() if isinstance(result, DataFrame) else result
-    expected = run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir, tables)
     assert result.column_names == expected.column_names
     actual_rows, expected_rows = _sorted_rows(result), _sorted_rows(expected)
     for actual, wanted in zip(actual_rows, expected_rows, strict=False):
