@@ -5,6 +5,8 @@ The tables are `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_
 a fold of the documents out and mark it, so that their accuracy can be measured on it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ from cartwake.sources.datasets import input_path, spread
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+# For the DuckDB statements that the tests compare with: the links and the component of each `a` in `links`.
+_LINKED = """
+reach(a, b) AS (FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+linked AS (
+    SELECT a, (SELECT count(*) FROM links WHERE links.a = reach.a) AS n_links, min(b) AS least FROM reach GROUP BY a)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
@@ -47,6 +55,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                                      '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct(list_transform(range(greatest(len(words) - 4, sign(len(words)))),
+                                                lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
+    FROM split),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM held x JOIN held y USING (shingle) WHERE x.doc_id <> y.doc_id
+    GROUP BY x.doc_id, y.doc_id, x.size, y.size HAVING 4 * count(*) >= 3 * (x.size + y.size - count(*))),{_LINKED}
+SELECT doc_id, len(shingles) AS n_shingles, least(doc_id, least) AS component_id, coalesce(n_links, 0) AS n_links
+FROM sets LEFT JOIN linked ON a = doc_id"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others found with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -58,6 +84,18 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+NEAR_DUPLICATE_VECTORS_SQL = f"""
+WITH RECURSIVE
+usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(v, lambda x: isfinite(x))) = len(v) AND len(list_filter(v, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id <> y.vec_id
+    WHERE list_cosine_similarity(x.v, y.v) >= 0.9),{_LINKED}
+SELECT vec_id, coalesce(n_links, 0) AS n_links, least(vec_id, least) AS component_id, vec_id = component_id AS kept
+FROM embeddings LEFT JOIN linked ON a = vec_id"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language that each document's text compresses best in. A quarter is `held_out`."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)

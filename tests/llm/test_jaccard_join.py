@@ -12,7 +12,7 @@ from cartwake.llm import jaccard_join, queries
 from cartwake.llm.arrays import Ragged
 from cartwake.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from cartwake.llm.prefix_tree import PrefixTree
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -101,3 +101,8 @@ def test_sample_documents_match_brute_force(spark, samples):
     texts = dict(sample_table(f"{samples}/sf0.001", "documents")[["doc_id", "text"]].itertuples(index=False))
     found = queries.near_duplicate_documents(spark, f"{samples}/sf0.001")
     assert bag(found.select(*RESULT)) == bag(brute_force(texts))
+
+
+def test_query_equals_its_statement(spark, sample_dir):
+    found = queries.near_duplicate_documents(spark, sample_dir)
+    assert_matches_sql(found, queries.NEAR_DUPLICATE_DOCUMENTS_SQL, sample_dir, ["documents"])

@@ -11,7 +11,7 @@ from cartwake.llm.kmeans_tree import KMeansTree
 from cartwake.llm.neighbours import build_index, calibrate, nearest_neighbours
 from cartwake.llm.vectors import read_vectors
 from tests.building import frame
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpora import EMBEDDINGS, least_reachable, sample_table, with_clashing_columns
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -122,8 +122,6 @@ def test_no_vectors_give_no_rows(spark):
     assert similar_vectors(frame(spark, [], EMBEDDINGS)).isEmpty()
 
 
-def test_sample_vectors_have_their_true_numbers_of_links(spark, sample_dir):
-    vectors = np.stack(sample_table(sample_dir, "embeddings").sort_values("vec_id").embedding).astype(np.float64)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    expected = enumerate((units @ units.T >= 0.9).sum(axis=1) - 1)
-    assert bag(queries.near_duplicate_vectors(spark, sample_dir).select("vec_id", "n_links")) == bag(expected)
+def test_near_duplicate_query_equals_its_statement(spark, sample_dir):
+    found = queries.near_duplicate_vectors(spark, sample_dir)
+    assert_matches_sql(found, queries.NEAR_DUPLICATE_VECTORS_SQL, sample_dir, ["embeddings"])
