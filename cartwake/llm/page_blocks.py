@@ -189,8 +189,10 @@ class _Cutter:
 def _add_page_features(blocks: list[Block]) -> None:
     """Relate the blocks to the *core*, the element that directly holds the most text outside the furniture."""
     candidates = [block for block in blocks if not block.features & (BIT["furniture"] | BIT["nested_article"])]
-    for marked in (BIT["article"], BIT["content"]):
-        if inside := [block for block in candidates if block.features & marked]:
+    # A class name alone is believed only if a fair share of the text stands under it.
+    for marked, least_share in ((BIT["article"], 0), (BIT["main"], 0), (BIT["content"], 0.15)):
+        inside = [block for block in candidates if block.features & marked]
+        if inside and _unlinked_characters(inside) >= least_share * _unlinked_characters(candidates):
             candidates = inside
             for block in blocks:
                 block.features |= BIT["outside_marked_content"] * (not block.features & marked)
@@ -211,6 +213,10 @@ def _add_page_features(blocks: list[Block]) -> None:
             titles[-1].features |= BIT["title_before_core"]
 
 
+def _unlinked_characters(blocks: list[Block]) -> int:
+    return sum(block.unlinked_characters for block in blocks)
+
+
 def _container(element: _Element) -> _Element:
     """The element that a block counts for: the parent of a paragraph, or of one unmarked run of text."""
     if element.parent is None:

@@ -27,6 +27,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
     "classes": f'<div id=top>{LINKS}</div><div class="post-body">{BODY}</div><div class="sideBar"><p>{OTHER}</div>',
     "bare": f"<div>{LINKS}</div><div>{BODY}</div><div>© 2020 Example {LINKS}</div>",
+    "misleading": f'<div><div class="post-date"><a href="/">May</a></div></div><div class="text">{BODY}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
     "comments": f'<main><article>{BODY}<div id="comments"><article><p>{OTHER * 9}</article></div></article></main>',
     "modifier": f'<body class="sidebar"><div class="page has-sidebar"><article>{BODY}</article><p>{OTHER}</p></div>',
