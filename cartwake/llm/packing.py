@@ -41,7 +41,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 
     The first `piece` of a document is the short one. A piece has `doc_id`, its `start` among the document's ids,
     its `length`, and its `ids` as little-endian 32-bit numbers. A null text is empty and so has just the end.
-    Rows with null or repeated ids are cut like any other.
+    Rows with null or repeated ids are cut like any other, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +119,16 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 
     The pieces of a sequence lie without gaps from 0, and their `length` adds up to at most `capacity`. A length
     that is null or not from 1 to `capacity` fits nowhere, and gets nulls. Repeated rows are each placed, and
-    columns of the two new names are replaced.
+    columns of the two new names are replaced. An empty table stays empty.
     """
     size = F.when(F.col("length").between(1, capacity), F.col("length")).cast("int").alias("size")
     numbered = stored(pieces.select(F.struct("*").alias("piece"), size, F.monotonically_increasing_id().alias("row")))
-    short = numbered.where(F.col("size") < capacity).select("row", "size")
-    placed = numbered.join(_search_places(short, short.count(), capacity, search), "row", "left")
+    short = numbered.where(F.col("size") < capacity)
+    searched = short.join(_search_places(short.select("row", "size"), short.count(), capacity, search), "row")
     is_full = F.col("size") == capacity
-    piece = F.col("piece").withField("sequence_id", F.when(is_full, F.col("row")).otherwise(F.col("sequence_id")))
-    piece = piece.withField("offset", F.when(is_full, 0).otherwise(F.col("offset")))
+    alone = {"sequence_id": F.when(is_full, F.col("row")), "offset": F.when(is_full, 0)}
+    placed = searched.unionByName(numbered.where(is_full | F.isnull("size")).withColumns(alone))
+    piece = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(piece.alias("piece")).select("piece.*")
 
 

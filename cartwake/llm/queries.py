@@ -117,15 +117,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
-def packed_digests(documents: DataFrame) -> DataFrame:
-    """The place of every piece of the `documents`. A checksum stands for a piece's ids, which then need no shuffle."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of `documents` for sequences of `SEQUENCE_TOKENS`, each with the CRC-32 of its ids."""
     pieces = cut_pieces(spread(documents), Vocabulary.load(), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packed_digests(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 1,024 tokens. A checksum stands for its ids."""
+    return pack(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

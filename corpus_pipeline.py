@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.llm.jaccard_join import drop_near_duplicates
 from cartwake.llm.mixing import Targets, fit_domains, fit_mixture, resample
+from cartwake.llm.packing import pack
 from cartwake.llm.quality import drop_low_quality, fit_quality
-from cartwake.llm.queries import packed_digests, read_table
+from cartwake.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_table
 from cartwake.llm.toxicity import drop_toxic, fit_toxicity
 from cartwake.session import stored
 from cartwake.sources.datasets import spread
@@ -40,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document gets its place in a sequence. A null text is packed as an empty one."""
-    return packed_digests(docs)
+    """Every piece of every document, with its token `ids` and its place in a sequence. A null text is empty."""
+    packed = pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

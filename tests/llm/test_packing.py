@@ -83,7 +83,7 @@ def test_repeated_rows_are_each_placed_and_impossible_lengths_are_not(spark):
 
 
 def test_no_rows_give_none(spark):
-    assert queries.packed_digests(documents(spark, [])).isEmpty()
+    assert pack(queries.checksummed_pieces(documents(spark, [])), 1024).isEmpty()
 
 
 def test_sample_documents_are_packed_close_to_the_lower_bound(spark, sample_dir):

@@ -41,13 +41,17 @@ def test_each_filter_removes_its_own_cases_and_no_clean_document(results):
     assert ids(results["near_duplicates"]) == sorted(CLEAN)
 
 
-def test_mixing_thins_the_large_groups_most_and_repeats_nothing(results):
+def test_mixing_thins_the_large_groups_most_and_repeats_nothing(spark, results):
+    # The budget is in words, nearly all of which the longest odd text has.
+    ordinary = results["near_duplicates"].where("doc_id < 2000")
+    mixed = stored(corpus_pipeline.mix_sources(spark, ordinary, ""))
+
     def kept(condition: str) -> float:
-        return results["mixing"].where(condition).count() / results["near_duplicates"].where(condition).count()
+        return mixed.where(condition).count() / ordinary.where(condition).count()
 
     assert kept("true") == pytest.approx(corpus_pipeline.MIXTURE.budget, abs=0.1)
     assert kept("lang = 'aa' AND source = 'big'") < kept("lang = 'bb'")
-    assert len(set(ids(results["mixing"]))) == len(ids(results["mixing"]))
+    assert len(set(ids(mixed))) == len(ids(mixed))
 
 
 def test_every_mixed_document_is_packed(results):
