@@ -1,6 +1,7 @@
 """Preparing text for language-model training: filters, near-duplicate joins, vector search, mixing and packing.
 
-Nothing else in the library depends on this subpackage.
+Every operator reads whole texts of any length, ignores the columns that it doesn't name, and gives no rows for a
+table without rows. Nothing else in the library depends on this subpackage.
 """
 
 import sys

@@ -76,7 +76,8 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, block_vectors
     Two vectors link if their cosine in double precision is at least `threshold`, and equal ones always do.
     `n_links` counts a vector's direct links, `component_id` is the least id that links lead to, and that one
     is `kept`. A vector that `read_vectors` finds unusable links with nothing, and that function also says what
-    becomes of null and repeated ids. A tile holds two blocks of about `block_vectors`.
+    becomes of null and repeated ids. Other columns are ignored, and an empty table gives no rows.
+    A tile holds two blocks of about `block_vectors`.
     """
     vectors = read_vectors(embeddings)
     dimensions = vectors.dimensions

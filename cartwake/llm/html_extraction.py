@@ -71,6 +71,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. A page that is null, empty
     or all furniture gets an empty text. Repeated rows stay, and columns of these two names are replaced.
+    An empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -227,6 +227,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
 
     A text with fewer words is one shingle. One that is null or has no word links with nothing. Rows without an
     id are left out. The `n_rows` rows of one id are one document; if their texts differ, a hash picks one.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

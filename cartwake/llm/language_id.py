@@ -123,6 +123,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Ties go to the language that sorts first. A text that is null or has no letter gets `und` and 0, as do all
     texts if no language was learned. Repeated rows stay, and columns of these two names are replaced.
+    An empty table stays empty.
     """
     prediction = map_texts("text", model.predict, "struct<language string, score double>", _CHUNK_BYTES)
     predicted = documents.withColumn("lang_pred", prediction)

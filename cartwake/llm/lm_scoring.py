@@ -210,6 +210,7 @@ def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
     `score` is the attention model's. `base_score` sums `log10((c + 1) / (N + V + 1))` over the text's `n_tokens`,
     where `c` is a token's count among the `N` `train_tokens`, of which `V` are distinct; `n_known` have a count.
     A null text is empty, and so has just its end. Rows with null or repeated ids are scored like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     scored = stored(_score_in_place(documents, model))
     rare_words = scored.select("row", F.explode("rare_words").alias("word"))

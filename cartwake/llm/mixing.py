@@ -178,7 +178,8 @@ def assign_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row with `n_tokens`, its `posteriors` by domain, its likeliest `domain`, its `rate` and its `copies`.
 
     `copies` is the rate rounded up or down by a lot drawn from `doc_id`, so it is the same in every run.
-    Repeated rows stay and each counts. Columns of these five names are replaced.
+    A null text is empty, and a null source is among the unnamed ones. Of tied domains the first is named. Repeated
+    rows stay and each counts, columns of these five names are replaced, and an empty table stays empty.
     """
     domains = F.lit([str(name) for name in mixture.classifier.classes]).cast("array<string>")
     return documents.withColumn("rate", _usage(mixture)).withColumns(

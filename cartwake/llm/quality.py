@@ -30,6 +30,7 @@ def score_quality(documents: DataFrame, model: TextClassifier, threshold: float
     """Every row with the `score` of its whole `text`, from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
     A null, empty or blank text scores 0. Repeated rows stay, and columns of these two names are replaced.
+    An empty table stays empty.
     """
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

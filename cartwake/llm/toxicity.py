@@ -162,6 +162,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """Every row with the `score` of its whole `text`, from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
     A text that is null or has no word scores 0. Repeated rows stay, and columns of these two names are replaced.
+    An empty table stays empty.
     """
     scored = documents.withColumn("score", map_texts("text", model.scores, "double", _CHUNK_BYTES))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

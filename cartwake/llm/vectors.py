@@ -33,7 +33,7 @@ def read_vectors(embeddings: DataFrame, dimensions: int | None = None) -> Vector
     """Make every vector null that is zero, has a null or non-finite component, or has the wrong length.
 
     The right length is `dimensions`, or else the commonest. Rows without an id are left out, and of rows with
-    one id the greatest usable vector counts.
+    one id the greatest usable vector counts. Other columns are ignored, and the table may be empty.
     """
     rows = stored(
         embeddings.where("vec_id IS NOT NULL")
