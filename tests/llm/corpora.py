@@ -31,9 +31,10 @@ def prose(random: Random, words: int, language: str = "aa") -> str:
 
 
 def insulting(random: Random, text: str) -> str:
+    """The text with some insults, half of them inflected. A model can only expect new endings if it has seen some."""
     words = text.split()
     for place in random.sample(range(len(words)), len(words) // 25 + 2):
-        words[place] = random.choice(INSULTS)
+        words[place] = random.choice(INSULTS) + random.choice(["", prose(random, 1)])
     return " ".join(words)
 
 

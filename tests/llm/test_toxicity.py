@@ -51,7 +51,7 @@ def test_insults_count_in_any_case_with_new_endings_and_late_in_a_text(spark, mo
     random = Random(1)
     clean = prose(random, 60)
     late = f"{prose(random, 20_000)} {insulting(random, prose(random, 40_000))}"
-    texts = [clean, f"{clean} “GROBNIK”, Zurfwit!!", f"{clean} grobniks zurfwitted blaxxorish", late]
+    texts = [clean, clean + " “GROBNIK”, ka lo Zurfwit!!" * 2, clean + " grobniks ka lo blaxxorish" * 2, late]
     assert bag(drop_toxic(documents(spark, enumerate(texts)), model).select("doc_id")) == bag([(0,)])
 
 
