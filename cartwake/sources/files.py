@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 WRITE = "write"
 _WRITE_NAME = re.compile(rf"{WRITE}=([0-9]+)-([0-9]+)-[0-9a-f]+")
 _MARKER = "_published.json"
-_LOG, _RECORD = "_log", "record.json"
+_RECORD = "record.json"
+_RECORDS_PER_FOLDER = 10_000
 
 # A write is given up for stopped once so many later ones have begun.
 GIVEN_UP_AFTER = 256
@@ -81,7 +82,10 @@ class Folder:
 
 
 class Write(NamedTuple):
-    """An output folder. It holds write number `last`, and takes the place of the earlier ones from `first` on."""
+    """An output folder. It holds write number `last`, and takes the place of the earlier ones from `first` on.
+
+    A draft `is_claimed` if the log has reserved its number for it.
+    """
 
     first: int
     last: int
@@ -97,6 +101,14 @@ class _Record(NamedTuple):
     under_way: list[int]
 
 
+def _log_entry(number: int) -> str:
+    return f"_log/{number // _RECORDS_PER_FOLDER}/{number}"
+
+
+def _without_claim(record: _Record, write: Write) -> _Record:
+    return record._replace(under_way=[n for n in record.under_way if n != write.last or not write.is_claimed])
+
+
 def _unreplaced(published: Iterable[Write]) -> list[Write]:
     """The folders whose place no other has taken, oldest first."""
     kept: list[Write] = []
@@ -185,14 +197,14 @@ class Writes:
         """The newest record and its number, by a search that gallops on from the last one seen."""
 
         def is_missing(number: int) -> bool:
-            return not self.folder.has(f"{_LOG}/{number}/{_RECORD}")
+            return not self.folder.has(f"{_log_entry(number)}/{_RECORD}")
 
         (number, record), leap = self._newest_seen, 1
         while not is_missing(number + leap):
             leap *= 2
         if leap > 1:
             number = bisect_left(range(number + leap), True, lo=number + leap // 2 + 1, key=is_missing) - 1
-            current, highest, under_way = self.folder.read_json(f"{_LOG}/{number}/{_RECORD}")["record"]
+            current, highest, under_way = self.folder.read_json(f"{_log_entry(number)}/{_RECORD}")["record"]
             record = _Record([Write(*write) for write in current], highest, under_way)
             self._newest_seen = number, record
         if record is None:
@@ -205,13 +217,10 @@ class Writes:
         """Add the next record. It gets its number by renaming its folder, in which only one of two jobs succeeds."""
         while True:
             number, record = self._newest()
-            changed, draft, target = change(record), f"{_LOG}/draft-{uuid.uuid4().hex}", f"{_LOG}/{number + 1}"
+            changed, target = change(record), _log_entry(number + 1)
+            draft = f"{target}-draft-{uuid.uuid4().hex}"
             self.folder.write_json(f"{draft}/{_RECORD}", {"draft": draft, "record": changed})
             self.folder.rename(draft, target)
             if self.folder.read_json(f"{target}/{_RECORD}")["draft"] == draft:
                 self._newest_seen = number + 1, changed
                 return changed
-
-
-def _without_claim(record: _Record, write: Write) -> _Record:
-    return record._replace(under_way=[n for n in record.under_way if n != write.last or not write.is_claimed])
