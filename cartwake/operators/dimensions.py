@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartwake.operators.agents import FLAGS, Override, agent_records, with_agent_attributes
 from cartwake.operators.events import count_events
