@@ -111,7 +111,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, block_vectors
     # Tiles are small in bytes and large in work, so they get partitions by their number rather than their size.
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(distinct.count() / block_vectors), math.isqrt(16 * cores))
-    tiles = in_tiles(distinct.select("node", *added), "node", F.lit(blocks))
+    tiles = in_tiles(distinct.select("node", *added), F.pmod(F.xxhash64("node"), F.lit(blocks)), F.lit(blocks))
     tiles = tiles.repartition(max(2 * cores, blocks**2 // 64), "low", "high")
     suspects = tiles.groupBy("low", "high").applyInArrow(screen, tiles.schema)
     with_originals = suspects.join(distinct.select("node", "copies", "embedding"), "node")

@@ -1,10 +1,11 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles, on prefix trees.
 
-1. A survey of all texts finds equal sets, and the shingles that are common. Those come last in the *global order*.
+1. A census of all texts finds equal sets, and the shingles that are common. Those come last in the *global order*.
 2. Two similar sets share several shingles among the first third of each. Every shingle shared there names a
    *group* after the least document that has it, so near copies need a group or two rather than one per shingle.
 3. A document may ignore a few of these shingles, and so leaves the groups that chance has put it in.
-4. Groups are cut into tiles of bounded size, and each tile is joined on a `PrefixTree`.
+4. Groups are cut into tiles of bounded size, and each tile is joined on a `PrefixTree`. In a very large group,
+   the tiles are left out whose sets all belong to one of the `cliques`.
 
 No step loses a pair. Only the texts that have a possible partner are shuffled.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, grouped, mix, positions, ranks, run_starts
+from cartwake.llm.cliques import find_cliques
 from cartwake.llm.frames import broadcast_if_few, bucket_count, commonest, plain_text, text_chunks
 from cartwake.llm.links import TALLY_SCHEMA, LinkTally, in_tiles, link_summary
 from cartwake.llm.prefix_tree import PrefixTree
@@ -26,12 +28,13 @@ from cartwake.llm.words import SHINGLE_BITS, shingle_sets
 from cartwake.operators.joins import lookup_join
 from cartwake.session import stored
 
-# These bound memory and change no result.
+# These bound memory and time, and change no result.
 COMMON_SHINGLES = 2**19
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**18
+CROWDED_BLOCKS = 4
 _BUCKET_SHINGLES = 2**20
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 6 * 2**20
 
 # A shingle is noted as common where this many texts of one chunk have it.
 _COMMON_FROM = 3
@@ -40,7 +43,7 @@ _COMMON_FROM = 3
 _IGNORED_OFFSET, _IGNORED_ONE_IN = 18, 24
 
 _SET_KEY = ["n_shingles", "checksum", "second_checksum"]
-_SURVEY_SCHEMA = (
+_CENSUS_SCHEMA = (
     "sets array<struct<doc_id bigint, version bigint, n_shingles bigint, checksum bigint, second_checksum bigint>>,"
     "common array<struct<shingle bigint, holders bigint, doc_id bigint>>"
 )
@@ -65,14 +68,14 @@ class _GlobalOrder:
         return self.groups[self.common.searchsorted(common_tokens & (2**SHINGLE_BITS - 1))]
 
 
-def _survey(texts: DataFrame, width: int) -> DataFrame:
+def _take_census(texts: DataFrame, width: int) -> DataFrame:
     """For each chunk of texts, the sizes and checksums of its `sets`, and the shingles that are `common` in it."""
 
     def as_one_row(table: pa.Table) -> pa.Array:
         columns = [column.combine_chunks() for column in table.columns]
         return pa.ListArray.from_arrays([0, len(table)], pa.StructArray.from_arrays(columns, table.column_names))
 
-    def survey_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(batch["text"], width)
             checksums = [sets.sums(sets.values), sets.sums(mix(sets.values.view(np.uint64)).view(np.int64))]
@@ -90,11 +93,11 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(survey_chunks, _SURVEY_SCHEMA)
+    return texts.mapInArrow(count_chunks, _CENSUS_SCHEMA)
 
 
-def _global_order(survey: DataFrame, width: int) -> _GlobalOrder:
-    noted = survey.select(F.inline("common"))
+def _global_order(census: DataFrame, width: int) -> _GlobalOrder:
+    noted = census.select(F.inline("common"))
     counted = noted.groupBy("shingle").agg(F.sum("holders").alias("count"), F.min("doc_id"))
     shingles, holders, groups = map(np.asarray, commonest(counted, COMMON_SHINGLES).sort_by("shingle").columns)
     top_level = 2 ** (63 - SHINGLE_BITS) - 1
@@ -162,8 +165,13 @@ def _shared_prefix_tokens(texts: DataFrame, order: _GlobalOrder, threshold: Frac
     )
 
 
-def _routes(shared_tokens: DataFrame, distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each distinct set that may have a partner, its `places`: the groups that it joins, with their `blocks`."""
+def _load() -> Column:
+    """Aggregate: how many blocks some members fill."""
+    return F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
+
+
+def _members(shared_tokens: DataFrame, distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct set in every `group` where it may have a partner, and the `blocks` that the group fills."""
     weakest_first = Window.partitionBy("doc_id").orderBy("tokens", "group")
     members = stored(
         shared_tokens.join(distinct_sets.selectExpr("node AS doc_id", "version", "copies", "n_shingles"), "doc_id")
@@ -171,17 +179,61 @@ def _routes(shared_tokens: DataFrame, distinct_sets: DataFrame, threshold: Fract
         .where(F.col("ignored") > _ignorable_by(F.col("n_shingles"), threshold))
         .drop("tokens", "ignored")
     )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    groups = members.groupBy("group").agg(F.count("*").alias("sets"), blocks.alias("blocks")).where("sets > 1")
+    groups = members.groupBy("group").agg(F.count("*").alias("sets"), F.ceil(_load()).alias("blocks"))
+    return lookup_join(members, groups.where("sets > 1").drop("sets"), ["group"], "inner")
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = texts.join(broadcast_if_few(members.select("doc_id", "version")), ["doc_id", "version"], "semi")
+    return wanted.select("doc_id", "text").dropDuplicates(["doc_id"])
+
+
+def _with_cliques(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Add each document's `clique`, if it is in that of the largest crowded group that it belongs to."""
+    crowded = members.where(F.col("blocks") > CROWDED_BLOCKS)
+    if crowded.isEmpty():
+        return members.withColumn("clique", F.lit(None).cast("bigint"))
+    largest = crowded.groupBy("doc_id").agg(F.max(F.struct("blocks", "group")).alias("own")).select("doc_id", "own.*")
+    return stored(members.join(find_cliques(texts.join(largest, "doc_id"), width, threshold), "doc_id", "left"))
+
+
+def _tally_cliques(members: DataFrame) -> DataFrame:
+    inside = members.dropna(subset="clique").select("doc_id", "copies", "clique").distinct()
+    cliques = inside.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    linked = lookup_join(inside, cliques, ["clique"]).where("total > copies")
+    return linked.selectExpr("doc_id AS node", "root", "total - copies AS links")
+
+
+def _routes(members: DataFrame) -> DataFrame:
+    """For each set its `places`: a `group`, its block there, and how many of the group's blocks it meets.
+
+    A group's largest clique fills its last blocks, and these meet only the `open` ones before them.
+    """
+    clique_load = F.when(F.isnotnull("clique"), F.col("load"))
+    groups = (
+        members.groupBy("group", "clique")
+        .agg(_load().alias("load"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct(clique_load, "clique"))["clique"].alias("largest_clique"),
+            F.ceil(F.max(clique_load)).alias("closed"),
+            F.ceil(F.sum("load") - F.coalesce(F.max(clique_load), F.lit(0))).alias("open"),
+        )
+    )
+    is_closed = "clique = largest_clique"
+    place = f"""struct(group,
+        if({is_closed}, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open)) AS own_block,
+        if({is_closed}, open, open + coalesce(closed, 0)) AS blocks_met)"""
     return (
-        lookup_join(members, groups, ["group"], "inner")
-        .groupBy("doc_id", "version", "copies", "n_shingles")
-        .agg(F.collect_list(F.struct("group", "blocks")).alias("places"), F.sum("blocks").alias("tiles"))
+        lookup_join(members, groups.where("open > 0"), ["group"], "inner")
+        .withColumn("place", F.expr(place))
+        .groupBy("doc_id", "copies", "clique")
+        .agg(F.collect_list("place").alias("places"), F.expr("sum(n_shingles * place.blocks_met) AS shipped"))
     )
 
 
 def _meet_earlier(groups: Ragged, group: int) -> np.ndarray:
-    """Which two rows share a group before `group`. Such a pair is counted there."""
+    """Which two rows share a group before `group`, where their pair is counted."""
     earlier = groups.where(groups.values < group)
     names, name = np.unique(earlier.values, return_inverse=True)
     joined = np.zeros((len(groups), len(names)), np.float32)
@@ -193,10 +245,12 @@ def _tally_tiles(tiles: pa.Table, order: _GlobalOrder, threshold: Fraction) -> p
     group, low, high, block = (np.asarray(tiles[name]) for name in ("group", "low", "high", "block"))
     sets, groups = order.ordered_sets(tiles["text"].combine_chunks()), Ragged.of_lists(tiles["groups"])
     tally = LinkTally(np.asarray(tiles["doc_id"]), np.asarray(tiles["copies"]))
+    clique = np.asarray(tiles["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1))
     for rows in grouped(group, low, high):
         tree = PrefixTree(sets.take(rows), np.flatnonzero(block[rows] == low[rows]))
         probes, members = tree.similar(np.flatnonzero(block[rows] == high[rows]), threshold)
         counts_here = ~_meet_earlier(groups.take(rows), group[rows[0]])[probes, members]
+        counts_here &= (clique[rows[probes]] != clique[rows[members]]) | (clique[rows[probes]] < 0)
         if low[rows[0]] == high[rows[0]]:
             counts_here &= probes < members
         tally.add(rows[probes[counts_here]], rows[members[counts_here]])
@@ -204,17 +258,12 @@ def _tally_tiles(tiles: pa.Table, order: _GlobalOrder, threshold: Fraction) -> p
 
 
 def _tally_links(texts: DataFrame, routes: DataFrame, order: _GlobalOrder, threshold: Fraction) -> DataFrame:
-    shipped = routes.selectExpr("coalesce(sum(n_shingles * tiles), 0)").first()[0]
-    routed = (
-        texts.join(broadcast_if_few(routes.select("doc_id", "version")), ["doc_id", "version"], "semi")
-        .select("doc_id", "text")
-        .dropDuplicates(["doc_id"])
-        .join(routes, "doc_id")
-        .select("doc_id", "text", "copies", F.col("places.group").alias("groups"), F.inline("places"))
-    )
+    shipped = routes.selectExpr("coalesce(sum(shipped), 0)").first()[0]
+    groups = F.col("places.group").alias("groups")
+    routed = texts.join(routes, "doc_id").select("doc_id", "text", "copies", "clique", groups, F.inline("places"))
     # Most tiles hold two or three sets, so a call takes many of them.
     bucket = F.pmod(F.xxhash64("group", "low", "high"), F.lit(bucket_count(texts, shipped, _BUCKET_SHINGLES)))
-    tiles = in_tiles(routed, "doc_id", F.col("blocks")).withColumn("bucket", bucket)
+    tiles = in_tiles(routed, F.col("own_block"), F.col("blocks_met")).withColumn("bucket", bucket)
     return tiles.groupBy("bucket").applyInArrow(lambda rows: _tally_tiles(rows, order, threshold), TALLY_SCHEMA)
 
 
@@ -235,9 +284,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     texts = documents.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text")).dropna(subset="doc_id")
     texts = texts.withColumn("version", F.xxhash64("text"))
 
-    survey = stored(_survey(texts, width))
+    census = stored(_take_census(texts, width))
     sets = stored(
-        survey.select(F.inline("sets"))
+        census.select(F.inline("sets"))
         .groupBy("doc_id")
         .agg(*(F.max_by(name, "version").alias(name) for name in ["version", *_SET_KEY]), F.count("*").alias("n_rows"))
     )
@@ -247,14 +296,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
         .agg(F.min("doc_id").alias("node"), F.min_by("version", "doc_id").alias("version"), F.expr("count(*) copies"))
     )
 
-    order = _global_order(survey, width)
+    order = _global_order(census, width)
     shingles = sets.selectExpr("coalesce(sum(n_shingles * n_rows), 0)").first()[0]
     buckets = bucket_count(texts, shingles * min(1, 1.1 - threshold), _BUCKET_SHINGLES)
-    routes = stored(_routes(_shared_prefix_tokens(texts, order, least, buckets), distinct_sets, least))
+    members = stored(_members(_shared_prefix_tokens(texts, order, least, buckets), distinct_sets, least))
+    candidates = stored(_texts_of(members, texts))
+    members = _with_cliques(members, candidates, width, least)
+    tallies = _tally_links(candidates, stored(_routes(members)), order, least).union(_tally_cliques(members))
 
-    members = lookup_join(sets, distinct_sets.drop("version"), _SET_KEY)
-    members = members.select("doc_id", "n_shingles", "n_rows", "node", "copies")
-    return link_summary(members, "doc_id", _tally_links(texts, routes, order, least))
+    nodes = lookup_join(sets, distinct_sets.drop("version"), _SET_KEY)
+    return link_summary(nodes.select("doc_id", "n_shingles", "n_rows", "node", "copies"), "doc_id", tallies)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:

@@ -12,14 +12,14 @@ from cartwake.session import stored
 TALLY_SCHEMA = "node bigint, root bigint, links bigint"
 
 
-def in_tiles(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
-    """Deal rows into `blocks` by their `key`, and copy each to every tile `(low, high)` that its `block` is part of.
+def in_tiles(rows: DataFrame, block: Column, blocks_met: Column) -> DataFrame:
+    """Copy each row to the tiles `(low, high)` in which its `block` meets each of the first `blocks_met` blocks.
 
     Two rows of one block are to be compared where `low` equals `high`, and others in the one tile that they share.
     """
     return (
-        rows.withColumn("block", F.pmod(F.xxhash64(key), blocks).cast("int"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+        rows.withColumn("block", block.cast("int"))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), (blocks_met - 1).cast("int"))))
         .withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
         .drop("other_block")
     )

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from cartwake.llm import jaccard_join, queries
 from cartwake.llm.arrays import Ragged
+from cartwake.llm.cliques import find_cliques
 from cartwake.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from cartwake.llm.prefix_tree import PrefixTree
-from tests.comparing import assert_matches_sql, bag
+from tests.comparing import assert_matches_sql, bag, shuffled_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -67,14 +68,34 @@ def test_tree_finds_just_the_similar_pairs(sets, threshold):
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(5, "0.75"), (1, "0.5"), (2, "0.9")])
-def test_every_link_is_counted_once_across_groups_and_tiles(spark, monkeypatch, width, threshold):
+def test_every_link_is_counted_once_across_groups_tiles_and_cliques(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "CROWDED_BLOCKS", 1)
     monkeypatch.setattr(jaccard_join, "COMMON_SHINGLES", 300)
     texts = drifting_copies(seed=width)
     found = near_duplicates(documents(spark, texts.items()), width, float(threshold))
     assert bag(found.select(*RESULT)) == bag(brute_force(texts, width, Fraction(threshold)))
 
 
+def test_all_members_of_a_clique_are_similar_also_if_some_blocks_are_empty(spark):
+    family = dict(list(drifting_copies(seed=1).items())[10:131])
+    crowds = documents(spark, family.items()).selectExpr("doc_id", "text", "explode(sequence(1L, 61L, 4L)) AS blocks")
+    found = find_cliques(crowds.selectExpr("*", "blocks AS group"), 5, Fraction(3, 4)).toPandas()
+    assert found.clique.nunique() > 1
+    for _, members in found.groupby("clique").doc_id:
+        assert {links for _, _, links, _ in brute_force({id_: family[id_] for id_ in members})} == {len(members) - 1}
+
+
+def test_flood_of_near_copies_is_counted_without_meeting_in_tiles(spark):
+    random, count = Random(0), 30_000
+    words = prose(random, 100).split()
+    texts = [" ".join([*words[: n % 100], f"edit{n}", *words[n % 100 + 1 :]]) for n in range(count)]
+    rows, found = documents(spark, enumerate([*texts, f"{' '.join(words)} {prose(random, 60)}"])), []
+    shuffled = shuffled_rows(spark, lambda: found.extend(near_duplicates(rows).collect()))
+    assert bag((row.n_links, row.component_id) for row in found) == {(count - 1, 0): count, (0, count): 1}
+    assert shuffled < 40 * count
+
+
 def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
     at_threshold = ["a b c d e f g", "A  B\tC\nD e f g h", "a b c d e f g x y", "É", "é", "a b", "a b c"]
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *at_threshold]))
