@@ -1,6 +1,6 @@
 """Array helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,11 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_parts(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        values, lengths = zip(*((part.values, part.lengths) for part in parts), strict=True)
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     @classmethod
     def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         return cls.of_lengths(np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists)))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import chunks
@@ -14,26 +14,43 @@ from cartwake.llm.arrays import chunks
 BROADCAST_IDS = 2_000_000
 _LEAST_BUCKETS = 64
 
+# Spark's default lets a batch of texts reach 64 MB, and each task holds several copies of it outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_900_000
+
 
 def plain_text(text: Column | str) -> Column:
-    """The text as tasks expect it: null is empty, and bytes that are not UTF-8 are replacement characters."""
+    """The text as tasks expect it: null is empty, and bytes that are not UTF-8 are replacement characters.
+
+    Unless the session says how large its Arrow batches may be, they are kept small from here on.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int) -> Column:
-    """A column of the SQL type `kind`, computed from whole texts in chunks of about `chunk_bytes`."""
+def map_texts(text: str, compute: Callable[..., pa.Array], kind: str, chunk_bytes: int, *others: Column) -> Column:
+    """A column of the SQL type `kind`, computed from whole texts and any `others` in chunks of `chunk_bytes`."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (compute(texts[chunk]) for chunk in chunks(texts, chunk_bytes))
+        for rows in batches:
+            yield from (compute(*rows[chunk].flatten()) for chunk in chunks(rows.field(0), chunk_bytes))
 
     # The mark keeps the optimiser from copying the call into a filter, which would compute it twice.
-    return F.arrow_udf(in_chunks, kind).asNondeterministic()(plain_text(text))
+    return F.arrow_udf(in_chunks, kind).asNondeterministic()(F.struct(plain_text(text), *others))
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A task's rows in batches whose `text` has about `chunk_bytes` at most."""
-    return (batch[chunk] for batch in batches for chunk in chunks(batch["text"], chunk_bytes))
+    """A task's rows in batches whose `text` has about `chunk_bytes`, however Spark has batched them."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        *full, last = (rows[chunk] for chunk in chunks(rows["text"], chunk_bytes))
+        yield from full
+        waiting = [last]
+    yield from waiting
+    # The worker lives on, and its next task may need the memory for something other than Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def commonest(counted: DataFrame, limit: int) -> pa.Table:

@@ -21,9 +21,10 @@ def ngrams(tokens: Ragged, order: int, base: int) -> Ragged:
     grams = tokens.values.astype(np.int64)
     firsts = tokens.offsets[:-1][tokens.lengths > 0]
     for _ in range(order - 1):
-        history = np.roll(grams, 1)
-        history[firsts] = START
-        grams = history * base + tokens.values
+        grams = np.roll(grams, 1)
+        grams[firsts] = START
+        grams *= base
+        grams += tokens.values
     return Ragged(grams, tokens.offsets)
 
 

@@ -12,6 +12,7 @@ a membership they give its rate, so no rate is stored between passes and no text
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ MAX_STEPS = 40
 # Fitting ends when no total is further from its target than this share of it, or when no total moves by as much.
 TOLERANCE = 2e-3
 
+_PROFILE = "n_tokens bigint, posteriors array<double>"
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -88,13 +91,10 @@ def fit_domains(labelled: DataFrame, label: str, class_bytes: int = 2**21) -> Te
     return train_classifier(sample_by_class(labelled, label, class_bytes), Features(ngram_sizes=(), word_pairs=False))
 
 
-def _profile(classifier: TextClassifier) -> Column:
-    def profile(texts: pa.Array) -> pa.Array:
-        posteriors = classifier.probabilities(texts)
-        lists = Ragged.of_lengths(posteriors.ravel(), np.full(len(texts), posteriors.shape[1])).to_lists()
-        return pa.StructArray.from_arrays([pa.array(np.diff(Words(texts).offsets)), lists], ["n_tokens", "posteriors"])
-
-    return map_texts("text", profile, "struct<n_tokens bigint, posteriors array<double>>", CHUNK_BYTES)
+def _profiles(classifier: TextClassifier, texts: pa.Array) -> pa.Array:
+    posteriors = classifier.probabilities(texts)
+    lists = Ragged.of_lengths(posteriors.ravel(), np.full(len(texts), posteriors.shape[1])).to_lists()
+    return pa.StructArray.from_arrays([pa.array(np.diff(Words(texts).offsets)), lists], ["n_tokens", "posteriors"])
 
 
 def _moments(profiles: DataFrame, mixture: Mixture) -> np.ndarray:
@@ -123,7 +123,8 @@ def fit_mixture(documents: DataFrame, classifier: TextClassifier, targets: Targe
 
     If no rates from 0 to `max_rate` meet the targets, the least-squares compromise is kept and a warning logged.
     """
-    profiles = stored(documents.select(_profile(classifier).alias("profile"), F.col("source").cast("string")))
+    profile = map_texts("text", partial(_profiles, classifier), f"struct<{_PROFILE}>", CHUNK_BYTES)
+    profiles = stored(documents.select(profile.alias("profile"), F.col("source").cast("string")))
     if targets.sources is None:
         sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("profile.n_tokens").alias("tokens"))
         named = [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MAX_SOURCES)]
@@ -161,17 +162,16 @@ def fit_mixture(documents: DataFrame, classifier: TextClassifier, targets: Targe
 
 def _usage(mixture: Mixture) -> Column:
     """A struct of a row's `n_tokens`, `posteriors`, `rate` and `copies`."""
-    named, steps, max_rate = mixture.sources, mixture.steps, mixture.max_rate
 
-    def usage(profiles: pa.Array, sources: pa.Array, lots: pa.Array) -> pa.Array:
-        rates = _replay(steps, max_rate, *_parts(profiles, sources, named)[1:])
+    def usage(texts: pa.Array, sources: pa.Array, lots: pa.Array) -> pa.Array:
+        profiles = _profiles(mixture.classifier, texts)
+        rates = _replay(mixture.steps, mixture.max_rate, *_parts(profiles, sources, mixture.sources)[1:])
         copies = np.floor(rates + np.asarray(lots)).astype(np.int32)
         columns = [*profiles.flatten(), pa.array(rates), pa.array(copies)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "posteriors", "rate", "copies"])
 
     lot = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("mixing")), F.lit(2**32)) / 2**32
-    kind = "struct<n_tokens bigint, posteriors array<double>, rate double, copies int>"
-    return F.arrow_udf(usage, kind).asNondeterministic()(_profile(mixture.classifier), F.col("source"), lot)
+    return map_texts("text", usage, f"struct<{_PROFILE}, rate double, copies int>", CHUNK_BYTES, F.col("source"), lot)
 
 
 def assign_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:

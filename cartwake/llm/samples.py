@@ -65,10 +65,14 @@ def sample_by_class(labelled: DataFrame, label: str, class_bytes: int) -> Sample
         return Sample(pa.array([], pa.string()), np.zeros(0, np.int64), [])
 
     chosen = F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(drawn)))
-    table = rows.join(chosen, ["label", "tier"], "semi").toArrow()
-    table = table.group_by(["label", "text"]).aggregate([]).sort_by([("label", "ascending"), ("text", "ascending")])
-    labels = table["label"].combine_chunks().dictionary_encode()
-    return Sample(table["text"].combine_chunks(), np.asarray(labels.indices, np.int64), labels.dictionary.to_pylist())
+    return _distinct_in_order(rows.join(chosen, ["label", "tier"], "semi").toArrow())
+
+
+def _distinct_in_order(drawn: pa.Table) -> Sample:
+    rows = set(zip(drawn["label"].to_pylist(), drawn["text"].to_pylist(), strict=True))
+    labels, texts = zip(*sorted(rows), strict=True)
+    numbered = pa.array(labels).dictionary_encode()
+    return Sample(pa.array(texts), np.asarray(numbered.indices, np.int64), numbered.dictionary.to_pylist())
 
 
 def sample_by_flag(documents: DataFrame, labels: DataFrame, flag: str, class_bytes: int) -> Sample:

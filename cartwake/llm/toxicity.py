@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import Ragged, distinct, grouped, positions
+from cartwake.llm.arrays import Ragged, chunks, distinct, grouped, mix, positions
 from cartwake.llm.frames import map_texts
 from cartwake.llm.kneser_ney import START, KneserNey, continuation_shares, ngrams
 from cartwake.llm.samples import Sample, sample_by_flag
@@ -40,11 +40,20 @@ _PLAIN_WORD = START + 1
 _LETTERS_AND_DIGITS = alphabet("".join(chr(code) for code in range(128) if not chr(code).isalnum()), lower=True)
 
 
+def _in_chunks(texts: pa.Array) -> list[pa.Array]:
+    return [texts[chunk] for chunk in chunks(texts, _CHUNK_BYTES)] or [texts]
+
+
 def _spellings(texts: pa.Array) -> list[Ragged]:
-    """The words of each text in lower case and without punctuation: as ever longer stems, and last whole."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    words = Words(plain, _LETTERS_AND_DIGITS)
-    return [*(Ragged(words.stems(size), words.offsets) for size in STEM_BYTES), words.hashes()]
+    """Hashes of each text's words in lower case and without punctuation: of ever longer stems, and last whole."""
+
+    def spell(some: pa.Array) -> list[Ragged]:
+        plain = pc.replace_substring_regex(pc.utf8_lower(some), r"[^\x00-\x7F\pL\pM\pN]", " ")
+        words = Words(plain, _LETTERS_AND_DIGITS)
+        hashes = [*(mix(words.stems(size)) for size in STEM_BYTES), words.hashes().values]
+        return [Ragged(spelling.astype(np.uint32), words.offsets) for spelling in hashes]
+
+    return [Ragged.of_parts(parts) for parts in zip(*map(spell, _in_chunks(texts)), strict=True)]
 
 
 def _cues(uses: Ragged, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
@@ -65,7 +74,7 @@ def _cues(uses: Ragged, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 
 def _without_near_copies(sample: Sample) -> Sample:
     """Keep one text per class and least shingle hash, then per greatest. Copies would make all their words cues."""
-    shingles = shingle_sets(sample.texts, 5)
+    shingles = Ragged.of_parts([shingle_sets(some, 5) for some in _in_chunks(sample.texts)])
     kept = np.flatnonzero(shingles.lengths)
     for ends in (shingles.offsets[:-1], shingles.offsets[1:] - 1):
         alike = grouped(sample.labels[kept], shingles.values[ends[kept]])
@@ -81,7 +90,7 @@ class _ClassModels:
         self._base = _PLAIN_WORD + 1 + sum(map(len, self._cues))
         grams = self._ngrams(spellings, is_training=True)
         by_class = [grams.values[np.repeat(rows, grams.lengths)] for rows in (toxic, ordinary)]
-        shared = continuation_shares(np.concatenate(by_class), self._base)
+        shared = continuation_shares(np.concatenate([np.unique(seen) for seen in by_class]), self._base)
         self._toxic, self._ordinary = (KneserNey(seen, ORDER, shared) for seen in by_class)
 
     def _ngrams(self, spellings: list[Ragged], *, is_training: bool = False) -> Ragged:
@@ -89,7 +98,7 @@ class _ClassModels:
 
         In training a few words keep a shorter cue instead, so that a stem has counts for endings never seen.
         """
-        tokens, first = np.full(len(spellings[0].values), _PLAIN_WORD), _PLAIN_WORD + 1
+        tokens, first = np.full(len(spellings[0].values), _PLAIN_WORD, np.int32), _PLAIN_WORD + 1
         for length, (words, cues) in enumerate(zip(spellings, self._cues, strict=True)):
             found = positions(words.values, cues)
             hits = np.flatnonzero(found >= 0)
