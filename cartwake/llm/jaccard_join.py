@@ -34,7 +34,7 @@ BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**18
 CROWDED_BLOCKS = 4
 _BUCKET_SHINGLES = 2**20
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 2**22
 
 # A shingle is noted as common where this many texts of one chunk have it.
 _COMMON_FROM = 3
@@ -194,7 +194,8 @@ def _with_cliques(members: DataFrame, texts: DataFrame, width: int, threshold: F
     if crowded.isEmpty():
         return members.withColumn("clique", F.lit(None).cast("bigint"))
     largest = crowded.groupBy("doc_id").agg(F.max(F.struct("blocks", "group")).alias("own")).select("doc_id", "own.*")
-    return stored(members.join(find_cliques(texts.join(largest, "doc_id"), width, threshold), "doc_id", "left"))
+    cliques = find_cliques(stored(_texts_of(crowded, texts).join(largest, "doc_id")), width, threshold)
+    return stored(members.join(cliques, "doc_id", "left"))
 
 
 def _tally_cliques(members: DataFrame) -> DataFrame:
@@ -300,9 +301,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     shingles = sets.selectExpr("coalesce(sum(n_shingles * n_rows), 0)").first()[0]
     buckets = bucket_count(texts, shingles * min(1, 1.1 - threshold), _BUCKET_SHINGLES)
     members = stored(_members(_shared_prefix_tokens(texts, order, least, buckets), distinct_sets, least))
-    candidates = stored(_texts_of(members, texts))
-    members = _with_cliques(members, candidates, width, least)
-    tallies = _tally_links(candidates, stored(_routes(members)), order, least).union(_tally_cliques(members))
+    members = _with_cliques(members, texts, width, least)
+    in_trees = _tally_links(_texts_of(members, texts), stored(_routes(members)), order, least)
+    tallies = in_trees.union(_tally_cliques(members))
 
     nodes = lookup_join(sets, distinct_sets.drop("version"), _SET_KEY)
     return link_summary(nodes.select("doc_id", "n_shingles", "n_rows", "node", "copies"), "doc_id", tallies)
