@@ -29,12 +29,19 @@ def plain_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def _release_memory() -> None:
+    """A worker outlives its tasks, and neither Arrow's allocator nor numpy's can reuse what the other holds on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(text: str, compute: Callable[..., pa.Array], kind: str, chunk_bytes: int, *others: Column) -> Column:
     """A column of the SQL type `kind`, computed from whole texts and any `others` in chunks of `chunk_bytes`."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             yield from (compute(*rows[chunk].flatten()) for chunk in chunks(rows.field(0), chunk_bytes))
+        _release_memory()
 
     # The mark keeps the optimiser from copying the call into a filter, which would compute it twice.
     return F.arrow_udf(in_chunks, kind).asNondeterministic()(F.struct(plain_text(text), *others))
@@ -42,6 +49,7 @@ def map_texts(text: str, compute: Callable[..., pa.Array], kind: str, chunk_byte
 
 def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches whose `text` has about `chunk_bytes`, however Spark has batched them."""
+    _release_memory()
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
@@ -49,8 +57,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
         yield from full
         waiting = [last]
     yield from waiting
-    # The worker lives on, and its next task may need the memory for something other than Arrow.
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 def commonest(counted: DataFrame, limit: int) -> pa.Table:

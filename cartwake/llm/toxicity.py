@@ -35,7 +35,7 @@ USES_PER_TEXT = 4
 _CONCLUSIVE_NATS = 0.25
 _FOLDS = 4
 _ONE_STEM_IN = 16
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _PLAIN_WORD = START + 1
 _LETTERS_AND_DIGITS = alphabet("".join(chr(code) for code in range(128) if not chr(code).isalnum()), lower=True)
 
