@@ -11,7 +11,6 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cartwake import schemas
 from cartwake.operators.customers import with_customer_metadata
@@ -34,16 +33,9 @@ from cartwake.sources.topic import KafkaTopic, stream_archive
 from cartwake.streaming import enrich, ingest, revenue, sessions, trending, view_to_order
 from cartwake.streaming.runner import run_until
 
-
-def _start_enrichment(messages: DataFrame, lake: Lake, interval: str | None) -> StreamingQuery:
-    catalog = partial(read_input, lake.spark, lake.root, "product_catalog")
-    places = locate.read_places(lake.spark, locate.edition_in_force(lake))
-    return enrich.start_enrichment(messages, lake, interval, catalog=catalog, places=places)
-
-
 STREAMS = {
     "ingest": ingest.start_ingestion,
-    "enrich": _start_enrichment,
+    "enrich": enrich.start_enrichment,
     "revenue": revenue.start_daily_revenue,
     "sessions": sessions.start_sessions,
     "trending": trending.start_trending,

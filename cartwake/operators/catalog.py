@@ -56,7 +56,7 @@ def last_mentions(cleaned: DataFrame) -> DataFrame:
 
 
 def products_among(catalog: DataFrame, batch: DataFrame) -> DataFrame:
-    """The catalog's rows for the products of a batch. Spark applies this in the scan, before it compares versions."""
+    """The catalog's rows for the products of a batch. Narrow a table with it, so that no other is shuffled."""
     ids = batch.select("product_id").dropna()
     return with_keys_of(catalog.where(near(ids, "product_id", block=_PRODUCT_ID_BLOCK)), ids, ["product_id"])
 

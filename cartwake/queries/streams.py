@@ -94,13 +94,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich events on arrival with product name, agent attributes and place, for a live Silver table."""
     lake = Lake.scratch(spark)
-    enrich.start_enrichment(
-        inputs.topic(spark, data_dir),
-        lake,
-        catalog=lambda: read_input(spark, data_dir, "product_catalog"),
-        places=inputs.places(spark, data_dir),
-        fields=enrich.ENRICHED_FIELDS,
-    ).awaitTermination()
+    messages = inputs.topic(spark, data_dir)
+    enrich.start_enrichment(messages, lake, lookups=data_dir, fields=enrich.ENRICHED_FIELDS).awaitTermination()
     added = ("product_name", "browser_family", "device_class", *PLACE)
     return lake["live_silver_events"].read().select(*MESSAGE_KEY, "event_time", "product_id", *added)
 

@@ -12,7 +12,6 @@ from cartwake.operators.messages import sparse_json
 from cartwake.plans import customers
 from cartwake.plans.agent_rules import store_rules
 from cartwake.plans.delivery import Target, deliver
-from cartwake.plans.locate import edition_in_force, read_places
 from cartwake.plans.refresh import refresh_lake
 from cartwake.plans.repair import repair_messages
 from cartwake.plans.rollouts import roll_out_edition
@@ -118,8 +117,7 @@ def geo_edition_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, lambda: _publish_silver(lake, data_dir), lambda: ingest.seed_catalog(catalog, lake))
     before = lake[SILVER].read().select("event_id", F.struct(*PLACE).alias("old_place"))
     roll_out_edition(read_input(spark, data_dir, "ip_range_lines"), lake)
-    topic, places = inputs.topic(spark, data_dir), read_places(spark, edition_in_force(lake))
-    enrich.start_enrichment(topic, lake, catalog=lake[ingest.CATALOG].read, places=places).awaitTermination()
+    enrich.start_enrichment(inputs.topic(spark, data_dir), lake).awaitTermination()
 
     of_events = {
         "events": F.lit(True),

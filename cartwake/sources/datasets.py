@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartwake import schemas
-from cartwake.sources.table import Table
+from cartwake.sources.table import Narrowing, Table
 
 INPUTS = {
     "topic_messages": schemas.MESSAGES,
@@ -37,9 +37,9 @@ def input_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return table.path if table.exists() else input_path(data_dir, name)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the `INPUTS` of a data folder."""
-    return _table_or_parquet(Table(spark, f"{data_dir}/{name}"), input_path(data_dir, name), INPUTS[name])
+def read_input(spark: SparkSession, data_dir: str, name: str, narrow: Narrowing | None = None) -> DataFrame:
+    """One of the `INPUTS` of a data folder, or the rows of it that `narrow` keeps, as in `Table.read`."""
+    return _table_or_parquet(Table(spark, f"{data_dir}/{name}"), input_path(data_dir, name), INPUTS[name], narrow)
 
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -49,8 +49,11 @@ def read_location(spark: SparkSession, location: str, schema: StructType) -> Dat
     return _table_or_parquet(Table(spark, location), location, schema)
 
 
-def _table_or_parquet(table: Table, parquet_path: str, schema: StructType) -> DataFrame:
-    return table.read().to(schema) if table.exists() else table.spark.read.schema(schema).parquet(parquet_path)
+def _table_or_parquet(table: Table, path: str, schema: StructType, narrow: Narrowing | None = None) -> DataFrame:
+    if table.exists():
+        return table.read(narrow=narrow).to(schema)
+    rows = table.spark.read.schema(schema).parquet(path)
+    return narrow(rows) if narrow else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ class Draft(NamedTuple):
 
 
 type Hook = Callable[[Draft], None]
+type Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -95,11 +96,11 @@ class Table:
         """Where the current files are, for tools other than Spark."""
         return [self._writes.path(write) for write in self._writes.current()]
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame.
 
         `where` is applied before the rows of a key are compared, so that it can skip files. If it holds
-        for one row of a key, it must hold for the later ones.
+        for one row of a key, it must hold for the later ones. The same goes for `narrow`, which may be a join.
         """
         current = self._writes.current()
         if not current:
@@ -107,6 +108,7 @@ class Table:
         details = self._details(current)
         rows = self._scan(details, current)
         rows = rows if where is None else rows.where(where)
+        rows = narrow(rows) if narrow else rows
         if not details.layout.key:
             return rows
         latest = _latest_per_key(rows, details.layout) if len(current) > 1 else rows.drop(WRITE)

@@ -1,7 +1,7 @@
 """The live Silver table: events enriched as they arrive."""
 
 import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.catalog import product_names, products_among
 from cartwake.operators.daily_files import by_day
 from cartwake.operators.events import has_time, timed_events
-from cartwake.operators.geo import RangeIndex
 from cartwake.operators.messages import parse_events, quarantine_records
 from cartwake.plans.agent_rules import rules_in_force
+from cartwake.plans.locate import edition_in_force, read_places
 from cartwake.schemas import EVENT_FIELDS
 from cartwake.session import cached, run_together
-from cartwake.sources.datasets import spread
+from cartwake.sources.datasets import read_input, spread
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark
 from cartwake.streaming.runner import start_batches
@@ -31,16 +31,17 @@ def start_enrichment(
     lake: Lake,
     interval: str | None = None,
     *,
-    catalog: Callable[[], DataFrame],
-    places: RangeIndex,
+    lookups: str | None = None,
     fields: tuple[str, ...] = EVENT_FIELDS,
 ) -> StreamingQuery:
     """Append every timed message to the live Silver table, and quarantine the others.
 
-    Each batch looks up its own products in the `catalog`, so names appear as soon as they are crawled. Places
-    and agent rules are those of the start. Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
+    The catalog and the ranges are the lake's own, or those of the data folder `lookups`. Each batch looks up its
+    own products, so names appear as soon as they are crawled. Places and agent rules are those of the start.
+    Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
     """
-    places, overrides = places.materialized(), rules_in_force(lake)
+    spark, lookups = lake.spark, lookups or lake.root
+    places, overrides = read_places(spark, edition_in_force(Lake(spark, lookups))).materialized(), rules_in_force(lake)
     silver, quarantine = lake["live_silver_events"], lake["live_quarantined_messages"]
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
 
@@ -49,7 +50,8 @@ def start_enrichment(
 
         def keep() -> int:
             events = timed_events(parsed.drop("payload"))
-            with cached(products_among(catalog().select("product_id", "product_name"), events)) as products:
+            mentioned = read_input(spark, lookups, "product_catalog", partial(products_among, batch=events))
+            with cached(mentioned.select("product_id", "product_name")) as products:
                 described = with_agent_attributes(places.locate(events), overrides)
                 return silver.append(by_day(product_names(products).attach(described, keyed=events)), mark)
 
@@ -57,7 +59,7 @@ def start_enrichment(
             return quarantine.append(quarantine_records(parsed.where(~has_time())), mark)
 
         with cached(parsed):
-            kept, quarantined = run_together(lake.spark, keep, set_aside)
+            kept, quarantined = run_together(spark, keep, set_aside)
         log.info("batch %d enriched %d events, quarantined %d", mark.position, kept, quarantined)
         silver.compact()
         quarantine.compact()

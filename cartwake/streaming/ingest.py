@@ -54,7 +54,8 @@ def _staged_rows(messages: DataFrame, batch_id: int | None, staging: Table) -> D
 def _discover_products(catalog: Table, events: DataFrame, mark: Mark) -> int:
     catalog.compact()
     with cached(last_mentions(events)) as mentions:
-        return catalog.upsert(discovery_changes(products_among(catalog.read(), mentions), mentions), mark)
+        mentioned = catalog.read(narrow=partial(products_among, batch=mentions))
+        return catalog.upsert(discovery_changes(mentioned, mentions), mark)
 
 
 def _record_agents(user_agents: Table, events: DataFrame, mark: Mark, overrides: Sequence[Override]) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cartwake import schemas
-from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions, product_names, products_among
+from cartwake.operators.catalog import MENTION_FIELDS, discovery_changes, last_mentions
 from cartwake.operators.messages import cleaned_messages
 from cartwake.plans.crawl import merge_results
 from cartwake.queries import streams
@@ -23,7 +23,7 @@ from cartwake.sources.datasets import input_path
 from cartwake.sources.lake import Lake
 from cartwake.sources.table import Mark, Table
 from cartwake.sources.topic import KafkaTopic, stream_archive
-from cartwake.streaming import ingest, sessions, view_to_order
+from cartwake.streaming import enrich, ingest, sessions, view_to_order
 from cartwake.streaming.runner import run_until
 from tests.awkward import awkward_tables
 from tests.building import NEW_YEAR, arrow_table, frame, message, stopped_at, topic
@@ -111,17 +111,19 @@ def test_deduplicating_ingestion_survives_a_replayed_batch(deliver, resume, monk
     assert bag(resume("stream_dedup_messages").select("device_id")) == bag(zip("de"))
 
 
-def test_small_batch_neither_shuffles_nor_aggregates_a_large_catalog(spark, lake):
+def test_small_batch_neither_shuffles_nor_aggregates_a_large_catalog(spark, lake, monkeypatch):
     products = spark.range(50_000).selectExpr("id AS product_id", "'u' AS current_url", "'Ring' AS product_name")
     ingest.seed_catalog(products.to(schemas.CATALOG), lake)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for number in range(2):
-            mentions = [{"product_id": str(4999 * n), "current_url": "new"} for n in range(10)]
+            mentions = [{"product_id": str(4999 * n), "current_url": "new", "time_stamp": 1} for n in range(10)]
             batch = topic(spark, mentions, first_offset=10 * number)
             mark = Mark("stream", number)
             assert shuffled_rows(spark, ingest.ingest_batch, batch, mark, lake, [ingest.CATALOG]) < 200
-        names = product_names(products_among(lake[ingest.CATALOG].read(), products.where("product_id % 4999 = 0")))
-        assert shuffled_rows(spark, names.rows.collect) < 200
+        lake["ip_ranges"].create(schemas.IP_RANGES)
+        monkeypatch.setattr(enrich, "start_batches", lambda _, on_batch, *__: on_batch)
+        assert shuffled_rows(spark, enrich.start_enrichment(batch, lake), batch, mark) < 200
+    assert bag(lake["live_silver_events"].read().select("product_name")) == bag([("Ring",)] * 10)
 
 
 def test_known_orders_never_meet_known_views_and_a_crowded_key_loses_no_pair(spark, monkeypatch):
