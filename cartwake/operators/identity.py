@@ -22,8 +22,11 @@ from cartwake.session import materialize
 # A task looks at this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_IN_MEMORY = 100
 
+# The more edges a task sees, the fewer passes it takes. So tasks are filled up to what those batches hold.
+EDGES_PER_TASK = 400_000
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+
+def _choose_leaders(edges: DataFrame, count: int, seed: int) -> DataFrame:
     """For each node, the `leader` with the lowest lot among all that its task can connect it to.
 
     That includes its neighbours, which is what contraction needs; whatever else the task's edges
@@ -56,6 +59,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .hint("rebalance", "node")
+        .coalesce(count // EDGES_PER_TASK + 1)
         .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
         .mapInArrow(local_leaders, f"node {kind}, leader {kind}, lot bigint")
         .groupBy("node")
@@ -67,9 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge `(a, b)` to another, a `leader` that just its component shares."""
     passes: list[DataFrame] = []
     remaining = edges
-    while not (remaining := materialize(_simple(remaining))).isEmpty():
+    while count := (remaining := materialize(_simple(remaining))).count():
         # Which edges meet in a task can differ between runs, so the choice is stored before its two uses.
-        passes.append(materialize(_choose_leaders(remaining, seed=len(passes))))
+        passes.append(materialize(_choose_leaders(remaining, count, seed=len(passes))))
         for end in ("a", "b"):
             renamed = lookup_join(remaining, passes[-1].withColumnRenamed("node", end), [end])
             remaining = renamed.drop(end).withColumnRenamed("leader", end)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from cartwake.operators import click_rank
+from cartwake.operators import click_rank, identity
 from cartwake.operators.baskets import bought_together
 from cartwake.operators.identity import connected_components
 from cartwake.operators.orders import latest_orders
@@ -34,7 +34,8 @@ def test_click_rank_solves_the_walkers_equations(spark, request, monkeypatch, fo
     assert [row.score for row in rows] == pytest.approx(scores, rel=1e-7)
 
 
-def test_components_of_long_chains_and_a_hub_that_no_task_sees_whole(spark):
+def test_components_of_long_chains_and_a_hub_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(identity, "EDGES_PER_TASK", 10)
     nodes = Random(3).sample(range(10**6), 900)
     groups = [nodes[:300], nodes[300:598], nodes[598:600], nodes[600:]]
     edges = [edge for chain in groups[:3] for edge in pairwise(chain)] + [(nodes[600], node) for node in groups[3]]
