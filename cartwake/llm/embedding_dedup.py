@@ -115,7 +115,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, block_vectors
     tiles = tiles.repartition(max(2 * cores, blocks**2 // 64), "low", "high")
     suspects = tiles.groupBy("low", "high").applyInArrow(screen, tiles.schema)
     with_originals = suspects.join(distinct.select("node", "copies", "embedding"), "node")
-    tallies = with_originals.groupBy("low", "high").applyInArrow(verify, TALLY_SCHEMA)
+    tallies = stored(with_originals.groupBy("low", "high").applyInArrow(verify, TALLY_SCHEMA))
 
     members = lookup_join(vectors.rows, distinct.select("embedding", "node", "copies"), ["embedding"]).drop("embedding")
     return link_summary(members, "vec_id", tallies).withColumn("kept", F.expr("vec_id = component_id"))

@@ -303,7 +303,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.7
     members = stored(_members(_shared_prefix_tokens(texts, order, least, buckets), distinct_sets, least))
     members = _with_cliques(members, texts, width, least)
     in_trees = _tally_links(_texts_of(members, texts), stored(_routes(members)), order, least)
-    tallies = in_trees.union(_tally_cliques(members))
+    tallies = stored(in_trees).union(stored(_tally_cliques(members)))
 
     nodes = lookup_join(sets, distinct_sets.drop("version"), _SET_KEY)
     return link_summary(nodes.select("doc_id", "n_shingles", "n_rows", "node", "copies"), "doc_id", tallies)

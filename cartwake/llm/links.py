@@ -56,9 +56,8 @@ def link_summary(members: DataFrame, key: str, tallies: DataFrame) -> DataFrame:
     """Give each of `members` its `n_links` and its `component_id`, the least `key` that links lead to.
 
     A member has a `node`, the least key among its exact `copies`, or nulls if it can link with nothing.
-    `tallies` are the tables of `LinkTally` over those nodes.
+    `tallies` are the stored tables of `LinkTally` over those nodes.
     """
-    tallies = stored(tallies)
     leaders = stored(connected_components(tallies.selectExpr("node AS a", "root AS b")))
     least = leaders.groupBy("leader").agg(F.min("node").alias("least"))
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
