@@ -7,8 +7,10 @@ the same as for the whole text, at a fraction of the cost. Other kinds of tokeni
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -16,16 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartwake.llm.arrays import Ragged, positions
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_BYTES = 2**24
 
-_FRAGMENTS_PER_CALL = 100
+_FRAGMENTS_PER_CALL = 30
 _TEXTS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 
+# The tokenizer's pattern never splits a fragment like this, so running it can be skipped, which halves the cost.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+
+# Byte-level tokens write a space as `Ġ`. A vocabulary that was learned under that pattern has no token like this.
+_TOKEN_ACROSS_WORDS = re.compile("[A-Za-z]Ġ|.Ġ[A-Za-z]")
+
 # Bits in the kind of a byte. A text may be cut between a byte that `_ENDS_...` and one that `_FOLLOWS_...` alike.
 _ENDS_WORD = _FOLLOWS_WORD = 1
 _ENDS_LETTERS = _FOLLOWS_LETTERS = 2
@@ -60,22 +69,29 @@ class Vocabulary:
             settings["normalizer"] is None
             and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
             and all(_stays_whole(token) for token in added)
+            and not any(map(_TOKEN_ACROSS_WORDS.search, ids))
         )
         token_bytes = np.bincount(list(ids.values()), list(map(len, ids)), size).astype(np.int64)
         return cls(definition, size, token_bytes if can_cut else None)
 
 
 def _stays_whole(added_token: dict) -> bool:
-    """Whether no cut falls into or disturbs a special token, and its characters are its bytes."""
+    """Whether a special token is safe from cuts, cannot lie in a plain word, and has a byte per character."""
     content = added_token["content"]
     takes_context = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return content.isascii() and not takes_context and not set(content.encode()) & set(_ASCII_SPACE + _PUNCTUATION)
+    may_be_cut = set(content.encode()) & set(_ASCII_SPACE + _PUNCTUATION)
+    return content.isascii() and not (takes_context or may_be_cut or content.isalpha())
 
 
 def _kinds(content: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(content.tobytes().translate(table), np.uint8)
 
 
+def _one_by_one(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array([encoding.ids for some in batched(texts, _TEXTS_PER_CALL) for encoding in encode(list(some))], _IDS)
+
+
 class Encoder:
     """A task's tokenizer. It remembers the ids of up to `REMEMBERED_BYTES` of fragments."""
 
@@ -83,6 +99,8 @@ class Encoder:
         # A task has one core, whatever the machine has.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._token_bytes = Tokenizer.from_str(vocabulary.definition), vocabulary.token_bytes
+        self._word_tokenizer = Tokenizer(self._tokenizer.model)
+        self._word_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
     def forget(self) -> None:
@@ -92,7 +110,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without any that the tokenizer would add around it."""
         if self._token_bytes is None:
-            return Ragged.of_lists(self._one_by_one(texts.to_pylist()))
+            return Ragged.of_lists(_one_by_one(self._tokenizer, texts.to_pylist()))
         content = Ragged.of_bytes(texts)
         is_cut = np.zeros(len(content.values) + 1, bool)
         is_cut[1:-1] = _kinds(content.values[:-1], _BEFORE_CUT) & _kinds(content.values[1:], _AFTER_CUT)
@@ -109,22 +127,24 @@ class Encoder:
         content = Ragged.of_bytes(fragments)
         firsts, lasts = content.values[content.offsets[:-1]], content.values[content.offsets[1:] - 1]
         can_chain = _kinds(lasts, _BEFORE_CUT) & _kinds(firsts, _AFTER_CUT) & _ENDS_WORD > 0
-        for is_new, encode in (((places < 0) & can_chain, self._chained), ((places < 0) & ~can_chain, self._one_by_one)):
+        is_plain_word = np.asarray(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        fastest_first = (
+            (is_plain_word, partial(self._chained, self._word_tokenizer)),
+            (can_chain, partial(self._chained, self._tokenizer)),
+            (True, partial(_one_by_one, self._tokenizer)),
+        )
+        for is_suited, encode in fastest_first:
+            is_new = (places < 0) & is_suited
             new = fragments.filter(pa.array(is_new))
             places[is_new] = len(self._known) + np.arange(len(new))
             self._known = pa.concat_arrays([self._known, new])
             self._known_ids = pa.concat_arrays([self._known_ids, encode(new.to_numpy(zero_copy_only=False))])
         return self._known_ids.take(places)
 
-    def _one_by_one(self, texts: Sequence[str]) -> pa.Array:
-        encode = self._tokenizer.encode_batch_fast
-        calls = (encode(list(some), add_special_tokens=False) for some in batched(texts, _TEXTS_PER_CALL))
-        return pa.array([encoding.ids for encodings in calls for encoding in encodings], _IDS)
-
-    def _chained(self, fragments: Sequence[str]) -> pa.Array:
+    def _chained(self, tokenizer: Tokenizer, fragments: Sequence[str]) -> pa.Array:
         """Fragments that would be cut apart again are encoded many to a text, and told apart by their bytes."""
         chains = ["".join(some) for some in batched(fragments, _FRAGMENTS_PER_CALL)]
-        ids = np.asarray(pc.list_flatten(self._one_by_one(chains)))
+        ids = np.asarray(pc.list_flatten(_one_by_one(tokenizer, chains)))
         token_starts = Ragged.of_lengths(ids, self._token_bytes[ids]).offsets
         fragment_starts = Ragged.of_bytes(pa.array(fragments, pa.string())).offsets
         return Ragged(ids, token_starts.searchsorted(fragment_starts)).to_lists()
