@@ -2,7 +2,6 @@
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,50 +16,47 @@ def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
 
 
-def _kmeans(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The centres that Lloyd's algorithm finds. Those that end up without points are left out."""
-    centres = points[random.choice(len(points), clusters, replace=False)]
+def _split(points: np.ndarray, clusters: int, random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The points and the centre of each cluster that Lloyd's algorithm finds; none unless there are several."""
+    if min(clusters, len(points)) < 2:
+        return []
+    centres = points[random.permutation(len(points))[:clusters]]
     for _ in range(_ITERATIONS):
         cluster = _nearest_centre(points, centres)
-        centres = np.stack([points[cluster == number].mean(axis=0) for number in np.unique(cluster)])
-    return centres[np.unique(_nearest_centre(points, centres))]
-
-
-@dataclass(frozen=True)
-class _Branch:
-    """An inner node. A child is the number of another branch, or `~n` for leaf `n`."""
-
-    centres: np.ndarray
-    spreads: np.ndarray
-    children: list[int]
+        members = [points[cluster == number] for number in np.unique(cluster)]
+        centres = np.stack([own.mean(axis=0) for own in members])
+    return list(zip(members, centres, strict=True)) if len(members) > 1 else []
 
 
 class KMeansTree:
-    """A tree of about `leaves` leaves over a `sample`. Leaves with neighbouring numbers lie near each other."""
+    """A tree of about `leaves` leaves over a `sample`. Leaves with neighbouring numbers lie near each other.
+
+    Nodes are numbered after their children, so the root is the last.
+    """
 
     def __init__(self, sample: np.ndarray, leaves: int):
-        self._branches: list[_Branch] = []
-        self._leaf_centres: list[np.ndarray] = []
-        points = np.unique(sample, axis=0)
-        self._root = self._grow(points, np.zeros(sample.shape[1]), leaves, np.random.default_rng(0))
+        self._children: list[list[int]] = []
+        self._leaf_numbers: dict[int, int] = {}
+        centres, spreads, leaf_centres, random = [], [], [], np.random.default_rng(0)
+
+        def grow(points: np.ndarray, centre: np.ndarray, wanted: int) -> int:
+            first_leaf, children = len(leaf_centres), []
+            for own, own_centre in _split(points, min(BRANCHING, wanted), random):
+                children.append(grow(own, own_centre, min(round(wanted * len(own) / len(points)), 3 * wanted // 4)))
+            if not children:
+                self._leaf_numbers[len(centres)] = len(leaf_centres)
+                leaf_centres.append(centre)
+            self._children.append(children)
+            centres.append(centre)
+            spreads.append(np.sqrt(np.mean((leaf_centres[first_leaf:] - centre) ** 2)))
+            return len(centres) - 1
+
+        self._root = grow(np.unique(sample, axis=0), np.zeros(sample.shape[1]), leaves)
+        self._centres, self._spreads = np.array(centres), np.array(spreads)
 
     @property
     def leaves(self) -> int:
-        return len(self._leaf_centres)
-
-    def _grow(self, points: np.ndarray, centre: np.ndarray, leaves: int, random: np.random.Generator) -> int:
-        clusters = min(BRANCHING, leaves, len(points))
-        if clusters < 2 or len(centres := _kmeans(points, clusters, random)) < 2:
-            self._leaf_centres.append(centre)
-            return ~(self.leaves - 1)
-        cluster, children, spreads = _nearest_centre(points, centres), [], []
-        for number, own_centre in enumerate(centres):
-            own, first_leaf = points[cluster == number], self.leaves
-            share = min(round(leaves * len(own) / len(points)), 3 * leaves // 4)
-            children.append(self._grow(own, own_centre, share, random))
-            spreads.append(np.sqrt(np.mean((np.array(self._leaf_centres[first_leaf:]) - own_centre) ** 2)))
-        self._branches.append(_Branch(centres, np.array(spreads), children))
-        return len(self._branches) - 1
+        return len(self._leaf_numbers)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always going to the nearest centre."""
@@ -68,24 +64,21 @@ class KMeansTree:
         descending = [(self._root, np.arange(len(points)))]
         while descending:
             node, rows = descending.pop()
-            if node < 0:
-                leaves[rows] = ~node
+            if not (children := self._children[node]):
+                leaves[rows] = self._leaf_numbers[node]
             elif len(rows):
-                branch = self._branches[node]
-                cluster = _nearest_centre(points[rows], branch.centres)
-                descending.extend((child, rows[cluster == number]) for number, child in enumerate(branch.children))
+                cluster = _nearest_centre(points[rows], self._centres[children])
+                descending.extend((child, rows[cluster == number]) for number, child in enumerate(children))
         return leaves
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, lazily, in the order in which a priority queue of the unexplored branches yields them."""
-        reach = _OPTIMISM * np.linalg.norm(query)
+        # The sample bounds the tree, and one product for all its nodes costs less than a call for each branch.
+        costs = (self._centres @ -query - _OPTIMISM * np.linalg.norm(query) * self._spreads).tolist()
         queue = [(0.0, self._root)]
         while queue:
             _, node = heapq.heappop(queue)
-            if node < 0:
-                yield ~node
-                continue
-            branch = self._branches[node]
-            promise = branch.centres @ query + reach * branch.spreads
-            for entry in zip((-promise).tolist(), branch.children, strict=True):
-                heapq.heappush(queue, entry)
+            if not (children := self._children[node]):
+                yield self._leaf_numbers[node]
+            for child in children:
+                heapq.heappush(queue, (costs[child], child))

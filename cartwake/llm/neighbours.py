@@ -22,6 +22,7 @@ from cartwake.llm.kmeans_tree import KMeansTree
 from cartwake.llm.samples import draw
 from cartwake.llm.vectors import Vectors, matrix, pair_products, read_vectors
 from cartwake.session import stored
+from cartwake.sources.datasets import spread
 
 PART_VECTORS = 2**14
 LANE_QUERIES = 2**13
@@ -198,7 +199,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 20, reca
     asked, dimensions = read_vectors(queries, index.dimensions), index.dimensions
     calibration = calibrate(index, asked, k, recall)
     cells = _cells(index.leaf_sizes)
-    routes = stored(_routes(index, asked.usable, cells, calibration.visits, k))
+    routes = stored(_routes(index, spread(asked.usable), cells, calibration.visits, k))
     parts = np.ceil(np.bincount(cells, index.leaf_sizes) / PART_VECTORS)
     lanes = np.ceil(_counts(routes, "cell", len(parts)) / _lane_queries(asked, int(parts.sum())))
 
