@@ -2,9 +2,9 @@
 
 A text is its words with A to Z in lower case, and then one end. The baseline is an add-one unigram model of
 those tokens. The attention model reads the words' subword ids. Its softmax is factored: the network predicts the
-next subword's *class*, and within a class subwords are as likely as they are frequent in all training text. The
-commonest subwords have a class to themselves. This keeps the model normalised over the whole vocabulary at a
-cost that allows scoring every token of a corpus.
+next subword's *class*, and within a class subwords are as likely as they are frequent in all training text. A class
+holds subwords that follow the same subwords. This keeps the model normalised over the whole vocabulary at a cost
+that allows scoring every token of a corpus.
 """
 
 import math
@@ -22,6 +22,7 @@ from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.frames import commonest, plain_text, text_chunks
 from cartwake.llm.samples import sample_by_class
 from cartwake.llm.subwords import Encoder, Vocabulary
+from cartwake.llm.token_classes import cluster_by_predecessor
 from cartwake.llm.words import Words
 from cartwake.operators.joins import lookup_join
 from cartwake.session import stored
@@ -40,22 +41,18 @@ _SCORED_SCHEMA = (
 
 
 class Alphabet:
-    """What the network calls each subword, given the `counts` of all of them. The end of a text is the last one."""
+    """What the network calls each subword, given the `counts` of all of them and the ids of a `sample` of texts.
 
-    def __init__(self, counts: np.ndarray, first_counts: np.ndarray, shape: Shape):
+    The end of a text is the last subword.
+    """
+
+    def __init__(self, counts: np.ndarray, sample: Ragged, shape: Shape):
         self.shape, self.end = shape, len(counts) - 1
-        counts = counts + 0.1
+        counts, inputs = counts + 0.1, min(shape.inputs, len(counts))
         commonest_first = np.argsort(-counts, kind="stable")
-        self.inputs = np.minimum(np.argsort(commonest_first), shape.inputs - 1).astype(np.min_scalar_type(shape.inputs))
-
-        # The other half of the classes take equal shares of the rest. Subwords that mostly start a word
-        # (`first_counts`) are kept together, as the network can tell where a word ends.
-        own, shared = np.split(commonest_first, [shape.outputs // 2])
-        shared = shared[np.argsort(2 * first_counts[shared] > counts[shared], kind="stable")]
-        share_before = (np.cumsum(counts[shared]) - counts[shared]) / counts[shared].sum()
-        self.classes = np.zeros(len(counts), np.min_scalar_type(shape.outputs))
-        self.classes[own] = np.arange(len(own))
-        self.classes[shared] = len(own) + _cut_into(shape.outputs - len(own), share_before)
+        self.inputs = np.minimum(np.argsort(commonest_first), inputs - 1).astype(np.min_scalar_type(inputs))
+        classes = cluster_by_predecessor(self.inputs.take(self.ended(sample).values), inputs, shape.outputs)
+        self.classes = classes.astype(np.min_scalar_type(shape.outputs))[self.inputs]
         self.log_shares = np.log(counts / np.bincount(self.classes, counts)[self.classes])
 
     def ended(self, ids: Ragged) -> Ragged:
@@ -73,13 +70,6 @@ class Alphabet:
         return (of_classes + ended.sums(self.log_shares.take(ended.values))) / math.log(10)
 
 
-def _cut_into(classes: int, share_before: np.ndarray) -> np.ndarray:
-    """Number ascending shares with `classes` of about equal width. No number is skipped, so no class is empty."""
-    steps = np.arange(len(share_before))
-    rising_by_one = np.minimum.accumulate((share_before * classes).astype(np.int64) - steps) + steps
-    return np.clip(rising_by_one, steps + classes - len(steps), classes - 1)
-
-
 @dataclass(frozen=True)
 class CorpusModel:
     """Both models. `word_counts` is a stored table of each `word` and its `count`; every text has one of `ends`."""
@@ -102,8 +92,8 @@ def _subword_ids(encoder: Encoder, words: Ragged, distinct_words: pa.Array) -> R
     return Ragged(by_word.values, by_word.offsets[words.offsets])
 
 
-def _training_windows(texts: pa.Array, vocabulary: Vocabulary, alphabet: Alphabet) -> Windows:
-    return alphabet.windows(alphabet.ended(_subword_ids(Encoder(vocabulary), *Words(texts).numbered())))
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    return _subword_ids(Encoder(vocabulary), *Words(texts).numbered())
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -115,30 +105,25 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_subwords(word_counts: DataFrame, ends: int, vocabulary: Vocabulary, shape: Shape) -> Alphabet:
+def _count_subwords(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (counts, first_counts) = Encoder(vocabulary), np.zeros((2, vocabulary.size))
+        encoder, counts = Encoder(vocabulary), np.zeros(vocabulary.size)
         for batch in batches:
-            ids, weights = _spell(encoder, batch["word"]), np.asarray(batch["count"])
+            ids = _spell(encoder, batch["word"])
             encoder.forget()
-            counts += np.bincount(ids.values, np.repeat(weights, ids.lengths), vocabulary.size)
-            spelled = ids.lengths > 0
-            first_counts += np.bincount(ids.values[ids.offsets[:-1][spelled]], weights[spelled], vocabulary.size)
+            counts += np.bincount(ids.values, np.repeat(np.asarray(batch["count"]), ids.lengths), vocabulary.size)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"id": seen, "count": counts[seen], "first_count": first_counts[seen]})
+        yield pa.record_batch({"id": seen, "count": counts[seen]})
 
-    partial = word_counts.mapInArrow(count, "id bigint, count double, first_count double")
-    ids, *columns = map(np.asarray, partial.groupBy("id").sum("count", "first_count").toArrow().columns)
-    return Alphabet(*(np.append(np.bincount(ids, counts, vocabulary.size), ends) for counts in columns), shape)
+    summed = word_counts.mapInArrow(count, "id bigint, count double").groupBy("id").sum("count").toArrow()
+    return np.bincount(*map(np.asarray, summed.columns), vocabulary.size)
 
 
-def _train_side_by_side(
-    shards: DataFrame, network: Network, vocabulary: Vocabulary, alphabet: Alphabet
-) -> Network:
+def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabulary, alphabet: Alphabet) -> Network:
     """Train a copy of the network on each `shard` of texts, and average the copies by how much each has read."""
 
     def train(shard: pa.Table) -> pa.Table:
-        windows = _training_windows(shard["text"].combine_chunks().sort(), vocabulary, alphabet)
+        windows = alphabet.windows(alphabet.ended(_encode(shard["text"].combine_chunks().sort(), vocabulary)))
         weighted = len(windows) * np.append(network.trained(windows, _LATER_RATE).parameters, 1.0)
         return pa.table({"weighted": [weighted.tobytes()]})
 
@@ -158,16 +143,19 @@ def fit_corpus_model(
 ) -> CorpusModel:
     """Learn from `documents` (`doc_id`, `text`). Null texts are empty, and repeated rows each count.
 
-    Words and subwords are counted in all texts. The network takes `first_steps` on a sample of at most
-    `first_bytes`, and then trains across the cluster on the share `trained_share` of the distinct texts.
+    Words and subwords are counted in all texts. A sample of at most `first_bytes` gives the subwords their classes
+    and the network its `first_steps`. It then trains across the cluster on the share `trained_share` of the
+    distinct texts.
     """
     texts = documents.select(plain_text("text").alias("text"))
     word_counts, ends = stored(_count_words(texts)), texts.count()
     words, distinct_words = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    alphabet = _count_subwords(word_counts, ends, vocabulary, shape)
 
     sample = sample_by_class(documents.select("doc_id", "text", F.lit(0).alias("all")), "all", first_bytes)
-    network = Network(shape).trained(_training_windows(sample.texts, vocabulary, alphabet), _FIRST_RATE, first_steps)
+    sample_ids = _encode(sample.texts, vocabulary)
+    alphabet = Alphabet(np.append(_count_subwords(word_counts, vocabulary), ends), sample_ids, shape)
+    network = Network(shape).trained(alphabet.windows(alphabet.ended(sample_ids)), _FIRST_RATE, first_steps)
+
     trainers = max(1, math.ceil(words * trained_share / _WORDS_PER_TRAINER))
     shards = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < trained_share * 2**32).distinct()
     shards = shards.withColumn("shard", F.pmod(F.hash("text"), F.lit(trainers)))

@@ -12,6 +12,7 @@ from cartwake.llm.arrays import Ragged, softmax
 from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.lm_scoring import Alphabet, fit_corpus_model, score_texts
 from cartwake.llm.subwords import Vocabulary
+from cartwake.llm.token_classes import cluster_by_predecessor
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sample_table, words_of
 
 TINY = Shape(inputs=7, outputs=6, width=4, hidden=5, window=6, context=2)
@@ -59,11 +60,24 @@ def test_gradients_match_finite_differences(network):
 
 
 @pytest.mark.parametrize("counts", [np.zeros(40), np.arange(40.0) ** 6, np.r_[np.full(4, 1e6), np.zeros(36)]])
-def test_every_class_shares_out_all_its_probability(counts):
-    alphabet = Alphabet(counts, counts * (np.arange(40) % 2), TINY)
+@pytest.mark.parametrize("sample", [[], [3] * 50, list(range(39))], ids=["empty", "one subword", "all subwords"])
+def test_every_class_shares_out_all_its_probability(counts, sample):
+    alphabet = Alphabet(counts, Ragged.of_lengths(np.array(sample, np.int64), [len(sample)]), TINY)
     assert np.bincount(alphabet.classes, np.exp(alphabet.log_shares)) == pytest.approx([1] * TINY.outputs)
 
 
+def test_tokens_share_a_class_if_they_follow_the_same_tokens():
+    # The text goes round three groups of four tokens, and takes any token of the group whose turn it is.
+    text = np.arange(6000) % 3 + 3 * np.random.default_rng(0).integers(4, size=6000)
+    classes = cluster_by_predecessor(text, tokens=12, classes=3)
+    assert sorted(classes[:3]) == [0, 1, 2]
+    assert list(classes) == list(classes[:3]) * 4
+
+
+def test_fewer_tokens_than_classes_get_one_each():
+    assert sorted(cluster_by_predecessor(np.array([0, 1, 0]), tokens=3, classes=8)) == [0, 1, 2]
+
+
 def assert_baseline(scored, texts: dict, training: list[str | None]) -> None:
     counts = Counter(token for text in training for token in [*words_of(text), None])
     for row in scored:
@@ -120,3 +134,10 @@ def test_sample_documents_are_scored_from_the_training_folds_alone(spark, sample
     texts = dict(sample_table(sample_dir, "documents")[["doc_id", "text"]].itertuples(index=False))
     assert len(scored) == len(texts)
     assert_baseline(scored, texts, [texts[row.doc_id] for row in scored if not row.held_out])
+
+
+def test_held_out_documents_are_likelier_than_by_word_counts(spark, large_dir):
+    # The baseline has the advantage that it pays nothing for spelling a word that it has never seen.
+    held_out = queries.language_model_scores(spark, large_dir).where("held_out")
+    by_attention, by_counts = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert by_attention > by_counts
