@@ -105,43 +105,68 @@ def _entries(bucketed: DataFrame, bounds: Sequence[str], ranges: Size, buckets:
     return Dimension(rows, "_bucket", ranges.total_bytes + buckets * ranges.widest_row_bytes)
 
 
+def _bucket_width() -> Column:
+    return F.coalesce("_width", F.lit(_BLOCK_SIZE))
+
+
+def _with_widths(blocks: DataFrame, widths: DataFrame) -> DataFrame:
+    # There are never more than `_BLOCKS` widths.
+    return blocks.join(F.broadcast(widths), "_block", "left")
+
+
+def _borders(starts: DataFrame) -> list[str]:
+    return sorted({"0" * 32, *(row[0] for row in starts.take(_MAX_BORDERS))})
+
+
 @dataclass(frozen=True)
 class RangeIndex:
-    """Ranges prepared for lookups. Build one with `of_ranges` or `of_hex_ranges`.
+    """Ranges prepared for lookups. Build one with `of_ranges` or `of_hex_ranges`, or reopen one with `of_tables`.
 
-    `in_buckets` adds the `_number` and `_bucket` of each row's `ip`, and `covers` picks its range among the `entries`.
+    `buckets` says how the number line is cut. `in_buckets` adds the `_number` and `_bucket` of each row's `ip`,
+    and `covers` picks its range among the `entries`.
     """
 
     entries: Dimension
+    buckets: DataFrame
     in_buckets: Callable[[DataFrame], DataFrame]
     covers: Column
 
+    @classmethod
+    def _by_widths(cls, entries: Dimension, widths: DataFrame) -> "RangeIndex":
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            numbered = rows.withColumn("_number", address_long("ip"))
+            in_blocks = numbered.withColumn("_block", _round_down("_number", _BLOCK_SIZE))
+            return _with_widths(in_blocks, widths).withColumn("_bucket", _round_down("_number", _bucket_width()))
+
+        return cls(entries, widths, in_buckets, covers=F.expr("_number BETWEEN _start AND _end"))
+
+    @classmethod
+    def _by_borders(cls, entries: Dimension, starts: DataFrame, borders: Sequence[str]) -> "RangeIndex":
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_number", address_hex("ip")).withColumn("_bucket", _rank_among(borders, "_number"))
+
+        covers = F.expr("_number BETWEEN _start AND _end AND (_next IS NULL OR _number < _next)")
+        return cls(entries, starts, in_buckets, covers)
+
     @classmethod
     def of_ranges(cls, ranges: DataFrame, *, include_start: bool = True) -> "RangeIndex":
         """Index the `disjoint_ranges` of a table with the 64-bit bounds `ip_from` and `ip_to`."""
-        # There are never more than `_BLOCKS` widths.
-        widths = F.broadcast(_bucket_widths(ranges))
-        width = F.coalesce("_width", F.lit(_BLOCK_SIZE))
 
         def multiples(low: Column | str, high: Column | str, step: Column) -> Column:
             return F.explode(F.sequence(_round_down(low, step), _round_down(high, step), step))
 
-        def in_buckets(rows: DataFrame) -> DataFrame:
-            numbered = rows.withColumn("_number", address_long("ip"))
-            in_blocks = numbered.withColumn("_block", _round_down("_number", _BLOCK_SIZE))
-            return in_blocks.join(widths, "_block", "left").withColumn("_bucket", _round_down("_number", width))
-
+        widths = _bucket_widths(ranges)
         within_block = F.greatest("_start", "_block"), F.least("_end", F.col("_block") + (_BLOCK_SIZE - 1))
         bucketed = (
             disjoint_ranges(ranges, include_start=include_start)
             .withColumnsRenamed({"ip_from": "_start", "ip_to": "_end"})
             .withColumn("_block", multiples("_start", "_end", F.lit(_BLOCK_SIZE)))
-            .join(widths, "_block", "left")
-            .withColumn("_bucket", multiples(*within_block, width))
+            .transform(_with_widths, widths)
+            .withColumn("_bucket", multiples(*within_block, _bucket_width()))
         )
         size = measure(ranges)
         entries = _entries(bucketed, ("_start", "_end"), size, buckets=_BLOCKS + 2 * size.rows // _RANGES_PER_BUCKET)
-        return cls(entries, in_buckets, covers=F.expr("_number BETWEEN _start AND _end"))
+        return cls._by_widths(entries, widths)
 
     @classmethod
     def of_hex_ranges(cls, ranges: DataFrame) -> "RangeIndex":
@@ -154,20 +179,32 @@ class RangeIndex:
         usable = materialize(bounds).where("_start IS NOT NULL")
         size = measure(usable)
         wanted = min(size.rows // _RANGES_PER_BUCKET + 1, _MAX_BORDERS)
-        chosen = usable.select("_start").orderBy(F.xxhash64("_start")).take(wanted)
-        borders = sorted({"0" * 32, *(row[0] for row in chosen)})
-
-        def in_buckets(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_number", address_hex("ip")).withColumn("_bucket", _rank_among(borders, "_number"))
-
+        chosen = usable.select("_start").orderBy(F.xxhash64("_start"), "_start").limit(wanted)
+        borders = _borders(chosen)
         ranked = usable.withColumn("_first", _rank_among(borders, "_start"))
         bucketed = (
             _with_next_start(ranked, F.floor(F.col("_first") * _ZONES / len(borders)), ("_end", "line_no"))
             .withColumn("_reach", F.least("_end", "_next"))
             .withColumn("_bucket", F.explode(F.sequence("_first", _rank_among(borders, "_reach"))))
         )
-        covers = F.expr("_number BETWEEN _start AND _end AND (_next IS NULL OR _number < _next)")
-        return cls(_entries(bucketed, ("_start", "_end", "_next"), size, len(borders)), in_buckets, covers)
+        return cls._by_borders(_entries(bucketed, ("_start", "_end", "_next"), size, len(borders)), chosen, borders)
+
+    @classmethod
+    def of_tables(cls, entries: DataFrame, buckets: DataFrame) -> "RangeIndex":
+        """The index whose `tables` were stored."""
+        entries, buckets = (
+            rows.toDF(*(name if name in LOCATION else f"_{name}" for name in rows.columns))
+            for rows in (entries, buckets)
+        )
+        measured = Dimension.measured(entries, "_bucket")
+        if "_width" in buckets.columns:
+            return cls._by_widths(measured, buckets)
+        return cls._by_borders(measured, buckets, _borders(buckets))
+
+    def tables(self) -> list[DataFrame]:
+        """The entries and the buckets, under column names that a stored table doesn't hide."""
+        both = (self.entries.rows, self.buckets)
+        return [rows.toDF(*(name.removeprefix("_") for name in rows.columns)) for rows in both]
 
     def materialized(self) -> "RangeIndex":
         """The same index with its entries computed once, for jobs that look up in it many times."""

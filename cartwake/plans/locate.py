@@ -1,6 +1,7 @@
 """Geolocation jobs over text files, and the lake's edition of the address ranges."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from cartwake.sources.text_files import export_csv, read_lines
 log = logging.getLogger(__name__)
 
 NARROW, DUAL_STACK = "ip_ranges", "dual_stack_ranges"
+_INDEXED = "indexed_edition"
 
 
 def _parsed(lines: DataFrame, dual_stack: bool) -> DataFrame:
@@ -28,6 +30,17 @@ def _index(ranges: DataFrame) -> RangeIndex:
     return RangeIndex.of_ranges(ranges.to(schemas.IP_RANGES))
 
 
+def _index_tables(edition: Table) -> list[Table]:
+    return [Table(edition.spark, f"{edition.path}_{part}") for part in ("entries", "buckets")]
+
+
+def _store_index(edition: Table) -> None:
+    """Store an edition's index beside it. Each part notes the write that it was built from."""
+    parts = zip(_index_tables(edition), _index(edition.read()).tables(), strict=True)
+    built_from = Mark(_INDEXED, edition.last_write())
+    run_together(edition.spark, *(partial(table.replace, rows, built_from) for table, rows in parts))
+
+
 def export_locations(
     spark: SparkSession, range_file: str, address_file: str, output_folder: str, *, dual_stack: bool = False
 ) -> DataFrame:
@@ -47,7 +60,10 @@ def export_locations(
 
 
 def load_range_lines(lines: DataFrame, lake: Lake, *, dual_stack: bool = True) -> DataFrame:
-    """Make the valid lines of a range file the lake's edition, quarantine the others, and return all of them."""
+    """Make the valid lines of a range file the lake's edition, quarantine the others, and return all of them.
+
+    The edition's index is stored too, so that later jobs need not sort the ranges again.
+    """
     parsed = _parsed(lines, dual_stack)
     valid = parsed.where("is_valid").drop("line", "is_valid")
     invalid = parsed.where("NOT is_valid").select(*lines.columns)
@@ -58,6 +74,7 @@ def load_range_lines(lines: DataFrame, lake: Lake, *, dual_stack: bool = True) -
         return lake[NARROW].replace(valid.to(schemas.IP_RANGES))
 
     loaded, quarantined = run_together(lake.spark, store, lambda: lake["quarantined_range_lines"].replace(invalid))
+    _store_index(lake[DUAL_STACK if dual_stack else NARROW])
     log.info("loaded %d ranges, quarantined %d lines", loaded, quarantined)
     return parsed.drop("line")
 
@@ -70,7 +87,10 @@ def edition_in_force(lake: Lake) -> str:
 
 
 def read_places(spark: SparkSession, location: str) -> RangeIndex:
-    """The index of stored ranges, be they narrow or dual-stack."""
-    if not location.startswith(CATALOG_PREFIX) and (table := Table(spark, location)).exists():
-        return _index(table.read())
-    return _index(read_location(spark, location, schemas.IP_RANGES))
+    """The index of stored ranges, be they narrow or dual-stack. It is built unless a current one is stored."""
+    if location.startswith(CATALOG_PREFIX) or not (edition := Table(spark, location)).exists():
+        return _index(read_location(spark, location, schemas.IP_RANGES))
+    parts = _index_tables(edition)
+    if {table.position(_INDEXED) for table in parts} == {edition.last_write()}:
+        return RangeIndex.of_tables(*(table.read() for table in parts))
+    return _index(edition.read())

@@ -23,7 +23,11 @@ LAYOUTS = {
     "product_dim": PLAIN,
     "user_agent_dim": PLAIN,
     "ip_ranges": PLAIN,
+    "ip_ranges_entries": PLAIN,
+    "ip_ranges_buckets": PLAIN,
     "dual_stack_ranges": PLAIN,
+    "dual_stack_ranges_entries": PLAIN,
+    "dual_stack_ranges_buckets": PLAIN,
     "agent_rules": PLAIN,
     "silver_events": BY_DAY,
     "customers": Layout(key=("customer",)),

@@ -9,11 +9,11 @@ import pytest
 from cartwake import schemas
 from cartwake.operators.address_files import parse_range_lines
 from cartwake.operators.geo import RangeIndex
-from cartwake.plans.locate import edition_in_force, export_locations, load_range_lines
+from cartwake.plans.locate import edition_in_force, export_locations, load_range_lines, read_places
 from cartwake.session import configured
 from cartwake.sources.text_files import read_lines
 from tests.building import frame
-from tests.comparing import bag
+from tests.comparing import bag, plan
 
 
 def city_of(number: int, ranges: list[tuple], *, include_start: bool = True) -> str | None:
@@ -62,6 +62,22 @@ def test_dual_stack_index_is_exact_over_128_bits(spark):
     assert_cities(spark, index, {number: city_of(number, ranges) for number in numbers})
 
 
+@pytest.mark.parametrize("bits", [32, 128])
+def test_loaded_edition_is_searched_without_sorting_its_ranges_again(spark, lake, bits):
+    ranges, numbers = random_ranges(bits)
+    lines = frame(spark, enumerate(",".join(map(str, row)) for row in ranges), schemas.NUMBERED_LINES)
+    load_range_lines(lines, lake, dual_stack=bits > 32)
+    index = read_places(spark, edition_in_force(lake))
+    assert "Window" not in plan(index.locate(frame(spark, [("0.0.0.1",)], "ip string")))
+    assert_cities(spark, index, {number: city_of(number, ranges) for number in numbers})
+
+
+def test_index_of_an_earlier_edition_is_not_used(spark, lake):
+    load_range_lines(frame(spark, [(0, "1,2,a,b,c,old,1,2")], schemas.NUMBERED_LINES), lake, dual_stack=False)
+    lake["ip_ranges"].replace(frame(spark, [(2, 3, "a", "b", "c", "new", 1.0, 2.0)], schemas.IP_RANGES))
+    assert_cities(spark, read_places(spark, edition_in_force(lake)), {1: None, 2: "new", 3: "new"})
+
+
 def test_bad_range_lines_are_quarantined_with_their_text(spark, lake):
     lines = ['1,2,NA,"A, ""B""",-,None,1.5,north', " ", "2,1,a,b,c,d,1,2", "1,2,a"]
     load_range_lines(frame(spark, enumerate(lines), schemas.NUMBERED_LINES), lake)
