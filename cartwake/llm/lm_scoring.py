@@ -31,9 +31,10 @@ from cartwake.session import stored
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
 _WORDS_PER_TRAINER = 2**17
 _FIRST_RATE, _LATER_RATE = 0.03, 0.005
+_TERMS_SCHEMA = "place bigint, term double"
 _SCORED_SCHEMA = (
     "row bigint, doc_id bigint, n_tokens bigint, score double,"
     "common_known bigint, common_log_counts double, rare_words array<string>"
@@ -105,6 +106,11 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _added_up(terms: DataFrame, places: int) -> np.ndarray:
+    """The vector of so many `places` that holds the sum of the `terms` of each."""
+    return np.bincount(*map(np.asarray, terms.groupBy("place").sum("term").toArrow().columns), places)
+
+
 def _count_subwords(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, counts = Encoder(vocabulary), np.zeros(vocabulary.size)
@@ -113,10 +119,9 @@ def _count_subwords(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarra
             encoder.forget()
             counts += np.bincount(ids.values, np.repeat(np.asarray(batch["count"]), ids.lengths), vocabulary.size)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"id": seen, "count": counts[seen]})
+        yield pa.record_batch({"place": seen, "term": counts[seen]})
 
-    summed = word_counts.mapInArrow(count, "id bigint, count double").groupBy("id").sum("count").toArrow()
-    return np.bincount(*map(np.asarray, summed.columns), vocabulary.size)
+    return _added_up(word_counts.mapInArrow(count, _TERMS_SCHEMA), vocabulary.size)
 
 
 def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabulary, alphabet: Alphabet) -> Network:
@@ -125,11 +130,9 @@ def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabul
     def train(shard: pa.Table) -> pa.Table:
         windows = alphabet.windows(alphabet.ended(_encode(shard["text"].combine_chunks().sort(), vocabulary)))
         weighted = len(windows) * np.append(network.trained(windows, _LATER_RATE).parameters, 1.0)
-        return pa.table({"weighted": [weighted.tobytes()]})
+        return pa.table({"place": np.arange(len(weighted)), "term": weighted})
 
-    copies = shards.groupBy("shard").applyInArrow(train, "weighted binary").rdd
-    nothing = np.zeros(len(network.parameters) + 1)
-    summed = copies.treeAggregate(nothing, lambda total, row: total + np.frombuffer(row.weighted), np.add)
+    summed = _added_up(shards.groupBy("shard").applyInArrow(train, _TERMS_SCHEMA), len(network.parameters) + 1)
     return Network(network.shape, (summed[:-1] / summed[-1]).astype(np.float32)) if summed[-1] else network
 
 
