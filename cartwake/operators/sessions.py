@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cartwake.functions.money import total_money, total_units
 from cartwake.functions.time import MINUTE, period_number
 from cartwake.operators.agents import with_agent_attributes
-from cartwake.operators.events import has_cart, is_order, once_per_event
+from cartwake.operators.events import count_events, has_cart, is_order
 from cartwake.operators.joins import lookup_join
 from cartwake.operators.orders import cart_lines
+from cartwake.session import stored
 
 GAP = 30 * MINUTE
 
@@ -77,19 +78,21 @@ def visit_bounds() -> tuple[Column, Column]:
 
 def visit_sessions(events: DataFrame) -> DataFrame:
     """Every visit with its landing page, its number of distinct products, and whether it had an order."""
-    # Distinct products cannot be added up from pieces, so here each event looks up its cell's visit.
-    visit_of_cell = label_pieces(_pieces(events, {})).select("device_id", "_cell", "visit")
-    once = once_per_event(events, "device_id", "time_stamp", "current_url", "product_id", is_order().alias("has_order"))
+    # Copies of an event change neither measure, so only one URL per piece is ever shuffled.
+    measures = {
+        "opening": Measure(F.min, F.struct("time_stamp", "event_id", "current_url")),
+        "has_order": Measure(F.max, is_order()),
+    }
+    pieces, cell = stored(label_pieces(_pieces(events, measures))), ["device_id", "_cell"]
+    # Distinct products cannot be added up from pieces, so each product of a cell looks up its visit.
+    counts = (
+        lookup_join(count_events(in_cells(events), *cell, "product_id"), pieces.select(*cell, "visit"), cell)
+        .groupBy("device_id", F.col("visit").alias("first_second"))
+        .agg(F.sum("events").alias("events"), F.count_distinct("product_id").alias("products"))
+    )
     return (
-        lookup_join(in_cells(once), visit_of_cell, ["device_id", "_cell"])
-        .groupBy(F.col("visit").alias("first_second"), "device_id")
-        .agg(
-            F.max("time_stamp").alias("last_second"),
-            F.min(F.struct("time_stamp", "event_id", "current_url")).alias("opening"),
-            F.count("*").alias("events"),
-            F.count_distinct("product_id").alias("products"),
-            F.max("has_order").alias("has_order"),
-        )
+        merge_pieces(pieces, measures)
+        .join(counts, ["device_id", "first_second"])
         .select(
             "device_id",
             *visit_bounds(),
