@@ -23,7 +23,8 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
