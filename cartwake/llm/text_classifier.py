@@ -100,11 +100,12 @@ class TextClassifier:
 def train_classifier(
     sample: Sample, features: Features, dimensions: int = 8, steps: int = 12_000, learning_rate: float = 2.0
 ) -> TextClassifier:
-    """Take `steps` gradient steps of one text each, at a rate that falls from `learning_rate` to 0.
+    """Take gradient steps of one text each, in random order, at a rate that falls from `learning_rate` to 0.
 
-    Without texts all classes stay equally likely.
+    There are at least `steps`, and enough to read every text twice. Without texts all classes stay equally likely.
     """
     random, bags = np.random.default_rng(0), _bags(sample.texts, features)
+    steps = max(steps, 2 * len(bags))
     vectors, bias = np.zeros((2**features.bits, dimensions), np.float32), np.zeros(len(sample.classes), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, len(sample.classes))).astype(np.float32)
     for step, text in enumerate(random.permutation(steps) % len(bags) if bags else ()):

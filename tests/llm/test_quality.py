@@ -8,6 +8,8 @@ import pytest
 
 from cartwake.llm import queries
 from cartwake.llm.quality import drop_low_quality, fit_quality, score_quality
+from cartwake.llm.samples import Sample
+from cartwake.llm.text_classifier import Features, train_classifier
 from tests.building import frame
 from tests.comparing import bag
 from tests.llm.corpora import LABELS, ODD_TEXTS, documents, labelled_corpus, odd_documents, prose, sample_table
@@ -31,6 +33,16 @@ def test_junk_is_found_after_a_clean_start_and_in_words_never_seen(spark, model)
     assert bag(drop_low_quality(documents(spark, enumerate(texts)), model).select("doc_id")) == bag([(0,)])
 
 
+def test_last_class_is_learned_when_the_first_has_more_texts_than_the_least_steps():
+    # The junk is made up for the test.
+    random = Random(2)
+    texts = [f"{prose(random, 4).upper()}$$$" for _ in range(12_500)] + [prose(random, 12) for _ in range(2000)]
+    model = train_classifier(Sample(pa.array(texts), np.repeat([0, 1], [12_500, 2000]), [0, 1]), Features())
+    unseen = [prose(random, 12) for _ in range(100)]
+    assert (model.probabilities(pa.array(unseen))[:, 1] > 0.5).sum() == 100
+    assert (model.probabilities(pa.array([f"{text.upper()}$$$" for text in unseen]))[:, 1] < 0.5).all()
+
+
 def test_score_does_not_depend_on_the_neighbours_in_a_batch(model):
     texts = [(text or "")[:200] for text in ODD_TEXTS]
     alone = np.vstack([model.probabilities(pa.array([text])) for text in texts])
