@@ -6,36 +6,38 @@ is certain, that is the document's *membership* `m`. If it has `t` tokens and is
 and all sources meet their targets at once, by gradient steps that are each projected onto the allowed rates.
 
 Every step is one pass of partial sums over the documents. The steps themselves are the fitted model: replayed on
-a membership they give its rate, so no rate is stored between passes and no text is ever shuffled.
+a membership they give its rate, so no rate is stored between passes. There can be any number of sources, so their
+targets and steps stay in a table. Texts are shuffled only if that table is too large to broadcast.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import Ragged, positions
+from cartwake.llm.arrays import Ragged, grouped
 from cartwake.llm.frames import map_texts
 from cartwake.llm.samples import sample_by_class
 from cartwake.llm.text_classifier import CHUNK_BYTES, Features, TextClassifier, train_classifier
 from cartwake.llm.vectors import matrix
 from cartwake.llm.words import Words
+from cartwake.operators.joins import Dimension, measure
 from cartwake.session import stored
 
 log = logging.getLogger(__name__)
 
-MAX_SOURCES = 1_000
 MAX_STEPS = 40
 
 # Fitting ends when no total is further from its target than this share of it, or when no total moves by as much.
 TOLERANCE = 2e-3
 
 _PROFILE = "n_tokens bigint, posteriors array<double>"
+_UNNAMED = ""
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Targets:
 
     `domains` and `sources` give weights by name, which need not add up to 1. The weight under `None` is that of all
     unnamed sources together, null included, and by default 0. Without weights, each gets its present share of the
-    tokens to the power `flattening`, and only the `MAX_SOURCES` largest sources are told apart.
+    tokens to the power `flattening`, and null is a source like any other.
 
     The mixture has `budget` times the tokens of the input, and uses no document more than `max_rate` times.
     """
@@ -64,25 +66,40 @@ class Targets:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. A membership has an entry for each domain, each of the `sources`, and all other sources."""
+    """Fitted rates. Each step has an entry for each domain in `steps`, and one for each source in `source_steps`.
+
+    If only some sources are `named`, all others count as null. A source that the table lacks takes `other_steps`.
+    """
 
     classifier: TextClassifier
-    sources: Sequence[str]
+    named: Sequence[str] | None
     max_rate: float
-    steps: Sequence[np.ndarray] = ()
+    steps: Sequence[np.ndarray]
+    source_steps: Dimension
+    other_steps: Sequence[float] = ()
+
+
+def _key(source: Column, named: Sequence[str] | None) -> Column:
+    """What a source is joined on. The prefix tells a source with an empty name from the unnamed ones."""
+    name = source.cast("string")
+    is_named = name.isNotNull() if named is None else name.isin(named)
+    return F.when(is_named, F.concat(F.lit(":"), name)).otherwise(_UNNAMED)
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    return F.lit(list(map(float, values))).cast("array<double>")
 
 
-def _parts(profiles: pa.Array, sources: pa.Array, named: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens, the domain posteriors and the number of the source of each document."""
+def _parts(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and the domain posteriors of each profile."""
     posteriors = profiles.field("posteriors")
-    source = positions(sources.cast(pa.string()), pa.array(named, pa.string())) % (len(named) + 1)
-    return np.asarray(profiles.field("n_tokens")), matrix(posteriors, len(posteriors[0])), source
+    return np.asarray(profiles.field("n_tokens")), matrix(posteriors, len(posteriors[0]))
 
 
-def _replay(steps: Sequence[np.ndarray], max_rate: float, posteriors: np.ndarray, source: np.ndarray) -> np.ndarray:
-    rates, domains = np.zeros(len(source)), posteriors.shape[1]
-    for step in steps:
-        rates = np.clip(rates + (posteriors * step[:domains]).sum(axis=1) + step[domains:][source], 0, max_rate)
+def _replay(steps: Sequence[np.ndarray], max_rate: float, posteriors: np.ndarray, source_steps: pa.Array) -> np.ndarray:
+    rates = np.zeros(len(posteriors))
+    for step, source_step in zip(steps, matrix(source_steps, len(steps)).T, strict=True):
+        rates = np.clip(rates + (posteriors * step).sum(axis=1) + source_step, 0, max_rate)
     return rates
 
 
@@ -97,25 +114,74 @@ def _profiles(classifier: TextClassifier, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.diff(Words(texts).offsets)), lists], ["n_tokens", "posteriors"])
 
 
-def _moments(profiles: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The sum of `rate * tokens * outer(m, m)` over all memberships `m`. Only its entries above 0 travel."""
-    named, steps, max_rate = mixture.sources, mixture.steps, mixture.max_rate
-    domains = len(mixture.classifier.classes)
-    size = domains + len(named) + 1
+def _each(domains: int, entry: Callable[[int], Column]) -> Column:
+    return F.array(*map(entry, range(domains))).cast("array<double>")
+
+
+def _moments(profiles: DataFrame, domains: int) -> np.ndarray:
+    """The sum of `tokens * outer(posteriors, posteriors)` over the `profile` of all rows."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((size, size))
+        moments = np.zeros((domains, domains))
         for batch in batches:
-            tokens, posteriors, source = _parts(batch["profile"], batch["source"], named)
-            weights = tokens * _replay(steps, max_rate, posteriors, source)
-            moments[:domains, :domains] += posteriors.T @ (weights[:, None] * posteriors)
-            np.add.at(moments[domains:, :domains], source, weights[:, None] * posteriors)
-            np.add.at(moments[domains:, domains:], (source, source), weights)
-        moments[:domains, domains:] = moments[domains:, :domains].T
+            tokens, posteriors = _parts(batch["profile"])
+            moments += posteriors.T @ (tokens[:, None] * posteriors)
         yield pa.record_batch({"entry": np.flatnonzero(moments), "value": moments[moments != 0]})
 
-    summed = profiles.mapInArrow(partial_sums, "entry bigint, value double").groupBy("entry").sum("value").toArrow()
-    return np.bincount(*map(np.asarray, summed.columns), size**2).reshape(size, size).astype(np.float64)
+    terms = profiles.select("profile").mapInArrow(partial_sums, "entry bigint, value double")
+    summed = terms.groupBy("entry").sum("value").toArrow()
+    return np.bincount(*map(np.asarray, summed.columns), domains**2).reshape(domains, domains).astype(np.float64)
+
+
+def _sources(profiles: DataFrame, domains: int, targets: Targets) -> DataFrame:
+    """Each source's `key`, its `profile` of all its tokens and their mean posteriors, and its target's `weight`."""
+    tokens = F.sum("n_tokens")
+    means = _each(domains, lambda at: F.sum(F.col("n_tokens") * F.col("posteriors")[at]) / F.greatest(tokens, F.lit(1)))
+    if targets.sources is None:
+        weight = tokens**targets.flattening
+    else:
+        keys = F.array(*(_key(F.lit(name), None) for name in targets.sources)).cast("array<string>")
+        weights = F.map_from_arrays(keys, _doubles(targets.sources.values()))
+        weight = F.coalesce(F.try_element_at(weights, "key"), F.lit(0.0))
+    profile = F.struct(tokens.alias("n_tokens"), means.alias("posteriors"))
+    by_source = profiles.select("key", "profile.*").groupBy("key")
+    return by_source.agg(profile.alias("profile"), F.when(tokens > 0, weight).otherwise(0.0).alias("weight"))
+
+
+def _totals(profiles: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each source's `key`, its expected `total` of tokens, and their split `by_domain`."""
+    steps, max_rate, domains = mixture.steps, mixture.max_rate, len(mixture.classifier.classes)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (tokens, posteriors), keys = _parts(batch["profile"]), batch["key"].dictionary_encode()
+            weights = tokens * _replay(steps, max_rate, posteriors, batch["steps"])
+            members = grouped(np.asarray(keys.indices))
+            sums = members.sums(np.c_[weights, weights[:, None] * posteriors][members.values])
+            by_domain = Ragged.of_lengths(sums[:, 1:].ravel(), np.full(len(sums), domains)).to_lists()
+            yield pa.record_batch({"key": keys.dictionary, "total": sums[:, 0], "by_domain": by_domain})
+
+    rows = mixture.source_steps.attach(profiles)
+    terms = rows.mapInArrow(partial_sums, "key string, total double, by_domain array<double>")
+    by_domain = _each(domains, lambda at: F.sum(F.col("by_domain")[at]))
+    return terms.groupBy("key").agg(F.sum("total").alias("total"), by_domain.alias("by_domain"))
+
+
+def _step(gram: np.ndarray, explained: np.ndarray, misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The domains' step, and what a source's step gives up for it per unit of the source's mean posteriors.
+
+    With the misses weighed by the inverse of the memberships' Gram matrix, a whole step along the gradient is safe,
+    and exact unless a rate meets a bound. The sources' block of that matrix is diagonal, so they are eliminated.
+    That leaves the domains' block `gram` less what the sources have `explained`, and the `misses` that remain once
+    every source is on its target. Where domains can only move with their sources, the two share the miss.
+    """
+    scales = 1 / np.sqrt(np.maximum(np.diag(gram), 1))
+    spreads, directions = np.linalg.eigh(scales[:, None] * (gram - explained) * scales)
+    is_free, directions = spreads > 1e-9, scales[:, None] * directions
+    free, tied, sizes = directions[:, is_free], directions[:, ~is_free], np.diag(scales**-2) + explained
+    shared = tied @ np.linalg.solve(tied.T @ sizes @ tied, tied.T @ misses)
+    step = free @ (free.T @ (misses - sizes @ shared) / spreads[is_free])
+    return step, step - shared
 
 
 def fit_mixture(documents: DataFrame, classifier: TextClassifier, targets: Targets) -> Mixture:
@@ -123,77 +189,92 @@ def fit_mixture(documents: DataFrame, classifier: TextClassifier, targets: Targe
 
     If no rates from 0 to `max_rate` meet the targets, the least-squares compromise is kept and a warning logged.
     """
+    named = None if targets.sources is None else [name for name in targets.sources if name is not None]
     profile = map_texts("text", partial(_profiles, classifier), f"struct<{_PROFILE}>", CHUNK_BYTES)
-    profiles = stored(documents.select(profile.alias("profile"), F.col("source").cast("string")))
-    if targets.sources is None:
-        sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("profile.n_tokens").alias("tokens"))
-        named = [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MAX_SOURCES)]
-    else:
-        named = [name for name in targets.sources if name is not None]
-    mixture, domains = Mixture(classifier, named, targets.max_rate), len(classifier.classes)
-
-    # The source entries of a membership add up to 1. So this step gives every document the rate 1, and the
-    # same vector turns moments into totals.
-    ones = np.r_[np.zeros(domains), np.ones(len(named) + 1)]
-    gram = _moments(profiles, replace(mixture, max_rate=1.0, steps=[ones]))
-    by_domain, by_source = np.split(gram @ ones, [domains])
-    shares = np.r_[
-        targets.shares(targets.domains, classifier.classes, by_domain),
-        targets.shares(targets.sources, [*named, None], by_source),
-    ]
-    wanted = shares * targets.budget * by_source.sum()
-    allowance = TOLERANCE * np.maximum(wanted, wanted.mean() / 10)
-
-    # With the misses weighed by the inverse of the Gram matrix, a whole step along the gradient is safe, and
-    # exact unless a rate meets a bound.
-    scales = 1 / np.sqrt(np.maximum(np.diag(gram), 1))
-    weighing = scales[:, None] * np.linalg.pinv(scales[:, None] * gram * scales, 1e-9, hermitian=True) * scales
-    totals = np.zeros(len(wanted))
+    profiles = stored(documents.select(profile.alias("profile"), _key(F.col("source"), named).alias("key")))
+    domains, tokens, means = len(classifier.classes), F.col("profile.n_tokens"), F.col("profile.posteriors")
+    sources = stored(_sources(profiles, domains, targets))
+    gram, explained, size = _moments(profiles, domains), _moments(sources, domains), measure(sources.select("key"))
+
+    def by_means(amount: Column) -> Column:
+        return _each(domains, lambda at: F.zeroifnull(F.sum(amount * means[at])))
+
+    all_tokens, all_weights, implied = sources.select(F.sum(tokens), F.sum("weight"), by_means(F.col("weight"))).first()
+    budget = targets.budget * (all_tokens or 0)
+    per_weight = budget / (all_weights or 1)
+    wanted = budget * targets.shares(targets.domains, classifier.classes, gram.sum(axis=1))
+    least = (wanted.sum() + budget) / (domains + size.rows or 1) / 10
+    allowance, source_allowance = TOLERANCE * np.maximum(wanted, least), TOLERANCE * F.greatest("wanted", F.lit(least))
+    source_miss = F.col("wanted") - F.col("total")
+
+    sources = sources.withColumns({"wanted": F.col("weight") * per_weight, "total": F.lit(0.0), "steps": _doubles([])})
+    steps, totals, misses = [], np.zeros(domains), wanted - per_weight * np.array(implied)
     for _ in range(MAX_STEPS):
-        mixture = replace(mixture, steps=[*mixture.steps, weighing @ (wanted - totals)])
-        before, totals = totals, _moments(profiles, mixture) @ ones
-        if np.all(abs(wanted - totals) <= allowance):
-            return mixture
-        if np.all(abs(before - totals) <= allowance / 10):
+        step, given_up = _step(gram, explained, misses)
+        offset = F.aggregate(F.zip_with(means, _doubles(given_up), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        source_step = source_miss / F.greatest(tokens, F.lit(1)) - offset
+        steps, sources = [*steps, step], sources.withColumn("steps", F.array_append("steps", source_step))
+        table = Dimension(sources.select("key", "steps"), "key", size.total_bytes + 8 * (len(steps) + 3) * size.rows)
+        mixture = Mixture(classifier, named, targets.max_rate, steps, table)
+
+        kept = sources.select("key", "profile", "wanted", "steps", F.col("total").alias("before"))
+        sources = stored(kept.join(_totals(profiles, mixture), "key"))
+        reached = sources.select(
+            _each(domains, lambda at: F.zeroifnull(F.sum(F.col("by_domain")[at]))).alias("totals"),
+            by_means(source_miss).alias("implied"),
+            F.count_if(F.abs(source_miss) > source_allowance).alias("missing"),
+            F.count_if(F.abs(F.col("before") - F.col("total")) > source_allowance / 10).alias("moving"),
+            F.max(F.abs(source_miss)).alias("worst"),
+        ).first()
+        before, totals = totals, np.array(reached.totals)
+        misses = wanted - totals - reached.implied
+        is_met = not reached.missing and np.all(abs(wanted - totals) <= allowance)
+        if is_met or (not reached.moving and np.all(abs(before - totals) <= allowance / 10)):
             break
-    log.warning("the mixture misses a target by %.0f of %.0f tokens", abs(wanted - totals).max(), wanted @ ones)
-    return mixture
+    if not is_met:
+        worst = abs(wanted - totals).max(initial=reached.worst)
+        log.warning("the mixture misses a target by %.0f of %.0f tokens", worst, budget)
+    unnamed = sources.where(F.col("key") == _UNNAMED).select("steps").collect()
+    return replace(mixture, other_steps=unnamed[0].steps if unnamed else [0.0] * len(steps))
 
 
-def _usage(mixture: Mixture) -> Column:
-    """A struct of a row's `n_tokens`, `posteriors`, `rate` and `copies`."""
+def _usage(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each document as a `row`, and its `usage`: a struct of its `n_tokens`, `posteriors`, `rate` and `copies`."""
+    classifier, steps, max_rate = mixture.classifier, mixture.steps, mixture.max_rate
 
-    def usage(texts: pa.Array, sources: pa.Array, lots: pa.Array) -> pa.Array:
-        profiles = _profiles(mixture.classifier, texts)
-        rates = _replay(mixture.steps, mixture.max_rate, *_parts(profiles, sources, mixture.sources)[1:])
+    def usage(texts: pa.Array, source_steps: pa.Array, lots: pa.Array) -> pa.Array:
+        profiles = _profiles(classifier, texts)
+        rates = _replay(steps, max_rate, _parts(profiles)[1], source_steps)
         copies = np.floor(rates + np.asarray(lots)).astype(np.int32)
         columns = [*profiles.flatten(), pa.array(rates), pa.array(copies)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "posteriors", "rate", "copies"])
 
-    lot = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("mixing")), F.lit(2**32)) / 2**32
-    return map_texts("text", usage, f"struct<{_PROFILE}, rate double, copies int>", CHUNK_BYTES, F.col("source"), lot)
+    keyed = documents.select(F.struct("*").alias("row"), _key(F.col("source"), mixture.named).alias("key"))
+    lot = F.pmod(F.xxhash64(F.coalesce("row.doc_id", F.xxhash64("row.text")), F.lit("mixing")), F.lit(2**32)) / 2**32
+    own_steps = F.coalesce("steps", _doubles(mixture.other_steps))
+    used = map_texts("row.text", usage, f"struct<{_PROFILE}, rate double, copies int>", CHUNK_BYTES, own_steps, lot)
+    return mixture.source_steps.attach(keyed).select("row", used.alias("usage"))
 
 
 def assign_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row with `n_tokens`, its `posteriors` by domain, its likeliest `domain`, its `rate` and its `copies`.
 
     `copies` is the rate rounded up or down by a lot drawn from `doc_id`, so it is the same in every run.
-    A null text is empty, and a null source is among the unnamed ones. Of tied domains the first is named. Repeated
-    rows stay and each counts, columns of these five names are replaced, and an empty table stays empty.
+    A null text is empty, and a source that the fit has not seen counts as null. Of tied domains the first is named.
+    Repeated rows stay and each counts, columns of these five names are replaced, and an empty table stays empty.
     """
     domains = F.lit([str(name) for name in mixture.classifier.classes]).cast("array<string>")
-    return documents.withColumn("rate", _usage(mixture)).withColumns(
-        {
-            "n_tokens": F.col("rate.n_tokens"),
-            "posteriors": F.map_from_arrays(domains, "rate.posteriors"),
-            "domain": F.get(domains, F.expr("array_position(rate.posteriors, array_max(rate.posteriors)) - 1")),
-            "copies": F.col("rate.copies"),
-            "rate": F.col("rate.rate"),
-        }
-    )
+    added = {
+        "rate": F.col("usage.rate"),
+        "n_tokens": F.col("usage.n_tokens"),
+        "posteriors": F.map_from_arrays(domains, "usage.posteriors"),
+        "domain": F.get(domains, F.expr("array_position(usage.posteriors, array_max(usage.posteriors)) - 1")),
+        "copies": F.col("usage.copies"),
+    }
+    row = reduce(lambda row, field: row.withField(*field), added.items(), F.col("row"))
+    return _usage(documents, mixture).select(row.alias("row")).select("row.*")
 
 
 def resample(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row as many times as `assign_rates` gives it `copies`, with its columns unchanged."""
-    rows = documents.select(F.struct("*").alias("row"), _usage(mixture)["copies"].alias("copies"))
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    return _usage(documents, mixture).select("row", F.explode(F.array_repeat(F.lit(0), "usage.copies"))).select("row.*")

@@ -8,6 +8,7 @@ import pytest
 
 from cartwake.llm import queries
 from cartwake.llm.mixing import Targets, assign_rates, fit_domains, fit_mixture, resample
+from cartwake.session import configured
 from tests.comparing import bag
 from tests.llm.corpora import documents, labelled_corpus, odd_documents, prose
 
@@ -51,6 +52,25 @@ def test_unreachable_target_is_approached_within_the_rates_and_reported(corpus,
     assert result.rate.between(0, 2).all()
 
 
+@pytest.mark.parametrize("settings", [{}, {"spark.cartwake.broadcastLimitBytes": "0"}], ids=["broadcast", "shuffled"])
+def test_each_of_many_sources_and_null_gets_its_own_flattened_share(spark, settings):
+    names = [None, "", *(f"site{number}" for number in range(2998))]
+    corpus = documents(spark, [(number, "ka lo " * (1 + number % 3), "aa", name) for number, name in enumerate(names)])
+    with configured(spark, settings):
+        result = rated(corpus, fit_domains(corpus, "lang"), Targets())
+    weights = result.n_tokens**Targets.flattening
+    wanted = weights / weights.sum() * result.n_tokens.sum()
+    assert len(result) == len(names)
+    assert np.isclose(result.rate * result.n_tokens, wanted, rtol=0.005).sum() == len(names)
+
+
+def test_conflicting_targets_of_domains_and_sources_are_met_halfway(spark, classifier):
+    random = Random(2)
+    corpus = documents(spark, [(1, prose(random, 2000), None, "s1"), (2, prose(random, 2000, "bb"), None, "s2")])
+    result = rated(corpus, classifier, Targets({"aa": 3, "bb": 1}, {"s1": 1, "s2": 1}))
+    assert list(result.sort_values("doc_id").rate) == pytest.approx([1.25, 0.75], abs=0.01)
+
+
 def test_resampling_repeats_rows_by_their_copies_in_any_partitioning(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, Targets())
     copies = {(row.doc_id,): row.copies for row in assign_rates(corpus, mixture).where("copies > 0").collect()}
