@@ -172,7 +172,7 @@ class Network:
     def trained(self, windows: Windows, learning_rate: float, steps: int | None = None) -> "Network":
         """A copy after `steps` of Adam, by default one pass over the windows, at a rate that falls to 0."""
         network = Network(self.shape, self.parameters.copy())
-        steps = len(windows) // _WINDOWS_PER_STEP if steps is None or not len(windows) else steps
+        steps = -(-len(windows) // _WINDOWS_PER_STEP) if steps is None or not len(windows) else steps
         order = np.resize(np.random.default_rng(0).permutation(len(windows)), (steps, _WINDOWS_PER_STEP))
         mean, square = np.zeros_like(network.parameters), np.zeros_like(network.parameters)
         for done, some in enumerate(order, 1):

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import Ragged, positions
+from cartwake.llm.arrays import Ragged, positions, slabs
 from cartwake.llm.attention import Network, Shape, Windows
-from cartwake.llm.frames import commonest, plain_text, text_chunks
+from cartwake.llm.frames import bucket_count, commonest, plain_text, text_chunks
 from cartwake.llm.samples import sample_by_class
 from cartwake.llm.subwords import Encoder, Vocabulary
-from cartwake.llm.token_classes import cluster_by_predecessor
+from cartwake.llm.token_classes import cluster_by_predecessor, pair_places, pair_table_shape
 from cartwake.llm.words import Words
 from cartwake.operators.joins import lookup_join
 from cartwake.session import stored
@@ -33,6 +33,8 @@ COMMON_WORD_BYTES = 32
 
 _CHUNK_BYTES = 2**22
 _WORDS_PER_TRAINER = 2**17
+_TRAINERS_PER_TASK = 8
+_PAIRS_AT_ONCE = 2**22
 _FIRST_RATE, _LATER_RATE = 0.03, 0.005
 _TERMS_SCHEMA = "place bigint, term double"
 _SCORED_SCHEMA = (
@@ -41,23 +43,31 @@ _SCORED_SCHEMA = (
 )
 
 
+def _input_numbers(counts: np.ndarray, inputs: int) -> np.ndarray:
+    """Each subword's place among so many `inputs`, from the commonest. The last place is for all that remain."""
+    commonest_first = np.argsort(-counts, kind="stable")
+    return np.minimum(np.argsort(commonest_first), inputs - 1).astype(np.min_scalar_type(inputs))
+
+
+def _ended(ids: Ragged, end: int) -> Ragged:
+    return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end), ids.lengths + 1)
+
+
 class Alphabet:
-    """What the network calls each subword, given the `counts` of all of them and the ids of a `sample` of texts.
+    """What the network calls each subword, given the `counts` of all of them and the `pair_counts` of their inputs.
 
     The end of a text is the last subword.
     """
 
-    def __init__(self, counts: np.ndarray, sample: Ragged, shape: Shape):
+    def __init__(self, counts: np.ndarray, pair_counts: np.ndarray, shape: Shape):
         self.shape, self.end = shape, len(counts) - 1
-        counts, inputs = counts + 0.1, min(shape.inputs, len(counts))
-        commonest_first = np.argsort(-counts, kind="stable")
-        self.inputs = np.minimum(np.argsort(commonest_first), inputs - 1).astype(np.min_scalar_type(inputs))
-        classes = cluster_by_predecessor(self.inputs.take(self.ended(sample).values), inputs, shape.outputs)
+        self.inputs = _input_numbers(counts, len(pair_counts))
+        counts, classes = counts + 0.1, cluster_by_predecessor(pair_counts, shape.outputs)
         self.classes = classes.astype(np.min_scalar_type(shape.outputs))[self.inputs]
         self.log_shares = np.log(counts / np.bincount(self.classes, counts)[self.classes])
 
     def ended(self, ids: Ragged) -> Ragged:
-        return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], self.end), ids.lengths + 1)
+        return _ended(ids, self.end)
 
     def windows(self, ended: Ragged) -> Windows:
         inputs = Ragged(self.inputs.take(ended.values), ended.offsets)
@@ -124,6 +134,25 @@ def _count_subwords(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarra
     return _added_up(word_counts.mapInArrow(count, _TERMS_SCHEMA), vocabulary.size)
 
 
+def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, inputs: int) -> np.ndarray:
+    """How often each input follows each other in all `texts`. The table's size is bound by the vocabulary's."""
+    numbers = _input_numbers(counts, inputs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in text_chunks(batches, _CHUNK_BYTES):
+            ids = _ended(_subword_ids(encoder, *Words(batch["text"]).numbered()), vocabulary.size)
+            places, times = np.unique(pair_places(numbers.take(ids.values), inputs), return_counts=True)
+            yield pa.record_batch({"place": places, "term": times.astype(np.float64)})
+
+    summed = stored(texts.mapInArrow(count, _TERMS_SCHEMA).groupBy("place").agg(F.sum("term").alias("term")))
+    table = np.zeros(pair_table_shape(inputs), np.float32)
+    for some in slabs(table.size, _PAIRS_AT_ONCE):
+        found = summed.where(F.col("place").between(some.start, some.stop - 1)).toArrow()
+        table.put(np.asarray(found["place"]), np.asarray(found["term"]))
+    return table
+
+
 def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabulary, alphabet: Alphabet) -> Network:
     """Train a copy of the network on each `shard` of texts, and average the copies by how much each has read."""
 
@@ -142,13 +171,13 @@ def fit_corpus_model(
     shape: Shape = Shape(),
     first_bytes: int = 2**21,
     first_steps: int = 1200,
-    trained_share: float = 0.02,
+    trained_share: float = 1.0,
 ) -> CorpusModel:
     """Learn from `documents` (`doc_id`, `text`). Null texts are empty, and repeated rows each count.
 
-    Words and subwords are counted in all texts. A sample of at most `first_bytes` gives the subwords their classes
-    and the network its `first_steps`. It then trains across the cluster on the share `trained_share` of the
-    distinct texts.
+    Words, subwords and the pairs that give subwords their classes are counted in all texts. The network takes its
+    `first_steps` on a sample of at most `first_bytes`, so that its copies have a common start. They then train across
+    the cluster on every text, unless `trained_share` asks for fewer.
     """
     texts = documents.select(plain_text("text").alias("text"))
     word_counts, ends = stored(_count_words(texts)), texts.count()
@@ -156,12 +185,15 @@ def fit_corpus_model(
 
     sample = sample_by_class(documents.select("doc_id", "text", F.lit(0).alias("all")), "all", first_bytes)
     sample_ids = _encode(sample.texts, vocabulary)
-    alphabet = Alphabet(np.append(_count_subwords(word_counts, vocabulary), ends), sample_ids, shape)
+    counts = np.append(_count_subwords(word_counts, vocabulary), ends)
+    alphabet = Alphabet(counts, _count_pairs(texts, vocabulary, counts, min(shape.inputs, len(counts))), shape)
     network = Network(shape).trained(alphabet.windows(alphabet.ended(sample_ids)), _FIRST_RATE, first_steps)
 
     trainers = max(1, math.ceil(words * trained_share / _WORDS_PER_TRAINER))
-    shards = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < trained_share * 2**32).distinct()
-    shards = shards.withColumn("shard", F.pmod(F.hash("text"), F.lit(trainers)))
+    shard = F.pmod(F.hash("doc_id", "text"), F.lit(trainers))
+    shards = documents.select(plain_text("text").alias("text"), shard.alias("shard"))
+    shards = shards.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < trained_share * 2**32)
+    shards = shards.repartition(min(trainers, bucket_count(shards, trainers, _TRAINERS_PER_TASK)), "shard")
     network = _train_side_by_side(shards, network, vocabulary, alphabet)
     return CorpusModel(vocabulary, alphabet, network, word_counts, ends, words + ends, distinct_words + (ends > 0))
 

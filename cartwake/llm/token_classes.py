@@ -32,17 +32,25 @@ def _seeds(counts: np.ndarray, overall: np.ndarray, classes: int) -> list[int]:
     return seeds
 
 
-def cluster_by_predecessor(text: np.ndarray, tokens: int, classes: int) -> np.ndarray:
-    """The class of each of so many `tokens`, numbered from the commonest, as learned from a running `text` of them.
+def pair_table_shape(tokens: int) -> tuple[int, int]:
+    """A table of pair counts has a row for each of the `tokens`, and a column for each predecessor."""
+    return tokens, min(tokens, _PREDECESSORS)
 
-    No class is empty unless there are fewer tokens than classes. Tokens that the text lacks join the class
+
+def pair_places(text: np.ndarray, tokens: int) -> np.ndarray:
+    """Where each token of a running `text` is counted in the flattened table. The last token precedes the first."""
+    numbers, width = text.astype(np.int64), pair_table_shape(tokens)[1]
+    return numbers * width + np.minimum(np.roll(numbers, 1), width - 1)
+
+
+def cluster_by_predecessor(pair_counts: np.ndarray, classes: int) -> np.ndarray:
+    """The class of each token, numbered from the commonest, as learned from the table of `pair_counts`.
+
+    No class is empty unless there are fewer tokens than classes. Tokens without a count join the class
     whose predecessors are most like those of all tokens.
     """
-    width, classes = min(tokens, _PREDECESSORS), min(classes, tokens)
-    numbers = text.astype(np.int64)
-    pairs = numbers[1:] * width + np.minimum(numbers[:-1], width - 1)
-    counts = np.bincount(pairs, minlength=tokens * width).reshape(tokens, width).astype(np.float32)
-    overall = (counts.sum(axis=0) + 1) / (len(pairs) + width)
+    counts, (tokens, width) = pair_counts.astype(np.float32), pair_counts.shape
+    overall, classes = (counts.sum(axis=0) + 1) / (counts.sum() + width), min(classes, tokens)
     counts[~counts.any(axis=1)] = overall / tokens
 
     seeds = _seeds(counts, overall, classes)

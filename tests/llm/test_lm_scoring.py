@@ -12,7 +12,7 @@ from cartwake.llm.arrays import Ragged, softmax
 from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.lm_scoring import Alphabet, fit_corpus_model, score_texts
 from cartwake.llm.subwords import Vocabulary
-from cartwake.llm.token_classes import cluster_by_predecessor
+from cartwake.llm.token_classes import cluster_by_predecessor, pair_places, pair_table_shape
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sample_table, words_of
 
 TINY = Shape(inputs=7, outputs=6, width=4, hidden=5, window=6, context=2)
@@ -59,23 +59,28 @@ def test_gradients_match_finite_differences(network):
     assert np.concatenate(gradients, axis=None) == pytest.approx(expected, abs=1e-6)
 
 
+def pair_counts(text, tokens: int) -> np.ndarray:
+    shape = pair_table_shape(tokens)
+    return np.bincount(pair_places(np.minimum(text, tokens - 1), tokens), minlength=math.prod(shape)).reshape(shape)
+
+
 @pytest.mark.parametrize("counts", [np.zeros(40), np.arange(40.0) ** 6, np.r_[np.full(4, 1e6), np.zeros(36)]])
 @pytest.mark.parametrize("sample", [[], [3] * 50, list(range(39))], ids=["empty", "one subword", "all subwords"])
 def test_every_class_shares_out_all_its_probability(counts, sample):
-    alphabet = Alphabet(counts, Ragged.of_lengths(np.array(sample, np.int64), [len(sample)]), TINY)
+    alphabet = Alphabet(counts, pair_counts(sample, TINY.inputs), TINY)
     assert np.bincount(alphabet.classes, np.exp(alphabet.log_shares)) == pytest.approx([1] * TINY.outputs)
 
 
 def test_tokens_share_a_class_if_they_follow_the_same_tokens():
     # The text goes round three groups of four tokens, and takes any token of the group whose turn it is.
     text = np.arange(6000) % 3 + 3 * np.random.default_rng(0).integers(4, size=6000)
-    classes = cluster_by_predecessor(text, tokens=12, classes=3)
+    classes = cluster_by_predecessor(pair_counts(text, tokens=12), classes=3)
     assert sorted(classes[:3]) == [0, 1, 2]
     assert list(classes) == list(classes[:3]) * 4
 
 
 def test_fewer_tokens_than_classes_get_one_each():
-    assert sorted(cluster_by_predecessor(np.array([0, 1, 0]), tokens=3, classes=8)) == [0, 1, 2]
+    assert sorted(cluster_by_predecessor(pair_counts([0, 1, 0], tokens=3), classes=8)) == [0, 1, 2]
 
 
 def assert_baseline(scored, texts: dict, training: list[str | None]) -> None:
@@ -123,6 +128,15 @@ def test_training_across_the_cluster_improves_an_untrained_network(spark, traini
     assert trained > 0.98 * untrained
 
 
+def test_word_order_is_learned_from_a_text_outside_the_first_sample(spark):
+    words = "one two three four five six seven eight".split()
+    corpus = documents(spark, [(0, " ".join(words * 15_000))])
+    learned = fit_corpus_model(corpus, Vocabulary.load(), first_bytes=0)
+    rows = documents(spark, enumerate([" ".join(words * 20), " ".join(words[::-1] * 20)]))
+    in_order, backwards = (row.score for row in score_texts(rows, learned).orderBy("doc_id").collect())
+    assert in_order > backwards / 2
+
+
 def test_without_training_text_scores_are_finite_and_no_rows_give_none(spark):
     unlearned = fit_corpus_model(documents(spark, []), Vocabulary.load())
     assert_baseline(score_texts(documents(spark, [(1, "ka lo")]), unlearned).collect(), {1: "ka lo"}, [])
