@@ -21,9 +21,9 @@ _WINDOWS_AT_ONCE = 48
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network and of its windows."""
+    """The sizes of a network and of its windows. The number of `inputs` may be left for the training text to set."""
 
-    inputs: int = 4096
+    inputs: int | None = None
     outputs: int = 96
     width: int = 16
     hidden: int = 32
@@ -170,17 +170,25 @@ class Network:
         return sums
 
     def trained(self, windows: Windows, learning_rate: float, steps: int | None = None) -> "Network":
-        """A copy after `steps` of Adam, by default one pass over the windows, at a rate that falls to 0."""
+        """A copy after `steps` of Adam, by default one pass over the windows, at a rate that falls to 0.
+
+        A step moves only the embeddings of its own inputs, so its cost does not grow with the vocabulary.
+        """
         network = Network(self.shape, self.parameters.copy())
+        weights, width = network.weights(), self.shape.width
+        other_places = np.arange(weights.embeddings.size, len(network.parameters))
         steps = -(-len(windows) // _WINDOWS_PER_STEP) if steps is None or not len(windows) else steps
         order = np.resize(np.random.default_rng(0).permutation(len(windows)), (steps, _WINDOWS_PER_STEP))
         mean, square = np.zeros_like(network.parameters), np.zeros_like(network.parameters)
         for done, some in enumerate(order, 1):
             inputs, outputs, is_token = windows.batch(some)
-            gradient = np.concatenate(network.run(inputs).gradients(outputs, is_token), axis=None)
-            # The tiny term keeps the averages of unused rows from decaying into slow subnormal numbers.
-            mean += 0.1 * (gradient + 1e-20 - mean)
-            square += 0.01 * (gradient**2 - square)
+            rows, own_inputs = np.unique(inputs, return_inverse=True)
+            own = Pass(weights._replace(embeddings=weights.embeddings[rows]), own_inputs, self._causal_mask)
+            gradient = np.concatenate(own.gradients(outputs, is_token), axis=None)
+            places = np.append(rows.astype(np.int64)[:, None] * width + np.arange(width), other_places)
+            # The tiny term keeps the averages of idle weights from decaying into slow subnormal numbers.
+            mean[places] = own_mean = 0.9 * mean.take(places) + 0.1 * (gradient + 1e-20)
+            square[places] = own_square = 0.99 * square.take(places) + 0.01 * gradient**2
             rate = learning_rate * (1 - (done - 1) / steps) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done)
-            network.parameters -= rate * mean / (np.sqrt(square) + 1e-6)
+            network.parameters[places] -= rate * own_mean / (np.sqrt(own_square) + 1e-6)
         return network

@@ -9,7 +9,7 @@ that allows scoring every token of a corpus.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -154,15 +154,21 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, i
 
 
 def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabulary, alphabet: Alphabet) -> Network:
-    """Train a copy of the network on each `shard` of texts, and average the copies by how much each has read."""
+    """Train a copy of the network on each `shard` of texts, and average the copies by how much each has read.
+
+    A parameter is averaged over the copies that moved it, so those that never met a subword leave its embedding alone.
+    """
+    size = len(network.parameters)
 
     def train(shard: pa.Table) -> pa.Table:
         windows = alphabet.windows(alphabet.ended(_encode(shard["text"].combine_chunks().sort(), vocabulary)))
-        weighted = len(windows) * np.append(network.trained(windows, _LATER_RATE).parameters, 1.0)
-        return pa.table({"place": np.arange(len(weighted)), "term": weighted})
+        change = network.trained(windows, _LATER_RATE).parameters - network.parameters
+        moved = np.flatnonzero(change)
+        weighted = len(windows) * np.append(change[moved], np.ones(len(moved)))
+        return pa.table({"place": np.append(moved, size + moved), "term": weighted})
 
-    summed = _added_up(shards.groupBy("shard").applyInArrow(train, _TERMS_SCHEMA), len(network.parameters) + 1)
-    return Network(network.shape, (summed[:-1] / summed[-1]).astype(np.float32)) if summed[-1] else network
+    changes, read = np.split(_added_up(shards.groupBy("shard").applyInArrow(train, _TERMS_SCHEMA), 2 * size), 2)
+    return Network(network.shape, (network.parameters + changes / np.maximum(read, 1)).astype(np.float32))
 
 
 def fit_corpus_model(
@@ -178,6 +184,8 @@ def fit_corpus_model(
     Words, subwords and the pairs that give subwords their classes are counted in all texts. The network takes its
     `first_steps` on a sample of at most `first_bytes`, so that its copies have a common start. They then train across
     the cluster on every text, unless `trained_share` asks for fewer.
+
+    Unless `shape` sets the inputs, each subword of the texts has its own embedding, and all unseen ones share one.
     """
     texts = documents.select(plain_text("text").alias("text"))
     word_counts, ends = stored(_count_words(texts)), texts.count()
@@ -186,6 +194,7 @@ def fit_corpus_model(
     sample = sample_by_class(documents.select("doc_id", "text", F.lit(0).alias("all")), "all", first_bytes)
     sample_ids = _encode(sample.texts, vocabulary)
     counts = np.append(_count_subwords(word_counts, vocabulary), ends)
+    shape = replace(shape, inputs=shape.inputs or max(int(np.count_nonzero(counts)) + 1, shape.outputs))
     alphabet = Alphabet(counts, _count_pairs(texts, vocabulary, counts, min(shape.inputs, len(counts))), shape)
     network = Network(shape).trained(alphabet.windows(alphabet.ended(sample_ids)), _FIRST_RATE, first_steps)
 

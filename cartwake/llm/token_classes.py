@@ -7,9 +7,12 @@ divergence (Dhillon, Mallela and Kumar, 2003).
 
 import numpy as np
 
+from cartwake.llm.arrays import slabs
+
 # Predecessors that are rarer than this many others count as one.
 _PREDECESSORS = 1024
 _ITERATIONS = 10
+_TOKENS_AT_ONCE = 4096
 
 # How many occurrences the predecessors of all tokens count for in those of a single token, and of a class.
 _TOKEN_SMOOTHING, _CLASS_SMOOTHING = 50, 5
@@ -22,11 +25,12 @@ def _log_shares(counts: np.ndarray, prior_counts: np.ndarray) -> np.ndarray:
 
 def _seeds(counts: np.ndarray, overall: np.ndarray, classes: int) -> list[int]:
     """One by one, the token whose predecessors lose most likelihood when an earlier seed stands in for it."""
-    own_shares = _log_shares(counts, _TOKEN_SMOOTHING * overall)
-    alone, explained, seeds = np.einsum("ij,ij->i", counts, own_shares), counts @ np.log(overall), []
+    prior, parts = _TOKEN_SMOOTHING * overall, (counts[some] for some in slabs(len(counts), _TOKENS_AT_ONCE))
+    alone = np.concatenate([np.einsum("ij,ij->i", part, _log_shares(part, prior)) for part in parts])
+    explained, seeds = counts @ np.log(overall), []
     for _ in range(classes):
         seed = int(np.argmax(alone - explained))
-        explained = np.maximum(explained, counts @ own_shares[seed])
+        explained = np.maximum(explained, counts @ _log_shares(counts[seed], prior))
         explained[seed] = np.inf
         seeds.append(seed)
     return seeds

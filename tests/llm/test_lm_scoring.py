@@ -1,11 +1,13 @@
 """The attention network against its definition, and both scores against counting in plain Python."""
 
 import math
+import re
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cartwake.llm import lm_scoring, queries
 from cartwake.llm.arrays import Ragged, softmax
@@ -137,6 +139,15 @@ def test_word_order_is_learned_from_a_text_outside_the_first_sample(spark):
     assert in_order > backwards / 2
 
 
+def test_every_subword_of_a_rich_vocabulary_has_its_own_embedding(spark):
+    vocabulary = Vocabulary.load()
+    tokens = sorted(Tokenizer.from_str(vocabulary.definition).get_vocab().items())
+    ids = dict([(token[1:], number) for token, number in tokens if re.fullmatch("Ġ[a-z]+", token)][:6000])
+    learned = fit_corpus_model(documents(spark, [(0, " ".join(ids))]), vocabulary, first_steps=1)
+    rows = learned.alphabet.inputs[list(ids.values())]
+    assert len(np.unique(learned.network.weights().embeddings[rows], axis=0)) == 6000
+
+
 def test_without_training_text_scores_are_finite_and_no_rows_give_none(spark):
     unlearned = fit_corpus_model(documents(spark, []), Vocabulary.load())
     assert_baseline(score_texts(documents(spark, [(1, "ka lo")]), unlearned).collect(), {1: "ka lo"}, [])
