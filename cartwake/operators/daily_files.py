@@ -1,37 +1,53 @@
 """Arranging events for a table that is stored by day, so that each day gets a few large files."""
 
+import math
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.bits import bits_of_word, word_of
-from cartwake.functions.time import DAY, period_number, utc_day
+from cartwake.functions.time import DAY, period_number
 from cartwake.operators.events import has_time
 
-MAX_FILE_ROWS = 2**20
+MIN_TASK_ROWS, USUAL_TASK_ROWS, MAX_TASK_ROWS = 2**14, 2**17, 2**19
+
+# By default Spark writes a shuffle into this many partitions straight to disk. Into more, it sorts and spills first.
+_TASKS_WITHOUT_SPILL = 200
+_NO_DAY = -1
 
 
 class Census(NamedTuple):
-    """How many distinct events are `timed`, `untimed` and on the `busiest_day`, and a bound on one's `copies`."""
+    """How many distinct events are `timed` and `untimed`, and a bound on one's `copies`.
+
+    `day_rows` has the rows of each day, copies included, by the day's number. The busiest day comes first.
+    """
 
     timed: int
     untimed: int
-    busiest_day: int
     copies: int
+    day_rows: Mapping[int, int]
 
 
 def take_census(events: DataFrame) -> Census:
     """Count stored events, timed or not, from their ids and times alone."""
-    day = F.when(has_time(), utc_day("time_stamp")).alias("day")
-    totals = (
+    day = F.when(has_time(), period_number("time_stamp", DAY)).otherwise(_NO_DAY).alias("day")
+    days = (
         events.groupBy(day, word_of("event_id"))
         .agg(F.bit_count(bits_of_word("event_id")).alias("events"), F.count("*").alias("rows"))
         .groupBy("day")
-        .agg(F.sum("events").alias("events"), F.max(F.expr("rows - events")).alias("copies"))
-        .selectExpr("sum(if(day IS NULL, 0, events))", "sum(if(day IS NULL, events, 0))", "max(events)", "max(copies)")
+        .agg(F.sum("events").alias("events"), F.sum("rows").alias("rows"), F.expr("max(rows - events) AS copies"))
+        .fillna(0)
+        .collect()
+    )
+    return Census(
+        timed=sum(row.events for row in days if row.day != _NO_DAY),
+        untimed=sum(row.events for row in days if row.day == _NO_DAY),
+        copies=max((row.copies for row in days), default=0),
+        day_rows={row.day: row.rows for row in sorted(days, key=lambda row: (-row.rows, row.day))},
     )
-    return Census(*(total or 0 for total in totals.first()))
 
 
 def on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,13 +62,38 @@ def by_day(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", "event_day")
 
 
+def _place(day_rows: Mapping[int, int]) -> Column:
+    """An event's place if the days stand in line, each as long as its rows.
+
+    Neighbouring ids share a place, since events that arrived together compress well together.
+    """
+
+    def of_day(numbers: Iterable[int]) -> Column:
+        listed = ",".join(f"{day}:{number}" for day, number in zip(day_rows, numbers, strict=False))
+        return F.str_to_map(F.lit(listed)).cast("map<int,bigint>")[F.coalesce(F.unix_date("event_day"), F.lit(_NO_DAY))]
+
+    within_day = F.pmod(F.xxhash64(word_of("event_id")), of_day(day_rows.values()))
+    return of_day(accumulate(day_rows.values(), initial=0)) + within_day
+
+
 def once_by_day(events: DataFrame, census: Census) -> DataFrame:
-    """Like `by_day`, but with each event once.
+    """Like `by_day`, but with each event once, and in tasks of even and bounded size however large a day is.
 
-    All copies of an event go to the same file, so one shuffle serves both ends. Only a flood of copies
-    that would outweigh its file is collapsed by a shuffle of its own first.
+    All copies of an event go to the same task, so one shuffle and one sort serve both ends. Only a flood of copies
+    that would outweigh its task is collapsed by a shuffle of its own first.
     """
-    file_rows = min(census.timed // events.sparkSession.sparkContext.defaultParallelism + 1, MAX_FILE_ROWS)
-    thinned = events.distinct() if census.copies > file_rows else events
-    file_number = F.pmod(F.xxhash64("event_id"), F.lit(census.busiest_day // file_rows + 1))
-    return thinned.withColumn("_file", file_number).repartition("event_day", "_file").distinct().drop("_file")
+    day_rows = census.day_rows or {_NO_DAY: 1}
+    rows, cores = sum(day_rows.values()), events.sparkSession.sparkContext.defaultParallelism
+    roomy = max(USUAL_TASK_ROWS, math.ceil(rows / _TASKS_WITHOUT_SPILL))
+    task_rows = min(max(math.ceil(rows / cores), MIN_TASK_ROWS), roomy, MAX_TASK_ROWS)
+    thinned = events.distinct() if census.copies > min(census.timed // cores + 1, task_rows) else events
+
+    key = ("event_day", "event_id")
+    same_id = Window.partitionBy(*key, "_task").orderBy("event_id", *events.drop(*key).columns)
+    return (
+        thinned.withColumn("_task", F.call_function("div", _place(day_rows), F.lit(task_rows)).cast("int"))
+        .repartitionById(math.ceil(rows / task_rows), "_task")
+        .withColumn("_is_copy", F.row_number().over(same_id) > F.rank().over(same_id))
+        .where("NOT _is_copy")
+        .drop("_task", "_is_copy")
+    )
