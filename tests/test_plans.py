@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cartwake.operators.agents import agent_records
+from cartwake.operators.daily_files import once_by_day, take_census
+from cartwake.operators.events import timed_events
 from cartwake.operators.messages import cleaned_messages, staged_events
 from cartwake.queries.registry import QUERIES
 from cartwake.session import configured
@@ -58,3 +60,10 @@ def test_agent_rules_fit_a_method_that_the_jvm_optimises(spark, sample_dir):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(agent_records(messages, "msg_offset"), "codegen"))
     assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_task_that_writes_whole_events_holds_them_only_once(spark, awkward_dir):
+    stored = read_input(spark, awkward_dir, "bronze_events")
+    as_written = once_by_day(timed_events(stored), take_census(stored)._replace(copies=0))
+    described = plan(as_written.sortWithinPartitions("event_day"), "simple")
+    assert re.findall(r"Aggregate|Sort |Exchange", described) == ["Sort ", "Exchange"]
