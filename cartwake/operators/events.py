@@ -12,15 +12,19 @@ from cartwake.functions.bits import bit_of, bits_of_word, word_of
 from cartwake.functions.cleaning import cleaned_sql, filled_elements_sql
 from cartwake.functions.text import to_integer
 from cartwake.functions.time import is_usable_time, utc_day, wall_clock
-from cartwake.operators.joins import lookup_join
+from cartwake.operators.joins import Dimension
 from cartwake.operators.pruning import near
 from cartwake.schemas import EVENT_FIELDS
+from cartwake.session import materialize
 
 # Who a customer is, from the most to the least lasting identifier.
 CUSTOMER_FIELDS = ("user_id_db", "email_address", "device_id")
 
 _EVENT_ID_BLOCK = 2**24
 
+# What a word of ids takes in the hash table of a join.
+_WORD_BYTES = 128
+
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Remove empty values from the event fields present, and count the `cart_items` left. Other columns stay."""
@@ -99,12 +103,21 @@ def count_events_and_devices(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def without_known_ids(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The `events` whose id isn't in `known`. Of `known`, only the stretches of ids near theirs are shuffled."""
+    """The `events` whose id isn't in `known`. Of `known`, only the stretches of ids near theirs are shuffled.
+
+    The ids are compared by themselves first. The events then look up the known ids or the new ones, whichever take
+    less room. So they are not shuffled unless both kinds are too many to broadcast.
+    """
     word = word_of("event_id").alias("_word")
     nearby = known.where(near(events, "event_id", block=_EVENT_ID_BLOCK))
+    offered = events.groupBy(word).agg(bits_of_word("event_id").alias("_offered"))
     taken = nearby.groupBy(word).agg(bits_of_word("event_id").alias("_taken"))
-    return (
-        lookup_join(events.select("*", word), taken, ["_word"])
-        .where(F.isnull("_taken") | (F.bit_get("_taken", bit_of("event_id")) == 0))
-        .drop("_word", "_taken")
-    )
+    both = offered.join(taken, "_word", "left").fillna({"_taken": 0})
+    words = materialize(both.selectExpr("_word", "_offered & _taken AS _known", "_offered & ~_taken AS _new"))
+
+    counts = words.selectExpr("count_if(_known <> 0) AS _known", "count_if(_new <> 0) AS _new").first().asDict()
+    fewer = min(counts, key=counts.get)
+    listed = Dimension(words.select("_word", fewer).where(F.col(fewer) != 0), "_word", counts[fewer] * _WORD_BYTES)
+    is_listed = F.bit_get(fewer, bit_of("event_id")).eqNullSafe(1)
+    is_new = is_listed | F.isnull("event_id") if fewer == "_new" else ~is_listed
+    return listed.attach(events.select("*", word)).where(is_new).drop("_word", fewer)

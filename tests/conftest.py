@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Counts of shuffled rows look up every stage of a job, and by default Spark forgets all but 1,000.
+        "spark.ui.retainedStages": "50000",
         "spark.log.level": "ERROR",
         # Days are UTC days in any session, so the tests run in a zone that would show otherwise.
         "spark.sql.session.timeZone": "Pacific/Auckland",

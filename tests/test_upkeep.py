@@ -17,12 +17,13 @@ from cartwake.plans.refresh import Changes, refresh_lake
 from cartwake.plans.silver import merge_into_silver
 from cartwake.queries import upkeep
 from cartwake.queries.messages import EVENT_CLEAN_SQL, EVENT_PARSE_SQL
+from cartwake.session import configured
 from cartwake.sources.datasets import input_path
 from cartwake.sources.lake import Lake
 from cartwake.sources.site import RecordedSite
 from cartwake.sources.topic import stream_archive
 from tests.building import NEW_YEAR, bronze, frame, item, message, order, write_data_folder
-from tests.comparing import assert_matches_sql, bag, run_sql
+from tests.comparing import assert_matches_sql, bag, run_sql, shuffled_rows
 
 
 @pytest.fixture
@@ -68,6 +69,16 @@ def test_delivery_that_fails_halfway_is_completed_without_repeats(spark, tmp_pat
     assert sorted(pq.read_table(target.path)["event_id"].to_pylist()) == list(range(400))
 
 
+def test_later_deliveries_shuffle_ids_but_no_events(spark, tmp_path):
+    target, events = Target(str(tmp_path / "out")), spark.range(-10_000, 10_000).toDF("event_id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for offered in ("event_id BETWEEN -70 AND 70", "event_id % 1000 <> 0", "true", "true"):
+            assert shuffled_rows(spark, deliver, events.where(offered), target) < 2000
+    delivered = pq.read_table(target.path)
+    assert sorted(delivered["event_id"].to_pylist()) == list(range(-10_000, 10_000))
+    assert Counter(delivered["delivery_no"].to_pylist()) == {1: 141, 2: 19_840, 3: 19}
+
+
 def test_rows_without_a_key_are_delivered_whole_and_may_not_change(spark):
     target = Target(table="delivered_totals")
     states = (frame(spark, zip(totals), "total int") for totals in ([1], [1, 1, 2], [1, 1, 2]))
