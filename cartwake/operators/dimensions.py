@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cartwake.operators.agents import FLAGS, Override, agent_records, with_agent_attributes
 from cartwake.operators.events import count_events
 from cartwake.operators.geo import RangeIndex
-from cartwake.operators.joins import Dimension
+from cartwake.operators.joins import Dimension, with_lookups
 from cartwake.session import materialize
 
 
@@ -22,10 +22,14 @@ def user_agent_dim(events: DataFrame, overrides: Sequence[Override] = ()) -> Dat
     return records.select(*records.columns[1:], "events")
 
 
+def classified_agents(events: DataFrame, overrides: Sequence[Override] = ()) -> DataFrame:
+    """Each `user_agent` but null once, with its attributes."""
+    return with_agent_attributes(distinct_agents(events).dropna(), overrides)
+
+
 def agent_lookup(events: DataFrame, overrides: Sequence[Override] = ()) -> Dimension:
     """The attributes of the agents in `events`, each classified once, ready to attach by `user_agent`."""
-    agents = distinct_agents(events).dropna()
-    return Dimension.measured(materialize(with_agent_attributes(agents, overrides)), "user_agent")
+    return Dimension.measured(materialize(classified_agents(events, overrides)), "user_agent")
 
 
 def attach_agents(events: DataFrame, agents: Dimension, keyed: DataFrame | None = None) -> DataFrame:
@@ -33,6 +37,15 @@ def attach_agents(events: DataFrame, agents: Dimension, keyed: DataFrame | None
     return agents.attach(events, keyed=keyed).fillna({**dict.fromkeys(FLAGS, False), "device_class": "other"})
 
 
+def attach_lookups(events: DataFrame, names: Dimension, places: RangeIndex, agents: Dimension) -> DataFrame:
+    """Add the location, the attributes from an `agent_lookup` and the product's name."""
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        return names.attach(attach_agents(places.locate(rows), agents, keyed=events), keyed=events)
+
+    return with_lookups(events, ("ip", "user_agent", "product_id"), look_up)
+
+
 def enrich_events(
     events: DataFrame, names: Dimension, places: RangeIndex, overrides: Sequence[Override] = ()
 ) -> DataFrame:
@@ -40,5 +53,4 @@ def enrich_events(
 
     Distinct agents, and the hot keys of a lookup too large to broadcast, come from scans of one column each.
     """
-    described = attach_agents(places.locate(events), agent_lookup(events, overrides), keyed=events)
-    return names.attach(described, keyed=events)
+    return attach_lookups(events, names, places, agent_lookup(events, overrides))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,13 +94,29 @@ class Dimension:
     def measured(cls, rows: DataFrame, key: str) -> "Dimension":
         return cls(rows, key, measure(rows).total_bytes)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether `attach` leaves the facts in the tasks that they are in."""
+        return _may_broadcast(self.rows, self.size_bytes)
+
     def attach(self, facts: DataFrame, condition: Column | None = None, keyed: DataFrame | None = None) -> DataFrame:
         """Left join on the key: by broadcast if the size allows it, else by a `salted_join`."""
-        if _may_broadcast(self.rows, self.size_bytes):
+        if self.is_broadcast:
             return _left_join(facts, F.broadcast(self.rows), self.key, condition)
         return salted_join(facts, self.rows, self.key, condition, keyed)
 
 
+def with_lookups(facts: DataFrame, keys: Sequence[str], look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The facts with the columns that `look_up` adds from their `keys`.
+
+    Every join copies a wide row field by field. So the other columns pass through as one struct, copied in one piece.
+    """
+    others = {name: F.col("_others")[name].alias(name) for name in facts.columns if name not in keys}
+    packed = facts.select(*keys, F.struct(*(f"`{name}`" for name in others)).alias("_others"))
+    joined = look_up(packed)
+    return joined.select(*(others.get(name, name) for name in facts.columns), *joined.drop(*packed.columns).columns)
+
+
 def asof_join(
     probes: DataFrame, marks: DataFrame, keys: Sequence[str], tolerance: int, *, forward: bool = False
 ) -> DataFrame:

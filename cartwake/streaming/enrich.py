@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.agents import with_agent_attributes
 from cartwake.operators.catalog import product_names, products_among
 from cartwake.operators.daily_files import by_day
+from cartwake.operators.dimensions import attach_lookups, classified_agents
 from cartwake.operators.events import has_time, timed_events
+from cartwake.operators.joins import Dimension
 from cartwake.operators.messages import parse_events, quarantine_records
 from cartwake.plans.agent_rules import rules_in_force
 from cartwake.plans.locate import edition_in_force, read_places
@@ -40,7 +41,7 @@ def start_enrichment(
     own products, so names appear as soon as they are crawled. Places and agent rules are those of the start.
     Besides the `ENRICHED_FIELDS`, the table keeps the given event `fields`.
     """
-    spark, lookups = lake.spark, lookups or lake.root
+    spark, lookups, cores = lake.spark, lookups or lake.root, lake.spark.sparkContext.defaultParallelism
     places, overrides = read_places(spark, edition_in_force(Lake(spark, lookups))).materialized(), rules_in_force(lake)
     silver, quarantine = lake["live_silver_events"], lake["live_quarantined_messages"]
     kept_fields = [name for name in EVENT_FIELDS if name in (*ENRICHED_FIELDS, *fields)]
@@ -51,9 +52,12 @@ def start_enrichment(
         def keep() -> int:
             events = timed_events(parsed.drop("payload"))
             mentioned = read_input(spark, lookups, "product_catalog", partial(products_among, batch=events))
-            with cached(mentioned.select("product_id", "product_name")) as products:
-                described = with_agent_attributes(places.locate(events), overrides)
-                return silver.append(by_day(product_names(products).attach(described, keyed=events)), mark)
+            with (
+                cached(mentioned.select("product_id", "product_name")) as products,
+                cached(classified_agents(events, overrides).coalesce(cores)) as classified,
+            ):
+                names, agents = product_names(products), Dimension.measured(classified, "user_agent")
+                return silver.append(by_day(attach_lookups(events, names, places, agents)), mark)
 
         def set_aside() -> int:
             return quarantine.append(quarantine_records(parsed.where(~has_time())), mark)
