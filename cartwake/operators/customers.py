@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.events import once_per_event
+from cartwake.operators.events import count_events
 from cartwake.operators.joins import lookup_join, with_keys_of
 from cartwake.operators.orders import latest_orders
 from cartwake.schemas import ORDER_KEY
@@ -15,16 +15,23 @@ def customer_dim(events: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per customer, or per customer in `only`: their activity, latest e-mail address and store, and orders."""
     own = events.where("customer IS NOT NULL") if only is None else with_keys_of(events, only, ["customer"])
     moment = F.struct("time_stamp", "event_id")
+    latest = {name: F.when(F.isnotnull(name), F.struct(moment, name)) for name in _CONTACT_DETAILS}
+    # Copies change only the count, so all else is reduced to a row per device before the shuffle.
+    per_device = own.groupBy("customer", "device_id").agg(
+        F.min("time_stamp").alias("first_seen"),
+        F.max("time_stamp").alias("last_seen"),
+        *(F.max(dated).alias(name) for name, dated in latest.items()),
+    )
     activity = (
-        once_per_event(own, "customer", "time_stamp", "device_id", *_CONTACT_DETAILS)
-        .groupBy("customer")
+        per_device.groupBy("customer")
         .agg(
-            F.timestamp_seconds(F.min("time_stamp")).alias("first_seen"),
-            F.timestamp_seconds(F.max("time_stamp")).alias("last_seen"),
-            F.count("*").alias("events"),
-            F.count_distinct("device_id").alias("devices"),
-            *(F.max_by(name, F.when(F.isnotnull(name), moment)).alias(name) for name in _CONTACT_DETAILS),
+            F.timestamp_seconds(F.min("first_seen")).alias("first_seen"),
+            F.timestamp_seconds(F.max("last_seen")).alias("last_seen"),
+            F.count("device_id").alias("devices"),
+            *(F.max(name)[name].alias(name) for name in _CONTACT_DETAILS),
         )
+        .join(count_events(own, "customer"), "customer")
+        .select("customer", "first_seen", "last_seen", "events", "devices", *_CONTACT_DETAILS)
     )
     orders = latest_orders(events).groupBy("customer").agg(F.count("*").alias("orders"))
     return activity.join(orders, "customer", "left").fillna({"orders": 0})

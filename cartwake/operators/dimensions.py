@@ -1,6 +1,6 @@
 """Dimensions derived from events, and the enrichment of events with them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -43,14 +43,24 @@ def attach_lookups(events: DataFrame, names: Dimension, places: RangeIndex, agen
     def look_up(rows: DataFrame) -> DataFrame:
         return names.attach(attach_agents(places.locate(rows), agents, keyed=events), keyed=events)
 
-    return with_lookups(events, ("ip", "user_agent", "product_id"), look_up)
+    # The day stays in view, so that rows in order of their days are not sorted again when they are written.
+    return with_lookups(events, ("ip", "user_agent", "product_id", *{"event_day"} & {*events.columns}), look_up)
 
 
 def enrich_events(
-    events: DataFrame, names: Dimension, places: RangeIndex, overrides: Sequence[Override] = ()
+    events: DataFrame,
+    names: Dimension,
+    places: RangeIndex,
+    overrides: Sequence[Override] = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add the location, the agent's attributes and the product's name. No row is lost or multiplied.
 
     Distinct agents, and the hot keys of a lookup too large to broadcast, come from scans of one column each.
+    `arrange` is a shuffle that lays out the result. Unless a lookup would undo it, it goes first, on narrower rows.
     """
-    return attach_lookups(events, names, places, agent_lookup(events, overrides))
+    agents = agent_lookup(events, overrides)
+    if arrange and all(lookup.is_broadcast for lookup in (names, places.entries, agents)):
+        return attach_lookups(arrange(events), names, places, agents)
+    enriched = attach_lookups(events, names, places, agents)
+    return arrange(enriched) if arrange else enriched

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.operators.agents import Override
 from cartwake.operators.catalog import product_names
-from cartwake.operators.daily_files import by_day, on_days_of, once_by_day, take_census
+from cartwake.operators.daily_files import Census, on_days_of, once_by_day, take_census
 from cartwake.operators.dimensions import enrich_events
 from cartwake.operators.events import clean_events, has_time, timed_events, with_typed_columns, without_known_ids
+from cartwake.operators.geo import RangeIndex
+from cartwake.operators.joins import Dimension
 from cartwake.plans.agent_rules import rules_in_force
 from cartwake.plans.checks import ReconciliationError
 from cartwake.plans.locate import read_places
@@ -48,11 +51,31 @@ def untimed_rows(events: DataFrame) -> DataFrame:
     return events.where(~has_time()).distinct()
 
 
+@dataclass(frozen=True)
+class _Enrichment:
+    """A shape that only adds columns, and so can wait until the events have been shuffled."""
+
+    names: Dimension
+    places: RangeIndex
+    overrides: Sequence[Override]
+
+    def __call__(self, events: DataFrame, arrange: Shape | None = None) -> DataFrame:
+        return enrich_events(events, self.names, self.places, self.overrides, arrange)
+
+
 def enrichment(catalog: DataFrame, ranges_path: str, overrides: Sequence[Override] = ()) -> Shape:
     """The shape that adds product names, agent attributes, and locations by the ranges stored at `ranges_path`."""
     spark = catalog.sparkSession
     names, places = run_together(spark, lambda: product_names(catalog), lambda: read_places(spark, ranges_path))
-    return partial(enrich_events, names=names, places=places, overrides=overrides)
+    return _Enrichment(names, places, overrides)
+
+
+def _daily_rows(events: DataFrame, census: Census, shape: Shape | None) -> DataFrame:
+    """Typed events in their `shape` and `once_by_day`, shuffled while they are narrowest."""
+    arrange = partial(once_by_day, census=census)
+    if isinstance(shape, _Enrichment):
+        return shape(events, arrange)
+    return arrange(shape(events) if shape else events)
 
 
 def _expect(name: str, rows: int, expected: int) -> None:
@@ -67,8 +90,7 @@ def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None, mark
     quarantine. Unless kept and quarantined events add up to Bronze's distinct ones, both tables stay as they were.
     """
     whole = bronze.withColumn(_UNTIMED, F.when(~has_time(), F.struct("*")))
-    events = with_typed_columns(clean_events(whole))
-    census, rows = run_together(lake.spark, lambda: take_census(bronze), lambda: shape(events) if shape else events)
+    events, census = with_typed_columns(clean_events(whole)), take_census(bronze)
 
     def set_untimed_aside(draft: Draft) -> None:
         _expect(SILVER, draft.rows - census.untimed, census.timed)
@@ -76,7 +98,7 @@ def build_silver(bronze: DataFrame, lake: Lake, shape: Shape | None = None, mark
         lake[QUARANTINE].replace(untimed, mark, lambda written: _expect(QUARANTINE, written.rows, census.untimed))
         draft.drop_unpartitioned()
 
-    lake[SILVER].replace(once_by_day(rows, census), mark, set_untimed_aside)
+    lake[SILVER].replace(_daily_rows(events, census, shape), mark, set_untimed_aside)
     log.info("Silver rebuilt: %d events kept, %d quarantined", census.timed, census.untimed)
     return census.timed
 
@@ -98,7 +120,7 @@ def _add_unknown(lake: Lake, shape: Shape | None, add: Callable[[Table, Shape],
 
     added, set_aside = run_together(
         lake.spark,
-        lambda: add_to(SILVER, lambda events: by_day(silver_rows(events, shape))),
+        lambda: add_to(SILVER, lambda events: _daily_rows(timed_events(events), take_census(events), shape)),
         lambda: add_to(QUARANTINE, untimed_rows),
     )
     log.info("Silver merged: %d events added, %d quarantined", added, set_aside)

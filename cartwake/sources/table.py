@@ -22,6 +22,9 @@ DELETED = "_deleted"
 WRITES_PER_COMPACTION = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Events are stored several times on their way through a lake, so it pays to pack them tighter than Spark's default.
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -222,7 +225,8 @@ class Table:
 
         try:
             writer = rows.observe(written, F.count("*").alias("rows")).write
-            writer.parquet(self._writes.path(draft), "append", list(layout.partition_by))
+            codec = self.spark.conf.get(_CODEC_SETTING, None) or _CODEC
+            writer.parquet(self._writes.path(draft), "append", list(layout.partition_by), codec)
             count = written.get["rows"]
             is_wanted = count > 0 or not skip_empty
             if is_wanted and before_publishing is not None:

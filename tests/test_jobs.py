@@ -13,6 +13,7 @@ from cartwake import schemas
 from cartwake.functions.time import DAY
 from cartwake.operators import dimensions, sales
 from cartwake.operators.agents import with_agent_attributes
+from cartwake.operators.customers import customer_dim
 from cartwake.operators.daily_files import once_by_day, take_census
 from cartwake.operators.events import timed_events
 from cartwake.operators.messages import staged_events
@@ -28,7 +29,7 @@ from cartwake.sources.release import Release
 from cartwake.sources.table import Mark, Table
 from cartwake.streaming.ingest import STAGING, ingest_batch
 from tests.building import NEW_YEAR, bronze, frame, item, message, order, stopped_at, timed, topic
-from tests.comparing import assert_matches_sql, bag, final_plan
+from tests.comparing import assert_matches_sql, bag, final_plan, shuffled_rows
 
 
 def ids(table: Table) -> list[int]:
@@ -101,6 +102,18 @@ def test_silver_merge_touches_only_days_with_new_events_and_repeats_nothing(spar
     assert days_in(lake["silver_events"].folders()[1]) == ["2023-12-31"]
 
 
+def test_merge_shuffles_each_event_once(spark, lake):
+    events = bronze(spark, [{}] * 5000 + [{"event_id": 1}])
+    assert shuffled_rows(spark, silver.merge_into_silver, events, lake) < 5500
+    assert ids(lake["silver_events"]) == list(range(1, 5001))
+
+
+def test_customers_are_worked_out_without_shuffling_every_event(spark):
+    customers = customer_dim(timed(spark, [{"user_id_db": "a", "device_id": str(n % 3)} for n in range(5000)]))
+    assert shuffled_rows(spark, customers.collect) < 500
+    assert bag(customers.select("customer", "events", "devices")) == bag([("a", 5000, 3)])
+
+
 def test_gold_stores_every_table_and_keeps_them_if_a_build_does_not_add_up(spark, awkward_dir, tmp_path, monkeypatch):
     sources = [input_path(awkward_dir, name) for name in ("bronze_events", "product_catalog", "ip_ranges")]
     publish_gold(spark, *sources, str(tmp_path))
