@@ -31,7 +31,8 @@ from cartwake.session import stored
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
-_CHUNK_BYTES = 2**22
+# Steps that hold several numbers for each subword take less text at once than the count of words does.
+_WORD_CHUNK_BYTES, _SUBWORD_CHUNK_BYTES = 2**22, 2**20
 _WORDS_PER_TRAINER = 2**17
 _TRAINERS_PER_TASK = 8
 _PAIRS_AT_ONCE = 2**22
@@ -109,7 +110,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, 2 * _CHUNK_BYTES):
+        for batch in text_chunks(batches, _WORD_CHUNK_BYTES):
             words, distinct_words = Words(batch["text"]).numbered()
             yield pa.record_batch({"word": distinct_words, "count": np.bincount(words.values)})
 
@@ -140,7 +141,7 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in text_chunks(batches, _CHUNK_BYTES):
+        for batch in text_chunks(batches, _SUBWORD_CHUNK_BYTES):
             ids = _ended(_subword_ids(encoder, *Words(batch["text"]).numbered()), vocabulary.size)
             places, times = np.unique(pair_places(numbers.take(ids.values), inputs), return_counts=True)
             yield pa.record_batch({"place": places, "term": times.astype(np.float64)})
@@ -207,6 +208,13 @@ def fit_corpus_model(
     return CorpusModel(vocabulary, alphabet, network, word_counts, ends, words + ends, distinct_words + (ends > 0))
 
 
+def _places_among(distinct_words: pa.Array, common_words: pa.Array) -> np.ndarray:
+    """Like `positions`, but the hash table holds a chunk's few words rather than all common ones."""
+    places = np.full(len(distinct_words) + 1, -1, np.int32)
+    places[positions(common_words, distinct_words)] = np.arange(len(common_words))
+    return places[:-1]
+
+
 def _score_in_place(documents: DataFrame, model: CorpusModel) -> DataFrame:
     """All that needs no shuffle: the network's score, and the baseline but for each text's `rare_words`."""
     common = commonest(model.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS)
@@ -215,9 +223,9 @@ def _score_in_place(documents: DataFrame, model: CorpusModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in text_chunks(batches, _CHUNK_BYTES):
+        for batch in text_chunks(batches, _SUBWORD_CHUNK_BYTES):
             words, distinct_words = Words(batch["text"]).numbered()
-            places = positions(distinct_words, common_words)[words.values]
+            places = _places_among(distinct_words, common_words)[words.values]
             rare = words.where(places < 0)
             yield pa.record_batch(
                 {

@@ -10,7 +10,7 @@ import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched
 from pathlib import Path
 
@@ -92,15 +92,23 @@ def _one_by_one(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
     return pa.array([encoding.ids for some in batched(texts, _TEXTS_PER_CALL) for encoding in encode(list(some))], _IDS)
 
 
+@lru_cache(maxsize=1)
+def _tokenizers(definition: str) -> tuple[Tokenizer, Tokenizer]:
+    """The tokenizer, and one for plain words. A worker keeps them, as a dropped one doesn't free all its memory."""
+    # A task has one core, whatever the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    for_words = Tokenizer(tokenizer.model)
+    for_words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return tokenizer, for_words
+
+
 class Encoder:
     """A task's tokenizer. It remembers the ids of up to `REMEMBERED_BYTES` of fragments."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # A task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._token_bytes = Tokenizer.from_str(vocabulary.definition), vocabulary.token_bytes
-        self._word_tokenizer = Tokenizer(self._tokenizer.model)
-        self._word_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer, self._word_tokenizer = _tokenizers(vocabulary.definition)
+        self._token_bytes = vocabulary.token_bytes
         self.forget()
 
     def forget(self) -> None:

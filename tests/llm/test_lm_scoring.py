@@ -4,16 +4,17 @@ import math
 import re
 from collections import Counter
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cartwake.llm import lm_scoring, queries
+from cartwake.llm import lm_scoring, queries, subwords
 from cartwake.llm.arrays import Ragged, softmax
 from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.lm_scoring import Alphabet, fit_corpus_model, score_texts
-from cartwake.llm.subwords import Vocabulary
+from cartwake.llm.subwords import Encoder, Vocabulary
 from cartwake.llm.token_classes import cluster_by_predecessor, pair_places, pair_table_shape
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sample_table, words_of
 
@@ -148,6 +149,14 @@ def test_every_subword_of_a_rich_vocabulary_has_its_own_embedding(spark):
     assert len(np.unique(learned.network.weights().embeddings[rows], axis=0)) == 6000
 
 
+def test_worker_builds_its_tokenizer_once_for_all_its_shards():
+    vocabulary = Vocabulary.load()
+    with mock.patch.object(subwords, "Tokenizer", wraps=Tokenizer) as built:
+        for _ in range(3):
+            Encoder(vocabulary)
+    assert built.from_str.call_count <= 1
+
+
 def test_without_training_text_scores_are_finite_and_no_rows_give_none(spark):
     unlearned = fit_corpus_model(documents(spark, []), Vocabulary.load())
     assert_baseline(score_texts(documents(spark, [(1, "ka lo")]), unlearned).collect(), {1: "ka lo"}, [])
