@@ -5,7 +5,10 @@ overlap. The first `context` places of a window are only attended to, and the ot
 token is predicted exactly once and never from less than `context` tokens.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +16,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from cartwake.llm.arrays import Ragged, ranks, slabs
 
+# Powers of two are cheaper than those of e, so the weights that yield exponents are scaled by this.
+_LOG2_E = math.log2(math.e)
+
 # Exponents are kept within this, which is cheaper than finding each row's largest.
-_EXPONENT_LIMIT = 30.0
+_EXPONENT_LIMIT = 30.0 * _LOG2_E
 _WINDOWS_PER_STEP = 64
-_WINDOWS_AT_ONCE = 48
+_BATCHES_AT_ONCE = 32
+
+# BLAS multiplies matrices as small as those of so many windows without repacking them first.
+_WINDOWS_PER_BLOCK = 16
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -72,74 +82,178 @@ class Windows:
         is_token = np.arange(outputs.shape[1]) < self._tokens_left[some, None]
         return self._inputs[self._padded_firsts[some]], outputs, is_token
 
+    def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The `batch` of each row of `order`. Several are gathered at once, and made ready for use as indexes."""
+        for some in slabs(len(order), _BATCHES_AT_ONCE):
+            inputs, outputs, is_token = self.batch(order[some].ravel())
+            parts = inputs.astype(np.intp), outputs.astype(np.intp), is_token
+            yield from zip(*(part.reshape(*order[some].shape, -1) for part in parts), strict=True)
+
 
-def _exponentials(exponents: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(exponents, -_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents), out=exponents)
+def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    return np.exp2(exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents), out=exponents)
 
 
-def _flat(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start at a cache line, so that no vector instruction has to touch two."""
+    size = math.prod(shape) * dtype.itemsize
+    room = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
 
 
-def _times(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """`values @ weights` as a single matrix product rather than one per window."""
-    return (_flat(values) @ weights).reshape(*values.shape[:-1], -1)
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    return np.positive(values, out=_aligned(values.shape, values.dtype))
 
 
-def _totals(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a product with ones is several times faster than `sum`."""
-    return _times(values, np.ones(values.shape[-1], values.dtype))
+class _Values:
+    """Room for `width` numbers for each predicted token of a batch, seen `flat`, `by_window` or `by_block`."""
+
+    def __init__(self, windows: int, stride: int, dtype: np.dtype, width: int):
+        self.by_window = _aligned((windows, stride, width), dtype)
+        self.by_block = self.by_window.reshape(-1, math.gcd(windows, _WINDOWS_PER_BLOCK) * stride, width)
+        self.flat = self.by_window.reshape(-1, width)
 
 
 class Pass:
-    """The activations for a batch of windows."""
-
-    def __init__(self, weights: Weights, inputs: np.ndarray, causal_mask: np.ndarray):
-        self._weights, self._inputs = weights, inputs
-        self._states = weights.embeddings.take(inputs, axis=0)
-        self._states += weights.places
-        self._predicting = np.ascontiguousarray(self._states[:, -len(causal_mask) :])
-        self._queries = _times(self._predicting, weights.query)
-        self._keys, self._values = _times(self._states, weights.key), _times(self._states, weights.value)
-        self._attention = _exponentials(self._queries @ self._keys.mT)
-        self._attention *= causal_mask
-        self._attention *= 1 / _totals(self._attention)
-        self._mixed = self._attention @ self._values
-        self._mixed += self._predicting
-        self._hidden = _times(self._mixed, weights.hidden).clip(0, np.inf)
-        self._odds = _exponentials(_times(self._hidden, weights.output))
-
-    def _at(self, outputs: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._odds.size, self._odds.shape[-1]).reshape(outputs.shape) + outputs
+    """The activations for a batch of so many `windows`. Each `forward` overwrites those of the batch before.
+
+    Keys and values are never formed: the key weights are folded into the query's, and the value weights are applied
+    after attending. Neither softmax is normalised in full, as dividing the narrower arrays next to it does the same.
+    """
+
+    def __init__(self, network: "Network", windows: int):
+        shape, dtype = network.shape, network.parameters.dtype
+        room = partial(_Values, windows, shape.stride, dtype)
+        self._context = shape.context
+        self._states, self._of_states = (_aligned((windows, shape.window, shape.width), dtype) for _ in range(2))
+        self._columns = _aligned((windows, shape.width, shape.window), dtype)
+        self._predicting, self._queries, self._totals, self._attended, self._mixed = map(room, [shape.width] * 5)
+        self._attention, self._of_scores, self._causal_mask = map(room, [shape.window] * 3)
+        self._hidden, self._of_hidden, self._gate = map(room, [shape.hidden] * 3)
+        self._odds, self._shares = room(shape.outputs), room(2)
+        self._output = _aligned((shape.hidden, shape.outputs), dtype)
+        self._causal_mask.by_window[:] = np.tri(shape.stride, shape.window, shape.context)
+        self._first_outputs = shape.outputs * np.arange(windows * shape.stride)
+
+        # For short rows, a product with ones is several times faster than numpy's sums and broadcasts.
+        self._window_ones = _aligned_copy(np.ones((shape.window, shape.width), dtype))
+        self._hidden_ones, self._output_ones = np.ones((2, shape.hidden), dtype), np.ones(shape.outputs, dtype)
+
+        self.gradient = _aligned(network.parameters.shape, dtype)
+        self._gradients = Network(shape, self.gradient).weights()
+
+        # Two neighbouring numbers of an embedding are added in one go, as a complex one.
+        self._cell = np.result_type(dtype, np.complex64) if shape.width % 2 == 0 else dtype
+        self._cells = np.arange(self._gradients.embeddings.view(self._cell).size).reshape(shape.inputs, -1)
+
+    def forward(self, weights: Weights, inputs: np.ndarray) -> "Pass":
+        """Compute the activations for the windows of `inputs`."""
+        self._weights, self._inputs, self._matching = weights, inputs, weights.query @ weights.key.T
+        states, attention, attended, mixed = self._states, self._attention, self._attended, self._mixed.flat
+        weights.embeddings.take(inputs, axis=0, out=states, mode="clip")
+        states += weights.places
+        self._columns[:], self._predicting.by_window[:] = states.mT, states[:, self._context :]
+
+        np.matmul(self._predicting.flat, self._matching * _LOG2_E, out=self._queries.flat)
+        _powers_of_two(np.matmul(self._queries.by_window, self._columns, out=attention.by_window))
+        attention.flat *= self._causal_mask.flat
+        np.matmul(attention.by_window, states, out=attended.by_window)
+        attended.flat /= np.matmul(attention.flat, self._window_ones, out=self._totals.flat)
+        np.matmul(attended.flat, weights.value, out=mixed)
+        mixed += self._predicting.flat
+
+        np.matmul(mixed, weights.hidden, out=self._hidden.flat).clip(0.0, np.inf, out=self._hidden.flat)
+        np.multiply(weights.output, _LOG2_E, out=self._output)
+        _powers_of_two(np.matmul(self._hidden.by_block, self._output, out=self._odds.by_block))
+        self._odds_totals = self._odds.flat @ self._output_ones
+        return self
 
     def log_probabilities(self, outputs: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's probability."""
-        return np.log(self._odds.take(self._at(outputs)) / _totals(self._odds)[..., 0])
+        odds = self._odds.flat.take(self._first_outputs + outputs.ravel())
+        return np.log(odds / self._odds_totals).reshape(outputs.shape)
 
     def gradients(self, outputs: np.ndarray, is_token: np.ndarray) -> Weights:
-        """The gradients of the mean negative log-probability of the outputs that `is_token` marks."""
-        weights = self._weights
-        logits = self._odds / _totals(self._odds)
-        logits.ravel()[self._at(outputs)] -= 1
-        logits *= (is_token / is_token.sum()).astype(logits.dtype)[..., None]
-        hidden = _times(logits, weights.output.T) * (self._hidden > 0)
-        mixed = _times(hidden, weights.hidden.T)
-        attention = mixed @ self._values.mT
-        scores = self._attention * (attention - _totals(attention * self._attention))
-        queries, keys, values = scores @ self._keys, scores.mT @ self._queries, self._attention.mT @ mixed
-        states = _times(keys, weights.key.T) + _times(values, weights.value.T)
-        states[:, -outputs.shape[1] :] += mixed + _times(queries, weights.query.T)
-        rows = len(weights.embeddings)
-        embeddings = np.stack([np.bincount(self._inputs.ravel(), column, rows) for column in _flat(states).T], axis=1)
-        return Weights(
-            embeddings=embeddings.astype(states.dtype),
-            places=states.sum(axis=0),
-            query=_flat(self._predicting).T @ _flat(queries),
-            key=_flat(self._states).T @ _flat(keys),
-            value=_flat(self._states).T @ _flat(values),
-            hidden=_flat(self._mixed).T @ _flat(hidden),
-            output=_flat(self._hidden).T @ _flat(logits),
-        )
+        """The gradients of the mean negative log-probability of the outputs that `is_token` marks.
+
+        They are views of the end of the vector `gradient`. Computing them uses up the activations.
+        """
+        self._back_through_output(outputs, is_token)
+        self._back_through_attention()
+        np.add.reduce(self._of_states, out=self._gradients.places)
+        embeddings = self._gradients.embeddings[-len(self._weights.embeddings) :]
+        embeddings.fill(0)
+        cells = self._cells.take(self._inputs, axis=0).ravel()
+        np.add.at(embeddings.view(self._cell).ravel(), cells, self._of_states.view(self._cell).ravel())
+        return Weights(embeddings, *self._gradients[1:])
+
+    def _back_through_output(self, outputs: np.ndarray, is_token: np.ndarray) -> None:
+        """Find the gradients of the last two layers, and put that of their input in its place."""
+        weights, gradients, errors = self._weights, self._gradients, self._odds
+        gate, hidden, of_hidden = self._gate.flat, self._hidden.flat, self._of_hidden.flat
+        np.subtract.at(errors.flat.ravel(), self._first_outputs + outputs.ravel(), self._odds_totals)
+        self._shares.flat[:, 0] = is_token.ravel() / (self._odds_totals * int(np.count_nonzero(is_token)))
+        np.matmul(self._shares.flat, self._hidden_ones, out=gate)
+        of_hidden[:] = hidden > 0
+        gate *= of_hidden
+
+        transposed = self._output.reshape(weights.output.T.shape)
+        transposed[:] = weights.output.T
+        np.matmul(errors.by_block, transposed, out=self._of_hidden.by_block)
+        of_hidden *= gate
+        hidden *= gate
+        np.add.reduce(self._hidden.by_block.mT @ errors.by_block, out=gradients.output)
+        np.matmul(self._mixed.flat.T, of_hidden, out=gradients.hidden)
+        np.matmul(of_hidden, weights.hidden.T.copy(), out=self._mixed.flat)
+
+    def _back_through_attention(self) -> None:
+        """Find the gradients of the attention's weights and of the states."""
+        weights, gradients, of_mixed = self._weights, self._gradients, self._mixed.flat
+        attention, attended, of_scores, of_states = self._attention, self._attended, self._of_scores, self._of_states
+        # Arrays that have served their turn are taken over, so that all of them stay in the processor's cache.
+        of_attended, of_queries = self._totals, attended
+        np.matmul(attended.flat.T, of_mixed, out=gradients.value)
+        spare = of_states.reshape(-1, of_mixed.shape[1])[: len(of_mixed)]
+        np.divide(np.matmul(of_mixed, weights.value.T.copy(), out=spare), self._totals.flat, out=of_attended.flat)
+
+        attended.flat *= of_attended.flat
+        np.matmul(of_attended.by_window, self._columns, out=of_scores.by_window)
+        of_scores.flat -= attended.flat @ self._window_ones.reshape(self._columns.shape[1:])
+        of_scores.flat *= attention.flat
+        np.matmul(of_scores.by_window, self._states, out=of_queries.by_window)
+        of_matching = self._predicting.flat.T @ of_queries.flat
+        np.matmul(of_matching, weights.key, out=gradients.query)
+        np.matmul(of_matching.T, weights.query, out=gradients.key)
+        of_mixed += np.matmul(of_queries.flat, self._matching.T.copy(), out=spare)
+
+        self._queries.flat *= 1 / _LOG2_E
+        of_states[:, : self._context], of_states[:, self._context :] = 0, self._mixed.by_window
+        of_states += np.matmul(attention.by_window.mT, of_attended.by_window, out=self._states)
+        of_states += np.matmul(of_scores.by_window.mT, self._queries.by_window, out=self._states)
+
+
+def _renumbered(inputs: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `inputs`, and each one's place among them. Instead of sorting, this scribbles on `numbers`."""
+    listed, places = inputs.ravel(), np.arange(inputs.size)
+    numbers[listed] = places
+    rows = listed.compress(numbers.take(listed) == places)
+    numbers[rows] = places[: len(rows)]
+    return rows, numbers.take(listed).reshape(inputs.shape)
+
+
+def _adam_step(parameters: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One step in place, which uses up the `gradient`. The averages are kept at 10 and at 100 times their value."""
+    mean *= 0.9
+    mean += gradient
+    # The tiny term keeps the averages of idle weights from decaying into slow subnormal numbers.
+    mean += 1e-20
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    step = np.sqrt(square, out=gradient)
+    step += 1e-5
+    np.divide(mean, step, out=step)
+    step *= rate
+    parameters -= step
 
 
 class Network:
@@ -153,42 +267,46 @@ class Network:
         if parameters is None:
             parameters = np.random.default_rng(0).normal(0, 0.15, ends[-1]).astype(np.float32)
         self.shape, self.parameters, self._sizes, self._cuts = shape, parameters, sizes, ends[:-1]
-        self._causal_mask = np.tri(shape.stride, shape.window, shape.context, dtype=parameters.dtype)
 
     def weights(self) -> Weights:
         return Weights(*map(np.reshape, np.split(self.parameters, self._cuts), self._sizes))
 
     def run(self, inputs: np.ndarray) -> Pass:
-        return Pass(self.weights(), inputs, self._causal_mask)
+        return Pass(self, len(inputs)).forward(self.weights(), inputs)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each window, the natural logarithm of the probability of its tokens."""
-        weights, sums = self.weights(), np.zeros(len(windows))
-        for some in slabs(len(windows), _WINDOWS_AT_ONCE):
-            inputs, outputs, is_token = windows.batch(some)
-            sums[some] = (Pass(weights, inputs, self._causal_mask).log_probabilities(outputs) * is_token).sum(axis=1)
-        return sums
+        weights = Network(self.shape, _aligned_copy(self.parameters)).weights()
+        activations = Pass(self, _WINDOWS_PER_STEP)
+        order = np.resize(np.arange(len(windows)), (-(-len(windows) // _WINDOWS_PER_STEP), _WINDOWS_PER_STEP))
+        sums = np.zeros(order.shape)
+        for own_sums, (inputs, outputs, is_token) in zip(sums, windows.batches(order), strict=True):
+            own_sums[:] = np.vecdot(activations.forward(weights, inputs).log_probabilities(outputs), is_token)
+        return sums.ravel()[: len(windows)]
 
     def trained(self, windows: Windows, learning_rate: float, steps: int | None = None) -> "Network":
         """A copy after `steps` of Adam, by default one pass over the windows, at a rate that falls to 0.
 
         A step moves only the embeddings of its own inputs, so its cost does not grow with the vocabulary.
         """
-        network = Network(self.shape, self.parameters.copy())
-        weights, width = network.weights(), self.shape.width
-        other_places = np.arange(weights.embeddings.size, len(network.parameters))
         steps = -(-len(windows) // _WINDOWS_PER_STEP) if steps is None or not len(windows) else steps
         order = np.resize(np.random.default_rng(0).permutation(len(windows)), (steps, _WINDOWS_PER_STEP))
-        mean, square = np.zeros_like(network.parameters), np.zeros_like(network.parameters)
-        for done, some in enumerate(order, 1):
-            inputs, outputs, is_token = windows.batch(some)
-            rows, own_inputs = np.unique(inputs, return_inverse=True)
-            own = Pass(weights._replace(embeddings=weights.embeddings[rows]), own_inputs, self._causal_mask)
-            gradient = np.concatenate(own.gradients(outputs, is_token), axis=None)
-            places = np.append(rows.astype(np.int64)[:, None] * width + np.arange(width), other_places)
-            # The tiny term keeps the averages of idle weights from decaying into slow subnormal numbers.
-            mean[places] = own_mean = 0.9 * mean.take(places) + 0.1 * (gradient + 1e-20)
-            square[places] = own_square = 0.99 * square.take(places) + 0.01 * gradient**2
+        # The parameters and Adam's two averages. A step gathers its own embeddings just before the other parameters.
+        state = _aligned((3, len(self.parameters)), self.parameters.dtype)
+        state[0] = self.parameters
+        weights, activations = Network(self.shape, state[0]).weights(), Pass(self, _WINDOWS_PER_STEP)
+        gathered = state[:, : weights.embeddings.size].view(f"V{weights.embeddings[0].nbytes}")
+        tables, numbers = list(gathered.copy()), np.zeros(self.shape.inputs, np.intp)
+        for done, (inputs, outputs, is_token) in enumerate(windows.batches(order), 1):
+            rows, own_inputs = _renumbered(inputs, numbers)
+            own_rows, start = list(gathered[:, -len(rows) :]), (self.shape.inputs - len(rows)) * self.shape.width
+            for table, own in zip(tables, own_rows, strict=True):
+                table.take(rows, out=own, mode="clip")
+            activations.forward(Weights(weights.embeddings[-len(rows) :], *weights[1:]), own_inputs)
+            activations.gradients(outputs, is_token)
             rate = learning_rate * (1 - (done - 1) / steps) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done)
-            network.parameters[places] -= rate * own_mean / (np.sqrt(own_square) + 1e-6)
-        return network
+            _adam_step(*state[:, start:], activations.gradient[start:], rate)
+            for table, own in zip(tables, own_rows, strict=True):
+                table[rows] = own
+        gathered[0] = tables[0]
+        return Network(self.shape, state[0].copy())

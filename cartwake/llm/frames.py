@@ -47,13 +47,13 @@ def map_texts(text: str, compute: Callable[..., pa.Array], kind: str, chunk_byte
     return F.arrow_udf(in_chunks, kind).asNondeterministic()(F.struct(plain_text(text), *others))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int, text: str = "text") -> Iterator[pa.RecordBatch]:
     """A task's rows in batches whose `text` has about `chunk_bytes`, however Spark has batched them."""
     _release_memory()
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
-        *full, last = (rows[chunk] for chunk in chunks(rows["text"], chunk_bytes))
+        *full, last = (rows[chunk] for chunk in chunks(rows[text], chunk_bytes))
         yield from full
         waiting = [last]
     yield from waiting

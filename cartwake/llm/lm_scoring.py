@@ -10,11 +10,12 @@ that allows scoring every token of a corpus.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import Ragged, positions, slabs
@@ -25,22 +26,27 @@ from cartwake.llm.subwords import Encoder, Vocabulary
 from cartwake.llm.token_classes import cluster_by_predecessor, pair_places, pair_table_shape
 from cartwake.llm.words import Words
 from cartwake.operators.joins import lookup_join
-from cartwake.session import stored
+from cartwake.session import configured, stored
 
-# The counts of the commonest short words go to every task, and all others are found by a join.
+# The counts and spellings of the commonest short words go to every task. The other counts are found by a join.
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
-# Steps that hold several numbers for each subword take less text at once than the count of words does.
-_WORD_CHUNK_BYTES, _SUBWORD_CHUNK_BYTES = 2**22, 2**20
+# Sorting words is costly. With this, Spark joins by hashing wherever all partitions of one side turn out small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+_CHUNK_BYTES = 2**22
+_CHUNKS_PER_COUNT = 8
+_WORDS_AT_ONCE = 2**16
 _WORDS_PER_TRAINER = 2**17
 _TRAINERS_PER_TASK = 8
 _PAIRS_AT_ONCE = 2**22
 _FIRST_RATE, _LATER_RATE = 0.03, 0.005
 _TERMS_SCHEMA = "place bigint, term double"
-_SCORED_SCHEMA = (
-    "row bigint, doc_id bigint, n_tokens bigint, score double,"
-    "common_known bigint, common_log_counts double, rare_words array<string>"
+_CHANGES_SCHEMA = "place bigint, change double, read double"
+_ENCODED_SCHEMA = (
+    "row bigint, doc_id bigint, is_learned boolean, text_hash bigint, row_hash int,"
+    "ids binary, n_tokens bigint, common_known bigint, common_log_counts double, rare_words array<string>"
 )
 
 
@@ -84,7 +90,10 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """Both models. `word_counts` is a stored table of each `word` and its `count`; every text has one of `ends`."""
+    """Both models. `word_counts` is a stored table of each `word` and its `count`; every text has one of `ends`.
+
+    `encoded` stores the subwords of the `documents` that the model was fitted on, so scoring them needs no tokenizer.
+    """
 
     vocabulary: Vocabulary
     alphabet: Alphabet
@@ -93,60 +102,115 @@ class CorpusModel:
     ends: int
     tokens: int
     distinct_tokens: int
+    documents: DataFrame
+    encoded: DataFrame
 
 
-def _spell(encoder: Encoder, words: pa.Array) -> Ragged:
-    return encoder.encode(pc.binary_replace_slice(words, 0, 0, " "))
+def _spell(encoder: Encoder, words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The subword ids of each word, packed into a binary."""
+    ids = encoder.encode(pc.binary_replace_slice(words, 0, 0, " "))
+    return Ragged(ids.values.astype(np.min_scalar_type(vocabulary.size)), ids.offsets).to_binaries()
 
 
-def _subword_ids(encoder: Encoder, words: Ragged, distinct_words: pa.Array) -> Ragged:
-    by_word = Ragged.of_lists(_spell(encoder, distinct_words).to_lists().take(words.values))
+def _unpacked(ids: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    content, id_type = Ragged.of_bytes(ids), np.min_scalar_type(vocabulary.size)
+    return Ragged(content.values.view(id_type), content.offsets // id_type.itemsize)
+
+
+def _subword_ids(words: Ragged, spellings: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    by_word = _unpacked(spellings.take(words.values), vocabulary)
     return Ragged(by_word.values, by_word.offsets[words.offsets])
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
-    return _subword_ids(Encoder(vocabulary), *Words(texts).numbered())
+def _places_among(distinct_words: pa.Array, common_words: pa.Array) -> np.ndarray:
+    """Like `positions`, but the hash table holds a chunk's few words rather than all common ones."""
+    places = np.full(len(distinct_words) + 1, -1, np.int32)
+    places[positions(common_words, distinct_words)] = np.arange(len(common_words))
+    return places[:-1]
+
+
+def _encode(documents: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary, is_learned: Column) -> DataFrame:
+    """All that both models need of a text, stored: its subword `ids`, and the baseline but for its `rare_words`."""
+    common = commonest(word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS)
+    common_words, common_log_counts = common["word"].combine_chunks(), np.log10(np.append(common["count"], 0) + 1)
+    parts = (common_words[some] for some in slabs(len(common_words), _WORDS_AT_ONCE))
+    common_spellings = [_spell(Encoder(vocabulary), part, vocabulary) for part in parts]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, _CHUNK_BYTES):
+            words, distinct_words = Words(batch["text"]).numbered()
+            places = _places_among(distinct_words, common_words)
+            is_rare = places < 0
+            rare = words.where(is_rare.take(words.values))
+            rare_spellings = _spell(Encoder(vocabulary), distinct_words.filter(is_rare), vocabulary)
+            spellings = pa.concat_arrays([*common_spellings, rare_spellings])
+            spellings = spellings.take(np.where(is_rare, len(common_words) + np.cumsum(is_rare) - 1, places))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in batch.schema.names if name != "text"},
+                    "ids": _subword_ids(words, spellings, vocabulary).to_binaries(),
+                    "n_tokens": words.lengths + 1,
+                    "common_known": words.lengths - rare.lengths,
+                    "common_log_counts": words.sums(common_log_counts[places].take(words.values)),
+                    "rare_words": pa.ListArray.from_arrays(rare.offsets, distinct_words.take(rare.values)),
+                }
+            )
+
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("bigint"),
+        is_learned.alias("is_learned"),
+        F.xxhash64(plain_text("text")).alias("text_hash"),
+        F.hash("doc_id", "text").alias("row_hash"),
+        plain_text("text").alias("text"),
+    )
+    return stored(texts.mapInArrow(encode, _ENCODED_SCHEMA))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
+    def of_chunk(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        words, distinct_words = Words(batch["text"]).numbered()
+        return distinct_words, np.bincount(words.values)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, _WORD_CHUNK_BYTES):
-            words, distinct_words = Words(batch["text"]).numbered()
-            yield pa.record_batch({"word": distinct_words, "count": np.bincount(words.values)})
+        for some in batched(map(of_chunk, text_chunks(batches, _CHUNK_BYTES)), _CHUNKS_PER_COUNT):
+            words, counts = zip(*some, strict=True)
+            merged = pa.concat_arrays(words).dictionary_encode()
+            totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+            yield from pa.table({"word": merged.dictionary, "count": totals}).to_batches(_WORDS_AT_ONCE)
 
     return texts.mapInArrow(count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _added_up(terms: DataFrame, places: int) -> np.ndarray:
-    """The vector of so many `places` that holds the sum of the `terms` of each."""
-    return np.bincount(*map(np.asarray, terms.groupBy("place").sum("term").toArrow().columns), places)
+def _added_up(terms: DataFrame, size: int) -> list[np.ndarray]:
+    """For each column of `terms` but `place`, the vector of that `size` with the column's sum at each place."""
+    places, *sums = map(np.asarray, terms.groupBy("place").sum(*terms.drop("place").columns).toArrow().columns)
+    return [np.bincount(places, column, size) for column in sums]
 
 
-def _count_subwords(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def _count_subwords(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = Encoder(vocabulary), np.zeros(vocabulary.size)
+        counts = np.zeros(vocabulary.size)
         for batch in batches:
-            ids = _spell(encoder, batch["word"])
-            encoder.forget()
-            counts += np.bincount(ids.values, np.repeat(np.asarray(batch["count"]), ids.lengths), vocabulary.size)
+            counts += np.bincount(_unpacked(batch["ids"], vocabulary).values, minlength=vocabulary.size)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"place": seen, "term": counts[seen]})
 
-    return _added_up(word_counts.mapInArrow(count, _TERMS_SCHEMA), vocabulary.size)
+    return _added_up(encoded.select("ids").mapInArrow(count, _TERMS_SCHEMA), vocabulary.size)[0]
 
 
-def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, inputs: int) -> np.ndarray:
-    """How often each input follows each other in all `texts`. The table's size is bound by the vocabulary's."""
+def _count_pairs(encoded: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, inputs: int) -> np.ndarray:
+    """How often each input follows each other in all `encoded` texts. The table's size is bound by the vocabulary's."""
     numbers = _input_numbers(counts, inputs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in text_chunks(batches, _SUBWORD_CHUNK_BYTES):
-            ids = _ended(_subword_ids(encoder, *Words(batch["text"]).numbered()), vocabulary.size)
+        for batch in text_chunks(batches, _CHUNK_BYTES, "ids"):
+            ids = _ended(_unpacked(batch["ids"], vocabulary), vocabulary.size)
             places, times = np.unique(pair_places(numbers.take(ids.values), inputs), return_counts=True)
-            yield pa.record_batch({"place": places, "term": times.astype(np.float64)})
+            yield pa.record_batch({"place": places.astype(np.int64), "term": times.astype(np.float64)})
 
-    summed = stored(texts.mapInArrow(count, _TERMS_SCHEMA).groupBy("place").agg(F.sum("term").alias("term")))
+    terms = encoded.select("ids").mapInArrow(count, _TERMS_SCHEMA)
+    summed = stored(terms.groupBy("place").agg(F.sum("term").alias("term")))
     table = np.zeros(pair_table_shape(inputs), np.float32)
     for some in slabs(table.size, _PAIRS_AT_ONCE):
         found = summed.where(F.col("place").between(some.start, some.stop - 1)).toArrow()
@@ -158,17 +222,22 @@ def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabul
     """Train a copy of the network on each `shard` of texts, and average the copies by how much each has read.
 
     A parameter is averaged over the copies that moved it, so those that never met a subword leave its embedding alone.
+    The copies of one `task` are added up before they leave it.
     """
     size = len(network.parameters)
 
-    def train(shard: pa.Table) -> pa.Table:
-        windows = alphabet.windows(alphabet.ended(_encode(shard["text"].combine_chunks().sort(), vocabulary)))
-        change = network.trained(windows, _LATER_RATE).parameters - network.parameters
-        moved = np.flatnonzero(change)
-        weighted = len(windows) * np.append(change[moved], np.ones(len(moved)))
-        return pa.table({"place": np.append(moved, size + moved), "term": weighted})
-
-    changes, read = np.split(_added_up(shards.groupBy("shard").applyInArrow(train, _TERMS_SCHEMA), 2 * size), 2)
+    def train(texts: pa.Table) -> pa.Table:
+        changes, read = np.zeros((2, size))
+        for shard in np.unique(texts["shard"]):
+            ids = texts["ids"].filter(pc.equal(texts["shard"], shard)).combine_chunks().sort()
+            windows = alphabet.windows(alphabet.ended(_unpacked(ids, vocabulary)))
+            change = network.trained(windows, _LATER_RATE).parameters - network.parameters
+            changes += len(windows) * change.astype(np.float64)
+            read += len(windows) * (change != 0)
+        moved = np.flatnonzero(read)
+        return pa.table({"place": moved, "change": changes[moved], "read": read[moved]})
+
+    changes, read = _added_up(shards.groupBy("task").applyInArrow(train, _CHANGES_SCHEMA), size)
     return Network(network.shape, (network.parameters + changes / np.maximum(read, 1)).astype(np.float32))
 
 
@@ -179,6 +248,7 @@ def fit_corpus_model(
     first_bytes: int = 2**21,
     first_steps: int = 1200,
     trained_share: float = 1.0,
+    learn_from: Column | None = None,
 ) -> CorpusModel:
     """Learn from `documents` (`doc_id`, `text`). Null texts are empty, and repeated rows each count.
 
@@ -187,61 +257,47 @@ def fit_corpus_model(
     the cluster on every text, unless `trained_share` asks for fewer.
 
     Unless `shape` sets the inputs, each subword of the texts has its own embedding, and all unseen ones share one.
+    Rows that fail the condition `learn_from` are held out of all this, and only made ready for `score_texts`.
     """
-    texts = documents.select(plain_text("text").alias("text"))
+    is_learned = F.lit(True) if learn_from is None else learn_from
+    training = documents.where(is_learned)
+    texts = training.select(plain_text("text").alias("text"))
     word_counts, ends = stored(_count_words(texts)), texts.count()
     words, distinct_words = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    encoded = _encode(documents, word_counts, vocabulary, is_learned)
+    learned = encoded.where("is_learned")
 
-    sample = sample_by_class(documents.select("doc_id", "text", F.lit(0).alias("all")), "all", first_bytes)
-    sample_ids = _encode(sample.texts, vocabulary)
-    counts = np.append(_count_subwords(word_counts, vocabulary), ends)
+    sample = sample_by_class(training.select("doc_id", "text", F.lit(0).alias("all")), "all", first_bytes)
+    sample_words, listed = Words(sample.texts).numbered()
+    sample_ids = _subword_ids(sample_words, _spell(Encoder(vocabulary), listed, vocabulary), vocabulary)
+    counts = np.append(_count_subwords(learned, vocabulary), ends)
     shape = replace(shape, inputs=shape.inputs or max(int(np.count_nonzero(counts)) + 1, shape.outputs))
-    alphabet = Alphabet(counts, _count_pairs(texts, vocabulary, counts, min(shape.inputs, len(counts))), shape)
+    alphabet = Alphabet(counts, _count_pairs(learned, vocabulary, counts, min(shape.inputs, len(counts))), shape)
     network = Network(shape).trained(alphabet.windows(alphabet.ended(sample_ids)), _FIRST_RATE, first_steps)
 
     trainers = max(1, math.ceil(words * trained_share / _WORDS_PER_TRAINER))
-    shard = F.pmod(F.hash("doc_id", "text"), F.lit(trainers))
-    shards = documents.select(plain_text("text").alias("text"), shard.alias("shard"))
-    shards = shards.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < trained_share * 2**32)
-    shards = shards.repartition(min(trainers, bucket_count(shards, trainers, _TRAINERS_PER_TASK)), "shard")
+    tasks = min(trainers, bucket_count(learned, trainers, _TRAINERS_PER_TASK))
+    shards = (
+        learned.where(F.pmod("text_hash", F.lit(2**32)) < trained_share * 2**32)
+        .select("ids", F.pmod("row_hash", F.lit(trainers)).alias("shard"))
+        .withColumn("task", F.col("shard") % tasks)
+        .repartitionById(tasks, "task")
+    )
     network = _train_side_by_side(shards, network, vocabulary, alphabet)
-    return CorpusModel(vocabulary, alphabet, network, word_counts, ends, words + ends, distinct_words + (ends > 0))
-
-
-def _places_among(distinct_words: pa.Array, common_words: pa.Array) -> np.ndarray:
-    """Like `positions`, but the hash table holds a chunk's few words rather than all common ones."""
-    places = np.full(len(distinct_words) + 1, -1, np.int32)
-    places[positions(common_words, distinct_words)] = np.arange(len(common_words))
-    return places[:-1]
+    totals = ends, words + ends, distinct_words + (ends > 0)
+    return CorpusModel(vocabulary, alphabet, network, word_counts, *totals, documents, encoded)
 
 
-def _score_in_place(documents: DataFrame, model: CorpusModel) -> DataFrame:
-    """All that needs no shuffle: the network's score, and the baseline but for each text's `rare_words`."""
-    common = commonest(model.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS)
-    common_words, common_log_counts = common["word"].combine_chunks(), np.log10(np.append(common["count"], 0) + 1)
+def _network_scores(encoded: DataFrame, model: CorpusModel) -> DataFrame:
+    """The `encoded` texts with the attention model's `score` in place of their `ids`."""
     vocabulary, alphabet, network = model.vocabulary, model.alphabet, model.network
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in text_chunks(batches, _SUBWORD_CHUNK_BYTES):
-            words, distinct_words = Words(batch["text"]).numbered()
-            places = _places_among(distinct_words, common_words)[words.values]
-            rare = words.where(places < 0)
-            yield pa.record_batch(
-                {
-                    "row": batch["row"],
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": words.lengths + 1,
-                    "score": alphabet.log10_probabilities(network, _subword_ids(encoder, words, distinct_words)),
-                    "common_known": words.lengths - rare.lengths,
-                    "common_log_counts": words.sums(common_log_counts[places]),
-                    "rare_words": pa.ListArray.from_arrays(rare.offsets, distinct_words.take(rare.values)),
-                }
-            )
+        for batch in text_chunks(batches, _CHUNK_BYTES, "ids"):
+            scores = alphabet.log10_probabilities(network, _unpacked(batch["ids"], vocabulary))
+            yield batch.drop_columns("ids").append_column("score", pa.array(scores))
 
-    row = F.monotonically_increasing_id().alias("row")
-    texts = documents.select(row, F.col("doc_id").cast("bigint"), plain_text("text").alias("text"))
-    return texts.mapInArrow(score, _SCORED_SCHEMA)
+    return encoded.mapInArrow(score, f"{encoded.drop('ids').schema.toDDL()}, score double")
 
 
 def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
@@ -252,13 +308,17 @@ def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
     A null text is empty, and so has just its end. Rows with null or repeated ids are scored like any other.
     Other columns are ignored, and an empty table gives no rows.
     """
-    scored = stored(_score_in_place(documents, model))
-    rare_words = scored.select("row", F.explode("rare_words").alias("word"))
+    is_fitted = documents is model.documents
+    encoded = model.encoded if is_fitted else _encode(documents, model.word_counts, model.vocabulary, F.lit(False))
+    scored = stored(_network_scores(encoded.drop("rare_words"), model))
+    rare_words = encoded.select("row", F.explode("rare_words").alias("word"))
     rare = (
         lookup_join(rare_words, model.word_counts, ["word"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
+    with configured(documents.sparkSession, _HASH_JOINS):
+        rare = stored(rare)
     log_counts = F.col("common_log_counts") + F.coalesce("rare_log_counts", F.lit(0)) + math.log10(model.ends + 1)
     return scored.join(rare, "row", "left").select(
         "doc_id",

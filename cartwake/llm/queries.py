@@ -113,7 +113,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log-probability by the attention model and by word counts. A seventh is `held_out`."""
     documents, held_out = spread(read_table(spark, data_dir, "documents")), in_fold(2, 7)
-    scored = score_texts(documents, fit_corpus_model(documents.where(~held_out), Vocabulary.load()))
+    scored = score_texts(documents, fit_corpus_model(documents, Vocabulary.load(), learn_from=~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

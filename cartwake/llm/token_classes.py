@@ -43,7 +43,8 @@ def pair_table_shape(tokens: int) -> tuple[int, int]:
 
 def pair_places(text: np.ndarray, tokens: int) -> np.ndarray:
     """Where each token of a running `text` is counted in the flattened table. The last token precedes the first."""
-    numbers, width = text.astype(np.int64), pair_table_shape(tokens)[1]
+    width = pair_table_shape(tokens)[1]
+    numbers = text.astype(np.min_scalar_type(tokens * width))
     return numbers * width + np.minimum(np.roll(numbers, 1), width - 1)
 
 

@@ -3,17 +3,21 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from random import Random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwake.llm import lm_scoring, queries, subwords
 from cartwake.llm.arrays import Ragged, softmax
 from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.lm_scoring import Alphabet, fit_corpus_model, score_texts
+from cartwake.llm.samples import sample_by_class
 from cartwake.llm.subwords import Encoder, Vocabulary
 from cartwake.llm.token_classes import cluster_by_predecessor, pair_places, pair_table_shape
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose, sample_table, words_of
@@ -62,6 +66,26 @@ def test_gradients_match_finite_differences(network):
     assert np.concatenate(gradients, axis=None) == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_training_takes_plain_adam_steps_on_the_embeddings_of_each_batch(width):
+    shape, steps = replace(TINY, inputs=500, width=width), 40
+    tokens = Ragged.of_lengths(np.random.default_rng(0).integers(450, size=1000), [1, 600, 399])
+    windows = Windows(tokens, tokens.values % shape.outputs, 0, shape)
+    start = Network(shape, Network(shape).parameters.astype(np.float64))
+
+    expected, (mean, square) = start.parameters.copy(), np.zeros((2, len(start.parameters)))
+    for done, some in enumerate(np.resize(np.random.default_rng(0).permutation(len(windows)), (steps, 64)), 1):
+        inputs, *targets = windows.batch(some)
+        gradient = np.concatenate(Network(shape, expected).run(inputs).gradients(*targets), axis=None)
+        moves = np.ones(len(expected), bool)
+        moves[: shape.inputs * width] = np.isin(np.arange(shape.inputs), inputs).repeat(width)
+        mean[moves] = (0.9 * mean + 0.1 * gradient)[moves]
+        square[moves] = (0.99 * square + 0.01 * gradient**2)[moves]
+        rate = 0.01 * (1 - (done - 1) / steps) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done)
+        expected -= moves * rate * mean / (np.sqrt(square) + 1e-6)
+    assert start.trained(windows, 0.01, steps).parameters == pytest.approx(expected, abs=1e-9)
+
+
 def pair_counts(text, tokens: int) -> np.ndarray:
     shape = pair_table_shape(tokens)
     return np.bincount(pair_places(np.minimum(text, tokens - 1), tokens), minlength=math.prod(shape)).reshape(shape)
@@ -149,6 +173,34 @@ def test_every_subword_of_a_rich_vocabulary_has_its_own_embedding(spark):
     assert len(np.unique(learned.network.weights().embeddings[rows], axis=0)) == 6000
 
 
+def test_fitting_and_scoring_read_each_text_once_for_its_words_and_once_for_its_subwords(spark, training):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(texts: pa.Array) -> pa.Array:
+        texts_read.add(len(texts))
+        return texts
+
+    corpus = documents(spark, enumerate(training))
+    watched = corpus.withColumn("text", F.arrow_udf(counted, "string")("text"))
+    sample_by_class(watched.withColumn("all", F.lit(0)), "all", 2**21)
+    read_for_a_sample, texts_read.value = texts_read.value, 0
+    learned = fit_corpus_model(watched, Vocabulary.load(), first_steps=1)
+    scored = score_texts(watched, learned).orderBy("doc_id").collect()
+    assert texts_read.value - read_for_a_sample == 2 * len(training)
+    assert np.array(scored) == pytest.approx(np.array(score_texts(corpus, learned).orderBy("doc_id").collect()))
+
+
+def test_held_out_rows_leave_no_trace_in_the_model(spark, training):
+    corpus, is_learned = documents(spark, enumerate(training)), F.col("doc_id") % 3 == 0
+    among_others = fit_corpus_model(corpus, Vocabulary.load(), first_steps=5, learn_from=is_learned)
+    alone = fit_corpus_model(corpus.where(is_learned), Vocabulary.load(), first_steps=5)
+    assert np.array_equal(among_others.network.parameters, alone.network.parameters)
+    assert np.array_equal(among_others.alphabet.log_shares, alone.alphabet.log_shares)
+    scored = score_texts(corpus, among_others).collect()
+    assert len(scored) == len(training)
+    assert_baseline(scored, dict(enumerate(training)), training[::3])
+
+
 def test_worker_builds_its_tokenizer_once_for_all_its_shards():
     vocabulary = Vocabulary.load()
     with mock.patch.object(subwords, "Tokenizer", wraps=Tokenizer) as built:
