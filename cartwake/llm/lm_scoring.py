@@ -35,6 +35,9 @@ COMMON_WORD_BYTES = 32
 # Sorting words is costly. With this, Spark joins by hashing wherever all partitions of one side turn out small.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# A trainer gets only ids. So many of each text's first bytes go along, by which it sorts them before shuffling.
+_OPENING_BYTES = 64
+
 _CHUNK_BYTES = 2**22
 _CHUNKS_PER_COUNT = 8
 _WORDS_AT_ONCE = 2**16
@@ -45,7 +48,7 @@ _FIRST_RATE, _LATER_RATE = 0.03, 0.005
 _TERMS_SCHEMA = "place bigint, term double"
 _CHANGES_SCHEMA = "place bigint, change double, read double"
 _ENCODED_SCHEMA = (
-    "row bigint, doc_id bigint, is_learned boolean, text_hash bigint, row_hash int,"
+    "row bigint, doc_id bigint, is_learned boolean, text_hash bigint, row_hash int, opening binary,"
     "ids binary, n_tokens bigint, common_known bigint, common_log_counts double, rare_words array<string>"
 )
 
@@ -148,6 +151,7 @@ def _encode(documents: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in batch.schema.names if name != "text"},
+                    "opening": pc.binary_slice(batch["text"].cast(pa.binary()), 0, _OPENING_BYTES),
                     "ids": _subword_ids(words, spellings, vocabulary).to_binaries(),
                     "n_tokens": words.lengths + 1,
                     "common_known": words.lengths - rare.lengths,
@@ -229,7 +233,8 @@ def _train_side_by_side(shards: DataFrame, network: Network, vocabulary: Vocabul
     def train(texts: pa.Table) -> pa.Table:
         changes, read = np.zeros((2, size))
         for shard in np.unique(texts["shard"]):
-            ids = texts["ids"].filter(pc.equal(texts["shard"], shard)).combine_chunks().sort()
+            own = texts.filter(pc.equal(texts["shard"], shard))
+            ids = own.sort_by([("opening", "ascending"), ("ids", "ascending")])["ids"].combine_chunks()
             windows = alphabet.windows(alphabet.ended(_unpacked(ids, vocabulary)))
             change = network.trained(windows, _LATER_RATE).parameters - network.parameters
             changes += len(windows) * change.astype(np.float64)
@@ -279,7 +284,7 @@ def fit_corpus_model(
     tasks = min(trainers, bucket_count(learned, trainers, _TRAINERS_PER_TASK))
     shards = (
         learned.where(F.pmod("text_hash", F.lit(2**32)) < trained_share * 2**32)
-        .select("ids", F.pmod("row_hash", F.lit(trainers)).alias("shard"))
+        .select("opening", "ids", F.pmod("row_hash", F.lit(trainers)).alias("shard"))
         .withColumn("task", F.col("shard") % tasks)
         .repartitionById(tasks, "task")
     )
@@ -310,7 +315,7 @@ def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
     """
     is_fitted = documents is model.documents
     encoded = model.encoded if is_fitted else _encode(documents, model.word_counts, model.vocabulary, F.lit(False))
-    scored = stored(_network_scores(encoded.drop("rare_words"), model))
+    scored = stored(_network_scores(encoded.drop("text_hash", "row_hash", "opening", "rare_words"), model))
     rare_words = encoded.select("row", F.explode("rare_words").alias("word"))
     rare = (
         lookup_join(rare_words, model.word_counts, ["word"], "inner")
