@@ -7,8 +7,9 @@ token is predicted exactly once and never from less than `context` tokens.
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,14 @@ _BATCHES_AT_ONCE = 32
 
 # BLAS multiplies matrices as small as those of so many windows without repacking them first.
 _WINDOWS_PER_BLOCK = 16
+
+# The last two layers are the widest. They take so many windows at a time, and thus stay in the processor's cache.
+_WINDOWS_PER_PART = 32
 _CACHE_LINE_BYTES = 64
+_BUFFERED_NUMBERS = 256
+
+# Times this, an active hidden unit exceeds any token's share of the gradient, and an idle one is still 0.
+_ACTIVE_SCALE = 2.0**100
 
 
 @dataclass(frozen=True)
@@ -90,8 +98,12 @@ class Windows:
             yield from zip(*(part.reshape(*order[some].shape, -1) for part in parts), strict=True)
 
 
-def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
-    return np.exp2(exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents), out=exponents)
+@contextmanager
+def _lean_arithmetic() -> Iterator[None]:
+    """Let numpy repeat one window's numbers without copying them, and ignore overflows, as they are limited later."""
+    with np.errstate(over="ignore"):
+        np.setbufsize(_BUFFERED_NUMBERS)
+        yield
 
 
 def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
@@ -108,10 +120,19 @@ def _aligned_copy(values: np.ndarray) -> np.ndarray:
 class _Values:
     """Room for `width` numbers for each predicted token of a batch, seen `flat`, `by_window` or `by_block`."""
 
-    def __init__(self, windows: int, stride: int, dtype: np.dtype, width: int):
-        self.by_window = _aligned((windows, stride, width), dtype)
-        self.by_block = self.by_window.reshape(-1, math.gcd(windows, _WINDOWS_PER_BLOCK) * stride, width)
-        self.flat = self.by_window.reshape(-1, width)
+    def __init__(self, by_window: np.ndarray):
+        windows, stride, width = by_window.shape
+        self.by_window = by_window
+        self.by_block = by_window.reshape(-1, math.gcd(windows, _WINDOWS_PER_BLOCK) * stride, width)
+        self.flat = by_window.reshape(-1, width)
+
+
+def _overlaid(dtype: np.dtype, *phases: list[tuple[int, ...]]) -> Iterator[list[np.ndarray]]:
+    """Arrays of the shapes that each phase lists. Phases follow each other, so all of them use the same memory."""
+    ends = [np.cumsum(list(map(math.prod, shapes))) for shapes in phases]
+    room = _aligned((max(map(max, ends)),), dtype)
+    for shapes, cuts in zip(phases, ends, strict=True):
+        yield list(map(np.reshape, np.split(room, cuts), shapes))
 
 
 class Pass:
@@ -122,23 +143,41 @@ class Pass:
     """
 
     def __init__(self, network: "Network", windows: int):
-        shape, dtype = network.shape, network.parameters.dtype
-        room = partial(_Values, windows, shape.stride, dtype)
-        self._context = shape.context
-        self._states, self._of_states = (_aligned((windows, shape.window, shape.width), dtype) for _ in range(2))
-        self._columns = _aligned((windows, shape.width, shape.window), dtype)
-        self._predicting, self._queries, self._totals, self._attended, self._mixed = map(room, [shape.width] * 5)
-        self._attention, self._of_scores, self._causal_mask = map(room, [shape.window] * 3)
-        self._hidden, self._of_hidden, self._gate = map(room, [shape.hidden] * 3)
-        self._odds, self._shares = room(shape.outputs), room(2)
+        shape, dtype, part = network.shape, network.parameters.dtype, math.gcd(windows, _WINDOWS_PER_PART)
+        tokens, states = (windows, shape.stride), (windows, shape.window, shape.width)
+        self._context, self._parts = shape.context, windows // part
+        self._states, self._columns = _aligned(states, dtype), _aligned((windows, shape.width, shape.window), dtype)
+        self._predicting, self._queries, self._totals, self._attended, self._mixed, self._attention = (
+            _Values(_aligned((*tokens, width), dtype)) for width in [shape.width] * 5 + [shape.window]
+        )
+        of_part = [(part, shape.stride, width) for width in (shape.outputs, shape.hidden, shape.hidden)]
+        for_output, (*for_attention, self._of_states) = _overlaid(
+            dtype, [*of_part, (*tokens, shape.hidden)], [(*tokens, shape.window), (*tokens, shape.window), states]
+        )
+        self._odds, self._hidden, self._gate, self._of_hidden = map(_Values, for_output)
+        self._of_scores, self._expected = map(_Values, for_attention)
+        self._shares = _aligned((part * shape.stride, 2), dtype)
         self._output = _aligned((shape.hidden, shape.outputs), dtype)
-        self._causal_mask.by_window[:] = np.tri(shape.stride, shape.window, shape.context)
-        self._first_outputs = shape.outputs * np.arange(windows * shape.stride)
+        self._transposed = _aligned((shape.outputs, shape.hidden), dtype)
+        self._of_output = _aligned((len(self._mixed.by_block), shape.hidden, shape.outputs), dtype)
+        self._mixed_parts, self._of_hidden_parts, self._of_output_parts = (
+            np.split(whole, self._parts) for whole in (self._mixed.flat, self._of_hidden.by_block, self._of_output)
+        )
+        self._first_outputs = shape.outputs * np.arange(part * shape.stride)
 
         # For short rows, a product with ones is several times faster than numpy's sums and broadcasts.
         self._window_ones = _aligned_copy(np.ones((shape.window, shape.width), dtype))
         self._hidden_ones, self._output_ones = np.ones((2, shape.hidden), dtype), np.ones(shape.outputs, dtype)
 
+        # Bounds are arrays of a window's size, as numpy applies those several times faster than single numbers.
+        self._least_scores, self._least_logits, self._least_hidden = (
+            _aligned_copy(np.full((shape.stride, width), least, dtype))
+            for width, least in [(shape.window, -_EXPONENT_LIMIT), (shape.outputs, -_EXPONENT_LIMIT), (shape.hidden, 0)]
+        )
+        self._least_odds, self._most_odds = np.exp2(np.array([-_EXPONENT_LIMIT, _EXPONENT_LIMIT], dtype))
+        self._least_total, self._needs_limits = 4 * shape.outputs * self._least_odds / np.finfo(dtype).eps, False
+        self._causal_limits = _aligned_copy(self._most_odds * np.tri(shape.stride, shape.window, shape.context, dtype))
+
         self.gradient = _aligned(network.parameters.shape, dtype)
         self._gradients = Network(shape, self.gradient).weights()
 
@@ -146,32 +185,70 @@ class Pass:
         self._cell = np.result_type(dtype, np.complex64) if shape.width % 2 == 0 else dtype
         self._cells = np.arange(self._gradients.embeddings.view(self._cell).size).reshape(shape.inputs, -1)
 
-    def forward(self, weights: Weights, inputs: np.ndarray) -> "Pass":
-        """Compute the activations for the windows of `inputs`."""
-        self._weights, self._inputs, self._matching = weights, inputs, weights.query @ weights.key.T
-        states, attention, attended, mixed = self._states, self._attention, self._attended, self._mixed.flat
+    def use(self, weights: Weights) -> "Pass":
+        """Take these `weights` for the batches that follow. They must be given again once they have changed."""
+        self._weights, self._matching = weights, weights.query @ weights.key.T
+        self._query = self._matching * _LOG2_E
+        np.multiply(weights.output, _LOG2_E, out=self._output)
+        return self
+
+    def forward(self, inputs: np.ndarray) -> "Pass":
+        """Compute the activations for the windows of `inputs`, as far as the input of the last two layers."""
+        weights, self._inputs = self._weights, inputs
+        states, attention, attended, mixed = self._states, self._attention.by_window, self._attended, self._mixed.flat
         weights.embeddings.take(inputs, axis=0, out=states, mode="clip")
         states += weights.places
         self._columns[:], self._predicting.by_window[:] = states.mT, states[:, self._context :]
 
-        np.matmul(self._predicting.flat, self._matching * _LOG2_E, out=self._queries.flat)
-        _powers_of_two(np.matmul(self._queries.by_window, self._columns, out=attention.by_window))
-        attention.flat *= self._causal_mask.flat
-        np.matmul(attention.by_window, states, out=attended.by_window)
-        attended.flat /= np.matmul(attention.flat, self._window_ones, out=self._totals.flat)
+        np.matmul(self._predicting.flat, self._query, out=self._queries.flat)
+        np.matmul(self._queries.by_window, self._columns, out=attention)
+        np.exp2(np.maximum(attention, self._least_scores, out=attention), out=attention)
+        np.minimum(attention, self._causal_limits, out=attention)
+        np.matmul(attention, states, out=attended.by_window)
+        attended.flat /= np.matmul(self._attention.flat, self._window_ones, out=self._totals.flat)
         np.matmul(attended.flat, weights.value, out=mixed)
         mixed += self._predicting.flat
-
-        np.matmul(mixed, weights.hidden, out=self._hidden.flat).clip(0.0, np.inf, out=self._hidden.flat)
-        np.multiply(weights.output, _LOG2_E, out=self._output)
-        _powers_of_two(np.matmul(self._hidden.by_block, self._output, out=self._odds.by_block))
-        self._odds_totals = self._odds.flat @ self._output_ones
         return self
 
+    def _logits(self, part: int) -> np.ndarray:
+        """Compute the last two layers for one `part` of the windows, up to the exponents of the odds."""
+        hidden = self._hidden
+        np.matmul(self._mixed_parts[part], self._weights.hidden, out=hidden.flat)
+        np.maximum(hidden.by_window, self._least_hidden, out=hidden.by_window)
+        np.matmul(hidden.by_block, self._output, out=self._odds.by_block)
+        return self._odds.by_window
+
+    def _limited_odds(self, part: int) -> np.ndarray:
+        """Compute the odds for one `part` of the windows, and return each token's total."""
+        logits, odds = self._logits(part), self._odds.flat
+        np.exp2(np.maximum(logits, self._least_logits, out=logits), out=logits)
+        totals = odds @ self._output_ones
+        if totals[totals.argmax()] <= self._most_odds:
+            return totals
+        return odds.clip(0, self._most_odds, out=odds) @ self._output_ones
+
+    def _free_odds(self, part: int) -> np.ndarray:
+        """Like `_limited_odds`, but the limits are left out as long as they would move no total beyond its rounding."""
+        if not self._needs_limits:
+            np.exp2(self._logits(part), out=self._odds.by_window)
+            totals = self._odds.flat @ self._output_ones
+            if self._least_total <= totals[totals.argmin()] and totals[totals.argmax()] <= self._most_odds:
+                return totals
+            self.keep_limits()
+        return self._limited_odds(part)
+
+    def keep_limits(self, *_: object) -> None:
+        """Limit all odds from now on. Besides changing totals, extreme ones underflow, which is slow."""
+        self._needs_limits = True
+
     def log_probabilities(self, outputs: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's probability."""
-        odds = self._odds.flat.take(self._first_outputs + outputs.ravel())
-        return np.log(odds / self._odds_totals).reshape(outputs.shape)
+        places = self._first_outputs + outputs.reshape(self._parts, -1)
+        odds, totals = np.empty((2, *places.shape), self.gradient.dtype)
+        for part in range(self._parts):
+            totals[part] = self._free_odds(part)
+            self._odds.flat.take(places[part], out=odds[part], mode="clip")
+        return np.log(np.maximum(odds, self._least_odds) / totals).reshape(outputs.shape)
 
     def gradients(self, outputs: np.ndarray, is_token: np.ndarray) -> Weights:
         """The gradients of the mean negative log-probability of the outputs that `is_token` marks.
@@ -189,22 +266,24 @@ class Pass:
 
     def _back_through_output(self, outputs: np.ndarray, is_token: np.ndarray) -> None:
         """Find the gradients of the last two layers, and put that of their input in its place."""
-        weights, gradients, errors = self._weights, self._gradients, self._odds
-        gate, hidden, of_hidden = self._gate.flat, self._hidden.flat, self._of_hidden.flat
-        np.subtract.at(errors.flat.ravel(), self._first_outputs + outputs.ravel(), self._odds_totals)
-        self._shares.flat[:, 0] = is_token.ravel() / (self._odds_totals * int(np.count_nonzero(is_token)))
-        np.matmul(self._shares.flat, self._hidden_ones, out=gate)
-        of_hidden[:] = hidden > 0
-        gate *= of_hidden
-
-        transposed = self._output.reshape(weights.output.T.shape)
-        transposed[:] = weights.output.T
-        np.matmul(errors.by_block, transposed, out=self._of_hidden.by_block)
-        of_hidden *= gate
-        hidden *= gate
-        np.add.reduce(self._hidden.by_block.mT @ errors.by_block, out=gradients.output)
-        np.matmul(self._mixed.flat.T, of_hidden, out=gradients.hidden)
-        np.matmul(of_hidden, weights.hidden.T.copy(), out=self._mixed.flat)
+        weights, gradients, errors, hidden, gate = self._weights, self._gradients, self._odds, self._hidden, self._gate
+        places, tokens = self._first_outputs + outputs.reshape(self._parts, -1), int(np.count_nonzero(is_token))
+        counted = is_token.reshape(places.shape).astype(self.gradient.dtype)
+        self._transposed[:] = weights.output.T
+        for part, of_hidden in enumerate(self._of_hidden_parts):
+            totals = self._limited_odds(part)
+            np.subtract.at(errors.flat.ravel(), places[part], totals)
+            np.divide(counted[part], totals * tokens, out=self._shares[:, 0])
+            np.matmul(self._shares, self._hidden_ones, out=gate.flat)
+            np.minimum(gate.by_block, np.multiply(hidden.by_block, _ACTIVE_SCALE, out=of_hidden), out=gate.by_block)
+
+            np.matmul(errors.by_block, self._transposed, out=of_hidden)
+            of_hidden *= gate.by_block
+            hidden.flat *= gate.flat
+            np.matmul(hidden.by_block.mT, errors.by_block, out=self._of_output_parts[part])
+        np.add.reduce(self._of_output, out=gradients.output)
+        np.matmul(self._mixed.flat.T, self._of_hidden.flat, out=gradients.hidden)
+        np.matmul(self._of_hidden.flat, weights.hidden.T.copy(), out=self._mixed.flat)
 
     def _back_through_attention(self) -> None:
         """Find the gradients of the attention's weights and of the states."""
@@ -218,7 +297,8 @@ class Pass:
 
         attended.flat *= of_attended.flat
         np.matmul(of_attended.by_window, self._columns, out=of_scores.by_window)
-        of_scores.flat -= attended.flat @ self._window_ones.reshape(self._columns.shape[1:])
+        ones = self._window_ones.reshape(self._columns.shape[1:])
+        of_scores.flat -= np.matmul(attended.flat, ones, out=self._expected.flat)
         of_scores.flat *= attention.flat
         np.matmul(of_scores.by_window, self._states, out=of_queries.by_window)
         of_matching = self._predicting.flat.T @ of_queries.flat
@@ -227,8 +307,8 @@ class Pass:
         of_mixed += np.matmul(of_queries.flat, self._matching.T.copy(), out=spare)
 
         self._queries.flat *= 1 / _LOG2_E
-        of_states[:, : self._context], of_states[:, self._context :] = 0, self._mixed.by_window
-        of_states += np.matmul(attention.by_window.mT, of_attended.by_window, out=self._states)
+        np.matmul(attention.by_window.mT, of_attended.by_window, out=of_states)
+        of_states[:, self._context :] += self._mixed.by_window
         of_states += np.matmul(of_scores.by_window.mT, self._queries.by_window, out=self._states)
 
 
@@ -241,6 +321,13 @@ def _renumbered(inputs: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np
     return rows, numbers.take(listed).reshape(inputs.shape)
 
 
+def _with_own_inputs(batches: Iterator[tuple[np.ndarray, ...]], inputs: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The `batches` with their inputs renumbered. Several are done in a row, before a step empties the cache."""
+    numbers = np.zeros(inputs, np.intp)
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        yield from [(*_renumbered(listed, numbers), *targets) for listed, *targets in some]
+
+
 def _adam_step(parameters: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """One step in place, which uses up the `gradient`. The averages are kept at 10 and at 100 times their value."""
     mean *= 0.9
@@ -272,16 +359,17 @@ class Network:
         return Weights(*map(np.reshape, np.split(self.parameters, self._cuts), self._sizes))
 
     def run(self, inputs: np.ndarray) -> Pass:
-        return Pass(self, len(inputs)).forward(self.weights(), inputs)
+        return Pass(self, len(inputs)).use(self.weights()).forward(inputs)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each window, the natural logarithm of the probability of its tokens."""
         weights = Network(self.shape, _aligned_copy(self.parameters)).weights()
-        activations = Pass(self, _WINDOWS_PER_STEP)
+        activations = Pass(self, _WINDOWS_PER_STEP).use(weights)
         order = np.resize(np.arange(len(windows)), (-(-len(windows) // _WINDOWS_PER_STEP), _WINDOWS_PER_STEP))
         sums = np.zeros(order.shape)
-        for own_sums, (inputs, outputs, is_token) in zip(sums, windows.batches(order), strict=True):
-            own_sums[:] = np.vecdot(activations.forward(weights, inputs).log_probabilities(outputs), is_token)
+        with _lean_arithmetic(), np.errstate(under="call", call=activations.keep_limits):
+            for own_sums, (inputs, outputs, is_token) in zip(sums, windows.batches(order), strict=True):
+                own_sums[:] = np.vecdot(activations.forward(inputs).log_probabilities(outputs), is_token)
         return sums.ravel()[: len(windows)]
 
     def trained(self, windows: Windows, learning_rate: float, steps: int | None = None) -> "Network":
@@ -296,17 +384,18 @@ class Network:
         state[0] = self.parameters
         weights, activations = Network(self.shape, state[0]).weights(), Pass(self, _WINDOWS_PER_STEP)
         gathered = state[:, : weights.embeddings.size].view(f"V{weights.embeddings[0].nbytes}")
-        tables, numbers = list(gathered.copy()), np.zeros(self.shape.inputs, np.intp)
-        for done, (inputs, outputs, is_token) in enumerate(windows.batches(order), 1):
-            rows, own_inputs = _renumbered(inputs, numbers)
-            own_rows, start = list(gathered[:, -len(rows) :]), (self.shape.inputs - len(rows)) * self.shape.width
-            for table, own in zip(tables, own_rows, strict=True):
-                table.take(rows, out=own, mode="clip")
-            activations.forward(Weights(weights.embeddings[-len(rows) :], *weights[1:]), own_inputs)
-            activations.gradients(outputs, is_token)
-            rate = learning_rate * (1 - (done - 1) / steps) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done)
-            _adam_step(*state[:, start:], activations.gradient[start:], rate)
-            for table, own in zip(tables, own_rows, strict=True):
-                table[rows] = own
+        tables = list(gathered.copy())
+        batches = _with_own_inputs(windows.batches(order), self.shape.inputs)
+        with _lean_arithmetic():
+            for done, (rows, own_inputs, outputs, is_token) in enumerate(batches, 1):
+                own_rows, start = list(gathered[:, -len(rows) :]), (self.shape.inputs - len(rows)) * self.shape.width
+                for table, own in zip(tables, own_rows, strict=True):
+                    table.take(rows, out=own, mode="clip")
+                activations.use(Weights(weights.embeddings[-len(rows) :], *weights[1:])).forward(own_inputs)
+                activations.gradients(outputs, is_token)
+                rate = learning_rate * (1 - (done - 1) / steps) * (1 - 0.99**done) ** 0.5 / (1 - 0.9**done)
+                _adam_step(*state[:, start:], activations.gradient[start:], rate)
+                for table, own in zip(tables, own_rows, strict=True):
+                    table.put(rows, own, mode="clip")
         gathered[0] = tables[0]
         return Network(self.shape, state[0].copy())

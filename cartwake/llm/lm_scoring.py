@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import Ragged, positions, slabs
+from cartwake.llm.arrays import Ragged, slabs
 from cartwake.llm.attention import Network, Shape, Windows
 from cartwake.llm.frames import bucket_count, commonest, plain_text, text_chunks
 from cartwake.llm.samples import sample_by_class
@@ -40,6 +40,7 @@ _OPENING_BYTES = 64
 
 _CHUNK_BYTES = 2**22
 _CHUNKS_PER_COUNT = 8
+_CHUNKS_PER_SEARCH = 4
 _WORDS_AT_ONCE = 2**16
 _WORDS_PER_TRAINER = 2**17
 _TRAINERS_PER_TASK = 8
@@ -115,6 +116,11 @@ def _spell(encoder: Encoder, words: pa.Array, vocabulary: Vocabulary) -> pa.Arra
     return Ragged(ids.values.astype(np.min_scalar_type(vocabulary.size)), ids.offsets).to_binaries()
 
 
+def _spell_many(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    parts = [_spell(Encoder(vocabulary), words[some], vocabulary) for some in slabs(len(words), _WORDS_AT_ONCE)]
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
 def _unpacked(ids: pa.Array, vocabulary: Vocabulary) -> Ragged:
     content, id_type = Ragged.of_bytes(ids), np.min_scalar_type(vocabulary.size)
     return Ragged(content.values.view(id_type), content.offsets // id_type.itemsize)
@@ -125,29 +131,35 @@ def _subword_ids(words: Ragged, spellings: pa.Array, vocabulary: Vocabulary) ->
     return Ragged(by_word.values, by_word.offsets[words.offsets])
 
 
-def _places_among(distinct_words: pa.Array, common_words: pa.Array) -> np.ndarray:
-    """Like `positions`, but the hash table holds a chunk's few words rather than all common ones."""
-    places = np.full(len(distinct_words) + 1, -1, np.int32)
-    places[positions(common_words, distinct_words)] = np.arange(len(common_words))
-    return places[:-1]
+def _looked_up(chunks: list[pa.Array], common_words: pa.Array) -> tuple[list[Ragged], pa.Array]:
+    """The words of `chunks` of texts as places among the `common_words` followed by the rare ones, and the rare ones.
+
+    Arrow hashes all common words anew for every search, so several chunks share one.
+    """
+    listed, offsets = zip(*((words.listed(), words.offsets) for words in map(Words, chunks)), strict=True)
+    words = pa.chunked_array(listed)
+    found = pc.index_in(words, common_words.cast(words.type))
+    rare = words.filter(found.is_null()).combine_chunks().dictionary_encode()
+    places = np.asarray(found.fill_null(-1)).copy()
+    places[places < 0] = len(common_words) + np.asarray(rare.indices)
+    by_chunk = Ragged.of_lengths(places, list(map(len, listed)))
+    return list(map(Ragged, by_chunk, offsets)), rare.dictionary.cast(pa.string())
 
 
 def _encode(documents: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary, is_learned: Column) -> DataFrame:
     """All that both models need of a text, stored: its subword `ids`, and the baseline but for its `rare_words`."""
     common = commonest(word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS)
+    # In this order, the words that are looked up most lie together and stay in the processor's cache.
+    common = common.sort_by([("count", "descending")])
     common_words, common_log_counts = common["word"].combine_chunks(), np.log10(np.append(common["count"], 0) + 1)
-    parts = (common_words[some] for some in slabs(len(common_words), _WORDS_AT_ONCE))
-    common_spellings = [_spell(Encoder(vocabulary), part, vocabulary) for part in parts]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, _CHUNK_BYTES):
-            words, distinct_words = Words(batch["text"]).numbered()
-            places = _places_among(distinct_words, common_words)
-            is_rare = places < 0
-            rare = words.where(is_rare.take(words.values))
-            rare_spellings = _spell(Encoder(vocabulary), distinct_words.filter(is_rare), vocabulary)
-            spellings = pa.concat_arrays([*common_spellings, rare_spellings])
-            spellings = spellings.take(np.where(is_rare, len(common_words) + np.cumsum(is_rare) - 1, places))
+    common_spellings = _spell_many(common_words, vocabulary)
+
+    def encode_together(chunks: tuple[pa.RecordBatch, ...]) -> Iterator[pa.RecordBatch]:
+        numbered, rare_words = _looked_up([batch["text"] for batch in chunks], common_words)
+        spellings = pa.concat_arrays([common_spellings, _spell_many(rare_words, vocabulary)])
+        for batch, words in zip(chunks, numbered, strict=True):
+            rare = words.where(words.values >= len(common_words))
+            own_rare_words = rare_words.take(rare.values - len(common_words))
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in batch.schema.names if name != "text"},
@@ -155,11 +167,15 @@ def _encode(documents: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary
                     "ids": _subword_ids(words, spellings, vocabulary).to_binaries(),
                     "n_tokens": words.lengths + 1,
                     "common_known": words.lengths - rare.lengths,
-                    "common_log_counts": words.sums(common_log_counts[places].take(words.values)),
-                    "rare_words": pa.ListArray.from_arrays(rare.offsets, distinct_words.take(rare.values)),
+                    "common_log_counts": words.sums(common_log_counts.take(words.values, mode="clip")),
+                    "rare_words": pa.ListArray.from_arrays(rare.offsets, own_rare_words),
                 }
             )
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in batched(text_chunks(batches, _CHUNK_BYTES), _CHUNKS_PER_SEARCH):
+            yield from encode_together(chunks)
+
     texts = documents.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("bigint"),
@@ -207,11 +223,15 @@ def _count_pairs(encoded: DataFrame, vocabulary: Vocabulary, counts: np.ndarray,
     """How often each input follows each other in all `encoded` texts. The table's size is bound by the vocabulary's."""
     numbers = _input_numbers(counts, inputs)
 
+    def of_chunk(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids = _ended(_unpacked(batch["ids"], vocabulary), vocabulary.size)
+        return np.unique(pair_places(numbers.take(ids.values), inputs), return_counts=True)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, _CHUNK_BYTES, "ids"):
-            ids = _ended(_unpacked(batch["ids"], vocabulary), vocabulary.size)
-            places, times = np.unique(pair_places(numbers.take(ids.values), inputs), return_counts=True)
-            yield pa.record_batch({"place": places.astype(np.int64), "term": times.astype(np.float64)})
+        for some in batched(map(of_chunk, text_chunks(batches, _CHUNK_BYTES, "ids")), _CHUNKS_PER_COUNT):
+            places, times = map(np.concatenate, zip(*some, strict=True))
+            merged = pa.array(places, pa.int64()).dictionary_encode()
+            yield pa.record_batch({"place": merged.dictionary, "term": np.bincount(merged.indices, times)})
 
     terms = encoded.select("ids").mapInArrow(count, _TERMS_SCHEMA)
     summed = stored(terms.groupBy("place").agg(F.sum("term").alias("term")))

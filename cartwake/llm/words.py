@@ -67,10 +67,14 @@ class Words:
         """The first `size` bytes of each word, at most eight, as a number. Shorter words are taken whole."""
         return self._cells(self._starts, np.minimum(self.lengths, size))
 
+    def listed(self) -> pa.Array:
+        """The bytes of each word, one text after the other."""
+        packed = np.frombuffer(self._bytes.translate(None, b" "), np.uint8)
+        return Ragged.of_lengths(packed, self.lengths).to_binaries()
+
     def numbered(self) -> tuple[Ragged, pa.Array]:
         """Each text's words as places in a list of the distinct ones, and that list."""
-        packed = np.frombuffer(self._bytes.translate(None, b" "), np.uint8)
-        words = Ragged.of_lengths(packed, self.lengths).to_binaries().dictionary_encode()
+        words = self.listed().dictionary_encode()
         return Ragged(np.asarray(words.indices), self.offsets), words.dictionary.cast(pa.string())
 
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from random import Random
@@ -86,6 +87,38 @@ def test_training_takes_plain_adam_steps_on_the_embeddings_of_each_batch(width):
     assert start.trained(windows, 0.01, steps).parameters == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_training_step_works_in_little_memory():
+    shape, random = Shape(inputs=100), np.random.default_rng(0)
+    inputs, outputs = (random.integers(shape.outputs, size=(64, places)) for places in (shape.window, shape.stride))
+    untrained = Network(shape)
+    tracemalloc.start()
+    try:
+        untrained.run(inputs).gradients(outputs, outputs >= 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1_600_000
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("scale", [1, 6, 12, 40])
+def test_exponents_are_limited_however_large_the_weights_are(scale, dtype):
+    def limited_softmax(exponents: np.ndarray, mask: np.ndarray | int = 1) -> np.ndarray:
+        odds = np.exp(exponents.clip(-30, 30)) * mask
+        return odds / odds.sum(axis=-1, keepdims=True)
+
+    tokens = Ragged.of_lengths(np.random.default_rng(0).integers(TINY.outputs, size=1000), [1000])
+    windows, parameters = Windows(tokens, tokens.values, 0, TINY), scale * Network(TINY).parameters
+    weights, (inputs, outputs, _) = Network(TINY, parameters.astype(np.float64)).weights(), windows.batch(slice(None))
+    states = weights.embeddings[inputs] + weights.places
+    attention = limited_softmax(states @ weights.query @ (states @ weights.key).mT, np.tri(TINY.window))
+    hidden = np.maximum((states + attention @ states @ weights.value) @ weights.hidden, 0)[:, TINY.context :]
+    shares = np.take_along_axis(limited_softmax(hidden @ weights.output), outputs[..., None], axis=-1)
+    found = Network(TINY, parameters.astype(dtype)).log_probabilities(windows)
+    assert found == pytest.approx(np.log(shares).sum(axis=(1, 2)), abs=1e4 * float(np.finfo(dtype).eps))
+
+
 def pair_counts(text, tokens: int) -> np.ndarray:
     shape = pair_table_shape(tokens)
     return np.bincount(pair_places(np.minimum(text, tokens - 1), tokens), minlength=math.prod(shape)).reshape(shape)
@@ -140,6 +173,17 @@ def test_odd_rows_are_scored_exactly_also_where_words_need_the_join(spark, model
     assert_baseline(scored, {None: None, **dict(enumerate(ODD_TEXTS))}, training)
 
 
+def test_chunks_that_share_a_search_keep_their_own_common_and_rare_words(spark, model, training, monkeypatch):
+    texts = dict(enumerate([*training[:20], None, "", "Ünï unseen 💍 unseen", *training[20:40]]))
+    rows = documents(spark, texts.items()).coalesce(1)
+    expected = score_texts(rows, model).orderBy("doc_id").collect()
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", model.distinct_tokens // 2)
+    monkeypatch.setattr(lm_scoring, "_CHUNK_BYTES", 1500)
+    scored = score_texts(rows, model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([row.score for row in expected])
+    assert_baseline(scored, texts, training)
+
+
 def test_text_like_the_training_text_is_likelier_whatever_its_case_and_spacing(spark, model):
     text = prose(Random(1), 200)
     rows = documents(spark, enumerate([text, text.upper().replace(" ", "\n\t"), text[::-1]]))
